@@ -1,0 +1,15 @@
+"""Keeping a long-lived store fast to read."""
+
+from tallyrail.sources.store import Store
+from tallyrail.sources.tables import Table
+
+
+def compact(store: Store, table: Table) -> None:
+    """Fold all of a table's appends and updates into one part that readers start from.
+
+    The rows are laid out by time where the table has one, so that time filters skip whole files.
+    Older parts stay on disk for streams and queries that are still reading them.
+    """
+    layout = ["created_at", *table.key] if "created_at" in table.columns else table.key
+    with store.commit("compact") as commit:
+        commit.replace(table, store.read(table).orderBy(*layout))
