@@ -1,8 +1,8 @@
-"""Small helpers for building conditions."""
+"""Small helpers for building expressions."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -46,3 +46,14 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
 def ceil_div(number: Column, divisor: int) -> Column:
     """Whole-number division by a positive divisor, towards plus infinity, without floats."""
     return floor_div(number + (divisor - 1), divisor)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace costly columns in a way that later filters and joins cannot see through.
+
+    Spark pushes a filter below a projection by copying each column's expression into it, once per
+    mention. It cannot do that with the output of a generator, even one that yields a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values)))

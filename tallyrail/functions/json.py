@@ -11,11 +11,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import ColumnOrName, column
+from tallyrail.functions.columns import ColumnOrName, column, computed_once
 from tallyrail.functions.times import parse_rfc3339
 
 STRING_MAP = "map<string,string>"
 
+# What ``schema_of_variant`` says of an object whose members are all strings or null.
+_OBJECT_OF_STRINGS = r"\AOBJECT<(?:(?:\w++|(?:`[^`]*+`)++): (?:STRING|VOID)(?:, )?+)*+>\z"
+
 _ENCODING = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -41,19 +44,25 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     well formed if it is one object in which each of these fields is absent, null or of its type.
     Other fields are ignored. An object that repeats a name is refused as ambiguous.
     """
-    sealed = _computed_once(rows, _sealed=_parse_sealed(column(text)))
+    sealed = computed_once(rows, _sealed=_parse_sealed(column(text)))
     shape = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(text)
-    opened = _computed_once(
+    opened = computed_once(
         sealed, _object=F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))
     )
     values = {name: F.col("_object")[name] for name in fields}
-    typed = _computed_once(opened, **{name: _typed(values[name], fields[name]) for name in fields})
-    acceptable = [
-        F.col(name).isNotNull() | value.isNull() | F.is_variant_null(value)
-        for name, value in values.items()
-    ]
-    well_formed = reduce(and_, acceptable, F.col("_object").isNotNull())
+    typed = opened.withColumns({name: _typed(values[name], fields[name]) for name in fields})
+    times = {name: F.col(name) for name, data_type in fields.items() if data_type == "timestamp"}
+    if times:
+        typed = computed_once(typed, **times)
+
+    def is_acceptable(name: str) -> Column:
+        # Text is judged without being converted, so fields that nobody reads cost little.
+        value, is_text = values[name], fields[name] in ("string", STRING_MAP)
+        is_right = _has_json_type(value, fields[name]) if is_text else F.col(name).isNotNull()
+        return value.isNull() | is_right | F.is_variant_null(value)
+
+    well_formed = reduce(and_, map(is_acceptable, fields), F.col("_object").isNotNull())
     return typed.withColumn("well_formed", well_formed).drop("_sealed", "_object")
 
 
@@ -67,19 +76,15 @@ def _parse_sealed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters cannot repeat their expressions."""
-    named = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+def _has_json_type(value: Column, data_type: str) -> Column:
+    found = F.schema_of_variant(value)
+    if data_type == STRING_MAP:
+        return found.rlike(_OBJECT_OF_STRINGS)
+    return found == {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}[data_type]
 
 
 def _typed(value: Column, data_type: str) -> Column:
     """A variant as the given type, or null if JSON gave it another one."""
-    if data_type == STRING_MAP:
-        members = F.map_values(value.try_cast("map<string,variant>"))
-        all_text = F.forall(members, lambda each: F.schema_of_variant(each).isin("STRING", "VOID"))
-        return F.when(all_text, value.try_cast(STRING_MAP))
     if data_type == "timestamp":
         return parse_rfc3339(value.try_cast("string"))
-    json_type = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}[data_type]
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(data_type))
+    return F.when(_has_json_type(value, data_type), value.try_cast(data_type))

@@ -36,7 +36,7 @@ def stripped(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space."""
-    return stripped(or_empty(text)) == ""
+    return ~or_empty(text).rlike(r"\P{IsWhite_Space}")
 
 
 def entry(name: str) -> Column:

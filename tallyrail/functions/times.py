@@ -66,9 +66,8 @@ def utc_day(time: ColumnOrName) -> Column:
 
 def parse_rfc3339(text: Column) -> Column:
     """RFC 3339 text as a timestamp cut to microseconds, or null if it is anything else."""
-    # The offset is applied by hand because Spark's cast refuses those beyond 18 hours.
-    zoned = F.replace(text, F.lit("Z"), F.lit("+00:00"))
-    wall_clock = F.concat(F.left(zoned, F.length(zoned) - 6), F.lit("Z")).try_cast("timestamp")
-    offset_minutes = F.right(zoned, F.lit(6)).try_cast("interval hour to minute").cast("bigint")
-    at = F.unix_micros(wall_clock) - offset_minutes * micros(MINUTE)
-    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(at))
+    # Spark's cast refuses offsets beyond 18 hours, so those are applied by hand.
+    wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset_minutes = F.right(text, F.lit(6)).try_cast("interval hour to minute").cast("bigint")
+    by_hand = F.timestamp_micros(F.unix_micros(wall_clock) - offset_minutes * micros(MINUTE))
+    return F.when(text.rlike(_RFC_3339), F.coalesce(text.try_cast("timestamp"), by_hand))

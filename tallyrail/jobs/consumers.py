@@ -16,6 +16,7 @@ from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
 from tallyrail.operators.delivery import Connect, RetryPolicy, deliver
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.plans.groups import first_per_key
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     ACCOUNT_VELOCITY,
@@ -51,11 +52,10 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
     """
 
     def handle(commit: Commit, valid: DataFrame) -> DataFrame:
-        store = commit.store
-        firsts = commit.hold(events.first_events(valid.where(ledger.is_postable())))
-        stored = store.matching(LEDGER_ENTRIES, firsts, ["payment_id"])
+        firsts = held(events.first_events(valid.where(ledger.is_postable())))
+        stored = commit.related(LEDGER_ENTRIES, firsts, ["payment_id"])
         commit.append(LEDGER_ENTRIES, legs(firsts).join(stored, [*LEDGER_ENTRIES.key], "left_anti"))
-        booked = store.matching(PAYMENTS, firsts)
+        booked = commit.related(PAYMENTS, firsts)
         posted = booked.join(firsts.select("payment_id", "appended_at"), "payment_id")
         capture(commit, posted, F.greatest("updated_at", "appended_at"))
         return with_ledger_errors(valid, booked)
@@ -80,11 +80,10 @@ def fraud_consumer(rules: FraudRules = FraudRules()) -> Consumer:
     """Scores each payment once, in order of arrival, and keeps each account's velocity count."""
 
     def handle(commit: Commit, valid: DataFrame) -> None:
-        store = commit.store
-        unscored = fraud.rule_inputs(store.absent(FRAUD_SCORES, valid), "record_id")
-        arrivals = commit.hold(first_per_key(unscored, ["payment_id"], "record_id"))
-        counters = store.matching(ACCOUNT_VELOCITY, arrivals)
-        counted = commit.hold(fraud.continue_velocity(arrivals, counters, rules.velocity_gap))
+        unscored = fraud.rule_inputs(commit.absent(FRAUD_SCORES, valid), "record_id")
+        arrivals = held(first_per_key(unscored, ["payment_id"], "record_id"))
+        counters = commit.related(ACCOUNT_VELOCITY, arrivals)
+        counted = held(fraud.continue_velocity(arrivals, counters, rules.velocity_gap))
         commit.append(FRAUD_SCORES, fraud.unreviewed(fraud.with_scores(counted, rules)))
         commit.update(ACCOUNT_VELOCITY, first_per_key(counted, ["account_id"], F.desc("record_id")))
 
@@ -95,7 +94,7 @@ def notification_consumer() -> Consumer:
     """Stores exactly one notification per payment."""
 
     def handle(commit: Commit, valid: DataFrame) -> None:
-        commit.append(NOTIFICATIONS, events.first_events(commit.store.absent(NOTIFICATIONS, valid)))
+        commit.append(NOTIFICATIONS, events.first_events(commit.absent(NOTIFICATIONS, valid)))
 
     return Consumer(ConsumerGroup.NOTIFICATION, handle)
 
@@ -106,7 +105,7 @@ def forwarding_consumer(
     """Writes each event to a store outside Spark, trying again when that fails for a moment."""
 
     def handle(commit: Commit, valid: DataFrame) -> DataFrame:
-        return commit.hold(deliver(valid.distinct(), connect, policy))
+        return held(deliver(valid.distinct(), connect, policy))
 
     return Consumer(group, handle)
 
@@ -130,8 +129,8 @@ def consume(
     """Hand each consumer the received records it has not seen, and dead-letter those it fails."""
     received = records.where(F.col("topic") == Topic.RECEIVED)
     fields = sorted({"payment_id", *(name for each in consumers for name in each.fields)})
-    screened = commit.hold(
-        events.screen(_with_audience(commit.store, received, consumers)).select(
+    screened = held(
+        events.screen(_with_audience(commit, received, consumers)).select(
             "audience", *_RECORD_COLUMNS, *fields
         )
     )
@@ -145,9 +144,9 @@ def consume(
         commit.append(table, table.conform(outcomes).distinct())
 
     outcomes = _by_consumer(consumers, commit.staged)
-    failures = commit.hold(outcomes.dropna(subset="error").drop("partition_no"))
+    failures = held(outcomes.dropna(subset="error").drop("partition_no"))
     failed = received.join(failures, "record_id").dropDuplicates(["record_id", "consumer_group"])
-    topics.publish(dead_letters.envelopes(failed, now), now, commit.label)
+    topics.publish(dead_letters.envelopes(failed, now), now, commit.label, in_order=False)
 
 
 def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
@@ -155,14 +154,14 @@ def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
     return monitoring.consumer_progress(_by_consumer(consumers, store.read))
 
 
-def _with_audience(store: Store, records: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
+def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
     """The records that some consumer still has to see, each with the groups in its ``audience``."""
     flagged, cases = records, []
     for consumer in consumers:
         table = receipts(consumer.group)
         wants = F.coalesce("addressee", F.lit(consumer.group)) == consumer.group
-        if store.has(table):
-            seen = store.matching(table, records).select("record_id", F.lit(True).alias(table.name))
+        if commit.store.has(table):
+            seen = commit.related(table, records).select("record_id", F.lit(True).alias(table.name))
             flagged = flagged.join(seen, "record_id", "left")
             wants &= F.col(table.name).isNull()
         cases.append((consumer.group, wants))

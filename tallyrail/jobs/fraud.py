@@ -26,7 +26,8 @@ def record_reviews(store: Store) -> None:
         reviews = first_per_key(store.read(FRAUD_REVIEWS), ["payment_id"], *newest_first)
         fields = F.struct(*FRAUD_SCORES.mutable)
         noted = store.read(FRAUD_SCORES).select("payment_id", fields.alias("noted"))
-        commit.update(FRAUD_SCORES, reviews.join(noted, "payment_id").where(fields != F.col("noted")))
+        changed = reviews.join(noted, "payment_id").where(fields != F.col("noted"))
+        commit.update(FRAUD_SCORES, changed)
 
 
 def train_classifier(store: Store, cut_off: datetime) -> None:

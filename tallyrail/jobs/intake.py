@@ -7,6 +7,7 @@ from tallyrail.model import State
 from tallyrail.operators import events, intake, lifecycle
 from tallyrail.operators.idempotency import KEY
 from tallyrail.operators.intake import IntakePolicy
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     ACCOUNTS,
@@ -42,30 +43,26 @@ def book(
     payment without its event. ``earlier_books`` is a store that is only read: it supplies the
     accounts, and its payments keep holding their keys.
     """
-    store = commit.store
-    unanswered = store.absent(ACKNOWLEDGEMENTS, submissions)
-    keys = intake.keys_of(submissions, policy)
-    holders = store.matching(PAYMENTS, keys, [KEY])
+    unanswered = commit.absent(ACKNOWLEDGEMENTS, submissions)
+    holders = commit.related(PAYMENTS, intake.keys_of(submissions, policy), [KEY])
     if earlier_books:
-        holders = holders.unionByName(earlier_books.matching(PAYMENTS, keys, [KEY]))
-    accounts = (earlier_books or store).read(ACCOUNTS)
-    decided = commit.hold(intake.decide(unanswered, accounts, holders, policy))
+        holders = holders.unionByName(earlier_books.read(PAYMENTS))
+    accounts = (earlier_books or commit.store).read(ACCOUNTS)
+    decided = held(intake.decide(unanswered, accounts, holders, policy))
 
-    payments = intake.accepted_payments(decided)
-    in_arrival_order = intake.accepted_payments(decided.orderBy("seq"))
+    payments = intake.accepted_payments(decided, policy)
     validated = lifecycle.changes(payments, State.RECEIVED, State.VALIDATED, F.col("created_at"))
-    refused = decided.where(F.col("payment_id").isNull()).selectExpr("seq", "outcome AS reason")
-    commit.append(OUTBOX, events.received_events(in_arrival_order))
+    commit.append(OUTBOX, events.received_events(payments, "submission_seq"), "submission_seq")
     commit.append(PAYMENTS, payments)
     commit.append(STATE_TRANSITIONS, validated)
     commit.append(ACKNOWLEDGEMENTS, decided)
-    commit.append_new(REJECTED_SUBMISSIONS, submissions.join(commit.hold(refused), "seq"))
+    commit.append_new(REJECTED_SUBMISSIONS, intake.refused_submissions(decided))
 
 
 def set_aside_submissions(store: Store, submissions: DataFrame, judged: DataFrame) -> None:
     """Store, as they were sent, the submissions to which ``judged`` gives a ``reason``."""
     with store.commit("set-aside-submissions") as commit:
-        reasons = commit.hold(judged.select("seq", "reason").dropna())
+        reasons = held(judged.select("seq", "reason").dropna())
         commit.append_new(REJECTED_SUBMISSIONS, submissions.join(reasons, "seq"))
 
 

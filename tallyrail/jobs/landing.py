@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.functions.json import with_json_fields
 from tallyrail.plans.groups import first_per_key
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import QUARANTINED_LINES, SUBMISSIONS
 
@@ -25,7 +26,7 @@ def load_submission_files(store: Store, landing: str) -> None:
         F.when(~is_intact, F.struct("file", "line")).alias("damaged"),
     )
     with store.commit("load-submissions") as commit:
-        judged = commit.hold(sorted_out)
+        judged = held(sorted_out)
         intact = judged.where(F.col("damaged").isNull())
         commit.append_new(SUBMISSIONS, first_per_key(intact, ["seq"], "line_hash"))
         commit.append_new(QUARANTINED_LINES, judged.dropna(subset="damaged").select("damaged.*"))

@@ -10,7 +10,7 @@ from tallyrail.model import State
 from tallyrail.operators import dead_letters, lifecycle
 from tallyrail.operators.lifecycle import APPLIED, BY_REQUEST_TIME
 from tallyrail.plans.groups import first_per_key
-from tallyrail.sources.scratch import held
+from tallyrail.sources.scratch import kept
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     CAPTURES,
@@ -30,11 +30,8 @@ def apply_transitions(store: Store, requests: DataFrame) -> None:
 
 def apply_requests(commit: Commit, requests: DataFrame, order: tuple[str, ...]) -> None:
     """Store each new request's outcome, set the refused aside and carry out the others."""
-    store = commit.store
-    new = store.absent(TRANSITION_OUTCOMES, requests)
-    commit.append(
-        TRANSITION_OUTCOMES, lifecycle.judge_requests(new, store.matching(PAYMENTS, requests), order)
-    )
+    new, payments = commit.absent(TRANSITION_OUTCOMES, requests), commit.related(PAYMENTS, requests)
+    commit.append(TRANSITION_OUTCOMES, lifecycle.judge_requests(new, payments, order))
     judged = commit.staged(TRANSITION_OUTCOMES)
     commit.append(REFUSED_TRANSITIONS, judged.where(F.col("outcome") != APPLIED))
     applied = judged.where(F.col("outcome") == APPLIED).withColumns(
@@ -52,7 +49,7 @@ def capture_payments(store: Store, records: DataFrame, as_of: datetime) -> DataF
     """
     with store.commit("capture") as commit:
         failed = dead_letters.failed_ledger_writes(records)
-        judged = held(
+        judged = kept(
             lifecycle.judge_captures(store.read(PAYMENTS), store.read(LEDGER_ENTRIES), failed)
         )
         applied = judged.where(F.col("outcome") == APPLIED)

@@ -9,7 +9,7 @@ from tallyrail.model import INSTRUMENT_ENTRIES
 from tallyrail.operators import events, payments
 from tallyrail.sources.feeds import read_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
-from tallyrail.sources.scratch import held
+from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import PAYMENTS, REDACTED_PAYMENTS, STATUS_ANSWERS
 
@@ -24,9 +24,9 @@ def restore_payments(store: Store, records: DataFrame) -> DataFrame:
     shown = ["payment_id", "record_id", "idempotency_key", "account_id", "amount_minor", "currency"]
     with store.commit("restore-payments") as commit:
         screened = events.screen(records).where(events.is_valid())
-        valid = commit.hold(screened.select("record_id", "verdict", *events.RECEIVED_FIELDS))
+        valid = held(screened.select("record_id", "verdict", *events.RECEIVED_FIELDS))
         announced = events.first_events(valid).select(*shown)
-        judged = held(payments.judge_restores(announced, store.read(PAYMENTS)))
+        judged = kept(payments.judge_restores(announced, store.read(PAYMENTS)))
         chosen = judged.where(F.col("outcome") == payments.BOOKED)
         whole = events.first_events(valid.join(chosen, "record_id", "left_semi"))
         commit.append(PAYMENTS, payments.from_events(whole))
@@ -37,7 +37,7 @@ def answer_status_requests(store: Store, requests: DataFrame, output: Store | No
     """Store one answer per request that has none yet, in ``output`` or beside the payments."""
     output = output or store
     with output.commit("status") as commit:
-        unanswered = output.absent(STATUS_ANSWERS, requests)
+        unanswered = commit.absent(STATUS_ANSWERS, requests)
         commit.append(STATUS_ANSWERS, payments.statuses(unanswered, store.read(PAYMENTS)))
 
 

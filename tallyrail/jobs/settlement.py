@@ -11,7 +11,7 @@ from tallyrail.model import State
 from tallyrail.operators import events, lifecycle, payouts, settlement
 from tallyrail.operators.settlement import BATCH_KEY, Schedule
 from tallyrail.plans.groups import lookup
-from tallyrail.sources.scratch import held
+from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     BANK_EXCEPTIONS,
@@ -31,7 +31,7 @@ def settle(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> No
         members = waiting.where(schedule.is_due(as_of))
         groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
         new = groups.join(store.read(SETTLEMENT_BATCHES), BATCH_KEY, "left_anti")
-        store_batches(commit, commit.hold(with_refusal(new)), members, instant(as_of))
+        store_batches(commit, held(with_refusal(new)), members, instant(as_of))
 
 
 def carry_forward(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> DataFrame:
@@ -44,7 +44,7 @@ def carry_forward(store: Store, as_of: datetime, schedule: Schedule = Schedule()
         waiting = settlement.carried_forward(store.read(PAYMENTS), batches, schedule)
         members = waiting.where(schedule.is_due(as_of))
         carried = F.count_if(F.col("created_at") < F.col("window_start")).alias("carried_count")
-        groups = held(with_refusal(members.groupBy(*BATCH_KEY).agg(*settlement.totals(), carried)))
+        groups = kept(with_refusal(members.groupBy(*BATCH_KEY).agg(*settlement.totals(), carried)))
         store_batches(commit, groups, members, instant(as_of))
     return groups.where(F.col("reason").isNull()).drop("reason")
 
@@ -64,7 +64,8 @@ def store_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Col
     commit.append(OUTBOX, events.settlement_events(batches.orderBy("window_start", "batch_id")))
     commit.append_new(REFUSED_GROUPS, groups.dropna(subset="reason"))
     batched = lookup(members, batches.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
-    record_changes(commit, lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id"))
+    moved = lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id")
+    record_changes(commit, moved)
 
 
 def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -> DataFrame:
@@ -74,7 +75,7 @@ def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -
     """
     with store.commit("reconcile") as commit:
         batches, payments = store.read(SETTLEMENT_BATCHES), store.read(PAYMENTS)
-        advanced = held(payouts.advance_batches(batches, store.read(OUTBOX), confirmations))
+        advanced = kept(payouts.advance_batches(batches, store.read(OUTBOX), confirmations))
         changed = advanced.where("new_status <> old_status")
         commit.update(SETTLEMENT_BATCHES, changed.withColumnRenamed("new_status", "status"))
         commit.append_new(BANK_EXCEPTIONS, payouts.bank_exceptions(confirmations, batches))

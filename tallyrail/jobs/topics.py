@@ -9,7 +9,7 @@ from tallyrail.functions.times import instant
 from tallyrail.operators import dead_letters, events, monitoring
 from tallyrail.operators.dead_letters import UNREADABLE, Selection
 from tallyrail.sources.folders import Folder
-from tallyrail.sources.scratch import held
+from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import OUTBOX, REPLAYED_LETTERS, UNREADABLE_RECORDS
 from tallyrail.sources.topics import Topics
@@ -19,7 +19,7 @@ def screen_events(store: Store, records: DataFrame) -> DataFrame:
     """Set aside the received records that hold no valid event, and return every verdict."""
     shown = ["payment_id", "account_id", "currency", "amount_minor", "created_at"]
     evidence = F.when(~events.is_valid(), F.struct("topic", "record_key", "payload")).alias("bad")
-    screened = held(events.screen(records).select("record_id", "verdict", *shown, evidence))
+    screened = kept(events.screen(records).select("record_id", "verdict", *shown, evidence))
     with store.commit("screen-events") as commit:
         failed = screened.dropna(subset="bad").select("record_id", "verdict", "bad.*")
         set_aside_records(commit, failed, F.col("verdict"))
@@ -46,12 +46,16 @@ def replay_dead_letters(
     ``propose_repairs``. Envelopes that cannot be read are set aside.
     """
     with store.commit("replay") as commit:
-        letters = commit.hold(dead_letters.open_letters(records))
+        letters = held(dead_letters.open_letters(records))
         set_aside_records(commit, letters.where(~F.col("readable")), F.lit(UNREADABLE))
         chosen = letters.where(selection.condition())
         commit.append_new(REPLAYED_LETTERS, dead_letters.replays(chosen, store.read(OUTBOX), fixes))
         messages = commit.staged(REPLAYED_LETTERS).selectExpr(
-            "topic", "record_key", "payload", "record_id AS origin_id", "consumer_group AS addressee"
+            "topic",
+            "record_key",
+            "payload",
+            "record_id AS origin_id",
+            "consumer_group AS addressee",
         )
         topics.publish(messages, instant(as_of), commit.label)
 

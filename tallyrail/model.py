@@ -66,5 +66,7 @@ class ConsumerGroup:
     NOTIFICATION = "notification-consumer"
 
 
+CONSUMER_GROUPS = (ConsumerGroup.LEDGER, ConsumerGroup.FRAUD, ConsumerGroup.NOTIFICATION)
+
 # How often a record is tried before it is given up, unless its error is known to be permanent.
 MAX_ATTEMPTS = 3

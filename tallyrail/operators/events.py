@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import first_label, holds
+from tallyrail.functions.columns import computed_once, first_label, holds
 from tallyrail.functions.ids import stable_uuid
 from tallyrail.functions.json import STRING_MAP, is_json_null, json_object, with_json_fields
 from tallyrail.functions.text import is_given, or_null
@@ -68,7 +68,7 @@ MALFORMED = "MALFORMED"
 UNPARSEABLE = "UNPARSEABLE"
 
 
-def received_events(payments: DataFrame) -> DataFrame:
+def received_events(payments: DataFrame, *carried: str) -> DataFrame:
     """One pending outbox row per payment. An empty external id or metadata map is left out."""
     values = {
         "event_id": stable_uuid("event", "payment_id"),
@@ -77,7 +77,9 @@ def received_events(payments: DataFrame) -> DataFrame:
         "external_txn_id": or_null("external_txn_id"),
         "metadata": F.when(F.size("metadata") > 0, F.col("metadata")),
     }
-    return _outbox_rows(payments, "payment_id", _message(Topic.RECEIVED, values))
+    return payments.select(
+        *_outbox_columns("payment_id", _message(Topic.RECEIVED, values)), *carried
+    )
 
 
 def payout_id() -> Column:
@@ -88,8 +90,9 @@ def payout_id() -> Column:
 def settlement_events(batches: DataFrame) -> DataFrame:
     """Two pending outbox rows per batch: that it was settled, and a payout of its full total."""
     payout = {"payout_id": payout_id(), "requested_at": F.col("created_at")}
-    return _outbox_rows(
-        batches, "batch_id", _message(Topic.SETTLED, {}), _message(Topic.PAYOUTS, payout)
+    both = F.explode(F.array(_message(Topic.SETTLED, {}), _message(Topic.PAYOUTS, payout)))
+    return batches.withColumn("message", both).select(
+        *_outbox_columns("batch_id", F.col("message"))
     )
 
 
@@ -126,7 +129,7 @@ def screen(records: DataFrame) -> DataFrame:
         "amount_minor": F.coalesce("amount_minor", F.lit(0)),
         "created_at": F.coalesce("created_at", "appended_at"),
     }
-    judged = with_json_fields(received, "payload", RECEIVED_FIELDS).withColumn("verdict", verdict)
+    judged = computed_once(with_json_fields(received, "payload", RECEIVED_FIELDS), verdict=verdict)
     passed = is_valid()
     return judged.withColumns({name: F.when(passed, values[name]) for name in values}).drop(
         "well_formed"
@@ -149,11 +152,12 @@ def _message(topic: str, values: Mapping[str, Column]) -> Column:
     return F.struct(F.lit(topic).alias("topic"), json_object(*fields).alias("payload"))
 
 
-def _outbox_rows(rows: DataFrame, aggregate_id: str, *messages: Column) -> DataFrame:
-    return rows.select(
+def _outbox_columns(aggregate_id: str, message: Column) -> list[Column]:
+    return [
         F.col(aggregate_id).alias("aggregate_id"),
+        message["topic"].alias("topic"),
         F.col("account_id").alias("partition_key"),
-        F.inline(F.array(*messages)),
-        "created_at",
+        message["payload"].alias("payload"),
+        F.col("created_at"),
         F.lit(None).cast("timestamp").alias("published_at"),
-    )
+    ]

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrail.functions.columns import computed_once
 from tallyrail.functions.text import is_given, or_empty
 from tallyrail.functions.times import micros
 from tallyrail.plans.groups import Groups
@@ -35,9 +36,8 @@ def assign_keys(normalized: DataFrame) -> DataFrame:
     """Keep the client's key, or derive one from the content. ``derived`` tells which."""
     derived_key = F.concat(F.lit("derived:"), F.sha2(F.concat_ws("|", *content()), 256))
     is_keyless = F.col(KEY) == ""
-    return normalized.withColumns(
-        {"derived": is_keyless, KEY: F.when(is_keyless, derived_key).otherwise(F.col(KEY))}
-    )
+    key = F.when(is_keyless, derived_key).otherwise(F.col(KEY))
+    return computed_once(normalized, idempotency_key=key, derived=is_keyless)
 
 
 def claim_keys(submissions: DataFrame, lifetime: timedelta = KEY_LIFETIME) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,18 @@ from tallyrail.functions.text import or_empty
 from tallyrail.functions.times import HOUR, floor_time, shifted
 from tallyrail.model import RAILS, State
 from tallyrail.operators.idempotency import KEY, KEY_LIFETIME, assign_keys
-from tallyrail.operators.normalize import NORMALIZERS, Registry, normalize, without_entries
+from tallyrail.operators.normalize import (
+    CANONICAL_FIELDS,
+    NORMALIZERS,
+    Registry,
+    normalize,
+    raw_map,
+    without_entries,
+)
 from tallyrail.operators.validate import Rule, standard_rules, validate
 from tallyrail.plans.groups import Groups
+from tallyrail.plans.hot_keys import find_hot_keys
 from tallyrail.plans.ranks import joined_pages, pages
-from tallyrail.sources.tables import PAYMENTS
 
 ACCEPTED = "ACCEPTED"
 DEDUPLICATED = "DEDUPLICATED"
@@ -55,13 +63,23 @@ def keys_of(submissions: DataFrame, policy: IntakePolicy = IntakePolicy()) -> Da
 def screen(
     submissions: DataFrame, accounts: DataFrame, policy: IntakePolicy = IntakePolicy()
 ) -> DataFrame:
-    """Normalize, validate and key each submission. Those that fail carry a ``reason``."""
-    normalized = normalize(submissions, policy.normalizers, policy.metadata_wins).withColumn(
+    """Normalize, validate and key each submission. Those that fail carry a ``reason``.
+
+    ``sent`` keeps the original fields of the rows that failed or in which this changed one.
+    """
+    fields = F.struct(*CANONICAL_FIELDS)
+    marked = submissions.withColumn("sent", fields)
+    normalized = normalize(marked, policy.normalizers, policy.metadata_wins).withColumn(
         "normalized", F.col("reason").isNull()
     )
-    keyed = assign_keys(validate(normalized, accounts, policy.rules()))
-    stored_entries = without_entries(F.col("raw"), policy.dropped_entries)
-    return keyed.withColumn("metadata", stored_entries).drop("raw", "derived")
+    keyed = assign_keys(validate(normalized, accounts, policy.rules())).drop("derived")
+    is_as_sent = F.col("reason").isNull() & (F.col("sent") == fields)
+    return keyed.withColumns(
+        {
+            "sent": F.when(~is_as_sent, F.col("sent")),
+            "metadata": without_entries(F.col("metadata"), policy.dropped_entries),
+        }
+    )
 
 
 def decide(
@@ -75,23 +93,27 @@ def decide(
     A key is held by the booked payment that has it, or else by its first valid submission, which
     is accepted. Others with that key are retries while the holder is younger than the lifetime,
     and conflicts after that. A rejected submission holds nothing, so a corrected retry can succeed.
+    The holder is named by ``holder_seq``, or by ``booked_payment_id`` if its submission is unknown.
     """
     screened = screen(submissions, accounts, policy)
     is_valid = F.col("reason").isNull()
     # Rejected rows get a key of their own: they pass through without forming one large group.
     keyed = screened.withColumn(KEY, F.when(is_valid, F.col(KEY)).otherwise(F.hex("seq")))
-    booked = payments.groupBy(KEY).agg(F.min(F.struct("created_at", "payment_id")).alias("booked"))
+    holder = F.min(F.struct("created_at", "payment_id", "submission_seq")).alias("booked")
+    booked = payments.groupBy(KEY).agg(holder)
+    hot_keys = find_hot_keys(submissions, [KEY], partial(keys_of, policy=policy))
     contested = (
-        Groups.of(keyed, [KEY], like=keys_of(submissions, policy))
+        Groups.of(keyed, [KEY], like=hot_keys)
         .with_totals(first=F.min(F.when(is_valid, F.struct(*policy.precedence))))
         .join(booked)
         .rows()
     )
+    holder_seq = F.nvl2("booked", "booked.submission_seq", "first.seq")
     held = contested.withColumns(
         {
             KEY: F.when(is_valid, F.col(KEY)),
-            "holder_seq": F.when(is_valid & F.col("booked").isNull(), F.col("first.seq")),
-            "booked_payment_id": F.when(is_valid, F.col("booked.payment_id")),
+            "holder_seq": F.when(is_valid, holder_seq),
+            "booked_payment_id": F.when(is_valid & holder_seq.isNull(), F.col("booked.payment_id")),
         }
     )
     held_since = F.coalesce("booked.created_at", "first.submitted_at")
@@ -103,7 +125,7 @@ def decide(
         otherwise=KEY_CONFLICT,
     )
     is_acknowledged = F.col("outcome").isin(ACCEPTED, DEDUPLICATED)
-    payment_id = F.coalesce("booked_payment_id", stable_uuid("payment", KEY, "holder_seq"))
+    payment_id = F.coalesce("booked.payment_id", stable_uuid("payment", KEY, "holder_seq"))
     return (
         held.withColumn("outcome", F.coalesce("reason", verdict))
         .withColumns(
@@ -117,16 +139,27 @@ def decide(
     )
 
 
-def accepted_payments(decided: DataFrame) -> DataFrame:
-    """The accepted submissions as VALIDATED rows of the payments table."""
-    booked_at = F.col("submitted_at")
-    return PAYMENTS.conform(
-        decided.where(F.col("outcome") == ACCEPTED).withColumns(
-            {"state": F.lit(State.VALIDATED), "created_at": booked_at, "updated_at": booked_at}
-        )
+def accepted_payments(decided: DataFrame, policy: IntakePolicy = IntakePolicy()) -> DataFrame:
+    """The accepted submissions as VALIDATED payments. Their metadata is the whole raw map."""
+    accepted = decided.where(F.col("outcome") == ACCEPTED)
+    return _as_sent(accepted.withColumn("canonical", F.struct(*CANONICAL_FIELDS))).select(
+        "payment_id",
+        "canonical.*",
+        F.lit(State.VALIDATED).alias("state"),
+        "schema_version",
+        without_entries(raw_map(policy.metadata_wins), policy.dropped_entries).alias("metadata"),
+        F.col("submitted_at").alias("created_at"),
+        F.col("submitted_at").alias("updated_at"),
+        F.col("seq").alias("submission_seq"),
     )
 
 
+def refused_submissions(decided: DataFrame) -> DataFrame:
+    """The submissions that got no payment id, as they were sent, with their ``reason``."""
+    refused = decided.where(F.col("payment_id").isNull())
+    return _as_sent(refused).withColumnRenamed("outcome", "reason")
+
+
 def call_summaries(acknowledgements: DataFrame) -> DataFrame:
     """Answer each batch call with its counts and its payment ids in order of arrival."""
     in_calls = acknowledgements.where(F.col("call_id").isNotNull())
@@ -137,18 +170,18 @@ def call_summaries(acknowledgements: DataFrame) -> DataFrame:
         F.count_if(~outcome.isin(ACCEPTED, DEDUPLICATED)).alias("rejected"),
     )
     answered = in_calls.where(F.col("payment_id").isNotNull())
-    ids = joined_pages(pages(answered, ["call_id"], "seq", "payment_id"), ["call_id"], "payment_ids")
+    paged = pages(answered, ["call_id"], "seq", "payment_id")
+    ids = joined_pages(paged, ["call_id"], "payment_ids")
     return counts.join(ids, "call_id", "left").withColumn("payment_ids", or_empty("payment_ids"))
 
 
 def hourly_metrics(decided: DataFrame) -> DataFrame:
-    """Submission, failure and deduplication counts and rates per hour and rail.
-
-    ``decided`` must carry ``rail``, as added to the submissions by ``with_rail``.
-    """
+    """Submission, failure and deduplication counts and rates per hour and rail."""
+    rail = F.when(F.col("source").isin(*RAILS), F.col("source")).otherwise("OTHER").alias("rail")
+    hour_start = floor_time("submitted_at", HOUR).alias("hour_start")
     outcome, submitted = F.col("outcome"), F.col("submitted")
     is_valid = outcome.isin(ACCEPTED, DEDUPLICATED, KEY_CONFLICT)
-    counts = decided.groupBy(floor_time("submitted_at", HOUR).alias("hour_start"), "rail").agg(
+    counts = _as_sent(decided).groupBy(hour_start, rail).agg(
         F.count("*").alias("submitted"),
         F.count_if(outcome == ACCEPTED).alias("accepted"),
         F.count_if(outcome == DEDUPLICATED).alias("deduplicated"),
@@ -165,7 +198,6 @@ def hourly_metrics(decided: DataFrame) -> DataFrame:
     )
 
 
-def with_rail(submissions: DataFrame) -> DataFrame:
-    """Add ``rail``: the source as sent if it is a known one, else OTHER."""
-    source = F.col("source")
-    return submissions.withColumn("rail", F.when(source.isin(*RAILS), source).otherwise("OTHER"))
+def _as_sent(screened: DataFrame) -> DataFrame:
+    sent = F.coalesce("sent", F.struct(*CANONICAL_FIELDS))
+    return screened.withColumns({name: sent[name] for name in CANONICAL_FIELDS})

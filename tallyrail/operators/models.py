@@ -128,7 +128,7 @@ def account_segments(
     axes = [F.log("payment_count"), F.log("active_days"), F.col("card_share"), F.col("large_share")]
     moments = [F.array(F.round(F.avg(axis), 9), F.round(F.stddev_pop(axis), 9)) for axis in axes]
     total, *scales = accounts.agg(count, *moments).first()
-    if not total:
+    if not any(spread for _, spread in scales):
         return accounts.withColumn("segment", F.lit(0))
     standardized = [
         (axis - mean) / spread if spread else F.lit(0.0)

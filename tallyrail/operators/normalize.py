@@ -9,13 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import first_label, holds
+from tallyrail.functions.columns import computed_once, first_label, holds
 from tallyrail.functions.json import STRING_MAP
 from tallyrail.functions.money import amount_fault, format_amount, parse_amount
 from tallyrail.functions.text import entry, or_empty, stripped
 from tallyrail.model import RAILS, State
 
 TEXT_FIELDS = ("idempotency_key", "external_txn_id", "account_id", "currency")
+CANONICAL_FIELDS = (*TEXT_FIELDS, "source", "amount_minor")
 
 # A normalizer is given a function that looks up a raw entry by name. It returns the text of those
 # of TEXT_FIELDS and "amount" that its rail does not keep under their own names.
@@ -66,8 +67,8 @@ def route(
 ) -> DataFrame:
     """Apply each submission's normalizer, all in one pass.
 
-    Adds ``route`` and ``amount_text`` and replaces the text fields. A submission that has no
-    normalizer gets a ``reason`` and nulls in their place.
+    Adds ``route`` and replaces the text fields. ``amount_text`` is set where text takes the place
+    of ``amount_minor``. A submission that has no normalizer gets a ``reason`` and null fields.
     """
     own = _own_entries()
 
@@ -84,13 +85,14 @@ def route(
         first_label((names[key], (source == key[0]) & (version == key[1])) for key in registry),
     )
     overrides = {names[key]: normalizer(raw) for key, normalizer in registry.items()}
+    text_counts = F.lit(metadata_wins) | F.col("amount_minor").isNull()
 
-    def normalized(field: str, finish: Callable[[Column], Column]) -> Column:
-        by_route = [
-            F.when(F.col("route") == name, finish(fields[field] if field in fields else raw(field)))
-            for name, fields in overrides.items()
-        ]
-        return F.coalesce(*by_route, F.lit(None).cast("string"))
+    def normalized(field: str, usual: Column) -> Column:
+        value = F.when(F.col("route").isNull(), None)
+        for name, fields in overrides.items():
+            if field in fields:
+                value = value.when(F.col("route") == name, or_empty(fields[field]))
+        return value.otherwise(usual)
 
     known_rails = sorted({*RAILS, *(rail for rail, _ in registry)})
     reason = first_label(
@@ -101,40 +103,38 @@ def route(
     )
     return routed.withColumns(
         {
-            **{field: normalized(field, or_empty) for field in TEXT_FIELDS},
-            "amount_text": normalized("amount", lambda text: text),
+            **{field: normalized(field, raw(field)) for field in TEXT_FIELDS},
+            "amount_text": normalized("amount", F.when(text_counts, entry("amount"))),
             "reason": reason,
         }
     )
 
 
-def convert_amounts(rows: DataFrame) -> DataFrame:
-    """Set ``amount_minor`` from ``amount_text`` exactly, or give the ``reason`` why not."""
-    text = F.col("_text")
-    return (
-        rows.withColumn("_text", stripped("amount_text"))
-        .withColumn("amount_minor", parse_amount(text))
-        .withColumn("reason", F.when(F.col("amount_minor").isNull(), amount_fault(text)))
-        .drop("_text")
+def convert_amounts(rows: DataFrame, without_text: Column | None = None) -> DataFrame:
+    """Set ``amount_minor`` from ``amount_text`` exactly, or give the ``reason`` why not.
+
+    A row without text gets the amount ``without_text``.
+    """
+    text = stripped("amount_text")
+    amount = F.when(F.col("amount_text").isNull(), without_text).otherwise(parse_amount(text))
+    converted = computed_once(rows, amount_minor=amount)
+    return converted.withColumn(
+        "reason", F.when(F.col("amount_minor").isNull(), amount_fault(text))
     )
 
 
 def normalize(
     submissions: DataFrame, registry: Registry = NORMALIZERS, metadata_wins: bool = True
 ) -> DataFrame:
-    """Give every submission its canonical fields, or a ``reason`` and null fields.
-
-    ``metadata`` stays as the client sent it; ``raw`` is the raw map.
-    """
-    routed = route(submissions.withColumn("raw", raw_map(metadata_wins)), registry, metadata_wins)
-    converted = convert_amounts(routed.withColumnRenamed("reason", "_unrouted")).withColumn(
-        "reason", F.coalesce("_unrouted", "reason")
+    """Give every submission its canonical fields, or a ``reason`` and null fields."""
+    routed = route(submissions, registry, metadata_wins)
+    amounts = convert_amounts(
+        routed.withColumnRenamed("reason", "_unrouted"), F.col("amount_minor")
     )
+    converted = computed_once(amounts, reason=F.coalesce("_unrouted", "reason"))
     passed = F.col("reason").isNull()
-    fields = (*TEXT_FIELDS, "source", "amount_minor")
-    return converted.withColumns({name: F.when(passed, F.col(name)) for name in fields}).drop(
-        "_unrouted", "route", "amount_text"
-    )
+    fields = {name: F.when(passed, F.col(name)) for name in CANONICAL_FIELDS}
+    return converted.withColumns(fields).drop("_unrouted", "route", "amount_text")
 
 
 def _own_entries() -> dict[str, Column]:

@@ -82,6 +82,7 @@ def from_events(announced: DataFrame) -> DataFrame:
                 "state": F.when(state.isin(*STATES), state).otherwise(State.VALIDATED),
                 "schema_version": F.coalesce(F.col("schema_version").try_cast("int"), F.lit(1)),
                 "updated_at": F.col("created_at"),
+                "submission_seq": F.lit(None),
             }
         )
     )

@@ -56,7 +56,12 @@ def advance_batches(batches: DataFrame, outbox: DataFrame, confirmations: DataFr
 def reconciled_payments(advanced: DataFrame, payments: DataFrame) -> DataFrame:
     """The SETTLED payments under a batch that just became RECONCILED, once each, with its id."""
     members = with_covering_window(
-        _settled(payments), _just_reconciled(advanced), PAYEE, "created_at", "payment_id", "batch_id"
+        _settled(payments),
+        _just_reconciled(advanced),
+        PAYEE,
+        "created_at",
+        "payment_id",
+        "batch_id",
     )
     return members.dropna(subset="batch_id")
 

@@ -113,7 +113,9 @@ def threshold_sweep(
     floors = F.create_map(*[F.lit(part) for level in RISK_FLOORS.items() for part in level])
     tried = (
         kinds.unionByName(no_payments, allowMissingColumns=True)
-        .withColumn("amount_limit", F.explode(F.lit(sorted(set(amount_limits))).cast("array<long>")))
+        .withColumn(
+            "amount_limit", F.explode(F.lit(sorted(set(amount_limits))).cast("array<long>"))
+        )
         .withColumn("velocity_limit", F.explode(F.lit(sorted(set(velocity_limits)))))
         .select("*", F.explode(floors).alias("alert_level", "floor"))
         .withColumns(
@@ -144,7 +146,9 @@ def trailing_velocity(payments: DataFrame, rules: FraudRules = FraudRules()) ->
     rows = payments.select("payment_id", "account_id", "currency", "amount_minor", "created_at")
     one = F.lit(1).cast("bigint")
     counts = {"count_minute": (one, MINUTE), "count_hour": (one, HOUR), "count_day": (one, DAY)}
-    counted = with_trailing_sums(Groups.of(rows, ["account_id"]), "created_at", "payment_id", counts)
+    counted = with_trailing_sums(
+        Groups.of(rows, ["account_id"]), "created_at", "payment_id", counts
+    )
     summed = with_trailing_sums(
         Groups.of(counted, ["account_id", "currency"], like=rows),
         "created_at",

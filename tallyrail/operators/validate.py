@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import first_label
+from tallyrail.functions.columns import computed_once, first_label
 from tallyrail.functions.text import entry, is_blank, stripped
 from tallyrail.model import INSTRUMENT_ENTRIES
 
@@ -59,8 +59,5 @@ def validate(
     """
     statuses = accounts.select("account_id", F.lower(stripped("status")).alias("account_status"))
     broken = first_label(standard_rules() if rules is None else rules)
-    return (
-        normalized.join(statuses, "account_id", "left")
-        .withColumn("reason", F.coalesce("reason", broken))
-        .drop("account_status")
-    )
+    joined = normalized.join(statuses, "account_id", "left")
+    return computed_once(joined, reason=F.coalesce("reason", broken)).drop("account_status")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.plans.groups import Groups
 from tallyrail.plans.hot_keys import find_hot_keys, hot_rows
-from tallyrail.sources.scratch import Scratch, checkpointed
+from tallyrail.sources.scratch import Scratch, checkpointed, held
 
 
 def shared_links(uses: DataFrame) -> DataFrame:
@@ -35,11 +35,11 @@ def components(shared: DataFrame) -> DataFrame:
     task also merges the edges it happens to hold.
     """
     edges = shared.select("node", F.col("hub").alias("parent")).where("node <> parent")
-    with Scratch(shared.sparkSession) as scratch:
-        edges = scratch.hold(_merged_in_batches(edges))
+    with Scratch(shared.sparkSession):
+        edges = held(_merged_in_batches(edges))
         while not _is_star_forest(edges):
-            edges = scratch.hold(_large_star(edges))
-            edges = scratch.hold(_merged_in_batches(_small_star(edges)))
+            edges = held(_large_star(edges))
+            edges = held(_merged_in_batches(_small_star(edges)))
         members = edges.select(
             F.explode(F.array("node", "parent")).alias("node"), F.col("parent").alias("component")
         )
@@ -91,7 +91,9 @@ def _merged_in_batches(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a parent is in no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_child").alias("child"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_child").alias("child")
+    )
     return degrees.where("child AND edges > 1").isEmpty()
 
 
@@ -143,14 +145,13 @@ def _search_by_joins(uses: DataFrame) -> Iterator[DataFrame]:
     by_node = Groups.split(pairs, find_hot_keys(pairs, ["node"]))
     by_link = Groups.split(pairs, find_hot_keys(pairs, ["link"]))
     best = [F.min("hops").alias("hops"), F.min("nearest").alias("nearest")]
-    scratch = Scratch(uses.sparkSession)
-    inner = ring = scratch.hold(_at_distance_zero(uses.where("is_seed")).distinct())
+    inner = ring = held(_at_distance_zero(uses.where("is_seed")).distinct())
     while True:
         links = by_node.join(ring, "inner").rows().groupBy("link").agg(*best)
         neighbours = by_link.join(links, "inner").rows().groupBy("node").agg(*best)
         # A neighbour of this ring lies in the ring before it, in this one or in the next.
         unseen = neighbours.join(inner.unionByName(ring), "node", "left_anti")
-        inner, ring = ring, scratch.hold(unseen.withColumn("hops", F.col("hops") + 1))
+        inner, ring = ring, held(unseen.withColumn("hops", F.col("hops") + 1))
         if ring.isEmpty():
             return
         yield ring

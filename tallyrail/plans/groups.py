@@ -13,7 +13,7 @@ Whatever is broadcast has at most one row per hot key and one more per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.plans.hot_keys import HotKeys, find_hot_keys
 from tallyrail.plans.scans import Scan
-from tallyrail.sources.scratch import checkpointed
+from tallyrail.sources.scratch import checkpointed, held
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 2
@@ -38,16 +38,18 @@ class Groups:
     order: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> Groups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | HotKeys | None = None
+    ) -> Groups:
         """Group the rows. Without keys, all rows are one group.
 
         Hot keys are found by a pass over ``rows``. If those are costly to compute, give ``like``:
-        cheaper rows with about the same keys. ``rows`` are then computed only once.
+        cheaper rows with about the same keys, or their hot keys. ``rows`` are then computed once.
         """
-        hot_keys = find_hot_keys(rows if like is None else like, keys)
-        if hot_keys and like is not None:
-            rows = checkpointed(rows)
-        return cls.split(rows, hot_keys)
+        if like is None:
+            return cls.split(rows, find_hot_keys(rows, keys))
+        hot_keys = like if isinstance(like, HotKeys) else find_hot_keys(like, keys)
+        return cls.split(held(rows) if hot_keys else rows, hot_keys)
 
     @classmethod
     def split(cls, rows: DataFrame, hot_keys: HotKeys) -> Groups:

@@ -3,7 +3,7 @@
 A sample decides only which way a key's rows travel. Both ways give the same, whole result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,11 +45,18 @@ class HotKeys:
         return _key_hash(self.keys).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns and name the keys with more rows than the limit."""
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> HotKeys:
+    """Sample the rows and name the keys with more rows than the limit.
+
+    ``prepare`` computes the key columns row by row. It is applied to the sample only.
+    """
     limit = hot_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
+    sample = prepare(rows.sample(fraction, seed=0))
     largest = (
         sample.groupBy(_key_hash(keys).alias("key_hash"))
         .count()

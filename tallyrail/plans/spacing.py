@@ -21,7 +21,7 @@ from tallyrail.functions.columns import floor_div
 from tallyrail.plans.groups import Groups, lookup
 from tallyrail.plans.hot_keys import find_hot_keys
 from tallyrail.plans.scans import latest
-from tallyrail.sources.scratch import Scratch, checkpointed
+from tallyrail.sources.scratch import Scratch, checkpointed, held
 
 
 def greedy_picks(candidates: Column) -> Column:
@@ -45,13 +45,13 @@ def spaced_instants(instants: DataFrame, keys: Sequence[str], gap: Column) -> Da
     ``gap`` is a positive constant or an expression of the keys, in the unit of ``at``.
     """
     node = [*keys, "at"]
-    with Scratch(instants.sparkSession) as scratch:
-        chain = scratch.hold(_linked(instants, keys, gap))
+    with Scratch(instants.sparkSession):
+        chain = held(_linked(instants, keys, gap))
         finer = []
         while find_hot_keys(chain, keys):
             width = gap * 2 ** (len(finer) + 1)
             finer.append((chain, width))
-            chain = scratch.hold(_thinned(chain, keys, width))
+            chain = held(_thinned(chain, keys, width))
         candidates = F.sort_array(F.collect_list(F.struct("at", "until")))
         picks = (
             chain.groupBy(*keys)

@@ -49,7 +49,9 @@ def fraud_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each payment as its event arrives, and return the stored scores."""
     scores = _consume(spark, data_dir, jobs.fraud_consumer()).added(FRAUD_SCORES)
     signals = F.array_join("signals", "|").alias("signals")
-    return scores.select("payment_id", "account_id", "velocity_count", "score", "risk_level", signals)
+    return scores.select(
+        "payment_id", "account_id", "velocity_count", "score", "risk_level", signals
+    )
 
 
 FRAUD_CONSUMER_SQL = f"""

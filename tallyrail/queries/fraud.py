@@ -82,7 +82,9 @@ def score_fraud(
     store = Rehearsal.of(spark, data_dir).store
     jobs.score_payments(store, rules)
     signals = F.array_join("signals", "|").alias("signals")
-    return store.read(FRAUD_SCORES).select("payment_id", "account_id", "score", "risk_level", signals)
+    return store.read(FRAUD_SCORES).select(
+        "payment_id", "account_id", "score", "risk_level", signals
+    )
 
 
 SCORE_FRAUD_SQL = f"""

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrail.functions.text import entry
 from tallyrail.jobs import intake as jobs
@@ -204,7 +203,8 @@ holders AS (
     SELECT * FROM (
         SELECT idempotency_key, created_at AS held_since, payment_id AS booked_payment_id
         FROM payments
-        QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY created_at, payment_id) = 1)
+        QUALIFY row_number()
+            OVER (PARTITION BY idempotency_key ORDER BY created_at, payment_id) = 1)
     UNION ALL BY NAME
     SELECT idempotency_key, submitted_at AS held_since, seq AS holder_seq FROM validated
     WHERE reason IS NULL AND idempotency_key NOT IN (SELECT idempotency_key FROM payments)
@@ -349,8 +349,8 @@ per_key AS (SELECT ttl_seconds, count(*) AS made FROM claims GROUP BY ttl_second
 SELECT ttl_seconds, coalesce(sum(made), 0)::BIGINT AS claims,
     (SELECT count(*) FROM sent) - coalesce(sum(made), 0)::BIGINT AS duplicates,
     coalesce(sum(made - 1), 0)::BIGINT AS reclaims, count(*) FILTER (made > 1) AS keys_reclaimed
-FROM (SELECT unnest([30, 60, 300, 3600, 86400]) AS ttl_seconds) LEFT JOIN per_key USING (ttl_seconds)
-GROUP BY ttl_seconds
+FROM (SELECT unnest([30, 60, 300, 3600, 86400]) AS ttl_seconds)
+LEFT JOIN per_key USING (ttl_seconds) GROUP BY ttl_seconds
 """
 
 
@@ -370,5 +370,4 @@ FROM submissions WHERE idempotency_key <> '' GROUP BY idempotency_key HAVING var
 
 
 def _decide(store: Store) -> DataFrame:
-    submissions = intake.with_rail(store.read(SUBMISSIONS))
-    return intake.decide(submissions, store.read(ACCOUNTS), store.read(PAYMENTS))
+    return intake.decide(*map(store.read, (SUBMISSIONS, ACCOUNTS, PAYMENTS)))

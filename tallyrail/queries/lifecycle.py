@@ -54,7 +54,8 @@ def apply_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _played(order: str) -> str:
     return f"""RECURSIVE
 asked AS (
-    SELECT *, {_LEGAL} AS legal, row_number() OVER (PARTITION BY payment_id ORDER BY {order}) AS turn
+    SELECT *, {_LEGAL} AS legal,
+        row_number() OVER (PARTITION BY payment_id ORDER BY {order}) AS turn
     FROM (SELECT DISTINCT * FROM transition_requests)),
 played AS (
     SELECT payment_id, 0::BIGINT AS turn, false AS applied, state, updated_at FROM payments

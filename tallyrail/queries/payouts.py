@@ -39,7 +39,8 @@ def reconcile_payouts(
 
 RECONCILE_PAYOUTS_SQL = f"""
 WITH facts AS (
-    SELECT *, (SELECT min(confirmed_at) FROM bank_confirmations c WHERE {_CONFIRMS}) AS confirmed_at,
+    SELECT *,
+        (SELECT min(confirmed_at) FROM bank_confirmations c WHERE {_CONFIRMS}) AS confirmed_at,
         if(status = 'PENDING' AND batch_id IN (
             SELECT aggregate_id FROM outbox
             WHERE topic = 'payouts.requested' AND published_at IS NOT NULL),

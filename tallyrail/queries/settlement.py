@@ -172,7 +172,9 @@ def settlement_events(
     figures = ["currency", "window_start", "total_minor"]
     batches = store.added(SETTLEMENT_BATCHES).selectExpr("batch_id AS aggregate_id", *figures)
     queued = store.added(OUTBOX).join(batches, "aggregate_id")
-    return queued.select("topic", "partition_key", *figures, "created_at", "aggregate_id", "payload")
+    return queued.select(
+        "topic", "partition_key", *figures, "created_at", "aggregate_id", "payload"
+    )
 
 
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

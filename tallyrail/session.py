@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job's plans outnumber the default cache, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

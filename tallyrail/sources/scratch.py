@@ -5,6 +5,8 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 import uuid
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +35,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 class Scratch(TemporaryFolder):
-    """A temporary folder under the shared one."""
+    """A temporary folder under the shared one. Inside its ``with`` block, ``held`` uses it."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(Folder(spark, shared_folder(spark)), "tallyrail")
@@ -43,16 +45,32 @@ class Scratch(TemporaryFolder):
         return (self.folder / uuid.uuid4().hex).path
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows as a table and read them back.
-
-        Unlike a checkpoint, a table can be read column by column and has a measured size, which
-        lets Spark broadcast it exactly when it is small.
-        """
+        """Write the rows to this folder as a table and read them back."""
         path = self.new_path()
         rows.write.parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
+    def __enter__(self) -> Self:
+        self._outer = _INNERMOST.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _INNERMOST.reset(self._outer)
+        super().__exit__(*error)
+
+
+_INNERMOST: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 def held(rows: DataFrame) -> DataFrame:
-    """``Scratch.hold`` for rows that are needed until the application ends."""
+    """Compute the rows once, as a table that lasts until the enclosing commit or scratch ends.
+
+    Unlike a checkpoint, a table can be read column by column and has a measured size, which lets
+    Spark broadcast it exactly when it is small.
+    """
+    return (_INNERMOST.get() or Scratch(rows.sparkSession)).hold(rows)
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """Like ``held``, for a result that a job returns. It lasts until the application ends."""
     return Scratch(rows.sparkSession).hold(rows)

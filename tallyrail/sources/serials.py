@@ -1,0 +1,36 @@
+"""Giving rows rising 64-bit ids without passing them through one task. Ids have gaps."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About as many ids as a sort into 30,000 partitions would use up.
+_WIDEST_SPAN = 2**48
+
+# The 64-bit range is seen as 256 blocks. New ids are never started in the last one.
+_BLOCK_BITS = 56
+_USABLE_BLOCKS = range(-128, 127)
+
+
+def starting_point(last: int, ids: DataFrame) -> int:
+    """The id to count on from: ``last``, or an unused block of ids if there is no room above it."""
+    if last >> _BLOCK_BITS in _USABLE_BLOCKS:
+        return last
+    blocks = ids.select(F.shiftright(ids.columns[0], _BLOCK_BITS)).distinct()
+    free = set(_USABLE_BLOCKS) - {block for (block,) in blocks.collect()}
+    if not free:
+        raise OverflowError(f"no free range of {ids.columns[0]} is left")
+    return min(free, key=lambda block: (block < 0, block)) << _BLOCK_BITS
+
+
+def numbered(rows: DataFrame, name: str, after: int, order: str | None = None) -> DataFrame:
+    """Add distinct ids above ``after`` that rise in the order the rows come in.
+
+    With ``order``, a column of distinct integers, they rise with that column instead. Its values
+    are just shifted, which needs no shuffle, unless they lie too far apart.
+    """
+    if order is not None:
+        least, greatest = rows.agg(F.min(order), F.max(order)).first()
+        if least is None or greatest - least < _WIDEST_SPAN:
+            return rows.withColumn(name, F.col(order) - (least or 0) + (after + 1))
+        rows = rows.orderBy(order)
+    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))

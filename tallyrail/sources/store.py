@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import ConcurrentWrite, Folder, TemporaryFolder
 from tallyrail.sources.scratch import Scratch
+from tallyrail.sources.serials import numbered, starting_point
 from tallyrail.sources.tables import Table
 
 _APPEND, _UPDATE, _REPLACE = "append", "update", "replace"
@@ -77,16 +79,6 @@ class Store:
             return self._merged(table, lambda stored: stored.join(wanted, on, "left_semi"))
         return self.read(table).join(wanted, on, "left_semi")
 
-    def absent(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Those of ``rows`` whose key, or columns ``on``, the table does not hold yet.
-
-        ``rows`` are read twice, so that a few of them never cause a shuffle of the table.
-        """
-        if not self.has(table):
-            return rows
-        on = list(on or table.key)
-        return rows.join(self.matching(table, rows, on).select(*on).distinct(), on, "left_anti")
-
     def added(self, table: Table) -> DataFrame:
         """The rows that this store's own commits appended, as they were written."""
         paths = [part.path for part in self._committed(table) if part.mode == _APPEND]
@@ -103,27 +95,28 @@ class Store:
         return len(self.root.glob(f"commits/*/{name}"))
 
     @contextmanager
-    def commit(self, name: str) -> Iterator[Commit]:
+    def commit(self, name: str, micro_batch: bool = False) -> Iterator[Commit]:
         """Collect writes and make them visible together when the block ends without an error.
 
         Raises ``ConcurrentWrite`` if another job wrote one of the same tables in the meantime.
+        ``micro_batch`` says that the input is small beside the tables; see ``Commit.related``.
         """
         opened_after = self._last_number()
         with TemporaryFolder(self.root, "_pending") as pending:
-            with Scratch(self.spark) as scratch, ThreadPoolExecutor() as writers:
-                commit = Commit(self, name, pending.folder / name, scratch, writers)
+            with Scratch(self.spark), ThreadPoolExecutor() as writers:
+                commit = Commit(self, name, pending.folder / name, writers, micro_batch)
                 yield commit
                 written = commit.finish()
             if written:
                 self._publish(pending.folder, written, opened_after)
 
     def last_serial(self, table: Table) -> int:
-        """The highest id given out so far. Ids rise, so the newest part with rows has it."""
+        """The id that new ones follow. Ids rise, so only the newest part with rows is read."""
         for part in reversed(self._parts(table)):
             if part.mode != _UPDATE:
                 last = read_feed(self.spark, table, part.path).agg(F.max(table.serial)).first()[0]
                 if last is not None:
-                    return last
+                    return starting_point(last, self.read(table).select(table.serial))
         return 0
 
     def _merged(self, table: Table, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -186,15 +179,18 @@ class Store:
 
 
 class Commit:
-    """The writes of one run, at most one per table. They run side by side in the background."""
+    """The writes of one run, at most one per table. They run side by side in the background.
+
+    Rows that are ``held`` while a commit is open are released when it ends.
+    """
 
     def __init__(
-        self, store: Store, name: str, folder: Folder, scratch: Scratch, writers: ThreadPoolExecutor
+        self, store: Store, name: str, folder: Folder, writers: Executor, micro_batch: bool
     ):
         self.store = store
         self._name = name
         self._folder = folder
-        self._scratch = scratch
+        self._micro_batch = micro_batch
         self._writers = writers
         self._writes: dict[str, Future] = {}
 
@@ -204,13 +200,30 @@ class Commit:
         store_id = zlib.crc32(self.store.root.path.encode())
         return f"{self._name}-{store_id:08x}-{self.store.commit_count(self._name)}"
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several writes. They can be read until the commit ends."""
-        return self._scratch.hold(rows)
+    def related(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """As much of a stored table as a join with ``rows`` needs.
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. A serial id is given out in the order the rows come in."""
-        self._start(table, _APPEND, lambda: table.conform(self._numbered(table, rows)))
+        For a micro-batch that is ``Store.matching``, which spares the table a shuffle. Beside a
+        bulk input the table is shuffled either way, so it is taken whole.
+        """
+        return self.store.matching(table, rows, on) if self._micro_batch else self.store.read(table)
+
+    def absent(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Those of ``rows`` whose key, or columns ``on``, the table does not hold yet."""
+        if not self.store.has(table):
+            return rows
+        on = list(on or table.key)
+        return rows.join(self.related(table, rows, on), on, "left_anti")
+
+    def append(self, table: Table, rows: DataFrame, order: str | None = None) -> None:
+        """Add rows. Serial ids rise with the column ``order``, or as the rows come in."""
+
+        def with_ids() -> DataFrame:
+            if table.serial is None:
+                return table.conform(rows)
+            return table.conform(numbered(rows, table.serial, self.store.last_serial(table), order))
+
+        self._start(table, _APPEND, with_ids)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose key is not stored yet. ``rows`` must not repeat a key."""
@@ -234,12 +247,6 @@ class Commit:
             write.result()
         return set(self._writes)
 
-    def _numbered(self, table: Table, rows: DataFrame) -> DataFrame:
-        if table.serial is None:
-            return rows
-        first = self.store.last_serial(table) + 1
-        return rows.withColumn(table.serial, F.monotonically_increasing_id() + first)
-
     def _start(self, table: Table, mode: str, rows: Callable[[], DataFrame]) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one commit")
@@ -250,4 +257,4 @@ class Commit:
             rows().write.parquet(path)
             return path
 
-        self._writes[table.name] = self._writers.submit(write)
+        self._writes[table.name] = self._writers.submit(copy_context().run, write)

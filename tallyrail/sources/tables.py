@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.json import STRING_MAP
 from tallyrail.functions.money import EXACT
+from tallyrail.model import CONSUMER_GROUPS
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,8 @@ TOPIC_RECORDS = Table(
     ),
 )
 
-# The books.
+# The books. ``submission_seq`` is the submission that a payment was booked from, and ``captures``
+# is the feed of payments as they become CAPTURED. Opening rows may lack a column; it reads as null.
 
 PAYMENTS = Table(
     "payments",
@@ -116,7 +118,8 @@ PAYMENTS = Table(
     _columns(
         f"""payment_id string, idempotency_key string, source string, external_txn_id string,
         account_id string, amount_minor bigint, currency string, state string,
-        schema_version int, metadata {STRING_MAP}, created_at timestamp, updated_at timestamp"""
+        schema_version int, metadata {STRING_MAP}, created_at timestamp, updated_at timestamp,
+        submission_seq bigint"""
     ),
     mutable=("state", "updated_at"),
 )
@@ -319,3 +322,10 @@ def receipts(consumer_group: str) -> Table:
             "record_id bigint, partition_no int, payment_id string, error string, attempts int"
         ),
     )
+
+
+ALL_TABLES = {
+    table.name: table
+    for table in (*globals().values(), *map(receipts, CONSUMER_GROUPS))
+    if isinstance(table, Table)
+}

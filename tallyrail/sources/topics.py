@@ -18,6 +18,7 @@ from tallyrail.functions.columns import mapped
 from tallyrail.model import TOPIC_PARTITIONS
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
+from tallyrail.sources.serials import numbered
 from tallyrail.sources.tables import TOPIC_RECORDS
 
 
@@ -39,40 +40,38 @@ class Topics:
         records = read_feed(self.spark, TOPIC_RECORDS, *paths)
         return records if topic is None else records.where(F.col("topic") == topic)
 
-    def stream(self, topic: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, topic: str) -> DataFrame:
         """The records of one topic as a stream, from its start."""
         is_export = self.root.path.endswith(".parquet") or self.root.glob("*.parquet")
         folder = self.root if is_export else self.root / f"topic={topic}" / "*"
-        records = stream_feed(self.spark, TOPIC_RECORDS, folder.path, files_per_batch)
+        records = stream_feed(self.spark, TOPIC_RECORDS, folder.path)
         return records.where(F.col("topic") == topic)
 
-    def publish(self, messages: DataFrame, at: Column, label: str) -> None:
-        """Append messages to the topics they name, in ``origin_id`` order, with the time ``at``.
+    def publish(self, messages: DataFrame, at: Column, label: str, in_order: bool = True) -> None:
+        """Append messages to the topics they name, with the time ``at``.
 
         Messages have ``topic``, ``record_key``, ``payload``, ``origin_id`` and optionally an
-        ``addressee``. A key always goes to the same partition. The sort is by origin, not by key,
-        so a busy account is spread over all tasks and still keeps its order. What was already
-        published under the same ``label`` is skipped, so work that is redone sends nothing twice.
+        ``addressee``. A key always goes to the same partition. With ``in_order``, record ids rise
+        with the distinct origin ids, so a busy account keeps its order without being gathered in
+        one task. What was already published under the same ``label`` is skipped, so work that is
+        redone sends nothing twice.
         """
         if "addressee" not in messages.columns:
             messages = messages.withColumn("addressee", F.lit(None))
-        unsent = self._without_earlier(messages, label, "origin_id")
         partition_count = F.coalesce(mapped("topic", self._partitions), F.lit(1))
+        unsent = self._without_earlier(messages, label, "origin_id").withColumns(
+            {"partition_no": F.pmod(F.xxhash64("record_key"), partition_count), "appended_at": at}
+        )
+        order = "origin_id" if in_order else None
         with self._publishing:
-            number, first_id = self._next_number(), self._last_record_id() + 1
-            records = unsent.orderBy("topic", "origin_id").withColumns(
-                {
-                    "record_id": F.monotonically_increasing_id() + first_id,
-                    "partition_no": F.pmod(F.xxhash64("record_key"), partition_count),
-                    "appended_at": at,
-                }
-            )
-            self._add(records, number, label)
+            number = self._next_number()
+            self._add(numbered(unsent, "record_id", self._last_record_id(), order), number, label)
 
     def copy_in(self, records: DataFrame, label: str) -> None:
         """Add records from elsewhere unchanged, except those already added under this label."""
+        new = self._without_earlier(records, label, "record_id")
         with self._publishing:
-            self._add(self._without_earlier(records, label, "record_id"), self._next_number(), label)
+            self._add(new, self._next_number(), label)
 
     def _without_earlier(self, rows: DataFrame, label: str, row_id: str) -> DataFrame:
         paths = [folder.path for folder in self.root.glob(f"topic=*/*/by={label}")]

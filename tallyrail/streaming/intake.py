@@ -14,6 +14,7 @@ from tallyrail.jobs.intake import book
 from tallyrail.operators.idempotency import KEY, KEY_LIFETIME, claim_keys
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.plans.groups import lookup
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit
 from tallyrail.sources.tables import CLAIM_ANSWERS, LIVE_CLAIMS
 from tallyrail.streaming.runner import Runner
@@ -41,11 +42,11 @@ def stream_claims(
     def step(commit: Commit, rows: DataFrame) -> None:
         store = commit.store
         keyed = rows.where(is_given(KEY)).select("seq", KEY, "submitted_at")
-        unanswered = store.absent(CLAIM_ANSWERS, keyed)
+        unanswered = commit.absent(CLAIM_ANSWERS, keyed)
         live = store.read(LIVE_CLAIMS)
         expires_at = shifted("claimed_at", lifetime)
         if store.has(LIVE_CLAIMS):
-            checked = commit.hold(lookup(unanswered, live, [KEY]))
+            checked = held(lookup(unanswered, live, [KEY]))
             is_repeat = holds(F.col("submitted_at") < expires_at)
             repeats = checked.where(is_repeat).withColumn("claimed", F.lit(False))
             answers = claim_keys(checked.where(~is_repeat), lifetime)

@@ -65,7 +65,9 @@ class Runner:
             .start()
         )
 
-    def _commit(self, name: str, rows: DataFrame, step: Callable[[Commit, DataFrame], None]) -> None:
+    def _commit(
+        self, name: str, rows: DataFrame, step: Callable[[Commit, DataFrame], None]
+    ) -> None:
         for tries_left in reversed(range(_TRIES_AGAINST_OTHER_WRITERS)):
             try:
                 with self.store.commit(name) as commit:

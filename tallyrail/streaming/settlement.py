@@ -13,6 +13,7 @@ from tallyrail.operators import events, payouts, settlement
 from tallyrail.operators.payouts import CONFIRMATION_DEADLINE, OVERDUE, WAITING
 from tallyrail.operators.settlement import BATCH_KEY, PAYEE, Schedule
 from tallyrail.plans.groups import first_per_key
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     LATE_CAPTURES,
@@ -55,19 +56,19 @@ def stream_settlement(
 
     def settle_closed(commit: Commit, rows: DataFrame) -> None:
         store = commit.store
-        groups = commit.hold(rows)
+        groups = held(rows)
         if groups.isEmpty():
             return
-        groups = store.absent(SETTLEMENT_BATCHES, groups, BATCH_KEY)
+        groups = commit.absent(SETTLEMENT_BATCHES, groups, BATCH_KEY)
         stored = schedule.with_windows(settlement.captured(store.read(PAYMENTS)))
         on_time = stored.where(~schedule.is_late()).select("payment_id", "amount_minor", *BATCH_KEY)
-        members = commit.hold(on_time.join(groups, BATCH_KEY, "left_semi"))
+        members = held(on_time.join(groups, BATCH_KEY, "left_semi"))
         recount = members.groupBy(*BATCH_KEY).agg(F.struct(*settlement.totals()).alias("recount"))
         agrees = F.col("recount") == F.struct("total_minor", "txn_count")
         checked = with_refusal(groups.join(recount, BATCH_KEY, "left")).withColumn(
             "reason", F.when(agrees, F.col("reason")).otherwise(MEMBERS_CHANGED)
         )
-        store_batches(commit, commit.hold(checked), members, runner.now())
+        store_batches(commit, held(checked), members, runner.now())
 
     def set_aside_late(commit: Commit, rows: DataFrame) -> None:
         commit.append_new(LATE_CAPTURES, rows)
@@ -98,10 +99,10 @@ def stream_payout_matching(
 
     def step(commit: Commit, rows: DataFrame) -> None:
         store = commit.store
-        arrived = commit.hold(rows)
+        arrived = held(rows)
         lines = SEEN_BANK_LINES.conform(arrived.dropna(subset=["confirmation_id", "batch_id"]))
-        commit.append(SEEN_BANK_LINES, store.absent(SEEN_BANK_LINES, lines).distinct())
-        unknown = store.absent(PAYOUT_STATUSES, arrived.dropna(subset="payout_id"))
+        commit.append(SEEN_BANK_LINES, commit.absent(SEEN_BANK_LINES, lines).distinct())
+        unknown = commit.absent(PAYOUT_STATUSES, arrived.dropna(subset="payout_id"))
         new = first_per_key(unknown, ["payout_id"], "record_id")
         newest = arrived.agg(F.max(F.unix_micros(F.coalesce("sent_at", "confirmed_at")))).first()[0]
         is_overdue = payouts.is_overdue(F.timestamp_micros(F.lit(newest).cast("bigint")), deadline)
@@ -109,7 +110,7 @@ def stream_payout_matching(
         payout = [*_PAYOUT_FIELDS, "sent_at"]
         touched = store.matching(PAYOUT_STATUSES, lines, ["batch_id"]).select(*payout)
         expired = store.read(PAYOUT_STATUSES).where(is_overdue).select(*payout)
-        affected = commit.hold(touched.union(expired).distinct().union(new.select(*payout)))
+        affected = held(touched.union(expired).distinct().union(new.select(*payout)))
         all_lines = commit.staged(SEEN_BANK_LINES).unionByName(
             store.matching(SEEN_BANK_LINES, affected, ["batch_id"])
         )

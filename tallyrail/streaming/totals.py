@@ -16,6 +16,7 @@ from tallyrail.model import Topic
 from tallyrail.operators import events, ledger, monitoring
 from tallyrail.operators.dead_letters import UNREADABLE
 from tallyrail.plans.groups import first_per_key
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit
 from tallyrail.sources.tables import (
     ACCOUNT_BALANCES,
@@ -75,7 +76,7 @@ def stream_settled_totals(runner: Runner, records: DataFrame) -> StreamingQuery:
 
 def _count_once(commit: Commit, counted: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key was not counted before. Their keys are noted as counted."""
-    new = commit.store.absent(counted, commit.hold(rows))
+    new = commit.absent(counted, held(rows))
     commit.append(counted, new)
     return new
 
@@ -83,7 +84,7 @@ def _count_once(commit: Commit, counted: Table, rows: DataFrame) -> DataFrame:
 def _add_to(commit: Commit, table: Table, increments: DataFrame) -> None:
     """Add one row of increments per key to the table's stored figures."""
     if commit.store.has(table):
-        increments = commit.hold(increments)
+        increments = held(increments)
         both = increments.unionByName(commit.store.matching(table, increments))
         increments = both.groupBy(*table.key).agg(*[F.sum(n).alias(n) for n in table.mutable])
     commit.update(table, increments)
