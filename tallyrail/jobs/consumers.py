@@ -1,6 +1,6 @@
 """The consumers of the received topic. Each sees every event and keeps its own progress."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -15,7 +15,7 @@ from tallyrail.model import MAX_ATTEMPTS, ConsumerGroup, Topic
 from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
 from tallyrail.operators.delivery import Connect, RetryPolicy, deliver
 from tallyrail.operators.fraud import FraudRules
-from tallyrail.plans.groups import first_per_key
+from tallyrail.plans.groups import first_per_key, lookup
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
@@ -28,21 +28,24 @@ from tallyrail.sources.tables import (
 )
 from tallyrail.sources.topics import Topics
 
-_RECORD_COLUMNS = ("record_id", "partition_no", "appended_at", "verdict")
-_PAYMENT_FIELDS = ("payment_id", "account_id", "amount_minor", "currency", "created_at")
+EVENT_COLUMNS = (
+    *("record_id", "partition_no", "appended_at", "verdict"),
+    *("payment_id", "account_id", "amount_minor", "currency", "created_at"),
+)
 
 
 @dataclass(frozen=True)
 class Consumer:
     """A consumer group and what it does with valid events.
 
-    ``handle`` gets the commit and the events, which may repeat, with the event ``fields`` it asks
-    for. If it can fail an event, it returns all of them with ``error`` and ``attempts``.
+    ``handle`` gets the commit and the events, which may repeat. They have ``EVENT_COLUMNS`` and the
+    ``extras`` that the consumer derives from any of the event's fields. If it can fail an event,
+    it returns all of them with ``error`` and ``attempts``.
     """
 
     group: str
     handle: Callable[[Commit, DataFrame], DataFrame | None] = lambda commit, valid: None
-    fields: tuple[str, ...] = _PAYMENT_FIELDS
+    extras: Callable[[], Mapping[str, Column]] = dict
 
 
 def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Consumer:
@@ -57,7 +60,7 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
         commit.append(LEDGER_ENTRIES, legs(firsts).join(stored, [*LEDGER_ENTRIES.key], "left_anti"))
         booked = commit.related(PAYMENTS, firsts)
         posted = booked.join(firsts.select("payment_id", "appended_at"), "payment_id")
-        capture(commit, posted, F.greatest("updated_at", "appended_at"))
+        commit.alongside(capture, commit, posted, F.greatest("updated_at", "appended_at"))
         return with_ledger_errors(valid, booked)
 
     return Consumer(ConsumerGroup.LEDGER, handle)
@@ -72,22 +75,22 @@ def with_ledger_errors(valid: DataFrame, payments: DataFrame) -> DataFrame:
             ("NOT_FOUND", F.col("is_booked").isNull()),
         ]
     )
-    judged = valid.distinct().join(known, "payment_id", "left")
-    return judged.withColumns({"error": error, "attempts": F.lit(MAX_ATTEMPTS)})
+    judged = lookup(valid, known, ["payment_id"])
+    attempts = F.when(error.isNull(), 1).otherwise(MAX_ATTEMPTS)
+    return judged.withColumns({"error": error, "attempts": attempts})
 
 
 def fraud_consumer(rules: FraudRules = FraudRules()) -> Consumer:
     """Scores each payment once, in order of arrival, and keeps each account's velocity count."""
 
     def handle(commit: Commit, valid: DataFrame) -> None:
-        unscored = fraud.rule_inputs(commit.absent(FRAUD_SCORES, valid), "record_id")
-        arrivals = held(first_per_key(unscored, ["payment_id"], "record_id"))
+        arrivals = held(events.first_events(commit.absent(FRAUD_SCORES, valid)))
         counters = commit.related(ACCOUNT_VELOCITY, arrivals)
         counted = held(fraud.continue_velocity(arrivals, counters, rules.velocity_gap))
         commit.append(FRAUD_SCORES, fraud.unreviewed(fraud.with_scores(counted, rules)))
         commit.update(ACCOUNT_VELOCITY, first_per_key(counted, ["account_id"], F.desc("record_id")))
 
-    return Consumer(ConsumerGroup.FRAUD, handle, (*_PAYMENT_FIELDS, "metadata"))
+    return Consumer(ConsumerGroup.FRAUD, handle, lambda: {"is_new": fraud.is_new_account()})
 
 
 def notification_consumer() -> Consumer:
@@ -128,21 +131,11 @@ def consume(
 ) -> None:
     """Hand each consumer the received records it has not seen, and dead-letter those it fails."""
     received = records.where(F.col("topic") == Topic.RECEIVED)
-    fields = sorted({"payment_id", *(name for each in consumers for name in each.fields)})
-    screened = held(
-        events.screen(_with_audience(commit, received, consumers)).select(
-            "audience", *_RECORD_COLUMNS, *fields
-        )
-    )
-    for consumer in consumers:
-        own = screened.where(F.array_contains("audience", consumer.group))
-        valid = own.where(events.is_valid()).select(*_RECORD_COLUMNS, *consumer.fields)
-        handled = consumer.handle(commit, valid)
-        bad = own.where(~events.is_valid()).selectExpr("*", "verdict AS error", "1 AS attempts")
-        table = receipts(consumer.group)
-        outcomes = bad.unionByName(valid if handled is None else handled, allowMissingColumns=True)
-        commit.append(table, table.conform(outcomes).distinct())
-
+    extras = {name: value for each in consumers for name, value in each.extras().items()}
+    screened = events.screen(_with_audience(commit, received, consumers)).withColumns(extras)
+    shared = held(screened.select("audience", *EVENT_COLUMNS, *extras))
+    for work in [commit.alongside(_hand_over, commit, shared, each) for each in consumers]:
+        work.result()
     outcomes = _by_consumer(consumers, commit.staged)
     failures = held(outcomes.dropna(subset="error").drop("partition_no"))
     failed = received.join(failures, "record_id").dropDuplicates(["record_id", "consumer_group"])
@@ -154,6 +147,19 @@ def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
     return monitoring.consumer_progress(_by_consumer(consumers, store.read))
 
 
+def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:
+    """Let one consumer handle its valid events, and store a receipt for each of its records."""
+    own = screened.where(F.array_contains("audience", consumer.group))
+    valid = own.where(events.is_valid()).select(*EVENT_COLUMNS, *consumer.extras())
+    handled = consumer.handle(commit, valid)
+    if handled is None:
+        handled = valid.withColumn("attempts", F.lit(1))
+    bad = own.where(~events.is_valid()).selectExpr("*", "verdict AS error", "1 AS attempts")
+    table = receipts(consumer.group)
+    outcomes = table.conform(bad.unionByName(handled, allowMissingColumns=True))
+    commit.append(table, outcomes.distinct())
+
+
 def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
     """The records that some consumer still has to see, each with the groups in its ``audience``."""
     flagged, cases = records, []

@@ -52,11 +52,12 @@ def book(
 
     payments = intake.accepted_payments(decided, policy)
     validated = lifecycle.changes(payments, State.RECEIVED, State.VALIDATED, F.col("created_at"))
-    commit.append(OUTBOX, events.received_events(payments, "submission_seq"), "submission_seq")
     commit.append(PAYMENTS, payments)
     commit.append(STATE_TRANSITIONS, validated)
-    commit.append(ACKNOWLEDGEMENTS, decided)
     commit.append_new(REJECTED_SUBMISSIONS, intake.refused_submissions(decided))
+    booked = commit.staged(PAYMENTS)
+    commit.append(OUTBOX, events.received_events(booked, "submission_seq"), "submission_seq")
+    commit.append(ACKNOWLEDGEMENTS, decided)
 
 
 def set_aside_submissions(store: Store, submissions: DataFrame, judged: DataFrame) -> None:

@@ -23,12 +23,11 @@ def restore_payments(store: Store, records: DataFrame) -> DataFrame:
     """
     shown = ["payment_id", "record_id", "idempotency_key", "account_id", "amount_minor", "currency"]
     with store.commit("restore-payments") as commit:
-        screened = events.screen(records).where(events.is_valid())
-        valid = held(screened.select("record_id", "verdict", *events.RECEIVED_FIELDS))
-        announced = events.first_events(valid).select(*shown)
+        announced = held(events.first_events(events.screen(records)).select(*shown))
         judged = kept(payments.judge_restores(announced, store.read(PAYMENTS)))
-        chosen = judged.where(F.col("outcome") == payments.BOOKED)
-        whole = events.first_events(valid.join(chosen, "record_id", "left_semi"))
+        # Few are missing as a rule, so only their events are decoded in full.
+        chosen = held(judged.where(F.col("outcome") == payments.BOOKED).select("record_id"))
+        whole = events.first_events(events.screen(records.join(chosen, "record_id", "left_semi")))
         commit.append(PAYMENTS, payments.from_events(whole))
     return judged
 

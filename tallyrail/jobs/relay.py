@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 
 from tallyrail.functions.times import instant
 from tallyrail.operators import events, outbox
-from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import OUTBOX, PAYMENTS
 from tallyrail.sources.topics import Topics
@@ -29,5 +28,5 @@ def relay(commit: Commit, rows: DataFrame, topics: Topics, at: Column) -> None:
 def backfill_received_events(store: Store) -> None:
     """Queue a received event for every booked payment that has none."""
     with store.commit("backfill-events") as commit:
-        missing = held(outbox.without_event(store.read(PAYMENTS), store.read(OUTBOX)))
+        missing = outbox.without_event(store.read(PAYMENTS), store.read(OUTBOX))
         commit.append(OUTBOX, events.received_events(missing.orderBy("created_at", "payment_id")))

@@ -60,12 +60,15 @@ class FraudRules:
         return all_labels(zip(texts, map(F.col, RULE_NAMES)))
 
 
+def is_new_account() -> Column:
+    """Whether the metadata says that the account was opened on the day of the payment."""
+    return holds(entry("account_age_days") == "0")
+
+
 def rule_inputs(payments: DataFrame, *carried: Column | str) -> DataFrame:
-    """Only what the rules need of each payment or event, so that metadata is never shuffled."""
-    is_new = holds(entry("account_age_days") == "0").alias("is_new")
-    return payments.select(
-        "payment_id", "account_id", "amount_minor", "created_at", is_new, *carried
-    )
+    """Only what the rules need of each payment, so that metadata is never shuffled."""
+    fields = ["payment_id", "account_id", "amount_minor", "created_at"]
+    return payments.select(*fields, is_new_account().alias("is_new"), *carried)
 
 
 def velocity_groups(payments: DataFrame, gap: timedelta) -> Groups:

@@ -119,7 +119,7 @@ def decide(
     held_since = F.coalesce("booked.created_at", "first.submitted_at")
     verdict = first_label(
         [
-            (ACCEPTED, F.col("holder_seq") == F.col("seq")),
+            (ACCEPTED, F.col("booked").isNull() & (F.col("first.seq") == F.col("seq"))),
             (DEDUPLICATED, F.col("submitted_at") < shifted(held_since, policy.key_lifetime)),
         ],
         otherwise=KEY_CONFLICT,

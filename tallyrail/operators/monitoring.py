@@ -42,7 +42,7 @@ def event_drift(screened: DataFrame, payments: DataFrame) -> DataFrame:
         sent, stored = F.col("event")[name], F.col("booked")[name]
         findings.append(F.when(sent != stored, finding(fault, sent, stored)))
     return (
-        announced.join(booked, "payment_id", "left")
+        lookup(held(announced), booked, ["payment_id"])
         .select("record_id", "payment_id", F.inline(F.array_compact(F.array(*findings))))
         .select("record_id", "fault", "payment_id", "event_value", "booked_value")
         .distinct()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyrail.functions.columns import ceil_div, first_label
 from tallyrail.functions.times import HOUR, floor_time, instant, micros, micros_between
 from tallyrail.model import Topic
-from tallyrail.plans.groups import Groups
+from tallyrail.plans.groups import Groups, first_per_key
 from tallyrail.plans.ranks import percentile, ranked
 from tallyrail.plans.scans import position, running_min
+from tallyrail.sources.scratch import held
 
 RELAY_BATCH_SIZE = 100
 
@@ -35,15 +36,18 @@ def messages(outbox_rows: DataFrame) -> DataFrame:
 
 
 def without_event(payments: DataFrame, outbox: DataFrame) -> DataFrame:
-    """The payments for which the outbox has no received event."""
+    """The payments for which the outbox has no received event.
+
+    They are found by id first, so whole payments are not shuffled when few are missing.
+    """
     queued = _received(outbox).select("payment_id").distinct()
-    return payments.join(queued, "payment_id", "left_anti")
+    missing = held(payments.select("payment_id").join(queued, "payment_id", "left_anti"))
+    return payments.join(missing, "payment_id", "left_semi")
 
 
 def published_order(records: DataFrame) -> DataFrame:
     """Each relayed outbox row once, with ``key_position``, its place among its key's records."""
-    first_copy = F.row_number().over(Window.partitionBy("origin_id").orderBy("record_id")) == 1
-    once = records.withColumn("is_first", first_copy).where("is_first")
+    once = first_per_key(records, ["origin_id"], "record_id")
     by_key = Groups.of(once, ["topic", "record_key"], like=records).ordered_by("record_id")
     return (
         by_key.with_scans(key_position=position())

@@ -13,8 +13,9 @@ from tallyrail.functions.times import micros, micros_between, utc_day
 from tallyrail.model import STATES, State
 from tallyrail.operators.idempotency import KEY
 from tallyrail.operators.normalize import without_entries
-from tallyrail.plans.groups import Groups, first_per_key, lookup
+from tallyrail.plans.groups import Groups, lookup
 from tallyrail.plans.scans import previous
+from tallyrail.sources.scratch import held
 from tallyrail.sources.tables import PAYMENTS
 
 BY_PAYMENT_ID = "PAYMENT_ID"
@@ -135,7 +136,7 @@ def audit_sample(payments: DataFrame, one_in: int = 50, salt: str = "audit:") ->
     place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("hash"))
     weight = (F.col("stratum_size") / F.col("quota")).alias("weight")
     return (
-        hashed.join(cells, cell)
+        hashed.join(held(cells), cell)
         .withColumn("place", place)
         .where(F.col("place") <= F.col("quota"))
         .select("payment_id", *stratum, "amount_minor", "currency", "stratum_size", weight)
@@ -161,12 +162,18 @@ def state_counts(payments: DataFrame) -> DataFrame:
 
 
 def _answer(asked: DataFrame, payments: DataFrame) -> DataFrame:
-    """Join ``(key_kind, key)`` rows to the payment with that key, if there is one."""
-    keys = F.create_map(*(F.lit(BY_PAYMENT_ID), "payment_id"), *(F.lit(BY_IDEMPOTENCY_KEY), KEY))
-    on = ["key_kind", "key"]
-    indexed = payments.select("*", F.explode(keys).alias(*on))
-    wanted = indexed.join(asked.select(*on).distinct(), on, "left_semi")
-    return lookup(asked, first_per_key(wanted, on, "created_at", "payment_id"), on)
+    """Join ``(key_kind, key)`` rows to the payment with that key, if there is one.
+
+    Idempotency keys are turned into payment ids first, so whole payments are joined only once.
+    """
+    first_id = F.min(F.struct("created_at", "payment_id"))["payment_id"].alias("payment_id")
+    ids_by_key = payments.groupBy(F.col(KEY).alias("key")).agg(first_id)
+    is_id = F.col("key_kind") == BY_PAYMENT_ID
+    by_id = asked.where(is_id).withColumn("payment_id", F.col("key"))
+    resolved = held(by_id.unionByName(lookup(asked.where(~is_id), ids_by_key, ["key"])))
+    wanted = payments.join(resolved.select("payment_id").distinct(), "payment_id", "left_semi")
+    found_id = F.when(F.col("state").isNotNull(), F.col("payment_id"))
+    return lookup(resolved, wanted, ["payment_id"]).withColumn("payment_id", found_id)
 
 
 def _with_gap(rows: DataFrame, other: str) -> DataFrame:

@@ -12,10 +12,9 @@ from tallyrail.functions.times import DAY, HOUR, MINUTE
 from tallyrail.operators import fraud
 from tallyrail.operators.fraud import ALERT_LEVELS, RISK_FLOORS, RULE_NAMES, FraudRules
 from tallyrail.plans import graphs
-from tallyrail.plans.groups import Groups
+from tallyrail.plans.groups import Groups, with_position
 from tallyrail.plans.intervals import with_trailing_sums
 from tallyrail.plans.ranks import percentile, ranked
-from tallyrail.plans.scans import position
 from tallyrail.sources.scratch import checkpointed
 
 
@@ -37,10 +36,8 @@ def review_queue(scored: DataFrame, reviews: DataFrame) -> DataFrame:
         .join(reviews.select("payment_id").distinct(), "payment_id", "left_anti")
         .select("payment_id", "account_id", "created_at", "score", "risk_level")
     )
-    queue = Groups.of(checkpointed(waiting), []).ordered_by("created_at", "payment_id")
     return (
-        queue.with_scans(queue_position=position())
-        .rows()
+        with_position(checkpointed(waiting), "queue_position", "created_at", "payment_id")
         .withColumn("score", F.col("score").cast("double"))
         .select("payment_id", "queue_position", "account_id", "created_at", "score", "risk_level")
     )

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.plans.groups import Groups
+from tallyrail.plans.groups import Groups, lookup
 from tallyrail.plans.hot_keys import find_hot_keys, hot_rows
 from tallyrail.sources.scratch import Scratch, checkpointed, held
 
@@ -52,11 +52,10 @@ def distances(shared: DataFrame, seeds: DataFrame) -> DataFrame:
     Components of ordinary size are searched whole, each inside a task, so a long chain costs no
     extra passes. Larger ones are searched by joins, one hop per pass.
     """
-    marked = shared.join(components(shared), "node").join(
-        seeds.withColumn("is_seed", F.lit(True)), "node", "left"
-    )
+    nodes = components(shared).join(seeds.withColumn("is_seed", F.lit(True)), "node", "left")
+    marked = lookup(shared, nodes.fillna({"is_seed": False}), ["node"], "inner")
     reachable = checkpointed(
-        Groups.of(checkpointed(marked.fillna({"is_seed": False})), ["component"])
+        Groups.of(checkpointed(marked), ["component"])
         .with_totals(size=F.count("node"), has_seed=F.max("is_seed"))
         .rows()
         .where("has_seed")

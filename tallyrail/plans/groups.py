@@ -19,12 +19,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.plans.hot_keys import HotKeys, find_hot_keys
+from tallyrail.plans.hot_keys import HotKeys, find_hot_keys, hot_rows
 from tallyrail.plans.scans import Scan
 from tallyrail.sources.scratch import checkpointed, held
 
 _SLICE = "_slice"
-_SLICES_PER_PARTITION = 2
+_SLICES_OF_THE_LEAST_HOT_KEY = 4
+_MOST_SLICES_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,13 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None
     order: tuple[str, ...] = ()
+    slices_placed: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | HotKeys | None = None
     ) -> Groups:
-        """Group the rows. Without keys, all rows are one group.
+        """Group the rows.
 
         Hot keys are found by a pass over ``rows``. If those are costly to compute, give ``like``:
         cheaper rows with about the same keys, or their hot keys. ``rows`` are then computed once.
@@ -63,11 +65,10 @@ class Groups:
         """Set the ascending order for scans. End it with a unique column so that ties can split."""
         if self.hot is None:
             return replace(self, order=order)
-        partitions = int(self.hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = self.hot.repartitionByRange(partitions * _SLICES_PER_PARTITION, *self.keys, *order)
+        ranges = self.hot.repartitionByRange(self._slice_count(), *self.keys, *order)
         # Range bounds come from a sample, so the slices are fixed before they are used twice.
         slices = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return replace(self, order=order, hot=slices)
+        return replace(self, order=order, hot=slices, slices_placed=False)
 
     def with_columns(self, **columns: Column) -> Groups:
         """Add or replace columns computed from each row alone."""
@@ -94,7 +95,7 @@ class Groups:
             {name: scan.over(group) for name, scan in scans.items()}
         )
         hot = None if self.hot is None else self._scan_slices(scans)
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, slices_placed=True)
 
     def join(self, table: DataFrame, how: str = "left") -> Groups:
         """Join a table that has at most one row per key."""
@@ -111,6 +112,12 @@ class Groups:
             return self.ordinary
         return self.ordinary.unionByName(self.hot.drop(_SLICE))
 
+    def _slice_count(self) -> int:
+        spark = self.hot.sparkSession
+        wanted = self.hot_keys.rows * _SLICES_OF_THE_LEAST_HOT_KEY // hot_rows(spark)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(wanted, partitions * _MOST_SLICES_PER_PARTITION)
+
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = (*self.keys, _SLICE)
         place = F.struct(*self.order)
@@ -119,9 +126,13 @@ class Groups:
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.beyond(F.col(name), slices).alias(name) for name, scan in scans.items()]
-        carries = summaries.select(*slice_keys, F.struct(*carried).alias("_carry"))
+        carries = summaries.coalesce(1).select(*slice_keys, F.struct(*carried).alias("_carry"))
         one_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        scanned = self.hot.withColumns({name: scan.over(one_slice) for name, scan in scans.items()})
+        # Left to itself, Spark would merge the slices again: rows of one key compress very well.
+        placed = self.hot
+        if not self.slices_placed:
+            placed = placed.repartitionById(self._slice_count(), F.col(_SLICE))
+        scanned = placed.withColumns({name: scan.over(one_slice) for name, scan in scans.items()})
         merged = {
             name: scan.merge(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()
         }
@@ -142,8 +153,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def with_position(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number all rows from 1 without gaps, as ranges that are sorted and counted in parallel."""
+    ranges = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    slices = checkpointed(ranges)
+    before = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
+    offsets = slices.groupBy(_SLICE).count().select(_SLICE, before.alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return _with_summary(slices, offsets, [_SLICE]).withColumn(name, place).drop(_SLICE, "_before")
+
+
 def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach one summary row to each hot row. Keys are compared as a struct, so nulls match."""
-    key = F.struct(F.lit(0), *keys)
+    key = F.struct(*keys)
     small = checkpointed(summary.withColumn("_key", key).drop(*keys))
     return rows.join(F.broadcast(small), key == F.col("_key"), "left").drop("_key")

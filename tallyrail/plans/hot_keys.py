@@ -26,10 +26,14 @@ def hot_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, held as 64-bit hashes. False if there are none."""
+    """The hot values of some key columns as 64-bit hashes, and about how many rows they hold.
+
+    False if there are none.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
+    rows: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -42,7 +46,7 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
-        return _key_hash(self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
 def find_hot_keys(
@@ -58,14 +62,11 @@ def find_hot_keys(
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
     sample = prepare(rows.sample(fraction, seed=0))
     largest = (
-        sample.groupBy(_key_hash(keys).alias("key_hash"))
+        sample.groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .limit(MOST_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in largest.collect()))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    sampled = dict(largest.collect())
+    return HotKeys(tuple(keys), tuple(sampled), int(sum(sampled.values()) / fraction))

@@ -23,13 +23,13 @@ def lookup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.existing(spark, data_dir)
     found = payments.find_payments(store.read(STATUS_REQUESTS), store.read(PAYMENTS))
     flat = [name for name in PAYMENTS.columns if name not in ("metadata", "submission_seq")]
-    entries = F.greatest(F.size("metadata"), F.lit(0)).alias("metadata_entries")
-    return found.select("request_id", "key_kind", "found", *flat, entries)
+    entries = F.when(F.col("found"), F.greatest(F.size("metadata"), F.lit(0)))
+    return found.select("request_id", "key_kind", "found", *flat, entries.alias("metadata_entries"))
 
 
 _PAYMENT_ROW = """p.payment_id IS NOT NULL AS found, p.payment_id, p.idempotency_key, source,
     external_txn_id, account_id, amount_minor, currency, state, schema_version, created_at,
-    updated_at, coalesce(cardinality(metadata), 0)::INT AS metadata_entries"""
+    updated_at, if(found, coalesce(cardinality(metadata), 0)::INT, NULL) AS metadata_entries"""
 
 LOOKUP_PAYMENTS_SQL = f"""
 SELECT request_id, 'PAYMENT_ID' AS key_kind, {_PAYMENT_ROW}

@@ -14,6 +14,7 @@ or removed. Like a streaming checkpoint, a store needs a file system with an ato
 
 from __future__ import annotations
 
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
@@ -34,8 +35,16 @@ from tallyrail.sources.tables import Table
 _APPEND, _UPDATE, _REPLACE = "append", "update", "replace"
 _COMMIT_OF_FILE = r"/commits/([0-9]+)/[^/]+/[^/]+/[^/]+$"
 
+# Far more than a job uses, because background work may wait for writes that it starts itself.
+_MOST_THREADS = 256
+
 
 class _Part(NamedTuple):
+    """What one commit wrote to one table."""
+
+    number: int
+    job: str
+    table: str
     mode: str
     path: str
 
@@ -47,6 +56,8 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, str(root))
         self._base = base
+        self._known: list[_Part] = []
+        self._listing = threading.Lock()
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Store:
@@ -75,9 +86,16 @@ class Store:
         """
         on = list(on or table.key)
         wanted = rows.select(*on).distinct()
+
+        def restrict(stored: DataFrame) -> DataFrame:
+            if [table.columns[name] for name in on] == ["bigint"]:
+                # Integer ids rise with arrival, so this lets the scan skip all older files.
+                stored = stored.where(F.col(on[0]) >= rows.select(F.min(on[0])).scalar())
+            return stored.join(wanted, on, "left_semi")
+
         if set(on) <= set(table.key):
-            return self._merged(table, lambda stored: stored.join(wanted, on, "left_semi"))
-        return self.read(table).join(wanted, on, "left_semi")
+            return self._merged(table, restrict)
+        return restrict(self.read(table))
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this store's own commits appended, as they were written."""
@@ -92,7 +110,7 @@ class Store:
 
     def commit_count(self, name: str) -> int:
         """How many commits of that name have been made."""
-        return len(self.root.glob(f"commits/*/{name}"))
+        return len({part.number for part in self._log() if part.job == name})
 
     @contextmanager
     def commit(self, name: str, micro_batch: bool = False) -> Iterator[Commit]:
@@ -103,7 +121,7 @@ class Store:
         """
         opened_after = self._last_number()
         with TemporaryFolder(self.root, "_pending") as pending:
-            with Scratch(self.spark), ThreadPoolExecutor() as writers:
+            with Scratch(self.spark), ThreadPoolExecutor(_MOST_THREADS) as writers:
                 commit = Commit(self, name, pending.folder / name, writers, micro_batch)
                 yield commit
                 written = commit.finish()
@@ -148,22 +166,31 @@ class Store:
         parts = self._base._parts(table) if self._base else []
         opening = self.root / f"{table.name}.parquet"
         if opening.exists():
-            parts.append(_Part(_APPEND, opening.path))
+            parts.append(_Part(0, "", table.name, _APPEND, opening.path))
         for part in self._committed(table):
-            parts = [part] if part.mode == _REPLACE else [*parts, part]
+            if part.mode == _REPLACE:
+                parts.clear()
+            parts.append(part)
         return parts
 
     def _committed(self, table: Table) -> list[_Part]:
-        folders = self.root.glob(f"commits/*/*/{table.name}.*")
-        return [_Part(folder.path.rpartition(".")[2], folder.path) for folder in folders]
-
-    def _commit_folder(self, number: int) -> Folder:
-        return self.root / "commits" / f"{number:010d}"
+        return [part for part in self._log() if part.table == table.name]
+
+    def _log(self) -> list[_Part]:
+        """All committed parts in order. Commits never change, so only new ones are listed."""
+        with self._listing:
+            while True:
+                unlisted = f"{self._known[-1].number + 1:010d}" if self._known else "*"
+                folders = self.root.glob(f"commits/{unlisted}/*/*")
+                if not folders:
+                    return list(self._known)
+                for folder in folders:
+                    number, job, name = folder.parts[-3:]
+                    self._known.append(_Part(int(number), job, *name.split("."), folder.path))
 
     def _last_number(self) -> int:
-        commits = self.root.glob("commits/*")
-        if commits:
-            return int(commits[-1].parts[-1])
+        if log := self._log():
+            return log[-1].number
         return self._base._last_number() if self._base else 0
 
     def _publish(self, pending: Folder, written: set[str], number: int) -> None:
@@ -171,10 +198,9 @@ class Store:
         while True:
             number += 1
             try:
-                return pending.move_to(self._commit_folder(number))
+                return pending.move_to(self.root / "commits" / f"{number:010d}")
             except ConcurrentWrite:
-                theirs = self._commit_folder(number).glob("*/*")
-                if written & {folder.parts[-1].rpartition(".")[0] for folder in theirs}:
+                if any(part.number == number and part.table in written for part in self._log()):
                     raise
 
 
@@ -193,6 +219,7 @@ class Commit:
         self._micro_batch = micro_batch
         self._writers = writers
         self._writes: dict[str, Future] = {}
+        self._work: list[Future] = []
 
     @property
     def label(self) -> str:
@@ -241,10 +268,17 @@ class Commit:
         """Wait for this commit's write to the table and read it back, until the commit ends."""
         return read_feed(self.store.spark, table, self._writes[table.name].result())
 
+    def alongside(self, work: Callable[..., object], *arguments: object) -> Future:
+        """Do part of the job in the background. The commit waits for it and fails with it."""
+        in_this_job = inheritable_thread_target(self.store.spark)(work)
+        started = self._writers.submit(copy_context().run, in_this_job, *arguments)
+        self._work.append(started)
+        return started
+
     def finish(self) -> set[str]:
-        """Wait for all writes and name the tables written."""
-        for write in self._writes.values():
-            write.result()
+        """Wait for all work, including what it starts in turn, and name the tables written."""
+        for work in self._work:
+            work.result()
         return set(self._writes)
 
     def _start(self, table: Table, mode: str, rows: Callable[[], DataFrame]) -> None:
@@ -252,9 +286,8 @@ class Commit:
             raise ValueError(f"{table.name} is written twice in one commit")
         path = (self._folder / f"{table.name}.{mode}").path
 
-        @inheritable_thread_target(self.store.spark)
         def write() -> str:
             rows().write.parquet(path)
             return path
 
-        self._writes[table.name] = self._writers.submit(copy_context().run, write)
+        self._writes[table.name] = self.alongside(write)

@@ -82,7 +82,8 @@ class Topics:
 
     def _add(self, records: DataFrame, number: int, label: str) -> None:
         folders = {"of": F.col("topic"), "by": F.lit(label)}
-        writer = TOPIC_RECORDS.conform(records).withColumns(folders).write.partitionBy(*folders)
+        rows = TOPIC_RECORDS.conform(records).withColumns(folders)
+        writer = rows.sortWithinPartitions(*folders, "record_id").write.partitionBy(*folders)
         with TemporaryFolder(self.root, "_pending") as pending:
             written = pending.folder / "records"
             writer.parquet(written.path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyrail.jobs.intake import quarantine_amounts, set_aside_submissions, submit_payments
 from tallyrail.jobs.landing import load_submission_files
 from tallyrail.operators import idempotency, intake, normalize, validate
+from tallyrail.operators.events import RECEIVED_FIELDS
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.sources import tables
 from tallyrail.sources.tables import ACCOUNTS, ACKNOWLEDGEMENTS, OUTBOX, PAYMENTS, SUBMISSIONS
@@ -67,7 +68,7 @@ def test_events_and_rejects_give_back_what_was_booked_and_sent(store_of):
     assert len({each.pop("event_id") for each in announced}) == len(booked) > 10
     for seq, each in zip(accepted, announced):
         row = booked[each["payment_id"]]
-        expected = {name: row[name] for name in row if name != "updated_at" and row[name] != ""}
+        expected = {name: row[name] for name in row if name in RECEIVED_FIELDS and row[name] != ""}
         expected |= {"event_type": "payment.received", "metadata": dict(row["metadata"])}
         assert each | {"created_at": datetime.fromisoformat(each["created_at"])} == expected
         given = {pair for pair in sent[seq]["metadata"].items() if pair[1] is not None}

@@ -104,10 +104,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_all_tie(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     skewed = spark.range(900_000).withColumns({"key": key, "time": F.lit(0)})
     groups = Groups.of(skewed, ["key"]).ordered_by("time", "id")
-    slice_sizes = [size for (size,) in tuples(groups.hot.groupBy("_slice").count(), "count")]
+    scanned = groups.with_scans(place=scans.position()).rows().where("place > 1 OR id = 0")
+    task_sizes = [size for _, size in tuples(scanned.groupBy(F.spark_partition_id()).count())]
     assert len(groups.hot_keys.hashes) == 1
-    assert sum(slice_sizes) == 300_000
-    assert max(slice_sizes) < 40_000
+    assert sum(task_sizes) == 300_000
+    assert max(task_sizes) < 40_000
     assert not find_hot_keys(skewed, ["id"])
 
 
