@@ -1,12 +1,11 @@
 """The commands. Each one hands its options to a job."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.cli.options import FEED, POLICY, RULES, SCHEDULE, STORE, STREAM, Invocation
+from tallyrail.cli.options import FEED, POLICY, RULES, SCHEDULE, STORE, STREAM, Invocation, keywords
 from tallyrail.functions.times import DAY, floor_time, instant
 from tallyrail.jobs import (
     consumers,
@@ -50,13 +49,11 @@ def command(*options: str) -> Callable[[Action], Action]:
     return register
 
 
-@command("name", "store", "as-of", "output")
+@command("name", "store", "set", "output")
 def query(run: Invocation) -> DataFrame:
     """Run a report, or rehearse a job, without changing the store."""
-    report, as_of = QUERIES[run.given.name].run, run.given.as_of
-    if as_of and "as_of" not in inspect.signature(report).parameters:
-        raise SystemExit(f"{run.given.name} does not take --as-of")
-    return report(run.spark, run.given.store, **({"as_of": as_of} if as_of else {}))
+    report = QUERIES[run.given.name].run
+    return report(run.spark, run.given.store, **keywords(report, run.given.set))
 
 
 @command(*STORE, "topics", "input", "as-of", *POLICY, *RULES, *SCHEDULE)

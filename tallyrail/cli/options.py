@@ -2,8 +2,9 @@
 
 import re
 from argparse import ArgumentTypeError, Namespace
-from dataclasses import dataclass, fields
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields, is_dataclass, replace
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions.times import utc
 from tallyrail.jobs.consumers import Consumer, standard_consumers
 from tallyrail.jobs.payments import SENSITIVE_ENTRIES
+from tallyrail.model import CONSUMER_GROUPS
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.operators.settlement import Schedule
@@ -25,7 +27,6 @@ from tallyrail.streaming.runner import Runner
 
 _KAFKA = "kafka://"
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_GROUPS = [consumer.group for consumer in standard_consumers()]
 
 
 def duration(text: str) -> timedelta:
@@ -36,6 +37,33 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def keywords(function: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """A function's keywords with ``NAME=VALUE`` settings applied, each read like its default.
+
+    Several values are separated by commas. ``NAME.FIELD`` sets one field of rules or a schedule.
+    """
+    chosen = dict(function.__kwdefaults__ or {})
+    for setting in settings:
+        path, _, text = setting.partition("=")
+        name, _, field = path.partition(".")
+        try:
+            current = chosen[name]
+            if is_dataclass(current):
+                chosen[name] = replace(current, **{field: _like(getattr(current, field), text)})
+            else:
+                chosen[name] = _like(current, text)
+        except (ArgumentTypeError, AttributeError, KeyError, ValueError) as error:
+            raise SystemExit(f"cannot set {setting}; the settings are {chosen}") from error
+    return chosen
+
+
+def _like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], part) for part in text.split(","))
+    readers = {datetime: utc, date: date.fromisoformat, timedelta: duration}
+    return readers.get(type(default), type(default))(text)
+
+
 def _span(default: timedelta | None, description: str) -> dict:
     suffix = "" if default is None else f" (default {default.total_seconds():g}s)"
     return {"type": duration, "default": default, "help": description + suffix}
@@ -71,7 +99,7 @@ OPTIONS = {
     "buffer": _span(Schedule.buffer, "wait after a window's end"),
     "offset": _span(Schedule.offset, "start of the windows after midnight UTC"),
     "at-most": {"type": int, "help": "publish only this many of the oldest rows"},
-    "consumers": {"nargs": "+", "choices": _GROUPS, "default": _GROUPS, "help": "default all"},
+    "consumers": {"nargs": "+", "choices": CONSUMER_GROUPS, "default": CONSUMER_GROUPS},
     "consumer": {"help": "only letters of this consumer group"},
     "error": {"help": "only letters whose error matches this regular expression"},
     "since": {"type": utc, "help": "only from this time on"},
@@ -80,6 +108,7 @@ OPTIONS = {
     "cut-off": {"type": utc, "required": True, "help": "time between training and scoring"},
     "tables": {"nargs": "+", "choices": ALL_TABLES, "required": True, "metavar": "TABLE"},
     "name": {"choices": QUERIES, "required": True, "metavar": "QUERY", "help": "%(choices)s"},
+    "set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "the query's keywords"},
     **_RULE_OPTIONS,
 }
 

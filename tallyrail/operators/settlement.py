@@ -77,17 +77,18 @@ def as_batches(groups: DataFrame, created_at: Column) -> DataFrame:
     return SETTLEMENT_BATCHES.conform(groups.withColumns(added))
 
 
-def period_members(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The captured payments booked from ``start`` up to, but not at, ``end``."""
-    created_at = F.col("created_at")
-    return captured(payments).where((created_at >= instant(start)) & (created_at < instant(end)))
+def period_pages(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The sorted ids of a period's captured payments per account and currency, in pages."""
+    return pages(_period_members(payments, start, end), PAYEE, "payment_id", "payment_id")
 
 
 def period_totals(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Total, count and sorted ids of a period's captured payments, per account and currency."""
-    members = period_members(payments, start, end)
-    ids = joined_pages(pages(members, PAYEE, "payment_id", "payment_id"), PAYEE, "payment_ids")
-    return members.groupBy(*PAYEE).agg(*totals()).join(ids, PAYEE)
+    """Total, count and sorted ids of a period's captured payments, per account and currency.
+
+    All ids of an account have to fit in one row. Use ``period_pages`` where they may not.
+    """
+    ids = joined_pages(period_pages(payments, start, end), PAYEE, "payment_ids")
+    return _period_members(payments, start, end).groupBy(*PAYEE).agg(*totals()).join(ids, PAYEE)
 
 
 def by_capture_time(payments: DataFrame, log: DataFrame, schedule: Schedule) -> DataFrame:
@@ -166,6 +167,12 @@ def overlaps(payments: DataFrame, batches: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"window_start": "overlap_start", "window_end": "overlap_end"})
 
 
+def _period_members(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The captured payments booked from ``start`` up to, but not at, ``end``."""
+    created_at = F.col("created_at")
+    return captured(payments).where((created_at >= instant(start)) & (created_at < instant(end)))
+
+
 def _settled_up_to(batches: DataFrame) -> Column:
     """The end of the latest window that has a batch, as a literal; null without batches."""
     reached = batches.agg(F.max(F.unix_micros("window_end"))).first()[0]

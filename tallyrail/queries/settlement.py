@@ -30,6 +30,8 @@ from tallyrail.streaming.runner import await_all
 # Days that end at midnight India Standard Time.
 BUSINESS_DAYS = Schedule(size=DAY, offset=timedelta(hours=18, minutes=30))
 
+UNSETTLED_PERIOD = (utc("2025-02-16"), utc("2025-02-25 11:00"))
+
 _BATCH = [*BATCH_KEY, "total_minor", "txn_count", "status"]
 
 _AS_OF = "TIMESTAMPTZ '2025-02-25 12:03:00Z'"
@@ -75,23 +77,37 @@ WHERE total_minor IS NOT NULL
 
 
 def aggregate_captured(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: datetime = utc("2025-02-16"),
-    end: datetime = utc("2025-02-25 11:00"),
+    spark: SparkSession, data_dir: str, *, period: tuple[datetime, datetime] = UNSETTLED_PERIOD
 ) -> DataFrame:
     """The captured payments of a period per account and currency: total, count and ids."""
-    return settlement.period_totals(read(spark, data_dir, PAYMENTS), start, end)
+    return settlement.period_totals(read(spark, data_dir, PAYMENTS), *period)
+
 
+_IN_PERIOD = """state = 'CAPTURED' AND created_at >= TIMESTAMPTZ '2025-02-16 00:00:00Z'
+    AND created_at < TIMESTAMPTZ '2025-02-25 11:00:00Z'"""
 
 AGGREGATE_CAPTURED_SQL = f"""
 SELECT account_id, currency, {fragments.TOTALS},
     string_agg(payment_id, ',' ORDER BY payment_id) AS payment_ids
-FROM payments
-WHERE state = 'CAPTURED' AND created_at >= TIMESTAMPTZ '2025-02-16 00:00:00Z'
-    AND created_at < TIMESTAMPTZ '2025-02-25 11:00:00Z'
-GROUP BY account_id, currency
+FROM payments WHERE {_IN_PERIOD} GROUP BY account_id, currency
+"""
+
+
+def captured_id_pages(
+    spark: SparkSession, data_dir: str, *, period: tuple[datetime, datetime] = UNSETTLED_PERIOD
+) -> DataFrame:
+    """The ids behind each account's captured total, in rows of bounded size."""
+    paged = settlement.period_pages(read(spark, data_dir, PAYMENTS), *period)
+    return paged.withColumn("payment_ids", F.array_join("items", ",")).drop("items")
+
+
+CAPTURED_ID_PAGES_SQL = f"""
+SELECT account_id, currency, page, string_agg(payment_id, ',' ORDER BY payment_id) AS payment_ids
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY account_id, currency ORDER BY payment_id) + 9999)
+        // 10000 AS page
+    FROM payments WHERE {_IN_PERIOD})
+GROUP BY account_id, currency, page
 """
 
 

@@ -7,6 +7,10 @@ import pytest
 from tallyrail import Store, Topics
 from tallyrail.cli import main, parser
 from tallyrail.cli.commands import COMMANDS
+from tallyrail.cli.options import keywords
+from tallyrail.functions.times import DAY
+from tallyrail.operators.settlement import Schedule
+from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.tables import SETTLEMENT_BATCHES, TOPIC_RECORDS
 from tests.support import as_json, at, payment, submission, tuples
 
@@ -27,7 +31,7 @@ def finished(request, spark, data_root, tmp_path_factory):
         values |= {"base": base, "landing": root / "landing.json", "tables": "payments"}
         values |= {"as-of": AS_OF, "cut-off": "2025-02-20"}
         if command == "query":
-            values |= {"store": base, "name": "stuck_payments"}
+            values |= {"store": base, "name": "stuck_payments", "set": f"as_of={AS_OF}"}
         if "topics" in COMMANDS[command][1]:
             Topics(spark, values["topics"]).copy_in(Store(spark, base).read(TOPIC_RECORDS), "copy")
         for step in ["train-classifier", command] if command == "classify" else [command]:
@@ -59,6 +63,14 @@ def test_options_reach_the_job(spark, store_of):
     assert windows == [(at(300), at(900))]
 
 
+def test_query_settings_are_read_like_their_defaults():
+    chosen = keywords(QUERIES["assign_windows"].run, ["as_of=2025-02-10T09:00", "schedule.size=1d"])
+    assert chosen == {"as_of": at(0), "schedule": Schedule(size=DAY)}
+    assert keywords(QUERIES["claim_ttl_sweep"].run, ["ttl_seconds=1,2"]) == {"ttl_seconds": (1, 2)}
+    with pytest.raises(SystemExit, match="cannot set as_of"):
+        keywords(QUERIES["ledger_balance"].run, ["as_of=2025-02-10"])
+
+
 def test_a_bad_duration_is_explained(capsys):
     with pytest.raises(SystemExit):
         parser().parse_args(["settle", "--store", "books", "--window", "hourly"])
