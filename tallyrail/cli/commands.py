@@ -27,12 +27,15 @@ from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources import tables
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import TOPIC_RECORDS
+from tallyrail.streaming import end_to_end as all_streams
 from tallyrail.streaming import events as event_streams
 from tallyrail.streaming import intake as intake_streams
 from tallyrail.streaming import lifecycle as lifecycle_streams
+from tallyrail.streaming import payouts as payout_streams
 from tallyrail.streaming import settlement as settlement_streams
 from tallyrail.streaming import totals
 from tallyrail.streaming.runner import await_all
+from tallyrail.streaming.settlement import capture_feed
 
 Action = Callable[[Invocation], DataFrame | None]
 
@@ -178,7 +181,7 @@ def reconcile(run: Invocation) -> DataFrame:
 @command(*STORE, "as-of")
 def flag_overdue(run: Invocation) -> None:
     """Flag payouts whose deadline has passed while the feeds were quiet."""
-    settlement_streams.flag_overdue_payouts(run.store, run.as_of)
+    payout_streams.flag_overdue_payouts(run.store, run.as_of)
 
 
 @command("topics", "output")
@@ -228,6 +231,13 @@ def compact(run: Invocation) -> None:
         maintenance.compact(run.store, tables.ALL_TABLES[name])
 
 
+@command(*STREAM, *FEED, "topics", *POLICY, *RULES, *SCHEDULE)
+def stream_intake_to_payout(run: Invocation) -> None:
+    """Run intake, the relay, the consumers and settlement together."""
+    feed, settings = run.feed(tables.SUBMISSIONS), (run.policy, run.rules, run.schedule)
+    await_all(all_streams.stream_intake_to_payout(run.runner, run.topics, feed, *settings))
+
+
 @command(*STREAM, *FEED, *POLICY)
 def stream_intake(run: Invocation) -> None:
     """Book and answer submissions as they arrive."""
@@ -264,10 +274,7 @@ def stream_transitions(run: Invocation) -> None:
 @command(*STREAM, *FEED, *SCHEDULE)
 def stream_settlement(run: Invocation) -> None:
     """Settle each window as the feed of captures closes it."""
-    captures = run.feed(tables.CAPTURES)
-    if not run.given.input:
-        # Opening and restored payments can be CAPTURED without ever having been moved there.
-        captures = captures.unionByName(tables.CAPTURES.conform(run.store.stream(tables.PAYMENTS)))
+    captures = run.feed(tables.CAPTURES) if run.given.input else capture_feed(run.store)
     await_all(settlement_streams.stream_settlement(run.runner, captures, run.schedule))
 
 
@@ -275,7 +282,7 @@ def stream_settlement(run: Invocation) -> None:
 def stream_payout_matching(run: Invocation) -> None:
     """Match payout requests with the feed of bank confirmations."""
     requests, lines = run.topics.stream(Topic.PAYOUTS), run.feed(tables.BANK_CONFIRMATIONS)
-    await_all([settlement_streams.stream_payout_matching(run.runner, requests, lines)])
+    await_all([payout_streams.stream_payout_matching(run.runner, requests, lines)])
 
 
 @command(*STREAM, *FEED)

@@ -46,6 +46,7 @@ class Consumer:
     group: str
     handle: Callable[[Commit, DataFrame], DataFrame | None] = lambda commit, valid: None
     extras: Callable[[], Mapping[str, Column]] = dict
+    changes_payments: bool = False
 
 
 def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Consumer:
@@ -63,7 +64,7 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
         commit.alongside(capture, commit, posted, F.greatest("updated_at", "appended_at"))
         return with_ledger_errors(valid, booked)
 
-    return Consumer(ConsumerGroup.LEDGER, handle)
+    return Consumer(ConsumerGroup.LEDGER, handle, changes_payments=True)
 
 
 def with_ledger_errors(valid: DataFrame, payments: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def decide(
     accounts: DataFrame,
     payments: DataFrame,
     policy: IntakePolicy = IntakePolicy(),
+    keep_metadata: bool = True,
 ) -> DataFrame:
     """Screen each submission and give it its ``outcome`` and the columns of its acknowledgement.
 
@@ -96,6 +97,8 @@ def decide(
     The holder is named by ``holder_seq``, or by ``booked_payment_id`` if its submission is unknown.
     """
     screened = screen(submissions, accounts, policy)
+    if not keep_metadata:
+        screened = screened.drop("metadata")
     is_valid = F.col("reason").isNull()
     # Rejected rows get a key of their own: they pass through without forming one large group.
     keyed = screened.withColumn(KEY, F.when(is_valid, F.col(KEY)).otherwise(F.hex("seq")))

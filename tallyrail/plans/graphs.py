@@ -5,6 +5,8 @@ they are never paired up, so a link shared by a million nodes costs a million ro
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,8 @@ from tallyrail.plans.groups import Groups, lookup
 from tallyrail.plans.hot_keys import find_hot_keys, hot_rows
 from tallyrail.sources.scratch import Scratch, checkpointed, held
 
+_FIRST_HOPS_BY_JOINS = 3
+
 
 def shared_links(uses: DataFrame) -> DataFrame:
     """The rows of links that several nodes share, each with ``hub``, its link's least node."""
@@ -50,22 +54,25 @@ def distances(shared: DataFrame, seeds: DataFrame) -> DataFrame:
     """One row per seed and per node tied to one, with ``hops`` and the least ``nearest`` seed.
 
     Components of ordinary size are searched whole, each inside a task, so a long chain costs no
-    extra passes. Larger ones are searched by joins, one hop per pass.
+    extra passes. Larger ones are searched by joins, one hop per pass. After a few hops the unseen
+    rest has usually fallen into small pieces, so it is split into components again.
     """
-    nodes = components(shared).join(seeds.withColumn("is_seed", F.lit(True)), "node", "left")
-    marked = lookup(shared, nodes.fillna({"is_seed": False}), ["node"], "inner")
-    reachable = checkpointed(
-        Groups.of(checkpointed(marked), ["component"])
-        .with_totals(size=F.count("node"), has_seed=F.max("is_seed"))
-        .rows()
-        .where("has_seed")
-        .select("component", "size", "node", "link", "is_seed")
-    )
     is_large = F.col("size") > hot_rows(shared.sparkSession)
-    found = _at_distance_zero(seeds).unionByName(_search_in_tasks(reachable.where(~is_large)))
-    for ring in _search_by_joins(reachable.where(is_large)):
-        found = found.unionByName(ring)
-    return found
+    ring = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
+    found, hops_by_joins = [ring], _FIRST_HOPS_BY_JOINS
+    while True:
+        reachable = _components_around(shared, ring)
+        found.append(_search_in_tasks(reachable.where(~is_large)))
+        large = reachable.where(is_large)
+        rings = list(islice(_search_by_joins(large), hops_by_joins))
+        found += rings
+        if len(rings) < hops_by_joins:
+            return reduce(DataFrame.unionByName, found)
+        passed = checkpointed(reduce(DataFrame.unionByName, [ring, *rings[:-1]]))
+        ring = rings[-1]
+        rest = lookup(large.select("node", "link"), passed, ["node"], "left_anti")
+        shared = shared_links(checkpointed(rest))
+        hops_by_joins *= 2
 
 
 def _merged_in_batches(edges: DataFrame) -> DataFrame:
@@ -110,12 +117,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rows.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _at_distance_zero(seeds: DataFrame) -> DataFrame:
-    return seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
+def _components_around(shared: DataFrame, ring: DataFrame) -> DataFrame:
+    """The rows of the components that the ring touches. Only the ring's nodes have ``hops``."""
+    nodes = components(shared).join(ring, "node", "left")
+    return checkpointed(
+        Groups.of(checkpointed(lookup(shared, nodes, ["node"], "inner")), ["component"])
+        .with_totals(size=F.count("node"), reached=F.count("hops"))
+        .rows()
+        .where(F.col("reached") > 0)
+        .select("component", "size", "node", "link", "hops", "nearest")
+    )
 
 
 def _search_in_tasks(uses: DataFrame) -> DataFrame:
-    """Breadth-first search of each component. Seeds themselves are not returned."""
+    """Breadth-first search of each component, outwards from its nodes of the ring."""
 
     def search(component: pd.DataFrame) -> pd.DataFrame:
         links_of, nodes_of = {}, {}
@@ -123,28 +138,27 @@ def _search_in_tasks(uses: DataFrame) -> DataFrame:
             links_of.setdefault(node, []).append(link)
             nodes_of.setdefault(link, []).append(node)
         # The queue stays sorted by hops and then seed, so the first visit is the best one.
-        visited = set(component["node"][component["is_seed"]])
-        queue = [(seed, 0, seed) for seed in sorted(visited)]
+        ring = component[["node", "hops", "nearest"]].dropna().drop_duplicates()
+        visited, queue = set(ring["node"]), ring.sort_values("nearest").to_numpy().tolist()
         for node, hops, seed in queue:
             for link in links_of[node]:
                 neighbours = set(nodes_of.pop(link, ())) - visited
                 visited |= neighbours
                 queue.extend((neighbour, hops + 1, seed) for neighbour in neighbours)
-        found = pd.DataFrame(queue, columns=["node", "hops", "nearest"])
-        return found[found["hops"] > 0]
+        return pd.DataFrame(queue[len(ring) :], columns=ring.columns).astype({"hops": "int32"})
 
     return uses.groupBy("component").applyInPandas(search, "node string, hops int, nearest string")
 
 
 def _search_by_joins(uses: DataFrame) -> Iterator[DataFrame]:
-    """Yield the nodes one hop from a seed, then those two hops away, until none is left."""
+    """Yield the nodes one hop beyond the ring, then those two hops beyond, until none is left."""
     if uses.isEmpty():
         return
     pairs = uses.select("node", "link")
     by_node = Groups.split(pairs, find_hot_keys(pairs, ["node"]))
     by_link = Groups.split(pairs, find_hot_keys(pairs, ["link"]))
     best = [F.min("hops").alias("hops"), F.min("nearest").alias("nearest")]
-    inner = ring = held(_at_distance_zero(uses.where("is_seed")).distinct())
+    inner = ring = held(uses.select("node", "hops", "nearest").dropna().distinct())
     while True:
         links = by_node.join(ring, "inner").rows().groupBy("link").agg(*best)
         neighbours = by_link.join(links, "inner").rows().groupBy("node").agg(*best)

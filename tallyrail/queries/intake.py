@@ -370,4 +370,4 @@ FROM submissions WHERE idempotency_key <> '' GROUP BY idempotency_key HAVING var
 
 
 def _decide(store: Store) -> DataFrame:
-    return intake.decide(*map(store.read, (SUBMISSIONS, ACCOUNTS, PAYMENTS)))
+    return intake.decide(*map(store.read, (SUBMISSIONS, ACCOUNTS, PAYMENTS)), keep_metadata=False)

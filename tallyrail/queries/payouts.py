@@ -16,7 +16,7 @@ from tallyrail.sources.tables import (
     SETTLEMENT_BATCHES,
     TOPIC_RECORDS,
 )
-from tallyrail.streaming import settlement as streams
+from tallyrail.streaming import payouts as streams
 
 _LINES = "(SELECT DISTINCT * FROM bank_confirmations)"
 _CONFIRMS = "c.batch_id = b.batch_id AND c.currency = b.currency AND c.amount_minor = b.total_minor"

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import threading
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -48,6 +48,10 @@ class _Part(NamedTuple):
     mode: str
     path: str
 
+    def collides_with(self, modes: Mapping[str, str]) -> bool:
+        """Whether writes in these modes, by table, could have touched the same rows."""
+        return self.table in modes and {self.mode, modes[self.table]} != {_APPEND, _UPDATE}
+
 
 class Store:
     """The tables in one folder, optionally continuing from a ``base`` that is only read."""
@@ -116,7 +120,7 @@ class Store:
     def commit(self, name: str, micro_batch: bool = False) -> Iterator[Commit]:
         """Collect writes and make them visible together when the block ends without an error.
 
-        Raises ``ConcurrentWrite`` if another job wrote one of the same tables in the meantime.
+        Raises ``ConcurrentWrite`` if another job may have written the same rows in the meantime.
         ``micro_batch`` says that the input is small beside the tables; see ``Commit.related``.
         """
         opened_after = self._last_number()
@@ -193,14 +197,15 @@ class Store:
             return log[-1].number
         return self._base._last_number() if self._base else 0
 
-    def _publish(self, pending: Folder, written: set[str], number: int) -> None:
+    def _publish(self, pending: Folder, written: Mapping[str, str], number: int) -> None:
         """Take the next free number, checking each commit that took one in the meantime."""
         while True:
             number += 1
             try:
                 return pending.move_to(self.root / "commits" / f"{number:010d}")
             except ConcurrentWrite:
-                if any(part.number == number and part.table in written for part in self._log()):
+                rivals = [part for part in self._log() if part.number == number]
+                if any(part.collides_with(written) for part in rivals):
                     raise
 
 
@@ -218,7 +223,7 @@ class Commit:
         self._folder = folder
         self._micro_batch = micro_batch
         self._writers = writers
-        self._writes: dict[str, Future] = {}
+        self._writes: dict[str, tuple[str, Future]] = {}
         self._work: list[Future] = []
 
     @property
@@ -266,7 +271,8 @@ class Commit:
 
     def staged(self, table: Table) -> DataFrame:
         """Wait for this commit's write to the table and read it back, until the commit ends."""
-        return read_feed(self.store.spark, table, self._writes[table.name].result())
+        _, write = self._writes[table.name]
+        return read_feed(self.store.spark, table, write.result())
 
     def alongside(self, work: Callable[..., object], *arguments: object) -> Future:
         """Do part of the job in the background. The commit waits for it and fails with it."""
@@ -275,11 +281,11 @@ class Commit:
         self._work.append(started)
         return started
 
-    def finish(self) -> set[str]:
-        """Wait for all work, including what it starts in turn, and name the tables written."""
+    def finish(self) -> dict[str, str]:
+        """Wait for all work, including what it starts in turn, and give each table's write mode."""
         for work in self._work:
             work.result()
-        return set(self._writes)
+        return {table: mode for table, (mode, _) in self._writes.items()}
 
     def _start(self, table: Table, mode: str, rows: Callable[[], DataFrame]) -> None:
         if table.name in self._writes:
@@ -290,4 +296,4 @@ class Commit:
             rows().write.parquet(path)
             return path
 
-        self._writes[table.name] = self.alongside(write)
+        self._writes[table.name] = mode, self.alongside(write)

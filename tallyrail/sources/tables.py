@@ -307,10 +307,11 @@ SETTLED_TOTALS = _figures(
 SEEN_BANK_LINES = Table("seen_bank_lines", ("confirmation_id",), BANK_CONFIRMATIONS.columns)
 PAYOUT_STATUSES = _figures(
     "payout_statuses",
-    "payout_id string",
-    """batch_id string, currency string, total_minor bigint, sent_at timestamp,
-    line_count bigint, status string, confirmed_at timestamp""",
+    "payout_id string, batch_id string",
+    """currency string, total_minor bigint, sent_at timestamp, line_count bigint, status string,
+    confirmed_at timestamp""",
 )
+WAITING_PAYOUTS = Table("waiting_payouts", ("payout_id",), PAYOUT_STATUSES.columns)
 
 
 def receipts(consumer_group: str) -> Table:

@@ -33,7 +33,7 @@ def stream_consumer(
     def step(commit: Commit, rows: DataFrame) -> None:
         consume(commit, rows, [consumer], topics, runner.now())
 
-    return runner.start(consumer.group, records, step)
+    return runner.start(consumer.group, records, step, changes_payments=consumer.changes_payments)
 
 
 def stream_fanout(

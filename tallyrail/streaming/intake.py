@@ -27,7 +27,8 @@ def stream_intake(
 
     A key goes to the submission that arrives first, so a late row never displaces a holder.
     """
-    return runner.start("intake", submissions, partial(book, policy=policy.by_arrival()))
+    step = partial(book, policy=policy.by_arrival())
+    return runner.start("intake", submissions, step, changes_payments=True)
 
 
 def stream_claims(
@@ -39,9 +40,8 @@ def stream_claims(
     is still spread over all tasks.
     """
 
-    def step(commit: Commit, rows: DataFrame) -> None:
+    def step(commit: Commit, keyed: DataFrame) -> None:
         store = commit.store
-        keyed = rows.where(is_given(KEY)).select("seq", KEY, "submitted_at")
         unanswered = commit.absent(CLAIM_ANSWERS, keyed)
         live = store.read(LIVE_CLAIMS)
         expires_at = shifted("claimed_at", lifetime)
@@ -61,4 +61,5 @@ def stream_claims(
             unexpired = live.unionByName(made).where(F.unix_micros(expires_at) > newest)
             commit.replace(LIVE_CLAIMS, unexpired)
 
-    return runner.start("claims", submissions, step)
+    feed = submissions.where(is_given(KEY)).select("seq", KEY, "submitted_at")
+    return runner.start("claims", feed, step)

@@ -12,4 +12,5 @@ from tallyrail.streaming.runner import Runner
 
 def stream_transitions(runner: Runner, requests: DataFrame) -> StreamingQuery:
     """Apply state change requests in order of arrival, so a late one is never moved back."""
-    return runner.start("transitions", requests, partial(apply_requests, order=BY_ARRIVAL))
+    step = partial(apply_requests, order=BY_ARRIVAL)
+    return runner.start("transitions", requests, step, changes_payments=True)

@@ -1,7 +1,9 @@
 """Running a step of a job on every micro-batch, exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from tallyrail.functions.times import instant
 from tallyrail.sources.folders import ConcurrentWrite
 from tallyrail.sources.store import Commit, Store
 
+Step = Callable[[Commit, DataFrame], None]
+
 _TRIES_AGAINST_OTHER_WRITERS = 20
 
 
@@ -27,6 +31,7 @@ class Runner:
     progress: str
     every: timedelta | None = None
     as_of: datetime | None = None
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def now(self) -> Column:
         """The time of the current micro-batch, as a literal."""
@@ -36,13 +41,15 @@ class Runner:
         self,
         name: str,
         feed: DataFrame,
-        step: Callable[[Commit, DataFrame], None],
+        step: Step,
         output_mode: str = "append",
+        changes_payments: bool = False,
     ) -> StreamingQuery:
         """Run ``step`` on each micro-batch of the feed, in one commit per micro-batch.
 
         Spark repeats the micro-batch that a stop interrupted. Its commit is named after it, so the
-        repeat is skipped if the commit had already been made.
+        repeat is skipped if the commit had already been made. Streams that say they change payments
+        take turns. A collision with another application is tried again.
         """
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
@@ -52,7 +59,8 @@ class Runner:
                 # Stateful operators save their state only when their output is read.
                 rows.write.format("noop").mode("append").save()
             else:
-                self._commit(commit_name, rows, step)
+                with self._turn if changes_payments else nullcontext():
+                    self._commit(commit_name, rows, step)
 
         trigger = {"availableNow": True}
         if self.every is not None:
@@ -65,9 +73,7 @@ class Runner:
             .start()
         )
 
-    def _commit(
-        self, name: str, rows: DataFrame, step: Callable[[Commit, DataFrame], None]
-    ) -> None:
+    def _commit(self, name: str, rows: DataFrame, step: Step) -> None:
         for tries_left in reversed(range(_TRIES_AGAINST_OTHER_WRITERS)):
             try:
                 with self.store.commit(name) as commit:

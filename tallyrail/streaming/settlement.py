@@ -1,32 +1,26 @@
-"""Settling windows as they close, and matching payouts with the bank's confirmations."""
+"""Settling windows as they close."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.functions.times import instant, micros
+from tallyrail.functions.times import micros
 from tallyrail.jobs.settlement import store_batches, with_refusal
-from tallyrail.model import Topic
-from tallyrail.operators import events, payouts, settlement
-from tallyrail.operators.payouts import CONFIRMATION_DEADLINE, OVERDUE, WAITING
+from tallyrail.operators import settlement
 from tallyrail.operators.settlement import BATCH_KEY, PAYEE, Schedule
-from tallyrail.plans.groups import first_per_key
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import (
-    LATE_CAPTURES,
-    PAYMENTS,
-    PAYOUT_STATUSES,
-    SEEN_BANK_LINES,
-    SETTLEMENT_BATCHES,
-)
+from tallyrail.sources.tables import CAPTURES, LATE_CAPTURES, PAYMENTS, SETTLEMENT_BATCHES
 from tallyrail.streaming.runner import Runner
 
 MEMBERS_CHANGED = "MEMBERS_CHANGED"
 
-_PAYOUT_FIELDS = ("payout_id", "batch_id", "currency", "total_minor")
+
+def capture_feed(store: Store) -> DataFrame:
+    """A store's payments as they are captured, with those that were stored as CAPTURED already."""
+    return store.stream(CAPTURES).unionByName(CAPTURES.conform(store.stream(PAYMENTS)))
 
 
 def stream_settlement(
@@ -38,7 +32,7 @@ def stream_settlement(
     with what was totalled, say because a payment failed after its capture. Such groups, and
     payments captured too late, are set aside and stay CAPTURED for a batch run to settle.
     """
-    captures = schedule.with_windows(settlement.captured(payments))
+    captures = schedule.with_windows(CAPTURES.conform(settlement.captured(payments)))
     window = F.window(
         "created_at",
         _interval(schedule.size),
@@ -55,88 +49,32 @@ def stream_settlement(
     )
 
     def settle_closed(commit: Commit, rows: DataFrame) -> None:
-        store = commit.store
-        groups = held(rows)
-        if groups.isEmpty():
-            return
-        groups = commit.absent(SETTLEMENT_BATCHES, groups, BATCH_KEY)
-        stored = schedule.with_windows(settlement.captured(store.read(PAYMENTS)))
-        on_time = stored.where(~schedule.is_late()).select("payment_id", "amount_minor", *BATCH_KEY)
-        members = held(on_time.join(groups, BATCH_KEY, "left_semi"))
-        recount = members.groupBy(*BATCH_KEY).agg(F.struct(*settlement.totals()).alias("recount"))
-        agrees = F.col("recount") == F.struct("total_minor", "txn_count")
-        checked = with_refusal(groups.join(recount, BATCH_KEY, "left")).withColumn(
-            "reason", F.when(agrees, F.col("reason")).otherwise(MEMBERS_CHANGED)
-        )
-        store_batches(commit, held(checked), members, runner.now())
+        _settle_groups(commit, held(rows), schedule, runner.now())
 
     def set_aside_late(commit: Commit, rows: DataFrame) -> None:
-        commit.append_new(LATE_CAPTURES, rows)
+        commit.append(LATE_CAPTURES, commit.absent(LATE_CAPTURES, rows))
 
     return [
-        runner.start("settlement", closed, settle_closed),
+        runner.start("settlement", closed, settle_closed, changes_payments=True),
         runner.start("late-captures", captures.where(schedule.is_late()), set_aside_late),
     ]
 
 
-def stream_payout_matching(
-    runner: Runner,
-    records: DataFrame,
-    confirmations: DataFrame,
-    deadline: timedelta = CONFIRMATION_DEADLINE,
-) -> StreamingQuery:
-    """Keep each payout's status: WAITING, CONFIRMED, MISMATCH or OVERDUE.
-
-    A line may come before its payout or any time after, so both are kept as tables, and a payout
-    is judged again whenever a line for its batch arrives. It is overdue once either feed has moved
-    past its deadline.
-    """
-    requested = (
-        events.decode(records, Topic.PAYOUTS, _PAYOUT_FIELDS)
-        .where("readable")
-        .select(*_PAYOUT_FIELDS, "record_id", F.col("appended_at").alias("sent_at"))
+def _settle_groups(commit: Commit, closed: DataFrame, schedule: Schedule, now: Column) -> None:
+    """Store the closed groups whose stored payments add up to what the stream has totalled."""
+    earliest = closed.agg(F.min(F.unix_micros("window_start"))).first()[0]
+    if earliest is None:
+        return
+    groups = commit.absent(SETTLEMENT_BATCHES, closed, BATCH_KEY)
+    is_recent = F.col("created_at") >= F.timestamp_micros(F.lit(earliest))
+    stored = settlement.captured(commit.store.read(PAYMENTS).where(is_recent))
+    members = schedule.with_windows(stored).where(~schedule.is_late())
+    recount = members.groupBy(*BATCH_KEY).agg(F.struct(*settlement.totals()).alias("recount"))
+    agrees = F.col("recount") == F.struct("total_minor", "txn_count")
+    checked = with_refusal(groups.join(recount, BATCH_KEY, "left")).withColumn(
+        "reason", F.when(agrees, F.col("reason")).otherwise(MEMBERS_CHANGED)
     )
-
-    def step(commit: Commit, rows: DataFrame) -> None:
-        store = commit.store
-        arrived = held(rows)
-        lines = SEEN_BANK_LINES.conform(arrived.dropna(subset=["confirmation_id", "batch_id"]))
-        commit.append(SEEN_BANK_LINES, commit.absent(SEEN_BANK_LINES, lines).distinct())
-        unknown = commit.absent(PAYOUT_STATUSES, arrived.dropna(subset="payout_id"))
-        new = first_per_key(unknown, ["payout_id"], "record_id")
-        newest = arrived.agg(F.max(F.unix_micros(F.coalesce("sent_at", "confirmed_at")))).first()[0]
-        is_overdue = payouts.is_overdue(F.timestamp_micros(F.lit(newest).cast("bigint")), deadline)
-
-        payout = [*_PAYOUT_FIELDS, "sent_at"]
-        touched = store.matching(PAYOUT_STATUSES, lines, ["batch_id"]).select(*payout)
-        expired = store.read(PAYOUT_STATUSES).where(is_overdue).select(*payout)
-        affected = held(touched.union(expired).distinct().union(new.select(*payout)))
-        all_lines = commit.staged(SEEN_BANK_LINES).unionByName(
-            store.matching(SEEN_BANK_LINES, affected, ["batch_id"])
-        )
-        judged = payouts.payout_statuses(affected, all_lines, deadline).withColumn(
-            "status", F.when(is_overdue, OVERDUE).otherwise(F.col("status"))
-        )
-        # Only a new payout is stored as WAITING: an overdue one must not go back.
-        is_new = F.col("record_id").isNotNull()
-        flagged = judged.join(new.select("payout_id", "record_id"), "payout_id", "left")
-        commit.update(PAYOUT_STATUSES, flagged.where(is_new | (F.col("status") != WAITING)))
-
-    both = requested.unionByName(confirmations, allowMissingColumns=True)
-    return runner.start("payout-matching", both, step)
-
-
-def flag_overdue_payouts(
-    store: Store, as_of: datetime | None = None, deadline: timedelta = CONFIRMATION_DEADLINE
-) -> None:
-    """Flag what is overdue at ``as_of`` although the feeds are quiet, or all that still waits."""
-    if as_of is None:
-        is_overdue = F.col("status") == WAITING
-    else:
-        is_overdue = payouts.is_overdue(instant(as_of), deadline)
-    with store.commit("flag-overdue") as commit:
-        overdue = store.read(PAYOUT_STATUSES).where(is_overdue)
-        commit.update(PAYOUT_STATUSES, overdue.withColumn("status", F.lit(OVERDUE)))
+    store_batches(commit, held(checked), members, now)
 
 
 def _interval(span: timedelta) -> str:

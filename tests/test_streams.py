@@ -9,7 +9,6 @@ from unittest.mock import patch
 import pytest
 
 from tallyrail import Store, Topics
-from tallyrail.jobs.consumers import standard_consumers
 from tallyrail.jobs.relay import drain_outbox
 from tallyrail.model import Topic
 from tallyrail.queries.catalog import QUERIES
@@ -18,14 +17,12 @@ from tallyrail.sources import tables
 from tallyrail.sources.feeds import stream_feed
 from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.tables import ALL_TABLES, PAYMENTS, SETTLEMENT_BATCHES, SUBMISSIONS
-from tallyrail.streaming.events import stream_fanout, stream_relay
-from tallyrail.streaming.intake import stream_claims, stream_intake
+from tallyrail.streaming.end_to_end import stream_intake_to_payout
+from tallyrail.streaming.events import stream_relay
+from tallyrail.streaming.intake import stream_claims
+from tallyrail.streaming.payouts import flag_overdue_payouts, stream_payout_matching
 from tallyrail.streaming.runner import Runner, await_all
-from tallyrail.streaming.settlement import (
-    flag_overdue_payouts,
-    stream_payout_matching,
-    stream_settlement,
-)
+from tallyrail.streaming.settlement import stream_settlement
 from tests.odd_tables import OddTables
 from tests.support import (
     START,
@@ -217,16 +214,11 @@ def test_a_payout_waits_becomes_overdue_and_is_confirmed_by_a_late_line(spark, s
 def test_all_stages_can_run_at_once_on_one_store(spark, store_of, topics, tmp_path):
     store, feed = store_of(accounts=[account()]), Feed(spark, tmp_path, SUBMISSIONS)
     runner = runner_of(store, every=timedelta(milliseconds=200), as_of=at(60))
-    relay = stream_relay(runner, topics)
-    stages = [
-        stream_intake(runner, feed.stream),
-        relay,
-        *stream_fanout(runner, topics.stream(Topic.RECEIVED), standard_consumers(), topics),
-        *stream_settlement(runner, store.stream(tables.CAPTURES)),
-    ]
+    stages = stream_intake_to_payout(runner, topics, feed.stream)
+    intake, relay = stages[:2]
     try:
         feed.add(submission(1, 10), submission(2, 20, idempotency_key="key-1"))
-        stages[0].processAllAvailable()
+        intake.processAllAvailable()
         feed.add(submission(3, 30), submission(4, 3900))
         for stage in [*stages, relay]:
             stage.processAllAvailable()
