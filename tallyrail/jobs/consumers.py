@@ -15,11 +15,13 @@ from tallyrail.model import MAX_ATTEMPTS, ConsumerGroup, Topic
 from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
 from tallyrail.operators.delivery import Connect, RetryPolicy, deliver
 from tallyrail.operators.fraud import FraudRules
+from tallyrail.operators.lifecycle import NOT_FOUND
 from tallyrail.plans.groups import first_per_key, lookup
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     ACCOUNT_VELOCITY,
+    CAPTURES,
     FRAUD_SCORES,
     LEDGER_ENTRIES,
     NOTIFICATIONS,
@@ -56,27 +58,30 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
     """
 
     def handle(commit: Commit, valid: DataFrame) -> DataFrame:
-        firsts = held(events.first_events(valid.where(ledger.is_postable())))
+        booked = commit.related(PAYMENTS, valid).select(
+            "payment_id", F.struct(*CAPTURES.columns).alias("booked")
+        )
+        postable = events.first_events(valid.where(ledger.is_postable()))
+        firsts = held(postable.join(booked, "payment_id", "left"))
         stored = commit.related(LEDGER_ENTRIES, firsts, ["payment_id"])
         commit.append(LEDGER_ENTRIES, legs(firsts).join(stored, [*LEDGER_ENTRIES.key], "left_anti"))
-        booked = commit.related(PAYMENTS, firsts)
-        posted = booked.join(firsts.select("payment_id", "appended_at"), "payment_id")
+        posted = firsts.select("booked.*", "appended_at")
         commit.alongside(capture, commit, posted, F.greatest("updated_at", "appended_at"))
-        return with_ledger_errors(valid, booked)
+        return with_ledger_errors(valid, firsts.where(F.col("booked").isNull()))
 
     return Consumer(ConsumerGroup.LEDGER, handle, changes_payments=True)
 
 
-def with_ledger_errors(valid: DataFrame, payments: DataFrame) -> DataFrame:
-    """Give each valid event the ``error`` for which the ledger fails it, if any."""
-    known = payments.select("payment_id", F.lit(True).alias("is_booked"))
+def with_ledger_errors(valid: DataFrame, unbooked: DataFrame) -> DataFrame:
+    """Give each valid event the ``error`` for which the ledger fails it, if any.
+
+    ``unbooked`` has one row for each of their payments that is not in the books.
+    """
+    unknown = held(unbooked.select("payment_id", F.lit(True).alias("is_unknown")))
     error = first_label(
-        [
-            (ledger.AMOUNT_NOT_POSITIVE, ~ledger.is_postable()),
-            ("NOT_FOUND", F.col("is_booked").isNull()),
-        ]
+        [(ledger.AMOUNT_NOT_POSITIVE, ~ledger.is_postable()), (NOT_FOUND, F.col("is_unknown"))]
     )
-    judged = lookup(valid, known, ["payment_id"])
+    judged = lookup(valid, unknown, ["payment_id"])
     attempts = F.when(error.isNull(), 1).otherwise(MAX_ATTEMPTS)
     return judged.withColumns({"error": error, "attempts": attempts})
 
@@ -138,14 +143,14 @@ def consume(
     for work in [commit.alongside(_hand_over, commit, shared, each) for each in consumers]:
         work.result()
     outcomes = _by_consumer(consumers, commit.staged)
-    failures = held(outcomes.dropna(subset="error").drop("partition_no"))
-    failed = received.join(failures, "record_id").dropDuplicates(["record_id", "consumer_group"])
+    failures = held(outcomes.dropna(subset="error").drop("partition_no").distinct())
+    failed = received.join(failures, "record_id").distinct()
     topics.publish(dead_letters.envelopes(failed, now), now, commit.label, in_order=False)
 
 
 def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
     """What each consumer has seen, handled and given up, per partition."""
-    return monitoring.consumer_progress(_by_consumer(consumers, store.read))
+    return monitoring.consumer_progress(_by_consumer(consumers, store.read).distinct())
 
 
 def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:
@@ -156,9 +161,7 @@ def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:
     if handled is None:
         handled = valid.withColumn("attempts", F.lit(1))
     bad = own.where(~events.is_valid()).selectExpr("*", "verdict AS error", "1 AS attempts")
-    table = receipts(consumer.group)
-    outcomes = table.conform(bad.unionByName(handled, allowMissingColumns=True))
-    commit.append(table, outcomes.distinct())
+    commit.append(receipts(consumer.group), bad.unionByName(handled, allowMissingColumns=True))
 
 
 def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
@@ -169,7 +172,7 @@ def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consu
         wants = F.coalesce("addressee", F.lit(consumer.group)) == consumer.group
         if commit.store.has(table):
             seen = commit.related(table, records).select("record_id", F.lit(True).alias(table.name))
-            flagged = flagged.join(seen, "record_id", "left")
+            flagged = flagged.join(seen.distinct(), "record_id", "left")
             wants &= F.col(table.name).isNull()
         cases.append((consumer.group, wants))
     return flagged.withColumn("audience", all_labels(cases)).where(F.size("audience") > 0)

@@ -28,7 +28,7 @@ def settle(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> No
     """Make one batch per account, currency and due window of booking time that has none yet."""
     with store.commit("settlement") as commit:
         waiting = schedule.with_windows(settlement.captured(store.read(PAYMENTS)))
-        members = waiting.where(schedule.is_due(as_of))
+        members = held_members(waiting.where(schedule.is_due(as_of)))
         groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
         new = groups.join(store.read(SETTLEMENT_BATCHES), BATCH_KEY, "left_anti")
         store_batches(commit, held(with_refusal(new)), members, instant(as_of))
@@ -42,13 +42,18 @@ def carry_forward(store: Store, as_of: datetime, schedule: Schedule = Schedule()
     with store.commit("carry-forward") as commit:
         batches = store.read(SETTLEMENT_BATCHES)
         waiting = settlement.carried_forward(store.read(PAYMENTS), batches, schedule)
-        members = waiting.where(schedule.is_due(as_of))
+        members = held_members(waiting.where(schedule.is_due(as_of)))
         carried = F.count_if(F.col("created_at") < F.col("window_start")).alias("carried_count")
         groups = kept(with_refusal(members.groupBy(*BATCH_KEY).agg(*settlement.totals(), carried)))
         store_batches(commit, groups, members, instant(as_of))
     return groups.where(F.col("reason").isNull()).drop("reason")
 
 
+def held_members(payments: DataFrame) -> DataFrame:
+    """Windowed payments, read once for both totalling and marking them."""
+    return held(payments.select("payment_id", *BATCH_KEY, "amount_minor", "created_at"))
+
+
 def with_refusal(groups: DataFrame) -> DataFrame:
     """Add the ``reason`` why a totalled group cannot become a batch, or null."""
     return groups.withColumn("reason", F.when(F.col("total_minor").isNull(), TOTAL_OVERFLOW))

@@ -35,7 +35,9 @@ def dead_letters(spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_
     """Publish an envelope for every record that a consumer cannot handle, and read them back."""
 
     def check_for_ledger(commit: Commit, valid: DataFrame) -> DataFrame:
-        return consumers.with_ledger_errors(valid, commit.store.read(PAYMENTS))
+        announced = valid.select("payment_id").distinct()
+        unbooked = announced.join(commit.store.read(PAYMENTS), "payment_id", "left_anti")
+        return consumers.with_ledger_errors(valid, unbooked)
 
     checks_only = [
         consumers.Consumer(ConsumerGroup.LEDGER, check_for_ledger),

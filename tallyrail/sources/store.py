@@ -14,6 +14,7 @@ or removed. Like a streaming checkpoint, a store needs a file system with an ato
 
 from __future__ import annotations
 
+import math
 import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -117,16 +118,16 @@ class Store:
         return len({part.number for part in self._log() if part.job == name})
 
     @contextmanager
-    def commit(self, name: str, micro_batch: bool = False) -> Iterator[Commit]:
+    def commit(self, name: str, small_input: bool = False) -> Iterator[Commit]:
         """Collect writes and make them visible together when the block ends without an error.
 
         Raises ``ConcurrentWrite`` if another job may have written the same rows in the meantime.
-        ``micro_batch`` says that the input is small beside the tables; see ``Commit.related``.
+        ``small_input`` says that the job handles few rows beside the tables; see ``related``.
         """
         opened_after = self._last_number()
         with TemporaryFolder(self.root, "_pending") as pending:
             with Scratch(self.spark), ThreadPoolExecutor(_MOST_THREADS) as writers:
-                commit = Commit(self, name, pending.folder / name, writers, micro_batch)
+                commit = Commit(self, name, pending.folder / name, writers, small_input)
                 yield commit
                 written = commit.finish()
             if written:
@@ -165,13 +166,21 @@ class Store:
         }
         return merged.withColumns(current).select(*table.columns)
 
-    def _parts(self, table: Table) -> list[_Part]:
-        """The folders that make up the table, oldest first, from its last replacement on."""
-        parts = self._base._parts(table) if self._base else []
+    def _parts(self, table: Table, before: float = math.inf) -> list[_Part]:
+        """The folders that make up the table, oldest first, from its last replacement on.
+
+        What a base commits after this store's first commit is not part of this store.
+        """
+        parts = []
+        if self._base:
+            forked_at = min([before, *(part.number for part in self._log()[:1])])
+            parts = self._base._parts(table, forked_at)
         opening = self.root / f"{table.name}.parquet"
         if opening.exists():
             parts.append(_Part(0, "", table.name, _APPEND, opening.path))
         for part in self._committed(table):
+            if part.number >= before:
+                break
             if part.mode == _REPLACE:
                 parts.clear()
             parts.append(part)
@@ -184,14 +193,20 @@ class Store:
         """All committed parts in order. Commits never change, so only new ones are listed."""
         with self._listing:
             while True:
-                unlisted = f"{self._known[-1].number + 1:010d}" if self._known else "*"
-                folders = self.root.glob(f"commits/{unlisted}/*/*")
+                if self._known:
+                    unlisted = [self._commit_folder(self._known[-1].number + 1)]
+                else:
+                    unlisted = self.root.glob("commits/*")[:1]
+                folders = [folder for commit in unlisted for folder in commit.glob("*/*")]
                 if not folders:
                     return list(self._known)
                 for folder in folders:
                     number, job, name = folder.parts[-3:]
                     self._known.append(_Part(int(number), job, *name.split("."), folder.path))
 
+    def _commit_folder(self, number: int) -> Folder:
+        return self.root / "commits" / f"{number:010d}"
+
     def _last_number(self) -> int:
         if log := self._log():
             return log[-1].number
@@ -202,7 +217,7 @@ class Store:
         while True:
             number += 1
             try:
-                return pending.move_to(self.root / "commits" / f"{number:010d}")
+                return pending.move_to(self._commit_folder(number))
             except ConcurrentWrite:
                 rivals = [part for part in self._log() if part.number == number]
                 if any(part.collides_with(written) for part in rivals):
@@ -216,12 +231,12 @@ class Commit:
     """
 
     def __init__(
-        self, store: Store, name: str, folder: Folder, writers: Executor, micro_batch: bool
+        self, store: Store, name: str, folder: Folder, writers: Executor, small_input: bool
     ):
         self.store = store
         self._name = name
         self._folder = folder
-        self._micro_batch = micro_batch
+        self._small_input = small_input
         self._writers = writers
         self._writes: dict[str, tuple[str, Future]] = {}
         self._work: list[Future] = []
@@ -235,10 +250,10 @@ class Commit:
     def related(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """As much of a stored table as a join with ``rows`` needs.
 
-        For a micro-batch that is ``Store.matching``, which spares the table a shuffle. Beside a
+        For a small input that is ``Store.matching``, which spares the table a shuffle. Beside a
         bulk input the table is shuffled either way, so it is taken whole.
         """
-        return self.store.matching(table, rows, on) if self._micro_batch else self.store.read(table)
+        return self.store.matching(table, rows, on) if self._small_input else self.store.read(table)
 
     def absent(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows`` whose key, or columns ``on``, the table does not hold yet."""

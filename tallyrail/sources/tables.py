@@ -315,7 +315,7 @@ WAITING_PAYOUTS = Table("waiting_payouts", ("payout_id",), PAYOUT_STATUSES.colum
 
 
 def receipts(consumer_group: str) -> Table:
-    """A consumer's own progress: one row per record it has seen, with its error if it failed."""
+    """A consumer's own progress: a row for each copy of a record it has seen, with any error."""
     return Table(
         f"{consumer_group.replace('-', '_')}_receipts",
         ("record_id",),

@@ -60,7 +60,7 @@ class Runner:
                 rows.write.format("noop").mode("append").save()
             else:
                 with self._turn if changes_payments else nullcontext():
-                    self._commit(commit_name, rows, step)
+                    self._commit(commit_name, rows, step, is_backlog=batch_id == 0)
 
         trigger = {"availableNow": True}
         if self.every is not None:
@@ -73,10 +73,10 @@ class Runner:
             .start()
         )
 
-    def _commit(self, name: str, rows: DataFrame, step: Step) -> None:
+    def _commit(self, name: str, rows: DataFrame, step: Step, is_backlog: bool) -> None:
         for tries_left in reversed(range(_TRIES_AGAINST_OTHER_WRITERS)):
             try:
-                with self.store.commit(name) as commit:
+                with self.store.commit(name, small_input=not is_backlog) as commit:
                     step(commit, rows)
                 return
             except ConcurrentWrite:

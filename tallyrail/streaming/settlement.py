@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.times import micros
-from tallyrail.jobs.settlement import store_batches, with_refusal
+from tallyrail.jobs.settlement import held_members, store_batches, with_refusal
 from tallyrail.operators import settlement
 from tallyrail.operators.settlement import BATCH_KEY, PAYEE, Schedule
 from tallyrail.sources.scratch import held
@@ -68,7 +68,7 @@ def _settle_groups(commit: Commit, closed: DataFrame, schedule: Schedule, now: C
     groups = commit.absent(SETTLEMENT_BATCHES, closed, BATCH_KEY)
     is_recent = F.col("created_at") >= F.timestamp_micros(F.lit(earliest))
     stored = settlement.captured(commit.store.read(PAYMENTS).where(is_recent))
-    members = schedule.with_windows(stored).where(~schedule.is_late())
+    members = held_members(schedule.with_windows(stored).where(~schedule.is_late()))
     recount = members.groupBy(*BATCH_KEY).agg(F.struct(*settlement.totals()).alias("recount"))
     agrees = F.col("recount") == F.struct("total_minor", "txn_count")
     checked = with_refusal(groups.join(recount, BATCH_KEY, "left")).withColumn(

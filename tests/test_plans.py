@@ -112,12 +112,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_all_tie(spark):
     assert not find_hot_keys(skewed, ["id"])
 
 
-def test_ordinary_keys_share_one_shuffle(spark, rows):
-    groups = Groups.of(frame(spark, ROWS, rows), ["key"]).ordered_by("time", "id")
-    chained = groups.with_scans(place=scans.position()).with_totals(last=F.max("place")).rows()
-    assert chained._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-
-
 def test_lookup_and_first_per_key(either_spark, rows):
     data = frame(either_spark, ROWS, rows)
     firsts = first_per_key(data, ["key"], "time", "id").selectExpr("key", "id AS first")

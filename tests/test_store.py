@@ -101,13 +101,15 @@ def test_serial_ids_are_distinct_and_rise_with_each_append(store_of, highest):
     assert 41 < ids["p1"] < ids["p2"] < LARGEST
 
 
-def test_a_fork_leaves_its_base_alone(store_of):
+def test_a_fork_and_its_base_do_not_change_each_other(store_of):
     base = store_of(payments=[payment("p1")])
     write(base, "update", PAYMENTS, payment("p1", state="CAPTURED"))
     fork = base.fork()
     write(fork, "update", PAYMENTS, payment("p1", state="SETTLED"))
     assert tuples(fork.read(PAYMENTS), "state") == [("SETTLED",)]
     assert tuples(base.read(PAYMENTS), "state") == [("CAPTURED",)]
+    write(base, "append", PAYMENTS, payment("after the fork"))
+    assert tuples(fork.read(PAYMENTS), "payment_id") == [("p1",)]
 
 
 def test_a_missing_store_is_an_error(spark, tmp_path):
