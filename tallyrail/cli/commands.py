@@ -238,6 +238,12 @@ def stream_intake_to_payout(run: Invocation) -> None:
     await_all(all_streams.stream_intake_to_payout(run.runner, run.topics, feed, *settings))
 
 
+@command(*STREAM, "landing")
+def stream_submission_files(run: Invocation) -> None:
+    """Load JSON files of submissions as they land."""
+    await_all([intake_streams.stream_submission_files(run.runner, run.given.landing)])
+
+
 @command(*STREAM, *FEED, *POLICY)
 def stream_intake(run: Invocation) -> None:
     """Book and answer submissions as they arrive."""

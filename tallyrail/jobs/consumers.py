@@ -16,7 +16,7 @@ from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
 from tallyrail.operators.delivery import Connect, RetryPolicy, deliver
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.lifecycle import NOT_FOUND
-from tallyrail.plans.groups import first_per_key, lookup
+from tallyrail.plans.groups import Groups, first_per_key, lookup
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
@@ -63,8 +63,7 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
         )
         postable = events.first_events(valid.where(ledger.is_postable()))
         firsts = held(postable.join(booked, "payment_id", "left"))
-        stored = commit.related(LEDGER_ENTRIES, firsts, ["payment_id"])
-        commit.append(LEDGER_ENTRIES, legs(firsts).join(stored, [*LEDGER_ENTRIES.key], "left_anti"))
+        commit.append_new(LEDGER_ENTRIES, legs(firsts))
         posted = firsts.select("booked.*", "appended_at")
         commit.alongside(capture, commit, posted, F.greatest("updated_at", "appended_at"))
         return with_ledger_errors(valid, firsts.where(F.col("booked").isNull()))
@@ -172,7 +171,7 @@ def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consu
         wants = F.coalesce("addressee", F.lit(consumer.group)) == consumer.group
         if commit.store.has(table):
             seen = commit.related(table, records).select("record_id", F.lit(True).alias(table.name))
-            flagged = flagged.join(seen.distinct(), "record_id", "left")
+            flagged = Groups.of(flagged, ["record_id"], like=records).join(seen.distinct()).rows()
             wants &= F.col(table.name).isNull()
         cases.append((consumer.group, wants))
     return flagged.withColumn("audience", all_labels(cases)).where(F.size("audience") > 0)

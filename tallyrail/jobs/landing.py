@@ -1,32 +1,43 @@
 """Loading landed JSON files into a typed table."""
 
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyrail.functions.json import with_json_fields
 from tallyrail.plans.groups import first_per_key
 from tallyrail.sources.scratch import held
-from tallyrail.sources.store import Store
+from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import QUARANTINED_LINES, SUBMISSIONS
 
 
 def load_submission_files(store: Store, landing: str) -> None:
-    """Add the submissions in a folder of JSON lines to the store, and quarantine damaged lines.
+    """Load the folder of JSON lines at ``landing``. See ``load_lines``."""
+    with store.commit("load-submissions") as commit:
+        load_lines(commit, landed_lines(store.spark.read, landing))
+
+
+def landed_lines(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    """Each ``line`` of the landed files, with its ``file``."""
+    text = reader.text(landing, lineSep="\n", recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS file", "value AS line")
+
+
+def load_lines(commit: Commit, lines: DataFrame) -> None:
+    """Add the intact lines to the submissions table, and quarantine the others as they are.
 
     A line is loaded whole or not at all. It is damaged if it is not one strict JSON object, has a
     field of the wrong type, or lacks ``seq`` or ``submitted_at``. A ``seq`` is loaded only once.
     """
-    lines = store.spark.read.text(landing, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
-    decoded = with_json_fields(lines, "line", SUBMISSIONS.columns)
     is_intact = F.col("well_formed") & F.col("seq").isNotNull() & F.col("submitted_at").isNotNull()
-    sorted_out = decoded.select(
-        *SUBMISSIONS.columns,
-        F.xxhash64("line").alias("line_hash"),
-        F.when(~is_intact, F.struct("file", "line")).alias("damaged"),
+    judged = held(
+        with_json_fields(lines, "line", SUBMISSIONS.columns).select(
+            *SUBMISSIONS.columns,
+            F.xxhash64("line").alias("line_hash"),
+            F.when(~is_intact, F.struct("file", "line")).alias("damaged"),
+        )
     )
-    with store.commit("load-submissions") as commit:
-        judged = held(sorted_out)
-        intact = judged.where(F.col("damaged").isNull())
-        commit.append_new(SUBMISSIONS, first_per_key(intact, ["seq"], "line_hash"))
-        commit.append_new(QUARANTINED_LINES, judged.dropna(subset="damaged").select("damaged.*"))
+    new = commit.absent(SUBMISSIONS, judged.where(F.col("damaged").isNull()))
+    commit.append(SUBMISSIONS, first_per_key(new, ["seq"], "line_hash"))
+    damaged = judged.dropna(subset="damaged").select("damaged.*")
+    commit.append(QUARANTINED_LINES, commit.absent(QUARANTINED_LINES, damaged))

@@ -134,7 +134,7 @@ def _arrivals(submissions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     arrivals = submissions.where(is_given(KEY)).select(
         KEY, F.unix_micros("submitted_at").alias("at"), "seq"
     )
-    hot_keys = find_hot_keys(arrivals, [KEY])
+    hot_keys = find_hot_keys(arrivals, [KEY], for_memory=True)
     if not hot_keys.is_complete:
         return arrivals.limit(0), arrivals
     groups = Groups.split(arrivals, hot_keys)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.plans.hot_keys import HotKeys, find_hot_keys, hot_rows
+from tallyrail.plans.hot_keys import HotKeys, find_hot_keys, hot_rows, shuffle_partitions
 from tallyrail.plans.scans import Scan
 from tallyrail.sources.scratch import checkpointed, held
 
@@ -115,8 +115,7 @@ class Groups:
     def _slice_count(self) -> int:
         spark = self.hot.sparkSession
         wanted = self.hot_keys.rows * _SLICES_OF_THE_LEAST_HOT_KEY // hot_rows(spark)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(wanted, partitions * _MOST_SLICES_PER_PARTITION)
+        return min(wanted, shuffle_partitions(spark) * _MOST_SLICES_PER_PARTITION)
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = (*self.keys, _SLICE)

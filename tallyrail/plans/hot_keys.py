@@ -17,13 +17,19 @@ DEFAULT_HOT_ROWS = 100_000
 MOST_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
+_HARMLESS_SHARE_OF_A_PARTITION = 0.25
 
 
 def hot_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is split over several tasks."""
+    """The number of rows up to which a group is never split, and may be held in memory."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns as 64-bit hashes, and about how many rows they hold.
@@ -46,27 +52,29 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        listed = ", ".join(f"{each}L" for each in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
 
 
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    for_memory: bool = False,
 ) -> HotKeys:
-    """Sample the rows and name the keys with more rows than the limit.
+    """Sample the rows and name the keys with more than ``hot_rows``.
 
-    ``prepare`` computes the key columns row by row. It is applied to the sample only.
+    In a large table, a key that fills only a small part of a partition slows nothing down. It is
+    left out, unless the limit was set by hand or the other keys are wanted ``for_memory``.
+    ``prepare`` computes the key columns row by row, and is applied to the sample only.
     """
-    limit = hot_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
-    sample = prepare(rows.sample(fraction, seed=0))
-    largest = (
-        sample.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MOST_HOT_KEYS)
-    )
-    sampled = dict(largest.collect())
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows(spark))
+    sample = prepare(rows.sample(fraction, seed=0)).select(F.xxhash64(*keys).alias("key_hash"))
+    counts = sample.rollup("key_hash").count().where(F.col("count") > hot_rows(spark) * fraction)
+    sampled = dict(counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1).collect())
+    total = sampled.pop(None, 0)
+    if not for_memory and spark.conf.get(HOT_ROWS_SETTING, None) is None:
+        harmless = total / shuffle_partitions(spark) * _HARMLESS_SHARE_OF_A_PARTITION
+        sampled = {key_hash: count for key_hash, count in sampled.items() if count > harmless}
     return HotKeys(tuple(keys), tuple(sampled), int(sum(sampled.values()) / fraction))

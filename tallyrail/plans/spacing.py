@@ -48,7 +48,7 @@ def spaced_instants(instants: DataFrame, keys: Sequence[str], gap: Column) -> Da
     with Scratch(instants.sparkSession):
         chain = held(_linked(instants, keys, gap))
         finer = []
-        while find_hot_keys(chain, keys):
+        while find_hot_keys(chain, keys, for_memory=True):
             width = gap * 2 ** (len(finer) + 1)
             finer.append((chain, width))
             chain = held(_thinned(chain, keys, width))

@@ -8,8 +8,7 @@ from tallyrail.sources.tables import Table
 def read_feed(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The Parquet rows at the paths. Without paths, an empty table."""
     if not paths:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.createDataFrame([], table.schema).limit(0)
     return spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 

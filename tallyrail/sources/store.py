@@ -274,7 +274,8 @@ class Commit:
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        self.append(table, rows.join(self.store.read(table), list(table.key), "left_anti"))
+        stored = self.related(table, rows).select(*table.key).distinct()
+        self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Set the table's mutable columns for these keys. ``rows`` must not repeat a key."""

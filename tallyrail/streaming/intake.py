@@ -11,6 +11,7 @@ from tallyrail.functions.columns import holds
 from tallyrail.functions.text import is_given
 from tallyrail.functions.times import shifted
 from tallyrail.jobs.intake import book
+from tallyrail.jobs.landing import landed_lines, load_lines
 from tallyrail.operators.idempotency import KEY, KEY_LIFETIME, claim_keys
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.plans.groups import lookup
@@ -20,6 +21,12 @@ from tallyrail.sources.tables import CLAIM_ANSWERS, LIVE_CLAIMS
 from tallyrail.streaming.runner import Runner
 
 
+def stream_submission_files(runner: Runner, landing: str) -> StreamingQuery:
+    """Load JSON files of submissions as they land, reading each file only once."""
+    lines = landed_lines(runner.store.spark.readStream, landing)
+    return runner.start("load-submissions", lines, load_lines)
+
+
 def stream_intake(
     runner: Runner, submissions: DataFrame, policy: IntakePolicy = IntakePolicy()
 ) -> StreamingQuery:

@@ -188,6 +188,11 @@ def contents(store: Store) -> dict[str, list[tuple]]:
     return {table.name: tuples(store.read(table)) for table in stored}
 
 
+def plan_of(rows: DataFrame) -> str:
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

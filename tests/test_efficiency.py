@@ -8,12 +8,7 @@ from tallyrail import Store
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.scratch import held
 from tallyrail.sources.tables import PAYMENTS
-from tests.support import frame, payment
-
-
-def plan_of(rows) -> str:
-    execution = rows._jdf.queryExecution()
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+from tests.support import frame, payment, plan_of
 
 
 def operators(plan: str) -> list[str]:

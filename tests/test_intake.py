@@ -12,6 +12,7 @@ from tallyrail.jobs.landing import load_submission_files
 from tallyrail.operators import idempotency, intake, normalize, validate
 from tallyrail.operators.events import RECEIVED_FIELDS
 from tallyrail.operators.intake import IntakePolicy
+from tallyrail.plans import hot_keys
 from tallyrail.sources import tables
 from tallyrail.sources.tables import ACCOUNTS, ACKNOWLEDGEMENTS, OUTBOX, PAYMENTS, SUBMISSIONS
 from tests.odd_tables import OddTables
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     keyed,
     payment,
+    plan_of,
     stopped_before_commit,
     submission,
     tuples,
@@ -178,6 +180,14 @@ def test_claims_expire_and_duplicates_do_not_extend_them(either_spark):
     }
 
 
+def test_no_key_is_folded_in_memory_when_there_are_too_many_hot_ones(splitting_spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MOST_HOT_KEYS", 1)
+    sent = [submission(seq, seq * 100, idempotency_key=f"k{seq % 2}") for seq in range(16)]
+    claims = idempotency.claim_keys(frame(splitting_spark, SUBMISSIONS, sent))
+    assert "collect_list" not in plan_of(claims)
+    assert keyed(claims, "seq", "claimed") == {seq: seq % 4 < 2 for seq in range(16)}
+
+
 def test_a_claim_needs_a_lifetime(spark):
     with pytest.raises(ValueError, match="positive"):
         idempotency.claim_keys(frame(spark, SUBMISSIONS, []), timedelta(0))

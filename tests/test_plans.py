@@ -112,6 +112,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_all_tie(spark):
     assert not find_hot_keys(skewed, ["id"])
 
 
+def test_a_key_that_is_small_beside_a_partition_is_not_split(spark):
+    sixty_keys = spark.range(30_000_000).withColumn("key", F.col("id") % 60)
+    assert not find_hot_keys(sixty_keys, ["key"])
+    assert len(find_hot_keys(sixty_keys, ["key"], for_memory=True).hashes) == 60
+
+
 def test_lookup_and_first_per_key(either_spark, rows):
     data = frame(either_spark, ROWS, rows)
     firsts = first_per_key(data, ["key"], "time", "id").selectExpr("key", "id AS first")

@@ -1,12 +1,13 @@
 """Every query against its SQL: on realistic tables, on odd rows with split keys, and on no rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyrail.queries.catalog import QUERIES
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, make_store, run_sql
+from tests.support import assert_same_rows, make_store, plan_of, run_sql
 
 CASES = [(tables, name) for tables in ("realistic", "odd", "empty") for name in QUERIES]
 
@@ -26,7 +27,9 @@ def results(request, folders, spark, splitting_spark):
 
     def run(tables, name):
         session = splitting_spark if tables == "odd" else spark
-        return QUERIES[name].run(session, str(folders[tables])).toArrow()
+        result = QUERIES[name].run(session, str(folders[tables]))
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+        return result.toArrow()
 
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])
