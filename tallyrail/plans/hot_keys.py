@@ -18,6 +18,7 @@ MOST_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _HARMLESS_SHARE_OF_A_PARTITION = 0.25
+_FEW_BYTES_PER_ROW = 10
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -69,6 +70,8 @@ def find_hot_keys(
     ``prepare`` computes the key columns row by row, and is applied to the sample only.
     """
     spark = rows.sparkSession
+    if not for_memory and _estimated_bytes(rows) < hot_rows(spark) * _FEW_BYTES_PER_ROW:
+        return HotKeys(tuple(keys), (), 0)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows(spark))
     sample = prepare(rows.sample(fraction, seed=0)).select(F.xxhash64(*keys).alias("key_hash"))
     counts = sample.rollup("key_hash").count().where(F.col("count") > hot_rows(spark) * fraction)
@@ -78,3 +81,8 @@ def find_hot_keys(
         harmless = total / shuffle_partitions(spark) * _HARMLESS_SHARE_OF_A_PARTITION
         sampled = {key_hash: count for key_hash, count in sampled.items() if count > harmless}
     return HotKeys(tuple(keys), tuple(sampled), int(sum(sampled.values()) / fraction))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from file sizes. It spares small inputs, such as micro-batches, a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

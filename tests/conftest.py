@@ -14,6 +14,8 @@ from tests.support import make_store
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny plans finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
