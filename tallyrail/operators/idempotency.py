@@ -6,14 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import computed_once
+from tallyrail.functions.columns import computed_once, floor_div
 from tallyrail.functions.text import is_given, or_empty
 from tallyrail.functions.times import micros
-from tallyrail.plans.groups import Groups
+from tallyrail.plans.groups import Groups, lookup
 from tallyrail.plans.hot_keys import find_hot_keys
 from tallyrail.plans.scans import latest
 from tallyrail.plans.spacing import greedy_picks, spaced_instants
-from tallyrail.sources.scratch import checkpointed
+from tallyrail.sources.scratch import held
 
 KEY = "idempotency_key"
 KEY_LIFETIME = timedelta(seconds=300)
@@ -50,7 +50,7 @@ def claim_keys(submissions: DataFrame, lifetime: timedelta = KEY_LIFETIME) -> Da
     ordinary, hot = _arrivals(submissions)
     answers = _answer_by_fold(ordinary, gap)
     if hot is not None:
-        answers = answers.unionByName(_answer_by_scan(hot, gap))
+        answers = answers.unionByName(_answer_by_lookup(hot, gap))
     return answers.select(
         "seq",
         KEY,
@@ -70,14 +70,11 @@ def lifetime_sweep(submissions: DataFrame, ttl_seconds: Sequence[int]) -> DataFr
     per_key = (
         _in_arrays(ordinary)
         .select("arrivals", lifetimes)
-        .select(
-            "ttl_seconds",
-            F.size("arrivals").alias("sent"),
-            F.size(_claims(F.col("arrivals"), gap)).alias("claims"),
-        )
+        .withColumns({"sent": F.size("arrivals"), "claims": F.size(_claims(gap))})
+        .drop("arrivals")
     )
     if hot is not None:
-        instants = checkpointed(hot.groupBy(KEY, "at").count())
+        instants = held(hot.groupBy(KEY, "at").count())
         picks = spaced_instants(instants.select(KEY, "at", lifetimes), [KEY, "ttl_seconds"], gap)
         claims = picks.groupBy(KEY, "ttl_seconds").agg(F.count("*").alias("claims"))
         sent = instants.groupBy(KEY).agg(F.sum("count").alias("sent"))
@@ -146,33 +143,39 @@ def _in_arrays(arrivals: DataFrame) -> DataFrame:
     return arrivals.repartition(KEY).groupBy(KEY).agg(in_order.alias("arrivals"))
 
 
-def _claims(arrivals: Column, gap: Column) -> Column:
-    candidates = F.transform(arrivals, lambda each: each.withField("until", each["at"] + gap))
-    return greedy_picks(candidates)
+def _claims(gap: Column) -> Column:
+    return greedy_picks("arrivals", lambda claim: claim["at"] + gap)
 
 
 def _answer_by_fold(arrivals: DataFrame, gap: Column) -> DataFrame:
     """List each key's claims beside its arrivals, and hand every claim on to the rows after it."""
-    no_end = F.lit(None).cast("bigint")
-    asked = F.transform("arrivals", lambda each: each.withField("until", no_end))
-    timeline = _in_arrays(arrivals).select(
-        KEY, F.inline(F.concat(_claims(F.col("arrivals"), gap), asked))
+    timeline = (
+        _in_arrays(arrivals)
+        .select(KEY, F.posexplode(F.array("arrivals", _claims(gap))))
+        .select(KEY, (F.col("pos") == 1).alias("is_claim"), F.inline("col"))
     )
-    is_claim = F.col("until").isNotNull()
+    is_claim = F.col("is_claim")
     in_force = latest(F.when(is_claim, F.struct("at", "seq")))
     claims_first = Window.partitionBy(KEY).orderBy("at", ~is_claim)
-    return timeline.withColumn("claim", in_force.over(claims_first)).where(~is_claim).drop("until")
+    answered = timeline.withColumn("claim", in_force.over(claims_first))
+    return answered.where(~is_claim).drop("is_claim")
 
 
-def _answer_by_scan(arrivals: DataFrame, gap: Column) -> DataFrame:
-    """The same for keys of any size."""
-    instants = checkpointed(arrivals.groupBy(KEY, "at").agg(F.min("seq").alias("seq")))
-    picks = spaced_instants(instants.select(KEY, "at"), [KEY], gap)
-    claims = instants.join(picks, [KEY, "at"], "left_semi").withColumns(
-        {"claim": F.struct("at", "seq"), "asks": F.lit(False)}
-    )
-    timeline = arrivals.withColumn("asks", F.lit(True)).unionByName(
-        checkpointed(claims), allowMissingColumns=True
+def _answer_by_lookup(arrivals: DataFrame, gap: Column) -> DataFrame:
+    """The same for keys of any size.
+
+    With time cut into cells one lifetime wide, a cell has at most one claim, and an arrival's claim
+    lies in its own cell or the one before.
+    """
+    instants = held(arrivals.groupBy(KEY, "at").agg(F.min("seq").alias("seq")))
+    picks = held(spaced_instants(instants.select(KEY, "at"), [KEY], gap))
+    cell, claim = floor_div(F.col("at"), gap), F.struct("at", "seq")
+    nearby = (
+        instants.join(picks, [KEY, "at"], "left_semi")
+        .withColumn("cell", F.explode(F.array(cell, cell + 1)))
+        .groupBy(KEY, "cell")
+        .agg(F.min(claim).alias("earlier"), F.max(claim).alias("later"))
     )
-    scanned = Groups.of(timeline, [KEY]).ordered_by("at", "asks", "seq")
-    return scanned.with_scans(claim=latest("claim")).rows().where("asks").drop("asks")
+    in_force = F.when(F.col("later.at") <= F.col("at"), F.col("later")).otherwise(F.col("earlier"))
+    found = lookup(arrivals.withColumn("cell", cell), held(nearby), [KEY, "cell"])
+    return found.select(*arrivals.columns, in_force.alias("claim"))

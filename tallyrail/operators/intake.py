@@ -112,7 +112,7 @@ def decide(
         .rows()
     )
     holder_seq = F.nvl2("booked", "booked.submission_seq", "first.seq")
-    held = contested.withColumns(
+    with_holder = contested.withColumns(
         {
             KEY: F.when(is_valid, F.col(KEY)),
             "holder_seq": F.when(is_valid, holder_seq),
@@ -130,7 +130,7 @@ def decide(
     is_acknowledged = F.col("outcome").isin(ACCEPTED, DEDUPLICATED)
     payment_id = F.coalesce("booked.payment_id", stable_uuid("payment", KEY, "holder_seq"))
     return (
-        held.withColumn("outcome", F.coalesce("reason", verdict))
+        with_holder.withColumn("outcome", F.coalesce("reason", verdict))
         .withColumns(
             {
                 "payment_id": F.when(is_acknowledged, payment_id),

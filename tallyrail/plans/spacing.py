@@ -12,7 +12,7 @@ folded as one array. A hot key is first thinned out by cyclic reduction:
 The work is linear in the rows, and the passes grow with the logarithm of the key's size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +23,30 @@ from tallyrail.plans.hot_keys import find_hot_keys
 from tallyrail.plans.scans import latest
 from tallyrail.sources.scratch import Scratch, checkpointed, held
 
+_FOLDED_AT_ONCE = 256
 
-def greedy_picks(candidates: Column) -> Column:
-    """Fold a non-empty array of structs sorted by ``at``.
 
-    A candidate is picked if its ``at`` has reached the ``until`` of the last pick. A null ``until``
-    ends the chain.
+def greedy_picks(candidates: str, until: Callable[[Column], Column]) -> Column:
+    """Fold the non-empty array of that name, whose structs are sorted by ``at``.
+
+    A candidate is picked if its ``at`` has reached ``until`` of the last pick. A null there ends
+    the chain. Spark copies a fold's result at every step, so the array is folded in pieces that
+    each start from just the last pick.
     """
 
     def offer(picks: Column, candidate: Column) -> Column:
-        is_free = candidate["at"] >= F.element_at(picks, -1)["until"]
+        is_free = candidate["at"] >= until(F.element_at(picks, -1))
         return F.when(is_free, F.concat(picks, F.array(candidate))).otherwise(picks)
 
+    def offer_piece(picks: Column, start: Column) -> Column:
+        piece = F.slice(candidates, start, _FOLDED_AT_ONCE)
+        continued = F.aggregate(piece, F.slice(picks, -1, 1), offer)
+        return F.concat(picks, F.slice(continued, 2, _FOLDED_AT_ONCE))
+
+    starts = F.sequence(F.lit(1), F.size(candidates), F.lit(_FOLDED_AT_ONCE))
     first = F.array(F.get(candidates, 0))
-    return F.aggregate(F.slice(candidates, 2, F.size(candidates)), first, offer)
+    has_more = F.element_at(candidates, -1)["at"] >= until(F.get(candidates, 0))
+    return F.when(has_more, F.aggregate(starts, first, offer_piece)).otherwise(first)
 
 
 def spaced_instants(instants: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
@@ -53,15 +63,16 @@ def spaced_instants(instants: DataFrame, keys: Sequence[str], gap: Column) -> Da
             finer.append((chain, width))
             chain = held(_thinned(chain, keys, width))
         candidates = F.sort_array(F.collect_list(F.struct("at", "until")))
+        folded = greedy_picks("candidates", lambda pick: pick["until"])
         picks = (
             chain.groupBy(*keys)
             .agg(candidates.alias("candidates"))
-            .select(*keys, F.explode(greedy_picks(F.col("candidates"))["at"]).alias("at"))
+            .select(*keys, F.explode(folded["at"]).alias("at"))
         )
         for chain, width in reversed(finer):
             skipped = F.when(_stays_in_block(width), F.col("until"))
             both = F.explode(F.array_compact(F.array("at", skipped)))
-            picks = chain.join(picks, node, "left_semi").select(*keys, both.alias("at"))
+            picks = chain.join(held(picks), node, "left_semi").select(*keys, both.alias("at"))
         return checkpointed(picks)
 
 

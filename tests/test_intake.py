@@ -180,6 +180,14 @@ def test_claims_expire_and_duplicates_do_not_extend_them(either_spark):
     }
 
 
+def test_a_long_run_of_claims_on_one_key(spark):
+    every_two_minutes = spark.range(60_000).selectExpr(
+        "id AS seq", "'k' AS idempotency_key", "timestamp_seconds(id * 120) AS submitted_at"
+    )
+    claims = idempotency.claim_keys(every_two_minutes)
+    assert tuples(claims.groupBy(F.expr("winner_seq = seq - seq % 3")).count()) == [(True, 60_000)]
+
+
 def test_no_key_is_folded_in_memory_when_there_are_too_many_hot_ones(splitting_spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "MOST_HOT_KEYS", 1)
     sent = [submission(seq, seq * 100, idempotency_key=f"k{seq % 2}") for seq in range(16)]
