@@ -38,6 +38,11 @@ def mapped(key: ColumnOrName, values: Mapping[str, int]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("bigint"))
 
 
+def map_of(entries: Mapping[str, ColumnOrName]) -> Column:
+    """A map with fixed keys. Exploding it gives one labelled row per entry."""
+    return F.create_map(*[part for key, value in entries.items() for part in (F.lit(key), value)])
+
+
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Whole-number division by a positive divisor, towards minus infinity, without floats."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -30,10 +30,9 @@ from tallyrail.sources.tables import (
 )
 from tallyrail.sources.topics import Topics
 
-EVENT_COLUMNS = (
-    *("record_id", "partition_no", "appended_at", "verdict"),
-    *("payment_id", "account_id", "amount_minor", "currency", "created_at"),
-)
+_RECORD_COLUMNS = ("record_id", "partition_no", "appended_at", "verdict")
+_PAYMENT_FIELDS = ("payment_id", "account_id", "amount_minor", "currency", "created_at")
+EVENT_COLUMNS = _RECORD_COLUMNS + _PAYMENT_FIELDS
 
 
 @dataclass(frozen=True)

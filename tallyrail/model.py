@@ -1,10 +1,12 @@
 """The vocabulary of the payment system: rails, states, topics and consumers."""
 
+# The payment networks that a submission can name as its source.
 RAILS = ("CARD", "UPI", "BANK_TRANSFER", "WALLET")
 
 # The metadata entry that names the paying instrument on each rail that has one.
 INSTRUMENT_ENTRIES = {"CARD": "card_number", "UPI": "upi_id"}
 
+# The ledger account that every payment is credited to, and the two sides of an entry.
 CLEARING_ACCOUNT = "clearing_account"
 DEBIT = "DEBIT"
 CREDIT = "CREDIT"

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import first_label
+from tallyrail.functions.columns import first_label, map_of
 from tallyrail.functions.ids import LOWER_CASE_UUID, fingerprint
 from tallyrail.functions.json import json_object, with_json_fields
 from tallyrail.functions.text import or_empty, or_null
@@ -108,8 +108,8 @@ def failed_ledger_writes(records: DataFrame) -> DataFrame:
 def replays(letters: DataFrame, outbox: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
     """One record to publish per distinct readable letter among ``open_letters``.
 
-    Its payload is the approved one in ``fixes`` (``original_payload``, ``proposed_payload``), else
-    the event that the outbox stored for the payment it names, else the original.
+    Its payload is the ``proposed_payload`` that ``fixes`` has for its ``record_key`` and
+    ``original_payload``, else the outbox's event for the payment it names, else the original.
     """
     identity = (*_REPLAYABLE, "original_key")
     distinct = (
@@ -130,8 +130,9 @@ def replays(letters: DataFrame, outbox: DataFrame, fixes: DataFrame | None = Non
     found = lookup(named, stored, event_key)
     choices = ["payload", "original_payload"]
     if fixes is not None:
-        approved = fixes.groupBy("original_payload").agg(F.min("proposed_payload").alias("fix"))
-        found = found.join(checkpointed(approved), "original_payload", "left")
+        damaged = ["record_key", "original_payload"]
+        approved = fixes.groupBy(*damaged).agg(F.min("proposed_payload").alias("fix"))
+        found = found.join(approved, damaged, "left")
         choices.insert(0, "fix")
     payload = F.coalesce(*choices)
     return found.select(
@@ -181,7 +182,10 @@ def propose_repairs(records: DataFrame, payments: DataFrame) -> DataFrame:
     booked = matches.join(named.select("payment_id", *compared), "payment_id").join(
         rebuilt, "payment_id"
     )
-    conflicts = [F.when(_salvaged(name) != F.col(name).cast("string"), name) for name in compared]
+    conflicts = [
+        F.when(_salvaged(name) != F.col(name).cast("string"), name)
+        for name in ("payment_id", *compared)
+    ]
     fallback = first_label([("SYNTAX", F.col("mended").isNotNull())], otherwise="NONE")
     return (
         damaged.join(booked, "record_id", "left")
@@ -227,13 +231,12 @@ def _matched_payments(damaged: DataFrame, payments: DataFrame) -> DataFrame:
 
     def clues(payment_id: Column, key: Column, account: Column, id_start: Column) -> Column:
         lead = F.when(F.length(id_start) >= id_lead, F.substring(id_start, 1, id_lead))
-        return F.posexplode(
-            F.create_map(
-                *(F.lit("PAYMENT_ID"), payment_id),
-                *(F.lit("IDEMPOTENCY_KEY"), key),
-                *(F.lit("ID_PREFIX"), F.concat(lead, account)),
-            )
-        ).alias("rank", "method", "clue")
+        by_method = {
+            "PAYMENT_ID": payment_id,
+            "IDEMPOTENCY_KEY": key,
+            "ID_PREFIX": F.concat(lead, account),
+        }
+        return F.posexplode(map_of(by_method)).alias("rank", "method", "clue")
 
     stump = _salvaged("payment_id", ending=r"\z")
     asked = damaged.select(

@@ -15,6 +15,7 @@ from tallyrail.plans.groups import first_per_key
 RECEIVED_EVENT_TYPE = "payment.received"
 RECEIVED_EVENT_VERSION = 1
 
+# Each topic's payload fields and their types, in the order they are written.
 RECEIVED_FIELDS = {
     "event_id": "string",
     "event_type": "string",
@@ -63,6 +64,7 @@ TOPIC_FIELDS: Mapping[str, Mapping[str, str]] = {
     Topic.DEAD_LETTERS: DEAD_LETTER_FIELDS,
 }
 
+# The verdicts on a record of the received topic.
 VALID = "VALID"
 MALFORMED = "MALFORMED"
 UNPARSEABLE = "UNPARSEABLE"

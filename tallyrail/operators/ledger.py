@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import all_labels
+from tallyrail.functions.columns import all_labels, map_of
 from tallyrail.functions.money import exact, exact_sum, narrowed
 from tallyrail.functions.times import utc_day
 from tallyrail.model import CLEARING_ACCOUNT, CREDIT, DEBIT, POSTED_STATES
@@ -28,7 +28,7 @@ def is_postable() -> Column:
 
 def legs(payments: DataFrame, clearing_account: str = CLEARING_ACCOUNT) -> DataFrame:
     """Two legs per postable payment: a debit of its account and a credit of the clearing one."""
-    sides = F.create_map(F.lit(DEBIT), "account_id", F.lit(CREDIT), F.lit(clearing_account))
+    sides = map_of({DEBIT: "account_id", CREDIT: F.lit(clearing_account)})
     return payments.where(is_postable()).select(
         "payment_id",
         F.explode(sides).alias("direction", "account"),

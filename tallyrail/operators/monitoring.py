@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import holds, mapped
+from tallyrail.functions.columns import holds, map_of, mapped
 from tallyrail.functions.money import exact_sum
 from tallyrail.functions.text import instrument, or_null
 from tallyrail.functions.times import DAY, floor_time, instant, micros, micros_between, utc_day
@@ -168,10 +168,7 @@ def heavy_hitters(submissions: DataFrame, one_in: int = 200) -> DataFrame:
     A first pass counts a fixed number of hash buckets. A heavy value can only be in a heavy bucket,
     so the second pass counts just the values in those, and the long tail is never shuffled.
     """
-    keys = F.create_map(
-        *(F.lit("ACCOUNT"), or_null("account_id")),
-        *(F.lit("IDEMPOTENCY_KEY"), or_null("idempotency_key")),
-    )
+    keys = map_of({"ACCOUNT": or_null("account_id"), "IDEMPOTENCY_KEY": or_null("idempotency_key")})
     sightings = submissions.select(
         utc_day("submitted_at").alias("day"), F.explode(keys).alias("key_kind", "key_value")
     ).withColumn("bucket", F.pmod(F.xxhash64("key_value"), F.lit(_HASH_BUCKETS)))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import computed_once, first_label, holds
+from tallyrail.functions.columns import computed_once, first_label, holds, map_of
 from tallyrail.functions.json import STRING_MAP
 from tallyrail.functions.money import amount_fault, format_amount, parse_amount
 from tallyrail.functions.text import entry, or_empty, stripped
@@ -38,8 +38,7 @@ NORMALIZERS: Registry = {
 
 def raw_map(metadata_wins: bool = True) -> Column:
     """A submission's raw map. Null entries count as absent."""
-    own = _own_entries()
-    own_map = F.create_map(*[part for name in own for part in (F.lit(name), own[name])])
+    own_map = map_of(_own_entries())
     metadata = F.coalesce("metadata", F.create_map().cast(STRING_MAP))
     top, bottom = (metadata, own_map) if metadata_wins else (own_map, metadata)
     merged = F.map_zip_with(top, bottom, lambda _, first, second: F.coalesce(first, second))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrail.functions.columns import ceil_div, first_label
@@ -95,7 +95,7 @@ def backlog_history(
     """
     last = (last_check - first_check) // every
 
-    def first_check_from(time: str):
+    def first_check_from(time: str) -> Column:
         return ceil_div(micros_between(instant(first_check), time), micros(every))
 
     since = F.greatest(first_check_from("created_at"), F.lit(0))

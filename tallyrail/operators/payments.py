@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import ceil_div, first_label
+from tallyrail.functions.columns import ceil_div, first_label, map_of
 from tallyrail.functions.money import exact_sum, narrowed
 from tallyrail.functions.text import instrument, is_given, or_empty, or_null
 from tallyrail.functions.times import micros, micros_between, utc_day
@@ -27,9 +27,7 @@ REPEAT_CHARGE_SPAN = timedelta(minutes=5)
 
 def find_payments(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per key that a request gives, with ``key_kind``, ``found`` and the whole payment."""
-    keys = F.create_map(
-        *(F.lit(BY_PAYMENT_ID), F.lower("payment_id")), *(F.lit(BY_IDEMPOTENCY_KEY), KEY)
-    )
+    keys = map_of({BY_PAYMENT_ID: F.lower("payment_id"), BY_IDEMPOTENCY_KEY: KEY})
     asked = requests.select("request_id", F.explode(keys).alias("key_kind", "key"))
     found = _answer(asked.where(is_given("key")), payments)
     return found.withColumn("found", F.col("payment_id").isNotNull()).drop("key")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import holds
+from tallyrail.functions.columns import holds, map_of
 from tallyrail.functions.money import exact, narrowed
 from tallyrail.functions.text import instrument, is_given
 from tallyrail.functions.times import DAY, HOUR, MINUTE
@@ -107,7 +107,7 @@ def threshold_sweep(
     )
     # A kind without payments keeps every setting in the result when there is no data.
     no_payments = payments.sparkSession.range(0, 1, 1, 1).selectExpr("id AS count")
-    floors = F.create_map(*[F.lit(part) for level in RISK_FLOORS.items() for part in level])
+    floors = map_of({level: F.lit(floor) for level, floor in RISK_FLOORS.items()})
     tried = (
         kinds.unionByName(no_payments, allowMissingColumns=True)
         .withColumn(

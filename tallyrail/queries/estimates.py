@@ -1,4 +1,4 @@
-"""Learned models and sketches. SQL cannot state their results, so tests check their accuracy."""
+"""Learned models and sketches. Their results are not fixed, so tests check their accuracy."""
 
 from datetime import datetime
 

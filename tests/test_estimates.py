@@ -13,16 +13,28 @@ from tallyrail.operators import models
 from tallyrail.queries import estimates, fragments
 from tallyrail.queries.fraud import FRAUD_RULE_BACKTEST_SQL
 from tallyrail.sources.tables import FRAUD_REVIEWS, PAYMENTS
-from tests.support import START, at, frame, keyed, payment, run_sql, tuples
+from tests.odd_tables import OddTables
+from tests.support import START, at, frame, keyed, make_store, payment, run_sql, tuples
 
 CUT_OFF = utc("2025-02-20")
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
+def month_dir(data_root):
+    """Enough realistic rows for a model's accuracy to mean something."""
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return make_store(spark, tmp_path_factory.mktemp("odd"), **OddTables(seed=6).tables()).root.path
+
+
+@pytest.fixture(params=["month_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def sql_rows(data_dir, sql):
     return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
 
@@ -44,10 +56,10 @@ def test_rule_weights_minimize_the_penalized_loss(spark, data_dir):
     assert all(loss(weights) < loss(weights + nudge) for nudge in nudges)
 
 
-def test_the_classifier_ranks_later_fraud_above_honest_payments(spark, data_dir):
-    scores = keyed(estimates.fraud_classifier(spark, data_dir), "payment_id", "fraud_probability")
+def test_the_classifier_ranks_later_fraud_above_honest_payments(spark, month_dir):
+    scores = keyed(estimates.fraud_classifier(spark, month_dir), "payment_id", "fraud_probability")
     later = sql_rows(
-        data_dir,
+        month_dir,
         f"""WITH {fragments.LABELS} SELECT payment_id, is_fraud
         FROM payments LEFT JOIN labels USING (payment_id) WHERE created_at >= '{CUT_OFF}'""",
     )
@@ -103,30 +115,37 @@ def test_accounts_that_behave_alike_share_a_segment(spark):
     assert len(set(tuples(models.account_segments(alike), "segment"))) == 1
 
 
-def test_the_forecast_beats_a_flat_one_without_seeing_the_week(spark, data_dir):
+def test_the_forecast_beats_a_flat_one_without_seeing_the_week(spark, month_dir):
     start = utc("2025-02-22")
     flat = dict(
         sql_rows(
-            data_dir,
+            month_dir,
             f"""SELECT source, count(*) / 504 FROM payments
             WHERE created_at >= '2025-02-01' AND created_at < '{start}' GROUP BY source""",
         )
     )
     actual = sql_rows(
-        data_dir,
+        month_dir,
         f"""SELECT source, date_trunc('hour', created_at), count(*) FROM payments
         WHERE created_at >= '{start}' AND created_at < '2025-03-01' GROUP BY ALL""",
     )
-    week = tuples(estimates.volume_forecast(spark, data_dir))
+    week = tuples(estimates.volume_forecast(spark, month_dir))
     assert len(week) == 168 * len(flat)
     assert [(source, hour, count) for source, hour, _, count in week if count] == sorted(actual)
     error = sum(abs(forecast - count) for *_, forecast, count in week)
     assert error <= 0.9 * sum(abs(flat[source] - count) for source, *_, count in week)
 
-    past = Store(spark, data_dir).read(PAYMENTS).where(F.col("created_at") < instant(start))
+    past = Store(spark, month_dir).read(PAYMENTS).where(F.col("created_at") < instant(start))
     assert tuples(models.volume_forecast(past, start).drop("actual")) == [row[:3] for row in week]
 
 
+def test_odd_rows_still_get_usable_predictions(spark, odd_dir):
+    scores = tuples(estimates.fraud_classifier(spark, odd_dir), "fraud_probability")
+    forecasts = tuples(estimates.volume_forecast(spark, odd_dir), "forecast")
+    assert scores and all(0 <= score <= 1 for (score,) in scores)
+    assert len(forecasts) == 3 * 168 and all(0 <= count < math.inf for (count,) in forecasts)
+
+
 def test_latency_estimates_are_close_in_rank(spark, data_dir):
     exact = sql_rows(
         data_dir,

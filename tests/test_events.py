@@ -188,8 +188,12 @@ def test_letters_can_be_chosen_and_given_approved_fixes(spark, store_of, topics)
         letter(5, "too late", failed_at=at(60)),
     ]
     store = store_of(topic_records=records)
-    approved = [{"original_payload": "chosen", "proposed_payload": event("p1")}]
-    fixes = frame(spark, "original_payload string, proposed_payload string", approved)
+    approved = [
+        {"record_key": key, "original_payload": "chosen", "proposed_payload": event(payment_id)}
+        for key, payment_id in [("alpha", "p1"), ("another account", "p0")]
+    ]
+    columns = "record_key string, original_payload string, proposed_payload string"
+    fixes = frame(spark, columns, approved)
     selection = Selection("ledger-consumer", "decode$", START, at(60))
     replay_dead_letters(store, store.read(TOPIC_RECORDS), topics, START, selection, fixes)
     assert tuples(topics.read(), "origin_id", "payload") == [(1, event("p1"))]
@@ -206,6 +210,11 @@ def test_repairs_are_proposed_from_the_best_clue(either_spark):
             "amount_minor,currency",
         ),
         event("", idempotency_key=f"key-{ids[1]}"): ("IDEMPOTENCY_KEY", ids[1], ""),
+        event("other", idempotency_key=f"key-{ids[1]}")[:-9]: (
+            "IDEMPOTENCY_KEY",
+            ids[1],
+            "payment_id",
+        ),
         '{"payment_id":"aaaaaaaa-1': ("ID_PREFIX", ids[0], ""),
         '{"payment_id":"aaaaaaaa-9': ("NONE", None, ""),
         '{"payment_id":"bbbbbbbb': ("NONE", None, ""),

@@ -205,7 +205,7 @@ def test_spaced_instants_equal_a_greedy_pass(splitting_spark, instants_by_gap):
             if not picks or instant >= picks[-1] + gap * gap:
                 picks.append(instant)
         expected += [(gap, pick) for pick in picks]
-    rows = [{"gap": gap, "at": each} for gap, all in enumerate(instants_by_gap, 1) for each in all]
+    rows = [{"gap": gap, "at": each} for gap, row in enumerate(instants_by_gap, 1) for each in row]
     data = frame(splitting_spark, "gap bigint, at bigint", rows)
     assert tuples(spaced_instants(data, ["gap"], F.col("gap") * F.col("gap"))) == expected
 
