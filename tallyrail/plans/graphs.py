@@ -91,7 +91,7 @@ def _merged_in_batches(edges: DataFrame) -> DataFrame:
             leaves = root != np.arange(len(names))
             yield pd.DataFrame({"node": names[leaves], "parent": names[root[leaves]]})
 
-    return edges.mapInPandas(merge, "node string, parent string")
+    return edges.mapInPandas(merge, edges.schema)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
