@@ -245,9 +245,9 @@ def _scored(
         asks, keys = staged(asks), ["block", "copy"]
         copies = asks.groupBy("block").agg(F.ceil(F.count("*") / ASKS_PER_TASK).alias("copies"))
         own_copy = F.pmod(F.xxhash64("owner"), "copies")
-        asks = lookup(asks, copies, ["block"]).withColumn("copy", own_copy)
+        asks = lookup(asks, copies, ["block"]).withColumn("copy", own_copy).drop("copies")
         every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        vectors = vectors.join(copies, "block").withColumn("copy", every_copy)
+        vectors = vectors.join(copies, "block").withColumn("copy", every_copy).drop("copies")
     return asks.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(answer, LIST_SCHEMA)
 
 
