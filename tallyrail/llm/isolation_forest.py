@@ -1,4 +1,9 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): odd rows are cut off by few random splits."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): odd rows are cut off by few random splits.
+
+A feature is chosen in proportion to its range, as in Guha et al., "Robust Random Cut Forest Based
+Anomaly Detection on Streams" (2016). A large deviation then counts for more than a rare small one,
+provided that the features are on comparable scales.
+"""
 
 from __future__ import annotations
 
@@ -32,13 +37,13 @@ class IsolationForest:
             while waiting:
                 node, depth, held = waiting.pop()
                 low, high = held.min(axis=0), held.max(axis=0)
-                varying = np.flatnonzero(low < high)
-                if node >= leaves or not len(varying):
+                ranges = high - low
+                if node >= leaves or not ranges.any():
                     leftmost_leaf = node * (leaves >> depth) - leaves
                     length = depth + usual_path_length(len(held))
                     lengths[tree, leftmost_leaf] = length / usual_path_length(rows)
                     continue
-                feature = varying[random.integers(len(varying))]
+                feature = random.choice(len(ranges), p=ranges / ranges.sum())
                 below_top = np.nextafter(high[feature], -np.inf)
                 cut = min(random.uniform(low[feature], high[feature]), below_top)
                 features[tree, node], cuts[tree, node] = feature, cut

@@ -38,23 +38,27 @@ STATISTICS = (
 
 _SCORE_STEPS = 1000
 
+# A share is taken of at least this many, so that one repeated line in three is not a third.
+_LEAST_WHOLE = 10
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The hard rules, the size of the forest, and how its threshold is chosen.
 
-    The forest sees at most ``trees * tree_rows`` documents. Calibration finds the threshold with
-    the least cost, where losing a good document costs ``loss_cost`` and keeping a bad one costs 1.
+    The forest sees at most ``trees * tree_rows`` documents. Trees are small because junk comes in
+    families, whose members would hide each other in a large one. Calibration finds the threshold
+    with the least cost, where losing a good document costs ``loss_cost`` and keeping a bad one 1.
     ``default_threshold`` applies unless both kinds are labelled ``least_labels`` times.
     """
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    trees: int = 200
-    tree_rows: int = 256
+    trees: int = 400
+    tree_rows: int = 32
     loss_cost: float = 2.0
     least_labels: int = 3
-    default_threshold: float = 0.6
+    default_threshold: float = 0.65
     seed: int = 0
 
 
@@ -164,10 +168,9 @@ def _fit(measured: DataFrame, rules: QualityRules) -> IsolationForest:
 
 
 def _features() -> list[Column]:
-    """Ratios that do not depend on a text's length."""
-    ratios = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
+    """Shares between 0 and 1 that do not depend on a text's length."""
+    shares = [
+        ("n_words", "word_chars"),
         ("n_symbols", "word_chars"),
         ("n_dup_lines", "n_lines"),
         ("n_repeat_words", "n_words"),
@@ -176,7 +179,7 @@ def _features() -> list[Column]:
         ("n_marked_words", "n_words"),
         ("n_plain_words", "n_words"),
     ]
-    return [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in ratios]
+    return [F.col(part) / F.greatest(whole, F.lit(_LEAST_WHOLE)) for part, whole in shares]
 
 
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

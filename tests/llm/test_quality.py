@@ -58,7 +58,7 @@ def test_the_threshold_lies_midway_between_the_classes(spark):
     scored = spark.createDataFrame(scored, "doc_id bigint, anomaly_score double")
     labels = spark.createDataFrame(labels, "doc_id bigint, quality int")
     assert calibrate(scored, labels, QualityRules()) == 0.451
-    assert calibrate(scored, labels.where("quality = 1"), QualityRules()) == 0.6
+    assert calibrate(scored, labels.where("quality = 1"), QualityRules()) == 0.65
 
 
 def test_accuracy_on_held_out_labels(spark, data_root):
