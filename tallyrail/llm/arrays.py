@@ -1,4 +1,4 @@
-"""Lists of unequal length inside a task: flat values, and ``bounds`` that cut them into segments."""
+"""Lists of unequal length inside a task: flat values, and ``bounds`` that mark the segments."""
 
 from collections.abc import Iterator
 

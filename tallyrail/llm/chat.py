@@ -120,8 +120,8 @@ def format_conversations(
 
     The result has ``conv_id``, ``part``, ``formatted``, ``loss_spans`` and ``n_escaped`` turns. A
     conversation is one row, or if it is longer than ``turns_per_part`` several, numbered from 0,
-    whose texts join into the whole. ``loss_spans`` has the ``start`` (from 0) and ``length`` in code
-    points of each text of the trained role.
+    whose texts join into the whole. ``loss_spans`` has the ``start`` (from 0) and ``length`` in
+    code points of each text of the trained role.
 
     Null roles and texts are empty, and texts of any length stay whole. Rows are in order of turn,
     null last, then of role and text. A repeated row is a turn again. Rows without ``conv_id`` form
@@ -159,7 +159,7 @@ def format_conversations(
 
 
 def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add ``turns``, parsed from ``formatted``, and ``loss_text``: all under the mask, unescaped."""
+    """Add the parsed ``turns``, and ``loss_text``: the masked text, unescaped."""
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substring("formatted", span["start"] + 1, span["length"]))

@@ -15,7 +15,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees as arrays, one row per tree. Node ``i`` has children ``2i`` and ``2i+1``.
+    """Complete binary trees, one per row. Node ``i`` has children ``2i`` and ``2i+1``.
 
     A row goes right if its value of the node's feature is above the cut. A node that was not split
     has an infinite cut. ``lengths`` holds each leaf's path length as a share of the usual one.
@@ -27,7 +27,7 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> IsolationForest:
-        """Grow each tree on ``tree_rows`` rows of the sample. With under two, all scores are 0.5."""
+        """Grow each tree on ``tree_rows`` rows of the sample. Under two give scores of 0.5."""
         random, rows = np.random.default_rng(seed), min(tree_rows, len(sample))
         leaves = 1 << math.ceil(math.log2(max(rows, 1)))
         features, cuts = np.zeros((trees, leaves), np.intp), np.full((trees, leaves), np.inf)
@@ -53,7 +53,7 @@ class IsolationForest:
         return cls(features, cuts, lengths)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Each row's anomaly score: near 1 if it is quickly isolated, 0.5 or less if it is usual."""
+        """Each row's anomaly score: near 1 if quickly isolated, 0.5 or less if usual."""
         leaves, each, total = self.cuts.shape[1], np.arange(len(rows)), np.zeros(len(rows))
         for features, cuts, lengths in zip(self.features, self.cuts, self.lengths):
             nodes = np.ones(len(rows), np.intp)

@@ -1,6 +1,6 @@
 """Mixing sources to target weights by balanced sampling.
 
-A source with target ``t`` and size ``s`` takes each document ``t / s`` times. The whole part of that
+A source with target ``t`` and size ``s`` takes each document ``t / s`` times. The whole part
 is certain, and the fraction is a chance that the cube method settles. A source is cut into cells
 of bounded size that fly in parallel. Each leaves at most two documents open, which meet in the
 cells of the next level, until one small landing problem per source remains.
@@ -44,7 +44,7 @@ def plan_mix(
     seed: int = 0,
     cell_size: int = CELL_SIZE,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+    """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     Sizes are in words. The sources share ``total_share`` of all words by ``weights``, a mapping or
     rows of ``source`` and ``weight``. A target stops at ``most_repeats`` times its source's size,
@@ -93,7 +93,7 @@ def _with_stratum(rows: DataFrame) -> DataFrame:
 def _targets(
     units: DataFrame, weights: DataFrame, total_share: float, most_repeats: int
 ) -> DataFrame:
-    """Each stratum's ``target`` and ``rate``. Words per weight rise until no more sources fill up."""
+    """Each stratum's ``target`` and ``rate``. Words per weight rise until no more fill up."""
     sizes = units.groupBy("stratum").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )

@@ -180,7 +180,7 @@ def _outsider_tiles(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _confirm(texts: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each text to its seats, and return the links found there as ``node`` and lesser ``hub``."""
+    """Send each text to its seats, and return the links found as ``node`` and lesser ``hub``."""
     seated = seated.select("doc_id", "text_hash", "pool", "component", "prefix", "seats")
     values = seated.agg(F.sum(4 + F.size("prefix") / 4 + 3 * F.size("seats"))).first()[0] or 0
     tiles = (

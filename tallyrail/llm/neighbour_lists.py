@@ -29,7 +29,8 @@ def introduce(width: int, offers_per_circle: int, members: pa.Table) -> pa.Table
     seats, is_fresh = _seating(members)
     size = seats.shape[1]
     owners, others, scores = [], [], []
-    for part in spans_of_size(np.full(len(seats), size * max(size, vectors.shape[1])), _STEP_VALUES):
+    values_per_circle = size * max(size, vectors.shape[1])
+    for part in spans_of_size(np.full(len(seats), values_per_circle), _STEP_VALUES):
         seated, fresh = seats[part], is_fresh[part]
         gathered = vectors[seated].astype(np.float64, copy=False)
         products = gathered @ gathered.transpose(0, 2, 1)
@@ -48,7 +49,7 @@ def introduce(width: int, offers_per_circle: int, members: pa.Table) -> pa.Table
 
 
 def merge(width: int, rows: pa.Table) -> pa.Table:
-    """Merge each owner's lists into one. A node that it knew already does not become fresh again."""
+    """Merge each owner's lists into one. A node that it knew does not become fresh again."""
     others = rows["others"].combine_chunks()
     owners = rows["owner"].to_numpy()[others.value_parent_indices().to_numpy()]
     scores, fresh = _flat(rows["scores"]), _flat(rows["fresh"])
@@ -93,7 +94,7 @@ def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
 def _best(
     width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray, fresh: np.ndarray
 ) -> pa.Table:
-    """List rows of each owner's ``width`` best others, ties to the lesser. A pair's first counts."""
+    """Lists of each owner's ``width`` best others, ties to the lesser. A pair's first counts."""
     owner_codes, other_codes = pd.factorize(owners)[0], pd.factorize(others, sort=True)[0]
     firsts = np.flatnonzero(~pd.Index(owner_codes * len(others) + other_codes).duplicated())
     keys = (_narrow(other_codes[firsts]), -scores[firsts], _narrow(owner_codes[firsts]))

@@ -117,8 +117,8 @@ def search(
 
     Queries have the columns and rules of ``build_graph``. The score is the inner product in double
     precision, and ties go to the lesser id. A query gets all candidates if there are fewer than
-    ``k``. A wider ``beam`` finds more of the true neighbours. A search starts from random nodes, and
-    from the node of the query's own vector if there is one.
+    ``k``. A wider ``beam`` finds more of the true neighbours. A search starts from random nodes,
+    and from the node of the query's own vector if there is one.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -178,7 +178,7 @@ def _descend(vectors: DataFrame, count: int, blocks: int, descent: Descent) -> D
 def _introduced(
     circles: DataFrame, standing: DataFrame, blocks: int, degree: int, offers_per_circle: int
 ) -> DataFrame:
-    """Take each node's vector once to every block where it is in a circle, and return the offers."""
+    """Take each node's vector once to every block where it is in a circle, for offers."""
 
     def introduce(members: pa.Table) -> pa.Table:
         return neighbour_lists.introduce(degree, offers_per_circle, members)

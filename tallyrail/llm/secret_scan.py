@@ -153,7 +153,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Replace each secret in ``text`` by ``[kind]``, overlapping ones as one. Null becomes empty."""
+    """Replace each secret by ``[kind]``, overlapping ones as one. Null becomes empty."""
     return docs.withColumn("text", of_text(docs.sparkSession, partial(_redacted, rules), "string"))
 
 

@@ -84,13 +84,13 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write one subfolder per shard to a new folder. A shard's files, by name, are in slot order."""
+    """Write one subfolder per shard to a new folder. Files, by name, are in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _route(ring: Ring, arrivals: dict[int, int]) -> tuple[np.ndarray, pa.Table]:
-    """Cut the ranks into stretches that go to one shard each: their last ranks, and their routes."""
+    """Cut the ranks into stretches that go to one shard each: their last ranks and routes."""
     owners = ring.nodes[1].tolist()
     capacities, loads = ring.capacities(sum(arrivals.values())), [0] * ring.shards
     stretches, placed, node = [], 0, 0

@@ -136,8 +136,8 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
     """One row per row of ``docs``, with the log10 probability of its whole text.
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (by the root alone), ``score``, and ``mean_depth`` of the states
-    used. ``broadcast_lifts`` affects memory and speed, not the result.
+    ``train_tokens``, ``base_score`` (by the root alone), ``score``, and ``mean_depth`` of the
+    states used. ``broadcast_lifts`` affects memory and speed, not the result.
 
     A null or empty text is scored as its end alone. Repeated rows and rows without an id are
     scored like any other. Other columns are ignored.
@@ -296,7 +296,7 @@ def _sum_factors(
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, all tokens as places among those, and each text's count."""
+    """The hashes of the distinct tokens, all tokens as places among those, and text lengths."""
     words = Words.of(texts, lower=True)
     vocabulary = np.concatenate([hash_strings(words.vocabulary), _END])
     codes = np.insert(words.codes, words.bounds[1:], len(vocabulary) - 1)

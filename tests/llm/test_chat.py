@@ -65,7 +65,7 @@ def test_hostile_odd_long_and_repeated_turns_read_back(either_spark, template):
     assert not any(word in plan_of(parts) for word in ("Python", "Pandas", "InArrow"))
 
     expected, found = defaultdict(list), defaultdict(list)
-    filled = [(turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in rows]
+    filled = [(n is None, n or 0, role or "", text or "", key) for key, n, role, text in rows]
     for *_, role, text, conv_id in sorted(filled, key=lambda row: row[:4]):
         expected[conv_id].append((role, text))
     for part in sorted(dicts(parts), key=lambda part: part["part"]):

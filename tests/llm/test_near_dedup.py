@@ -60,7 +60,7 @@ def test_the_threshold_is_exact_with_hot_keys_split(splitting_spark):
     texts = {1: run_of("a", 100), 2: run_of("A", 85), 3: run_of("b", 100), 4: run_of("b", 84)}
     texts |= {n: run_of("c", 200 + n // 10) for n in range(10, 110)}
     found = near_duplicate_classes(documents(splitting_spark, texts.items()), Similarity(0.85))
-    assert tuples(found)[:4] == [(1, 100, 1, True), (2, 85, 1, False), (3, 100, 3, True), (4, 84, 4, True)]
+    assert [row[1:3] for row in tuples(found)[:4]] == [(100, 1), (85, 1), (100, 3), (84, 4)]
     assert tuples(found) == brute_force(texts, 85)
 
 

@@ -33,7 +33,8 @@ def generic_spans(text: str) -> list[tuple]:
 
 
 def digits(value: int, alphabet: str, width: int) -> str:
-    return "".join(alphabet[value // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[value // base**n % base] for n in reversed(range(width)))
 
 
 def crc_token(prefix: str) -> str:

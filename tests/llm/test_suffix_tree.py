@@ -85,7 +85,8 @@ class PlainTree:
 def phrases(rng: random.Random, count: int) -> str:
     """Text in which the word after "of the" depends on the word before them."""
     stock = ["top of the hill", "End of the road", "the end", "a hill road"]
-    return " ".join(rng.choice(stock) if rng.random() < 0.9 else prose(rng, 1) for _ in range(count))
+    drawn = (rng.choice(stock) if rng.random() < 0.9 else prose(rng, 1) for _ in range(count))
+    return " ".join(drawn)
 
 
 def test_scores_are_those_of_the_longest_suffix(either_spark, tmp_path):
