@@ -19,11 +19,16 @@ class IsolationForest:
 
     A row goes right if its value of the node's feature is above the cut. A node that was not split
     has an infinite cut. ``lengths`` holds each leaf's path length as a share of the usual one.
+
+    A tree has no cuts beyond its ``box``, the least and greatest values that it was grown on. A row
+    out there gets the length ``shortest`` with the chance that a first cut would have split it off.
     """
 
     features: np.ndarray
     cuts: np.ndarray
     lengths: np.ndarray
+    boxes: np.ndarray
+    shortest: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> IsolationForest:
@@ -32,8 +37,10 @@ class IsolationForest:
         leaves = 1 << math.ceil(math.log2(max(rows, 1)))
         features, cuts = np.zeros((trees, leaves), np.intp), np.full((trees, leaves), np.inf)
         lengths = np.ones((trees, leaves))
+        boxes = np.zeros((trees, 2, sample.shape[1]))
         for tree in range(trees if rows > 1 else 0):
-            waiting = [(1, 0, sample[random.choice(len(sample), rows, replace=False)])]
+            drawn = sample[random.choice(len(sample), rows, replace=False)]
+            boxes[tree], waiting = (drawn.min(axis=0), drawn.max(axis=0)), [(1, 0, drawn)]
             while waiting:
                 node, depth, held = waiting.pop()
                 low, high = held.min(axis=0), held.max(axis=0)
@@ -50,16 +57,19 @@ class IsolationForest:
                 goes_right = held[:, feature] > cut
                 waiting.append((2 * node, depth + 1, held[~goes_right]))
                 waiting.append((2 * node + 1, depth + 1, held[goes_right]))
-        return cls(features, cuts, lengths)
+        return cls(features, cuts, lengths, boxes, 1 / usual_path_length(max(rows, 2)))
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Each row's anomaly score: near 1 if quickly isolated, 0.5 or less if usual."""
         leaves, each, total = self.cuts.shape[1], np.arange(len(rows)), np.zeros(len(rows))
-        for features, cuts, lengths in zip(self.features, self.cuts, self.lengths):
+        trees = zip(self.features, self.cuts, self.lengths, self.boxes)
+        for features, cuts, lengths, (low, high) in trees:
             nodes = np.ones(len(rows), np.intp)
             for _ in range(leaves.bit_length() - 1):
                 nodes = 2 * nodes + (rows[each, features[nodes]] > cuts[nodes])
-            total += lengths[nodes - leaves]
+            gap = np.abs(rows - rows.clip(low, high)).sum(axis=1)
+            split_off = gap / np.maximum(gap + (high - low).sum(), np.finfo(float).tiny)
+            total += split_off * self.shortest + (1 - split_off) * lengths[nodes - leaves]
         return 2 ** (-total / len(self.lengths))
 
 

@@ -48,8 +48,13 @@ def test_an_outlier_is_isolated_first():
     rows = np.vstack([np.random.default_rng(0).normal(size=(500, 3)), [9, 9, 9]])
     scores = IsolationForest.fit(rows, 100, 256, 0).scores(rows)
     assert scores.argmax() == 500 and scores[500] > 0.7 and np.median(scores) < 0.45
-    for alike in (rows[:0], rows[:1], np.ones((40, 3))):
-        assert set(IsolationForest.fit(alike, 4, 256, 0).scores(rows)) == {0.5}
+    for too_few in (rows[:0], rows[:1]):
+        assert set(IsolationForest.fit(too_few, 4, 256, 0).scores(rows)) == {0.5}
+
+
+def test_an_outlier_that_no_tree_has_seen_is_isolated_too():
+    usual, odd = IsolationForest.fit(np.ones((40, 2)), 4, 32, 0).scores(np.array([[1, 1], [1, 2]]))
+    assert usual == 0.5 and odd > 0.85
 
 
 def test_the_threshold_lies_midway_between_the_classes(spark):
