@@ -1,10 +1,10 @@
 """Packing documents into training sequences that are full and cost about the same to train on.
 
 Attention stays within a piece of a document, so a piece of ``n`` tokens costs ``n`` for the linear
-layers plus a multiple of ``n * n``. Documents are tokenized where they are read, cut at the sequence
-length, and dealt by hash into pools of bounded size, in one shuffle. Each pool opens just enough
-sequences. Its pieces go, longest first, to the cheapest sequence that has room. A piece that fits
-nowhere fills the widest gap and its rest goes on, so a pool pads less than one sequence.
+layers plus a multiple of ``n * n``. Documents are tokenized where they are read, cut at the
+sequence length, and dealt by hash into pools of bounded size, in one shuffle. Each pool opens just
+enough sequences. Its pieces go, longest first, to the cheapest sequence that has room. A piece that
+fits nowhere fills the widest gap and its rest goes on, so a pool pads less than one sequence.
 """
 
 import heapq
@@ -32,7 +32,6 @@ SEQUENCE_SCHEMA = (
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _ID_BYTES = 4
-_PORTION_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -137,7 +136,7 @@ def _cut_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize the texts, and cut each into items of at most one sequence."""
     for batch in batches:
-        for part in portions(batch["text"], _PORTION_BYTES):
+        for part in portions(batch["text"]):
             encoded = encoder.value.encode(batch["text"][part])
             counts = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = encoded.flatten().to_numpy().astype(id_type, copy=False)
@@ -161,8 +160,9 @@ def _fill_pool(
     pool: int, batches: Iterator[pa.RecordBatch], packing: Packing, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     next_id, seen = pool << 32, Counter()
+    order = [(name, "ascending") for name in ("doc_id", "start", "ids")]
     for load in _loads(batches, 4 * packing.pool_bytes):
-        items = load.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")]).to_pylist()
+        items = load.sort_by(order).to_pylist()
         for item in items:
             item["ids"] = np.frombuffer(item["ids"], id_type)
             item["copy"] = seen[item["doc_id"], item["start"]]
@@ -192,8 +192,8 @@ def _sequence_rows(
         for number, skip, length in placements:
             item = items[number]
             parts.append(item["ids"][skip : skip + length])
-            start = item["start"] + skip
-            listing.append((item["doc_id"], item["copy"], start, length, item["doc_tokens"], offset))
+            origin = item["doc_id"], item["copy"], item["start"] + skip
+            listing.append((*origin, length, item["doc_tokens"], offset))
             offset += length
         sizes.append(offset)
         costs.append(sum(packing.cost(each.length) for each in placements))

@@ -45,9 +45,9 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+def portions(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, so that the arrays derived from a portion stay small."""
-    return spans_of_size(pc.binary_length(texts).to_numpy(), limit)
+    return spans_of_size(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
 
 
 def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Column:

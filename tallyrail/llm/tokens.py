@@ -1,6 +1,8 @@
 """Token ids from a tokenizer of the ``tokenizers`` library, inside tasks."""
 
 import json
+import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -9,13 +11,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyrail.llm.arrays import bounds_of, lists
+from tallyrail.llm.arrays import bounds_of, lists, spans_of_size
 from tallyrail.llm.words import Words
 
 # A worker remembers the ids of the words that it met last, in about this much memory.
 MEMORY_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 4096
+_BYTES_PER_CALL = 16 << 10
+_WORDS_PER_RUN = 64
+
+# A plain word is one piece of letters, and perhaps a second of marks.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_MARK = "[!#$%&*,.:;?]"
+_PLAIN_WORD = f"^{_LETTER}+{_MARK}*$"
 
 # The split pattern of word-level BPE vocabularies. No match of it includes white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -43,14 +51,14 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.by_words = _works_word_by_word(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        self.id_type = np.min_scalar_type(max(vocabulary.values()))
+        self.by_words = _works_word_by_word(definition)
+        self._ends_piece = _piece_ends(definition, vocabulary) if self.by_words else None
         self._known_words = pa.array([], pa.string())
-        self._known_ids = None
-
-    @cached_property
-    def id_type(self) -> np.dtype:
-        """The narrowest unsigned type that holds every id."""
-        return np.min_scalar_type(max(Tokenizer.from_str(self._definition).get_vocab().values()))
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        self._ages = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which is null."""
@@ -63,37 +71,72 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        kind = pa.list_(pa.from_numpy_dtype(self.id_type))
-        parts = [pa.array([], kind)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+        parts = [self._known_ids[:0]]
+        for part in spans_of_size(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            some = texts[part].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], kind))
+            parts.append(pa.array([each.ids for each in encoded], self._known_ids.type))
         return pa.concat_arrays(parts)
 
+    def _tokenize_plain(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize plain words in runs, which saves most calls, and part them at end marks."""
+        if self._ends_piece is None:
+            return self._tokenize(words)
+        runs = lists(words, np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words)))
+        ids = self._tokenize(pc.binary_join(runs, " ")).flatten().to_numpy()
+        piece_bounds = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
+        has_marks = pc.match_substring_regex(words, f"{_MARK}$").to_numpy(zero_copy_only=False)
+        word_bounds = bounds_of(1 + has_marks)
+        if word_bounds[-1] != len(piece_bounds) - 1:
+            return self._tokenize(words)
+        return lists(ids, piece_bounds[word_bounds])
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, which then become the most recently used."""
-        if self._known_ids is None:
-            self._known_ids = self._tokenize(self._known_words)
+        """The ids of distinct words. When memory is full, the half that has waited longest goes."""
         asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        used, unused = np.flatnonzero(asked_as >= 0), np.flatnonzero(asked_as < 0)
-        rows = np.full(len(words), -1)
+        rows, used = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
         rows[asked_as[used]] = used
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known_words) + np.arange(len(new))
-
-        all_words = pa.concat_arrays([self._known_words, words.take(new)])
-        all_ids = pa.concat_arrays([self._known_ids, self._tokenize(words.take(new))])
-        room = len(all_words) * MEMORY_BYTES // max(all_words.nbytes + all_ids.nbytes, 1)
-        staying = np.concatenate([rows, unused])[:room]
-        self._known_words, self._known_ids = all_words.take(staying), all_ids.take(staying)
-        return all_ids.take(rows)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        rows[np.append(new[is_plain], new[~is_plain])] = len(self._ages) + np.arange(len(new))
+
+        new_ids = [self._tokenize_plain(plain), self._tokenize(other)]
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        all_words = pa.concat_arrays([self._known_words, plain, other])
+        ages, found = np.append(self._ages + 1, np.zeros(len(new), np.int32)), all_ids.take(rows)
+        ages[rows] = 0
+        if all_words.nbytes + all_ids.nbytes > MEMORY_BYTES:
+            recent = np.argsort(ages, kind="stable")[: len(ages) // 2]
+            all_words, all_ids, ages = all_words.take(recent), all_ids.take(recent), ages[recent]
+        self._known_words, self._known_ids, self._ages = all_words, all_ids, ages
+        return found
+
+
+def _piece_ends(definition: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """Which ids end a piece, if the model marks that and no plain word hides an added token."""
+    suffix = definition["model"].get("end_of_word_suffix")
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers")
+    added = [each["content"] for each in definition["added_tokens"]]
+    if (
+        not suffix
+        or first["type"] == "WhitespaceSplit"
+        or any(step.get("use_regex", True) for step in later)
+        or any(re.fullmatch(f"{_LETTER}*{_MARK}*", token) for token in added)
+    ):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
 
 
 def _works_word_by_word(definition: dict) -> bool:
