@@ -2,20 +2,29 @@
 
 ``from_json`` is too forgiving for money: it accepts single quotes and trailing text, and reads a
 number as a string. Payloads are therefore parsed into variants, which keep each value's JSON type.
+That parser refuses some valid texts, so the few that it refuses get a second look in Python.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.functions import json_members
 from tallyrail.functions.columns import ColumnOrName, column, computed_once
+from tallyrail.functions.json_members import occurrences, raw_values
 from tallyrail.functions.times import parse_rfc3339
 
+cloudpickle.register_pickle_by_value(json_members)
+
 STRING_MAP = "map<string,string>"
 
+_JSON_SPACE = " \t\n\r"
+
 # What ``schema_of_variant`` says of an object whose members are all strings or null.
 _OBJECT_OF_STRINGS = r"\AOBJECT<(?:(?:\w++|(?:`[^`]*+`)++): (?:STRING|VOID)(?:, )?+)*+>\z"
 
@@ -33,7 +42,7 @@ def json_object(*fields: ColumnOrName) -> Column:
 
 def is_json_null(text: ColumnOrName) -> Column:
     """Whether the text is the JSON document ``null``."""
-    return F.btrim(text, F.lit(" \t\n\r")) == "null"
+    return F.btrim(text, F.lit(_JSON_SPACE)) == "null"
 
 
 def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
@@ -42,28 +51,62 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     ``fields`` maps names to ``string``, ``int``, ``bigint``, ``timestamp`` or ``STRING_MAP``. A
     column is null unless the text is exactly one object and the field has that type. The text is
     well formed if it is one object in which each of these fields is absent, null or of its type.
-    Other fields are ignored. An object that repeats a name is refused as ambiguous.
+    Where a name repeats, every value is checked and the last that is not null counts. Other fields
+    are ignored, and nothing limits a text's size or depth.
     """
-    sealed = computed_once(rows, _sealed=_parse_sealed(column(text)))
+    text = column(text)
+    sealed = computed_once(rows, _sealed=_parse_sealed(text))
     shape = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(text)
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    is_refused = F.col("_sealed").isNull() & trimmed.startswith("{") & trimmed.endswith("}")
     opened = computed_once(
-        sealed, _object=F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))
+        sealed,
+        _object=F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape)),
+        _refused=F.when(is_refused, text),
     )
     values = {name: F.col("_object")[name] for name in fields}
-    typed = opened.withColumns({name: _typed(values[name], fields[name]) for name in fields})
-    times = {name: F.col(name) for name, data_type in fields.items() if data_type == "timestamp"}
-    if times:
-        typed = computed_once(typed, **times)
-
-    def is_acceptable(name: str) -> Column:
-        # Text is judged without being converted, so fields that nobody reads cost little.
-        value, is_text = values[name], fields[name] in ("string", STRING_MAP)
-        is_right = _has_json_type(value, fields[name]) if is_text else F.col(name).isNotNull()
-        return value.isNull() | is_right | F.is_variant_null(value)
-
-    well_formed = reduce(and_, map(is_acceptable, fields), F.col("_object").isNotNull())
-    return typed.withColumn("well_formed", well_formed).drop("_sealed", "_object")
+    typed = computed_once(opened, **{name: _typed(values[name], fields[name]) for name in fields})
+    acceptable = [
+        values[name].isNull() | F.col(name).isNotNull() | F.is_variant_null(values[name])
+        for name in fields
+    ]
+    well_formed = reduce(and_, acceptable, F.col("_object").isNotNull())
+    judged = computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
+    return _with_second_look(judged, dict(fields)).drop("_refused")
+
+
+def raw_member(text: Column, name: str) -> Column:
+    """A member of the JSON object in ``text`` exactly as it is written, or null."""
+
+    @F.arrow_udf("string")
+    def raw(texts: pa.Array) -> pa.Array:
+        return raw_values(texts, name)
+
+    return raw(F.make_valid_utf8(text))
+
+
+def _with_second_look(judged: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Fill in the rows that Spark's parser has ``_refused``. No other text is sent to Python."""
+    as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
+
+    @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in as_sent.items()))
+    def second_look(texts: pa.Array) -> pa.Array:
+        return occurrences(texts, fields)
+
+    found = F.col("_found")
+    seen = {
+        name: F.transform(found[name], parse_rfc3339) if kind == "timestamp" else found[name]
+        for name, kind in fields.items()
+    }
+    all_typed = reduce(and_, [F.forall(values, F.isnotnull) for values in seen.values()])
+    second = {name: F.try_element_at(seen[name], F.lit(-1)) for name in fields}
+    merged = {
+        name: F.when(found.isNull(), F.col(name)).otherwise(value)
+        for name, value in (second | {"well_formed": all_typed}).items()
+    }
+    looked = computed_once(judged, _found=second_look("_refused"))
+    return computed_once(looked, **merged).drop("_found")
 
 
 def _parse_sealed(text: Column) -> Column:

@@ -1,12 +1,16 @@
 """Amounts, times, ids and strict JSON."""
 
+import json
 import uuid
 from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyrail.functions.ids import stable_uuid
+from tallyrail.functions.json_members import members
 from tallyrail.functions.money import exact_sum, format_amount, narrowed
 from tallyrail.functions.text import WHITE_SPACE, is_blank, stripped
 from tallyrail.functions.times import DAY, floor_time, instant, parse_rfc3339, utc, utc_day
@@ -138,3 +142,42 @@ def test_an_event_without_amount_or_time_gets_defaults(spark):
     bare = record(1, as_json(payment_id="p1", account_id="alpha", currency="INR"))
     screened = screen(frame(spark, TOPIC_RECORDS, [bare]))
     assert tuples(screened, "verdict", "amount_minor", "created_at") == [("VALID", 0, START)]
+
+
+def test_size_depth_and_repeated_names_do_not_matter(spark):
+    def extended(members):
+        return f"{event('p1')[:-1]},{members}}}"
+
+    refused = ("UNPARSEABLE", None, None, None)
+    cases = [
+        (extended('"x":1,"x":{"a":1,"a":2}'), ("VALID", "p1", 5000, None)),
+        (event("p1", metadata={"n" * 60_000: "v", "k": "é"}), ("VALID", "p1", 5000, "é")),
+        (event("p1", metadata={"note": "n" * 21_000_000}), ("VALID", "p1", 5000, None)),
+        (extended(f'"x":{"9" * 5000}'), ("VALID", "p1", 5000, None)),
+        (extended(f'"x":{"[" * 50_000}{"]" * 50_000}'), ("VALID", "p1", 5000, None)),
+        (extended('"amount_minor":7,"amount_minor":null'), ("VALID", "p1", 7, None)),
+        (extended('"metadata":{"k":"a","k":"b","k":null}'), ("VALID", "p1", 5000, "b")),
+        (extended(r'"payment_\u0069d":"p2"'), ("VALID", "p2", 5000, None)),
+        (extended('"currency":""'), ("MALFORMED", None, None, None)),
+        (extended('"amount_minor":"7","amount_minor":7'), refused),
+        (extended(f'"amount_minor":{LARGEST + 1}'), refused),
+        (extended('"created_at":"2025-02-30T00:00:00Z","created_at":null'), refused),
+        (extended('"metadata":{"k":1,"k":"b"}'), refused),
+        (extended('"x":1,"x":[1,]'), refused),
+    ]
+    records = frame(spark, TOPIC_RECORDS, [record(n, text) for n, (text, _) in enumerate(cases)])
+    screened = screen(records).withColumn("k", F.col("metadata")["k"])
+    found = keyed(screened, "record_id", "verdict", "payment_id", "amount_minor", "k")
+    assert list(found.values()) == [expected for _, expected in cases]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from([*"{}[],: 10-", '"a"', '"a":', r'"\""', "null", "1e2", "[]"])))
+def test_the_second_look_accepts_exactly_what_python_does(parts):
+    text = '{"a":' + "".join(parts) + "}"
+    try:
+        expected = json.loads(text)
+    except ValueError:
+        expected = None
+    found = members(text)
+    assert (found and {name: json.loads(text[where]) for name, where in found}) == expected
