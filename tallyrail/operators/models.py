@@ -145,26 +145,25 @@ def account_segments(
     return model.transform(points).select("account_id", *behaviour, "segment")
 
 
-def volume_forecast(payments: DataFrame, start: datetime, weeks: int = 3) -> DataFrame:
+def volume_forecast(payments: DataFrame, start: datetime) -> DataFrame:
     """Each rail's expected and actual payments in every hour of the week from ``start``.
 
     The forecast is the rail's volume on that weekday times the hour's usual share of a day, both
-    from the ``weeks`` before. Each week counts twice as much as the one before it.
+    from all of its history. Each week counts twice as much as the one before it.
     """
-    hour = spans_between(instant(start), "created_at", HOUR)
-    oldest = -weeks * _HOURS_PER_WEEK
     counts = (
         payments.where(F.col("created_at") < instant(start + WEEK))
-        .groupBy("source", F.greatest(hour, F.lit(oldest - 1)).alias("hour"))
+        .groupBy("source", spans_between(instant(start), "created_at", HOUR).alias("hour"))
         .count()
     )
     hour, count = F.col("hour"), F.col("count")
-    week_weight = F.pow(F.lit(2.0), floor_div(hour, _HOURS_PER_WEEK)) / (1 - 0.5**weeks)
-    slots = counts.groupBy("source", F.pmod(hour, F.lit(_HOURS_PER_WEEK)).alias("slot")).agg(
-        F.sum(F.when(hour.between(oldest, -1), count * week_weight).cast("decimal(30,9)")).alias(
-            "usual"
-        ),
-        F.sum(F.when(hour >= 0, count)).alias("actual"),
+    halved = F.when(hour < 0, F.pow(F.lit(2.0), floor_div(hour, _HOURS_PER_WEEK)))
+    # The weights of the weeks since the rail's first payment add up to 1.
+    weight = halved / (1 - F.min(halved).over(Window.partitionBy("source")))
+    slots = (
+        counts.withColumn("weighted", (count * weight).cast("decimal(38,20)"))
+        .groupBy("source", F.pmod(hour, F.lit(_HOURS_PER_WEEK)).alias("slot"))
+        .agg(F.sum("weighted").alias("usual"), F.sum(F.when(hour >= 0, count)).alias("actual"))
     )
     week = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_HOURS_PER_WEEK - 1))).alias("slot")
     grid = counts.where(hour < 0).select("source").distinct().select("source", week)
