@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.cli.options import FEED, POLICY, RULES, SCHEDULE, STORE, STREAM, Invocation, keywords
+from tallyrail.cli.options import POLICY, RULES, SCHEDULE, STORE, STREAM, Invocation, keywords
 from tallyrail.functions.times import DAY, floor_time, instant
 from tallyrail.jobs import (
     consumers,
@@ -15,7 +15,6 @@ from tallyrail.jobs import (
     landing,
     ledger,
     lifecycle,
-    maintenance,
     payments,
     relay,
     settlement,
@@ -68,6 +67,13 @@ def intake_to_payout(run: Invocation) -> None:
     )
 
 
+@command(*STORE, "topics", "input", "as-of", *SCHEDULE)
+def recover(run: Invocation) -> None:
+    """After an outage, send missing and lost events, post them and settle what is due."""
+    exported = run.rows(TOPIC_RECORDS)
+    end_to_end.recover_backlog(run.store, run.topics, exported, run.as_of, run.schedule)
+
+
 @command(*STORE, "landing")
 def load_submissions(run: Invocation) -> None:
     """Load landed JSON files of submissions and quarantine damaged lines."""
@@ -184,6 +190,18 @@ def flag_overdue(run: Invocation) -> None:
     payout_streams.flag_overdue_payouts(run.store, run.as_of)
 
 
+@command(*STORE, "as-of", *SCHEDULE)
+def close_windows(run: Invocation) -> None:
+    """Settle a stopped stream's open windows that have become due while its feed was quiet."""
+    settlement_streams.close_windows(run.store, run.as_of, run.schedule)
+
+
+@command(*STORE, "topics", "input")
+def dlq_import(run: Invocation) -> None:
+    """Load dead letters that quote or embed their event into the dead-letter topic."""
+    topics.import_dead_letters(run.store, run.rows(TOPIC_RECORDS), run.topics)
+
+
 @command("topics", "output")
 def dlq_summary(run: Invocation) -> DataFrame:
     """Count the dead letters per consumer and error."""
@@ -224,18 +242,21 @@ def export_payments(run: Invocation) -> None:
     payments.export_redacted(booked, run.given.target, run.given.redact)
 
 
-@command(*STORE, "tables")
-def compact(run: Invocation) -> None:
-    """Fold the history of tables into one part each."""
-    for name in run.given.tables:
-        maintenance.compact(run.store, tables.ALL_TABLES[name])
+@command(*STORE, "topics", "input")
+def trace_payments(run: Invocation) -> None:
+    """Store every payment's journey, up to the bank's confirmations."""
+    records = run.topics.read(Topic.RECEIVED)
+    payments.trace_payments(run.store, records, run.rows(tables.BANK_CONFIRMATIONS))
 
 
-@command(*STREAM, *FEED, "topics", *POLICY, *RULES, *SCHEDULE)
+@command(*STREAM, "input", "topics", *POLICY, *RULES, *SCHEDULE)
 def stream_intake_to_payout(run: Invocation) -> None:
     """Run intake, the relay, the consumers and settlement together."""
     feed, settings = run.feed(tables.SUBMISSIONS), (run.policy, run.rules, run.schedule)
-    await_all(all_streams.stream_intake_to_payout(run.runner, run.topics, feed, *settings))
+    stages = all_streams.stream_intake_to_payout(
+        run.runner, run.topics, feed, *settings, feed_ends_at=run.as_of
+    )
+    await_all(stages)
 
 
 @command(*STREAM, "landing")
@@ -244,13 +265,13 @@ def stream_submission_files(run: Invocation) -> None:
     await_all([intake_streams.stream_submission_files(run.runner, run.given.landing)])
 
 
-@command(*STREAM, *FEED, *POLICY)
+@command(*STREAM, "input", *POLICY)
 def stream_intake(run: Invocation) -> None:
     """Book and answer submissions as they arrive."""
     await_all([intake_streams.stream_intake(run.runner, run.feed(tables.SUBMISSIONS), run.policy)])
 
 
-@command(*STREAM, *FEED, "key-lifetime")
+@command(*STREAM, "input", "key-lifetime")
 def stream_claims(run: Invocation) -> None:
     """Deduplicate submissions with expiring claims."""
     submissions = run.feed(tables.SUBMISSIONS)
@@ -263,35 +284,35 @@ def stream_relay(run: Invocation) -> None:
     await_all([event_streams.stream_relay(run.runner, run.topics)])
 
 
-@command(*STREAM, *FEED, "topics", "consumers", *RULES)
+@command(*STREAM, "input", "topics", "consumers", *RULES)
 def stream_consumers(run: Invocation) -> None:
     """Run all or some of the consumers side by side."""
     records = run.feed(TOPIC_RECORDS, Topic.RECEIVED)
     await_all(event_streams.stream_fanout(run.runner, records, run.consumers, run.topics))
 
 
-@command(*STREAM, *FEED)
+@command(*STREAM, "input")
 def stream_transitions(run: Invocation) -> None:
     """Apply state change requests as they arrive."""
     requests = run.feed(tables.TRANSITION_REQUESTS)
     await_all([lifecycle_streams.stream_transitions(run.runner, requests)])
 
 
-@command(*STREAM, *FEED, *SCHEDULE)
+@command(*STREAM, "input", *SCHEDULE)
 def stream_settlement(run: Invocation) -> None:
     """Settle each window as the feed of captures closes it."""
     captures = run.feed(tables.CAPTURES) if run.given.input else capture_feed(run.store)
-    await_all(settlement_streams.stream_settlement(run.runner, captures, run.schedule))
+    await_all([settlement_streams.stream_settlement(run.runner, captures, run.schedule)])
 
 
-@command(*STREAM, *FEED, "topics")
+@command(*STREAM, "input", "topics")
 def stream_payout_matching(run: Invocation) -> None:
     """Match payout requests with the feed of bank confirmations."""
     requests, lines = run.topics.stream(Topic.PAYOUTS), run.feed(tables.BANK_CONFIRMATIONS)
     await_all([payout_streams.stream_payout_matching(run.runner, requests, lines)])
 
 
-@command(*STREAM, *FEED)
+@command(*STREAM, "input")
 def stream_balances(run: Invocation) -> None:
     """Keep the trial balance of every ledger account."""
     await_all([totals.stream_account_balances(run.runner, run.feed(tables.LEDGER_ENTRIES))])

@@ -21,7 +21,7 @@ from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.kafka import KafkaTopics
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import ALL_TABLES, Table
+from tallyrail.sources.tables import Table
 from tallyrail.sources.topics import Topics
 from tallyrail.streaming.runner import Runner
 
@@ -88,7 +88,6 @@ OPTIONS = {
     "landing": {"required": True, "help": "folder of JSON lines"},
     "progress": {"required": True, "help": "folder for the stream's position and state"},
     "every": _span(None, "keep running and look for data this often"),
-    "files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "as-of": {"type": utc, "help": "time of the run (default now)"},
     "key-lifetime": _span(IntakePolicy.key_lifetime, "how long a repeat counts as a retry"),
     "no-validation": {"action": "store_true", "help": "book whatever can be normalized"},
@@ -106,7 +105,6 @@ OPTIONS = {
     "before": {"type": utc, "help": "only before this time"},
     "fixes": {"help": "approved rows of dlq-repair, as Parquet"},
     "cut-off": {"type": utc, "required": True, "help": "time between training and scoring"},
-    "tables": {"nargs": "+", "choices": ALL_TABLES, "required": True, "metavar": "TABLE"},
     "name": {"choices": QUERIES, "required": True, "metavar": "QUERY", "help": "%(choices)s"},
     "set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "the query's keywords"},
     **_RULE_OPTIONS,
@@ -114,7 +112,6 @@ OPTIONS = {
 
 STORE = ("store", "base")
 STREAM = (*STORE, "progress", "every", "as-of")
-FEED = ("input", "files-per-batch")
 POLICY = ("key-lifetime", "no-validation", "columns-win", "drop-entries")
 SCHEDULE = ("window", "buffer", "offset")
 RULES = tuple(_RULE_OPTIONS)
@@ -131,7 +128,7 @@ class Invocation:
     def store(self) -> Store:
         """The store, on top of its base if one is given."""
         if self.given.base:
-            return Store.existing(self.spark, self.given.base).fork(self.given.store)
+            return Store(self.spark, self.given.store, Store.existing(self.spark, self.given.base))
         return Store.existing(self.spark, self.given.store)
 
     @cached_property
@@ -186,5 +183,5 @@ class Invocation:
     def feed(self, table: Table, topic: str | None = None) -> DataFrame:
         """The same as ``rows``, as a stream."""
         if self.given.input:
-            return stream_feed(self.spark, table, self.given.input, self.given.files_per_batch)
+            return stream_feed(self.spark, table, self.given.input)
         return self.topics.stream(topic) if topic else self.store.stream(table)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyrail.functions.columns import all_labels, first_label
 from tallyrail.functions.times import instant
-from tallyrail.jobs.lifecycle import capture
+from tallyrail.jobs.lifecycle import capture_on_delivery
 from tallyrail.model import MAX_ATTEMPTS, ConsumerGroup, Topic
 from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
-from tallyrail.operators.delivery import Connect, RetryPolicy, deliver
+from tallyrail.operators.delivery import RetryPolicy, Sink, deliver
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.lifecycle import NOT_FOUND
 from tallyrail.plans.groups import Groups, first_per_key, lookup
@@ -26,12 +26,14 @@ from tallyrail.sources.tables import (
     LEDGER_ENTRIES,
     NOTIFICATIONS,
     PAYMENTS,
+    Table,
     receipts,
 )
 from tallyrail.sources.topics import Topics
 
 _RECORD_COLUMNS = ("record_id", "partition_no", "appended_at", "verdict")
 _PAYMENT_FIELDS = ("payment_id", "account_id", "amount_minor", "currency", "created_at")
+_EVIDENCE = ("topic", "record_key", "payload")
 EVENT_COLUMNS = _RECORD_COLUMNS + _PAYMENT_FIELDS
 
 
@@ -41,16 +43,27 @@ class Consumer:
 
     ``handle`` gets the commit and the events, which may repeat. They have ``EVENT_COLUMNS`` and the
     ``extras`` that the consumer derives from any of the event's fields. If it can fail an event,
-    it returns all of them with ``error`` and ``attempts``.
+    it returns all of them with ``error`` and ``attempts``. ``writes_once`` names the tables in
+    which it checks for earlier work, each with the function that turns events into its keys.
     """
 
     group: str
     handle: Callable[[Commit, DataFrame], DataFrame | None] = lambda commit, valid: None
     extras: Callable[[], Mapping[str, Column]] = dict
     changes_payments: bool = False
+    writes_once: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]] = ()
+    feed_name: str | None = None
 
+    @property
+    def receipts(self) -> Table:
+        """The table of its progress. Each named feed has one of its own."""
+        return receipts(f"{self.group}-{self.feed_name}" if self.feed_name else self.group)
 
-def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Consumer:
+
+def ledger_consumer(
+    legs: Callable[[DataFrame], DataFrame] = ledger.legs,
+    capture: Callable[[Commit, DataFrame], None] = capture_on_delivery,
+) -> Consumer:
     """Posts each payment's first usable event and captures the payment.
 
     ``legs`` turns payments into ledger legs. An unknown payment is posted and reported as well.
@@ -63,11 +76,13 @@ def ledger_consumer(legs: Callable[[DataFrame], DataFrame] = ledger.legs) -> Con
         postable = events.first_events(valid.where(ledger.is_postable()))
         firsts = held(postable.join(booked, "payment_id", "left"))
         commit.append_new(LEDGER_ENTRIES, legs(firsts))
-        posted = firsts.select("booked.*", "appended_at")
-        commit.alongside(capture, commit, posted, F.greatest("updated_at", "appended_at"))
+        posted = firsts.dropna(subset="booked").select("booked.*", "record_id", "appended_at")
+        commit.alongside(capture, commit, posted)
         return with_ledger_errors(valid, firsts.where(F.col("booked").isNull()))
 
-    return Consumer(ConsumerGroup.LEDGER, handle, changes_payments=True)
+    return Consumer(
+        ConsumerGroup.LEDGER, handle, changes_payments=True, writes_once=[(LEDGER_ENTRIES, legs)]
+    )
 
 
 def with_ledger_errors(valid: DataFrame, unbooked: DataFrame) -> DataFrame:
@@ -94,7 +109,12 @@ def fraud_consumer(rules: FraudRules = FraudRules()) -> Consumer:
         commit.append(FRAUD_SCORES, fraud.unreviewed(fraud.with_scores(counted, rules)))
         commit.update(ACCOUNT_VELOCITY, first_per_key(counted, ["account_id"], F.desc("record_id")))
 
-    return Consumer(ConsumerGroup.FRAUD, handle, lambda: {"is_new": fraud.is_new_account()})
+    return Consumer(
+        ConsumerGroup.FRAUD,
+        handle,
+        lambda: {"is_new": fraud.is_new_account()},
+        writes_once=[(FRAUD_SCORES, _payment_ids)],
+    )
 
 
 def notification_consumer() -> Consumer:
@@ -103,16 +123,14 @@ def notification_consumer() -> Consumer:
     def handle(commit: Commit, valid: DataFrame) -> None:
         commit.append(NOTIFICATIONS, events.first_events(commit.absent(NOTIFICATIONS, valid)))
 
-    return Consumer(ConsumerGroup.NOTIFICATION, handle)
+    return Consumer(ConsumerGroup.NOTIFICATION, handle, writes_once=[(NOTIFICATIONS, _payment_ids)])
 
 
-def forwarding_consumer(
-    group: str, connect: Connect, policy: RetryPolicy = RetryPolicy()
-) -> Consumer:
-    """Writes each event to a store outside Spark, trying again when that fails for a moment."""
+def forwarding_consumer(group: str, sink: Sink, policy: RetryPolicy = RetryPolicy()) -> Consumer:
+    """Writes each event to an outside store, trying again when that fails for a moment."""
 
     def handle(commit: Commit, valid: DataFrame) -> DataFrame:
-        return held(deliver(valid.distinct(), connect, policy))
+        return deliver(first_per_key(valid, ["record_id"], "appended_at"), sink, policy)
 
     return Consumer(group, handle)
 
@@ -137,13 +155,22 @@ def consume(
     received = records.where(F.col("topic") == Topic.RECEIVED)
     extras = {name: value for each in consumers for name, value in each.extras().items()}
     screened = events.screen(_with_audience(commit, received, consumers)).withColumns(extras)
-    shared = held(screened.select("audience", *EVENT_COLUMNS, *extras))
+    evidence = F.when(~events.is_valid(), F.struct(*_EVIDENCE)).alias("evidence")
+    shared = held(screened.select("audience", *EVENT_COLUMNS, *extras, evidence))
     for work in [commit.alongside(_hand_over, commit, shared, each) for each in consumers]:
         work.result()
     outcomes = _by_consumer(consumers, commit.staged)
     failures = held(outcomes.dropna(subset="error").drop("partition_no").distinct())
-    failed = received.join(failures, "record_id").distinct()
-    topics.publish(dead_letters.envelopes(failed, now), now, commit.label, in_order=False)
+    count, valid_count = failures.agg(F.count("*"), F.count("payment_id")).first()
+    if not count:
+        return
+    # Bad records have brought their payload along. Only a failed valid event is fetched again.
+    originals = shared.dropna(subset="evidence").select("record_id", "evidence.*")
+    if valid_count:
+        fetched = received.join(failures.dropna(subset="payment_id"), "record_id", "left_semi")
+        originals = originals.unionByName(fetched.select("record_id", *_EVIDENCE))
+    letters = dead_letters.envelopes(originals.distinct().join(failures, "record_id"), now)
+    topics.publish(letters, now, commit.begin_sending(*[each.group for each in consumers]))
 
 
 def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
@@ -151,6 +178,10 @@ def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
     return monitoring.consumer_progress(_by_consumer(consumers, store.read).distinct())
 
 
+def _payment_ids(valid: DataFrame) -> DataFrame:
+    return valid.select("payment_id")
+
+
 def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:
     """Let one consumer handle its valid events, and store a receipt for each of its records."""
     own = screened.where(F.array_contains("audience", consumer.group))
@@ -159,14 +190,14 @@ def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:
     if handled is None:
         handled = valid.withColumn("attempts", F.lit(1))
     bad = own.where(~events.is_valid()).selectExpr("*", "verdict AS error", "1 AS attempts")
-    commit.append(receipts(consumer.group), bad.unionByName(handled, allowMissingColumns=True))
+    commit.append(consumer.receipts, bad.unionByName(handled, allowMissingColumns=True))
 
 
 def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
     """The records that some consumer still has to see, each with the groups in its ``audience``."""
     flagged, cases = records, []
     for consumer in consumers:
-        table = receipts(consumer.group)
+        table = consumer.receipts
         wants = F.coalesce("addressee", F.lit(consumer.group)) == consumer.group
         if commit.store.has(table):
             seen = commit.related(table, records).select("record_id", F.lit(True).alias(table.name))
@@ -179,7 +210,7 @@ def _with_audience(commit: Commit, records: DataFrame, consumers: Sequence[Consu
 def _by_consumer(consumers: Sequence[Consumer], read: Callable) -> DataFrame:
     """The consumers' receipts as one table with a ``consumer_group`` column."""
     tables = [
-        read(receipts(each.group)).withColumn("consumer_group", F.lit(each.group))
+        read(each.receipts).withColumn("consumer_group", F.lit(each.group))
         for each in consumers
     ]
     return reduce(DataFrame.unionByName, tables)

@@ -1,18 +1,22 @@
-"""One run from submissions to payout requests."""
+"""Runs through several stages, up to the payout requests."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyrail.jobs.consumers import run_consumers, standard_consumers
+from tallyrail.functions.times import instant
+from tallyrail.jobs.consumers import ledger_consumer, run_consumers, standard_consumers
 from tallyrail.jobs.intake import submit_payments
-from tallyrail.jobs.relay import drain_outbox
+from tallyrail.jobs.relay import backfill_received_events, drain_outbox, relay
 from tallyrail.jobs.settlement import settle
 from tallyrail.model import Topic
+from tallyrail.operators import outbox
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.operators.settlement import Schedule
 from tallyrail.sources.store import Store
+from tallyrail.sources.tables import OUTBOX
 from tallyrail.sources.topics import Topics
 
 
@@ -36,3 +40,28 @@ def intake_to_payout(
     run_consumers(store, topics.read(Topic.RECEIVED), standard_consumers(rules), topics, as_of)
     settle(store, as_of, schedule)
     drain_outbox(store, topics, as_of)
+
+
+def recover_backlog(
+    store: Store,
+    topics: Topics,
+    exported: DataFrame,
+    as_of: datetime,
+    schedule: Schedule = Schedule(),
+) -> None:
+    """After an outage: send missing, pending and lost events, post them, and settle what is due.
+
+    ``exported`` holds the records that were delivered before ``topics`` began. As with
+    ``intake_to_payout``, a run that was stopped is finished by running it again.
+    """
+    backfill_received_events(store)
+    with store.commit("relay") as commit:
+        queued, delivered = store.read(OUTBOX), exported.unionByName(topics.read(Topic.RECEIVED))
+        unsent = outbox.pending(queued).unionByName(outbox.lost_events(queued, delivered))
+        relay(commit, unsent, topics, instant(as_of))
+    # The export numbers its records in its own way, so the ledger keeps separate receipts for it.
+    ledger = ledger_consumer()
+    run_consumers(store, exported, [replace(ledger, feed_name="export")], topics, as_of)
+    run_consumers(store, topics.read(Topic.RECEIVED), [ledger], topics, as_of)
+    settle(store, as_of, schedule)
+    drain_outbox(store, topics, as_of)

@@ -1,5 +1,7 @@
 """Intake: booking new payments with their events and answering every submission."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from tallyrail.model import State
 from tallyrail.operators import events, intake, lifecycle
 from tallyrail.operators.idempotency import KEY
 from tallyrail.operators.intake import IntakePolicy
+from tallyrail.plans.hot_keys import estimated_bytes
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
     ACCOUNTS,
     ACKNOWLEDGEMENTS,
+    AMOUNT_LIMITS,
+    BOOKED_KEYS,
     OUTBOX,
     PAYMENTS,
     QUARANTINED_AMOUNTS,
@@ -19,6 +24,9 @@ from tallyrail.sources.tables import (
     STATE_TRANSITIONS,
 )
 
+# Submissions are few if the payments take this many times their space.
+_FEW = 10
+
 
 def submit_payments(
     store: Store,
@@ -27,7 +35,8 @@ def submit_payments(
     earlier_books: Store | None = None,
 ) -> None:
     """Book the submissions that have not been answered yet. See ``book``."""
-    with store.commit("intake") as commit:
+    is_small = estimated_bytes(submissions) * _FEW < estimated_bytes(store.read(PAYMENTS))
+    with store.commit("intake", small_input=is_small) as commit:
         book(commit, submissions, policy, earlier_books)
 
 
@@ -41,30 +50,49 @@ def book(
 
     They become visible together, so there is never an acknowledgement without its payment, nor a
     payment without its event. ``earlier_books`` is a store that is only read: it supplies the
-    accounts, and its payments keep holding their keys.
+    accounts and limits, and its payments keep holding their keys.
     """
     unanswered = commit.absent(ACKNOWLEDGEMENTS, submissions)
-    holders = commit.related(PAYMENTS, intake.keys_of(submissions, policy), [KEY])
+    keys, reference = intake.keys_of(submissions, policy), earlier_books or commit.store
+    has_key_list = commit.store.has(BOOKED_KEYS)
+    holders = commit.related(BOOKED_KEYS if has_key_list else PAYMENTS, keys, [KEY])
+    holders = BOOKED_KEYS.conform(holders)
     if earlier_books:
-        holders = holders.unionByName(earlier_books.read(PAYMENTS))
-    accounts = (earlier_books or commit.store).read(ACCOUNTS)
-    decided = held(intake.decide(unanswered, accounts, holders, policy))
+        holders = holders.union(BOOKED_KEYS.conform(earlier_books.matching(PAYMENTS, keys, [KEY])))
+    if policy.limits is None and reference.has(AMOUNT_LIMITS):
+        policy = replace(policy, limits=reference.read(AMOUNT_LIMITS))
+    decided = held(intake.decide(unanswered, reference.read(ACCOUNTS), holders, policy))
 
     payments = intake.accepted_payments(decided, policy)
     validated = lifecycle.changes(payments, State.RECEIVED, State.VALIDATED, F.col("created_at"))
-    commit.append(PAYMENTS, payments)
     commit.append(STATE_TRANSITIONS, validated)
     commit.append_new(REJECTED_SUBMISSIONS, intake.refused_submissions(decided))
-    booked = commit.staged(PAYMENTS)
-    commit.append(OUTBOX, events.received_events(booked, "submission_seq"), "submission_seq")
+    commit.append(OUTBOX, events.received_events(payments, "submission_seq"), "submission_seq")
+    add_payments(commit, payments)
     commit.append(ACKNOWLEDGEMENTS, decided)
 
 
+def add_payments(commit: Commit, payments: DataFrame) -> None:
+    """Write new payments and wait for that. The list of booked keys, if there is one, follows."""
+    commit.append(PAYMENTS, payments)
+    booked = commit.staged(PAYMENTS)
+    if commit.store.has(BOOKED_KEYS):
+        commit.append(BOOKED_KEYS, booked)
+
+
+def list_booked_keys(store: Store) -> None:
+    """Begin the list of booked keys. It is never rewritten, so a running intake can follow it."""
+    if not store.has(BOOKED_KEYS):
+        with store.commit("list-keys") as commit:
+            commit.append(BOOKED_KEYS, store.read(PAYMENTS))
+
+
 def set_aside_submissions(store: Store, submissions: DataFrame, judged: DataFrame) -> None:
     """Store, as they were sent, the submissions to which ``judged`` gives a ``reason``."""
     with store.commit("set-aside-submissions") as commit:
         reasons = held(judged.select("seq", "reason").dropna())
-        commit.append_new(REJECTED_SUBMISSIONS, submissions.join(reasons, "seq"))
+        refused = submissions.join(reasons, "seq").withColumn("limit_minor", F.lit(None))
+        commit.append_new(REJECTED_SUBMISSIONS, refused)
 
 
 def quarantine_amounts(store: Store, converted: DataFrame) -> None:

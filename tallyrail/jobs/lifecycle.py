@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.times import instant
+from tallyrail.jobs.clocks import as_time, latest, reading, set_clock
 from tallyrail.model import State
 from tallyrail.operators import dead_letters, lifecycle
 from tallyrail.operators.lifecycle import APPLIED, BY_REQUEST_TIME
-from tallyrail.plans.groups import first_per_key
+from tallyrail.plans.groups import Groups, first_per_key
+from tallyrail.plans.scans import running_max
 from tallyrail.sources.scratch import kept
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
+    CAPTURE_CLOCK,
     CAPTURES,
     LEDGER_ENTRIES,
     PAYMENTS,
@@ -59,23 +62,47 @@ def capture_payments(store: Store, records: DataFrame, as_of: datetime) -> DataF
     return judged
 
 
-def capture(commit: Commit, payments: DataFrame, at: Column) -> None:
-    """Move those of the given payment rows that are VALIDATED to CAPTURED."""
-    captured = {"state": F.lit(State.CAPTURED), "updated_at": at}
-    commit.append(CAPTURES, payments.where(F.col("state") == State.VALIDATED).withColumns(captured))
-    moved = commit.staged(CAPTURES)
-    record_changes(
-        commit, lifecycle.changes(moved, State.VALIDATED, State.CAPTURED, F.col("updated_at"))
-    )
+def capture_on_delivery(commit: Commit, posted: DataFrame) -> None:
+    """Capture posted payments at the time their event was appended."""
+    _capture(commit, posted, F.col("appended_at"))
 
 
-def record_changes(commit: Commit, changes: DataFrame, final: DataFrame | None = None) -> None:
-    """Log the changes and set each payment's state. Give ``final`` if a payment has several."""
+def capture_in_booking_time(commit: Commit, posted: DataFrame) -> None:
+    """Capture posted payments, in record order, at the latest booking time seen so far.
+
+    That time does not depend on when the job runs, so a backlog is no later than live traffic.
+    """
+    before = as_time(reading(commit.store, CAPTURE_CLOCK))
+    in_one_line = Groups.of(posted.withColumn("line", F.isnull("record_id")), ["line"])
+    timed = in_one_line.ordered_by("record_id").with_scans(reached=running_max("created_at"))
+    if (reached := latest(posted, F.greatest("created_at", before))) is not None:
+        set_clock(commit, CAPTURE_CLOCK, reached)
+    _capture(commit, timed.rows(), F.greatest("reached", before))
+
+
+def record_changes(
+    commit: Commit,
+    changes: DataFrame,
+    final: DataFrame | None = None,
+    among: DataFrame | None = None,
+) -> None:
+    """Log the changes and set each payment's state.
+
+    Give ``final`` if a payment has several, and ``among`` if the payments' booking times are known.
+    """
     commit.append(STATE_TRANSITIONS, changes)
     last = commit.staged(STATE_TRANSITIONS) if final is None else final
-    commit.update(
-        PAYMENTS, last.selectExpr("payment_id", "to_state AS state", "created_at AS updated_at")
-    )
+    states = last.selectExpr("payment_id", "to_state AS state", "created_at AS updated_at")
+    commit.update(PAYMENTS, states, among)
+
+
+def _capture(commit: Commit, payments: DataFrame, at: Column) -> None:
+    """Move those of the given payment rows that are VALIDATED to CAPTURED."""
+    captured = {"state": F.lit(State.CAPTURED), "updated_at": F.greatest("updated_at", at)}
+    commit.append(CAPTURES, payments.where(F.col("state") == State.VALIDATED).withColumns(captured))
+    moved = commit.staged(CAPTURES)
+    changes = lifecycle.changes(moved, State.VALIDATED, State.CAPTURED, F.col("updated_at"))
+    record_changes(commit, changes, among=moved)
 
 
 def _announce_captures(commit: Commit, changes: DataFrame) -> None:

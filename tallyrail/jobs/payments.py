@@ -1,17 +1,25 @@
-"""Jobs on the payments table: restoring lost rows, answering lookups, exporting a safe copy."""
+"""Jobs on the payments table: restoring lost rows, answering lookups, tracing and exporting."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.jobs.intake import add_payments
 from tallyrail.model import INSTRUMENT_ENTRIES
-from tallyrail.operators import events, payments
-from tallyrail.sources.feeds import read_feed
+from tallyrail.operators import events, journeys, payments
 from tallyrail.sources.folders import Folder, TemporaryFolder
 from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import PAYMENTS, REDACTED_PAYMENTS, STATUS_ANSWERS
+from tallyrail.sources.tables import (
+    LEDGER_ENTRIES,
+    OUTBOX,
+    PAYMENT_JOURNEYS,
+    PAYMENTS,
+    SETTLEMENT_BATCHES,
+    STATUS_ANSWERS,
+)
 
 SENSITIVE_ENTRIES = tuple(INSTRUMENT_ENTRIES.values())
 
@@ -28,7 +36,7 @@ def restore_payments(store: Store, records: DataFrame) -> DataFrame:
         # Few are missing as a rule, so only their events are decoded in full.
         chosen = held(judged.where(F.col("outcome") == payments.BOOKED).select("record_id"))
         whole = events.first_events(events.screen(records.join(chosen, "record_id", "left_semi")))
-        commit.append(PAYMENTS, payments.from_events(whole))
+        add_payments(commit, payments.from_events(whole))
     return judged
 
 
@@ -40,27 +48,32 @@ def answer_status_requests(store: Store, requests: DataFrame, output: Store | No
         commit.append(STATUS_ANSWERS, payments.statuses(unanswered, store.read(PAYMENTS)))
 
 
+def trace_payments(store: Store, records: DataFrame, confirmations: DataFrame) -> None:
+    """Store every payment's journey from booking to the bank, in place of the last run's."""
+    booked, outbox = store.read(PAYMENTS), store.read(OUTBOX)
+    entries, batches = store.read(LEDGER_ENTRIES), store.read(SETTLEMENT_BATCHES)
+    with store.commit("trace-payments") as commit:
+        traced = journeys.trace(booked, outbox, records, entries, batches, confirmations)
+        commit.replace(PAYMENT_JOURNEYS, traced)
+
+
 def export_redacted(
     booked: DataFrame, target: str, entry_names: Sequence[str] = SENSITIVE_ENTRIES
 ) -> None:
-    """Write the payments to one folder per day, without the named metadata entries.
+    """Write the payments as Parquet partitioned by ``day``, without the named metadata entries.
 
-    Each export adds a numbered edition to the days it has payments for, and ``read_export`` takes
-    the newest of each day. A day is thus replaced in one step, even while it is being read.
+    A day that is exported again is replaced, and other days stay. Its earlier files leave the
+    export for the folder ``<target>.superseded`` beside it, which readers of the export should not
+    be given. Nothing is deleted.
     """
     root = Folder(booked.sparkSession, target)
-    edition = 1 + max((int(each.parts[-1]) for each in root.glob("day=*/*")), default=0)
     # Rebalancing gives each day a few large files and still splits a busy day over many tasks.
-    rows = payments.redacted(booked, entry_names).withColumn("of", F.col("day"))
+    rows = payments.redacted(booked, entry_names).hint("rebalance", "day")
     with TemporaryFolder(root, "_pending") as pending:
         written = pending.folder / "days"
-        rows.hint("rebalance", "of").write.partitionBy("of").parquet(written.path)
-        for folder in written.glob("of=*"):
-            day = folder.parts[-1].removeprefix("of=")
-            folder.move_to(root / f"day={day}" / f"{edition:010d}")
-
-
-def read_export(spark: SparkSession, target: str) -> DataFrame:
-    """The newest edition of every day of an export."""
-    newest = {each.parts[-2]: each.path for each in Folder(spark, target).glob("day=*/*")}
-    return read_feed(spark, REDACTED_PAYMENTS, *newest.values())
+        superseded = Folder(root.spark, f"{target.rstrip('/')}.superseded/{uuid.uuid4().hex}")
+        rows.write.partitionBy("day").parquet(written.path)
+        for day in written.glob("day=*"):
+            if (root / day.name).exists():
+                (root / day.name).move_to(superseded / day.name)
+            day.move_to(root / day.name)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from tallyrail.functions.times import instant
 from tallyrail.operators import events, outbox
+from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import OUTBOX, PAYMENTS
 from tallyrail.sources.topics import Topics
@@ -21,8 +22,10 @@ def drain_outbox(store: Store, topics: Topics, as_of: datetime, at_most: int | N
 
 def relay(commit: Commit, rows: DataFrame, topics: Topics, at: Column) -> None:
     """Publish outbox rows, and only then stamp them. A failure leaves them all pending."""
-    topics.publish(outbox.messages(rows), at, commit.label)
-    commit.update(OUTBOX, rows.withColumn("published_at", at))
+    rows = held(rows)
+    if not rows.isEmpty():
+        commit.update(OUTBOX, rows.withColumn("published_at", at), among=rows)
+        topics.publish(outbox.messages(rows), at, commit.begin_sending("relay"))
 
 
 def backfill_received_events(store: Store) -> None:

@@ -66,11 +66,13 @@ def store_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Col
     """
     batches = settlement.as_batches(groups.where(F.col("reason").isNull()), at)
     commit.append(SETTLEMENT_BATCHES, batches)
-    commit.append(OUTBOX, events.settlement_events(batches.orderBy("window_start", "batch_id")))
+    # Only each account's events need an order, and it has at most a batch per window and currency.
+    in_order = batches.repartition("account_id").sortWithinPartitions("window_start", "batch_id")
+    commit.append(OUTBOX, events.settlement_events(in_order))
     commit.append_new(REFUSED_GROUPS, groups.dropna(subset="reason"))
     batched = lookup(members, batches.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
     moved = lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id")
-    record_changes(commit, moved)
+    record_changes(commit, moved, among=members)
 
 
 def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -> DataFrame:
@@ -89,4 +91,4 @@ def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -
             commit,
             lifecycle.changes(moved, State.SETTLED, State.RECONCILED, instant(as_of), "batch_id"),
         )
-    return payouts.reconciliation_report(advanced, payments)
+        return kept(payouts.reconciliation_report(advanced, payments))

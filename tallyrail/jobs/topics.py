@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.functions.json import json_object
 from tallyrail.functions.times import instant
+from tallyrail.model import Topic
 from tallyrail.operators import dead_letters, events, monitoring
 from tallyrail.operators.dead_letters import UNREADABLE, Selection
 from tallyrail.sources.folders import Folder
 from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import OUTBOX, REPLAYED_LETTERS, UNREADABLE_RECORDS
+from tallyrail.sources.tables import IMPORTED_LETTERS, OUTBOX, REPLAYED_LETTERS, UNREADABLE_RECORDS
 from tallyrail.sources.topics import Topics
 
 
@@ -50,14 +52,32 @@ def replay_dead_letters(
         set_aside_records(commit, letters.where(~F.col("readable")), F.lit(UNREADABLE))
         chosen = letters.where(selection.condition())
         commit.append_new(REPLAYED_LETTERS, dead_letters.replays(chosen, store.read(OUTBOX), fixes))
-        messages = commit.staged(REPLAYED_LETTERS).selectExpr(
+        messages = commit.staged(REPLAYED_LETTERS).select(
             "topic",
+            dead_letters.derived_record_id("letter_key").alias("record_id"),
             "record_key",
             "payload",
-            "record_id AS origin_id",
-            "consumer_group AS addressee",
+            F.col("record_id").alias("origin_id"),
+            F.col("consumer_group").alias("addressee"),
         )
-        topics.publish(messages, instant(as_of), commit.label)
+        topics.publish(messages, instant(as_of), commit.begin_sending("replay"))
+
+
+def import_dead_letters(store: Store, records: DataFrame, topics: Topics) -> None:
+    """Load dead letters that quote or embed their event, and set unreadable ones aside.
+
+    Readable letters join the dead-letter topic under their own ids, with the event quoted, so that
+    they can be summed up, repaired and replayed like any other.
+    """
+    with store.commit("import-letters") as commit:
+        letters = records.where(F.col("topic") == Topic.DEAD_LETTERS).distinct()
+        opened = held(dead_letters.open_either_form(commit.absent(IMPORTED_LETTERS, letters)))
+        is_unreadable = F.col("form") == UNREADABLE
+        commit.append(IMPORTED_LETTERS, opened)
+        set_aside_records(commit, opened.where(is_unreadable), F.lit(UNREADABLE))
+        quoted = json_object(*events.DEAD_LETTER_FIELDS)
+        readable = opened.where(~is_unreadable).withColumn("payload", quoted)
+        topics.publish(readable, F.col("appended_at"), commit.begin_sending("import-letters"))
 
 
 def expire_records(records: DataFrame, target: str, as_of: datetime) -> Topics:
@@ -68,5 +88,5 @@ def expire_records(records: DataFrame, target: str, as_of: datetime) -> Topics:
     spark = records.sparkSession
     generation = Folder(spark, target) / f"{as_of.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
     retained = Topics(spark, generation.path)
-    retained.copy_in(records.where(~monitoring.is_expired(as_of)).distinct(), "retention")
+    retained.add(records.where(~monitoring.is_expired(as_of)).distinct())
     return retained

@@ -55,8 +55,9 @@ class Topic:
     DEAD_LETTERS = "payments.dlq"
 
 
-# How many partitions each topic has, and for how many days it keeps a record.
-TOPIC_PARTITIONS = {Topic.RECEIVED: 12, Topic.SETTLED: 12, Topic.PAYOUTS: 6, Topic.DEAD_LETTERS: 3}
+TOPICS = (Topic.RECEIVED, Topic.SETTLED, Topic.PAYOUTS, Topic.DEAD_LETTERS)
+
+# For how many days each topic keeps a record.
 TOPIC_RETENTION_DAYS = {Topic.RECEIVED: 7, Topic.SETTLED: 30, Topic.DEAD_LETTERS: 14}
 
 

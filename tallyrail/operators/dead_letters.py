@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import first_label, map_of
+from tallyrail.functions.columns import computed_once, first_label, map_of
 from tallyrail.functions.ids import LOWER_CASE_UUID, fingerprint
-from tallyrail.functions.json import json_object, with_json_fields
+from tallyrail.functions.json import json_object, raw_member, with_json_fields
 from tallyrail.functions.text import or_empty, or_null
 from tallyrail.functions.times import instant
 from tallyrail.model import ConsumerGroup, Topic
@@ -61,12 +61,35 @@ def envelopes(failed: DataFrame, failed_at: Column) -> DataFrame:
     )
     return failed.select(
         F.lit(Topic.DEAD_LETTERS).alias("topic"),
+        derived_record_id("record_id", "consumer_group", "payload").alias("record_id"),
         "record_key",
         envelope.alias("payload"),
         F.col("record_id").alias("origin_id"),
     )
 
 
+def derived_record_id(*identity: str) -> Column:
+    """The id of a message that has no outbox row. It sorts after the events that it is about."""
+    return F.shiftrightunsigned(F.xxhash64(*identity), 2) + 2**62
+
+
+def open_either_form(records: DataFrame) -> DataFrame:
+    """Dead-letter records with their envelope fields, and the ``form`` of the failed event.
+
+    An envelope holds the event as TEXT, in a string, or EMBEDDED, as an object or array. Either
+    way ``original_payload`` is the event to the byte. An UNREADABLE record has no fields.
+    """
+    is_addressed = F.col("consumer_group").isNotNull() & F.col("original_topic").isNotNull()
+    unquoted = F.when(is_addressed & ~F.col("readable"), F.col("payload"))
+    letters = computed_once(open_letters(records), raw=raw_member(unquoted, "original_payload"))
+    is_embedded = F.left("raw", F.lit(1)).isin("{", "[")
+    form = first_label([("TEXT", F.col("readable")), ("EMBEDDED", is_embedded)], UNREADABLE)
+    values = {name: F.col(name) for name in events.DEAD_LETTER_FIELDS}
+    values["original_payload"] = F.coalesce("original_payload", "raw")
+    fields = {name: F.when(form != UNREADABLE, value) for name, value in values.items()}
+    return letters.withColumns({"form": form, **fields}).drop("raw", "readable")
+
+
 def open_letters(records: DataFrame) -> DataFrame:
     """The dead-letter records with their envelope fields. ``readable`` ones can be replayed."""
     others = [name for name in events.DEAD_LETTER_FIELDS if name not in _REPLAYABLE]
@@ -227,34 +250,31 @@ def _salvaged(field: str, ending: str = r"""(?:["']|\s*[,}])""") -> Column:
 
 def _matched_payments(damaged: DataFrame, payments: DataFrame) -> DataFrame:
     """For each damaged text, the payment that its best clue singles out, and that ``method``."""
-    id_lead = 8
-
-    def clues(payment_id: Column, key: Column, account: Column, id_start: Column) -> Column:
-        lead = F.when(F.length(id_start) >= id_lead, F.substring(id_start, 1, id_lead))
-        by_method = {
-            "PAYMENT_ID": payment_id,
-            "IDEMPOTENCY_KEY": key,
-            "ID_PREFIX": F.concat(lead, account),
-        }
-        return F.posexplode(map_of(by_method)).alias("rank", "method", "clue")
-
     stump = _salvaged("payment_id", ending=r"\z")
-    asked = damaged.select(
-        "record_id",
-        or_empty(stump).alias("stump"),
-        clues(_salvaged("payment_id"), _salvaged("idempotency_key"), F.col("record_key"), stump),
-    ).dropna(subset="clue")
-    payment_id = F.col("payment_id")
-    offered = payments.select(
-        payment_id, clues(payment_id, F.col("idempotency_key"), F.col("account_id"), payment_id)
+    by_method = {
+        "PAYMENT_ID": F.array(_salvaged("payment_id")),
+        "IDEMPOTENCY_KEY": F.array(_salvaged("idempotency_key")),
+        "ID_PREFIX": F.array(stump, "record_key"),
+    }
+    clues = F.posexplode(map_of(by_method)).alias("rank", "method", "clue")
+    asked = damaged.select("record_id", clues).where(F.col("clue")[0].isNotNull())
+
+    # A payment offers its id cut to each length that a stump of its account has.
+    lengths = damaged.where(stump.isNotNull()).groupBy(F.col("record_key").alias("account_id"))
+    lengths = lengths.agg(F.collect_set(F.length(stump)).alias("lengths"))
+    cut = F.transform("lengths", lambda length: F.array(F.left("payment_id", length), "account_id"))
+    prefixes = lookup(payments.select("payment_id", "account_id"), lengths, ["account_id"], "inner")
+    whole = {"PAYMENT_ID": F.array("payment_id"), "IDEMPOTENCY_KEY": F.array("idempotency_key")}
+    offered = payments.select("payment_id", F.explode(map_of(whole)).alias("method", "clue")).union(
+        prefixes.select("payment_id", F.lit("ID_PREFIX"), F.explode(cut))
     )
     # A clue that fits several payments is dropped before the join, so nothing multiplies.
-    clue = ["rank", "method", "clue"]
+    clue = ["method", "clue"]
     unambiguous = (
         offered.join(asked.select(*clue).distinct(), clue, "left_semi")
         .groupBy(*clue)
-        .agg(F.min(payment_id).alias("payment_id"), F.count("*").alias("fits"))
+        .agg(F.min("payment_id").alias("payment_id"), F.count("*").alias("fits"))
         .where(F.col("fits") == 1)
     )
-    fitting = lookup(asked, unambiguous, clue, "inner").where(F.startswith(payment_id, "stump"))
-    return first_per_key(fitting, ["record_id"], "rank").select("record_id", "method", payment_id)
+    fitting = lookup(asked, unambiguous, clue, "inner")
+    return first_per_key(fitting, ["record_id"], "rank").select("record_id", "method", "payment_id")

@@ -1,61 +1,91 @@
-"""Writing records to a store outside Spark that may fail for a moment."""
+"""Writing events to a store outside the books that may fail for a moment.
+
+An attempt is one Spark job over all events that are still unwritten, so a bad spell costs a few
+waits in all, and every attempt connects anew.
+"""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from tallyrail.model import MAX_ATTEMPTS
+from tallyrail.sources.scratch import held
+
+FAILURES = "record_id bigint, error string"
+
+# Writes rows on the numbered attempt, and returns as ``FAILURES`` those that it could not write.
+Sink = Callable[[DataFrame, int], DataFrame]
 
-# Opens a connection inside a task and yields the function that writes one row, given as a dict.
-Connect = Callable[[], AbstractContextManager[Callable[[dict], None]]]
+# Opens a connection in a task. It yields a function that writes a batch, and that returns the
+# errors of any rows that were refused, by record id.
+Connect = Callable[[], AbstractContextManager[Callable[[pa.RecordBatch], Mapping[int, str]]]]
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a write is tried. The wait after attempt n is n squared times ``first_wait``.
 
-    An error of a ``permanent`` type is not tried again.
+    An error that matches the regular expression ``permanent`` is not tried again.
     """
 
     attempts: int = MAX_ATTEMPTS
     first_wait: timedelta = timedelta(milliseconds=100)
-    permanent: tuple[type[Exception], ...] = (ValueError,)
+    permanent: str | None = None
+
+
+def deliver(rows: DataFrame, sink: Sink, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Write rows with distinct ``record_id``, and add their ``attempts`` and last ``error``."""
+    is_retried = F.col("error").isNotNull()
+    if policy.permanent:
+        is_retried &= ~F.col("error").rlike(policy.permanent)
+    pending, finished = held(rows), []
+    for attempt in range(1, policy.attempts + 1):
+        tried = pending.join(held(sink(pending, attempt)), "record_id", "left")
+        tried = held(tried.withColumn("attempts", F.lit(attempt)))
+        pending = tried.where(is_retried).select(*rows.columns)
+        if attempt == policy.attempts or pending.isEmpty():
+            break
+        finished.append(tried.where(~is_retried))
+        time.sleep(policy.first_wait.total_seconds() * attempt**2)
+    return reduce(DataFrame.unionByName, finished, tried)
+
 
+def table_sink(data_format: str, **options: str) -> Sink:
+    """Appends through one of Spark's own writers. If that fails, all rows of the attempt have."""
 
-def deliver(rows: DataFrame, connect: Connect, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Write every row from the executors, and add its ``attempts`` and last ``error``, if any.
+    def write(rows: DataFrame, attempt: int) -> DataFrame:
+        try:
+            rows.write.format(data_format).options(**options).mode("append").save()
+        except Exception as error:
+            summary = f"{type(error).__name__}: {error}".partition("\n")[0]
+            return rows.select("record_id", F.lit(summary).alias("error"))
+        return rows.select("record_id", F.lit("").alias("error")).limit(0)
 
-    The rows of a batch that failed wait together, so a bad spell costs a task a few waits and not
-    one per row. Spark may run a task twice; the write has to be idempotent.
+    return write
+
+
+def connection_sink(connect: Connect) -> Sink:
+    """Writes Arrow batches through a client. Spark may run a task twice, so it must be idempotent.
+
+    Each batch has a connection of its own, and fails as a whole if that breaks.
     """
-    attempts, permanent = policy.attempts, policy.permanent
-    first_wait = policy.first_wait.total_seconds()
-
-    def deliver_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with connect() as write:
-            for batch in batches:
-                pending = dict(enumerate(batch.to_pylist()))
-                tries, errors = [0] * len(pending), [None] * len(pending)
-                for attempt in range(1, attempts + 1):
-                    for place, row in list(pending.items()):
-                        tries[place], errors[place] = attempt, None
-                        try:
-                            write(row)
-                        except Exception as error:
-                            errors[place] = f"{type(error).__name__}: {error}"
-                            if not isinstance(error, permanent):
-                                continue
-                        del pending[place]
-                    if pending and attempt < attempts:
-                        time.sleep(first_wait * attempt**2)
-                counted = batch.append_column("attempts", pa.array(tries, pa.int32()))
-                yield counted.append_column("error", pa.array(errors, pa.string()))
-
-    outcome = [StructField("attempts", IntegerType()), StructField("error", StringType())]
-    return rows.mapInArrow(deliver_partition, StructType([*rows.schema, *outcome]))
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            try:
+                with connect() as write:
+                    errors = dict(write(batch))
+            except Exception as error:
+                summary = f"{type(error).__name__}: {error}"
+                errors = dict.fromkeys(batch["record_id"].to_pylist(), summary)
+            columns = [pa.array(errors.keys(), pa.int64()), pa.array(errors.values(), pa.string())]
+            yield pa.record_batch(columns, ["record_id", "error"])
+
+    return lambda rows, attempt: rows.mapInArrow(write_partition, FAILURES)

@@ -23,10 +23,10 @@ from tallyrail.operators.normalize import (
     raw_map,
     without_entries,
 )
-from tallyrail.operators.validate import Rule, standard_rules, validate
+from tallyrail.operators.validate import Rule, enforce_limits, standard_rules, validate
 from tallyrail.plans.groups import Groups
 from tallyrail.plans.hot_keys import find_hot_keys
-from tallyrail.plans.ranks import joined_pages, pages
+from tallyrail.plans.ranks import PAGE_SIZE, joined_pages, pages
 
 ACCEPTED = "ACCEPTED"
 DEDUPLICATED = "DEDUPLICATED"
@@ -40,6 +40,7 @@ class IntakePolicy:
     ``rules`` builds the validation rules; ``list`` turns validation off. With ``metadata_wins``, a
     metadata entry replaces the column of the same name. ``dropped_entries`` are used to validate a
     payment but are neither stored nor published. ``precedence`` orders the contenders for a key.
+    ``limits`` are rows for ``enforce_limits``; jobs take the store's ``amount_limits`` by default.
     """
 
     normalizers: Registry = field(default_factory=lambda: NORMALIZERS)
@@ -48,6 +49,7 @@ class IntakePolicy:
     metadata_wins: bool = True
     dropped_entries: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ("submitted_at", "seq")
+    limits: DataFrame | None = None
 
     def by_arrival(self) -> Self:
         """This policy with keys going to the first submission to arrive, whatever its time."""
@@ -72,7 +74,8 @@ def screen(
     normalized = normalize(marked, policy.normalizers, policy.metadata_wins).withColumn(
         "normalized", F.col("reason").isNull()
     )
-    keyed = assign_keys(validate(normalized, accounts, policy.rules())).drop("derived")
+    validated = enforce_limits(validate(normalized, accounts, policy.rules()), policy.limits)
+    keyed = assign_keys(validated).drop("derived")
     is_as_sent = F.col("reason").isNull() & (F.col("sent") == fields)
     return keyed.withColumns(
         {
@@ -163,8 +166,17 @@ def refused_submissions(decided: DataFrame) -> DataFrame:
     return _as_sent(refused).withColumnRenamed("outcome", "reason")
 
 
+def call_pages(acknowledgements: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The payment ids of each batch call in order of arrival, in pages."""
+    answered = acknowledgements.dropna(subset=["call_id", "payment_id"])
+    return pages(answered, ["call_id"], "seq", "payment_id", page_size)
+
+
 def call_summaries(acknowledgements: DataFrame) -> DataFrame:
-    """Answer each batch call with its counts and its payment ids in order of arrival."""
+    """Answer each batch call with its counts and its payment ids in order of arrival.
+
+    All ids of a call have to fit in one row. Use ``call_pages`` where they may not.
+    """
     in_calls = acknowledgements.where(F.col("call_id").isNotNull())
     outcome = F.col("outcome")
     counts = in_calls.groupBy("call_id").agg(
@@ -172,9 +184,7 @@ def call_summaries(acknowledgements: DataFrame) -> DataFrame:
         F.count_if(outcome == DEDUPLICATED).alias("deduplicated"),
         F.count_if(~outcome.isin(ACCEPTED, DEDUPLICATED)).alias("rejected"),
     )
-    answered = in_calls.where(F.col("payment_id").isNotNull())
-    paged = pages(answered, ["call_id"], "seq", "payment_id")
-    ids = joined_pages(paged, ["call_id"], "payment_ids")
+    ids = joined_pages(call_pages(in_calls), ["call_id"], "payment_ids")
     return counts.join(ids, "call_id", "left").withColumn("payment_ids", or_empty("payment_ids"))
 
 

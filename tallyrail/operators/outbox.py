@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.columns import ceil_div, first_label
 from tallyrail.functions.times import HOUR, floor_time, instant, micros, micros_between
 from tallyrail.model import Topic
-from tallyrail.plans.groups import Groups, first_per_key
+from tallyrail.plans.groups import Groups, first_per_key, lookup
 from tallyrail.plans.ranks import percentile, ranked
 from tallyrail.plans.scans import position, running_min
 from tallyrail.sources.scratch import held
@@ -29,12 +29,26 @@ def oldest_pending(outbox: DataFrame, count: int = RELAY_BATCH_SIZE) -> DataFram
 
 
 def messages(outbox_rows: DataFrame) -> DataFrame:
-    """Outbox rows as messages for their topics."""
+    """Outbox rows as messages for their topics. They keep their ids, and so their order."""
     return outbox_rows.selectExpr(
-        "topic", "partition_key AS record_key", "payload", "outbox_id AS origin_id"
+        "topic",
+        "outbox_id AS record_id",
+        "partition_key AS record_key",
+        "payload",
+        "outbox_id AS origin_id",
     )
 
 
+def lost_events(outbox: DataFrame, records: DataFrame) -> DataFrame:
+    """The received events that are stamped as published, but whose payload no record has."""
+    is_received = F.col("topic") == Topic.RECEIVED
+    stamped = outbox.where(is_received & F.col("published_at").isNotNull())
+    arrived = _with_digest(records.where(is_received)).select("digest").distinct()
+    sent = _with_digest(stamped).select("outbox_id", "digest")
+    lost = held(lookup(sent, arrived, ["digest"], "left_anti").select("outbox_id"))
+    return stamped.join(lost, "outbox_id", "left_semi")
+
+
 def without_event(payments: DataFrame, outbox: DataFrame) -> DataFrame:
     """The payments for which the outbox has no received event.
 

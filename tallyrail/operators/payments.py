@@ -165,8 +165,10 @@ def _answer(asked: DataFrame, payments: DataFrame) -> DataFrame:
     Idempotency keys are turned into payment ids first, so whole payments are joined only once.
     """
     first_id = F.min(F.struct("created_at", "payment_id"))["payment_id"].alias("payment_id")
-    ids_by_key = payments.groupBy(F.col(KEY).alias("key")).agg(first_id)
     is_id = F.col("key_kind") == BY_PAYMENT_ID
+    keys = held(asked.where(~is_id).select(F.col("key").alias(KEY)).distinct())
+    holders = payments.join(keys, KEY, "left_semi")
+    ids_by_key = holders.groupBy(F.col(KEY).alias("key")).agg(first_id)
     by_id = asked.where(is_id).withColumn("payment_id", F.col("key"))
     resolved = held(by_id.unionByName(lookup(asked.where(~is_id), ids_by_key, ["key"])))
     wanted = payments.join(resolved.select("payment_id").distinct(), "payment_id", "left_semi")

@@ -44,7 +44,7 @@ def advance_batches(batches: DataFrame, outbox: DataFrame, confirmations: DataFr
             (BatchStatus.PAYOUT_SENT, is_out),
         ]
     )
-    return _with_confirmation(batches.join(sent, "batch_id", "left"), confirmations).select(
+    return with_confirmation(batches.join(sent, "batch_id", "left"), confirmations).select(
         "batch_id",
         *BATCH_KEY,
         status.alias("old_status"),
@@ -232,7 +232,7 @@ def aging(batches: DataFrame, confirmations: DataFrame, as_of: datetime) -> Data
         (F.col("created_at") <= now) & (F.col("status") != BatchStatus.RECONCILED)
     )
     return (
-        _with_confirmation(unreconciled, confirmations.where(F.col("confirmed_at") <= now))
+        with_confirmation(unreconciled, confirmations.where(F.col("confirmed_at") <= now))
         .where(F.col("confirmed_at").isNull())
         .groupBy("currency", "status", spans_between("created_at", now, WEEK).alias("age_weeks"))
         .agg(
@@ -275,7 +275,7 @@ def clearing_position(
     )
 
 
-def _with_confirmation(batches: DataFrame, confirmations: DataFrame) -> DataFrame:
+def with_confirmation(batches: DataFrame, confirmations: DataFrame) -> DataFrame:
     """Add ``confirmed_at``: when the bank first reported the batch's currency and total."""
     exact_match = ["batch_id", "currency", "total_minor"]
     earliest = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.columns import computed_once, first_label
 from tallyrail.functions.text import entry, is_blank, stripped
 from tallyrail.model import INSTRUMENT_ENTRIES
+from tallyrail.plans.groups import look_up_reference
 
 # A rule is a reason and the condition under which a submission is refused for it.
 Rule = tuple[str, Column]
@@ -17,6 +18,7 @@ ACTIVE_STATUSES = ("1", "true", "active", "enabled")
 INACTIVE_STATUSES = ("0", "false", "inactive", "disabled")
 
 CURRENCY_LENGTH = 3
+AMOUNT_OVER_LIMIT = "AMOUNT_OVER_LIMIT"
 
 
 def field_rules() -> list[Rule]:
@@ -53,11 +55,31 @@ def validate(
 ) -> DataFrame:
     """Give each submission that has no ``reason`` yet that of the first rule it breaks.
 
-    Rules see the normalized columns and ``account_status``, stripped and in lower case. Spark
-    broadcasts the accounts while they are few, and splits a busy account's share of the join
-    when they are not.
+    Rules see the normalized columns and ``account_status``, stripped and in lower case.
     """
     statuses = accounts.select("account_id", F.lower(stripped("status")).alias("account_status"))
     broken = first_label(standard_rules() if rules is None else rules)
-    joined = normalized.join(statuses, "account_id", "left")
+    joined = look_up_reference(normalized, statuses, ["account_id"])
     return computed_once(joined, reason=F.coalesce("reason", broken)).drop("account_status")
+
+
+def enforce_limits(validated: DataFrame, limits: DataFrame | None) -> DataFrame:
+    """Give each valid submission its ``limit_minor``, and refuse it if its amount is above that.
+
+    ``limits`` has ``account_id``, ``currency`` and ``limit_minor``, where null stands for any. An
+    account's own limit for a currency comes first, then the currency's, then the default. Of
+    several rows for the same case the lowest counts, and without any there is no limit.
+    """
+    if limits is None:
+        return validated.withColumn("limit_minor", F.lit(None).cast("bigint"))
+    lowest = F.min("limit_minor")
+    general = limits.where(F.col("account_id").isNull())
+    default = general.where(F.col("currency").isNull()).select(lowest).scalar()
+    own = limits.groupBy("account_id", "currency").agg(lowest.alias("own_limit"))
+    by_currency = general.groupBy("currency").agg(lowest.alias("currency_limit"))
+    joined = look_up_reference(validated, own, ["account_id", "currency"])
+    joined = look_up_reference(joined, by_currency, ["currency"])
+    limit = F.when(F.col("reason").isNull(), F.coalesce("own_limit", "currency_limit", default))
+    over = F.when(F.col("amount_minor") > F.col("limit_minor"), AMOUNT_OVER_LIMIT)
+    limited = joined.withColumn("limit_minor", limit).drop("own_limit", "currency_limit")
+    return limited.withColumn("reason", F.coalesce("reason", over))

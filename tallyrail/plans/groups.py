@@ -19,13 +19,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrail.plans.hot_keys import HotKeys, find_hot_keys, hot_rows, shuffle_partitions
+from tallyrail.plans.hot_keys import (
+    HotKeys,
+    estimated_bytes,
+    find_hot_keys,
+    hot_rows,
+    shuffle_partitions,
+)
 from tallyrail.plans.scans import Scan
 from tallyrail.sources.scratch import checkpointed, held
 
 _SLICE = "_slice"
 _SLICES_OF_THE_LEAST_HOT_KEY = 4
 _MOST_SLICES_PER_PARTITION = 2
+_BROADCAST_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -143,6 +150,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Groups.of(rows, keys).join(table, how).rows()
 
 
+def look_up_reference(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` in reference data, which is broadcast if its files are small enough."""
+    if estimated_bytes(table) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return lookup(rows, table, keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key.
 

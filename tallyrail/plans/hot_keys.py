@@ -70,7 +70,7 @@ def find_hot_keys(
     ``prepare`` computes the key columns row by row, and is applied to the sample only.
     """
     spark = rows.sparkSession
-    if not for_memory and _estimated_bytes(rows) < hot_rows(spark) * _FEW_BYTES_PER_ROW:
+    if not for_memory and estimated_bytes(rows) < hot_rows(spark) * _FEW_BYTES_PER_ROW:
         return HotKeys(tuple(keys), (), 0)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows(spark))
     sample = prepare(rows.sample(fraction, seed=0)).select(F.xxhash64(*keys).alias("key_hash"))
@@ -83,6 +83,6 @@ def find_hot_keys(
     return HotKeys(tuple(keys), tuple(sampled), int(sum(sampled.values()) / fraction))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate from file sizes. It spares small inputs, such as micro-batches, a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

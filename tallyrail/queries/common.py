@@ -26,7 +26,7 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rehearsal:
-    """A fork of a store with topics and stream positions of its own, all in scratch space."""
+    """Tables, topics and stream positions in scratch space, which start from another store."""
 
     source: Store
     store: Store
@@ -36,8 +36,8 @@ class Rehearsal:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, as_of: datetime = MONTH_END) -> Self:
-        """Fork the store in ``data_dir``. Streams stamp what they write with ``as_of``."""
+        """Start from the store in ``data_dir``. Streams stamp what they write with ``as_of``."""
         source, scratch = Store.existing(spark, data_dir), Scratch(spark)
-        store = source.fork(scratch.new_path())
+        store = Store(spark, scratch.new_path(), base=source)
         runner = Runner(store, scratch.new_path(), as_of=as_of)
         return cls(source, store, Topics(spark, scratch.new_path()), runner, scratch)

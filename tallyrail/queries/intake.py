@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions.text import entry
 from tallyrail.jobs import intake as jobs
 from tallyrail.operators import idempotency, intake, normalize, validate
+from tallyrail.plans.ranks import PAGE_SIZE
 from tallyrail.queries import fragments
 from tallyrail.queries.common import Rehearsal, read
 from tallyrail.sources.scratch import held
@@ -14,6 +15,7 @@ from tallyrail.sources.store import Store
 from tallyrail.sources.tables import (
     ACCOUNTS,
     ACKNOWLEDGEMENTS,
+    AMOUNT_LIMITS,
     CLAIM_ANSWERS,
     OUTBOX,
     PAYMENTS,
@@ -27,6 +29,14 @@ ALL_RAILS: normalize.Registry = {
     ("WALLET", 1): normalize.reads(external_txn_id="wallet_ref"),
 }
 
+# An account, a currency and their limit in minor units. None stands for any.
+Limit = tuple[str | None, str | None, int]
+SAMPLE_LIMITS = (
+    ("ac_7c41e09b52d6", "INR", 5_000_000),
+    (None, "INR", 1_000_000),
+    (None, None, 500_000),
+)
+
 
 def flatten_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's raw map, the form that normalizers read, as one row per entry."""
@@ -197,8 +207,12 @@ def submit_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.added(ACKNOWLEDGEMENTS).drop("call_id")
 
 
-def _decided(precedence: str) -> str:
+def _decided(precedence: str, limit: str = "NULL") -> str:
     return f"""{_VALIDATED},
+limited AS (
+    SELECT * REPLACE (
+        coalesce(reason, if(amount_minor > limit_minor, 'AMOUNT_OVER_LIMIT', NULL)) AS reason)
+    FROM (SELECT *, if(reason IS NULL, {limit}, NULL)::BIGINT AS limit_minor FROM validated)),
 holders AS (
     SELECT * FROM (
         SELECT idempotency_key, created_at AS held_since, payment_id AS booked_payment_id
@@ -206,7 +220,7 @@ holders AS (
         QUALIFY row_number()
             OVER (PARTITION BY idempotency_key ORDER BY created_at, payment_id) = 1)
     UNION ALL BY NAME
-    SELECT idempotency_key, submitted_at AS held_since, seq AS holder_seq FROM validated
+    SELECT idempotency_key, submitted_at AS held_since, seq AS holder_seq FROM limited
     WHERE reason IS NULL AND idempotency_key NOT IN (SELECT idempotency_key FROM payments)
     QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY {precedence}) = 1),
 decided AS (
@@ -216,16 +230,17 @@ decided AS (
             ELSE 'KEY_CONFLICT' END AS outcome,
         CASE WHEN outcome <> 'KEY_CONFLICT' THEN coalesce(booked_payment_id,
             {fragments.uuid("payment", "idempotency_key", "holder_seq")}) END AS payment_id
-    FROM validated JOIN holders USING (idempotency_key) WHERE reason IS NULL
+    FROM limited JOIN holders USING (idempotency_key) WHERE reason IS NULL
     UNION ALL BY NAME
     SELECT seq, submitted_at, call_id, source, 'validate' AS stage, reason AS outcome
-    FROM validated WHERE reason IS NOT NULL
+    FROM limited WHERE reason IS NOT NULL
     UNION ALL BY NAME
     SELECT seq, submitted_at, call_id, source, 'normalize' AS stage, reason AS outcome
     FROM normalized WHERE reason IS NOT NULL)"""
 
 
 DECIDED = _decided("submitted_at, seq")
+DECIDED_BY_ARRIVAL = _decided("seq")
 
 SUBMIT_PAYMENTS_SQL = f"""
 WITH {DECIDED}
@@ -245,11 +260,36 @@ def stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_INTAKE_SQL = f"""
-WITH {_decided("seq")}
+WITH {DECIDED_BY_ARRIVAL}
 SELECT seq, outcome, idempotency_key, holder_seq, booked_payment_id FROM decided
 """
 
 
+def enforce_amount_limits(
+    spark: SparkSession, data_dir: str, *, limits: Sequence[Limit] = SAMPLE_LIMITS
+) -> DataFrame:
+    """Run intake with amount limits, and return each valid submission's limit and outcome."""
+    store = Rehearsal.of(spark, data_dir).store
+    policy = intake.IntakePolicy(limits=held(AMOUNT_LIMITS.of_rows(spark, limits)))
+    jobs.submit_payments(store, store.read(SUBMISSIONS), policy)
+    screened = intake.screen(store.read(SUBMISSIONS), store.read(ACCOUNTS), policy)
+    return (
+        screened.where(f"reason IS NULL OR reason = '{validate.AMOUNT_OVER_LIMIT}'")
+        .select("seq", "account_id", "currency", "amount_minor", "limit_minor")
+        .join(store.added(ACKNOWLEDGEMENTS).select("seq", "outcome"), "seq")
+    )
+
+
+_SAMPLE_LIMIT = """CASE WHEN currency <> 'INR' THEN 500000
+    WHEN account_id = 'ac_7c41e09b52d6' THEN 5000000 ELSE 1000000 END"""
+
+ENFORCE_AMOUNT_LIMITS_SQL = f"""
+WITH {_decided("submitted_at, seq", _SAMPLE_LIMIT)}
+SELECT seq, l.account_id, l.currency, l.amount_minor, l.limit_minor, outcome
+FROM limited l JOIN decided USING (seq) WHERE l.limit_minor IS NOT NULL
+"""
+
+
 def book_with_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole intake and return each stored payment with its one stored outbox row."""
     store = Rehearsal.of(spark, data_dir).store
@@ -277,6 +317,25 @@ FROM decided WHERE call_id IS NOT NULL GROUP BY call_id
 """
 
 
+def batch_call_pages(
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The payment ids of each batch call, in rows of bounded size."""
+    decided = _decide(Store.existing(spark, data_dir)).dropna(subset="call_id")
+    paged = intake.call_pages(held(decided.select("call_id", "seq", "payment_id")), page_size)
+    return paged.selectExpr("call_id", "page", "array_join(items, ',') AS payment_ids")
+
+
+BATCH_CALL_PAGES_SQL = f"""
+WITH {DECIDED}
+SELECT call_id, page, string_agg(payment_id, ',' ORDER BY seq) AS payment_ids
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY call_id ORDER BY seq) + 9999) // 10000 AS page
+    FROM decided WHERE call_id IS NOT NULL AND payment_id IS NOT NULL)
+GROUP BY call_id, page
+"""
+
+
 def intake_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission, validation-failure and deduplication rates per hour and rail."""
     return intake.hourly_metrics(_decide(Store.existing(spark, data_dir)))

@@ -59,7 +59,8 @@ def drain_outbox(spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_
 def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the outbox as a stream, and return the rows as the topics hold them."""
     rehearsal = Rehearsal.of(spark, data_dir)
-    streams.stream_relay(rehearsal.runner, rehearsal.topics).awaitTermination()
+    queued = rehearsal.source.stream(OUTBOX)
+    streams.stream_relay(rehearsal.runner, rehearsal.topics, queued).awaitTermination()
     return outbox.published_order(rehearsal.topics.read()).drop("published_at")
 
 

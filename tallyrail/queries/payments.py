@@ -11,7 +11,15 @@ from tallyrail.queries import fragments
 from tallyrail.queries.common import Rehearsal, read
 from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import PAYMENTS, STATUS_ANSWERS, STATUS_REQUESTS, TOPIC_RECORDS
+from tallyrail.sources.tables import (
+    BANK_CONFIRMATIONS,
+    PAYMENT_JOURNEYS,
+    PAYMENTS,
+    REDACTED_PAYMENTS,
+    STATUS_ANSWERS,
+    STATUS_REQUESTS,
+    TOPIC_RECORDS,
+)
 
 _BY_KEY = """(
     SELECT * FROM payments
@@ -143,8 +151,9 @@ def export_redacted_payments(
     """Export the payments by day without card numbers and UPI ids, and read the copy back."""
     target = Scratch(spark).new_path()
     jobs.export_redacted(read(spark, data_dir, PAYMENTS), target, entry_names)
+    exported = spark.read.schema(REDACTED_PAYMENTS.schema).parquet(target)
     kept = F.array_join(F.sort_array(F.map_keys("metadata")), ",").alias("kept_names")
-    return jobs.read_export(spark, target).select(
+    return exported.select(
         "payment_id", "day", "account_id", "amount_minor", "currency", "state", kept, "dropped"
     )
 
@@ -157,3 +166,38 @@ FROM (
     SELECT *, [name FOR name IN map_keys(metadata) IF name NOT IN ('card_number', 'upi_id')] AS kept
     FROM payments)
 """
+
+
+def payment_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return when each payment passed each stage, from booking to the bank."""
+    store = Rehearsal.of(spark, data_dir).store
+    jobs.trace_payments(store, store.read(TOPIC_RECORDS), store.read(BANK_CONFIRMATIONS))
+    return store.read(PAYMENT_JOURNEYS)
+
+
+PAYMENT_JOURNEYS_SQL = f"""
+WITH {fragments.SCREENED},
+batched AS (
+    SELECT payment_id, batch_id, b.currency, total_minor
+    FROM payments p JOIN settlement_batches b USING (account_id, currency)
+    WHERE state IN ('SETTLED', 'RECONCILED')
+        AND p.created_at >= window_start AND p.created_at < window_end
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY window_start, batch_id) = 1),
+first_legs AS (
+    SELECT payment_id, direction, min(created_at) AS created_at FROM ledger_entries
+    WHERE direction IN ('DEBIT', 'CREDIT') GROUP BY ALL)
+SELECT *, epoch_us(confirmed_at) - epoch_us(booked_at) AS total_micros FROM (
+    SELECT payment_id, state, created_at AS booked_at,
+        (SELECT min(published_at) FROM outbox
+         WHERE topic = 'payments.received' AND aggregate_id = p.payment_id) AS published_at,
+        (SELECT min(appended_at) FROM valid_events e WHERE e.payment_id = p.payment_id)
+            AS delivered_at,
+        (SELECT if(count(*) = 2, max(l.created_at), NULL) FROM first_legs l
+         WHERE l.payment_id = p.payment_id) AS posted_at,
+        batch_id,
+        (SELECT min(o.published_at) FROM outbox o
+         WHERE topic = 'payouts.requested' AND aggregate_id = b.batch_id) AS payout_sent_at,
+        (SELECT min(confirmed_at) FROM bank_confirmations c WHERE c.batch_id = b.batch_id
+            AND c.currency = b.currency AND c.amount_minor = b.total_minor) AS confirmed_at
+    FROM payments p LEFT JOIN batched b USING (payment_id))
+"""

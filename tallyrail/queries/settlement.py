@@ -9,23 +9,27 @@ from tallyrail.functions.columns import first_label
 from tallyrail.functions.times import DAY, utc
 from tallyrail.jobs import end_to_end
 from tallyrail.jobs import settlement as jobs
-from tallyrail.model import State
+from tallyrail.model import State, Topic
 from tallyrail.operators import events, settlement
 from tallyrail.operators.settlement import BATCH_KEY, Schedule
+from tallyrail.plans.groups import lookup
 from tallyrail.queries import fragments
-from tallyrail.queries.common import SETTLEMENT_TIME, Rehearsal, read
-from tallyrail.queries.intake import DECIDED
+from tallyrail.queries.common import MONTH_END, SETTLEMENT_TIME, Rehearsal, read
+from tallyrail.queries.intake import DECIDED, DECIDED_BY_ARRIVAL
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import (
+    LEDGER_ENTRIES,
     OUTBOX,
     PAYMENTS,
     REFUSED_GROUPS,
     SETTLEMENT_BATCHES,
     STATE_TRANSITIONS,
     SUBMISSIONS,
+    TOPIC_RECORDS,
 )
+from tallyrail.streaming import end_to_end as all_streams
 from tallyrail.streaming import settlement as streams
-from tallyrail.streaming.runner import await_all
+from tallyrail.streaming.runner import Runner
 
 # Days that end at midnight India Standard Time.
 BUSINESS_DAYS = Schedule(size=DAY, offset=timedelta(hours=18, minutes=30))
@@ -76,6 +80,119 @@ WHERE total_minor IS NOT NULL
 """
 
 
+def stream_intake_to_payout(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = utc("2025-03-08")
+) -> DataFrame:
+    """Stream the submissions through every stage, carrying late ones forward, up to the payouts.
+
+    The run keeps books of its own: earlier payments only hold their idempotency keys.
+    """
+    rehearsal = Rehearsal.of(spark, data_dir)
+    earlier, books = rehearsal.source, Store(spark, rehearsal.scratch.new_path())
+    all_streams.stream_intake_to_payout(
+        Runner(books, rehearsal.runner.progress, as_of=as_of),
+        rehearsal.topics,
+        earlier.stream(SUBMISSIONS),
+        earlier_books=earlier,
+        feed_ends_at=as_of,
+    )
+    return carried_batches(books)
+
+
+def carried_batches(books: Store) -> DataFrame:
+    """The stored batches, each with its payout and the number of payments carried into it."""
+    batches = books.read(SETTLEMENT_BATCHES)
+    moved = books.read(STATE_TRANSITIONS).where(F.col("to_state") == State.SETTLED)
+    starts = batches.select("batch_id", "window_start")
+    members = lookup(moved.select("payment_id", "batch_id"), starts, ["batch_id"])
+    carried = (
+        members.join(books.read(PAYMENTS), "payment_id")
+        .groupBy("batch_id")
+        .agg(F.count_if(F.col("created_at") < F.col("window_start")).alias("carried_count"))
+    )
+    payout_id = events.payout_id().alias("payout_id")
+    return batches.join(carried, "batch_id").select(
+        *BATCH_KEY, "total_minor", "txn_count", "carried_count", "batch_id", payout_id
+    )
+
+
+STREAM_INTAKE_TO_PAYOUT_SQL = f"""
+WITH {DECIDED_BY_ARRIVAL},
+windowed AS (
+    SELECT *, date_trunc('hour', greatest(
+        submitted_at, max(submitted_at) OVER (ORDER BY seq) - INTERVAL 5 MINUTES)) AS window_start
+    FROM decided WHERE outcome = 'ACCEPTED')
+SELECT *, {_BATCH_ID} AS batch_id, {fragments.uuid("payout", "batch_id")} AS payout_id
+FROM (
+    SELECT account_id, currency, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+        {fragments.TOTALS}, count(*) FILTER (submitted_at < window_start) AS carried_count
+    FROM windowed GROUP BY account_id, currency, window_start)
+WHERE total_minor IS NOT NULL
+    AND window_end + INTERVAL 5 MINUTES <= TIMESTAMPTZ '2025-03-08 00:00:00Z'
+"""
+
+
+def recover_backlog(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_END
+) -> DataFrame:
+    """Bring the books up to date after an outage, and return what that did for each payment."""
+    rehearsal = Rehearsal.of(spark, data_dir)
+    store, topics = rehearsal.store, rehearsal.topics
+    end_to_end.recover_backlog(store, topics, store.read(TOPIC_RECORDS), as_of)
+
+    appended = topics.read(Topic.RECEIVED).selectExpr("origin_id AS outbox_id")
+    sent = store.read(OUTBOX).join(appended, "outbox_id").selectExpr("aggregate_id AS payment_id")
+    batches = store.added(SETTLEMENT_BATCHES).selectExpr(
+        "batch_id", "window_start", "total_minor AS batch_total_minor"
+    )
+    members = store.added(STATE_TRANSITIONS).select("payment_id", "batch_id").dropna()
+    report = store.read(PAYMENTS).select("payment_id", "state")
+    for name, rows in (("events_sent", sent), ("legs_added", store.added(LEDGER_ENTRIES))):
+        counts = rows.groupBy("payment_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "payment_id", "left").fillna(0, name)
+    settled = lookup(members, batches, ["batch_id"]).drop("batch_id")
+    return report.join(settled, "payment_id", "left")
+
+
+RECOVER_BACKLOG_SQL = f"""
+WITH delivered AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'payments.received'),
+queued AS (SELECT * FROM outbox WHERE topic = 'payments.received'),
+appended AS (
+    SELECT 1 AS stage, outbox_id AS place, aggregate_id AS payment_id, payload FROM queued q
+    WHERE published_at IS NULL OR NOT EXISTS (FROM delivered d WHERE d.payload = q.payload)
+    UNION ALL
+    SELECT 2, 0, payment_id, to_json(struct_pack(payment_id, account_id, currency, amount_minor))
+        ::VARCHAR
+    FROM payments WHERE payment_id NOT IN (SELECT aggregate_id FROM queued)),
+whole_topic AS (
+    SELECT row_number() OVER (ORDER BY stage, place) AS record_id, 'payments.received' AS topic,
+        payload, NULL::TIMESTAMPTZ AS appended_at
+    FROM (SELECT 0 AS stage, record_id AS place, payload FROM delivered
+          UNION ALL BY NAME FROM appended)),
+{fragments.SCREENED.replace("FROM topic_records", "FROM whole_topic")},
+posted AS (SELECT DISTINCT payment_id FROM valid_events WHERE amount_minor > 0),
+legs AS (
+    FROM (SELECT payment_id, unnest(['DEBIT', 'CREDIT']) AS direction FROM posted)
+    ANTI JOIN ledger_entries USING (payment_id, direction)),
+recovered AS (
+    SELECT * REPLACE (
+        if(state = 'VALIDATED' AND payment_id IN (FROM posted), 'CAPTURED', state) AS state)
+    FROM payments),
+{_CAPTURED.replace("FROM payments", "FROM recovered")},
+settled AS (
+    SELECT payment_id, window_start,
+        TRY_CAST(sum(amount_minor) OVER (PARTITION BY {_GROUP}) AS BIGINT) AS batch_total_minor
+    FROM captured ANTI JOIN settlement_batches USING ({_GROUP})
+    WHERE window_end + INTERVAL 5 MINUTES <= TIMESTAMPTZ '2025-03-01 00:00:00Z'
+    QUALIFY batch_total_minor IS NOT NULL)
+SELECT payment_id, if(window_start IS NULL, state, 'SETTLED') AS state,
+    (SELECT count(*) FROM appended a WHERE a.payment_id = r.payment_id) AS events_sent,
+    (SELECT count(*) FROM legs l WHERE l.payment_id = r.payment_id) AS legs_added,
+    window_start, batch_total_minor
+FROM recovered r LEFT JOIN settled USING (payment_id)
+"""
+
+
 def aggregate_captured(
     spark: SparkSession, data_dir: str, *, period: tuple[datetime, datetime] = UNSETTLED_PERIOD
 ) -> DataFrame:
@@ -196,7 +313,8 @@ def settlement_events(
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle each hour as the stream of captures closes it, and return the new batches."""
     rehearsal = Rehearsal.of(spark, data_dir)
-    await_all(streams.stream_settlement(rehearsal.runner, rehearsal.source.stream(PAYMENTS)))
+    payments = rehearsal.source.stream(PAYMENTS)
+    streams.stream_settlement(rehearsal.runner, payments).awaitTermination()
     return rehearsal.store.added(SETTLEMENT_BATCHES).select(*_BATCH)
 
 
@@ -205,7 +323,7 @@ WITH {_CAPTURED},
 on_time AS (SELECT * FROM captured WHERE updated_at < window_end + INTERVAL 5 MINUTES)
 SELECT {_GROUP}, {fragments.TOTALS}, 'PENDING' AS status
 FROM on_time ANTI JOIN settlement_batches USING ({_GROUP})
-WHERE window_end + INTERVAL 5 MINUTES <= (SELECT max(created_at) FROM on_time)
+WHERE window_end + INTERVAL 5 MINUTES <= (SELECT max(least(created_at, updated_at)) FROM on_time)
 GROUP BY {_GROUP} HAVING TRY_CAST(sum(amount_minor) AS BIGINT) IS NOT NULL
 """
 

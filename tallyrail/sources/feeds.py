@@ -13,14 +13,12 @@ def read_feed(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 
 def stream_feed(
-    spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
+    spark: SparkSession, table: Table, path: str, files_move: bool = False
 ) -> DataFrame:
-    """The Parquet rows at the path as a stream, from the start, oldest files first.
+    """The Parquet rows at the path as a stream, from the start.
 
-    ``files_per_batch`` bounds the size of a micro-batch. Use it only where files were written in
-    the order of their rows, because jobs keep order within a micro-batch, not across them.
+    A micro-batch takes all files that have arrived, so their order among each other does not
+    matter. With ``files_move``, a file that has gone is passed over: its rows come in another.
     """
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("ignoreMissingFiles", files_move).parquet(path)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
-from py4j.java_gateway import is_instance_of
-from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-# A local disk checks for the target and renames in two steps, so threads have to take turns.
-_MOVING = threading.Lock()
 
-
-class ConcurrentWrite(RuntimeError):
-    """Another job wrote the same data first. Nothing was stored, so the work can be run again."""
+@cache
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
 
 
 @dataclass(frozen=True)
@@ -34,6 +32,11 @@ class Folder:
         """The names along the path."""
         return self.path.rstrip("/").split("/")
 
+    @property
+    def name(self) -> str:
+        """The last of those names."""
+        return self.parts[-1]
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self.hadoop()
@@ -46,24 +49,36 @@ class Folder:
         return [Folder(self.spark, each) for each in found]
 
     def move_to(self, target: Folder) -> None:
-        """Rename this folder in one step. Raises ``ConcurrentWrite`` if the target exists."""
+        """Rename this file or folder in one step. Nothing that exists is ever overwritten."""
         file_system, source = self.hadoop()
-        _, destination = target.hadoop()
+        destination = _path_class(self.spark.sparkContext)(target.path)
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
         file_system.mkdirs(destination.getParent())
-        gateway = self.spark.sparkContext._gateway
-        api = gateway.jvm.org.apache.hadoop.fs
-        context = api.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        try:
-            with _MOVING:
-                context.rename(source, destination, gateway.new_array(api.Options.Rename, 0))
-        except Py4JJavaError as error:
-            if is_instance_of(gateway, error.java_exception, api.FileAlreadyExistsException):
-                raise ConcurrentWrite(f"{target.path} was written by another job") from error
-            raise
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def write_lines(self, lines: Sequence[str]) -> None:
+        """Write a small text file, unless it exists."""
+        file_system, path = self.hadoop()
+        if not file_system.exists(path):
+            stream = file_system.create(path, False)
+            stream.write("\n".join(lines).encode())
+            stream.close()
+
+    def lines(self) -> list[str]:
+        """The lines of a small text file; none if it does not exist."""
+        file_system, path = self.hadoop()
+        if not file_system.exists(path):
+            return []
+        stream = file_system.open(path)
+        content = stream.readAllBytes()
+        stream.close()
+        return content.decode().splitlines()
 
     def hadoop(self):
         """The Hadoop file system and path objects of this folder."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = _path_class(self.spark.sparkContext)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.model import TOPIC_PARTITIONS
+from tallyrail.model import TOPICS
 
 # A record id is the offset followed by the partition, so ids rise within every partition.
 _MOST_PARTITIONS = 2**16
@@ -70,7 +70,7 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self._source(topic))
         return from_kafka(reader.load())
 
-    def publish(self, messages: DataFrame, at: Column, label: str, in_order: bool = True) -> None:
+    def publish(self, messages: DataFrame, at: Column, skip_sent: bool = False) -> None:
         """Send messages at least once. The broker stamps them, and consumers ignore repeats."""
         writer = to_kafka(messages).write.format("kafka").mode("append")
         writer.option("kafka.bootstrap.servers", self.servers).save()
@@ -78,7 +78,7 @@ class KafkaTopics:
     def _source(self, topic: str | None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": topic or ",".join(TOPIC_PARTITIONS),
+            "subscribe": topic or ",".join(TOPICS),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
         }

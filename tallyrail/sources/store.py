@@ -1,68 +1,58 @@
-"""Parquet tables that a job changes all at once or not at all.
+"""A folder of plain Parquet tables, several of which a job can change together::
 
-A store is a folder::
+    payments.parquet                   opening rows, which are only ever read
+    payments/utc_day=2025-02-10/       what jobs have written, by day ...
+    ledger_entries/run=intake-5f0c/    ... or by run
 
-    payments.parquet                                   opening rows of a table, if any
-    commits/0000000001/intake/payments.append/         what one run of one job wrote
-    commits/0000000001/intake/outbox.append/
-    commits/0000000002/settlement/payments.update/
+Reading a table is one Parquet scan. An update rewrites the files that hold the changed rows. The
+first one takes the opening rows along, and from then on the table's folder is the whole table.
 
-A job writes all its output to a hidden folder and then renames that into ``commits``. A stop
-therefore leaves nothing half done, and the job is simply run again. No stored file is ever changed
-or removed. Like a streaming checkpoint, a store needs a file system with an atomic rename.
+A job stages its output, renames it to ``_ready`` and moves the files into place. Whoever next uses
+the store finishes that after a stop. Superseded files are moved to ``_done`` and never deleted.
+One application at a time may write to a store, on a file system with an atomic rename.
 """
 
 from __future__ import annotations
 
-import math
 import threading
-import zlib
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrail.functions.times import utc_day
 from tallyrail.sources.feeds import read_feed, stream_feed
-from tallyrail.sources.folders import ConcurrentWrite, Folder, TemporaryFolder
-from tallyrail.sources.scratch import Scratch
-from tallyrail.sources.serials import numbered, starting_point
-from tallyrail.sources.tables import Table
+from tallyrail.sources.folders import Folder, TemporaryFolder
+from tallyrail.sources.scratch import Scratch, held
+from tallyrail.sources.tables import OPENING, Table
 
-_APPEND, _UPDATE, _REPLACE = "append", "update", "replace"
-_COMMIT_OF_FILE = r"/commits/([0-9]+)/[^/]+/[^/]+/[^/]+$"
+_DAY = "utc_day"
+_WHOLE = "_holds_opening_rows"
+_SUPERSEDES = "_supersedes"
+
+# New ids start below this one, and a single write uses up far fewer than lie above it.
+_LAST_START = 2**63 - 2**56
+_IDS_OF_A_WRITE = 2**52
 
 # Far more than a job uses, because background work may wait for writes that it starts itself.
 _MOST_THREADS = 256
 
 
-class _Part(NamedTuple):
-    """What one commit wrote to one table."""
-
-    number: int
-    job: str
-    table: str
-    mode: str
-    path: str
-
-    def collides_with(self, modes: Mapping[str, str]) -> bool:
-        """Whether writes in these modes, by table, could have touched the same rows."""
-        return self.table in modes and {self.mode, modes[self.table]} != {_APPEND, _UPDATE}
-
-
 class Store:
-    """The tables in one folder, optionally continuing from a ``base`` that is only read."""
+    """The tables in ``root``. A table without opening rows there takes those in ``base``."""
 
     def __init__(self, spark: SparkSession, root: str, base: Store | None = None):
         self.spark = spark
         self.root = Folder(spark, str(root))
         self._base = base
-        self._known: list[_Part] = []
-        self._listing = threading.Lock()
+        self._moving = threading.RLock()
+        self._last_ids: dict[str, int] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Store:
@@ -72,156 +62,109 @@ class Store:
             raise FileNotFoundError(root)
         return store
 
-    def fork(self, root: str | None = None) -> Store:
-        """A store that starts with these tables and writes to ``root``, or to scratch space."""
-        return Store(self.spark, root or Scratch(self.spark).new_path(), base=self)
-
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
-        return bool(self._parts(table))
+        return bool(self._paths(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later commits do not change the result."""
-        return self._merged(table, lambda rows: rows)
+    def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
+        """The table, until a job updates it. With ``days``, other days' folders are not touched."""
+        return read_feed(self.spark, table, *self._paths(table, days))
 
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with one of ``rows``.
 
-        When ``rows`` are few, Spark broadcasts their keys and the table is not shuffled at all.
+        When ``rows`` are few, Spark broadcasts their keys and the table is not shuffled at all. If
+        they tell the table's time and it leads to all their keys, only those days are read.
         """
-        on = list(on or table.key)
+        on, days = list(on or table.key), None
         wanted = rows.select(*on).distinct()
-
-        def restrict(stored: DataFrame) -> DataFrame:
-            if [table.columns[name] for name in on] == ["bigint"]:
-                # Integer ids rise with arrival, so this lets the scan skip all older files.
-                stored = stored.where(F.col(on[0]) >= rows.select(F.min(on[0])).scalar())
-            return stored.join(wanted, on, "left_semi")
-
-        if set(on) <= set(table.key):
-            return self._merged(table, restrict)
-        return restrict(self.read(table))
+        if on == list(table.key) and table.dated_by in rows.columns:
+            days = _days_of(table, rows)
+            elsewhere = wanted.join(self.read(table, days), on, "left_anti")
+            if table.dated_by not in on and not elsewhere.isEmpty():
+                days = None
+        stored = self.read(table, days)
+        if [table.columns[name] for name in on] == ["bigint"]:
+            # Integer ids rise with arrival, so this lets the scan skip all older files.
+            stored = stored.where(F.col(on[0]) >= rows.select(F.min(on[0])).scalar())
+        return stored.join(wanted, on, "left_semi")
 
     def added(self, table: Table) -> DataFrame:
-        """The rows that this store's own commits appended, as they were written."""
-        paths = [part.path for part in self._committed(table) if part.mode == _APPEND]
-        return read_feed(self.spark, table, *paths)
+        """The table without its opening rows."""
+        own = read_feed(self.spark, table.on_disk, *self._own(table))
+        return own.where(F.col(OPENING).isNull()).drop(OPENING)
 
     def stream(self, table: Table) -> DataFrame:
-        """The opening rows, then every append. A commit's rows arrive in the same micro-batch."""
-        pattern = self.root / f"{{{table.name}.parquet,commits/*/*/{table.name}.{_APPEND}}}"
-        own = stream_feed(self.spark, table, pattern.path)
+        """The opening rows, then every file that is written. A rewritten row comes again."""
+        pattern = self.root / f"{{{table.name}.parquet,{table.name}}}"
+        own = stream_feed(self.spark, table, pattern.path, files_move=bool(table.mutable))
         return self._base.stream(table).unionByName(own) if self._base else own
 
-    def commit_count(self, name: str) -> int:
-        """How many commits of that name have been made."""
-        return len({part.number for part in self._log() if part.job == name})
+    def has_run(self, name: str) -> bool:
+        """Whether a commit with that ``run`` name has been made."""
+        self._finish()
+        return (self.root / "_done" / name).exists()
 
     @contextmanager
-    def commit(self, name: str, small_input: bool = False) -> Iterator[Commit]:
-        """Collect writes and make them visible together when the block ends without an error.
-
-        Raises ``ConcurrentWrite`` if another job may have written the same rows in the meantime.
-        ``small_input`` says that the job handles few rows beside the tables; see ``related``.
+    def commit(
+        self,
+        job: str,
+        run: str | None = None,
+        small_input: bool = False,
+        recalled: Mapping[str, DataFrame] | None = None,
+    ) -> Iterator[Commit]:
+        """Collect writes and publish them together when the block ends without an error.
+
+        ``small_input`` says that the job handles few rows beside the tables. A running stream
+        gives ``recalled``: by table, stored rows that spare it a read. See ``Commit.related``.
         """
-        opened_after = self._last_number()
+        run = run or f"{job}-{uuid.uuid4().hex}"
         with TemporaryFolder(self.root, "_pending") as pending:
             with Scratch(self.spark), ThreadPoolExecutor(_MOST_THREADS) as writers:
-                commit = Commit(self, name, pending.folder / name, writers, small_input)
+                commit = Commit(self, pending.folder / run, writers, small_input, recalled)
                 yield commit
-                written = commit.finish()
-            if written:
-                self._publish(pending.folder, written, opened_after)
-
-    def last_serial(self, table: Table) -> int:
-        """The id that new ones follow. Ids rise, so only the newest part with rows is read."""
-        for part in reversed(self._parts(table)):
-            if part.mode != _UPDATE:
-                last = read_feed(self.spark, table, part.path).agg(F.max(table.serial)).first()[0]
-                if last is not None:
-                    return starting_point(last, self.read(table).select(table.serial))
-        return 0
-
-    def _merged(self, table: Table, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The stored rows with each key's latest update laid over them."""
-        parts = self._parts(table)
-        row_paths = [part.path for part in parts if part.mode != _UPDATE]
-        update_paths = [part.path for part in parts if part.mode == _UPDATE]
-        rows = restrict(read_feed(self.spark, table, *row_paths))
-        if not update_paths:
-            return rows
-        number = F.regexp_extract("_metadata.file_path", _COMMIT_OF_FILE, 1)
-        updates = read_feed(self.spark, table, *update_paths).withColumn("_commit", number)
-        latest = (
-            restrict(updates)
-            .groupBy(*table.key)
-            .agg(F.max_by(F.struct(*table.mutable), "_commit").alias("_latest"))
-        )
-        updates_add_rows = len(table.key) + len(table.mutable) == len(table.columns)
-        merged = rows.join(latest, list(table.key), "full" if updates_add_rows else "left")
-        update = F.col("_latest")
-        current = {
-            name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name))
-            for name in table.mutable
-        }
-        return merged.withColumns(current).select(*table.columns)
-
-    def _parts(self, table: Table, before: float = math.inf) -> list[_Part]:
-        """The folders that make up the table, oldest first, from its last replacement on.
-
-        What a base commits after this store's first commit is not part of this store.
-        """
-        parts = []
-        if self._base:
-            forked_at = min([before, *(part.number for part in self._log()[:1])])
-            parts = self._base._parts(table, forked_at)
-        opening = self.root / f"{table.name}.parquet"
-        if opening.exists():
-            parts.append(_Part(0, "", table.name, _APPEND, opening.path))
-        for part in self._committed(table):
-            if part.number >= before:
-                break
-            if part.mode == _REPLACE:
-                parts.clear()
-            parts.append(part)
-        return parts
-
-    def _committed(self, table: Table) -> list[_Part]:
-        return [part for part in self._log() if part.table == table.name]
-
-    def _log(self) -> list[_Part]:
-        """All committed parts in order. Commits never change, so only new ones are listed."""
-        with self._listing:
-            while True:
-                if self._known:
-                    unlisted = [self._commit_folder(self._known[-1].number + 1)]
-                else:
-                    unlisted = self.root.glob("commits/*")[:1]
-                folders = [folder for commit in unlisted for folder in commit.glob("*/*")]
-                if not folders:
-                    return list(self._known)
-                for folder in folders:
-                    number, job, name = folder.parts[-3:]
-                    self._known.append(_Part(int(number), job, *name.split("."), folder.path))
-
-    def _commit_folder(self, number: int) -> Folder:
-        return self.root / "commits" / f"{number:010d}"
-
-    def _last_number(self) -> int:
-        if log := self._log():
-            return log[-1].number
-        return self._base._last_number() if self._base else 0
-
-    def _publish(self, pending: Folder, written: Mapping[str, str], number: int) -> None:
-        """Take the next free number, checking each commit that took one in the meantime."""
-        while True:
-            number += 1
-            try:
-                return pending.move_to(self._commit_folder(number))
-            except ConcurrentWrite:
-                rivals = [part for part in self._log() if part.number == number]
-                if any(part.collides_with(written) for part in rivals):
-                    raise
+                commit.finish()
+            if (pending.folder / run).exists():
+                self._publish(pending.folder / run)
+        for mark in commit.sending:
+            mark.move_to(self.root / "_done" / run / mark.name)
+
+    def _publish(self, staged: Folder) -> None:
+        with self._moving:
+            self._finish()
+            staged.move_to(self.root / "_ready" / staged.name)
+            self._finish()
+
+    def _finish(self) -> None:
+        """Move the files of a ready run into place. Any part of this can be done again."""
+        with self._moving:
+            for run in self.root.glob("_ready/*"):
+                for staged in run.glob("*"):
+                    table = self.root / staged.name
+                    for old in (staged / _SUPERSEDES).lines():
+                        if (table / old).exists():
+                            (table / old).move_to(staged / "superseded" / old)
+                    for new in staged.glob(f"{_DAY}=*/*"):
+                        new.move_to(table / new.parts[-2] / new.name)
+                    for new in staged.glob(f"{{run=*,{_WHOLE}}}"):
+                        new.move_to(table / new.name)
+                run.move_to(self.root / "_done" / run.name)
+
+    def _paths(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
+        return [*self._own(table, days), *self._opening(table, days)]
+
+    def _own(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
+        self._finish()
+        whole = self.root / table.name
+        folders = [whole] if days is None else [whole / f"{_DAY}={day}" for day in days]
+        return [folder.path for folder in folders if folder.exists()]
+
+    def _opening(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
+        if (self.root / table.name / _WHOLE).exists():
+            return []
+        if (given := self.root / f"{table.name}.parquet").exists():
+            return [given.path]
+        return self._base._paths(table, days) if self._base else []
 
 
 class Commit:
@@ -231,28 +174,30 @@ class Commit:
     """
 
     def __init__(
-        self, store: Store, name: str, folder: Folder, writers: Executor, small_input: bool
+        self,
+        store: Store,
+        folder: Folder,
+        writers: Executor,
+        small_input: bool,
+        recalled: Mapping[str, DataFrame] | None,
     ):
         self.store = store
-        self._name = name
+        self.sending: list[Folder] = []
         self._folder = folder
         self._small_input = small_input
+        self._recalled = recalled
         self._writers = writers
-        self._writes: dict[str, tuple[str, Future]] = {}
+        self._writes: dict[str, Future] = {}
         self._work: list[Future] = []
 
-    @property
-    def label(self) -> str:
-        """A name for this piece of work that stays the same when it is redone after a stop."""
-        store_id = zlib.crc32(self.store.root.path.encode())
-        return f"{self._name}-{store_id:08x}-{self.store.commit_count(self._name)}"
-
     def related(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """As much of a stored table as a join with ``rows`` needs.
 
-        For a small input that is ``Store.matching``, which spares the table a shuffle. Beside a
+        That is what a stream has recalled of it, or for a small input ``Store.matching``. Beside a
         bulk input the table is shuffled either way, so it is taken whole.
         """
+        if self._recalled and table.name in self._recalled:
+            return self._recalled[table.name]
         return self.store.matching(table, rows, on) if self._small_input else self.store.read(table)
 
     def absent(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -260,35 +205,43 @@ class Commit:
         if not self.store.has(table):
             return rows
         on = list(on or table.key)
-        return rows.join(self.related(table, rows, on), on, "left_anti")
+        return rows.join(self.related(table, rows, on).select(*on).distinct(), on, "left_anti")
 
     def append(self, table: Table, rows: DataFrame, order: str | None = None) -> None:
-        """Add rows. Serial ids rise with the column ``order``, or as the rows come in."""
-
-        def with_ids() -> DataFrame:
-            if table.serial is None:
-                return table.conform(rows)
-            return table.conform(numbered(rows, table.serial, self.store.last_serial(table), order))
-
-        self._start(table, _APPEND, with_ids)
+        """Add rows. Serial ids rise with the distinct integers in ``order``, or as rows come in."""
+        if table.serial is None:
+            self._start(table, self._write, rows)
+        else:
+            self._start(table, self._write_numbered, rows, order)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        stored = self.related(table, rows).select(*table.key).distinct()
-        self.append(table, rows.join(stored, list(table.key), "left_anti"))
+        self.append(table, self.absent(table, rows))
 
-    def update(self, table: Table, rows: DataFrame) -> None:
-        """Set the table's mutable columns for these keys. ``rows`` must not repeat a key."""
-        self._start(table, _UPDATE, lambda: table.conform(rows, table.key + table.mutable))
+    def update(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Set the table's mutable columns for these keys. ``rows`` must not repeat a key.
+
+        In a table of figures, an unknown key is added. ``among`` are rows with the table's time
+        whose days hold all that changes; no other day is then read.
+        """
+        self._start(table, self._rewrite, table.conform(rows, table.key + table.mutable), among)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._start(table, _REPLACE, lambda: table.conform(rows))
+        self._start(table, self._write_whole, rows)
 
     def staged(self, table: Table) -> DataFrame:
-        """Wait for this commit's write to the table and read it back, until the commit ends."""
-        _, write = self._writes[table.name]
-        return read_feed(self.store.spark, table, write.result())
+        """Wait for this commit's write to the table, and read back the rows that it was given."""
+        return self._writes[table.name].result()
+
+    def begin_sending(self, *senders: str) -> bool:
+        """Note that messages go out ahead of this commit. True if a stopped run had done so too."""
+        marks = [self.store.root / "_sending" / sender for sender in senders]
+        was_stopped = any(mark.exists() for mark in marks)
+        for mark in marks:
+            mark.write_lines([])
+        self.sending += marks
+        return was_stopped
 
     def alongside(self, work: Callable[..., object], *arguments: object) -> Future:
         """Do part of the job in the background. The commit waits for it and fails with it."""
@@ -297,19 +250,112 @@ class Commit:
         self._work.append(started)
         return started
 
-    def finish(self) -> dict[str, str]:
-        """Wait for all work, including what it starts in turn, and give each table's write mode."""
+    def finish(self) -> None:
+        """Wait for all work, including what it starts in turn."""
         for work in self._work:
             work.result()
-        return {table: mode for table, (mode, _) in self._writes.items()}
 
-    def _start(self, table: Table, mode: str, rows: Callable[[], DataFrame]) -> None:
+    def _start(self, table: Table, write: Callable[..., DataFrame], *arguments: object) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one commit")
-        path = (self._folder / f"{table.name}.{mode}").path
+        self._writes[table.name] = self.alongside(write, table, *arguments)
+
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        folder = self._folder / table.name
+        rows = (table.on_disk if OPENING in rows.columns else table).conform(rows)
+        if table.dated_by is None:
+            rows.write.parquet((folder / f"run={self._folder.name}").path)
+        else:
+            # Rebalancing gives each day a few large files, and still splits a busy day.
+            by_day = rows.withColumn(_DAY, _day(table)).hint("rebalance", _DAY)
+            by_day.write.partitionBy(_DAY).parquet(folder.path)
+        return read_feed(self.store.spark, table, folder.path)
+
+    def _write_whole(self, table: Table, rows: DataFrame) -> DataFrame:
+        written = self._write(table, rows)
+        self._supersede(table, [old.path for old in self.store.root.glob(f"{table.name}/*=*/*")])
+        return written
+
+    def _write_numbered(self, table: Table, rows: DataFrame, order: str | None) -> DataFrame:
+        serial, store = F.col(table.serial), self.store
+        # A running stream knows where the ids stand, because nobody else writes meanwhile.
+        last = store._last_ids.pop(table.name, None)
+        if last is None or self._recalled is None:
+            last = _greatest(store.read(table), serial) if store.has(table) else 0
+        if last <= _LAST_START:
+            written = self._write(table, _numbered(rows, table.serial, last, order))
+            if self._recalled is not None:
+                store._last_ids[table.name] = max(last, _greatest(written, serial))
+            return written
+
+        # There is no room above the highest ids, so they close up to the others, in their order.
+        stored = read_feed(store.spark, table.on_disk, *store._own(table))
+        stored = stored.unionByName(self._opening_rows(table))
+        low, high = stored.where(serial <= _LAST_START), stored.where(serial > _LAST_START)
+        last = _greatest(low, serial) + _IDS_OF_A_WRITE
+        if last > _LAST_START - _IDS_OF_A_WRITE:
+            raise OverflowError(f"{table.name} has run out of ids")
+        moved = _numbered(high, table.serial, last - _IDS_OF_A_WRITE, table.serial)
+        new = table.conform(_numbered(rows, table.serial, last, order))
+        whole = low.unionByName(moved).unionByName(new, allowMissingColumns=True)
+        return self._write_whole(table, whole).where(serial > last)
+
+    def _rewrite(self, table: Table, changes: DataFrame, among: DataFrame | None) -> DataFrame:
+        store, key = self.store, list(table.key)
+        if table.is_figures and not store.has(table):
+            return self._write(table, changes)
+        changes = held(changes)
+        if changes.isEmpty():
+            return changes
+        files = store._own(table)
+        if files and (among is not None or table.dated_by in key):
+            files = store._own(table, _days_of(table, changes if among is None else among))
+        if files:
+            keys = read_feed(store.spark, table, *files).select(*key, "_metadata.file_path")
+            touched = keys.join(changes, key, "left_semi").select("file_path").distinct()
+            files = [unquote(path) for (path,) in touched.collect()]
+
+        old = read_feed(store.spark, table.on_disk, *files).unionByName(self._opening_rows(table))
+        change = F.col("_change")
+        merged = old.join(
+            changes.select(*key, F.struct(*table.mutable).alias("_change")),
+            key,
+            "full" if table.is_figures else "left",
+        )
+        current = {name: F.nvl2(change, change[name], F.col(name)) for name in table.mutable}
+        self._write(table, merged.withColumns(current))
+        self._supersede(table, files)
+        return changes
+
+    def _opening_rows(self, table: Table) -> DataFrame:
+        opening = read_feed(self.store.spark, table, *self.store._opening(table))
+        return opening.withColumn(OPENING, F.lit(True))
+
+    def _supersede(self, table: Table, files: Sequence[str]) -> None:
+        """Have the staged rows take the place of these files and of the opening rows."""
+        folder = self._folder / table.name
+        (folder / _SUPERSEDES).write_lines(["/".join(path.split("/")[-2:]) for path in files])
+        if self.store._opening(table):
+            (folder / _WHOLE).write_lines([])
+
+
+def _day(table: Table) -> Column:
+    return utc_day(table.dated_by).cast("string")
+
+
+def _days_of(table: Table, rows: DataFrame) -> list[str]:
+    return [day for (day,) in rows.select(_day(table)).distinct().collect()]
+
+
+def _greatest(rows: DataFrame, serial: Column) -> int:
+    return max(rows.agg(F.max(serial)).first()[0] or 0, 0)
 
-        def write() -> str:
-            rows().write.parquet(path)
-            return path
 
-        self._writes[table.name] = mode, self.alongside(write)
+def _numbered(rows: DataFrame, name: str, after: int, order: str | None) -> DataFrame:
+    """Add rising ids above ``after``. Values of ``order`` are just shifted unless far apart."""
+    if order is not None:
+        least, greatest = rows.agg(F.min(order), F.max(order)).first()
+        if least is None or greatest - least < _IDS_OF_A_WRITE >> 12:
+            return rows.withColumn(name, F.col(order) - (least or 0) + (after + 1))
+        rows = rows.orderBy(order)
+    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))

@@ -1,7 +1,8 @@
 """The declared schema of every table. Nothing is ever read with an inferred one."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from tallyrail.functions.json import STRING_MAP
 from tallyrail.functions.money import EXACT
 from tallyrail.model import CONSUMER_GROUPS
 
+# Marks the opening rows of a table once an update has taken them into its folder.
+OPENING = "is_opening_row"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and the key that identifies a row.
 
     ``mutable`` lists the columns that can change after a row is stored. ``serial`` names an id
-    column that the store fills in, rising with every append.
+    column that the store fills in, rising with every append. ``dated_by`` names a time that never
+    changes and is never null; the table then has a folder per UTC day of it.
     """
 
     name: str
@@ -24,6 +29,17 @@ class Table:
     columns: Mapping[str, str]
     mutable: tuple[str, ...] = ()
     serial: str | None = None
+    dated_by: str | None = None
+
+    @property
+    def is_figures(self) -> bool:
+        """Whether a row is nothing but a key and mutable columns, so that an update can add it."""
+        return len(self.key) + len(self.mutable) == len(self.columns)
+
+    @property
+    def on_disk(self) -> Self:
+        """The table with the column that only its files have."""
+        return replace(self, columns={**self.columns, OPENING: "boolean"})
 
     @property
     def schema(self) -> str:
@@ -47,10 +63,10 @@ def _columns(ddl: str) -> dict[str, str]:
     return dict(definition.split() for definition in " ".join(ddl.split()).split(", "))
 
 
-def _figures(name: str, key: str, figures: str) -> Table:
+def _figures(name: str, key: str, figures: str, dated_by: str | None = None) -> Table:
     """A table of running figures: an update replaces a key's figures or adds the key."""
     keys, values = _columns(key), _columns(figures)
-    return Table(name, tuple(keys), keys | values, mutable=tuple(values))
+    return Table(name, tuple(keys), keys | values, mutable=tuple(values), dated_by=dated_by)
 
 
 # Feeds and reference data that come from outside.
@@ -65,6 +81,11 @@ SUBMISSIONS = Table(
     ),
 )
 ACCOUNTS = Table("accounts", ("account_id",), _columns("account_id string, status string"))
+AMOUNT_LIMITS = Table(
+    "amount_limits",
+    ("account_id", "currency"),
+    _columns("account_id string, currency string, limit_minor bigint"),
+)
 TRANSITION_REQUESTS = Table(
     "transition_requests",
     ("request_id",),
@@ -122,6 +143,7 @@ PAYMENTS = Table(
         submission_seq bigint"""
     ),
     mutable=("state", "updated_at"),
+    dated_by="created_at",
 )
 OUTBOX = Table(
     "outbox",
@@ -132,6 +154,7 @@ OUTBOX = Table(
     ),
     mutable=("published_at",),
     serial="outbox_id",
+    dated_by="created_at",
 )
 STATE_TRANSITIONS = Table(
     "state_transitions",
@@ -184,6 +207,15 @@ RULE_WEIGHTS = Table("rule_weights", ("term",), {**FRAUD_MODEL.columns, "example
 REDACTED_PAYMENTS = Table(
     "redacted_payments", ("payment_id",), {**PAYMENTS.columns, "dropped": "int", "day": "date"}
 )
+PAYMENT_JOURNEYS = Table(
+    "payment_journeys",
+    ("payment_id",),
+    _columns(
+        """payment_id string, state string, booked_at timestamp, published_at timestamp,
+        delivered_at timestamp, posted_at timestamp, batch_id string, payout_sent_at timestamp,
+        confirmed_at timestamp, total_micros bigint"""
+    ),
+)
 NOTIFICATIONS = Table(
     "notifications",
     ("payment_id",),
@@ -231,6 +263,15 @@ REPLAYED_LETTERS = Table(
         record_key string, payload string, corrected boolean, letters bigint"""
     ),
 )
+IMPORTED_LETTERS = Table(
+    "imported_letters",
+    ("record_id",),
+    _columns(
+        """record_id bigint, form string, consumer_group string, original_topic string,
+        original_key string, original_payload string, error string, attempts int,
+        failed_at timestamp"""
+    ),
+)
 
 # What was set aside, each row with its reason.
 
@@ -241,7 +282,9 @@ QUARANTINED_AMOUNTS = Table(
     "quarantined_amounts", ("seq",), _columns("seq bigint, amount_text string, reason string")
 )
 REJECTED_SUBMISSIONS = Table(
-    "rejected_submissions", ("seq",), {**SUBMISSIONS.columns, "reason": "string"}
+    "rejected_submissions",
+    ("seq",),
+    {**SUBMISSIONS.columns, "reason": "string", "limit_minor": "bigint"},
 )
 UNREADABLE_RECORDS = Table(
     "unreadable_records",
@@ -278,6 +321,20 @@ BANK_EXCEPTIONS = Table(
 
 # What the streams remember between micro-batches, and the figures they keep current.
 
+BOOKED_KEYS = Table(
+    "booked_keys",
+    ("idempotency_key",),
+    _columns(
+        "idempotency_key string, created_at timestamp, payment_id string, submission_seq bigint"
+    ),
+)
+OPEN_CAPTURES = Table(
+    "open_captures",
+    ("payment_id",),
+    {**CAPTURES.columns, "window_start": "timestamp", "window_end": "timestamp"},
+)
+CAPTURE_CLOCK = Table("capture_clock", (), _columns("reached timestamp"))
+SETTLEMENT_CLOCK = Table("settlement_clock", (), _columns("reached timestamp"))
 LIVE_CLAIMS = Table(
     "live_claims",
     ("idempotency_key",),
@@ -297,6 +354,7 @@ EVENT_VOLUME = _figures(
     "event_volume",
     "window_start timestamp, currency string",
     f"txn_count bigint, total_minor {EXACT}",
+    dated_by="window_start",
 )
 COUNTED_BATCHES = Table("counted_batches", ("batch_id",), _columns("batch_id string"))
 SETTLED_TOTALS = _figures(

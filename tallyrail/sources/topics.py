@@ -1,37 +1,25 @@
-"""Message topics as folders of Parquet records, one folder per topic::
+"""Message topics as folders of Parquet records: ``topic=payments.received/run=5f0c/``.
 
-    topic=payments.received/0000000001/by=relay/part-*.parquet
-
-Each publication appears in a topic with one rename, so a consumer sees all of it or none of it.
-``record_id`` gives the order within a topic.
+``record_id`` gives the order within a topic. Senders derive it from what a message was made of,
+so a message that is sent again is a copy, and nothing has to be counted or looked up.
 """
 
-from __future__ import annotations
-
-import threading
-from collections.abc import Mapping
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import mapped
-from tallyrail.model import TOPIC_PARTITIONS
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
-from tallyrail.sources.serials import numbered
 from tallyrail.sources.tables import TOPIC_RECORDS
 
 
 class Topics:
     """The topics at one location. A flat export of records can be read the same way."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, partitions: Mapping[str, int] = TOPIC_PARTITIONS
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, str(root))
-        self._partitions = partitions
-        self._publishing = threading.Lock()
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The records of one topic, or of all."""
@@ -47,56 +35,25 @@ class Topics:
         records = stream_feed(self.spark, TOPIC_RECORDS, folder.path)
         return records.where(F.col("topic") == topic)
 
-    def publish(self, messages: DataFrame, at: Column, label: str, in_order: bool = True) -> None:
-        """Append messages to the topics they name, with the time ``at``.
+    def publish(self, messages: DataFrame, at: Column, skip_sent: bool = False) -> None:
+        """Write messages to the topics they name, with the time ``at``.
 
-        Messages have ``topic``, ``record_key``, ``payload``, ``origin_id`` and optionally an
-        ``addressee``. A key always goes to the same partition. With ``in_order``, record ids rise
-        with the distinct origin ids, so a busy account keeps its order without being gathered in
-        one task. What was already published under the same ``label`` is skipped, so work that is
-        redone sends nothing twice.
+        Messages have ``topic``, ``record_id``, ``record_key``, ``payload``, ``origin_id`` and
+        optionally an ``addressee``. After a stop, ``skip_sent`` leaves out what a topic has.
         """
         if "addressee" not in messages.columns:
             messages = messages.withColumn("addressee", F.lit(None))
-        partition_count = F.coalesce(mapped("topic", self._partitions), F.lit(1))
-        unsent = self._without_earlier(messages, label, "origin_id").withColumns(
-            {"partition_no": F.pmod(F.xxhash64("record_key"), partition_count), "appended_at": at}
-        )
-        order = "origin_id" if in_order else None
-        with self._publishing:
-            number = self._next_number()
-            self._add(numbered(unsent, "record_id", self._last_record_id(), order), number, label)
-
-    def copy_in(self, records: DataFrame, label: str) -> None:
-        """Add records from elsewhere unchanged, except those already added under this label."""
-        new = self._without_earlier(records, label, "record_id")
-        with self._publishing:
-            self._add(new, self._next_number(), label)
-
-    def _without_earlier(self, rows: DataFrame, label: str, row_id: str) -> DataFrame:
-        paths = [folder.path for folder in self.root.glob(f"topic=*/*/by={label}")]
-        if not paths:
-            return rows
-        earlier = read_feed(self.spark, TOPIC_RECORDS, *paths)
-        return rows.join(earlier, ["topic", row_id], "left_anti")
-
-    def _add(self, records: DataFrame, number: int, label: str) -> None:
-        folders = {"of": F.col("topic"), "by": F.lit(label)}
-        rows = TOPIC_RECORDS.conform(records).withColumns(folders)
-        writer = rows.sortWithinPartitions(*folders, "record_id").write.partitionBy(*folders)
+        self.add(messages.withColumns({"partition_no": F.lit(0), "appended_at": at}), skip_sent)
+
+    def add(self, records: DataFrame, skip_sent: bool = True) -> None:
+        """Write whole records unchanged. A consumer sees all those of its topic at once."""
+        if skip_sent:
+            key = list(TOPIC_RECORDS.key)
+            records = records.join(self.read().select(*key).distinct(), key, "left_anti")
+        rows = TOPIC_RECORDS.conform(records).withColumn("of", F.col("topic"))
+        writer = rows.sortWithinPartitions("of", "record_id").write.partitionBy("of")
         with TemporaryFolder(self.root, "_pending") as pending:
-            written = pending.folder / "records"
+            written, run = pending.folder / "records", f"run={uuid.uuid4().hex}"
             writer.parquet(written.path)
             for folder in written.glob("of=*"):
-                topic = folder.parts[-1].removeprefix("of=")
-                folder.move_to(self.root / f"topic={topic}" / f"{number:010d}")
-
-    def _next_number(self) -> int:
-        return 1 + max((int(each.parts[-1]) for each in self.root.glob("topic=*/*")), default=0)
-
-    def _last_record_id(self) -> int:
-        newest = {each.parts[-2]: each.path for each in self.root.glob("topic=*/*")}
-        if not newest:
-            return 0
-        records = read_feed(self.spark, TOPIC_RECORDS, *newest.values())
-        return records.agg(F.max("record_id")).first()[0]
+                folder.move_to(self.root / f"topic={folder.name.removeprefix('of=')}" / run)

@@ -1,18 +1,22 @@
 """All stages from submissions to payout requests, as streams of one application."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.jobs.consumers import standard_consumers
+from tallyrail.jobs.consumers import fraud_consumer, ledger_consumer, notification_consumer
+from tallyrail.jobs.lifecycle import capture_in_booking_time
 from tallyrail.model import Topic
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.operators.settlement import Schedule
+from tallyrail.sources.store import Store
 from tallyrail.sources.topics import Topics
 from tallyrail.streaming.events import stream_fanout, stream_relay
 from tallyrail.streaming.intake import stream_intake
 from tallyrail.streaming.runner import Runner, await_all
-from tallyrail.streaming.settlement import capture_feed, stream_settlement
+from tallyrail.streaming.settlement import capture_feed, close_windows, stream_carried_settlement
 
 
 def stream_intake_to_payout(
@@ -22,24 +26,35 @@ def stream_intake_to_payout(
     policy: IntakePolicy = IntakePolicy(),
     rules: FraudRules = FraudRules(),
     schedule: Schedule = Schedule(),
+    earlier_books: Store | None = None,
+    feed_ends_at: datetime | None = None,
 ) -> list[StreamingQuery]:
     """Start intake, the relay, the consumers and settlement, and return them in that order.
 
-    A runner that only works off what is there runs each stage to its end before the next, and
-    then relays the payout requests.
+    Time is told by the submissions themselves, so a backlog is paid out as if it had been handled
+    as it came. A late payment is carried into the next open window.
+
+    A runner that only works off what is there runs each stage to its end before the next. It then
+    settles what is due at ``feed_ends_at``, and relays the payout requests.
     """
-    received, consumers = topics.stream(Topic.RECEIVED), standard_consumers(rules)
-    started = []
+    consumers = [
+        ledger_consumer(capture=capture_in_booking_time),
+        fraud_consumer(rules),
+        notification_consumer(),
+    ]
+    captures, started = capture_feed(runner.store), []
 
     def add(*queries: StreamingQuery) -> None:
         started.extend(queries)
         if runner.every is None:
             await_all(queries)
 
-    add(stream_intake(runner, submissions, policy))
+    add(stream_intake(runner, submissions, policy, earlier_books))
     add(stream_relay(runner, topics))
-    add(*stream_fanout(runner, received, consumers, topics))
-    add(*stream_settlement(runner, capture_feed(runner.store), schedule))
+    add(*stream_fanout(runner, topics.stream(Topic.RECEIVED), consumers, topics))
+    add(stream_carried_settlement(runner, captures, schedule))
     if runner.every is None:
+        if feed_ends_at is not None:
+            close_windows(runner.store, feed_ends_at, schedule)
         add(stream_relay(runner, topics))
     return started

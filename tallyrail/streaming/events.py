@@ -1,28 +1,34 @@
 """The continuous relay and the consumers of the received topic."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.jobs.consumers import Consumer, consume
 from tallyrail.jobs.relay import relay
-from tallyrail.operators import outbox
+from tallyrail.operators import events, outbox
 from tallyrail.sources.store import Commit
 from tallyrail.sources.tables import OUTBOX
 from tallyrail.sources.topics import Topics
+from tallyrail.streaming.recall import Recall
 from tallyrail.streaming.runner import Runner
 
 
-def stream_relay(runner: Runner, topics: Topics) -> StreamingQuery:
-    """Publish the store's outbox rows as they are committed, and stamp them afterwards."""
+def stream_relay(runner: Runner, topics: Topics, queued: DataFrame | None = None) -> StreamingQuery:
+    """Publish the store's outbox rows as they are ``queued``, and stamp them afterwards."""
 
     def step(commit: Commit, rows: DataFrame) -> None:
-        # The feed shows rows as they were queued; a batch run may have published some since.
-        stamped = commit.store.matching(OUTBOX, rows).dropna(subset="published_at")
-        relay(commit, rows.join(stamped, "outbox_id", "left_anti"), topics, runner.now())
+        # The table, and not the feed, says what is still pending up to the newest row.
+        newest = rows.agg(F.max("outbox_id")).first()[0]
+        if newest is not None:
+            waiting = outbox.pending(commit.store.read(OUTBOX))
+            relay(commit, waiting.where(F.col("outbox_id") <= newest), topics, runner.now())
 
-    return runner.start("relay", outbox.pending(runner.store.stream(OUTBOX)), step)
+    feed = runner.store.stream(OUTBOX) if queued is None else queued
+    return runner.start("relay", outbox.pending(feed).select("outbox_id"), step, takes_turns=True)
 
 
 def stream_consumer(
@@ -33,7 +39,17 @@ def stream_consumer(
     def step(commit: Commit, rows: DataFrame) -> None:
         consume(commit, rows, [consumer], topics, runner.now())
 
-    return runner.start(consumer.group, records, step, changes_payments=consumer.changes_payments)
+    def asked(keys: Callable[[DataFrame], DataFrame], feed: DataFrame) -> DataFrame:
+        return keys(events.screen(feed).where(events.is_valid()))
+
+    recalls = [Recall(table, partial(asked, keys)) for table, keys in consumer.writes_once]
+    return runner.start(
+        consumer.group,
+        records,
+        step,
+        takes_turns=consumer.changes_payments,
+        recalls=[Recall(consumer.receipts), *recalls],
+    )
 
 
 def stream_fanout(

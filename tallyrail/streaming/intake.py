@@ -10,14 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.functions.columns import holds
 from tallyrail.functions.text import is_given
 from tallyrail.functions.times import shifted
-from tallyrail.jobs.intake import book
+from tallyrail.jobs.intake import book, list_booked_keys
 from tallyrail.jobs.landing import landed_lines, load_lines
 from tallyrail.operators.idempotency import KEY, KEY_LIFETIME, claim_keys
-from tallyrail.operators.intake import IntakePolicy
+from tallyrail.operators.intake import IntakePolicy, keys_of
 from tallyrail.plans.groups import lookup
 from tallyrail.sources.scratch import held
-from tallyrail.sources.store import Commit
-from tallyrail.sources.tables import CLAIM_ANSWERS, LIVE_CLAIMS
+from tallyrail.sources.store import Commit, Store
+from tallyrail.sources.tables import (
+    ACKNOWLEDGEMENTS,
+    BOOKED_KEYS,
+    CLAIM_ANSWERS,
+    LIVE_CLAIMS,
+    REJECTED_SUBMISSIONS,
+)
+from tallyrail.streaming.recall import Recall
 from tallyrail.streaming.runner import Runner
 
 
@@ -28,14 +35,25 @@ def stream_submission_files(runner: Runner, landing: str) -> StreamingQuery:
 
 
 def stream_intake(
-    runner: Runner, submissions: DataFrame, policy: IntakePolicy = IntakePolicy()
+    runner: Runner,
+    submissions: DataFrame,
+    policy: IntakePolicy = IntakePolicy(),
+    earlier_books: Store | None = None,
 ) -> StreamingQuery:
     """Book and answer submissions as they arrive.
 
     A key goes to the submission that arrives first, so a late row never displaces a holder.
     """
-    step = partial(book, policy=policy.by_arrival())
-    return runner.start("intake", submissions, step, changes_payments=True)
+    if runner.every is not None:
+        list_booked_keys(runner.store)
+    step = partial(book, policy=policy.by_arrival(), earlier_books=earlier_books)
+    holder = ("created_at", "payment_id", "submission_seq")
+    recalls = [
+        Recall(ACKNOWLEDGEMENTS),
+        Recall(REJECTED_SUBMISSIONS),
+        Recall(BOOKED_KEYS, partial(keys_of, policy=policy), holder),
+    ]
+    return runner.start("intake", submissions, step, takes_turns=True, recalls=recalls)
 
 
 def stream_claims(
@@ -69,4 +87,4 @@ def stream_claims(
             commit.replace(LIVE_CLAIMS, unexpired)
 
     feed = submissions.where(is_given(KEY)).select("seq", KEY, "submitted_at")
-    return runner.start("claims", feed, step)
+    return runner.start("claims", feed, step, recalls=[Recall(CLAIM_ANSWERS)])

@@ -7,10 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.jobs.lifecycle import apply_requests
 from tallyrail.operators.lifecycle import BY_ARRIVAL
+from tallyrail.sources.tables import TRANSITION_OUTCOMES
+from tallyrail.streaming.recall import Recall
 from tallyrail.streaming.runner import Runner
 
 
 def stream_transitions(runner: Runner, requests: DataFrame) -> StreamingQuery:
     """Apply state change requests in order of arrival, so a late one is never moved back."""
     step = partial(apply_requests, order=BY_ARRIVAL)
-    return runner.start("transitions", requests, step, changes_payments=True)
+    recalls = [Recall(TRANSITION_OUTCOMES)]
+    return runner.start("transitions", requests, step, takes_turns=True, recalls=recalls)

@@ -5,18 +5,18 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.times import instant
-from tallyrail.sources.folders import ConcurrentWrite
+from tallyrail.sources.scratch import Scratch, held
 from tallyrail.sources.store import Commit, Store
+from tallyrail.streaming.recall import Recall, split_recalled, with_recalled
 
 Step = Callable[[Commit, DataFrame], None]
 
-_TRIES_AGAINST_OTHER_WRITERS = 20
-
 
 @dataclass(frozen=True)
 class Runner:
@@ -43,24 +43,38 @@ class Runner:
         feed: DataFrame,
         step: Step,
         output_mode: str = "append",
-        changes_payments: bool = False,
+        takes_turns: bool = False,
+        recalls: Sequence[Recall] = (),
     ) -> StreamingQuery:
         """Run ``step`` on each micro-batch of the feed, in one commit per micro-batch.
 
         Spark repeats the micro-batch that a stop interrupted. Its commit is named after it, so the
-        repeat is skipped if the commit had already been made. Streams that say they change payments
-        take turns. A collision with another application is tried again.
+        repeat is skipped if the commit had already been made. Streams that share a table must take
+        turns. A stream that keeps running has its ``recalls`` answered from Spark's state, and
+        therefore a position of its own; one that catches up reads each table just once anyway.
         """
+        recalls, batches_run = recalls if self.every is not None else (), count()
+        if recalls:
+            name, output_mode = f"{name}-running", "update"
+            feed = with_recalled(feed, recalls, self.store)
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            commit_name = f"{name}-{query_id}-{batch_id}"
-            if self.store.commit_count(commit_name):
+            run = f"{name}-{query_id}-{batch_id}"
+            # A first micro-batch may have been planned before other jobs wrote to the tables.
+            is_up_to_date, recalled = next(batches_run) > 0, {}
+            if self.store.has_run(run):
                 # Stateful operators save their state only when their output is read.
                 rows.write.format("noop").mode("append").save()
-            else:
-                with self._turn if changes_payments else nullcontext():
-                    self._commit(commit_name, rows, step, is_backlog=batch_id == 0)
+                return
+            with self._turn if takes_turns else nullcontext(), Scratch(self.store.spark):
+                if recalls:
+                    rows, recalled = split_recalled(held(rows), recalls)
+                    if rows.isEmpty():
+                        return
+                known = recalled if is_up_to_date else None
+                with self.store.commit(name, run, batch_id > 0, known) as commit:
+                    step(commit, rows)
 
         trigger = {"availableNow": True}
         if self.every is not None:
@@ -73,16 +87,6 @@ class Runner:
             .start()
         )
 
-    def _commit(self, name: str, rows: DataFrame, step: Step, is_backlog: bool) -> None:
-        for tries_left in reversed(range(_TRIES_AGAINST_OTHER_WRITERS)):
-            try:
-                with self.store.commit(name, small_input=not is_backlog) as commit:
-                    step(commit, rows)
-                return
-            except ConcurrentWrite:
-                if not tries_left:
-                    raise
-
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""

@@ -1,81 +1,128 @@
-"""Settling windows as they close."""
+"""Settling windows as they close.
 
-from datetime import timedelta
+Captures wait in ``open_captures`` until the feed has moved ``schedule.buffer`` past their window.
+Then those that are still CAPTURED are totalled, once. No watermark is involved, so nothing is
+dropped: every capture ends settled, in an open window, or set aside.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.functions.times import micros
-from tallyrail.jobs.settlement import held_members, store_batches, with_refusal
+from tallyrail.functions.columns import holds
+from tallyrail.functions.times import instant, shifted
+from tallyrail.jobs.clocks import as_time, latest, reading, set_clock
+from tallyrail.jobs.settlement import store_batches, with_refusal
 from tallyrail.operators import settlement
-from tallyrail.operators.settlement import BATCH_KEY, PAYEE, Schedule
+from tallyrail.operators.settlement import BATCH_KEY, Schedule
+from tallyrail.plans.groups import first_per_key, lookup
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import CAPTURES, LATE_CAPTURES, PAYMENTS, SETTLEMENT_BATCHES
+from tallyrail.sources.tables import (
+    CAPTURES,
+    LATE_CAPTURES,
+    OPEN_CAPTURES,
+    PAYMENTS,
+    SETTLEMENT_BATCHES,
+    SETTLEMENT_CLOCK,
+)
 from tallyrail.streaming.runner import Runner
 
-MEMBERS_CHANGED = "MEMBERS_CHANGED"
-
 
 def capture_feed(store: Store) -> DataFrame:
-    """A store's payments as they are captured, with those that were stored as CAPTURED already."""
-    return store.stream(CAPTURES).unionByName(CAPTURES.conform(store.stream(PAYMENTS)))
+    """A store's payments as they are captured, starting with those that are CAPTURED already."""
+    if store.has(PAYMENTS):
+        with store.commit("announce-captures") as commit:
+            commit.append_new(CAPTURES, settlement.captured(store.read(PAYMENTS)))
+    return store.stream(CAPTURES)
 
 
 def stream_settlement(
     runner: Runner, payments: DataFrame, schedule: Schedule = Schedule()
-) -> list[StreamingQuery]:
-    """Settle each window when the feed of captures has moved ``schedule.buffer`` past its end.
+) -> StreamingQuery:
+    """Settle each payment in the window of its booking, and set aside those captured too late.
 
-    Open windows are Spark's aggregation state. A group is refused if the store no longer agrees
-    with what was totalled, say because a payment failed after its capture. Such groups, and
-    payments captured too late, are set aside and stay CAPTURED for a batch run to settle.
+    The feed has moved as far as both times of an on-time capture, so a booking time that runs ahead
+    closes nothing early. Late payments stay CAPTURED for ``carry_forward``.
     """
-    captures = schedule.with_windows(CAPTURES.conform(settlement.captured(payments)))
-    window = F.window(
-        "created_at",
-        _interval(schedule.size),
-        _interval(schedule.size),
-        _interval(schedule.offset % schedule.size),
-    )
-    closed = (
-        captures.where(~schedule.is_late())
-        .withWatermark("created_at", _interval(schedule.buffer))
-        .groupBy(*PAYEE, window)
-        .agg(*settlement.totals())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
-
-    def settle_closed(commit: Commit, rows: DataFrame) -> None:
-        _settle_groups(commit, held(rows), schedule, runner.now())
-
-    def set_aside_late(commit: Commit, rows: DataFrame) -> None:
-        commit.append(LATE_CAPTURES, commit.absent(LATE_CAPTURES, rows))
-
-    return [
-        runner.start("settlement", closed, settle_closed, changes_payments=True),
-        runner.start("late-captures", captures.where(schedule.is_late()), set_aside_late),
-    ]
-
-
-def _settle_groups(commit: Commit, closed: DataFrame, schedule: Schedule, now: Column) -> None:
-    """Store the closed groups whose stored payments add up to what the stream has totalled."""
-    earliest = closed.agg(F.min(F.unix_micros("window_start"))).first()[0]
-    if earliest is None:
-        return
-    groups = commit.absent(SETTLEMENT_BATCHES, closed, BATCH_KEY)
-    is_recent = F.col("created_at") >= F.timestamp_micros(F.lit(earliest))
-    stored = settlement.captured(commit.store.read(PAYMENTS).where(is_recent))
-    members = held_members(schedule.with_windows(stored).where(~schedule.is_late()))
-    recount = members.groupBy(*BATCH_KEY).agg(F.struct(*settlement.totals()).alias("recount"))
-    agrees = F.col("recount") == F.struct("total_minor", "txn_count")
-    checked = with_refusal(groups.join(recount, BATCH_KEY, "left")).withColumn(
-        "reason", F.when(agrees, F.col("reason")).otherwise(MEMBERS_CHANGED)
-    )
-    store_batches(commit, held(checked), members, now)
-
-
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        arrived = held(schedule.with_windows(rows))
+        reached = F.when(~schedule.is_late(), F.least("created_at", "updated_at"))
+        closed = reading(commit.store, SETTLEMENT_CLOCK)
+        closing = latest(arrived, _closed_by(reached, schedule))
+        _advance(commit, arrived, schedule, closed, closing, runner.now())
+
+    return runner.start("settlement", _captures(payments), step, takes_turns=True)
+
+
+def stream_carried_settlement(
+    runner: Runner, payments: DataFrame, schedule: Schedule = Schedule()
+) -> StreamingQuery:
+    """Settle each payment in the first window that is still open to it, so that none is late."""
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        closed, now = reading(commit.store, SETTLEMENT_CLOCK), runner.now()
+        not_yet_due = shifted("updated_at", -schedule.buffer)
+        earliest = F.greatest("created_at", not_yet_due, as_time(closed))
+        arrived = held(schedule.with_windows(rows, earliest))
+        closing = latest(arrived, _closed_by(F.least("updated_at", now), schedule))
+        _advance(commit, arrived, schedule, closed, closing, now)
+
+    return runner.start("settlement", _captures(payments), step, takes_turns=True)
+
+
+def close_windows(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> None:
+    """Settle the open windows that are due at ``as_of``, for a feed that has ended or is quiet."""
+    with store.commit("close-windows") as commit:
+        closed, now = reading(store, SETTLEMENT_CLOCK), instant(as_of)
+        closing = latest(store.spark.range(1), _closed_by(now, schedule))
+        _advance(commit, store.read(OPEN_CAPTURES).limit(0), schedule, closed, closing, now)
+
+
+def _captures(payments: DataFrame) -> DataFrame:
+    return CAPTURES.conform(settlement.captured(payments))
+
+
+def _closed_by(time: Column, schedule: Schedule) -> Column:
+    """The end of the last window that is due at that time."""
+    return schedule.window_start(shifted(time, -schedule.buffer))
+
+
+def _advance(
+    commit: Commit,
+    arrived: DataFrame,
+    schedule: Schedule,
+    closed: int | None,
+    closing: int | None,
+    now: Column,
+) -> None:
+    """Take windowed captures in, and settle all windows that end by ``closed`` or ``closing``."""
+    until = max((each for each in (closed, closing) if each is not None), default=None)
+    is_due = holds(F.col("window_end") <= as_time(until))
+    late, on_time = arrived.where(schedule.is_late()), arrived.where(~schedule.is_late())
+    if until == closed and on_time.where(is_due).isEmpty():
+        commit.append(OPEN_CAPTURES, on_time)
+    else:
+        waiting = commit.store.read(OPEN_CAPTURES).unionByName(on_time)
+        set_clock(commit, SETTLEMENT_CLOCK, until)
+        commit.replace(OPEN_CAPTURES, waiting.where(~is_due))
+        late = late.unionByName(_settle(commit, waiting.where(is_due), now))
+    if not late.isEmpty():
+        commit.append_new(LATE_CAPTURES, first_per_key(late, ["payment_id"], "updated_at"))
+
+
+def _settle(commit: Commit, due: DataFrame, now: Column) -> DataFrame:
+    """Batch what is still CAPTURED, and return the payments whose window has a batch already."""
+    unpaid = settlement.captured(commit.related(PAYMENTS, due))
+    members = first_per_key(due, ["payment_id"], "window_start")
+    members = held(members.join(unpaid, "payment_id", "left_semi"))
+    groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
+    is_recent = F.col("window_start") >= members.select(F.min("window_start")).scalar()
+    existing = commit.store.read(SETTLEMENT_BATCHES).where(is_recent)
+    taken = existing.select(*BATCH_KEY, F.lit(True).alias("taken")).distinct()
+    groups = held(with_refusal(groups.join(taken, BATCH_KEY, "left")))
+    store_batches(commit, groups.where("taken IS NULL"), members, now)
+    return lookup(members, groups.where("taken").select(*BATCH_KEY), BATCH_KEY, "left_semi")

@@ -24,8 +24,10 @@ from tallyrail.sources.tables import (
     COUNTED_PAYMENTS,
     EVENT_VOLUME,
     SETTLED_TOTALS,
+    UNREADABLE_RECORDS,
     Table,
 )
+from tallyrail.streaming.recall import Recall
 from tallyrail.streaming.runner import Runner
 
 
@@ -52,15 +54,19 @@ def stream_event_volume(
         new = _count_once(commit, COUNTED_PAYMENTS, payments)
         _add_to(commit, EVENT_VOLUME, monitoring.sliding_volume(new, length, slide))
 
-    return runner.start("event-volume", records, step)
+    recalls = [Recall(COUNTED_PAYMENTS, events.screen)]
+    return runner.start("event-volume", records, step, recalls=recalls)
 
 
 def stream_settled_totals(runner: Runner, records: DataFrame) -> StreamingQuery:
     """Keep each account's settled total per currency and day, counting a batch once."""
     fields = ("batch_id", "account_id", "currency", "window_start", "total_minor", "txn_count")
 
+    def decode(rows: DataFrame) -> DataFrame:
+        return events.decode(rows, Topic.SETTLED, fields)
+
     def step(commit: Commit, rows: DataFrame) -> None:
-        decoded = events.decode(rows, Topic.SETTLED, fields)
+        decoded = decode(rows)
         set_aside_records(commit, decoded.where(~F.col("readable")), F.lit(UNREADABLE))
         firsts = first_per_key(decoded.where("readable"), ["batch_id"], "record_id")
         new = _count_once(commit, COUNTED_BATCHES, firsts.select(*fields))
@@ -71,7 +77,8 @@ def stream_settled_totals(runner: Runner, records: DataFrame) -> StreamingQuery:
         )
         _add_to(commit, SETTLED_TOTALS, daily)
 
-    return runner.start("settled-totals", records, step)
+    recalls = [Recall(COUNTED_BATCHES, decode), Recall(UNREADABLE_RECORDS)]
+    return runner.start("settled-totals", records, step, recalls=recalls)
 
 
 def _count_once(commit: Commit, counted: Table, rows: DataFrame) -> DataFrame:

@@ -217,15 +217,15 @@ def _counted(table: pa.Table) -> Counter:
 
 
 @contextmanager
-def stopped_before_commit(skip: int = 0):
-    """Let ``skip`` commits through, then stop the job after its writes but before they count."""
+def stopped_before_commit(skip: int = 0, job: str = ""):
+    """Let ``skip`` commits through, then stop the ``job`` just before its writes count."""
     publish, calls = Store._publish, []
 
-    def stop(*arguments):
-        calls.append(arguments)
-        if len(calls) > skip:
+    def stop(store, staged):
+        calls.append(staged)
+        if len(calls) > skip and staged.name.startswith(job):
             raise OSError("stopped on purpose")
-        publish(*arguments)
+        publish(store, staged)
 
     with patch.object(Store, "_publish", stop), pytest.raises(Exception, match="on purpose"):
         yield

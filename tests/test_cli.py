@@ -28,12 +28,12 @@ def finished(request, spark, data_root, tmp_path_factory):
         values = {
             name: folder / name for name in ("store", "topics", "target", "progress", "output")
         }
-        values |= {"base": base, "landing": root / "landing.json", "tables": "payments"}
+        values |= {"base": base, "landing": root / "landing.json"}
         values |= {"as-of": AS_OF, "cut-off": "2025-02-20"}
         if command == "query":
             values |= {"store": base, "name": "stuck_payments", "set": f"as_of={AS_OF}"}
         if "topics" in COMMANDS[command][1]:
-            Topics(spark, values["topics"]).copy_in(Store(spark, base).read(TOPIC_RECORDS), "copy")
+            Topics(spark, values["topics"]).add(Store(spark, base).read(TOPIC_RECORDS))
         for step in ["train-classifier", command] if command == "classify" else [command]:
             options = [f"--{name}={values[name]}" for name in COMMANDS[step][1] if name in values]
             main([step, *options], spark)

@@ -5,10 +5,14 @@ import re
 import pytest
 
 from tallyrail import Store
+from tallyrail.jobs.relay import drain_outbox
+from tallyrail.jobs.settlement import settle
+from tallyrail.operators.outbox import pending
+from tallyrail.operators.settlement import captured
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.scratch import held
-from tallyrail.sources.tables import PAYMENTS
-from tests.support import frame, payment, plan_of
+from tallyrail.sources.tables import OUTBOX, PAYMENTS
+from tests.support import at, frame, outbox_row, payment, plan_of
 
 
 def operators(plan: str) -> list[str]:
@@ -65,18 +69,22 @@ def test_a_payload_is_parsed_once_however_many_fields_are_read(query_plan):
     assert "EqualTo(topic,payouts.requested)" in plan
 
 
-def test_updates_are_read_only_for_changeable_columns(spark, store_of):
-    store = store_of(payments=[payment("p1")])
-    with store.commit("test") as commit:
-        commit.update(PAYMENTS, frame(spark, PAYMENTS, [payment("p1", state="FAILED")]))
-    assert "payments.update" in plan_of(store.read(PAYMENTS).select("state"))
-    assert "payments.update" not in plan_of(store.read(PAYMENTS).select("idempotency_key"))
+def test_filters_still_reach_the_scan_after_a_settlement_and_a_drain(store_of, topics):
+    store = store_of(payments=[payment("p1", state="CAPTURED")], outbox=[outbox_row(1)])
+    settle(store, at(days=1))
+    drain_outbox(store, topics, at(days=1))
+    for rows, pushed in (
+        (captured(store.read(PAYMENTS)), "EqualTo(state,CAPTURED)"),
+        (pending(store.read(OUTBOX)), "IsNull(published_at)"),
+    ):
+        assert rows.isEmpty() and pushed in plan_of(rows)
+        assert operators(plan_of(rows)) == ["Scan", "ColumnarToRow", "Filter"]
 
 
-def test_a_small_input_does_not_shuffle_a_large_table(spark, data_root):
+def test_a_small_input_does_not_shuffle_a_large_table(spark, data_root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
-    store = Store(session, data_root / "sf0.1").fork()
+    store = Store(session, tmp_path, Store(session, data_root / "sf0.1"))
     with store.commit("test", small_input=True) as commit:
         few = held(frame(session, "payment_id string", [{"payment_id": "p1"}]))
         used = operators(plan_of(commit.related(PAYMENTS, few)))

@@ -9,11 +9,16 @@ from unittest.mock import Mock
 import pytest
 
 from tallyrail.jobs import consumers, relay
-from tallyrail.jobs.topics import expire_records, replay_dead_letters, screen_events
+from tallyrail.jobs.topics import (
+    expire_records,
+    import_dead_letters,
+    replay_dead_letters,
+    screen_events,
+)
 from tallyrail.model import Topic
 from tallyrail.operators import dead_letters, events
 from tallyrail.operators.dead_letters import Selection
-from tallyrail.operators.delivery import RetryPolicy
+from tallyrail.operators.delivery import RetryPolicy, connection_sink
 from tallyrail.sources import tables
 from tallyrail.sources.tables import LEDGER_ENTRIES, OUTBOX, PAYMENTS, TOPIC_RECORDS
 from tests.support import (
@@ -114,43 +119,86 @@ def test_failures_become_dead_letters_once_even_after_a_stop(store_of, topics):
     ]
 
 
-def test_an_outside_write_is_tried_three_times(store_of, topics, tmp_path):
-    written = tmp_path / "outside"
+def test_a_rerun_with_more_consumers_adds_their_letters(store_of, topics):
+    # The payload is damaged on purpose.
+    store, everyone = store_of(topic_records=[record(1, "{")]), consumers.standard_consumers()
+    with stopped_before_commit():
+        consumers.run_consumers(store, store.read(TOPIC_RECORDS), everyone[2:], topics, START)
+    consumers.run_consumers(store, store.read(TOPIC_RECORDS), everyone, topics, at(1))
+    letters = dead_letters.open_letters(topics.read(Topic.DEAD_LETTERS))
+    assert keyed(letters, "consumer_group", "origin_id") == {each.group: 1 for each in everyone}
+
+
+def test_an_outside_write_is_tried_three_times(spark, store_of, topics, tmp_path):
+    written, connections = tmp_path / "outside", tmp_path / "connections"
     written.mkdir()
+    connections.touch()
 
     @contextmanager
     def connect():
-        # A made-up store that fails as often as the payment id says.
-        failures = {"once": 1, "twice": 2, "always": 99}
-
-        def write(row):
-            if row["payment_id"] == "invalid":
-                raise ValueError("refused")
-            if failures.get(row["payment_id"]):
-                failures[row["payment_id"]] -= 1
-                raise TimeoutError("busy")
-            (written / row["payment_id"]).touch()
+        # A made-up store whose first connection breaks, and that then fails as the payment id says.
+        connections.write_text(connections.read_text() + "+")
+        if (attempt := len(connections.read_text())) == 1:
+            raise TimeoutError("no answer")
+        errors = {"invalid": "refused", "always": "busy"}
+        if attempt < 3:
+            errors["twice"] = "busy"
+
+        def write(batch):
+            names = dict(zip(batch["record_id"].to_pylist(), batch["payment_id"].to_pylist()))
+            for name in set(names.values()) - set(errors):
+                (written / name).touch(exist_ok=False)
+            return {record_id: errors[name] for record_id, name in names.items() if name in errors}
 
         yield write
 
-    names = ["fine", "once", "twice", "always", "invalid"]
-    store = store_of(topic_records=[record(n, event(name)) for n, name in enumerate(names)])
-    policy = RetryPolicy(first_wait=timedelta(milliseconds=1))
-    forwarder = consumers.forwarding_consumer("outside", connect, policy)
+    names = ["once", "twice", "always", "invalid"]
+    records = [record(n, event(name)) for n, name in enumerate(names)]
+    store, sink = store_of(topic_records=records * 2), connection_sink(connect)
+    policy = RetryPolicy(first_wait=timedelta(milliseconds=1), permanent="refused")
+    forwarder = consumers.forwarding_consumer(
+        "outside", lambda rows, attempt: sink(rows.coalesce(1), attempt), policy
+    )
     consumers.run_consumers(store, store.read(TOPIC_RECORDS), [forwarder], topics, START)
 
     assert keyed(store.read(tables.receipts("outside")), "payment_id", "attempts", "error") == {
-        "fine": (1, None),
         "once": (2, None),
         "twice": (3, None),
-        "always": (3, "TimeoutError: busy"),
-        "invalid": (1, "ValueError: refused"),
+        "always": (3, "busy"),
+        "invalid": (2, "refused"),
     }
-    assert sorted(path.name for path in written.iterdir()) == ["fine", "once", "twice"]
+    assert sorted(path.name for path in written.iterdir()) == ["once", "twice"]
     letters = dead_letters.open_letters(topics.read(Topic.DEAD_LETTERS))
     assert tuples(letters, "original_payload") == [(event("always"),), (event("invalid"),)]
 
 
+def test_letters_are_imported_to_the_byte_once_and_can_be_replayed(store_of, topics):
+    embedded = '{ "error" : "inner", "n":1.50,\n"s":"\\u00e9}" }'
+
+    def envelope(original):
+        fields = '"consumer_group":"g","original_topic":"payments.received","attempts":"3"'
+        return f'{{"original_payload": {original} ,{fields}}}'
+
+    texts = [envelope(each) for each in (embedded, "[1, {}]", '"quoted"', "7", "{")]
+    store = store_of(topic_records=[record(*each, Topic.DEAD_LETTERS) for each in enumerate(texts)])
+    for _ in range(2):
+        import_dead_letters(store, store.read(TOPIC_RECORDS), topics)
+    imported = store.read(tables.IMPORTED_LETTERS)
+    assert keyed(imported, "record_id", "form", "consumer_group", "original_payload") == {
+        0: ("EMBEDDED", "g", embedded),
+        1: ("EMBEDDED", "g", "[1, {}]"),
+        2: ("TEXT", "g", "quoted"),
+        3: ("UNREADABLE", None, None),
+        4: ("UNREADABLE", None, None),
+    }
+    assert set(tuples(imported, "error", "attempts")) == {(None, None)}
+    assert tuples(store.read(tables.UNREADABLE_RECORDS), "payload") == [(texts[3],), (texts[4],)]
+
+    replay_dead_letters(store, topics.read(Topic.DEAD_LETTERS), topics, START)
+    replayed = tuples(topics.read(Topic.RECEIVED), "origin_id", "payload")
+    assert replayed == [(0, embedded), (1, "[1, {}]"), (2, "quoted")]
+
+
 def test_screening_sets_bad_records_aside_untouched(store_of):
     records = [record(1, event("p1")), record(2, " {} "), record(2, " {} "), record(3, None)]
     store = store_of(topic_records=records)
@@ -217,6 +265,8 @@ def test_repairs_are_proposed_from_the_best_clue(either_spark):
         ),
         '{"payment_id":"aaaaaaaa-1': ("ID_PREFIX", ids[0], ""),
         '{"payment_id":"aaaaaaaa-9': ("NONE", None, ""),
+        '{"payment_id":"aa': ("ID_PREFIX", ids[0], ""),
+        '{"payment_id":"bbbbbbbb-2': ("ID_PREFIX", ids[2], ""),
         '{"payment_id":"bbbbbbbb': ("NONE", None, ""),
         event("unbooked").replace('"', "'"): ("SYNTAX", "unbooked", ""),
         f"[{event('unbooked', amount_minor='12')}] end": ("SYNTAX", "unbooked", ""),

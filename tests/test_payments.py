@@ -156,14 +156,15 @@ def test_each_status_request_is_answered_once(store_of):
 def test_an_export_holds_no_instruments_and_replaces_only_its_days(spark, tmp_path):
     metadata = {"card_number": "token-1", "upi_id": None, "channel": "web"}
     first = [payment("p1", metadata=metadata), payment("p2"), payment("p3", 86400)]
-    for rows in (first, [payment("p1", metadata=metadata, state="FAILED")]):
-        payments.export_redacted(frame(spark, PAYMENTS, rows), str(tmp_path))
+    again, target = [payment("p1", metadata=metadata, state="FAILED")], tmp_path / "export"
+    payments.export_redacted(frame(spark, PAYMENTS, first), str(target), ["upi_id"])
+    payments.export_redacted(frame(spark, PAYMENTS, again), str(target))
 
-    exported = payments.read_export(spark, str(tmp_path))
+    exported = spark.read.parquet(str(target))
     assert keyed(exported, "payment_id", "state", "metadata", "dropped") == {
         "p1": ("FAILED", [("channel", "web")], 2),
         "p3": ("VALIDATED", None, 0),
     }
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["day=2025-02-10", "day=2025-02-11"]
-    for path in tmp_path.rglob("*.parquet"):
+    assert sorted(path.name for path in target.iterdir()) == ["day=2025-02-10", "day=2025-02-11"]
+    for path in target.rglob("*.parquet"):
         assert "token-1" not in str(pq.ParquetFile(path).read().to_pylist())

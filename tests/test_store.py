@@ -1,16 +1,16 @@
 """Tables, commits, topics and scratch space."""
 
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyrail import Store
 from tallyrail.functions.times import instant
-from tallyrail.jobs.maintenance import compact
 from tallyrail.model import Topic
-from tallyrail.sources.folders import ConcurrentWrite
+from tallyrail.sources.folders import Folder
 from tallyrail.sources.kafka import from_kafka, to_kafka
 from tallyrail.sources.scratch import CHECKPOINT_SETTING, Scratch, held, shared_folder
 from tallyrail.sources.tables import ACCOUNT_VELOCITY, ACCOUNTS, OUTBOX, PAYMENTS
@@ -40,36 +40,54 @@ def messages(spark, *origin_ids, topic=Topic.RECEIVED):
         {"topic": topic, "record_key": "alpha", "payload": f"m{each}", "origin_id": each}
         for each in origin_ids
     ]
-    return frame(spark, MESSAGES, rows)
+    return frame(spark, MESSAGES, rows).withColumn("record_id", F.col("origin_id"))
 
 
-def test_the_latest_update_wins_and_other_columns_stay(store_of):
+def test_an_update_leaves_plain_parquet_with_each_row_once(spark, store_of):
     store = store_of(payments=[payment("p1"), payment("p2")])
-    before = store.read(PAYMENTS)
-    write(store, "append", PAYMENTS, payment("p3"))
+    write(store, "append", PAYMENTS, payment("p3", 86400))
     write(store, "update", PAYMENTS, payment("p1", 1, state="CAPTURED", amount_minor=1))
     write(
         store, "update", PAYMENTS, payment("p1", 2, state="SETTLED"), payment("p3", state="FAILED")
     )
-    assert tuples(store.read(PAYMENTS), "payment_id", "state", "amount_minor", "updated_at") == [
-        ("p1", "SETTLED", 5000, at(2)),
-        ("p2", "VALIDATED", 5000, START),
-        ("p3", "FAILED", 5000, START),
-    ]
-    assert tuples(before, "state") == [("VALIDATED",)] * 2
-
-
-def test_compaction_keeps_the_rows_and_shortens_the_read(store_of):
+    for rows in (store.read(PAYMENTS), spark.read.parquet(f"{store.root.path}/payments")):
+        assert tuples(rows, "payment_id", "state", "amount_minor", "updated_at") == [
+            ("p1", "SETTLED", 5000, at(2)),
+            ("p2", "VALIDATED", 5000, START),
+            ("p3", "FAILED", 5000, START),
+        ]
+    assert tuples(store.added(PAYMENTS), "payment_id") == [("p3",)]
+
+
+def test_an_update_rewrites_only_the_files_it_touches_and_deletes_none(spark, tmp_path):
+    root = tmp_path / "a store 100%"
+    store = Store(spark, root)
+    write(store, "append", PAYMENTS, payment("p1"), payment("next day", 86400))
+    write(store, "append", PAYMENTS, payment("p2"))
+    before = set(root.rglob("*.parquet"))
+    write(store, "update", PAYMENTS, payment("p2", state="FAILED"))
+    after = set(root.rglob("*.parquet"))
+    assert (len(before), len(before & after), len(after)) == (3, 2, 4)
+    assert tuples(store.read(PAYMENTS, ["2025-02-10"]), "state") == [("FAILED",), ("VALIDATED",)]
+
+
+def test_an_update_of_figures_adds_unknown_keys(store_of):
     store = store_of()
-    for name, count in [("a", 1), ("a", 2), ("b", 1)]:
+    for name, count in [("a", 1), ("a", 2), ("b", 1), ("c", 9)]:
         write(store, "update", ACCOUNT_VELOCITY, {"account_id": name, "velocity_count": count})
-    compact(store, ACCOUNT_VELOCITY)
-    assert all("/compact/" in path for path in store.read(ACCOUNT_VELOCITY).inputFiles())
-    write(store, "update", ACCOUNT_VELOCITY, {"account_id": "c", "velocity_count": 9})
     counts = keyed(store.read(ACCOUNT_VELOCITY), "account_id", "velocity_count")
     assert counts == {"a": 2, "b": 1, "c": 9}
 
 
+def test_a_key_is_found_even_if_its_time_points_to_another_day(spark, store_of):
+    store = store_of()
+    write(store, "append", PAYMENTS, payment("p1"), payment("p2", 86400))
+    near = store.matching(PAYMENTS, frame(spark, PAYMENTS, [payment("p1")]))
+    far = store.matching(PAYMENTS, frame(spark, PAYMENTS, [payment("p2")]))
+    assert (len(near.inputFiles()), tuples(near, "payment_id")) == (1, [("p1",)])
+    assert tuples(far, "payment_id") == [("p2",)]
+
+
 def test_a_commit_with_one_failing_write_leaves_nothing(spark, store_of):
     store = store_of()
     broken = frame(spark, ACCOUNTS, [account()]).withColumn("status", F.raise_error("on purpose"))
@@ -80,36 +98,43 @@ def test_a_commit_with_one_failing_write_leaves_nothing(spark, store_of):
     assert list(Path(store.root.path).iterdir()) == []
 
 
-def test_only_writers_of_the_same_table_conflict(spark, store_of):
-    store = store_of()
-    with store.commit("slow") as slow:
-        slow.append(PAYMENTS, frame(spark, PAYMENTS, [payment("p1")]))
-        write(store, "append", ACCOUNTS, account())
-    with pytest.raises(ConcurrentWrite), store.commit("slow") as slow:
-        slow.append_new(PAYMENTS, frame(spark, PAYMENTS, [payment("p2")]))
-        write(store, "append", PAYMENTS, payment("p2"))
-    assert tuples(store.read(PAYMENTS), "payment_id") == [("p1",), ("p2",)]
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_stop_between_any_two_moves_leaves_all_or_nothing(spark, store_of, moves_done):
+    store, move, moves = store_of(), Folder.move_to, count()
+    write(store, "append", PAYMENTS, payment("p1"))
+
+    def stopping(source, target):
+        if next(moves) >= moves_done:
+            raise OSError("stopped on purpose")
+        move(source, target)
+
+    with patch.object(Folder, "move_to", stopping), pytest.raises(OSError, match="on purpose"):
+        with store.commit("test") as commit:
+            commit.update(PAYMENTS, frame(spark, PAYMENTS, [payment("p1", state="FAILED")]))
+            commit.append(OUTBOX, frame(spark, OUTBOX, [outbox_row(1)]))
+            commit.append(ACCOUNTS, frame(spark, ACCOUNTS, [account()]))
+    reopened = Store(spark, store.root.path)
+    found = [tuples(reopened.read(PAYMENTS), "state"), reopened.read(OUTBOX).count()]
+    assert found == ([[("FAILED",)], 1] if moves_done else [[("VALIDATED",)], 0])
 
 
 @pytest.mark.parametrize("highest", [41, LARGEST])
-def test_serial_ids_are_distinct_and_rise_with_each_append(store_of, highest):
+def test_new_serial_ids_never_overtake_old_ones(store_of, highest):
     store = store_of(outbox=[outbox_row(3), outbox_row(highest)])
     write(store, "append", OUTBOX, outbox_row(1))
     write(store, "append", OUTBOX)
     write(store, "append", OUTBOX, outbox_row(2))
-    ids = keyed(store.read(OUTBOX), "aggregate_id", "outbox_id")
-    assert 41 < ids["p1"] < ids["p2"] < LARGEST
+    in_order = keyed(store.read(OUTBOX), "outbox_id", "aggregate_id")
+    assert list(in_order.values()) == ["p3", f"p{highest}", "p1", "p2"]
 
 
-def test_a_fork_and_its_base_do_not_change_each_other(store_of):
+def test_a_base_is_only_read(spark, store_of, tmp_path):
     base = store_of(payments=[payment("p1")])
     write(base, "update", PAYMENTS, payment("p1", state="CAPTURED"))
-    fork = base.fork()
-    write(fork, "update", PAYMENTS, payment("p1", state="SETTLED"))
-    assert tuples(fork.read(PAYMENTS), "state") == [("SETTLED",)]
+    store = Store(spark, tmp_path / "on top", base)
+    write(store, "update", PAYMENTS, payment("p1", state="SETTLED"))
+    assert tuples(store.read(PAYMENTS), "state") == [("SETTLED",)]
     assert tuples(base.read(PAYMENTS), "state") == [("CAPTURED",)]
-    write(base, "append", PAYMENTS, payment("after the fork"))
-    assert tuples(fork.read(PAYMENTS), "payment_id") == [("p1",)]
 
 
 def test_a_missing_store_is_an_error(spark, tmp_path):
@@ -133,23 +158,21 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize("origin_ids", [(9, 2, 5), (LARGEST, SMALLEST, 5)])
-def test_a_topic_keeps_the_order_of_a_key_across_publications(spark, topics, origin_ids):
-    topics.publish(messages(spark, *origin_ids), instant(START), "first")
-    topics.publish(messages(spark, 1), instant(at(1)), "second")
-    records = tuples(topics.read(Topic.RECEIVED), "record_id", "payload", "partition_no")
-    assert [payload for _, payload, _ in records] == [f"m{n}" for n in (*sorted(origin_ids), 1)]
-    assert len({partition for *_, partition in records}) == 1
+def test_a_topic_holds_records_in_the_order_of_their_ids(spark, topics, origin_ids):
+    topics.publish(messages(spark, *origin_ids), instant(START))
+    records = tuples(topics.read(Topic.RECEIVED), "record_id", "payload")
+    assert [payload for _, payload in records] == [f"m{n}" for n in sorted(origin_ids)]
 
 
-def test_publishing_again_under_a_label_sends_only_what_is_new(spark, topics):
-    topics.publish(messages(spark, 1, 2), instant(START), "relay")
-    topics.publish(messages(spark, 1, 2, 3), instant(START), "relay")
+def test_publishing_after_a_stop_sends_only_what_is_new(spark, topics):
+    topics.publish(messages(spark, 1, 2), instant(START))
+    topics.publish(messages(spark, 1, 2, 3), instant(START), skip_sent=True)
     assert tuples(topics.read(), "origin_id") == [(1,), (2,), (3,)]
 
 
 def test_a_topic_name_cannot_leave_the_folder(spark, topics):
     odd = messages(spark, 1, topic="../up").union(messages(spark, 2, topic=""))
-    topics.publish(odd, instant(START), "odd")
+    topics.publish(odd, instant(START))
     assert tuples(topics.read(), "topic") == [("",), ("../up",)]
     assert all(path.name.startswith("topic=") for path in Path(topics.root.path).iterdir())
 

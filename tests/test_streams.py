@@ -3,25 +3,28 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from tallyrail import Store, Topics
+from tallyrail.jobs.consumers import notification_consumer
 from tallyrail.jobs.relay import drain_outbox
 from tallyrail.model import Topic
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.queries.common import MONTH_END, Rehearsal
+from tallyrail.queries.settlement import carried_batches
 from tallyrail.sources import tables
 from tallyrail.sources.feeds import stream_feed
 from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.tables import ALL_TABLES, PAYMENTS, SETTLEMENT_BATCHES, SUBMISSIONS
 from tallyrail.streaming.end_to_end import stream_intake_to_payout
-from tallyrail.streaming.events import stream_relay
+from tallyrail.streaming.events import stream_consumer, stream_relay
 from tallyrail.streaming.intake import stream_claims
 from tallyrail.streaming.payouts import flag_overdue_payouts, stream_payout_matching
-from tallyrail.streaming.runner import Runner, await_all
+from tallyrail.streaming.runner import Runner
 from tallyrail.streaming.settlement import stream_settlement
 from tests.odd_tables import OddTables
 from tests.support import (
@@ -31,6 +34,7 @@ from tests.support import (
     assert_same_rows,
     at,
     bank_line,
+    event,
     keyed,
     make_store,
     outbox_row,
@@ -76,14 +80,14 @@ def forget_last_batch(progress: Path) -> None:
 def resumed(request, spark, tmp_path_factory):
     """Each selected query, run again on the same checkpoints whenever its feeds have grown."""
     odd, root = OddTables(seed=4).tables(), tmp_path_factory.mktemp("resumed")
-    make_store(spark, root / "whole", **odd)
+    whole = make_store(spark, root / "whole", **odd)
     current = ContextVar("rehearsal")
 
     def run(name):
         folder = root / name
         fixed = {table: rows for table, rows in odd.items() if table not in FEEDS[name]}
         source = make_store(spark, folder / "source", **fixed)
-        store = source.fork(str(folder / "store"))
+        store = Store(spark, folder / "store", whole)
         runner = Runner(store, str(folder / "progress"), as_of=MONTH_END)
         current.set(
             Rehearsal(source, store, Topics(spark, folder / "topics"), runner, Scratch(spark))
@@ -161,7 +165,7 @@ def test_a_window_stays_open_across_a_stop_and_pays_only_what_is_captured(
     def captured(name, seconds, **changes):
         return payment(name, seconds, state="CAPTURED", **changes)
 
-    early = [captured("p1", 10), captured("failed", 20, currency="USD"), captured("open", 3899)]
+    early = [captured("p1", 10), captured("failed", 20), captured("open", 3899)]
     later = [
         captured("p2", 30, updated_at=at(3899.999999)),
         captured("late", 40, updated_at=at(3900)),
@@ -170,11 +174,11 @@ def test_a_window_stays_open_across_a_stop_and_pays_only_what_is_captured(
     stored = [row | {"state": "FAILED"} if row is early[1] else row for row in early + later]
     store, feed = store_of(payments=stored), Feed(spark, tmp_path, tables.CAPTURES)
     feed.add(*early)
-    await_all(stream_settlement(runner_of(store), feed.stream))
+    stream_settlement(runner_of(store), feed.stream).awaitTermination()
     assert store.read(SETTLEMENT_BATCHES).isEmpty()
 
     feed.add(*later)
-    await_all(stream_settlement(runner_of(store), feed.stream))
+    stream_settlement(runner_of(store), feed.stream).awaitTermination()
     assert tuples(store.read(SETTLEMENT_BATCHES), "window_start", "total_minor") == [(START, 10000)]
     assert tuples(store.read(PAYMENTS).where("state = 'SETTLED'"), "payment_id") == [
         ("p1",),
@@ -182,8 +186,68 @@ def test_a_window_stays_open_across_a_stop_and_pays_only_what_is_captured(
     ]
     assert store.read(tables.OUTBOX).count() == 2
     assert tuples(store.read(tables.LATE_CAPTURES), "payment_id") == [("late",)]
-    refused = tuples(store.read(tables.REFUSED_GROUPS), "currency", "reason")
-    assert refused == [("USD", "MEMBERS_CHANGED")]
+    assert tuples(store.read(tables.OPEN_CAPTURES), "payment_id") == [("closing",), ("open",)]
+
+
+@pytest.mark.parametrize("cuts", [(4,), (2, 4), (1, 2, 3, 4)])
+def test_a_booking_time_that_runs_ahead_closes_no_window_early(spark, store_of, tmp_path, cuts):
+    times = {"p1": (10, 10), "ahead": (9000, 20), "p2": (30, 30), "closing": (3900, 3900)}
+    rows = [
+        payment(name, created, state="CAPTURED", updated_at=at(updated), account_id=name)
+        for name, (created, updated) in times.items()
+    ]
+    store, feed = store_of(payments=rows), Feed(spark, tmp_path, tables.CAPTURES)
+    for start, end in pairwise((0, *cuts)):
+        feed.add(*rows[start:end])
+        stream_settlement(runner_of(store), feed.stream).awaitTermination()
+    assert tuples(store.read(SETTLEMENT_BATCHES), "account_id") == [("p1",), ("p2",)]
+    assert tuples(store.read(tables.OPEN_CAPTURES), "payment_id") == [("ahead",), ("closing",)]
+
+
+def test_a_backlog_is_paid_out_once_wherever_the_run_is_stopped(spark, store_of, topics, tmp_path):
+    store, feed = store_of(accounts=[account()]), Feed(spark, tmp_path, SUBMISSIONS)
+    three_days_on = at(days=3)
+
+    def run(feed_ends_at=None):
+        runner = runner_of(store, as_of=three_days_on)
+        stream_intake_to_payout(runner, topics, feed.stream, feed_ends_at=feed_ends_at)
+
+    feed.add(submission(1, 10), submission(2, 3899))
+    run()
+    feed.add(submission(3, 20), submission(4, 3900), submission(5, 30))
+    for stage in ("intake", "relay", "ledger", "settlement", "close-windows", "relay"):
+        with stopped_before_commit(job=stage):
+            run(three_days_on)
+    run(three_days_on)
+
+    batches = tuples(carried_batches(store), "window_start", "total_minor", "carried_count")
+    assert batches == [(START, 5000, 0), (at(3600), 7500, 1)]
+    assert dict(tuples(topics.read().groupBy("topic").count())) == {
+        Topic.RECEIVED: 5,
+        Topic.SETTLED: 2,
+        Topic.PAYOUTS: 2,
+    }
+    once_each = (tables.LEDGER_ENTRIES, tables.FRAUD_SCORES, tables.NOTIFICATIONS)
+    assert [store.read(table).count() for table in once_each] == [10, 5, 5]
+
+
+def test_a_running_consumer_recalls_earlier_work_from_state(spark, store_of, topics, tmp_path):
+    store = store_of(notifications=[{"payment_id": "old", "record_id": 0}])
+    feed, consumer = Feed(spark, tmp_path, tables.TOPIC_RECORDS), notification_consumer()
+    runner = runner_of(store, every=timedelta(milliseconds=200))
+    stream = stream_consumer(runner, feed.stream, consumer, topics)
+    try:
+        feed.add(record(1, event("p1")))
+        stream.processAllAvailable()
+        with patch.object(Store, "read", side_effect=AssertionError):
+            names = ["p1", "p1", "old", "p2"]
+            feed.add(*[record(n, event(name)) for n, name in enumerate(names, 1)])
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    notified = keyed(store.read(tables.NOTIFICATIONS), "payment_id", "record_id")
+    assert notified == {"old": 0, "p1": 1, "p2": 4}
+    assert tuples(store.read(consumer.receipts), "record_id") == [(1,), (2,), (3,), (4,)]
 
 
 def test_a_payout_waits_becomes_overdue_and_is_confirmed_by_a_late_line(spark, store_of, tmp_path):
@@ -213,7 +277,7 @@ def test_a_payout_waits_becomes_overdue_and_is_confirmed_by_a_late_line(spark, s
 
 def test_all_stages_can_run_at_once_on_one_store(spark, store_of, topics, tmp_path):
     store, feed = store_of(accounts=[account()]), Feed(spark, tmp_path, SUBMISSIONS)
-    runner = runner_of(store, every=timedelta(milliseconds=200), as_of=at(60))
+    runner = runner_of(store, every=timedelta(milliseconds=200), as_of=at(days=3))
     stages = stream_intake_to_payout(runner, topics, feed.stream)
     intake, relay = stages[:2]
     try:
