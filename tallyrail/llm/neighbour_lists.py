@@ -1,7 +1,8 @@
 """The steps of NN-descent and graph search that run inside a task, on one block of nodes.
 
 A *list* row has an ``owner``, the nodes it knows as ``others``, best first, their ``scores``, and
-``fresh`` flags for those that it has only just met.
+``fresh`` flags for those that it has only just met. An *offer* row holds all that one block has
+found for one ``group`` of owners.
 """
 
 from collections.abc import Iterator
@@ -13,48 +14,61 @@ import pyarrow as pa
 from tallyrail.llm.arrays import lists, places_in_segments, run_bounds, spans_of_size
 
 LIST_SCHEMA = "owner bigint, others array<bigint>, scores array<double>, fresh array<boolean>"
+OFFER_SCHEMA = "group bigint, owners array<bigint>, others array<bigint>, scores array<double>"
 
 # Arrays of about this many numbers are multiplied or sorted at a time.
 _STEP_VALUES = 1 << 19
 
 
-def introduce(width: int, offers_per_circle: int, members: pa.Table) -> pa.Table:
+def introduce(width: int, offers_per_circle: int, seated: pa.Table) -> pa.Table:
     """Score the members of each circle against each other, and offer each its best finds.
 
     A circle holds the neighbours of one centre, so its members are neighbours of neighbours. Two
     members meet only if one of them is fresh. A find must reach the member's ``floor``.
     """
-    members = members.sort_by("node")
+    nodes, firsts, places = np.unique(
+        seated["node"].to_numpy(), return_index=True, return_inverse=True
+    )
+    members = seated.take(firsts)
     vectors, floors = _matrix(members["vector"]), members["floor"].to_numpy()
-    seats, is_fresh = _seating(members)
+    seats, is_fresh = _seating(seated["centre"].to_numpy(), places, seated["fresh"].to_numpy())
     size = seats.shape[1]
     owners, others, scores = [], [], []
     values_per_circle = size * max(size, vectors.shape[1])
     for part in spans_of_size(np.full(len(seats), values_per_circle), _STEP_VALUES):
-        seated, fresh = seats[part], is_fresh[part]
-        gathered = vectors[seated].astype(np.float64, copy=False)
+        places, fresh = seats[part], is_fresh[part]
+        gathered = vectors[places].astype(np.float64, copy=False)
         products = gathered @ gathered.transpose(0, 2, 1)
-        wanted = (fresh[:, :, None] | fresh[:, None, :]) & (products >= floors[seated][:, :, None])
-        wanted &= (seated >= 0)[:, :, None] & (seated >= 0)[:, None, :] & ~np.eye(size, dtype=bool)
+        wanted = (fresh[:, :, None] | fresh[:, None, :]) & (products >= floors[places][:, :, None])
+        wanted &= (places >= 0)[:, :, None] & (places >= 0)[:, None, :] & ~np.eye(size, dtype=bool)
         if size > offers_per_circle:
             ranked = np.sort(np.where(wanted, products, -np.inf))
             wanted &= products >= ranked[:, :, -offers_per_circle, None]
         circle, owner, other = np.nonzero(wanted)
-        owners.append(seated[circle, owner])
-        others.append(seated[circle, other])
+        owners.append(places[circle, owner])
+        others.append(places[circle, other])
         scores.append(products[wanted])
-    nodes, scores = members["node"].to_numpy(), np.concatenate(scores)
-    owners, others = nodes[np.concatenate(owners)], nodes[np.concatenate(others)]
-    return _best(width, owners, others, scores, np.ones(len(scores), bool))
+    owners, others, scores = map(np.concatenate, (owners, others, scores))
+    return _offers(width, nodes, members["group"].to_numpy(), owners, nodes[others], scores)
 
 
-def merge(width: int, rows: pa.Table) -> pa.Table:
-    """Merge each owner's lists into one. A node that it knew does not become fresh again."""
-    others = rows["others"].combine_chunks()
-    owners = rows["owner"].to_numpy()[others.value_parent_indices().to_numpy()]
-    scores, fresh = _flat(rows["scores"]), _flat(rows["fresh"])
-    order = np.argsort(fresh, kind="stable")
-    return _best(width, owners[order], _flat(rows["others"])[order], scores[order], fresh[order])
+def merge(width: int, known: pa.Table, offers: pa.Table) -> pa.Table:
+    """Each owner's best of what it knew and what it is offered. Only the unknown are fresh."""
+    rows = known["others"].combine_chunks().value_parent_indices().to_numpy()
+    owners = np.concatenate([known["owner"].to_numpy()[rows], _flat(offers["owners"])])
+    others, scores = (
+        np.concatenate([_flat(known[name]), _flat(offers[name])]) for name in ("others", "scores")
+    )
+    order = _best(width, pd.factorize(owners)[0], others, scores)
+    bounds = run_bounds(owners[order])
+    return pa.table(
+        {
+            "owner": owners[order[bounds[:-1]]],
+            "others": lists(others[order], bounds),
+            "scores": lists(scores[order], bounds),
+            "fresh": lists(order >= len(rows), bounds),
+        }
+    )
 
 
 def split_by_block(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +83,7 @@ def split_by_block(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             row, block = np.divmod(keys[order[bounds[:-1]]], blocks)
             asks = rows.drop_columns("wanted").take(row)
             asks = asks.append_column("wanted", lists(nodes[order], bounds))
-            yield asks.append_column("block", pa.array(block))
+            yield asks.select(batch.schema.names).append_column("block", pa.array(block))
 
 
 def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
@@ -87,42 +101,57 @@ def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
         part = slice(start, start + step)
         scores[part] = np.einsum("ij,ij->i", vectors[rows[part]], queries[askers[part]])
     good = np.flatnonzero(scores >= asks["floor"].to_numpy()[askers])
-    owners = asks["owner"].to_numpy()[askers[good]]
-    return _best(width, owners, nodes[good], scores[good], np.ones(len(good), bool))
+    owners, groups = asks["owner"].to_numpy(), asks["group"].to_numpy()
+    return _offers(width, owners, groups, askers[good], nodes[good], scores[good])
 
 
-def _best(
-    width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray, fresh: np.ndarray
+def _best(width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The places of each owner's ``width`` best others in order, with ties to the lesser.
+
+    Owners are small numbers from 0. Of a pair that repeats, the first counts.
+    """
+    codes, distinct = pd.factorize(others, sort=True)
+    firsts = np.flatnonzero(~pd.Index(owners * len(distinct) + codes).duplicated())
+    order = firsts[np.lexsort((_narrow(codes[firsts]), -scores[firsts], _narrow(owners[firsts])))]
+    return order[places_in_segments(run_bounds(owners[order])) < width]
+
+
+def _offers(
+    width: int,
+    ids: np.ndarray,
+    groups: np.ndarray,
+    owners: np.ndarray,
+    others: np.ndarray,
+    scores: np.ndarray,
 ) -> pa.Table:
-    """Lists of each owner's ``width`` best others, ties to the lesser. A pair's first counts."""
-    owner_codes, other_codes = pd.factorize(owners)[0], pd.factorize(others, sort=True)[0]
-    firsts = np.flatnonzero(~pd.Index(owner_codes * len(others) + other_codes).duplicated())
-    keys = (_narrow(other_codes[firsts]), -scores[firsts], _narrow(owner_codes[firsts]))
-    order = firsts[np.lexsort(keys)]
-    order = order[places_in_segments(run_bounds(owners[order])) < width]
-    bounds = run_bounds(owners[order])
+    """Offer rows of the best finds. ``owners`` are places in ``ids`` and ``groups``."""
+    order = _best(width, owners, others, scores)
+    order = order[np.argsort(_narrow(groups[owners[order]]), kind="stable")]
+    owners = owners[order]
+    bounds = run_bounds(groups[owners])
     return pa.table(
         {
-            "owner": owners[order[bounds[:-1]]],
+            "group": groups[owners[bounds[:-1]]],
+            "owners": lists(ids[owners], bounds),
             "others": lists(others[order], bounds),
             "scores": lists(scores[order], bounds),
-            "fresh": lists(fresh[order], bounds),
         }
     )
 
 
-def _seating(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One row per circle: its members' places in the table, padded with -1, and which are fresh."""
-    fresh, old = (members[name].combine_chunks() for name in ("fresh_in", "old_in"))
-    places = np.concatenate([each.value_parent_indices().to_numpy() for each in (fresh, old)])
-    centres = np.concatenate([each.flatten().to_numpy() for each in (fresh, old)])
+def _seating(
+    centres: np.ndarray, members: np.ndarray, fresh: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One row per circle: its distinct members, padded with -1, and which of them are fresh."""
     circles, names = pd.factorize(centres, sort=True)
-    _, order = np.unique(circles * len(members) + places, return_index=True)
-    chairs = places_in_segments(run_bounds(circles[order]))
+    _, firsts, seat_of = np.unique(
+        circles * len(members) + members, return_index=True, return_inverse=True
+    )
+    chairs = places_in_segments(run_bounds(circles[firsts]))[seat_of]
     seats = np.full((len(names), chairs.max() + 1), -1)
     is_fresh = np.zeros(seats.shape, bool)
-    seats[circles[order], chairs] = places[order]
-    is_fresh[circles[order], chairs] = order < len(fresh.flatten())
+    seats[circles, chairs] = members
+    is_fresh[circles[fresh], chairs[fresh]] = True
     return seats, is_fresh
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrail.llm import neighbour_lists
-from tallyrail.llm.neighbour_lists import LIST_SCHEMA
+from tallyrail.llm.neighbour_lists import LIST_SCHEMA, OFFER_SCHEMA
 from tallyrail.llm.staging import staged
 from tallyrail.llm.tasks import ship_library
 from tallyrail.plans.groups import first_per_key, lookup, with_position
@@ -169,7 +169,7 @@ def _descend(vectors: DataFrame, count: int, blocks: int, descent: Descent) -> D
         known = _merged(known, offers, degree, blocks)
         if _fresh_count(known) <= descent.settled_share * count * degree:
             break
-        circles = _circles(known, degree, number)
+        circles = staged(_circles(known, degree, number))
         floors = known.select(F.col("owner").alias("node"), _floor(degree))
         standing = vectors.join(floors, "node", "left").fillna(_NO_FLOOR, "floor")
     return known
@@ -178,17 +178,14 @@ def _descend(vectors: DataFrame, count: int, blocks: int, descent: Descent) -> D
 def _introduced(
     circles: DataFrame, standing: DataFrame, blocks: int, degree: int, offers_per_circle: int
 ) -> DataFrame:
-    """Take each node's vector once to every block where it is in a circle, for offers."""
+    """Join the circles with their members' vectors, and return what the members find there."""
 
-    def introduce(members: pa.Table) -> pa.Table:
-        return neighbour_lists.introduce(degree, offers_per_circle, members)
+    def introduce(seated: pa.Table) -> pa.Table:
+        return neighbour_lists.introduce(degree, offers_per_circle, seated)
 
-    block, fresh = (F.col("centre") % blocks).alias("block"), F.col("fresh")
-    seats = circles.groupBy(block, F.col("member").alias("node")).agg(
-        F.collect_list(F.when(fresh, F.col("centre"))).alias("fresh_in"),
-        F.collect_list(F.when(~fresh, F.col("centre"))).alias("old_in"),
-    )
-    return seats.join(standing, "node").groupBy("block").applyInArrow(introduce, LIST_SCHEMA)
+    seated = lookup(circles.withColumnRenamed("member", "node"), standing, ["node"], "inner")
+    places = {"block": F.col("centre") % blocks, "group": _group("node", blocks)}
+    return seated.withColumns(places).groupBy("block").applyInArrow(introduce, OFFER_SCHEMA)
 
 
 def _circles(known: DataFrame, degree: int, salt: int) -> DataFrame:
@@ -212,9 +209,11 @@ def _walk(nodes: DataFrame, queries: DataFrame, width: int) -> DataFrame:
         F.lit(_NO_FLOOR).alias("floor"),
         F.array_union(starts, F.array_compact(F.array("node"))).alias("wanted"),
     )
+    groups = query_count * width // ASKS_PER_TASK + 1
     while True:
+        asks = asks.withColumn("group", _group("owner", groups))
         offers = _scored(asks, nodes, blocks, width, may_be_hot=query_count > ASKS_PER_TASK)
-        beams = _merged(beams, offers, width, query_count * width // ASKS_PER_TASK + 1)
+        beams = _merged(beams, offers, width, groups)
         if not _fresh_count(beams):
             return beams
         entries = beams.select("owner", F.inline(F.arrays_zip("others", "fresh")))
@@ -248,20 +247,23 @@ def _scored(
         asks = lookup(asks, copies, ["block"]).withColumn("copy", own_copy).drop("copies")
         every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
         vectors = vectors.join(copies, "block").withColumn("copy", every_copy).drop("copies")
-    return asks.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(answer, LIST_SCHEMA)
+    return asks.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(answer, OFFER_SCHEMA)
 
 
 def _merged(known: DataFrame | None, offers: DataFrame, width: int, groups: int) -> DataFrame:
     """The owners' best lists, in which only what came from the offers is fresh."""
 
-    def merge(rows: pa.Table) -> pa.Table:
-        return neighbour_lists.merge(width, rows)
+    def merge(lists: pa.Table, offered: pa.Table) -> pa.Table:
+        return neighbour_lists.merge(width, lists, offered)
+
+    if known is None:
+        known = offers.sparkSession.createDataFrame([], LIST_SCHEMA).limit(0)
+    by_group = known.withColumn("group", _group("owner", groups)).groupBy("group")
+    return staged(by_group.cogroup(offers.groupBy("group")).applyInArrow(merge, LIST_SCHEMA))
+
 
-    if known is not None:
-        stale = F.array_repeat(F.lit(False), F.size("fresh"))
-        offers = offers.unionByName(known.withColumn("fresh", stale))
-    grouped = offers.withColumn("group", F.pmod(F.xxhash64("owner"), F.lit(groups)))
-    return staged(grouped.groupBy("group").applyInArrow(merge, LIST_SCHEMA))
+def _group(owner: str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(owner), F.lit(groups))
 
 
 def _fresh_count(known: DataFrame) -> int:
