@@ -217,13 +217,12 @@ def _counted(table: pa.Table) -> Counter:
 
 
 @contextmanager
-def stopped_before_commit(skip: int = 0, job: str = ""):
-    """Let ``skip`` commits through, then stop the ``job`` just before its writes count."""
-    publish, calls = Store._publish, []
+def stopped_before_commit(job: str = ""):
+    """Stop that job, or any, after its writes but before they count."""
+    publish = Store._publish
 
     def stop(store, staged):
-        calls.append(staged)
-        if len(calls) > skip and staged.name.startswith(job):
+        if staged.name.startswith(job):
             raise OSError("stopped on purpose")
         publish(store, staged)
 

@@ -79,7 +79,7 @@ def test_events_and_rejects_give_back_what_was_booked_and_sent(store_of):
     refused = [seq for seq in answers if answers[seq][1] is None]
     originals = tuples(store.read(SUBMISSIONS).where(F.col("seq").isin(refused)))
     rejects = tuples(store.read(tables.REJECTED_SUBMISSIONS))
-    assert rejects == [(*row, answers[row[0]][0]) for row in originals]
+    assert rejects == [(*row, answers[row[0]][0], None) for row in originals]
 
 
 def test_a_stop_books_nothing_and_reruns_book_once(store_of):

@@ -156,8 +156,8 @@ def test_a_run_that_is_stopped_at_every_stage_still_passes_all_audits(store_of,
     def run():
         intake_to_payout(store, topics, store.read(tables.SUBMISSIONS), at(days=60))
 
-    for stages_done in range(1, 5):
-        with stopped_before_commit(skip=stages_done):
+    for stage in ("intake", "relay", "consumers", "settlement", "relay"):
+        with stopped_before_commit(stage):
             run()
     run()
 

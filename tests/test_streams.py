@@ -216,7 +216,7 @@ def test_a_backlog_is_paid_out_once_wherever_the_run_is_stopped(spark, store_of,
     run()
     feed.add(submission(3, 20), submission(4, 3900), submission(5, 30))
     for stage in ("intake", "relay", "ledger", "settlement", "close-windows", "relay"):
-        with stopped_before_commit(job=stage):
+        with stopped_before_commit(stage):
             run(three_days_on)
     run(three_days_on)
 
