@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from tallyrail.llm.arrays import lists, records
 from tallyrail.llm.minhash import Member, Similarity, spanning_links
 from tallyrail.llm.staging import build_side, staged, without_documents
-from tallyrail.llm.tasks import of_text, portions, whole_text
+from tallyrail.llm.tasks import map_batches, of_text, portions, whole_text
 from tallyrail.plans.graphs import components
 from tallyrail.plans.groups import Groups, first_per_key, lookup
 from tallyrail.sources.scratch import Scratch
@@ -191,7 +191,7 @@ def _confirm(texts: DataFrame, seated: DataFrame, similarity: Similarity) -> Dat
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block", "doc_id")
     )
-    return staged(tiles.mapInArrow(partial(_link_tiles, similarity), "node bigint, hub bigint"))
+    return staged(map_batches(tiles, partial(_link_tiles, similarity), "node bigint, hub bigint"))
 
 
 def _link_tiles(

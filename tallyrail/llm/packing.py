@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import bounds_of, places_in_segments
-from tallyrail.llm.tasks import portions, ship_library, whole_text
+from tallyrail.llm.tasks import map_batches, portions, whole_text
 from tallyrail.llm.tokens import Encoder
 
 SEQUENCE_SCHEMA = (
@@ -75,7 +75,6 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing) -> DataFrame:
     its pieces apart. A row without an id is packed with a null id. Other columns are ignored.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer_file)
-    ship_library(spark)
     id_type = np.promote_types(encoder.id_type, np.min_scalar_type(packing.end_id))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     pools = (docs.agg(F.sum(size)).first()[0] or 0) // packing.pool_bytes + 1
@@ -83,16 +82,13 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing) -> DataFrame:
     def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fill_pool(key[0].as_py(), batches, packing, id_type)
 
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        .mapInArrow(
-            partial(_cut_texts, spark.sparkContext.broadcast(encoder), packing, id_type),
-            "doc_id bigint, start bigint, doc_tokens bigint, ids binary",
-        )
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(fill, SEQUENCE_SCHEMA)
+    items = map_batches(
+        docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")),
+        partial(_cut_texts, spark.sparkContext.broadcast(encoder), packing, id_type),
+        "doc_id bigint, start bigint, doc_tokens bigint, ids binary",
     )
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools))
+    return items.withColumn("pool", pool).groupBy("pool").applyInArrow(fill, SEQUENCE_SCHEMA)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:

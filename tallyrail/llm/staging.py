@@ -8,22 +8,28 @@ from tallyrail.sources.scratch import held, kept
 # At most this many numbers are ever broadcast for a join: 32 MB before Spark's own overhead.
 BROADCAST_VALUES = 4_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step runs: free its shuffle files when it ends, and send Python its rows in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def staged(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, as a table in the shared checkpoint folder.
 
     A lost executor then costs only the step in hand. The table goes with the enclosing ``Scratch``
-    unless it is ``lasting``. The shuffle files behind it are freed as soon as it is written.
+    unless it is ``lasting``.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        settings.set(name, value)
     try:
         return kept(rows) if lasting else held(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def build_side(table: DataFrame, values: int | None = None) -> DataFrame:

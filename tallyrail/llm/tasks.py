@@ -1,6 +1,8 @@
 """Running this package's Python inside Spark tasks, on texts in portions of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -8,7 +10,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import spans_of_size
@@ -17,6 +19,8 @@ from tallyrail.sources.scratch import Scratch
 # A task works on this much text at a time, plus at most one document.
 PORTION_BYTES = 4 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 _CONTEXTS_WITH_LIBRARY = WeakSet()
 
 
@@ -55,7 +59,27 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], resul
     ship_library(spark)
 
     @F.arrow_udf(result)
-    def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in portions(texts)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[part]) for part in portions(texts)])
+        _return_memory()
 
     return in_portions(whole_text())
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with a function of this library."""
+    ship_library(rows.sparkSession)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _return_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
