@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.plans.groups import Groups, lookup
-from tallyrail.plans.hot_keys import find_hot_keys, hot_rows
+from tallyrail.plans.hot_keys import find_hot_keys, hot_rows, shuffle_partitions
 from tallyrail.sources.scratch import Scratch, checkpointed, held
 
 _FIRST_HOPS_BY_JOINS = 3
+_BUNDLES_PER_PARTITION = 16
 
 
 def shared_links(uses: DataFrame) -> DataFrame:
@@ -130,15 +131,15 @@ def _components_around(shared: DataFrame, ring: DataFrame) -> DataFrame:
 
 
 def _search_in_tasks(uses: DataFrame) -> DataFrame:
-    """Breadth-first search of each component, outwards from its nodes of the ring."""
+    """Breadth-first search of many whole components at a time, outwards from the ring."""
 
-    def search(component: pd.DataFrame) -> pd.DataFrame:
+    def search(bundle: pd.DataFrame) -> pd.DataFrame:
         links_of, nodes_of = {}, {}
-        for node, link in zip(component["node"], component["link"]):
+        for node, link in zip(bundle["node"], bundle["link"]):
             links_of.setdefault(node, []).append(link)
             nodes_of.setdefault(link, []).append(node)
         # The queue stays sorted by hops and then seed, so the first visit is the best one.
-        ring = component[["node", "hops", "nearest"]].dropna().drop_duplicates()
+        ring = bundle[["node", "hops", "nearest"]].dropna().drop_duplicates()
         visited, queue = set(ring["node"]), ring.sort_values("nearest").to_numpy().tolist()
         for node, hops, seed in queue:
             for link in links_of[node]:
@@ -147,7 +148,9 @@ def _search_in_tasks(uses: DataFrame) -> DataFrame:
                 queue.extend((neighbour, hops + 1, seed) for neighbour in neighbours)
         return pd.DataFrame(queue[len(ring) :], columns=ring.columns).astype({"hops": "int32"})
 
-    return uses.groupBy("component").applyInPandas(search, "node string, hops int, nearest string")
+    bundles = shuffle_partitions(uses.sparkSession) * _BUNDLES_PER_PARTITION
+    bundled = uses.withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
+    return bundled.groupBy("bundle").applyInPandas(search, "node string, hops int, nearest string")
 
 
 def _search_by_joins(uses: DataFrame) -> Iterator[DataFrame]:
