@@ -11,11 +11,14 @@ from tallyrail.cli.options import keywords
 from tallyrail.functions.times import DAY
 from tallyrail.operators.settlement import Schedule
 from tallyrail.queries.catalog import QUERIES
-from tallyrail.sources.tables import SETTLEMENT_BATCHES, TOPIC_RECORDS
-from tests.support import as_json, at, payment, submission, tuples
+from tallyrail.sources.tables import FRAUD_SCORES, SETTLEMENT_BATCHES, TOPIC_RECORDS
+from tests.support import as_json, at, keyed, payment, submission, tuples
 
 AS_OF = "2025-03-08T00:00Z"
 
+# Commands that work on what another one has stored.
+EARLIER_STEPS = {"classify": ["train-classifier"], "record-reviews": ["score-fraud"]}
+
 
 @pytest.fixture(scope="module")
 def finished(request, spark, data_root, tmp_path_factory):
@@ -34,7 +37,7 @@ def finished(request, spark, data_root, tmp_path_factory):
             values |= {"store": base, "name": "stuck_payments", "set": f"as_of={AS_OF}"}
         if "topics" in COMMANDS[command][1]:
             Topics(spark, values["topics"]).add(Store(spark, base).read(TOPIC_RECORDS))
-        for step in ["train-classifier", command] if command == "classify" else [command]:
+        for step in [*EARLIER_STEPS.get(command, []), command]:
             options = [f"--{name}={values[name]}" for name in COMMANDS[step][1] if name in values]
             main([step, *options], spark)
         return folder
@@ -63,6 +66,22 @@ def test_options_reach_the_job(spark, store_of):
     assert windows == [(at(300), at(900))]
 
 
+def test_the_latest_review_is_noted_on_the_stored_score(spark, store_of):
+    reviews = [
+        {"review_id": 1, "payment_id": "p1", "reviewed_by": "second", "reviewed_at": at(90)},
+        {"review_id": 2, "payment_id": "p1", "reviewed_by": "first", "reviewed_at": at(60)},
+        {"review_id": 3, "payment_id": "unbooked", "reviewed_by": "first", "reviewed_at": at(60)},
+    ]
+    store = store_of(payments=[payment("p1"), payment("p2")], fraud_reviews=reviews)
+    main(["record-reviews", "--store", store.root.path], spark)
+    assert not store.has(FRAUD_SCORES)
+
+    for command in ("score-fraud", "record-reviews"):
+        main([command, "--store", store.root.path], spark)
+    noted = keyed(store.read(FRAUD_SCORES), "payment_id", "reviewed_by", "reviewed_at")
+    assert noted == {"p1": ("second", at(90)), "p2": (None, None)}
+
+
 def test_query_settings_are_read_like_their_defaults():
     chosen = keywords(QUERIES["assign_windows"].run, ["as_of=2025-02-10T09:00", "schedule.size=1d"])
     assert chosen == {"as_of": at(0), "schedule": Schedule(size=DAY)}
