@@ -89,14 +89,11 @@ def split_by_block(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
     """Score the nodes that queries want from one block, and offer each query its best finds."""
     block = block.sort_by("node")
-    vectors, queries = _matrix(block["vector"]), _matrix(asks["vector"])
-    # A shorter vector counts as padded with zeros.
-    shared = min(vectors.shape[1], queries.shape[1])
-    vectors, queries = vectors[:, :shared].astype(float), queries[:, :shared].astype(float)
+    queries, vectors = _of_one_length(asks["vector"], block["vector"])
     nodes = _flat(asks["wanted"])
     askers = asks["wanted"].combine_chunks().value_parent_indices().to_numpy()
     rows = pd.Index(block["node"].to_numpy()).get_indexer(nodes)
-    scores, step = np.empty(len(nodes)), _STEP_VALUES // 8 // max(shared, 1) + 1
+    scores, step = np.empty(len(nodes)), _STEP_VALUES // 8 // max(vectors.shape[1], 1) + 1
     for start in range(0, len(nodes), step):
         part = slice(start, start + step)
         scores[part] = np.einsum("ij,ij->i", vectors[rows[part]], queries[askers[part]])
@@ -105,6 +102,20 @@ def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
     return _offers(width, owners, groups, askers[good], nodes[good], scores[good])
 
 
+def best_scores(k: int, skip_own_id: bool, asks: pa.Table, block: pa.Table) -> pa.Table:
+    """Each query's ``k`` highest scores among all vectors of one block."""
+    queries, vectors = _of_one_length(asks["vector"], block["vector"])
+    askers, ids = asks["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+    best = np.empty((len(askers), min(k, len(ids))))
+    for part in spans_of_size(np.full(len(askers), len(ids)), _STEP_VALUES):
+        products = queries[part] @ vectors.T
+        if skip_own_id:
+            products[askers[part, None] == ids] = -np.inf
+        best[part] = np.sort(products)[:, -k:]
+    rows, places = np.nonzero(best > -np.inf)
+    return pa.table({"query_id": askers[rows], "score": best[rows, places]})
+
+
 def _best(width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The places of each owner's ``width`` best others in order, with ties to the lesser.
 
@@ -164,6 +175,13 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def _of_one_length(some: pa.ChunkedArray, others: pa.ChunkedArray) -> list[np.ndarray]:
+    """Two matrices of doubles, without the components that are padding in all rows of either."""
+    matrices = _matrix(some), _matrix(others)
+    shared = min(each.shape[1] for each in matrices)
+    return [each[:, :shared].astype(float) for each in matrices]
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, padded with zeros to the longest."""
     lengths, values = vectors.combine_chunks().value_lengths().to_numpy(), _flat(vectors)

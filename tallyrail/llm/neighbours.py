@@ -26,6 +26,7 @@ from tallyrail.plans.groups import first_per_key, lookup, with_position
 from tallyrail.sources.scratch import Scratch
 
 BEAM = 96
+PROBES = 500
 
 # A block that more queries than this ask at once is copied to several tasks.
 ASKS_PER_TASK = 8192
@@ -33,6 +34,9 @@ ASKS_PER_TASK = 8192
 _SHORTCUTS = 2
 _NO_FLOOR = float("-inf")
 
+# Two ways to add up the same inner product may differ by this share.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -63,6 +67,11 @@ class NeighbourGraph:
     nodes: DataFrame
     members: DataFrame
 
+    def embeddings(self) -> DataFrame:
+        """The indexed rows, as ``vec_id`` and ``embedding``."""
+        vectors = self.nodes.select("node", F.col("vector").alias("embedding"))
+        return lookup(self.members, vectors, ["node"]).select("vec_id", "embedding")
+
     def save(self, folder: str) -> None:
         """Write the index to a new folder."""
         self.nodes.write.parquet(f"{folder}/nodes")
@@ -139,6 +148,87 @@ def search(
         return staged(nearest.select("query_id", "rank", "vec_id", "score"), lasting=True)
 
 
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    least_recall: float = 0.9,
+    beam: int = BEAM,
+    probes: int = PROBES,
+) -> DataFrame:
+    """As ``search``, with the beam doubled until ``least_recall`` is reached.
+
+    A beam of fixed width finds less as an index grows. So the answers to ``probes`` queries, chosen
+    by hash, are held against brute force, and must pass by three standard errors. They decide only
+    the width: every query is answered by the graph. Earlier tries cost about as much as the last.
+    """
+    if not 0 <= least_recall <= 1 or probes < 1:
+        raise ValueError("least_recall must be in [0, 1] and probes positive")
+    recall, beam = F.col("n_found") / F.col("n_true"), max(beam, k + 1)
+    at_least = F.avg(recall) - 3 * F.stddev_pop(recall) / F.sqrt(F.count("*"))
+    with Scratch(queries.sparkSession):
+        drawn = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(probes)
+        drawn = staged(drawn.select("vec_id", F.col("vector").alias("embedding")))
+        while True:
+            found = search(graph, queries, k, beam)
+            (reached,) = measure_recall(graph.embeddings(), drawn, found, k).agg(at_least).first()
+            # A beam that holds every node has seen them all.
+            if reached is None or reached >= least_recall or beam >= graph.nodes.count():
+                return found
+            beam *= 2
+
+
+def measure_recall(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int,
+    skip_own_id: bool = True,
+    block_values: int = 1 << 20,
+) -> DataFrame:
+    """Hold a result of ``search`` against brute force: ``query_id``, ``n_true`` and ``n_found``.
+
+    ``n_true`` is ``k``, or the number of candidates if there are fewer, and ``n_found`` says how
+    many of these the search has. A neighbour that ties with the last true one counts. Queries and
+    vectors meet in blocks of about ``block_values`` components, so memory is bounded, but the work
+    is their product: give a large index few queries.
+
+    Both tables have the rules of ``build_graph``. A query without candidates gets no row.
+    """
+    if min(k, block_values) < 1:
+        raise ValueError("k and block_values must be positive")
+
+    def best_scores(asks: pa.Table, block: pa.Table) -> pa.Table:
+        return neighbour_lists.best_scores(k, skip_own_id, asks, block)
+
+    def block_count(rows: DataFrame) -> int:
+        return (rows.agg(F.sum(F.size("vector"))).first()[0] or 0) // block_values + 1
+
+    ship_library(queries.sparkSession)
+    with Scratch(queries.sparkSession):
+        asks = staged(_usable(queries).drop("fingerprint"))
+        vectors = staged(_usable(embeddings).drop("fingerprint"))
+        groups, blocks = block_count(asks), block_count(vectors)
+        asks = asks.withColumn("group", _group("vec_id", groups))
+        vectors = vectors.withColumn("block", _group("vec_id", blocks))
+        scores = (
+            asks.withColumn("block", _each_below(blocks))
+            .groupBy("group", "block")
+            .cogroup(vectors.withColumn("group", _each_below(groups)).groupBy("group", "block"))
+            .applyInArrow(best_scores, "query_id bigint, score double")
+        )
+        nearest = _top(scores, k, "query_id", F.desc("score")).groupBy("query_id")
+        truth = nearest.agg(F.count("*").alias("n_true"), F.min("score").alias("last_score"))
+        is_true = F.col("score") >= F.col("last_score") - _ROUNDING * F.abs("last_score")
+        answers = found.where(F.col("rank") <= k).select("query_id", "score")
+        counts = (
+            truth.join(answers, "query_id", "left")
+            .groupBy("query_id", "n_true")
+            .agg(F.count_if(is_true).alias("n_found"))
+        )
+        return staged(counts, lasting=True)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -266,6 +356,10 @@ def _group(owner: str, groups: int) -> Column:
     return F.pmod(F.xxhash64(owner), F.lit(groups))
 
 
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+
+
 def _fresh_count(known: DataFrame) -> int:
     return known.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
 

@@ -183,4 +183,4 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest among all vectors, for each vector whose id is a multiple of 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
     graph = neighbours.build_graph(embeddings)
-    return neighbours.search(graph, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    return neighbours.search_to_recall(graph, embeddings.where(F.col("vec_id") % 20 == 0), k=20)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyrail.llm import neighbours
-from tallyrail.llm.neighbours import Descent, NeighbourGraph, build_graph, search
+from tallyrail.llm.neighbours import Descent, NeighbourGraph, build_graph, measure_recall, search
 from tests.llm.corpus import with_clashes
 from tests.support import frame, tuples
 
@@ -39,6 +39,21 @@ def test_recall_for_indexed_and_new_queries(spark, tmp_path):
         assert hits >= 0.9 * 10 * len(queries)
 
 
+def test_a_narrow_beam_is_widened_until_recall_is_reached(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 24))
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    truth = {(query, other) for query in range(300) for other in np.argsort(-products[query])[:5]}
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    graph = build_graph(rows, Descent(degree=4, most_rounds=2))
+
+    def recall(found):
+        return len(truth.intersection(tuples(found, "query_id", "vec_id"))) / len(truth)
+
+    assert recall(search(graph, rows, 5, beam=16)) < 0.9
+    assert recall(neighbours.search_to_recall(graph, rows, 5, beam=16, probes=150)) >= 0.9
+
+
 def test_odd_rows_ties_and_hot_blocks(splitting_spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ASKS_PER_TASK", 2)
     usable = {5: [1.0, 0.0], 3: [1.0, 0.0], -4: [1.0, 1.0], 9: [-2.0], 2**62: [0.0, 1.0, 7.0]}
@@ -56,5 +71,18 @@ def test_odd_rows_ties_and_hot_blocks(splitting_spark, monkeypatch):
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_no_candidates(spark, rows):
-    graph = build_graph(embeddings(spark, rows))
-    assert tuples(search(graph, embeddings(spark, [(1, [1.0])]), 20)) == []
+    table, queries = embeddings(spark, rows), embeddings(spark, [(1, [1.0])])
+    found = neighbours.search_to_recall(build_graph(table), queries, 20)
+    assert tuples(found) == tuples(measure_recall(table, queries, found, 20)) == []
+
+
+@pytest.mark.parametrize("block_values", [2, 1000])
+def test_measured_recall_counts_ties_and_not_misses(spark, block_values):
+    vectors = {1: [1.0, 0.0], 2: [3.0], 3: [2.0, 1.0], 4: [2.0, -1.0], 5: [-1.0, 5.0], 6: None}
+    table = with_clashes(embeddings(spark, [*vectors.items(), (2, [3.0])]), "block", "score")
+    # Query 1 gets a tie of its second nearest, query 3 misses its second, and query 5 gets nothing.
+    answers = [(1, 1, 2, 3.0), (1, 2, 4, 2.0), (3, 1, 2, 6.0), (3, 2, 1, 2.0)]
+    found = spark.createDataFrame(answers, "query_id bigint, rank int, vec_id bigint, score double")
+    queries = table.where("vec_id IN (1, 3, 5, 6)")
+    measured = measure_recall(table, queries, found, 2, block_values=block_values)
+    assert tuples(measured) == [(1, 2, 2), (3, 2, 1), (5, 2, 0)]
