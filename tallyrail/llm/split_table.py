@@ -6,6 +6,7 @@ filter, and only keys that pass it need a join. A full filter passes more keys,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,33 +27,58 @@ _MOST_CELLS = 1 << 21
 _MARK_SHIFTS = (46, 52, 58)
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of bounded size over hashed keys."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, rows: int) -> KeyFilter:
+        """The filter for the ``key`` column of a table with so many rows."""
+        cells = np.zeros(min(rows // _KEYS_PER_CELL + 1, _MOST_CELLS), np.uint64)
+        marks = [F.expr(f"1L << int((key >>> {shift}) & 63)") for shift in _MARK_SHIFTS]
+        cell = (F.col("key").bitwiseAND(0xFFFFFFFF) % len(cells)).alias("cell")
+        filled = table.groupBy(cell).agg(F.bit_or(reduce(Column.bitwiseOR, marks)).alias("marks"))
+        found = filled.toArrow()
+        cells[found["cell"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the table may have each key."""
+        cells = self.cells[keys.astype(np.uint32) % len(self.cells)]
+        marks = reduce(np.bitwise_and, [cells >> (keys >> shift & 63) for shift in _MARK_SHIFTS])
+        return marks & 1 == 1
+
+
 @dataclass(frozen=True)
 class TableHead:
     """What a task holds of a split table."""
 
     keys: pd.Index
-    values: np.ndarray
-    cells: np.ndarray
+    values: list[np.ndarray]
+    tail: KeyFilter
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The places of keys in the head, their values, and the places of keys the tail may have.
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each key's value or 0, whether it has one, and the places of keys the tail may have."""
+        The values come as one array per column, with NaN for null.
+        """
         rows = self.keys.get_indexer(keys)
-        missing = np.flatnonzero(rows < 0)
-        asked = keys[missing]
-        cells = self.cells[asked.astype(np.uint32) % len(self.cells)]
-        marks = reduce(np.bitwise_and, [cells >> (asked >> shift & 63) for shift in _MARK_SHIFTS])
-        return self.values[rows], rows >= 0, missing[marks & 1 == 1]
+        found, missing = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        values = [column[rows[found]] for column in self.values]
+        return found, values, missing[self.tail.passes(keys[missing])]
 
 
 @dataclass(frozen=True)
 class SplitTable:
-    """A table of a hashed ``key``, its ``value``, and a positive ``count`` of its uses."""
+    """A table of a hashed ``key``, its values, and a positive ``count`` of its uses."""
 
     head: Broadcast[TableHead]
     tail: DataFrame
 
     @classmethod
-    def of(cls, table: DataFrame, head_rows: int) -> SplitTable:
+    def of(cls, table: DataFrame, values: Sequence[str], head_rows: int) -> SplitTable:
         """Split a staged table, so that the head has at most ``head_rows`` rows."""
         band = F.floor(F.log2("count") * 8)
         bands = table.groupBy(band.alias("band")).agg(F.count("*"), F.sum("count")).collect()
@@ -63,19 +89,9 @@ class SplitTable:
                 break
             last_tail_band, tail_rows, tail_uses = number, tail_rows + rows, tail_uses + uses
 
-        head = table.where(band > last_tail_band).select("key", "value").toArrow()
+        head = table.where(band > last_tail_band).select("key", *values).toArrow()
         tail = table.where(band <= last_tail_band)
         keys = pd.Index(head["key"].to_numpy().view(np.uint64))
-        # A missing key has row -1, which is the 0 added at the end.
-        held = TableHead(keys, np.append(head["value"].to_numpy(), 0.0), _filter(tail, tail_rows))
+        columns = [head[name].to_numpy() for name in values]
+        held = TableHead(keys, columns, KeyFilter.of(tail, tail_rows))
         return cls(table.sparkSession.sparkContext.broadcast(held), tail)
-
-
-def _filter(tail: DataFrame, rows: int) -> np.ndarray:
-    cells = np.zeros(min(rows // _KEYS_PER_CELL + 1, _MOST_CELLS), np.uint64)
-    marks = [F.expr(f"1L << int((key >>> {shift}) & 63)") for shift in _MARK_SHIFTS]
-    cell = (F.col("key").bitwiseAND(0xFFFFFFFF) % len(cells)).alias("cell")
-    filled = tail.groupBy(cell).agg(F.bit_or(reduce(Column.bitwiseOR, marks)).alias("marks"))
-    found = filled.toArrow()
-    cells[found["cell"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
-    return cells

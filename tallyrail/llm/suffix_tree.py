@@ -4,22 +4,21 @@ After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A node is a context
 words, and its parent is the same context without the oldest word. The tree grows one level per
 pass over all texts:
 
-* A context is a candidate if it makes up ``least_share`` of the corpus. So a level has at most
-  ``1 / least_share`` of them at any size, and that is the bound on what is broadcast.
+* A context is a candidate if it occurs ``least_count`` times, whatever the size of the corpus.
 * Its next-word distribution is smoothed by absolute discounting. What that frees goes to all other
   words in the proportions of the parent. The root smooths by adding a constant to each count.
 * It is retained if this distribution diverges enough from its parent's, or a descendant is.
 
 A word is scored by the longest retained suffix of the words before it. That state's probability is
 the product, along its path from the root, of each node's back-off factor and of the node's *lift*
-for the word, where it has one. The lifts grow with the corpus and stay a table: the most used are
-broadcast, and the others are fetched by a join.
+for the word, where it has one. Nodes and lifts grow with the corpus and stay tables: the most used
+are broadcast, and the others are fetched by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,10 +30,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import bounds_of, lists, records, run_bounds
-from tallyrail.llm.split_table import SplitTable, TableHead
+from tallyrail.llm.split_table import KeyFilter, SplitTable, TableHead
 from tallyrail.llm.staging import staged
 from tallyrail.llm.tasks import of_text, portions, ship_library, whole_text
-from tallyrail.llm.words import Words, extended, extended_column, hash_strings, rotated
+from tallyrail.llm.words import Words, extended, extended_column, hash_strings, rotated, windows
 from tallyrail.plans.groups import lookup
 from tallyrail.plans.hot_keys import shuffle_partitions
 from tallyrail.sources.scratch import Scratch
@@ -55,15 +54,14 @@ class Growth:
     """
 
     depth: int = 3
-    least_share: float = 2e-6
     least_count: int = 5
     least_gain: float = 2.0
     discount: float = 0.75
     pseudo_count: float = 0.1
 
     def __post_init__(self):
-        if min(self.least_share, self.pseudo_count) <= 0 or not 0 < self.discount < 1:
-            raise ValueError("least_share and pseudo_count must be positive, discount in (0, 1)")
+        if self.pseudo_count <= 0 or not 0 < self.discount < 1:
+            raise ValueError("pseudo_count must be positive, discount in (0, 1)")
 
 
 @dataclass(frozen=True)
@@ -98,14 +96,15 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     ship_library(spark)
     with Scratch(spark):
-        words = staged(_successor_counts(texts, []))
+        words = staged(_successor_counts(texts, 0, None))
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.pseudo_count * (distinct + 1)
+        root_backoff = math.log10(growth.pseudo_count / mass)
         root = spark.range(1).select(
             F.lit(0).alias("depth"),
             F.lit(_ROOT).cast("bigint").alias("context"),
             F.lit(tokens).cast("bigint").alias("total"),
-            F.lit(math.log10(growth.pseudo_count / mass)).alias("backoff"),
+            F.lit(root_backoff).alias("backoff"),
         )
         unigrams = words.withColumns(
             {
@@ -115,15 +114,17 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
                 "chance": (F.col("count") + growth.pseudo_count) / mass,
             }
         )
-        successors = _grow(texts, unigrams, growth, tokens)
+        successors = _grow(texts, unigrams, growth)
         inherited = successors.where(F.col("depth") < growth.depth).select(
             F.col("context").alias("parent"), "word", F.col("chance").alias("inherited")
         )
         compared = staged(successors.where("depth > 0").join(inherited, ["parent", "word"]))
         nodes = staged(root.unionByName(_retained(compared, growth)), lasting=True)
 
-        stored = compared.unionByName(unigrams.withColumn("inherited", F.lit(1.0)))
-        lifts = stored.join(F.broadcast(nodes.select("context", "backoff")), "context").select(
+        # The root stores every word, so it would be a hot key in the join.
+        at_root = unigrams.withColumns({"inherited": F.lit(1.0), "backoff": F.lit(root_backoff)})
+        below_root = compared.join(nodes.select("context", "backoff"), "context")
+        lifts = below_root.unionByName(at_root).select(
             "depth",
             _key().alias("key"),
             "count",
@@ -142,28 +143,29 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
     A null or empty text is scored as its end alone. Repeated rows and rows without an id are
     scored like any other. Other columns are ignored.
     """
-    spark, nodes = docs.sparkSession, tree.nodes.toArrow().to_pandas()
-    levels = [_by_context(level, "backoff") for _, level in nodes.groupby("depth")]
-    train_tokens = int(nodes["total"][nodes["depth"] == 0].iloc[0])
-    lifts = SplitTable.of(tree.lifts, broadcast_lifts)
-    sums = of_text(
-        spark,
-        partial(_sum_factors, spark.sparkContext.broadcast(levels), lifts.head),
-        "n_tokens bigint, n_known bigint, base_score double, score double, depths bigint, "
-        "wanted array<bigint>",
-    )
+    spark, root = docs.sparkSession, tree.nodes.where("depth = 0").first()
+    (depth,) = tree.nodes.agg(F.max("depth")).first()
     with Scratch(spark):
+        factors = SplitTable.of(staged(_factors(tree)), ["lift", "backoff"], broadcast_lifts)
+        sums = of_text(
+            spark,
+            partial(_sum_factors, factors.head, depth, root["backoff"]),
+            "n_tokens bigint, n_known bigint, base_score double, score double, depths bigint, "
+            "wanted array<bigint>",
+        )
         summed = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
         rows = staged(summed.withColumn("row", F.monotonically_increasing_id()))
         wanted = rows.select("row", F.explode("wanted").alias("key"))
-        at_root = F.when(F.col("depth") == 0, F.col("value"))
+        tail = factors.tail.drop("count").hint("shuffle_hash")
+        at_root = F.when(F.col("length") == 1, F.col("lift"))
         fetched = (
-            lookup(wanted, lifts.tail.select("key", "depth", "value"), ["key"], "inner")
+            lookup(wanted, tail, ["key"], "inner")
             .groupBy("row")
             .agg(
                 F.count(at_root).alias("more_n_known"),
                 F.sum(at_root).alias("more_base_score"),
-                F.sum("value").alias("more_score"),
+                F.sum(F.col("lift") + F.coalesce("backoff", F.lit(0.0))).alias("more_score"),
+                F.count("backoff").alias("more_depths"),
             )
         )
 
@@ -175,31 +177,51 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
             "doc_id",
             "n_tokens",
             whole("n_known"),
-            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+            F.lit(root["total"]).cast("bigint").alias("train_tokens"),
             whole("base_score"),
             whole("score"),
-            (F.col("depths") / F.col("n_tokens")).alias("mean_depth"),
+            (whole("depths") / F.col("n_tokens")).alias("mean_depth"),
         )
         return staged(scores, lasting=True)
 
 
-def _grow(texts: DataFrame, unigrams: DataFrame, growth: Growth, tokens: int) -> DataFrame:
+def _factors(tree: SuffixTree) -> DataFrame:
+    """What each run of tokens adds to a score, so that one lookup serves nodes and lifts.
+
+    That is the ``lift`` of its last token and, if the run is a node, the ``backoff`` for the next.
+    """
+    lifts = tree.lifts.select(
+        "key", (F.col("depth") + 1).alias("length"), "count", F.col("value").alias("lift")
+    )
+    nodes = tree.nodes.where("depth > 0").withColumnsRenamed(
+        {"context": "key", "depth": "length", "total": "count"}
+    )
+    return (
+        lifts.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.coalesce(F.max("lift"), F.lit(0.0)).alias("lift"),
+            *[F.max(name).alias(name) for name in ("backoff", "length", "count")],
+        )
+    )
+
+
+def _grow(texts: DataFrame, unigrams: DataFrame, growth: Growth) -> DataFrame:
     """The smoothed ``chance`` of every stored word after the root and after every candidate."""
-    frequent = F.col("count") >= max(growth.least_share * tokens, growth.least_count)
-    tables, levels = [unigrams], []
+    frequent = F.col("count") >= growth.least_count
+    tables = [unigrams]
     for depth in range(1, growth.depth + 1):
+        runs = tables[-1].where(frequent).withColumn("key", _key())
+        if not (rows := runs.count()):
+            break
         inside_a_text = F.lit(depth == 1) | (F.col("word") != _END.view(np.int64).item())
         suffix = F.coalesce(extended_column(F.col("parent"), F.col("word")), F.lit(_ROOT))
-        candidates = tables[-1].where(frequent & inside_a_text)
-        candidates = candidates.select(
-            _key().alias("context"), suffix.alias("parent"), F.col("count").alias("total")
+        candidates = runs.where(inside_a_text).select(
+            F.col("key").alias("context"), suffix.alias("parent"), F.col("count").alias("total")
         )
-        levels.append(_by_context(candidates.toArrow().to_pandas(), "total"))
-        if levels[-1].empty:
-            break
-        counts = _successor_counts(texts, levels).where(F.col("count") >= growth.least_count)
+        counts = _successor_counts(texts, depth, KeyFilter.of(runs, rows)).where(frequent)
         chance = (F.col("count") - growth.discount) / F.col("total")
-        level = staged(counts.join(F.broadcast(candidates), "context"))
+        level = staged(counts.join(candidates, "context"))
         tables.append(level.withColumns({"depth": F.lit(depth), "chance": chance}))
     return reduce(DataFrame.unionByName, tables)
 
@@ -218,14 +240,17 @@ def _retained(compared: DataFrame, growth: Growth) -> DataFrame:
     )
     generations = [candidates.where("diverges")]
     for _ in range(1, growth.depth):
-        parents = generations[-1].select(F.col("parent").alias("context"))
-        generations.append(candidates.join(F.broadcast(parents), "context", "left_semi"))
+        parents = generations[-1].select(F.col("parent").alias("context")).distinct()
+        generations.append(candidates.join(parents, "context", "left_semi"))
     retained = reduce(DataFrame.unionByName, generations)
     return retained.select("depth", "context", "total", "backoff").distinct()
 
 
-def _successor_counts(texts: DataFrame, levels: list[pd.Series]) -> DataFrame:
-    """How often each word follows each context of the last level.
+def _successor_counts(texts: DataFrame, depth: int, frequent: KeyFilter | None) -> DataFrame:
+    """How often each word follows each context of ``depth`` tokens.
+
+    Below the root, ``frequent`` passes at least the frequent runs of that length. A context with a
+    word can be frequent only if it begins and ends with such a run, so no others are counted.
 
     Tasks add up their own counts and send them in bundles, which takes far fewer bytes than a row
     each. A bundle is chosen by context and word together, so no word is hot.
@@ -234,7 +259,7 @@ def _successor_counts(texts: DataFrame, levels: list[pd.Series]) -> DataFrame:
     bundles = shuffle_partitions(spark) * _BUNDLES_PER_PARTITION
     return (
         texts.mapInArrow(
-            partial(_count_in_bundles, spark.sparkContext.broadcast(levels), bundles),
+            partial(_count_in_bundles, depth, spark.sparkContext.broadcast(frequent), bundles),
             "bundle int, context array<bigint>, word array<bigint>, count array<int>",
         )
         .repartition("bundle")
@@ -246,14 +271,23 @@ def _successor_counts(texts: DataFrame, levels: list[pd.Series]) -> DataFrame:
 
 
 def _count_in_bundles(
-    levels: Broadcast[list[pd.Series]], bundles: int, batches: Iterator[pa.RecordBatch]
+    depth: int,
+    frequent: Broadcast[KeyFilter | None],
+    bundles: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"]):
             vocabulary, codes, _ = _tokens(batch["text"][part])
-            *_, (places, nodes) = _walk(vocabulary[codes], levels.value)
-            pairs, counts = np.unique(nodes << 32 | codes[places], return_counts=True)
-            known = levels.value[-1].index.to_numpy() if levels.value else np.uint64([_ROOT])
+            nodes, known = np.zeros(len(codes), np.int64), np.uint64([_ROOT])
+            if depth:
+                # Run i is the context of token i, and run i + 1 ends with that token.
+                tokens = vocabulary[codes.take(np.arange(-depth, len(codes)), mode="wrap")]
+                runs = windows(tokens, depth)
+                passes = frequent.value.passes(runs)
+                places = np.flatnonzero(passes[:-1] & passes[1:])
+                (nodes, known), codes = pd.factorize(runs[places]), codes[places]
+            pairs, counts = np.unique(nodes << 32 | codes, return_counts=True)
             contexts, words = known[pairs >> 32], vocabulary[pairs & 0xFFFFFFFF]
             bundle = (extended(contexts, words) % bundles).astype(np.min_scalar_type(bundles))
             order = np.argsort(bundle, kind="stable")
@@ -269,60 +303,51 @@ def _count_in_bundles(
 
 
 def _sum_factors(
-    levels: Broadcast[list[pd.Series]], lifts: Broadcast[TableHead], texts: pa.Array
+    factors: Broadcast[TableHead], depth: int, root_backoff: float, texts: pa.Array
 ) -> pa.Array:
-    """Add up the factors that are at hand, and list the keys whose lifts have to be fetched."""
+    """Add up the factors that are at hand, and list the keys of those that have to be fetched.
+
+    A text's own end brings the back-off for its first word, whose context is an end too.
+    """
     vocabulary, codes, lengths = _tokens(texts)
     tokens, owners = vocabulary[codes], np.repeat(np.arange(len(texts)), lengths)
     per_text = partial(np.bincount, minlength=len(texts))
-    factors, known, visits, wanted, askers = [], [], [], [], []
-    for backoffs, (places, nodes) in zip(levels.value, _walk(tokens, levels.value[1:])):
-        keys, owner = extended(backoffs.index.to_numpy()[nodes], tokens[places]), owners[places]
-        lift, found, elsewhere = lifts.value.find(keys)
-        factors.append(per_text(owner, lift + backoffs.to_numpy()[nodes]))
-        known.append(per_text(owner[found]))
-        visits.append(per_text(owner))
-        wanted.append(keys[elsewhere])
-        askers.append(owner[elsewhere])
+    places, runs = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    lifts, backoffs, known, visits, wanted, askers = [], [], [], [], [], []
+    for age in range(depth + 1):
+        runs = runs ^ rotated(tokens.take(places - age, mode="wrap"), age)
+        found, (lift, backoff), elsewhere = factors.value.find(runs)
+        owner, is_node = owners[places[found]], ~np.isnan(backoff)
+        lifts.append(per_text(owner, lift))
+        backoffs.append(per_text(owner[is_node], backoff[is_node]))
+        known.append(per_text(owner))
+        visits.append(per_text(owner[is_node]))
+        wanted.append(runs[elsewhere])
+        askers.append(owners[places[elsewhere]])
+        # A run has factors only if it also has some without its oldest token.
+        reached = np.concatenate([found, elsewhere])
+        places, runs = places[reached], runs[reached]
     wanted, askers = np.concatenate(wanted).view(np.int64), np.concatenate(askers)
     return records(
         n_tokens=lengths,
         n_known=known[0],
-        base_score=factors[0],
-        score=sum(factors),
-        depths=sum(visits) - lengths,
+        base_score=lengths * root_backoff + lifts[0],
+        score=lengths * root_backoff + sum(lifts) + sum(backoffs),
+        depths=sum(visits),
         wanted=lists(wanted[np.argsort(askers, kind="stable")], bounds_of(per_text(askers))),
     )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, all tokens as places among those, and text lengths."""
+    """The hashes of the distinct tokens, all tokens as places among those, and text lengths.
+
+    The texts lie end to end, and are read as a ring with the last before the first.
+    """
     words = Words.of(texts, lower=True)
     vocabulary = np.concatenate([hash_strings(words.vocabulary), _END])
     codes = np.insert(words.codes, words.bounds[1:], len(vocabulary) - 1)
     return vocabulary, codes, words.counts + 1
 
 
-def _walk(
-    tokens: np.ndarray, levels: Sequence[pd.Series]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the root and each level below, the tokens whose past reaches it, and at which node.
-
-    The texts lie end to end, the last before the first. No context reaches back beyond an end.
-    """
-    places, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-    yield places, np.zeros(len(tokens), np.int64)
-    for age, level in enumerate(levels):
-        contexts = contexts ^ rotated(tokens.take(places - age - 1, mode="wrap"), age)
-        nodes = level.index.get_indexer(contexts)
-        reached = np.flatnonzero(nodes >= 0)
-        places, contexts = places[reached], contexts[reached]
-        yield places, nodes[reached]
-
-
-def _by_context(level: pd.DataFrame, column: str) -> pd.Series:
-    return pd.Series(level[column].to_numpy(), level["context"].to_numpy().view(np.uint64))
-
-
 def _key() -> Column:
     return extended_column(F.col("context"), F.col("word"))

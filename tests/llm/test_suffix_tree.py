@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from tallyrail.llm import suffix_tree
+from tallyrail.llm import split_table, suffix_tree
 from tallyrail.llm.queries import language_model_scores
 from tallyrail.llm.suffix_tree import Growth, SuffixTree
 from tests.llm.corpus import ODD_TEXTS, dicts, documents, prose, with_clashes, words
@@ -28,10 +28,9 @@ class PlainTree:
                 for start in range(len(past) + 1):
                     self.following[past[start:]][token] += 1
         self.tokens = self.following[()].total()
-        least = max(growth.least_share * self.tokens, growth.least_count)
         self.states = {()}
         for context, counts in list(self.following.items()):
-            if context and counts.total() >= least and self.diverges(context):
+            if context and counts.total() >= growth.least_count and self.diverges(context):
                 self.states |= {context[start:] for start in range(len(context))}
 
     def steps(self, text):
@@ -106,6 +105,28 @@ def test_scores_are_those_of_the_longest_suffix(either_spark, tmp_path):
         assert tuples(suffix_tree.score(docs, tree, broadcast_lifts)) == expected
 
 
+def test_a_rare_context_is_learnt_in_a_large_corpus(spark):
+    training = ["filler " * 100_000] * 30 + ["toy kite falls"] * 100 + ["red kite soars"] * 5
+    plain = PlainTree(training, Growth())
+    assert plain.tokens > 3_000_000 and {("red",), ("red", "kite")} <= plain.states
+
+    tree = suffix_tree.train(documents(spark, enumerate(training)))
+    assert tree.nodes.count() == len(plain.states)
+    rows = list(enumerate(["red kite soars", "red kite falls"]))
+    for broadcast_lifts in (1_000_000, 0):
+        found = suffix_tree.score(documents(spark, rows), tree, broadcast_lifts)
+        assert tuples(found) == [plain.row(*row) for row in rows]
+
+
+def test_full_filters_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(split_table, "_MOST_CELLS", 1)
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, prose(rng, 300)] * 5 + [phrases(rng, 10) for _ in range(60)]
+    plain, docs = PlainTree(texts, Growth()), documents(spark, enumerate(texts))
+    found = suffix_tree.score(docs, suffix_tree.train(docs), 20)
+    assert tuples(found) == [plain.row(*row) for row in enumerate(texts)]
+
+
 def test_held_out_texts_gain_over_the_base(spark, tmp_path):
     rng = random.Random(3)
     texts = {doc_id: phrases(rng, 20) for doc_id in range(-50, 150)}
