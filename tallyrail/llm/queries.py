@@ -11,8 +11,9 @@ from tallyrail.llm.minhash import Similarity
 from tallyrail.llm.near_dedup import near_duplicate_classes
 from tallyrail.llm.quality import judge_quality
 from tallyrail.llm.secret_scan import GENERIC_RULES, find_secrets
-from tallyrail.llm.sharding import Ring, assign_shards
-from tallyrail.llm.staging import staged
+from tallyrail.llm.sharding import Ring, assign_shards, write_shards
+from tallyrail.llm.staging import build_side, staged
+from tallyrail.sources.scratch import Scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -141,15 +142,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards whose row counts are at most one apart."""
+    """Each document's place among 24 shards whose row counts are at most one apart.
+
+    The whole documents are written as shards to the shared checkpoint folder, where they last until
+    the application ends. Every column describes the rows that are read back from there.
+    """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    digests = read_table(spark, data_dir, "documents").select(
+    digest = [
         "doc_id",
         (F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(staged(digests, lasting=True), Ring(shards=24)).select(
-        *digests.columns,
+    ]
+    # Ranking would copy the texts several times, so they join their places afterwards. Ids may be
+    # null or repeated, but where a row is stored tells it from all others.
+    origin = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    place = ["shard", "slot", "home_shard"]
+    docs = read_table(spark, data_dir, "documents").withColumns(origin).drop(*place)
+    folder = Scratch(spark).new_path()
+    with Scratch(spark):
+        digests = staged(docs.select(*digest, *origin))
+        assigned = assign_shards(digests, Ring(shards=24), ignored=list(origin))
+        places = staged(assigned.select(*origin, *place))
+        placed = docs.join(build_side(places), list(origin)).drop(*origin)
+        write_shards(placed, folder)
+    shards = spark.read.schema(placed.schema).parquet(folder)
+    return shards.select(
+        *digest,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -6,6 +6,7 @@ same way, so the whole outcome follows from one count per node. Only those count
 Spark ranks the rows along the ring, and a row's rank tells its shard and slot.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
@@ -51,16 +52,20 @@ class Ring:
         return [each + (shard < left_over) for shard in range(self.shards)]
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, ring: Ring, key: str = "doc_id", ignored: Sequence[str] = ()
+) -> DataFrame:
     """Add ``shard``, ``slot`` (gapless from 0 in the shard) and ``home_shard`` (before overflow).
 
     Slots follow the keys' hashes, so a shard's rows are in a repeatable random order. Every row is
     placed, whatever its text or length. A null key is a key like any other. Rows with the same key
     are ordered by a hash of their content and overflow like any others, so no key can overfill a
     shard. Other columns pass through, except that the three added ones replace any of their names.
+    The columns in ``ignored`` do not count as content.
     """
     positions, _ = ring.nodes
-    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
+    columns = rows.drop(*ignored).dtypes
+    hashable = [rows[f"`{name}`"] for name, kind in columns if "map<" not in kind]
     on_ring = rows.select(
         F.struct("*").alias("row"),
         F.xxhash64(key).alias("position"),

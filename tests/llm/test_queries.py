@@ -3,13 +3,16 @@
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tallyrail.llm import queries
+from tallyrail.llm import queries, staging
+from tallyrail.llm.sharding import Ring, assign_shards
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, tuples
 
@@ -40,6 +43,33 @@ def test_shard_digests(spark, data_root):
     assert tuples(found, "doc_id", "size", "text_crc32", "law") == expected
 
 
+@pytest.mark.parametrize("broadcast_values", [staging.BROADCAST_VALUES, 0])
+def test_shard_digests_describe_the_written_shards(spark, tmp_path, monkeypatch, broadcast_values):
+    monkeypatch.setattr(staging, "BROADCAST_VALUES", broadcast_values)
+    # Made-up texts, with repeated rows and with repeated and missing ids.
+    rows = [(n % 40, text, "a") for n, text in enumerate([*ODD_TEXTS, *map(str, range(80))])]
+    rows += [(None, "no id", "b"), rows[3]] * 3
+    docs = with_clashes(documents(spark, rows), "shard", "slot", "size")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.shard_assignments(spark, str(tmp_path))
+
+    stored, digests = Counter(), []
+    for file in (Path(unquote(urlparse(each).path)) for each in found.inputFiles()):
+        for row in pq.ParquetFile(file).read().to_pylist():
+            stored[row["doc_id"], row["text"], row["source"]] += 1
+            shard, text = int(file.parent.name.removeprefix("shard=")), (row["text"] or "").encode()
+            digests.append((shard, row["slot"], row["doc_id"], len(text) + 8, zlib.crc32(text)))
+    assert stored == Counter(rows)
+    columns = ["shard", "slot", "doc_id", "size", "text_crc32"]
+    assert tuples(found, *columns) == sorted(digests)
+    assert tuples(assign_shards(found.select(*columns[2:]), Ring(24)), *columns) == sorted(digests)
+
+
+def test_shards_of_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.shard_assignments(spark, str(tmp_path)).isEmpty()
+
+
 def write_tables(spark, folder, rows, labels):
     docs = with_clashes(documents(spark, rows), "row", "kept", "copies", "cut")
     docs.write.parquet(f"{folder}/documents.parquet")
