@@ -35,6 +35,24 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, end to end and not copied, and the bounds of each text."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, wide.offset + len(wide) + 1)[wide.offset :]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def strings(
+    data: np.ndarray | bytes, bounds: np.ndarray, kind: pa.DataType = pa.string()
+) -> pa.Array:
+    """Segments of bytes as an Arrow column of texts."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
