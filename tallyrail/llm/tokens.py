@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +21,11 @@ MEMORY_BYTES = 64 << 20
 _BYTES_PER_CALL = 16 << 10
 _WORDS_PER_RUN = 64
 
+# A tokenizer takes some 200 bytes of memory per character, so a longer text is given in windows.
+# Two windows are compared in a stretch that lies a margin away from the edges of both.
+_WINDOW_CHARACTERS = 64 << 10
+_MARGIN = 256
+
 # A plain word is one piece of letters, and perhaps a second of marks.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _MARK = "[!#$%&*,.:;?]"
@@ -42,6 +48,96 @@ _WORD_BY_WORD_STEPS = (
 )
 
 
+class Remembered:
+    """A costly function of distinct words, which is called only for those that are not in memory.
+
+    When memory is full, the half that has waited longest goes.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
+        self._words = pa.array([], pa.string())
+        self._values: list[pa.Array] = []
+        self._ages = np.zeros(0, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows, used = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
+        rows[asked_as[used]] = used
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._ages) + np.arange(len(new))
+
+        values = pa.concat_arrays([*self._values, self._function(new)])
+        known = pa.concat_arrays([self._words, new])
+        ages, found = np.append(self._ages + 1, np.zeros(len(new), np.int32)), values.take(rows)
+        ages[rows] = 0
+        if known.nbytes + values.nbytes > MEMORY_BYTES:
+            recent = np.argsort(ages, kind="stable")[: len(ages) // 2]
+            known, values, ages = known.take(recent), values.take(recent), ages[recent]
+        self._words, self._values, self._ages = known, [values], ages
+        return found
+
+
+def task_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads."""
+    # A task has one core, so threads of the tokenizer's own would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def in_small_calls(
+    texts: pa.Array,
+    encode: Callable[[list[str]], list[list[int]]],
+    encode_long: Callable[[str], np.ndarray],
+    id_type: np.dtype,
+) -> pa.ListArray:
+    """The ids of each text, from calls that each get a few short texts or a single long one."""
+    kind = pa.list_(pa.from_numpy_dtype(id_type))
+    parts = [pa.array([], kind)]
+    for part in spans_of_size(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+        some = texts[part].to_pylist()
+        last = [encode_long(some.pop())] if len(some[-1]) > _WINDOW_CHARACTERS else []
+        parts += [pa.array(encode(some), kind), *[lists(ids, [0, len(ids)]) for ids in last]]
+    return pa.concat_arrays(parts)
+
+
+def encode_in_windows(
+    text: str, encode: Callable[[str], tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The BPE ids of a long text, where ``encode`` gives a window's ids and where each starts.
+
+    Tokens are the BPE of their text exactly if every two neighbours are the BPE of theirs. So the
+    tokens of two windows can be joined where they agree. In a text like ``aaaa`` that depends on
+    where the second begins, so several beginnings are tried. If none fits, the text is taken whole.
+    """
+
+    def window(first: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        ids, starts = encode(text[first : first + size])
+        return ids, starts + first
+
+    def around(seam: int, ids: np.ndarray, starts: np.ndarray) -> list[list[int]]:
+        stretch = slice(*np.searchsorted(starts, [seam, seam + _MARGIN]))
+        return [ids[stretch].tolist(), starts[stretch].tolist()]
+
+    parts, first = [], 0
+    ids, starts = window(first, _WINDOW_CHARACTERS)
+    while first + _WINDOW_CHARACTERS < len(text):
+        seam = first + _WINDOW_CHARACTERS - 2 * _MARGIN
+        wanted = around(seam, ids, starts)
+        parts.append(ids[starts < seam])
+        for first in range(seam - 2 * _MARGIN, seam - _MARGIN):
+            if around(seam, *window(first, 4 * _MARGIN)) == wanted:
+                break
+        ids, starts = window(first, _WINDOW_CHARACTERS)
+        if around(seam, ids, starts) != wanted:
+            return encode(text)[0]
+        ids, starts = ids[starts >= seam], starts[starts >= seam]
+    return np.concatenate([*parts, ids])
+
+
 class Encoder:
     """Turns whole texts into ids, adding no special tokens. Broadcast it, so that workers keep it.
 
@@ -56,9 +152,8 @@ class Encoder:
         self.id_type = np.min_scalar_type(max(vocabulary.values()))
         self.by_words = _works_word_by_word(definition)
         self._ends_piece = _piece_ends(definition, vocabulary) if self.by_words else None
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
-        self._ages = np.zeros(0, np.int32)
+        self._is_bpe = definition["model"].get("type") == "BPE"
+        self._recall = Remembered(self._tokenize_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which is null."""
@@ -71,20 +166,22 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core, so threads of the tokenizer's own would only take memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return task_tokenizer(self._definition)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._known_ids[:0]]
-        for part in spans_of_size(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            some = texts[part].to_pylist()
+        def encode(some: list[str]) -> list[list[int]]:
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], self._known_ids.type))
-        return pa.concat_arrays(parts)
+            return [each.ids for each in encoded]
+
+        def with_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
+            encoded = self._tokenizer.encode(text, add_special_tokens=False)
+            starts = np.array([start for start, _ in encoded.offsets], np.int64)
+            return np.array(encoded.ids, self.id_type), starts
+
+        def encode_long(text: str) -> np.ndarray:
+            return encode_in_windows(text, with_starts) if self._is_bpe else with_starts(text)[0]
+
+        return in_small_calls(texts, encode, encode_long, self.id_type)
 
     def _tokenize_plain(self, words: pa.Array) -> pa.ListArray:
         """Tokenize plain words in runs, which saves most calls, and part them at end marks."""
@@ -99,27 +196,11 @@ class Encoder:
             return self._tokenize(words)
         return lists(ids, piece_bounds[word_bounds])
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When memory is full, the half that has waited longest goes."""
-        asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        rows, used = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
-        rows[asked_as[used]] = used
-        new = np.flatnonzero(rows < 0)
-        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD)
-        is_plain = is_plain.to_numpy(zero_copy_only=False)
-        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
-        rows[np.append(new[is_plain], new[~is_plain])] = len(self._ages) + np.arange(len(new))
-
-        new_ids = [self._tokenize_plain(plain), self._tokenize(other)]
-        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        all_words = pa.concat_arrays([self._known_words, plain, other])
-        ages, found = np.append(self._ages + 1, np.zeros(len(new), np.int32)), all_ids.take(rows)
-        ages[rows] = 0
-        if all_words.nbytes + all_ids.nbytes > MEMORY_BYTES:
-            recent = np.argsort(ages, kind="stable")[: len(ages) // 2]
-            all_words, all_ids, ages = all_words.take(recent), all_ids.take(recent), ages[recent]
-        self._known_words, self._known_ids, self._ages = all_words, all_ids, ages
-        return found
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = words.filter(is_plain), words.filter(~is_plain)
+        ids = pa.concat_arrays([self._tokenize_plain(plain), self._tokenize(other)])
+        return ids.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
 
 
 def _piece_ends(definition: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
