@@ -5,18 +5,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.llm import mixing, neighbours, packing, suffix_tree
+from tallyrail.llm import alignment, mixing, neighbours, packing, suffix_tree
 from tallyrail.llm.line_dedup import LEAST_SITES, strip_boilerplate
 from tallyrail.llm.minhash import Similarity
 from tallyrail.llm.near_dedup import near_duplicate_classes
+from tallyrail.llm.ngram_buckets import NgramBuckets
+from tallyrail.llm.passage_dedup import Repeats, remove_repeats
 from tallyrail.llm.quality import judge_quality
+from tallyrail.llm.resampling import Draw, Importance, resample
 from tallyrail.llm.secret_scan import GENERIC_RULES, find_secrets
 from tallyrail.llm.sharding import Ring, assign_shards, write_shards
 from tallyrail.llm.staging import build_side, staged
+from tallyrail.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from tallyrail.sources.scratch import Scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 # What a stored record takes besides its text.
 RECORD_OVERHEAD_BYTES = 8
@@ -202,3 +208,46 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     graph = neighbours.build_graph(embeddings)
     return neighbours.search_to_recall(graph, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    importance = Importance.fit(docs, target, NgramBuckets(longest=3, buckets=10_000))
+    drawn = resample(docs, importance, Draw(share=0.05, least_words=20, seed=42))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens.
+
+    The tokenizers are in ``TOKENIZER_DIR`` by default.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = alignment.TokenizerPair(
+        ByteLevelVocabulary(os.path.join(folder, BYTE_LEVEL_FILE)),
+        PieceVocabulary(os.path.join(folder, PIECE_FILE)),
+    )
+    docs, counts = read_table(spark, data_dir, "documents"), ["n_a", "n_b", "n_groups"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(docs, tokenizers, [*counts, "links", "groups"]).select(
+        "doc_id", *counts, "links", digest.alias("groups_sha256")
+    )
+    supported = alignment.with_link_support(aligned)
+    return supported.select("doc_id", *counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one has too, in passages of 50 bytes or more."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    nothing = F.lit(0).cast("bigint")
+    n_removed = F.aggregate("removed", nothing, lambda total, span: total + span.end - span.start)
+    return remove_repeats(docs, Repeats(length=50)).select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
