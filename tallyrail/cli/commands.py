@@ -1,11 +1,22 @@
 """The commands. Each one hands its options to a job."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.cli.options import POLICY, RULES, SCHEDULE, STORE, STREAM, Invocation, keywords
+from tallyrail.cli.options import (
+    LETTERS,
+    POLICY,
+    RULES,
+    SCHEDULE,
+    STORE,
+    STREAM,
+    Invocation,
+    keywords,
+)
 from tallyrail.functions.times import DAY, floor_time, instant
 from tallyrail.jobs import (
     consumers,
@@ -13,9 +24,11 @@ from tallyrail.jobs import (
     fraud,
     intake,
     landing,
+    layout,
     ledger,
     lifecycle,
     payments,
+    redrive,
     relay,
     settlement,
     topics,
@@ -26,13 +39,13 @@ from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources import tables
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import TOPIC_RECORDS
+from tallyrail.streaming import claims, partitions, totals
 from tallyrail.streaming import end_to_end as all_streams
 from tallyrail.streaming import events as event_streams
 from tallyrail.streaming import intake as intake_streams
 from tallyrail.streaming import lifecycle as lifecycle_streams
 from tallyrail.streaming import payouts as payout_streams
 from tallyrail.streaming import settlement as settlement_streams
-from tallyrail.streaming import totals
 from tallyrail.streaming.runner import await_all
 from tallyrail.streaming.settlement import capture_feed
 
@@ -142,6 +155,18 @@ def answer_status(run: Invocation) -> None:
     payments.answer_status_requests(run.store, run.rows(tables.STATUS_REQUESTS), answers)
 
 
+@command(*STORE)
+def index_payments(run: Invocation) -> None:
+    """Lay the payments out for lookups by payment id and by idempotency key."""
+    layout.index_payments(run.store)
+
+
+@command(*STORE, "tables")
+def compact(run: Invocation) -> None:
+    """Write tables anew as a few large files in the order of their keys."""
+    layout.compact(run.store, map(tables.ALL_TABLES.get, run.given.tables))
+
+
 @command(*STORE, *RULES)
 def score_fraud(run: Invocation) -> None:
     """Score the booked payments that have no score."""
@@ -215,14 +240,20 @@ def dlq_repair(run: Invocation) -> DataFrame:
     return dead_letters.propose_repairs(records, run.store.read(tables.PAYMENTS))
 
 
-@command(*STORE, "topics", "input", "as-of", "consumer", "error", "since", "before", "fixes")
+@command(*STORE, "topics", "input", "as-of", *LETTERS)
 def dlq_replay(run: Invocation) -> None:
     """Put chosen dead letters back on their topic."""
-    given = run.given
-    selection = dead_letters.Selection(given.consumer, given.error, given.since, given.before)
-    fixes = run.spark.read.parquet(given.fixes) if given.fixes else None
     records = run.rows(TOPIC_RECORDS, Topic.DEAD_LETTERS)
-    topics.replay_dead_letters(run.store, records, run.topics, run.as_of, selection, fixes)
+    topics.replay_dead_letters(run.store, records, run.topics, run.as_of, run.selection, run.fixes)
+
+
+@command(*STORE, "topics", "input", "as-of", *LETTERS, *RULES, "output")
+def dlq_redrive(run: Invocation) -> DataFrame:
+    """Replay chosen dead letters, let their consumers try again, and report the outcomes."""
+    records = run.rows(TOPIC_RECORDS, Topic.DEAD_LETTERS)
+    choices = run.selection, run.rules, run.fixes
+    redrive.redrive_dead_letters(run.store, records, run.topics, run.as_of, *choices)
+    return redrive.redrive_report(run.store)
 
 
 @command("topics", "target", "as-of")
@@ -275,7 +306,7 @@ def stream_intake(run: Invocation) -> None:
 def stream_claims(run: Invocation) -> None:
     """Deduplicate submissions with expiring claims."""
     submissions = run.feed(tables.SUBMISSIONS)
-    await_all([intake_streams.stream_claims(run.runner, submissions, run.given.key_lifetime)])
+    await_all([claims.stream_claims(run.runner, submissions, run.given.key_lifetime)])
 
 
 @command(*STREAM, "topics")
@@ -298,6 +329,33 @@ def stream_transitions(run: Invocation) -> None:
     await_all([lifecycle_streams.stream_transitions(run.runner, requests)])
 
 
+@command(*STREAM, "input")
+def stream_status_service(run: Invocation) -> None:
+    """Answer the feed of status requests while applying the store's state change requests."""
+    feeds = run.store.stream(tables.TRANSITION_REQUESTS), run.feed(tables.STATUS_REQUESTS)
+    await_all([lifecycle_streams.stream_status_service(run.runner, *feeds)])
+
+
+@command(*STREAM, "input", "partitions", "step-rows")
+def stream_partition_topics(run: Invocation) -> None:
+    """Move topic records, in steps, into partitions by account with offsets."""
+    records, step_rows = run.feed(TOPIC_RECORDS), run.given.step_rows
+    await_all([partitions.stream_partition_topics(run.runner, records, run.partitions, step_rows)])
+
+
+@command(*STREAM, "input", "topics", *SCHEDULE, "tick")
+def stream_clock_payouts(run: Invocation) -> None:
+    """Settle and relay each window when the clock closes it, even if no payment follows."""
+    if run.given.step_bytes:
+        raise SystemExit("a clock would close windows whose payments are still in later steps")
+    captures = run.feed(tables.CAPTURES) if run.given.input else capture_feed(run.store)
+    schedule = replace(run.schedule, tick=run.given.tick)
+    stages = settlement_streams.stream_clock_payouts(
+        run.runner, run.topics, captures, schedule, lambda: run.given.as_of or datetime.now(UTC)
+    )
+    await_all(stages)
+
+
 @command(*STREAM, "input", *SCHEDULE)
 def stream_settlement(run: Invocation) -> None:
     """Settle each window as the feed of captures closes it."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions.times import utc
 from tallyrail.jobs.consumers import Consumer, standard_consumers
 from tallyrail.jobs.payments import SENSITIVE_ENTRIES
-from tallyrail.model import CONSUMER_GROUPS
+from tallyrail.model import CONSUMER_GROUPS, TOPIC_PARTITIONS
+from tallyrail.operators.dead_letters import Selection
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.operators.intake import IntakePolicy
 from tallyrail.operators.settlement import Schedule
@@ -21,9 +22,11 @@ from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.kafka import KafkaTopics
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import Table
+from tallyrail.sources.tables import ALL_TABLES, Table
 from tallyrail.sources.topics import Topics
+from tallyrail.streaming.partitions import STEP_ROWS
 from tallyrail.streaming.runner import Runner
+from tallyrail.streaming.settlement import EVERY_MINUTE
 
 _KAFKA = "kafka://"
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -37,6 +40,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def partition_count(text: str) -> tuple[str, int]:
+    """A topic and its number of partitions, such as ``payments.dlq=3``."""
+    match = re.fullmatch(r"(.*)=([1-9][0-9]*)", text)
+    if not match:
+        raise ArgumentTypeError(f"{text!r} is not of the form TOPIC=COUNT")
+    return match[1], int(match[2])
+
+
 def keywords(function: Callable, settings: Sequence[str]) -> dict[str, object]:
     """A function's keywords with ``NAME=VALUE`` settings applied, each read like its default.
 
@@ -88,6 +99,13 @@ OPTIONS = {
     "landing": {"required": True, "help": "folder of JSON lines"},
     "progress": {"required": True, "help": "folder for the stream's position and state"},
     "every": _span(None, "keep running and look for data this often"),
+    "step-bytes": {"type": int, "help": "take the oldest files up to this size at a time"},
+    "step-rows": {"type": int, "default": STEP_ROWS, "help": "records to move in one step"},
+    "horizon": _span(Runner.horizon, "how long stored keys stay in state"),
+    "expected-keys": {"type": int, "default": Runner.expected_keys, "help": "keys in all history"},
+    "partitions": {"nargs": "+", "type": partition_count, "default": (), "metavar": "TOPIC=COUNT"},
+    "tick": _span(EVERY_MINUTE.tick, "windows close at multiples of this"),
+    "tables": {"nargs": "+", "choices": ALL_TABLES, "required": True, "metavar": "TABLE"},
     "as-of": {"type": utc, "help": "time of the run (default now)"},
     "key-lifetime": _span(IntakePolicy.key_lifetime, "how long a repeat counts as a retry"),
     "no-validation": {"action": "store_true", "help": "book whatever can be normalized"},
@@ -111,7 +129,8 @@ OPTIONS = {
 }
 
 STORE = ("store", "base")
-STREAM = (*STORE, "progress", "every", "as-of")
+STREAM = (*STORE, "progress", "every", "as-of", "step-bytes", "horizon", "expected-keys")
+LETTERS = ("consumer", "error", "since", "before", "fixes")
 POLICY = ("key-lifetime", "no-validation", "columns-win", "drop-entries")
 SCHEDULE = ("window", "buffer", "offset")
 RULES = tuple(_RULE_OPTIONS)
@@ -146,7 +165,24 @@ class Invocation:
     @property
     def runner(self) -> Runner:
         """What starts this command's streams."""
-        return Runner(self.store, self.given.progress, self.given.every, self.given.as_of)
+        given = self.given
+        sizes = given.horizon, given.expected_keys
+        return Runner(self.store, given.progress, given.every, given.as_of, *sizes)
+
+    @property
+    def selection(self) -> Selection:
+        """The chosen dead letters."""
+        return Selection(self.given.consumer, self.given.error, self.given.since, self.given.before)
+
+    @property
+    def fixes(self) -> DataFrame | None:
+        """The approved repairs, if there are any."""
+        return self.spark.read.parquet(self.given.fixes) if self.given.fixes else None
+
+    @property
+    def partitions(self) -> dict[str, int]:
+        """Each topic's number of partitions."""
+        return TOPIC_PARTITIONS | dict(self.given.partitions)
 
     @property
     def policy(self) -> IntakePolicy:
@@ -182,6 +218,7 @@ class Invocation:
 
     def feed(self, table: Table, topic: str | None = None) -> DataFrame:
         """The same as ``rows``, as a stream."""
+        step = self.given.step_bytes
         if self.given.input:
-            return stream_feed(self.spark, table, self.given.input)
-        return self.topics.stream(topic) if topic else self.store.stream(table)
+            return stream_feed(self.spark, table, self.given.input, step)
+        return self.topics.stream(topic, step) if topic else self.store.stream(table, step)

@@ -2,7 +2,8 @@
 
 ``from_json`` is too forgiving for money: it accepts single quotes and trailing text, and reads a
 number as a string. Payloads are therefore parsed into variants, which keep each value's JSON type.
-That parser refuses some valid texts, so the few that it refuses get a second look in Python.
+That parser refuses some valid texts, so the few that it refuses are split off, decoded in Python,
+and put back. No other row passes a Python worker.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions import json_members
-from tallyrail.functions.columns import ColumnOrName, column, computed_once
+from tallyrail.functions.columns import ColumnOrName, column, computed_once, holds
 from tallyrail.functions.json_members import occurrences, raw_values
 from tallyrail.functions.times import parse_rfc3339
 
@@ -55,16 +56,20 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     are ignored, and nothing limits a text's size or depth.
     """
     text = column(text)
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    has_braces = holds(trimmed.startswith("{") & trimmed.endswith("}"))
     sealed = computed_once(rows, _sealed=_parse_sealed(text))
+    is_refused = F.col("_sealed").isNull() & has_braces
+    accepted = _with_variant_fields(sealed.where(~is_refused), text, fields)
+    refused = _with_second_look(sealed.where(is_refused).drop("_sealed"), text, dict(fields))
+    return accepted.unionByName(refused)
+
+
+def _with_variant_fields(sealed: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
     shape = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(text)
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    is_refused = F.col("_sealed").isNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    opened = computed_once(
-        sealed,
-        _object=F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape)),
-        _refused=F.when(is_refused, text),
-    )
+    members = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))
+    opened = computed_once(sealed, _object=members)
     values = {name: F.col("_object")[name] for name in fields}
     typed = computed_once(opened, **{name: _typed(values[name], fields[name]) for name in fields})
     acceptable = [
@@ -72,8 +77,7 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
         for name in fields
     ]
     well_formed = reduce(and_, acceptable, F.col("_object").isNotNull())
-    judged = computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
-    return _with_second_look(judged, dict(fields)).drop("_refused")
+    return computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
 
 
 def raw_member(text: Column, name: str) -> Column:
@@ -86,8 +90,7 @@ def raw_member(text: Column, name: str) -> Column:
     return raw(F.make_valid_utf8(text))
 
 
-def _with_second_look(judged: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Fill in the rows that Spark's parser has ``_refused``. No other text is sent to Python."""
+def _with_second_look(refused: DataFrame, text: Column, fields: dict[str, str]) -> DataFrame:
     as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
 
     @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in as_sent.items()))
@@ -101,12 +104,8 @@ def _with_second_look(judged: DataFrame, fields: dict[str, str]) -> DataFrame:
     }
     all_typed = reduce(and_, [F.forall(values, F.isnotnull) for values in seen.values()])
     second = {name: F.try_element_at(seen[name], F.lit(-1)) for name in fields}
-    merged = {
-        name: F.when(found.isNull(), F.col(name)).otherwise(value)
-        for name, value in (second | {"well_formed": all_typed}).items()
-    }
-    looked = computed_once(judged, _found=second_look("_refused"))
-    return computed_once(looked, **merged).drop("_found")
+    looked = computed_once(refused, _found=second_look(text))
+    return computed_once(looked, **second, well_formed=holds(all_typed)).drop("_found")
 
 
 def _parse_sealed(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.columns import all_labels, first_label
 from tallyrail.functions.times import instant
 from tallyrail.jobs.lifecycle import capture_on_delivery
+from tallyrail.jobs.topics import report_disorder
 from tallyrail.model import MAX_ATTEMPTS, ConsumerGroup, Topic
 from tallyrail.operators import dead_letters, events, fraud, ledger, monitoring
 from tallyrail.operators.delivery import RetryPolicy, Sink, deliver
@@ -20,8 +21,8 @@ from tallyrail.plans.groups import Groups, first_per_key, lookup
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
-    ACCOUNT_VELOCITY,
     CAPTURES,
+    FRAUD_ARRIVALS,
     FRAUD_SCORES,
     LEDGER_ENTRIES,
     NOTIFICATIONS,
@@ -31,7 +32,7 @@ from tallyrail.sources.tables import (
 )
 from tallyrail.sources.topics import Topics
 
-_RECORD_COLUMNS = ("record_id", "partition_no", "appended_at", "verdict")
+_RECORD_COLUMNS = ("record_id", "partition_no", "key_hash", "appended_at", "verdict")
 _PAYMENT_FIELDS = ("payment_id", "account_id", "amount_minor", "currency", "created_at")
 _EVIDENCE = ("topic", "record_key", "payload")
 EVENT_COLUMNS = _RECORD_COLUMNS + _PAYMENT_FIELDS
@@ -44,14 +45,14 @@ class Consumer:
     ``handle`` gets the commit and the events, which may repeat. They have ``EVENT_COLUMNS`` and the
     ``extras`` that the consumer derives from any of the event's fields. If it can fail an event,
     it returns all of them with ``error`` and ``attempts``. ``writes_once`` names the tables in
-    which it checks for earlier work, each with the function that turns events into its keys.
+    which it checks for earlier work by payment id.
     """
 
     group: str
     handle: Callable[[Commit, DataFrame], DataFrame | None] = lambda commit, valid: None
     extras: Callable[[], Mapping[str, Column]] = dict
     changes_payments: bool = False
-    writes_once: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]] = ()
+    writes_once: Sequence[Table] = ()
     feed_name: str | None = None
 
     @property
@@ -60,6 +61,13 @@ class Consumer:
         return receipts(f"{self.group}-{self.feed_name}" if self.feed_name else self.group)
 
 
+@dataclass(frozen=True)
+class FraudConsumer(Consumer):
+    """The fraud consumer, whose stream leaves the scoring by its ``rules`` to a second one."""
+
+    rules: FraudRules = FraudRules()
+
+
 def ledger_consumer(
     legs: Callable[[DataFrame], DataFrame] = ledger.legs,
     capture: Callable[[Commit, DataFrame], None] = capture_on_delivery,
@@ -81,7 +89,7 @@ def ledger_consumer(
         return with_ledger_errors(valid, firsts.where(F.col("booked").isNull()))
 
     return Consumer(
-        ConsumerGroup.LEDGER, handle, changes_payments=True, writes_once=[(LEDGER_ENTRIES, legs)]
+        ConsumerGroup.LEDGER, handle, changes_payments=True, writes_once=[LEDGER_ENTRIES]
     )
 
 
@@ -99,31 +107,44 @@ def with_ledger_errors(valid: DataFrame, unbooked: DataFrame) -> DataFrame:
     return judged.withColumns({"error": error, "attempts": attempts})
 
 
-def fraud_consumer(rules: FraudRules = FraudRules()) -> Consumer:
-    """Scores each payment once, in order of arrival, and keeps each account's velocity count."""
+def fraud_consumer(rules: FraudRules = FraudRules()) -> FraudConsumer:
+    """Scores each payment once, in order of arrival, going on with each account's velocity count."""
+    gap = rules.velocity_gap
 
     def handle(commit: Commit, valid: DataFrame) -> None:
-        arrivals = held(events.first_events(commit.absent(FRAUD_SCORES, valid)))
-        counters = commit.related(ACCOUNT_VELOCITY, arrivals)
-        counted = held(fraud.continue_velocity(arrivals, counters, rules.velocity_gap))
-        commit.append(FRAUD_SCORES, fraud.unreviewed(fraud.with_scores(counted, rules)))
-        commit.update(ACCOUNT_VELOCITY, first_per_key(counted, ["account_id"], F.desc("record_id")))
-
-    return Consumer(
+        store_slice(commit, valid, rules)
+        counted = commit.staged(FRAUD_ARRIVALS)
+        earlier = commit.related(FRAUD_ARRIVALS, counted, ["account_id"])
+        carried = lookup(counted, fraud.velocity_counters(earlier, gap), ["account_id"])
+        scored = fraud.with_scores(fraud.continue_velocity(carried, gap), rules)
+        commit.append(FRAUD_SCORES, fraud.unreviewed(scored))
+
+    return FraudConsumer(
         ConsumerGroup.FRAUD,
         handle,
         lambda: {"is_new": fraud.is_new_account()},
-        writes_once=[(FRAUD_SCORES, _payment_ids)],
+        writes_once=[FRAUD_ARRIVALS, FRAUD_SCORES],
+        rules=rules,
     )
 
 
+def store_slice(commit: Commit, valid: DataFrame, rules: FraudRules) -> None:
+    """Store the payments that the fraud consumer sees for the first time as the next slice."""
+    unseen = events.first_events(valid)
+    for table in (FRAUD_ARRIVALS, FRAUD_SCORES):
+        unseen = unseen.join(commit.related(table, valid), "payment_id", "left_anti")
+    slice_no = F.lit(commit.store.ceiling(FRAUD_ARRIVALS, "slice_no") + 1)
+    counted = fraud.counted_slice(held(unseen), rules.velocity_gap)
+    commit.append(FRAUD_ARRIVALS, counted.withColumn("slice_no", slice_no))
+
+
 def notification_consumer() -> Consumer:
     """Stores exactly one notification per payment."""
 
     def handle(commit: Commit, valid: DataFrame) -> None:
         commit.append(NOTIFICATIONS, events.first_events(commit.absent(NOTIFICATIONS, valid)))
 
-    return Consumer(ConsumerGroup.NOTIFICATION, handle, writes_once=[(NOTIFICATIONS, _payment_ids)])
+    return Consumer(ConsumerGroup.NOTIFICATION, handle, writes_once=[NOTIFICATIONS])
 
 
 def forwarding_consumer(group: str, sink: Sink, policy: RetryPolicy = RetryPolicy()) -> Consumer:
@@ -150,20 +171,26 @@ def run_consumers(
 
 def consume(
     commit: Commit, records: DataFrame, consumers: Sequence[Consumer], topics: Topics, now: Column
-) -> None:
-    """Hand each consumer the received records it has not seen, and dead-letter those it fails."""
+) -> DataFrame:
+    """Hand each consumer the received records it has not seen, and dead-letter those it fails.
+
+    Records that an earlier run's records have overtaken are reported. Returns the new receipts.
+    """
     received = records.where(F.col("topic") == Topic.RECEIVED)
     extras = {name: value for each in consumers for name, value in each.extras().items()}
-    screened = events.screen(_with_audience(commit, received, consumers)).withColumns(extras)
+    key_hash = F.when(F.col("addressee").isNull(), F.xxhash64("record_key"))
+    unseen = _with_audience(commit, received, consumers).withColumn("key_hash", key_hash)
+    screened = events.screen(unseen).withColumns(extras)
     evidence = F.when(~events.is_valid(), F.struct(*_EVIDENCE)).alias("evidence")
     shared = held(screened.select("audience", *EVENT_COLUMNS, *extras, evidence))
     for work in [commit.alongside(_hand_over, commit, shared, each) for each in consumers]:
         work.result()
     outcomes = _by_consumer(consumers, commit.staged)
-    failures = held(outcomes.dropna(subset="error").drop("partition_no").distinct())
+    commit.alongside(_check_order, commit, consumers)
+    failures = held(outcomes.dropna(subset="error").drop("partition_no", "key_hash").distinct())
     count, valid_count = failures.agg(F.count("*"), F.count("payment_id")).first()
     if not count:
-        return
+        return outcomes
     # Bad records have brought their payload along. Only a failed valid event is fetched again.
     originals = shared.dropna(subset="evidence").select("record_id", "evidence.*")
     if valid_count:
@@ -171,6 +198,7 @@ def consume(
         originals = originals.unionByName(fetched.select("record_id", *_EVIDENCE))
     letters = dead_letters.envelopes(originals.distinct().join(failures, "record_id"), now)
     topics.publish(letters, now, commit.begin_sending(*[each.group for each in consumers]))
+    return outcomes
 
 
 def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
@@ -178,8 +206,20 @@ def progress(store: Store, consumers: Sequence[Consumer]) -> DataFrame:
     return monitoring.consumer_progress(_by_consumer(consumers, store.read).distinct())
 
 
-def _payment_ids(valid: DataFrame) -> DataFrame:
-    return valid.select("payment_id")
+def _check_order(commit: Commit, consumers: Sequence[Consumer]) -> None:
+    """Report the records that came out of order. While ids rise, no earlier receipt is read."""
+    store, found = commit.store, []
+    for consumer in consumers:
+        if not store.has(table := consumer.receipts):
+            continue
+        new = commit.staged(table)
+        (least,) = new.where(F.col("key_hash").isNotNull()).agg(F.min("record_id")).first()
+        if least is not None and store.ceiling(table, "record_id", least) > least:
+            behind = monitoring.overtaken(new, store.read(table).where(F.col("record_id") > least))
+            found.append(behind.withColumn("reader", F.lit(consumer.group)))
+    if found:
+        behind = reduce(DataFrame.unionByName, found)
+        report_disorder(commit, behind.withColumn("topic", F.lit(Topic.RECEIVED)))
 
 
 def _hand_over(commit: Commit, screened: DataFrame, consumer: Consumer) -> None:

@@ -10,13 +10,20 @@ from tallyrail.operators import fraud, models
 from tallyrail.operators.fraud import FraudRules
 from tallyrail.plans.groups import first_per_key
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import FRAUD_MODEL, FRAUD_REVIEWS, FRAUD_SCORES, PAYMENTS
+from tallyrail.sources.tables import (
+    FRAUD_ARRIVALS,
+    FRAUD_MODEL,
+    FRAUD_REVIEWS,
+    FRAUD_SCORES,
+    PAYMENTS,
+)
 
 
 def score_payments(store: Store, rules: FraudRules = FraudRules()) -> None:
-    """Store a score for every booked payment that has none."""
+    """Store a score for every booked payment that has none, unless a stream is about to."""
     with store.commit("score-fraud") as commit:
-        commit.append_new(FRAUD_SCORES, fraud.unreviewed(fraud.score(store.read(PAYMENTS), rules)))
+        scored = commit.absent(FRAUD_ARRIVALS, fraud.score(store.read(PAYMENTS), rules))
+        commit.append_new(FRAUD_SCORES, fraud.unreviewed(scored))
 
 
 def record_reviews(store: Store) -> None:

@@ -80,13 +80,6 @@ def add_payments(commit: Commit, payments: DataFrame) -> None:
         commit.append(BOOKED_KEYS, booked)
 
 
-def list_booked_keys(store: Store) -> None:
-    """Begin the list of booked keys. It is never rewritten, so a running intake can follow it."""
-    if not store.has(BOOKED_KEYS):
-        with store.commit("list-keys") as commit:
-            commit.append(BOOKED_KEYS, store.read(PAYMENTS))
-
-
 def set_aside_submissions(store: Store, submissions: DataFrame, judged: DataFrame) -> None:
     """Store, as they were sent, the submissions to which ``judged`` gives a ``reason``."""
     with store.commit("set-aside-submissions") as commit:

@@ -1,18 +1,48 @@
-"""Posting the ledger in bulk."""
+"""Posting the ledger in bulk.
 
+A leg is missing if the ledger has no entry for its payment and direction. Those keys are kept in
+``posted_legs``, bucketed and sorted, so the ledger's history is joined where it lies. A key is
+shuffled once, when it enters that list, and not again on every run.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.operators import ledger
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import LEDGER_ENTRIES, PAYMENTS, UNPOSTABLE_PAYMENTS
+from tallyrail.sources.tables import LEDGER_ENTRIES, PAYMENTS, POSTED_LEGS, UNPOSTABLE_PAYMENTS
 
 
 def post_ledger(store: Store) -> None:
     """Add every missing leg of the booked payments. A stored leg is never replaced."""
-    with store.commit("post-ledger") as commit:
-        payments = store.read(PAYMENTS)
-        unpostable = payments.where(~ledger.is_postable())
-        commit.append_new(LEDGER_ENTRIES, ledger.legs(payments))
+    unlisted = unlisted_legs(store)
+    with missing_legs(store, unlisted) as missing, store.commit("post-ledger") as commit:
+        unpostable = store.read(PAYMENTS).where(~ledger.is_postable())
         commit.append_new(
             UNPOSTABLE_PAYMENTS, unpostable.withColumn("reason", F.lit(ledger.AMOUNT_NOT_POSITIVE))
         )
+        commit.append(LEDGER_ENTRIES, missing)
+        posted = POSTED_LEGS.conform(commit.staged(LEDGER_ENTRIES))
+        commit.append(POSTED_LEGS, unlisted.union(posted))
+
+
+def unlisted_legs(store: Store) -> DataFrame:
+    """The entries that others have added since the last bulk run. Older files are skipped."""
+    entries = POSTED_LEGS.conform(store.read(LEDGER_ENTRIES))
+    if not store.has(POSTED_LEGS):
+        return entries
+    (last_listed,) = store.read(POSTED_LEGS).agg(F.max("entry_id")).first()
+    later = entries if last_listed is None else entries.where(F.col("entry_id") > last_listed)
+    return later.limit(0) if later.isEmpty() else later
+
+
+@contextmanager
+def missing_legs(store: Store, unlisted: DataFrame) -> Iterator[DataFrame]:
+    """The legs that the booked payments call for and the ledger lacks, for use inside the block."""
+    key = list(LEDGER_ENTRIES.key)
+    with store.bucketed(POSTED_LEGS) as listed:
+        wanted = ledger.legs(store.read(PAYMENTS))
+        yield wanted.join(listed, key, "left_anti").join(unlisted, key, "left_anti")

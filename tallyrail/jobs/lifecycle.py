@@ -31,9 +31,16 @@ def apply_transitions(store: Store, requests: DataFrame) -> None:
         apply_requests(commit, requests, BY_REQUEST_TIME)
 
 
-def apply_requests(commit: Commit, requests: DataFrame, order: tuple[str, ...]) -> None:
-    """Store each new request's outcome, set the refused aside and carry out the others."""
-    new, payments = commit.absent(TRANSITION_OUTCOMES, requests), commit.related(PAYMENTS, requests)
+def apply_requests(
+    commit: Commit, requests: DataFrame, order: tuple[str, ...], payments: DataFrame | None = None
+) -> None:
+    """Store each new request's outcome, set the refused aside and carry out the others.
+
+    Give ``payments`` if those that the requests name have been fetched already.
+    """
+    new = commit.absent(TRANSITION_OUTCOMES, requests)
+    if payments is None:
+        payments = commit.related(PAYMENTS, requests)
     commit.append(TRANSITION_OUTCOMES, lifecycle.judge_requests(new, payments, order))
     judged = commit.staged(TRANSITION_OUTCOMES)
     commit.append(REFUSED_TRANSITIONS, judged.where(F.col("outcome") != APPLIED))
@@ -41,8 +48,8 @@ def apply_requests(commit: Commit, requests: DataFrame, order: tuple[str, ...])
         {"created_at": F.col("requested_at"), "batch_id": F.lit(None)}
     )
     final = first_per_key(applied, ["payment_id"], *map(F.desc, order))
+    _announce_captures(commit, final, payments)
     record_changes(commit, applied.repartition("payment_id").sortWithinPartitions(*order), final)
-    _announce_captures(commit, final)
 
 
 def capture_payments(store: Store, records: DataFrame, as_of: datetime) -> DataFrame:
@@ -57,8 +64,8 @@ def capture_payments(store: Store, records: DataFrame, as_of: datetime) -> DataF
         )
         applied = judged.where(F.col("outcome") == APPLIED)
         moved = lifecycle.changes(applied, State.VALIDATED, F.col("target_state"), instant(as_of))
+        _announce_captures(commit, moved, store.read(PAYMENTS, [State.VALIDATED]))
         record_changes(commit, moved)
-        _announce_captures(commit, moved)
     return judged
 
 
@@ -80,20 +87,16 @@ def capture_in_booking_time(commit: Commit, posted: DataFrame) -> None:
     _capture(commit, timed.rows(), F.greatest("reached", before))
 
 
-def record_changes(
-    commit: Commit,
-    changes: DataFrame,
-    final: DataFrame | None = None,
-    among: DataFrame | None = None,
-) -> None:
-    """Log the changes and set each payment's state.
+def record_changes(commit: Commit, changes: DataFrame, final: DataFrame | None = None) -> None:
+    """Log the changes and set each payment's state. Only the states they leave are written anew.
 
-    Give ``final`` if a payment has several, and ``among`` if the payments' booking times are known.
+    Give ``final``, each payment's last change, if it has several or the changes are cheap to read.
     """
     commit.append(STATE_TRANSITIONS, changes)
-    last = commit.staged(STATE_TRANSITIONS) if final is None else final
-    states = last.selectExpr("payment_id", "to_state AS state", "created_at AS updated_at")
-    commit.update(PAYMENTS, states, among)
+    if final is None:
+        changes = final = commit.staged(STATE_TRANSITIONS)
+    states = final.selectExpr("payment_id", "to_state AS state", "created_at AS updated_at")
+    commit.update(PAYMENTS, states, PAYMENTS.parts_of(changes.selectExpr("from_state AS state")))
 
 
 def _capture(commit: Commit, payments: DataFrame, at: Column) -> None:
@@ -102,13 +105,12 @@ def _capture(commit: Commit, payments: DataFrame, at: Column) -> None:
     commit.append(CAPTURES, payments.where(F.col("state") == State.VALIDATED).withColumns(captured))
     moved = commit.staged(CAPTURES)
     changes = lifecycle.changes(moved, State.VALIDATED, State.CAPTURED, F.col("updated_at"))
-    record_changes(commit, changes, among=moved)
+    record_changes(commit, changes, final=changes)
 
 
-def _announce_captures(commit: Commit, changes: DataFrame) -> None:
+def _announce_captures(commit: Commit, changes: DataFrame, payments: DataFrame) -> None:
     """Add the payments that these changes leave CAPTURED to the feed that settlement follows."""
     captured = changes.where(F.col("to_state") == State.CAPTURED).selectExpr(
         "payment_id", "to_state AS state", "created_at AS updated_at"
     )
-    booked = commit.store.read(PAYMENTS).drop(*PAYMENTS.mutable)
-    commit.append(CAPTURES, booked.join(captured, "payment_id"))
+    commit.append(CAPTURES, payments.drop(*PAYMENTS.mutable).join(captured, "payment_id"))

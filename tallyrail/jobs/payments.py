@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyrail.sources.folders import Folder, TemporaryFolder
 from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import (
+    BOOKED_KEYS,
     LEDGER_ENTRIES,
     OUTBOX,
     PAYMENT_JOURNEYS,
@@ -24,6 +26,26 @@ from tallyrail.sources.tables import (
 SENSITIVE_ENTRIES = tuple(INSTRUMENT_ENTRIES.values())
 
 
+@dataclass(frozen=True)
+class PaymentIndex:
+    """Fetches a store's payments by either key, reading only the pages that can hold them.
+
+    Payments are sorted by id. An idempotency key is sought in the sorted list of booked keys, or
+    without one by the payments' Bloom filters. ``index_payments`` lays opening rows out for this.
+    """
+
+    store: Store
+
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """The whole payments whose ``payment_id`` one of the rows has."""
+        return self.store.matching(PAYMENTS, rows)
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """At least key, id and ``created_at`` of the payments whose idempotency key a row has."""
+        table = BOOKED_KEYS if self.store.has(BOOKED_KEYS) else PAYMENTS
+        return self.store.matching(table, rows, BOOKED_KEYS.key)
+
+
 def restore_payments(store: Store, records: DataFrame) -> DataFrame:
     """Book the payments that were announced but never stored, unless their id or key is taken.
 
@@ -43,9 +65,9 @@ def restore_payments(store: Store, records: DataFrame) -> DataFrame:
 def answer_status_requests(store: Store, requests: DataFrame, output: Store | None = None) -> None:
     """Store one answer per request that has none yet, in ``output`` or beside the payments."""
     output = output or store
-    with output.commit("status") as commit:
+    with output.commit("status", small_input=True) as commit:
         unanswered = commit.absent(STATUS_ANSWERS, requests)
-        commit.append(STATUS_ANSWERS, payments.statuses(unanswered, store.read(PAYMENTS)))
+        commit.append(STATUS_ANSWERS, payments.statuses(unanswered, PaymentIndex(store)))
 
 
 def trace_payments(store: Store, records: DataFrame, confirmations: DataFrame) -> None:
@@ -59,12 +81,13 @@ def trace_payments(store: Store, records: DataFrame, confirmations: DataFrame) -
 
 def export_redacted(
     booked: DataFrame, target: str, entry_names: Sequence[str] = SENSITIVE_ENTRIES
-) -> None:
+) -> str | None:
     """Write the payments as Parquet partitioned by ``day``, without the named metadata entries.
 
     A day that is exported again is replaced, and other days stay. Its earlier files leave the
     export for the folder ``<target>.superseded`` beside it, which readers of the export should not
-    be given. Nothing is deleted.
+    be given. Nothing is deleted. Those files may hold entries that only this export drops, so
+    their path is returned for the caller to purge, or None if there are none.
     """
     root = Folder(booked.sparkSession, target)
     # Rebalancing gives each day a few large files and still splits a busy day over many tasks.
@@ -77,3 +100,4 @@ def export_redacted(
             if (root / day.name).exists():
                 (root / day.name).move_to(superseded / day.name)
             day.move_to(root / day.name)
+    return superseded.path if superseded.exists() else None

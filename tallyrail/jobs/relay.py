@@ -8,23 +8,26 @@ from tallyrail.functions.times import instant
 from tallyrail.operators import events, outbox
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import OUTBOX, PAYMENTS
+from tallyrail.sources.tables import OUTBOX, PAYMENTS, PENDING
 from tallyrail.sources.topics import Topics
 
 
 def drain_outbox(store: Store, topics: Topics, as_of: datetime, at_most: int | None = None) -> None:
     """Publish all pending outbox rows, or the ``at_most`` oldest, and stamp them with ``as_of``."""
     with store.commit("relay") as commit:
-        stored = store.read(OUTBOX)
+        stored = store.read(OUTBOX, [PENDING])
         rows = outbox.pending(stored) if at_most is None else outbox.oldest_pending(stored, at_most)
         relay(commit, rows, topics, instant(as_of))
 
 
 def relay(commit: Commit, rows: DataFrame, topics: Topics, at: Column) -> None:
-    """Publish outbox rows, and only then stamp them. A failure leaves them all pending."""
+    """Publish outbox rows, and only then stamp them. A failure leaves them all pending.
+
+    A row that is sent again keeps its first stamp, so published rows are never written twice.
+    """
     rows = held(rows)
     if not rows.isEmpty():
-        commit.update(OUTBOX, rows.withColumn("published_at", at), among=rows)
+        commit.update(OUTBOX, rows.withColumn("published_at", at), [PENDING])
         topics.publish(outbox.messages(rows), at, commit.begin_sending("relay"))
 
 

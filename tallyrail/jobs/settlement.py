@@ -27,7 +27,7 @@ TOTAL_OVERFLOW = "TOTAL_OVERFLOW"
 def settle(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> None:
     """Make one batch per account, currency and due window of booking time that has none yet."""
     with store.commit("settlement") as commit:
-        waiting = schedule.with_windows(settlement.captured(store.read(PAYMENTS)))
+        waiting = schedule.with_windows(settlement.captured(store.read(PAYMENTS, [State.CAPTURED])))
         members = held_members(waiting.where(schedule.is_due(as_of)))
         groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
         new = groups.join(store.read(SETTLEMENT_BATCHES), BATCH_KEY, "left_anti")
@@ -72,7 +72,7 @@ def store_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Col
     commit.append_new(REFUSED_GROUPS, groups.dropna(subset="reason"))
     batched = lookup(members, batches.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
     moved = lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id")
-    record_changes(commit, moved, among=members)
+    record_changes(commit, moved)
 
 
 def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -> DataFrame:
@@ -84,7 +84,8 @@ def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -
         batches, payments = store.read(SETTLEMENT_BATCHES), store.read(PAYMENTS)
         advanced = kept(payouts.advance_batches(batches, store.read(OUTBOX), confirmations))
         changed = advanced.where("new_status <> old_status")
-        commit.update(SETTLEMENT_BATCHES, changed.withColumnRenamed("new_status", "status"))
+        left = SETTLEMENT_BATCHES.parts_of(changed.selectExpr("old_status AS status"))
+        commit.update(SETTLEMENT_BATCHES, changed.withColumnRenamed("new_status", "status"), left)
         commit.append_new(BANK_EXCEPTIONS, payouts.bank_exceptions(confirmations, batches))
         moved = payouts.reconciled_payments(advanced, payments)
         record_changes(

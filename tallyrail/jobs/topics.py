@@ -1,5 +1,6 @@
 """Looking after topics: setting bad records aside, replaying dead letters, applying retention."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,18 @@ from tallyrail.operators.dead_letters import UNREADABLE, Selection
 from tallyrail.sources.folders import Folder
 from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import IMPORTED_LETTERS, OUTBOX, REPLAYED_LETTERS, UNREADABLE_RECORDS
+from tallyrail.sources.tables import (
+    DISORDERED_RECORDS,
+    IMPORTED_LETTERS,
+    OUTBOX,
+    REPLAYED_LETTERS,
+    UNREADABLE_RECORDS,
+    UNROUTABLE_LETTERS,
+)
 from tallyrail.sources.topics import Topics
 
+_LOG = logging.getLogger(__name__)
+
 
 def screen_events(store: Store, records: DataFrame) -> DataFrame:
     """Set aside the received records that hold no valid event, and return every verdict."""
@@ -34,6 +44,14 @@ def set_aside_records(commit: Commit, records: DataFrame, reason: Column) -> Non
     commit.append_new(UNREADABLE_RECORDS, rows.distinct())
 
 
+def report_disorder(commit: Commit, behind: DataFrame) -> None:
+    """Store the records that a reader got after a later one, and warn if there are any."""
+    behind = held(DISORDERED_RECORDS.conform(behind))
+    if count := behind.count():
+        _LOG.warning("%d records came out of order; see %s", count, DISORDERED_RECORDS.name)
+        commit.append(DISORDERED_RECORDS, behind)
+
+
 def replay_dead_letters(
     store: Store,
     records: DataFrame,
@@ -45,16 +63,20 @@ def replay_dead_letters(
     """Put the chosen letters back on their topic, addressed to the consumer that failed them.
 
     Equal letters are replayed once, and never again by a later run. ``fixes`` are approved rows of
-    ``propose_repairs``. Envelopes that cannot be read are set aside.
+    ``propose_repairs``. Envelopes that cannot be read and letters without a route are set aside.
     """
     with store.commit("replay") as commit:
         letters = held(dead_letters.open_letters(records))
         set_aside_records(commit, letters.where(~F.col("readable")), F.lit(UNREADABLE))
         chosen = letters.where(selection.condition())
-        commit.append_new(REPLAYED_LETTERS, dead_letters.replays(chosen, store.read(OUTBOX), fixes))
+        replays = dead_letters.replays(chosen, store.read(OUTBOX), fixes)
+        if selection.routes is not None:
+            replays = held(replays)
+            commit.append_new(UNROUTABLE_LETTERS, replays.where(~selection.is_routable()))
+        commit.append_new(REPLAYED_LETTERS, replays.where(selection.is_routable()))
         messages = commit.staged(REPLAYED_LETTERS).select(
             "topic",
-            dead_letters.derived_record_id("letter_key").alias("record_id"),
+            F.col("letter_key").alias("message_key"),
             "record_key",
             "payload",
             F.col("record_id").alias("origin_id"),

@@ -46,6 +46,10 @@ class BatchStatus:
     RECONCILED = "RECONCILED"
 
 
+# The status of a payout that has no bank line yet and is still within its deadline.
+WAITING = "WAITING"
+
+
 class Topic:
     """The message topics. Every record is JSON, keyed by account."""
 
@@ -57,6 +61,9 @@ class Topic:
 
 TOPICS = (Topic.RECEIVED, Topic.SETTLED, Topic.PAYOUTS, Topic.DEAD_LETTERS)
 
+# How many partitions each topic has.
+TOPIC_PARTITIONS = {Topic.RECEIVED: 12, Topic.SETTLED: 12, Topic.PAYOUTS: 6, Topic.DEAD_LETTERS: 3}
+
 # For how many days each topic keeps a record.
 TOPIC_RETENTION_DAYS = {Topic.RECEIVED: 7, Topic.SETTLED: 30, Topic.DEAD_LETTERS: 14}
 

@@ -13,22 +13,36 @@ from tallyrail.functions.text import or_empty, or_null
 from tallyrail.functions.times import instant
 from tallyrail.model import ConsumerGroup, Topic
 from tallyrail.operators import events
-from tallyrail.plans.groups import first_per_key, lookup
+from tallyrail.operators.lifecycle import NOT_FOUND, REPEAT
+from tallyrail.plans.groups import Groups, first_per_key, lookup
 from tallyrail.sources.scratch import checkpointed
 
 UNREADABLE = "UNREADABLE"
+UNROUTABLE = "UNROUTABLE"
+HANDLED = "HANDLED"
 
 _REPLAYABLE = ("consumer_group", "original_topic", "original_payload")
 
 
 @dataclass(frozen=True)
 class Selection:
-    """Which letters to replay. ``error`` is a regular expression; what is left out matches all."""
+    """Which letters to replay. ``error`` is a regular expression; what is left out matches all.
+
+    ``routes`` are the pairs of topic and consumer to which a chosen letter can be sent.
+    """
 
     consumer_group: str | None = None
     error: str | None = None
     failed_from: datetime | None = None
     failed_before: datetime | None = None
+    routes: tuple[tuple[str, str], ...] | None = None
+
+    def is_routable(self) -> Column:
+        """Whether a replay's ``topic`` and ``consumer_group`` are one of the routes."""
+        routable = F.lit(self.routes is None)
+        for topic, group in self.routes or ():
+            routable |= (F.col("topic") == topic) & (F.col("consumer_group") == group)
+        return routable
 
     def condition(self) -> Column:
         """Whether an opened letter is chosen."""
@@ -59,20 +73,16 @@ def envelopes(failed: DataFrame, failed_at: Column) -> DataFrame:
         failed_at.alias("failed_at"),
         "consumer_group",
     )
+    identity = "record_id", "consumer_group", or_empty("payload")
     return failed.select(
         F.lit(Topic.DEAD_LETTERS).alias("topic"),
-        derived_record_id("record_id", "consumer_group", "payload").alias("record_id"),
+        fingerprint("failure", *identity).alias("message_key"),
         "record_key",
         envelope.alias("payload"),
         F.col("record_id").alias("origin_id"),
     )
 
 
-def derived_record_id(*identity: str) -> Column:
-    """The id of a message that has no outbox row. It sorts after the events that it is about."""
-    return F.shiftrightunsigned(F.xxhash64(*identity), 2) + 2**62
-
-
 def open_either_form(records: DataFrame) -> DataFrame:
     """Dead-letter records with their envelope fields, and the ``form`` of the failed event.
 
@@ -170,6 +180,38 @@ def replays(letters: DataFrame, outbox: DataFrame, fixes: DataFrame | None = Non
     )
 
 
+def redrive_outcomes(replays: DataFrame, receipts: DataFrame, new_legs: DataFrame) -> DataFrame:
+    """What the consumers made of replayed records, under the ``record_id`` of each one's letter.
+
+    The ``outcome`` is the consumer's error, REPEAT if it handled an earlier replay of the payment,
+    or HANDLED. ``legs_added`` counts the ledger's ``new_legs`` for the replay that led to them.
+    """
+    origins = replays.select("record_id", "origin_id").distinct()
+    tried = checkpointed(receipts.distinct().join(origins, "record_id"))
+    record_id, is_handled = F.col("record_id"), F.col("error").isNull()
+    # The ledger posts a payment even if it then fails to find it in the books.
+    is_posted = is_handled | (F.col("error") == NOT_FOUND)
+    legs = new_legs.groupBy(F.lit(ConsumerGroup.LEDGER).alias("consumer_group"), "payment_id")
+    judged = (
+        Groups.of(tried, ["consumer_group", "payment_id"])
+        .with_totals(
+            first_handled=F.min(F.when(is_handled, record_id)),
+            first_posted=F.min(F.when(is_posted, record_id)),
+        )
+        .join(legs.count())
+        .rows()
+    )
+    outcome = first_label([(HANDLED, record_id == F.col("first_handled"))], REPEAT)
+    legs_added = F.when(record_id == F.col("first_posted"), F.col("count"))
+    return judged.select(
+        F.col("origin_id").alias("record_id"),
+        "consumer_group",
+        F.coalesce("error", outcome).alias("outcome"),
+        "payment_id",
+        F.coalesce(legs_added, F.lit(0)).alias("legs_added"),
+    )
+
+
 def propose_repairs(records: DataFrame, payments: DataFrame) -> DataFrame:
     """One proposal per distinct dead-lettered payment event that is not usable as it stands.
 

@@ -4,14 +4,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrail.functions.columns import all_labels, first_label, holds
 from tallyrail.functions.text import entry
 from tallyrail.functions.times import micros, micros_between
 from tallyrail.plans.groups import Groups
-from tallyrail.plans.scans import latest, position, previous, running_max
+from tallyrail.plans.scans import following, latest, position, previous, running_max
 
 RULE_NAMES = ("large_amount", "high_velocity", "new_account")
 
@@ -97,32 +97,65 @@ def with_velocity(payments: DataFrame, gap: timedelta) -> DataFrame:
     return counted.select(*payments.columns, "session_start", "velocity_count")
 
 
-def continue_velocity(arrivals: DataFrame, counters: DataFrame, gap: timedelta) -> DataFrame:
-    """Count events in ``record_id`` order, carrying on from each account's stored counter.
+def counted_slice(arrivals: DataFrame, gap: timedelta) -> DataFrame:
+    """Count each account's events in ``record_id`` order, as if none had come before them.
 
-    The count restarts when an event is more than ``gap`` past the newest one counted before it. A
-    late event therefore adds to the count. Adds ``velocity_count`` and ``latest_at``.
+    A session starts when an event is more than ``gap`` past the newest one before it, so a late
+    event adds to the count. Adds the event's ``place`` in the slice, the ``newest`` time so far,
+    its ``session_start`` and ``session_place``, and whether it ``is_last``. That last row is all
+    that later slices need to know of this one.
     """
-    stored = counters.select("account_id", F.struct("latest_at", "velocity_count").alias("_stored"))
-    newest = F.greatest("_newest", "_stored.latest_at")
-    continues = micros_between(newest, "created_at") <= micros(gap)
-    place = F.col("_place")
-    count = F.coalesce(place - F.col("_restart") + 1, place + F.col("_stored.velocity_count"))
+    continues = micros_between("_newest", "created_at") <= micros(gap)
+    opening = F.when(~holds(continues), F.struct("created_at", "place"))
     return (
         Groups.of(arrivals, ["account_id"])
-        .join(stored)
         .ordered_by("record_id")
-        .with_scans(_place=position(), _newest=running_max("created_at", inclusive=False))
-        .with_scans(_restart=running_max(F.when(~holds(continues), place)))
+        .with_scans(
+            place=position(),
+            _newest=running_max("created_at", inclusive=False),
+            _next=following("record_id"),
+        )
+        .with_scans(_session=latest(opening))
         .rows()
         .select(
             *arrivals.columns,
-            count.alias("velocity_count"),
-            F.greatest(newest, "created_at").alias("latest_at"),
+            "place",
+            F.greatest("_newest", "created_at").alias("newest"),
+            F.col("_session.created_at").alias("session_start"),
+            (F.col("place") - F.col("_session.place") + 1).alias("session_place"),
+            F.col("_next").isNull().alias("is_last"),
         )
     )
 
 
+def velocity_counters(slices: DataFrame, gap: timedelta) -> DataFrame:
+    """Each account's ``latest_at`` and ``velocity_count`` after its slices, by ``slice_no``."""
+    in_order = Window.partitionBy("account_id").orderBy("slice_no")
+    before = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(before, "session_start") <= micros(gap)
+    uncounted = F.when(~holds(continues), F.sum("place").over(in_order) - F.col("session_place"))
+    return (
+        slices.where("is_last")
+        .withColumn("uncounted", uncounted)
+        .groupBy("account_id")
+        .agg(
+            F.max("newest").alias("latest_at"),
+            (F.sum("place") - F.max("uncounted")).alias("velocity_count"),
+        )
+    )
+
+
+def continue_velocity(carried: DataFrame, gap: timedelta) -> DataFrame:
+    """Give the rows of a ``counted_slice`` their true ``velocity_count``.
+
+    They bring their account's counter from before the slice, or nulls. A session that the slice
+    began is real only if it also starts more than ``gap`` past that counter's ``latest_at``.
+    """
+    continues = micros_between("latest_at", "session_start") <= micros(gap)
+    count = F.when(continues, F.col("velocity_count") + F.col("place"))
+    return carried.withColumn("velocity_count", count.otherwise(F.col("session_place")))
+
+
 def with_scores(counted: DataFrame, rules: FraudRules) -> DataFrame:
     """Add the rule flags, the decimal ``score``, ``risk_level`` and ``signals``."""
     level = first_label(
@@ -142,4 +175,5 @@ def score(payments: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:
 
 def unreviewed(scored: DataFrame) -> DataFrame:
     """Scores as they are first stored, with empty review fields."""
-    return scored.withColumns({"reviewed_by": F.lit(None), "reviewed_at": F.lit(None)})
+    empty = {"reviewed_by", "reviewed_at", "slice_no"} - set(scored.columns)
+    return scored.withColumns({name: F.lit(None) for name in sorted(empty)})

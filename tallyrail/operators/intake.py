@@ -57,9 +57,9 @@ class IntakePolicy:
 
 
 def keys_of(submissions: DataFrame, policy: IntakePolicy = IntakePolicy()) -> DataFrame:
-    """Each submission's idempotency key, or a stand-in of its own if it cannot be normalized."""
+    """Each submission's key, or a stand-in if it cannot be normalized, and ``submitted_at``."""
     normalized = normalize(submissions, policy.normalizers, policy.metadata_wins)
-    return assign_keys(normalized).select(F.coalesce(KEY, F.hex("seq")).alias(KEY))
+    return assign_keys(normalized).select(F.coalesce(KEY, F.hex("seq")).alias(KEY), "submitted_at")
 
 
 def screen(

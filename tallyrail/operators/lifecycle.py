@@ -81,6 +81,15 @@ def judge_requests(
     )
 
 
+def applied_changes(judged: DataFrame, payments: DataFrame) -> DataFrame:
+    """The applied ones among requests judged by arrival, with the time each state began at."""
+    applied = judged.where(F.col("outcome") == APPLIED)
+    before = F.lag("requested_at").over(Window.partitionBy("payment_id").orderBy(*BY_ARRIVAL))
+    return applied.join(payments.select("payment_id", "updated_at"), "payment_id").withColumns(
+        {"from_time": F.coalesce(before, "updated_at"), "to_time": F.col("requested_at")}
+    )
+
+
 def judge_captures(payments: DataFrame, entries: DataFrame, failed_writes: DataFrame) -> DataFrame:
     """Aim posted payments at CAPTURED and those whose ledger write failed at FAILED.
 

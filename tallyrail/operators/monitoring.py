@@ -189,3 +189,19 @@ def heavy_hitters(submissions: DataFrame, one_in: int = 200) -> DataFrame:
         .where(is_heavy)
         .selectExpr("day", "key_kind", "key_value", "count AS estimate", "day_total")
     )
+
+
+def overtaken(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new receipts whose key or payment had a record with a greater id in an earlier run.
+
+    ``after_record_id`` is the greatest such id. Replays take no part.
+    """
+
+    def subjects(receipts: DataFrame) -> DataFrame:
+        payment = F.nvl2("payment_id", F.xxhash64(F.lit("payment"), "payment_id"), F.lit(None))
+        both = F.explode(F.array_compact(F.array("key_hash", payment))).alias("subject")
+        return receipts.where(F.col("key_hash").isNotNull()).select("record_id", both)
+
+    reached = subjects(earlier).groupBy("subject").agg(F.max("record_id").alias("reached"))
+    behind = lookup(subjects(new), reached, ["subject"], "inner").where("record_id < reached")
+    return behind.groupBy("record_id").agg(F.max("reached").alias("after_record_id"))

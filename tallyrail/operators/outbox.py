@@ -60,9 +60,12 @@ def without_event(payments: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def published_order(records: DataFrame) -> DataFrame:
-    """Each relayed outbox row once, with ``key_position``, its place among its key's records."""
-    once = first_per_key(records, ["origin_id"], "record_id")
-    by_key = Groups.of(once, ["topic", "record_key"], like=records).ordered_by("record_id")
+    """Each relayed outbox row once, with ``key_position``, its place among its key's records.
+
+    That place comes from the ``file`` and ``row`` in which a record is stored, and not from its id.
+    """
+    once = first_per_key(records, ["origin_id"], "file", "row")
+    by_key = Groups.of(once, ["topic", "record_key"], like=records).ordered_by("file", "row")
     return (
         by_key.with_scans(key_position=position())
         .rows()

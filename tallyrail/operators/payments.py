@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,17 @@ BOOKED = "BOOKED"
 REPEAT_CHARGE_SPAN = timedelta(minutes=5)
 
 
-def find_payments(requests: DataFrame, payments: DataFrame) -> DataFrame:
+class Payments(Protocol):
+    """Fetches payments by either key."""
+
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """The whole payments whose ``payment_id`` one of the rows has."""
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """At least key, id and ``created_at`` of the payments whose idempotency key a row has."""
+
+
+def find_payments(requests: DataFrame, payments: Payments) -> DataFrame:
     """One row per key that a request gives, with ``key_kind``, ``found`` and the whole payment."""
     keys = map_of({BY_PAYMENT_ID: F.lower("payment_id"), BY_IDEMPOTENCY_KEY: KEY})
     asked = requests.select("request_id", F.explode(keys).alias("key_kind", "key"))
@@ -33,7 +44,7 @@ def find_payments(requests: DataFrame, payments: DataFrame) -> DataFrame:
     return found.withColumn("found", F.col("payment_id").isNotNull()).drop("key")
 
 
-def statuses(requests: DataFrame, payments: DataFrame) -> DataFrame:
+def statuses(requests: DataFrame, payments: Payments) -> DataFrame:
     """Answer each request with its payment's state. A payment id wins over an idempotency key."""
     kind = F.when(is_given("payment_id"), BY_PAYMENT_ID).otherwise(BY_IDEMPOTENCY_KEY)
     key = F.coalesce(or_null(F.lower("payment_id")), or_null(KEY))
@@ -47,6 +58,34 @@ def statuses(requests: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def as_of_request(answers: DataFrame, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Move ``statuses`` to each request's own place among the changes, and count ``changes_seen``.
+
+    The answers reflect the ``earlier`` changes and not the ``new`` ones. A payment changes at most
+    a few times, so its changes fit in one row however often it is asked for.
+    """
+    change = F.struct(
+        "request_id",
+        "is_new",
+        F.struct(F.col("from_state").alias("state"), F.col("from_time").alias("at")).alias("was"),
+        F.struct(F.col("to_state").alias("state"), F.col("to_time").alias("at")).alias("became"),
+    )
+    both = earlier.selectExpr("*", "false AS is_new").unionByName(
+        new.selectExpr("*", "true AS is_new")
+    )
+    histories = both.groupBy("payment_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    seen = F.filter("changes", lambda each: each["request_id"] <= F.col("request_id"))
+    last, upcoming = F.try_element_at(seen, F.lit(-1)), F.get("changes", F.size(seen))
+    then = F.coalesce(upcoming["was"], F.when(last["is_new"], last["became"]))
+    return lookup(answers, histories, ["payment_id"]).withColumns(
+        {
+            "state": F.coalesce(then["state"], "state"),
+            "updated_at": F.coalesce(then["at"], "updated_at"),
+            "changes_seen": F.nvl2("payment_id", F.greatest(F.size(seen), F.lit(0)), F.lit(None)),
+        }
+    )
+
+
 def judge_restores(announced: DataFrame, payments: DataFrame) -> DataFrame:
     """Decide for each payment's first event whether it can be booked without repeating a key."""
     known_ids = payments.select("payment_id", F.lit(True).alias("id_booked"))
@@ -159,7 +198,7 @@ def state_counts(payments: DataFrame) -> DataFrame:
     )
 
 
-def _answer(asked: DataFrame, payments: DataFrame) -> DataFrame:
+def _answer(asked: DataFrame, payments: Payments) -> DataFrame:
     """Join ``(key_kind, key)`` rows to the payment with that key, if there is one.
 
     Idempotency keys are turned into payment ids first, so whole payments are joined only once.
@@ -167,11 +206,10 @@ def _answer(asked: DataFrame, payments: DataFrame) -> DataFrame:
     first_id = F.min(F.struct("created_at", "payment_id"))["payment_id"].alias("payment_id")
     is_id = F.col("key_kind") == BY_PAYMENT_ID
     keys = held(asked.where(~is_id).select(F.col("key").alias(KEY)).distinct())
-    holders = payments.join(keys, KEY, "left_semi")
-    ids_by_key = holders.groupBy(F.col(KEY).alias("key")).agg(first_id)
+    ids_by_key = payments.holding(keys).groupBy(F.col(KEY).alias("key")).agg(first_id)
     by_id = asked.where(is_id).withColumn("payment_id", F.col("key"))
     resolved = held(by_id.unionByName(lookup(asked.where(~is_id), ids_by_key, ["key"])))
-    wanted = payments.join(resolved.select("payment_id").distinct(), "payment_id", "left_semi")
+    wanted = payments.with_ids(resolved)
     found_id = F.when(F.col("state").isNotNull(), F.col("payment_id"))
     return lookup(resolved, wanted, ["payment_id"]).withColumn("payment_id", found_id)
 

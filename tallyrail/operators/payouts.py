@@ -9,7 +9,7 @@ from tallyrail.functions.columns import first_label, holds
 from tallyrail.functions.money import exact_sum, narrowed
 from tallyrail.functions.text import is_given
 from tallyrail.functions.times import WEEK, instant, micros_between, shifted, spans_between, utc_day
-from tallyrail.model import CLEARING_ACCOUNT, CREDIT, BatchStatus, State, Topic
+from tallyrail.model import CLEARING_ACCOUNT, CREDIT, WAITING, BatchStatus, State, Topic
 from tallyrail.operators import events
 from tallyrail.operators.settlement import BATCH_KEY, PAYEE
 from tallyrail.plans.groups import Groups
@@ -22,7 +22,6 @@ CONFIRMATION_DEADLINE = timedelta(hours=48)
 CONFIRMED = "CONFIRMED"
 MISMATCH = "MISMATCH"
 OVERDUE = "OVERDUE"
-WAITING = "WAITING"
 
 
 def advance_batches(batches: DataFrame, outbox: DataFrame, confirmations: DataFrame) -> DataFrame:

@@ -24,16 +24,18 @@ BATCH_KEY = [*PAYEE, "window_start", "window_end"]
 class Schedule:
     """Back-to-back windows of ``size`` that begin at midnight UTC, 1970, plus ``offset``.
 
-    A window is due ``buffer`` after its end, which gives captures in flight time to arrive.
+    A window is due ``buffer`` after its end, which gives captures in flight time to arrive. It
+    closes at the first multiple of ``tick`` from then on.
     """
 
     size: timedelta = HOUR
     buffer: timedelta = timedelta(minutes=5)
     offset: timedelta = timedelta(0)
+    tick: timedelta = timedelta.resolution
 
     def __post_init__(self):
-        if self.size <= timedelta(0) or self.buffer < timedelta(0):
-            raise ValueError("a window needs a positive size and a buffer that is not negative")
+        if min(self.size, self.tick) <= timedelta(0) or self.buffer < timedelta(0):
+            raise ValueError("size and tick must be positive, and the buffer not negative")
 
     def window_start(self, time: ColumnOrName) -> Column:
         """The start of the window that holds the time."""
@@ -46,11 +48,20 @@ class Schedule:
 
     def is_due(self, as_of: datetime) -> Column:
         """Whether a row's window may be settled at that time."""
-        return F.col("window_end") <= instant(as_of - self.buffer)
+        return F.col("window_end") <= self.closed_by(instant(as_of))
+
+    def closed_by(self, time: Column) -> Column:
+        """The end of the last window that has closed at that time."""
+        return self.window_start(shifted(floor_time(time, self.tick), -self.buffer))
+
+    def closes_at(self) -> Column:
+        """The tick at which a row's window closes."""
+        last_possible = shifted("window_end", self.buffer + self.tick - timedelta.resolution)
+        return floor_time(last_possible, self.tick)
 
     def is_late(self) -> Column:
-        """Whether a payment was captured only after its window had become due."""
-        return F.col("updated_at") >= shifted("window_end", self.buffer)
+        """Whether a payment was captured only after its window had closed."""
+        return F.col("updated_at") >= self.closes_at()
 
 
 def captured(payments: DataFrame) -> DataFrame:

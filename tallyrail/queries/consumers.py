@@ -74,7 +74,8 @@ SELECT payment_id, account_id, velocity_count, score, risk_level, signals FROM s
 
 def notification_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store exactly one notification per announced payment, and return them."""
-    return _consume(spark, data_dir, jobs.notification_consumer()).added(NOTIFICATIONS)
+    store = _consume(spark, data_dir, jobs.notification_consumer())
+    return store.added(NOTIFICATIONS).drop("created_at")
 
 
 NOTIFICATION_CONSUMER_SQL = f"""

@@ -21,6 +21,7 @@ from tallyrail.sources.tables import (
     PAYMENTS,
     SUBMISSIONS,
 )
+from tallyrail.streaming import claims
 from tallyrail.streaming import intake as streams
 
 ALL_RAILS: normalize.Registry = {
@@ -388,7 +389,7 @@ WINDOW claim AS (PARTITION BY idempotency_key, claimed_at ORDER BY submitted_at,
 def stream_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate with expiry as a stream, and return every stored answer."""
     rehearsal = Rehearsal.of(spark, data_dir)
-    streams.stream_claims(rehearsal.runner, rehearsal.source.stream(SUBMISSIONS)).awaitTermination()
+    claims.stream_claims(rehearsal.runner, rehearsal.source.stream(SUBMISSIONS)).awaitTermination()
     return rehearsal.store.added(CLAIM_ANSWERS)
 
 

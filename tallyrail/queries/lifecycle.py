@@ -9,12 +9,15 @@ from tallyrail.jobs import lifecycle as jobs
 from tallyrail.operators import lifecycle
 from tallyrail.queries import fragments
 from tallyrail.queries.common import FIRST_DAY, LAST_DAY, MONTH_END, Rehearsal, read
+from tallyrail.queries.payments import PAYMENT_STATUS_SQL
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import (
     LEDGER_ENTRIES,
+    LIVE_ANSWERS,
     OUTBOX,
     PAYMENTS,
     STATE_TRANSITIONS,
+    STATUS_REQUESTS,
     TOPIC_RECORDS,
     TRANSITION_OUTCOMES,
     TRANSITION_REQUESTS,
@@ -111,6 +114,29 @@ FROM played p GROUP BY payment_id
 """
 
 
+def stream_status_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer status requests while state changes keep arriving, and return every answer."""
+    rehearsal = Rehearsal.of(spark, data_dir)
+    feeds = map(rehearsal.source.stream, (TRANSITION_REQUESTS, STATUS_REQUESTS))
+    streams.stream_status_service(rehearsal.runner, *feeds).awaitTermination()
+    return rehearsal.store.added(LIVE_ANSWERS)
+
+
+STREAM_STATUS_SERVICE_SQL = f"""
+WITH {_played("request_id")},
+changes AS (
+    SELECT payment_id, request_id, state, updated_at
+    FROM played JOIN asked USING (payment_id, turn) WHERE applied)
+SELECT s.request_id, outcome, s.payment_id,
+    coalesce(arg_max(c.state, c.request_id), s.state) AS state,
+    coalesce(arg_max(c.updated_at, c.request_id), s.updated_at) AS updated_at,
+    if(outcome = 'FOUND', count(c.request_id), NULL) AS changes_seen
+FROM ({PAYMENT_STATUS_SQL}) s
+LEFT JOIN changes c ON c.payment_id = s.payment_id AND c.request_id <= s.request_id
+GROUP BY s.request_id, outcome, s.payment_id, s.state, s.updated_at
+"""
+
+
 def capture_payments(
     spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_END
 ) -> DataFrame:

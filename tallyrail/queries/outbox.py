@@ -53,7 +53,7 @@ def drain_outbox(spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_
     """Publish and stamp all pending outbox rows, and return them as the topics hold them."""
     rehearsal = Rehearsal.of(spark, data_dir)
     relay.drain_outbox(rehearsal.store, rehearsal.topics, as_of)
-    return outbox.published_order(rehearsal.topics.read())
+    return outbox.published_order(rehearsal.topics.read_as_stored())
 
 
 def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal.of(spark, data_dir)
     queued = rehearsal.source.stream(OUTBOX)
     streams.stream_relay(rehearsal.runner, rehearsal.topics, queued).awaitTermination()
-    return outbox.published_order(rehearsal.topics.read()).drop("published_at")
+    return outbox.published_order(rehearsal.topics.read_as_stored()).drop("published_at")
 
 
 STREAM_RELAY_SQL = """

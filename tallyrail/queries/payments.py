@@ -29,7 +29,7 @@ _BY_KEY = """(
 def lookup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full payment for every requested payment id and idempotency key, or not found."""
     store = Store.existing(spark, data_dir)
-    found = payments.find_payments(store.read(STATUS_REQUESTS), store.read(PAYMENTS))
+    found = payments.find_payments(store.read(STATUS_REQUESTS), jobs.PaymentIndex(store))
     flat = [name for name in PAYMENTS.columns if name not in ("metadata", "submission_seq")]
     entries = F.when(F.col("found"), F.greatest(F.size("metadata"), F.lit(0)))
     return found.select("request_id", "key_kind", "found", *flat, entries.alias("metadata_entries"))

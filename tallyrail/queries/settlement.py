@@ -29,7 +29,7 @@ from tallyrail.sources.tables import (
 )
 from tallyrail.streaming import end_to_end as all_streams
 from tallyrail.streaming import settlement as streams
-from tallyrail.streaming.runner import Runner
+from tallyrail.streaming.runner import Runner, await_all
 
 # Days that end at midnight India Standard Time.
 BUSINESS_DAYS = Schedule(size=DAY, offset=timedelta(hours=18, minutes=30))
@@ -328,6 +328,37 @@ GROUP BY {_GROUP} HAVING TRY_CAST(sum(amount_minor) AS BIGINT) IS NOT NULL
 """
 
 
+def stream_clock_payouts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = utc("2025-03-01 00:05"),
+    schedule: Schedule = streams.EVERY_MINUTE,
+) -> DataFrame:
+    """Settle and relay on a clock that has come to ``as_of``, and return the payouts published."""
+    rehearsal = Rehearsal.of(spark, data_dir, as_of)
+    runner, topics, payments = rehearsal.runner, rehearsal.topics, rehearsal.source.stream(PAYMENTS)
+    await_all(streams.stream_clock_payouts(runner, topics, payments, schedule, lambda: as_of))
+    published = events.decode(topics.read(Topic.PAYOUTS), Topic.PAYOUTS, list(events.PAYOUT_FIELDS))
+    windows = rehearsal.store.added(SETTLEMENT_BATCHES).select(
+        "batch_id", "window_start", "window_end", "txn_count"
+    )
+    return published.join(windows, "batch_id").select(
+        *BATCH_KEY, "total_minor", "txn_count", "requested_at", "batch_id", "payout_id"
+    )
+
+
+STREAM_CLOCK_PAYOUTS_SQL = f"""
+WITH {_CAPTURED}
+SELECT *, {_BATCH_ID} AS batch_id, {fragments.uuid("payout", "batch_id")} AS payout_id
+FROM (
+    SELECT {_GROUP}, {fragments.TOTALS}, window_end + INTERVAL 5 MINUTES AS requested_at
+    FROM captured ANTI JOIN settlement_batches USING ({_GROUP})
+    WHERE updated_at < window_end + INTERVAL 5 MINUTES GROUP BY {_GROUP})
+WHERE total_minor IS NOT NULL AND requested_at <= TIMESTAMPTZ '2025-03-01 00:05:00Z'
+"""
+
+
 def settle_by_capture_time(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.times import utc
-from tallyrail.jobs import consumers
+from tallyrail.jobs import consumers, redrive
 from tallyrail.jobs import topics as jobs
 from tallyrail.model import ConsumerGroup, Topic
 from tallyrail.operators import dead_letters as letters
@@ -14,7 +14,8 @@ from tallyrail.queries import fragments
 from tallyrail.queries.common import MONTH_END, Rehearsal, read
 from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import PAYMENTS, REPLAYED_LETTERS, TOPIC_RECORDS
+from tallyrail.sources.tables import PARTITIONED_RECORDS, PAYMENTS, REPLAYED_LETTERS, TOPIC_RECORDS
+from tallyrail.streaming import partitions
 
 
 def screen_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,43 @@ FROM named LEFT JOIN stored USING (payment_id, original_topic)
 """
 
 
+def redrive_dead_letters(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = MONTH_END
+) -> DataFrame:
+    """Replay every dead letter to its consumer, and return what was recovered and what fails."""
+    rehearsal = Rehearsal.of(spark, data_dir)
+    records = rehearsal.source.read(TOPIC_RECORDS)
+    redrive.redrive_dead_letters(rehearsal.store, records, rehearsal.topics, as_of)
+    return redrive.redrive_report(rehearsal.store).select(
+        "record_id", "consumer_group", "outcome", "payment_id", "legs_added", "state_after"
+    )
+
+
+REDRIVE_DEAD_LETTERS_SQL = f"""
+WITH replayed AS (
+    SELECT record_id, consumer_group AS addressee, topic, payload, NULL::TIMESTAMPTZ AS appended_at
+    FROM ({DLQ_REPLAY_SQL})),
+{fragments.CONSUMED.replace("FROM topic_records", "FROM replayed")},
+tried AS (
+    SELECT record_id, if(verdict = 'VALID', payment_id, NULL) AS payment_id,
+        coalesce(error, if(record_id = min(record_id) FILTER (error IS NULL)
+            OVER (PARTITION BY addressee, payment_id), 'HANDLED', 'REPEAT')) AS outcome,
+        addressee = 'ledger-consumer' AND record_id = min(record_id)
+            FILTER (error IS NULL OR error = 'NOT_FOUND')
+            OVER (PARTITION BY addressee, payment_id) AS posts
+    FROM consumed WHERE consumer_group = addressee),
+posted AS (
+    SELECT payment_id, count(DISTINCT direction) AS legs FROM ledger_entries
+    WHERE direction IN ('DEBIT', 'CREDIT') GROUP BY payment_id)
+SELECT record_id, addressee AS consumer_group, coalesce(outcome, 'UNROUTABLE') AS outcome,
+    payment_id, if(posts, 2 - coalesce(legs, 0), 0)::INT AS legs_added,
+    if(state = 'VALIDATED' AND bool_or(posts) OVER (PARTITION BY payment_id), 'CAPTURED', state)
+        AS state_after
+FROM replayed LEFT JOIN tried USING (record_id)
+LEFT JOIN posted USING (payment_id) LEFT JOIN payments USING (payment_id)
+"""
+
+
 def dlq_repair_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed corrections of cut-off or garbled dead letters, for an operator to approve."""
     store = Store.existing(spark, data_dir)
@@ -165,3 +203,40 @@ FROM (
     FROM topic_records)
 GROUP BY topic, partition_no
 """
+
+
+def stream_partition_topics(
+    spark: SparkSession, data_dir: str, *, step_rows: int = partitions.STEP_ROWS
+) -> DataFrame:
+    """Move the backlog in steps into topics partitioned by account, and read those back."""
+    rehearsal = Rehearsal.of(spark, data_dir)
+    records = rehearsal.source.stream(TOPIC_RECORDS)
+    stream = partitions.stream_partition_topics(rehearsal.runner, records, step_rows=step_rows)
+    stream.awaitTermination()
+    return rehearsal.store.read(PARTITIONED_RECORDS).drop("origin_id", "addressee")
+
+
+# MurmurHash2 multiplies by 1540483477, modulo 2**32, and producers seed it with 2538058380.
+_TIMES = "* 1540483477 % 4294967296"
+
+STREAM_PARTITION_TOPICS_SQL = f"""
+WITH spelled AS (
+    SELECT *, hex(encode(coalesce(record_key, ''))) AS digits, len(digits) // 2 AS size,
+        [list_sum([('0x0' || substr(digits, 8 * word + 2 * place + 1, 2))::BIGINT << (8 * place)
+            FOR place IN range(4)]) FOR word IN range(size // 4 + 1)] AS words
+    FROM (SELECT DISTINCT * FROM topic_records)),
+hashed AS (
+    SELECT *, list_reduce(
+            list_prepend(xor(2538058380, size), [word {_TIMES} FOR word IN words[1:size // 4]]),
+            lambda state, word: xor(state {_TIMES}, xor(word, word >> 24) {_TIMES})) AS folded,
+        if(size % 4 = 0, folded, xor(folded, words[-1]) {_TIMES}) AS whole,
+        xor(whole, whole >> 13) {_TIMES} AS stirred,
+        (xor(stirred, stirred >> 15) % 2147483648 % CASE topic
+            WHEN 'payments.received' THEN 12 WHEN 'payments.settled' THEN 12
+            WHEN 'payouts.requested' THEN 6 WHEN 'payments.dlq' THEN 3 ELSE 1 END)::INT AS placed
+    FROM spelled)
+SELECT record_id, topic, placed AS partition_no,
+    row_number() OVER (PARTITION BY topic, placed ORDER BY record_id) - 1 AS record_offset,
+    record_key, payload, appended_at
+FROM hashed
+"""

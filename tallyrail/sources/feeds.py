@@ -8,17 +8,21 @@ from tallyrail.sources.tables import Table
 def read_feed(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The Parquet rows at the paths. Without paths, an empty table."""
     if not paths:
-        return spark.createDataFrame([], table.schema).limit(0)
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
     return spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 def stream_feed(
-    spark: SparkSession, table: Table, path: str, files_move: bool = False
+    spark: SparkSession, table: Table, path: str, step_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet rows at the path as a stream, from the start.
 
-    A micro-batch takes all files that have arrived, so their order among each other does not
-    matter. With ``files_move``, a file that has gone is passed over: its rows come in another.
+    With ``step_bytes``, a micro-batch takes the oldest files up to that size, and at least one. A
+    backlog is then worked off in steps, so files should be as old as their rows. Without it, a
+    micro-batch takes all files that have arrived, and their order does not matter.
     """
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    return reader.option("ignoreMissingFiles", files_move).parquet(path)
+    if step_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", step_bytes).option("maxCachedFiles", 0)
+    return reader.parquet(path)

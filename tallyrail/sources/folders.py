@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
@@ -13,8 +12,12 @@ from pyspark.sql import SparkSession
 
 
 @cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 def _path_class(context: SparkContext):
-    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+    return _java_class(context, "org.apache.hadoop.fs.Path")
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,12 @@ class Folder:
         """The last of those names."""
         return self.parts[-1]
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, for where a relative one would be misread."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self.hadoop()
@@ -45,8 +54,13 @@ class Folder:
     def glob(self, pattern: str) -> list[Folder]:
         """What matches the pattern below this folder, in order of path."""
         file_system, path = (self / pattern).hadoop()
-        found = sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-        return [Folder(self.spark, each) for each in found]
+        if (statuses := file_system.globStatus(path)) is None:
+            return []
+        # The paths come over as one text, because every call into the JVM is a round trip.
+        context = self.spark.sparkContext
+        paths = _java_class(context, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = _java_class(context, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [Folder(self.spark, each) for each in sorted(found.split("\0")) if each]
 
     def move_to(self, target: Folder) -> None:
         """Rename this file or folder in one step. Nothing that exists is ever overwritten."""
@@ -58,23 +72,18 @@ class Folder:
         if not file_system.rename(source, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_lines(self, lines: Sequence[str]) -> None:
-        """Write a small text file, unless it exists."""
-        file_system, path = self.hadoop()
-        if not file_system.exists(path):
-            stream = file_system.create(path, False)
-            stream.write("\n".join(lines).encode())
-            stream.close()
-
-    def lines(self) -> list[str]:
-        """The lines of a small text file; none if it does not exist."""
+    def make(self) -> None:
+        """Create this folder, unless it exists."""
         file_system, path = self.hadoop()
-        if not file_system.exists(path):
-            return []
-        stream = file_system.open(path)
-        content = stream.readAllBytes()
-        stream.close()
-        return content.decode().splitlines()
+        file_system.mkdirs(path)
+
+    def date_files_in_order(self, millis: int) -> int:
+        """Give the Parquet files here rising times from that one on. Returns the next free one."""
+        for file in self.glob("*.parquet"):
+            file_system, path = file.hadoop()
+            file_system.setTimes(path, millis, -1)
+            millis += 1
+        return millis
 
     def hadoop(self):
         """The Hadoop file system and path objects of this folder."""

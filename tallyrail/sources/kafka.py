@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.model import TOPICS
+from tallyrail.plans.hot_keys import shuffle_partitions
+from tallyrail.sources.topics import STEP_BYTES_PER_PARTITION
 
 # A record id is the offset followed by the partition, so ids rise within every partition.
 _MOST_PARTITIONS = 2**16
 _HEADERS = ("origin_id", "addressee")
 
+# A broker limits a step by records, and this is the size of a usual one.
+_RECORD_BYTES = 500
+
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
@@ -65,10 +70,11 @@ class KafkaTopics:
         """The records of one topic, or of all."""
         return from_kafka(self.spark.read.format("kafka").options(**self._source(topic)).load())
 
-    def stream(self, topic: str) -> DataFrame:
-        """The records of one topic as a stream, from its start."""
+    def stream(self, topic: str, step_bytes: int | None = None) -> DataFrame:
+        """The records of one topic from its start, in micro-batches of about ``step_bytes``."""
+        step_bytes = step_bytes or STEP_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
         reader = self.spark.readStream.format("kafka").options(**self._source(topic))
-        return from_kafka(reader.load())
+        return from_kafka(reader.load(maxOffsetsPerTrigger=step_bytes // _RECORD_BYTES + 1))
 
     def publish(self, messages: DataFrame, at: Column, skip_sent: bool = False) -> None:
         """Send messages at least once. The broker stamps them, and consumers ignore repeats."""

@@ -1,14 +1,17 @@
 """A folder of plain Parquet tables, several of which a job can change together::
 
-    payments.parquet                   opening rows, which are only ever read
-    payments/utc_day=2025-02-10/       what jobs have written, by day ...
-    ledger_entries/run=intake-5f0c/    ... or by run
+    payments.parquet                                        opening rows, which are only ever read
+    runs/000000007-intake-5f0c/payments/part=new-VALIDATED/     rows that a run appended
+    runs/000000008-ledger-91be/payments/part=whole-VALIDATED/   a part that it wrote anew
+    runs/000000008-ledger-91be/payments/part=moved-CAPTURED/    rows that it moved to another part
 
-Reading a table is one Parquet scan. An update rewrites the files that hold the changed rows. The
-first one takes the opening rows along, and from then on the table's folder is the whole table.
+Spark writes all that a job changes into one hidden folder, and one rename makes that a run. A run
+never changes afterwards, so a stop needs no recovery and a reader disturbs nobody.
+
+Tables whose rows change are divided into parts, such as payments by state. A part is written anew
+only when a row in it changes, so finished rows are never written again. It consists of its last
+``whole`` folder and the later ones. Nothing is merged on reading, and filters reach the scan.
 
-A job stages its output, renames it to ``_ready`` and moves the files into place. Whoever next uses
-the store finishes that after a stop. Superseded files are moved to ``_done`` and never deleted.
 One application at a time may write to a store, on a file system with an atomic rename.
 """
 
@@ -16,33 +19,40 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.functions.times import utc_day
+from tallyrail.plans.hot_keys import shuffle_partitions
+from tallyrail.plans.layout import numbered, search_options, with_keys
+from tallyrail.sources.buckets import read_bucketed, write_bucketed
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
 from tallyrail.sources.scratch import Scratch, held
-from tallyrail.sources.tables import OPENING, Table
-
-_DAY = "utc_day"
-_WHOLE = "_holds_opening_rows"
-_SUPERSEDES = "_supersedes"
+from tallyrail.sources.tables import ONLY_PART, Table
 
-# New ids start below this one, and a single write uses up far fewer than lie above it.
-_LAST_START = 2**63 - 2**56
-_IDS_OF_A_WRITE = 2**52
+_NEW, _MOVED, _WHOLE = "new", "moved", "whole"
 
 # Far more than a job uses, because background work may wait for writes that it starts itself.
 _MOST_THREADS = 256
 
+# By table and columns, a function that gives the stored rows which match some rows in them.
+Lookups = Mapping[tuple[str, tuple[str, ...]], Callable[[DataFrame], DataFrame]]
+
+
+class _Written(NamedTuple):
+    run: int
+    table: str
+    kind: str
+    part: str
+    path: str
+
 
 class Store:
     """The tables in ``root``. A table without opening rows there takes those in ``base``."""
@@ -51,8 +61,9 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, str(root))
         self._base = base
-        self._moving = threading.RLock()
-        self._last_ids: dict[str, int] = {}
+        self._publishing = threading.Lock()
+        self._listed: dict[str, list[_Written]] = {}
+        self._ceilings: dict[tuple[str, str], tuple[int, int]] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Store:
@@ -64,46 +75,84 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
-        return bool(self._paths(table))
-
-    def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
-        """The table, until a job updates it. With ``days``, other days' folders are not touched."""
-        return read_feed(self.spark, table, *self._paths(table, days))
+        is_here = self._given(table).exists() or bool(self._written(table))
+        return is_here or (self._base is not None and self._base.has(table))
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now. With ``parts``, the folders of other parts are not touched."""
+        current = self._current(table)
+        paths = [each.path for each in current if parts is None or each.part in parts]
+        rewritten = [each.part for each in current if each.kind == _WHOLE]
+        opening = None if ONLY_PART in rewritten else self._opening(table, parts)
+        if opening is None:
+            return read_feed(self.spark, table, *paths)
+        if rewritten:
+            opening = opening.where(~table.part.isin(rewritten))
+        return opening.union(read_feed(self.spark, table, *paths)) if paths else opening
+
+    def added(self, table: Table, after_run: int = 0) -> DataFrame:
+        """The rows that this store's runs have appended, as they were then."""
+        return read_feed(self.spark, table, *self._added_paths(table, after_run))
+
+    def has_grown(self, table: Table, after_run: int) -> bool:
+        """Whether a later run has appended to the table."""
+        return bool(self._added_paths(table, after_run))
 
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with one of ``rows``.
 
-        When ``rows`` are few, Spark broadcasts their keys and the table is not shuffled at all. If
-        they tell the table's time and it leads to all their keys, only those days are read.
+        The scan skips what cannot hold them. Integer ids rise with arrival, so it gets their range,
+        and ids beyond all stored ones need no scan at all. For text keys, see ``with_keys``.
         """
-        on, days = list(on or table.key), None
-        wanted = rows.select(*on).distinct()
-        if on == list(table.key) and table.dated_by in rows.columns:
-            days = _days_of(table, rows)
-            elsewhere = wanted.join(self.read(table, days), on, "left_anti")
-            if table.dated_by not in on and not elsewhere.isEmpty():
-                days = None
-        stored = self.read(table, days)
-        if [table.columns[name] for name in on] == ["bigint"]:
-            # Integer ids rise with arrival, so this lets the scan skip all older files.
-            stored = stored.where(F.col(on[0]) >= rows.select(F.min(on[0])).scalar())
-        return stored.join(wanted, on, "left_semi")
-
-    def added(self, table: Table) -> DataFrame:
-        """The table without its opening rows."""
-        own = read_feed(self.spark, table.on_disk, *self._own(table))
-        return own.where(F.col(OPENING).isNull()).drop(OPENING)
-
-    def stream(self, table: Table) -> DataFrame:
-        """The opening rows, then every file that is written. A rewritten row comes again."""
-        pattern = self.root / f"{{{table.name}.parquet,{table.name}}}"
-        own = stream_feed(self.spark, table, pattern.path, files_move=bool(table.mutable))
-        return self._base.stream(table).unionByName(own) if self._base else own
+        on = list(on or table.key)
+        if table.columns[on[-1]] != "bigint":
+            return with_keys(self.read(table), rows, on)
+        least, greatest = rows.agg(F.min(on[-1]), F.max(on[-1])).first()
+        if least is None or self.ceiling(table, on[-1], max(least - 1, -(2**63))) < least:
+            return read_feed(self.spark, table)
+        in_range = self.read(table).where(F.col(on[-1]).between(least, greatest))
+        return in_range.join(rows.select(*on).distinct(), on, "left_semi")
+
+    def ceiling(self, table: Table, name: str, at_least: int = 0) -> int:
+        """A number that no value of an integer column exceeds. Each file is asked only once."""
+        last_run, known = self.last_run(), self._ceilings.get((table.name, name))
+        asked_run, value = known or (0, at_least)
+        if self.has_grown(table, asked_run) if known else self.has(table):
+            rows = self.added(table, asked_run) if known else self.read(table)
+            (greater,) = rows.where(F.col(name) > value).agg(F.max(name)).first()
+            value = value if greater is None else greater
+        self._ceilings[table.name, name] = last_run, value
+        return max(value, at_least)
+
+    def bucketed(self, table: Table) -> AbstractContextManager[DataFrame]:
+        """A bucketed table, which needs no shuffle to be joined by its key inside the block."""
+        paths = [each.path for each in self._bucket_folders(table)]
+        return read_bucketed(self.spark, table, paths, self._bucket_count(table))
+
+    def stream(
+        self, table: Table, step_bytes: int | None = None, with_rewrites: bool = False
+    ) -> DataFrame:
+        """The opening rows, then each row as it is appended, or whenever it is written again."""
+        kind = "*" if with_rewrites else _NEW
+        pattern = self.root / f"{{{table.name}.parquet,runs/*/{table.name}/part={kind}-*}}"
+        own = stream_feed(self.spark, table, pattern.path, step_bytes)
+        if self._base is None or self._given(table).exists():
+            return own
+        return self._base.stream(table, step_bytes, with_rewrites).unionByName(own)
+
+    def fresh_stream(self, table: Table, since: Column) -> DataFrame:
+        """The rows that are appended to this very store, without files older than ``since``."""
+        pattern = self.root / f"runs/*/{table.name}/part={_NEW}-*"
+        appended = stream_feed(self.spark, table, pattern.path)
+        return appended.where(F.col("_metadata.file_modification_time") >= since)
+
+    def last_run(self) -> int:
+        """The number of the latest run, or 0."""
+        return max(map(_number, self._runs()), default=0)
 
     def has_run(self, name: str) -> bool:
         """Whether a commit with that ``run`` name has been made."""
-        self._finish()
-        return (self.root / "_done" / name).exists()
+        return any(run.partition("-")[2] == name for run in self._runs())
 
     @contextmanager
     def commit(
@@ -111,60 +160,68 @@ class Store:
         job: str,
         run: str | None = None,
         small_input: bool = False,
-        recalled: Mapping[str, DataFrame] | None = None,
+        lookups: Lookups | None = None,
     ) -> Iterator[Commit]:
         """Collect writes and publish them together when the block ends without an error.
 
-        ``small_input`` says that the job handles few rows beside the tables. A running stream
-        gives ``recalled``: by table, stored rows that spare it a read. See ``Commit.related``.
+        ``small_input`` says that the job handles few rows beside the tables. A stream gives the
+        ``lookups`` that its state can answer. See ``Commit.related``.
         """
         run = run or f"{job}-{uuid.uuid4().hex}"
         with TemporaryFolder(self.root, "_pending") as pending:
             with Scratch(self.spark), ThreadPoolExecutor(_MOST_THREADS) as writers:
-                commit = Commit(self, pending.folder / run, writers, small_input, recalled)
+                commit = Commit(self, pending.folder / run, writers, small_input, lookups or {})
                 yield commit
                 commit.finish()
             if (pending.folder / run).exists():
                 self._publish(pending.folder / run)
         for mark in commit.sending:
-            mark.move_to(self.root / "_done" / run / mark.name)
+            mark.move_to(self.root / "_sent" / f"{run}-{mark.name}")
 
     def _publish(self, staged: Folder) -> None:
-        with self._moving:
-            self._finish()
-            staged.move_to(self.root / "_ready" / staged.name)
-            self._finish()
-
-    def _finish(self) -> None:
-        """Move the files of a ready run into place. Any part of this can be done again."""
-        with self._moving:
-            for run in self.root.glob("_ready/*"):
-                for staged in run.glob("*"):
-                    table = self.root / staged.name
-                    for old in (staged / _SUPERSEDES).lines():
-                        if (table / old).exists():
-                            (table / old).move_to(staged / "superseded" / old)
-                    for new in staged.glob(f"{_DAY}=*/*"):
-                        new.move_to(table / new.parts[-2] / new.name)
-                    for new in staged.glob(f"{{run=*,{_WHOLE}}}"):
-                        new.move_to(table / new.name)
-                run.move_to(self.root / "_done" / run.name)
-
-    def _paths(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
-        return [*self._own(table, days), *self._opening(table, days)]
-
-    def _own(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
-        self._finish()
-        whole = self.root / table.name
-        folders = [whole] if days is None else [whole / f"{_DAY}={day}" for day in days]
-        return [folder.path for folder in folders if folder.exists()]
-
-    def _opening(self, table: Table, days: Sequence[str] | None = None) -> list[str]:
-        if (self.root / table.name / _WHOLE).exists():
-            return []
-        if (given := self.root / f"{table.name}.parquet").exists():
-            return [given.path]
-        return self._base._paths(table, days) if self._base else []
+        with self._publishing:
+            staged.move_to(self.root / "runs" / f"{self.last_run() + 1:09d}-{staged.name}")
+
+    def _runs(self) -> list[str]:
+        return [run.name for run in self.root.glob("runs/[0-9]*")]
+
+    def _written(self, table: Table) -> list[_Written]:
+        runs = self._runs()
+        for run in set(runs) - set(self._listed):
+            self._listed[run] = [
+                _Written(_number(run), each.parts[-2], *each.name[5:].split("-", 1), each.path)
+                for each in self.root.glob(f"runs/{run}/*/part=*")
+            ]
+        return [each for run in runs for each in self._listed[run] if each.table == table.name]
+
+    def _current(self, table: Table) -> list[_Written]:
+        written = self._written(table)
+        since = {each.part: each.run for each in written if each.kind == _WHOLE}
+        return [each for each in written if each.run >= since.get(each.part, 0)]
+
+    def _added_paths(self, table: Table, after_run: int) -> list[str]:
+        later = [each for each in self._written(table) if each.run > after_run]
+        return [each.path for each in later if each.kind == _NEW]
+
+    def _given(self, table: Table) -> Folder:
+        return self.root / f"{table.name}.parquet"
+
+    def _opening(self, table: Table, parts: Collection[str] | None) -> DataFrame | None:
+        if self._given(table).exists():
+            rows = read_feed(self.spark, table, self._given(table).path)
+            return rows if parts is None else rows.where(table.part.isin(list(parts)))
+        return self._base.read(table, parts) if self._base and self._base.has(table) else None
+
+    def _bucket_folders(self, table: Table) -> list[_Written]:
+        own = self._current(table)
+        if self._base is None or any(each.kind == _WHOLE for each in own):
+            return own
+        return self._base._bucket_folders(table) + own
+
+    def _bucket_count(self, table: Table) -> int:
+        """The session's shuffle partitions when the table began. They name its only part."""
+        folders = self._bucket_folders(table)
+        return int(folders[0].part) if folders else shuffle_partitions(self.spark)
 
 
 class Commit:
@@ -174,18 +231,13 @@ class Commit:
     """
 
     def __init__(
-        self,
-        store: Store,
-        folder: Folder,
-        writers: Executor,
-        small_input: bool,
-        recalled: Mapping[str, DataFrame] | None,
+        self, store: Store, folder: Folder, writers: Executor, small_input: bool, lookups: Lookups
     ):
         self.store = store
         self.sending: list[Folder] = []
         self._folder = folder
         self._small_input = small_input
-        self._recalled = recalled
+        self._lookups = lookups
         self._writers = writers
         self._writes: dict[str, Future] = {}
         self._work: list[Future] = []
@@ -193,11 +245,13 @@ class Commit:
     def related(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """As much of a stored table as a join with ``rows`` needs.
 
-        That is what a stream has recalled of it, or for a small input ``Store.matching``. Beside a
+        That is what a stream's state leads to, or for a small input ``Store.matching``. Beside a
         bulk input the table is shuffled either way, so it is taken whole.
         """
-        if self._recalled and table.name in self._recalled:
-            return self._recalled[table.name]
+        if not self.store.has(table):
+            return read_feed(self.store.spark, table)
+        if look_up := self._lookups.get((table.name, tuple(on or table.key))):
+            return look_up(rows)
         return self.store.matching(table, rows, on) if self._small_input else self.store.read(table)
 
     def absent(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -208,27 +262,27 @@ class Commit:
         return rows.join(self.related(table, rows, on).select(*on).distinct(), on, "left_anti")
 
     def append(self, table: Table, rows: DataFrame, order: str | None = None) -> None:
-        """Add rows. Serial ids rise with the distinct integers in ``order``, or as rows come in."""
-        if table.serial is None:
-            self._start(table, self._write, rows)
-        else:
-            self._start(table, self._write_numbered, rows, order)
+        """Add rows. Serial ids rise with the distinct integers in ``order``, or as rows come in.
+
+        A stored id never changes. If too few are left above the greatest, the commit fails.
+        """
+        self._start(table, self._write_new, rows, order)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        self.append(table, self.absent(table, rows))
+        self._start(table, lambda _: self._write_new(table, self.absent(table, rows), None))
 
-    def update(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+    def update(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Set the table's mutable columns for these keys. ``rows`` must not repeat a key.
 
-        In a table of figures, an unknown key is added. ``among`` are rows with the table's time
-        whose days hold all that changes; no other day is then read.
+        In a table of figures, an unknown key is added. With ``parts``, only the rows in those
+        change; otherwise the parts that hold the keys are looked up.
         """
-        self._start(table, self._rewrite, table.conform(rows, table.key + table.mutable), among)
+        self._start(table, self._rewrite, table.conform(rows, table.key + table.mutable), parts)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._start(table, self._write_whole, rows)
+        """Make these rows the whole table, or in a divided one the whole of the parts they are in."""
+        self._start(table, self._write, rows, _WHOLE)
 
     def staged(self, table: Table) -> DataFrame:
         """Wait for this commit's write to the table, and read back the rows that it was given."""
@@ -239,7 +293,7 @@ class Commit:
         marks = [self.store.root / "_sending" / sender for sender in senders]
         was_stopped = any(mark.exists() for mark in marks)
         for mark in marks:
-            mark.write_lines([])
+            mark.make()
         self.sending += marks
         return was_stopped
 
@@ -260,102 +314,55 @@ class Commit:
             raise ValueError(f"{table.name} is written twice in one commit")
         self._writes[table.name] = self.alongside(write, table, *arguments)
 
-    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
-        folder = self._folder / table.name
-        rows = (table.on_disk if OPENING in rows.columns else table).conform(rows)
-        if table.dated_by is None:
-            rows.write.parquet((folder / f"run={self._folder.name}").path)
+    def _write(
+        self, table: Table, rows: DataFrame, kind: str, whole: Collection[str] = ()
+    ) -> DataFrame:
+        """Write a folder of that kind per part, except for the parts that are written ``whole``."""
+        folder, rows = self._folder / table.name, table.conform(rows)
+        texts = [name for name in table.searched_by if table.columns[name] == "string"]
+        order, options = table.searched_by[:1], search_options(texts)
+        if table.is_bucketed:
+            buckets = self.store._bucket_count(table)
+            write_bucketed(table, rows, (folder / f"part={kind}-{buckets}").qualified, buckets)
+        elif table.parted_by is None:
+            target = folder / f"part={_WHOLE if whole else kind}-{ONLY_PART}"
+            in_order = rows.sortWithinPartitions(*order) if order else rows
+            in_order.write.options(**options).parquet(target.path)
         else:
-            # Rebalancing gives each day a few large files, and still splits a busy day.
-            by_day = rows.withColumn(_DAY, _day(table)).hint("rebalance", _DAY)
-            by_day.write.partitionBy(_DAY).parquet(folder.path)
+            kinds = F.when(table.part.isin(list(whole)), _WHOLE).otherwise(kind)
+            parted = rows.withColumn("part", F.concat_ws("-", kinds, table.part))
+            writer = parted.sortWithinPartitions("part", *order).write.options(**options)
+            writer.partitionBy("part").parquet(folder.path)
+            for part in whole:
+                (folder / f"part={_WHOLE}-{part}").make()
         return read_feed(self.store.spark, table, folder.path)
 
-    def _write_whole(self, table: Table, rows: DataFrame) -> DataFrame:
-        written = self._write(table, rows)
-        self._supersede(table, [old.path for old in self.store.root.glob(f"{table.name}/*=*/*")])
-        return written
-
-    def _write_numbered(self, table: Table, rows: DataFrame, order: str | None) -> DataFrame:
-        serial, store = F.col(table.serial), self.store
-        # A running stream knows where the ids stand, because nobody else writes meanwhile.
-        last = store._last_ids.pop(table.name, None)
-        if last is None or self._recalled is None:
-            last = _greatest(store.read(table), serial) if store.has(table) else 0
-        if last <= _LAST_START:
-            written = self._write(table, _numbered(rows, table.serial, last, order))
-            if self._recalled is not None:
-                store._last_ids[table.name] = max(last, _greatest(written, serial))
-            return written
-
-        # There is no room above the highest ids, so they close up to the others, in their order.
-        stored = read_feed(store.spark, table.on_disk, *store._own(table))
-        stored = stored.unionByName(self._opening_rows(table))
-        low, high = stored.where(serial <= _LAST_START), stored.where(serial > _LAST_START)
-        last = _greatest(low, serial) + _IDS_OF_A_WRITE
-        if last > _LAST_START - _IDS_OF_A_WRITE:
-            raise OverflowError(f"{table.name} has run out of ids")
-        moved = _numbered(high, table.serial, last - _IDS_OF_A_WRITE, table.serial)
-        new = table.conform(_numbered(rows, table.serial, last, order))
-        whole = low.unionByName(moved).unionByName(new, allowMissingColumns=True)
-        return self._write_whole(table, whole).where(serial > last)
-
-    def _rewrite(self, table: Table, changes: DataFrame, among: DataFrame | None) -> DataFrame:
+    def _write_new(self, table: Table, rows: DataFrame, order: str | None) -> DataFrame:
+        if table.serial is not None:
+            rows = numbered(rows, table.serial, self.store.ceiling(table, table.serial), order)
+        return self._write(table, rows, _NEW)
+
+    def _rewrite(
+        self, table: Table, changes: DataFrame, parts: Collection[str] | None
+    ) -> DataFrame:
         store, key = self.store, list(table.key)
         if table.is_figures and not store.has(table):
-            return self._write(table, changes)
-        changes = held(changes)
-        if changes.isEmpty():
+            return self._write(table, changes, _NEW)
+        if parts is None:
+            changes = held(changes)
+            parts = table.parts_of(changes if table.is_figures else store.matching(table, changes))
+        if not parts:
             return changes
-        files = store._own(table)
-        if files and (among is not None or table.dated_by in key):
-            files = store._own(table, _days_of(table, changes if among is None else among))
-        if files:
-            keys = read_feed(store.spark, table, *files).select(*key, "_metadata.file_path")
-            touched = keys.join(changes, key, "left_semi").select("file_path").distinct()
-            files = [unquote(path) for (path,) in touched.collect()]
-
-        old = read_feed(store.spark, table.on_disk, *files).unionByName(self._opening_rows(table))
-        change = F.col("_change")
-        merged = old.join(
-            changes.select(*key, F.struct(*table.mutable).alias("_change")),
-            key,
-            "full" if table.is_figures else "left",
-        )
-        current = {name: F.nvl2(change, change[name], F.col(name)) for name in table.mutable}
-        self._write(table, merged.withColumns(current))
-        self._supersede(table, files)
+        old = store.read(table, parts)
+        if table.is_figures:
+            merged = old.join(changes, key, "left_anti").unionByName(changes)
+        else:
+            new = changes.select(*key, F.struct(*table.mutable).alias("_new"))
+            current = {name: F.nvl2("_new", f"_new.{name}", name) for name in table.mutable}
+            merged = old.join(new, key, "left").withColumns(current)
+        self._write(table, merged, _MOVED, parts)
         return changes
 
-    def _opening_rows(self, table: Table) -> DataFrame:
-        opening = read_feed(self.store.spark, table, *self.store._opening(table))
-        return opening.withColumn(OPENING, F.lit(True))
-
-    def _supersede(self, table: Table, files: Sequence[str]) -> None:
-        """Have the staged rows take the place of these files and of the opening rows."""
-        folder = self._folder / table.name
-        (folder / _SUPERSEDES).write_lines(["/".join(path.split("/")[-2:]) for path in files])
-        if self.store._opening(table):
-            (folder / _WHOLE).write_lines([])
-
-
-def _day(table: Table) -> Column:
-    return utc_day(table.dated_by).cast("string")
-
-
-def _days_of(table: Table, rows: DataFrame) -> list[str]:
-    return [day for (day,) in rows.select(_day(table)).distinct().collect()]
-
-
-def _greatest(rows: DataFrame, serial: Column) -> int:
-    return max(rows.agg(F.max(serial)).first()[0] or 0, 0)
-
 
-def _numbered(rows: DataFrame, name: str, after: int, order: str | None) -> DataFrame:
-    """Add rising ids above ``after``. Values of ``order`` are just shifted unless far apart."""
-    if order is not None:
-        least, greatest = rows.agg(F.min(order), F.max(order)).first()
-        if least is None or greatest - least < _IDS_OF_A_WRITE >> 12:
-            return rows.withColumn(name, F.col(order) - (least or 0) + (after + 1))
-        rows = rows.orderBy(order)
-    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+def _number(run: str) -> int:
+    return int(run.partition("-")[0])

@@ -1,18 +1,20 @@
 """The declared schema of every table. Nothing is ever read with an inferred one."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrail.functions.json import STRING_MAP
 from tallyrail.functions.money import EXACT
-from tallyrail.model import CONSUMER_GROUPS
+from tallyrail.functions.times import utc_day
+from tallyrail.model import CONSUMER_GROUPS, WAITING
 
-# Marks the opening rows of a table once an update has taken them into its folder.
-OPENING = "is_opening_row"
+# The one part of an undivided table, and the part of the outbox that has not been published.
+ONLY_PART = "all-rows"
+PENDING = "pending"
 
 
 @dataclass(frozen=True)
@@ -20,8 +22,10 @@ class Table:
     """A table's name, columns and the key that identifies a row.
 
     ``mutable`` lists the columns that can change after a row is stored. ``serial`` names an id
-    column that the store fills in, rising with every append. ``dated_by`` names a time that never
-    changes and is never null; the table then has a folder per UTC day of it.
+    column that the store fills in, rising with every append. ``parted_by`` names the part that a
+    row lies in, which keeps rows that may still change apart from the others. Files are sorted by
+    the first of ``searched_by``, and have a Bloom filter for each text among them. A table that
+    ``is_bucketed`` is stored in buckets of its key.
     """
 
     name: str
@@ -29,7 +33,9 @@ class Table:
     columns: Mapping[str, str]
     mutable: tuple[str, ...] = ()
     serial: str | None = None
-    dated_by: str | None = None
+    parted_by: Callable[[], Column] | None = None
+    searched_by: tuple[str, ...] = ()
+    is_bucketed: bool = False
 
     @property
     def is_figures(self) -> bool:
@@ -37,9 +43,9 @@ class Table:
         return len(self.key) + len(self.mutable) == len(self.columns)
 
     @property
-    def on_disk(self) -> Self:
-        """The table with the column that only its files have."""
-        return replace(self, columns={**self.columns, OPENING: "boolean"})
+    def part(self) -> Column:
+        """The name of a row's part."""
+        return F.lit(ONLY_PART) if self.parted_by is None else self.parted_by()
 
     @property
     def schema(self) -> str:
@@ -52,6 +58,10 @@ class Table:
             *[f"CAST({name} AS {self.columns[name]}) AS {name}" for name in names or self.columns]
         )
 
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that these rows belong in."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
     def of_rows(self, spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
         """A few rows from Python, such as a model's weights, as a DataFrame."""
         rows = list(rows)
@@ -63,10 +73,19 @@ def _columns(ddl: str) -> dict[str, str]:
     return dict(definition.split() for definition in " ".join(ddl.split()).split(", "))
 
 
-def _figures(name: str, key: str, figures: str, dated_by: str | None = None) -> Table:
+def _figures(name: str, key: str, figures: str, **layout) -> Table:
     """A table of running figures: an update replaces a key's figures or adds the key."""
     keys, values = _columns(key), _columns(figures)
-    return Table(name, tuple(keys), keys | values, mutable=tuple(values), dated_by=dated_by)
+    return Table(name, tuple(keys), keys | values, mutable=tuple(values), **layout)
+
+
+def _word(text: Column | str) -> Column:
+    """Any text as a name for a folder. Texts that then read alike share a part."""
+    return F.regexp_replace(F.left(F.coalesce(text, F.lit("")), F.lit(80)), r"[^\w.]", "_")
+
+
+def _day(date: Column) -> Column:
+    return _word(date.cast("string"))
 
 
 # Feeds and reference data that come from outside.
@@ -119,16 +138,31 @@ FRAUD_REVIEWS = Table(
 )
 
 # Topic records. ``origin_id`` is the outbox row or the record that one was made from, and
-# ``addressee`` the only consumer that a replayed record is meant for.
+# ``addressee`` the only consumer that a replayed record is meant for. ``message_key`` identifies a
+# message that has no outbox row.
 
 TOPIC_RECORDS = Table(
     "topic_records",
     ("topic", "record_id"),
     _columns(
         """record_id bigint, topic string, partition_no int, record_key string, payload string,
-        appended_at timestamp, origin_id bigint, addressee string"""
+        appended_at timestamp, origin_id bigint, addressee string, message_key string"""
     ),
 )
+PARTITIONED_RECORDS = Table(
+    "partitioned_records",
+    ("topic", "record_id"),
+    _columns(
+        """record_id bigint, topic string, partition_no int, record_offset bigint,
+        record_key string, payload string, appended_at timestamp, origin_id bigint,
+        addressee string"""
+    ),
+    parted_by=lambda: F.concat_ws("-", _word("topic"), "partition_no"),
+    searched_by=("record_offset",),
+)
+PARTITION_ENDS = _figures(
+    "partition_ends", "topic string, partition_no int", "end_offset bigint, last_record_id bigint"
+)
 
 # The books. ``submission_seq`` is the submission that a payment was booked from, and ``captures``
 # is the feed of payments as they become CAPTURED. Opening rows may lack a column; it reads as null.
@@ -143,7 +177,8 @@ PAYMENTS = Table(
         submission_seq bigint"""
     ),
     mutable=("state", "updated_at"),
-    dated_by="created_at",
+    parted_by=lambda: _word("state"),
+    searched_by=("payment_id", "idempotency_key"),
 )
 OUTBOX = Table(
     "outbox",
@@ -154,7 +189,7 @@ OUTBOX = Table(
     ),
     mutable=("published_at",),
     serial="outbox_id",
-    dated_by="created_at",
+    parted_by=lambda: F.nvl2("published_at", F.lit("published"), F.lit(PENDING)),
 )
 STATE_TRANSITIONS = Table(
     "state_transitions",
@@ -173,6 +208,13 @@ LEDGER_ENTRIES = Table(
         amount_minor bigint, currency string, created_at timestamp"""
     ),
     serial="entry_id",
+    searched_by=("payment_id",),
+)
+POSTED_LEGS = Table(
+    "posted_legs",
+    LEDGER_ENTRIES.key,
+    _columns("payment_id string, direction string, entry_id bigint"),
+    is_bucketed=True,
 )
 CAPTURES = Table(
     "captures",
@@ -191,6 +233,7 @@ SETTLEMENT_BATCHES = Table(
         created_at timestamp"""
     ),
     mutable=("status",),
+    parted_by=lambda: _word("status"),
 )
 FRAUD_SCORES = Table(
     "fraud_scores",
@@ -198,9 +241,11 @@ FRAUD_SCORES = Table(
     _columns(
         """payment_id string, account_id string, velocity_count bigint, score double,
         risk_level string, signals array<string>, reviewed_by string, reviewed_at timestamp,
-        created_at timestamp"""
+        created_at timestamp, slice_no bigint"""
     ),
     mutable=("reviewed_by", "reviewed_at"),
+    parted_by=lambda: _day(F.trunc(utc_day("created_at"), "month")),
+    searched_by=("payment_id",),
 )
 FRAUD_MODEL = Table("fraud_model", ("term",), _columns("term string, weight double"))
 RULE_WEIGHTS = Table("rule_weights", ("term",), {**FRAUD_MODEL.columns, "examples": "bigint"})
@@ -221,8 +266,9 @@ NOTIFICATIONS = Table(
     ("payment_id",),
     _columns(
         """payment_id string, record_id bigint, account_id string, amount_minor bigint,
-        currency string"""
+        currency string, created_at timestamp"""
     ),
+    searched_by=("payment_id",),
 )
 
 # Answers to requests. They also tell a job which requests it has already handled.
@@ -242,6 +288,7 @@ CLAIM_ANSWERS = Table(
         """seq bigint, idempotency_key string, claimed boolean, winner_seq bigint,
         claimed_at timestamp"""
     ),
+    searched_by=("idempotency_key",),
 )
 TRANSITION_OUTCOMES = Table(
     "transition_outcomes",
@@ -255,6 +302,9 @@ STATUS_ANSWERS = Table(
         "request_id bigint, outcome string, payment_id string, state string, updated_at timestamp"
     ),
 )
+LIVE_ANSWERS = Table(
+    "live_answers", ("request_id",), {**STATUS_ANSWERS.columns, "changes_seen": "bigint"}
+)
 REPLAYED_LETTERS = Table(
     "replayed_letters",
     ("letter_key",),
@@ -263,6 +313,13 @@ REPLAYED_LETTERS = Table(
         record_key string, payload string, corrected boolean, letters bigint"""
     ),
 )
+REDRIVEN_LETTERS = Table(
+    "redriven_letters",
+    ("record_id",),
+    _columns(
+        "record_id bigint, consumer_group string, outcome string, payment_id string, legs_added int"
+    ),
+)
 IMPORTED_LETTERS = Table(
     "imported_letters",
     ("record_id",),
@@ -291,6 +348,12 @@ UNREADABLE_RECORDS = Table(
     ("topic", "record_id"),
     _columns("topic string, record_id bigint, record_key string, payload string, reason string"),
 )
+UNROUTABLE_LETTERS = Table("unroutable_letters", REPLAYED_LETTERS.key, REPLAYED_LETTERS.columns)
+DISORDERED_RECORDS = Table(
+    "disordered_records",
+    ("reader", "topic", "record_id"),
+    _columns("reader string, topic string, record_id bigint, after_record_id bigint"),
+)
 REFUSED_TRANSITIONS = Table(
     "refused_transitions", ("request_id",), {**TRANSITION_REQUESTS.columns, "outcome": "string"}
 )
@@ -327,6 +390,16 @@ BOOKED_KEYS = Table(
     _columns(
         "idempotency_key string, created_at timestamp, payment_id string, submission_seq bigint"
     ),
+    searched_by=("idempotency_key",),
+)
+APPLIED_CHANGES = Table(
+    "applied_changes",
+    ("request_id",),
+    _columns(
+        """request_id bigint, payment_id string, from_state string, from_time timestamp,
+        to_state string, to_time timestamp"""
+    ),
+    searched_by=("payment_id",),
 )
 OPEN_CAPTURES = Table(
     "open_captures",
@@ -335,13 +408,16 @@ OPEN_CAPTURES = Table(
 )
 CAPTURE_CLOCK = Table("capture_clock", (), _columns("reached timestamp"))
 SETTLEMENT_CLOCK = Table("settlement_clock", (), _columns("reached timestamp"))
-LIVE_CLAIMS = Table(
-    "live_claims",
-    ("idempotency_key",),
-    _columns("idempotency_key string, winner_seq bigint, claimed_at timestamp"),
-)
-ACCOUNT_VELOCITY = _figures(
-    "account_velocity", "account_id string", "latest_at timestamp, velocity_count bigint"
+CLAIM_CLOCK = Table("claim_clock", (), _columns("reached timestamp"))
+FRAUD_ARRIVALS = Table(
+    "fraud_arrivals",
+    ("payment_id",),
+    _columns(
+        """payment_id string, account_id string, amount_minor bigint, created_at timestamp,
+        is_new boolean, slice_no bigint, place bigint, newest timestamp, session_start timestamp,
+        session_place bigint, is_last boolean"""
+    ),
+    searched_by=("payment_id",),
 )
 ACCOUNT_BALANCES = _figures(
     "account_balances",
@@ -349,36 +425,66 @@ ACCOUNT_BALANCES = _figures(
     """entry_count bigint, debit_minor bigint, credit_minor bigint, balance_minor bigint,
     last_entry_at timestamp""",
 )
-COUNTED_PAYMENTS = Table("counted_payments", ("payment_id",), _columns("payment_id string"))
+COUNTED_PAYMENTS = Table(
+    "counted_payments",
+    ("payment_id",),
+    _columns("payment_id string, created_at timestamp"),
+    searched_by=("payment_id",),
+)
 EVENT_VOLUME = _figures(
     "event_volume",
     "window_start timestamp, currency string",
     f"txn_count bigint, total_minor {EXACT}",
-    dated_by="window_start",
+    parted_by=lambda: _day(utc_day("window_start")),
+)
+COUNTED_BATCHES = Table(
+    "counted_batches",
+    ("batch_id",),
+    _columns("batch_id string, created_at timestamp"),
+    searched_by=("batch_id",),
 )
-COUNTED_BATCHES = Table("counted_batches", ("batch_id",), _columns("batch_id string"))
 SETTLED_TOTALS = _figures(
     "settled_totals",
     "account_id string, currency string, day date",
     f"batch_count bigint, payment_count {EXACT}, settled_minor {EXACT}",
+    parted_by=lambda: _day(F.col("day")),
+)
+SEEN_PAYOUTS = Table(
+    "seen_payouts",
+    ("payout_id",),
+    _columns("payout_id string, created_at timestamp"),
+    searched_by=("payout_id",),
+)
+SEEN_BANK_LINES = Table(
+    "seen_bank_lines",
+    ("confirmation_id",),
+    BANK_CONFIRMATIONS.columns,
+    parted_by=lambda: _day(utc_day("confirmed_at")),
+    searched_by=("batch_id",),
 )
-SEEN_BANK_LINES = Table("seen_bank_lines", ("confirmation_id",), BANK_CONFIRMATIONS.columns)
 PAYOUT_STATUSES = _figures(
     "payout_statuses",
     "payout_id string, batch_id string",
     """currency string, total_minor bigint, sent_at timestamp, line_count bigint, status string,
     confirmed_at timestamp""",
+    parted_by=lambda: F.when(F.col("status") == WAITING, WAITING).otherwise(
+        _day(utc_day("sent_at"))
+    ),
+    searched_by=("batch_id",),
 )
-WAITING_PAYOUTS = Table("waiting_payouts", ("payout_id",), PAYOUT_STATUSES.columns)
 
 
 def receipts(consumer_group: str) -> Table:
-    """A consumer's own progress: a row for each copy of a record it has seen, with any error."""
+    """A consumer's own progress: a row for each copy of a record it has seen, with any error.
+
+    ``key_hash`` stands for the record's key, and is null for a replay.
+    """
     return Table(
         f"{consumer_group.replace('-', '_')}_receipts",
         ("record_id",),
         _columns(
-            "record_id bigint, partition_no int, payment_id string, error string, attempts int"
+            """record_id bigint, partition_no int, key_hash bigint, payment_id string,
+            error string, attempts int"""
         ),
     )
 

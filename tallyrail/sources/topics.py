@@ -1,25 +1,46 @@
-"""Message topics as folders of Parquet records: ``topic=payments.received/run=5f0c/``.
+"""Message topics as folders of Parquet records: ``topic=payments.received/run=1739178000-5f0c/``.
 
-``record_id`` gives the order within a topic. Senders derive it from what a message was made of,
-so a message that is sent again is a copy, and nothing has to be counted or looked up.
+Each publish adds one folder per topic, whose files are sorted ranges of account and ``record_id``.
+An account's records therefore lie together and in order, and a busy account spans several files.
+Files are read in the order of their names, or by a stream in that of their times; the two agree.
 """
 
+import threading
+import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrail.functions.partitions import partition_no
+from tallyrail.model import TOPIC_PARTITIONS
+from tallyrail.plans.hot_keys import shuffle_partitions
+from tallyrail.plans.layout import clustered, numbered
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
+from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.tables import TOPIC_RECORDS
 
+# A stream takes this much of a backlog at a time, for each shuffle partition of the session.
+STEP_BYTES_PER_PARTITION = 64 << 20
+
+# Messages that have no outbox row are numbered from here, far above those that have one.
+_FIRST_OWN_ID = 3 << 61
+
 
 class Topics:
     """The topics at one location. A flat export of records can be read the same way."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, partitions: Mapping[str, int] = TOPIC_PARTITIONS
+    ):
         self.spark = spark
         self.root = Folder(spark, str(root))
+        self._partitions = partitions
+        self._numbering, self._moving = threading.Lock(), threading.Lock()
+        self._last_own_id: int | None = None
+        self._next_millis = 0
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The records of one topic, or of all."""
@@ -28,32 +49,66 @@ class Topics:
         records = read_feed(self.spark, TOPIC_RECORDS, *paths)
         return records if topic is None else records.where(F.col("topic") == topic)
 
-    def stream(self, topic: str) -> DataFrame:
-        """The records of one topic as a stream, from its start."""
-        is_export = self.root.path.endswith(".parquet") or self.root.glob("*.parquet")
-        folder = self.root if is_export else self.root / f"topic={topic}" / "*"
-        records = stream_feed(self.spark, TOPIC_RECORDS, folder.path)
+    def read_as_stored(self) -> DataFrame:
+        """All records with their ``file`` and ``row``, which give the order that a topic holds."""
+        place = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+        nowhere = {"file": F.lit(""), "row": F.lit(0).cast("bigint")}
+        return self.read().withColumns(place if self.root.exists() else nowhere)
+
+    def stream(self, topic: str, step_bytes: int | None = None) -> DataFrame:
+        """The records of one topic from its start, in micro-batches of about ``step_bytes``.
+
+        The files of an export may be in any order, so by default they are all taken at once.
+        """
+        folder = self.root
+        if not (self.root.path.endswith(".parquet") or self.root.glob("*.parquet")):
+            folder = self.root / f"topic={topic}" / "*"
+            step_bytes = step_bytes or STEP_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        records = stream_feed(self.spark, TOPIC_RECORDS, folder.path, step_bytes)
         return records.where(F.col("topic") == topic)
 
     def publish(self, messages: DataFrame, at: Column, skip_sent: bool = False) -> None:
         """Write messages to the topics they name, with the time ``at``.
 
-        Messages have ``topic``, ``record_id``, ``record_key``, ``payload``, ``origin_id`` and
-        optionally an ``addressee``. After a stop, ``skip_sent`` leaves out what a topic has.
+        Messages have ``topic``, ``record_key``, ``payload``, ``origin_id`` and optionally an
+        ``addressee``. They bring their ``record_id``, or else a ``message_key`` that identifies
+        them, and then get ids in the order of their origins. After a stop, ``skip_sent`` leaves out
+        what a topic has.
         """
-        if "addressee" not in messages.columns:
-            messages = messages.withColumn("addressee", F.lit(None))
-        self.add(messages.withColumns({"partition_no": F.lit(0), "appended_at": at}), skip_sent)
+        missing = {name: F.lit(None) for name in TOPIC_RECORDS.columns.keys() - messages.columns}
+        placed = {"partition_no": partition_no(self._partitions), "appended_at": at}
+        records = TOPIC_RECORDS.conform(messages.withColumns(missing | placed))
+        if "record_id" in messages.columns:
+            self.add(records, skip_sent)
+            return
+        with Scratch(self.spark) as scratch, self._numbering:
+            unsent = scratch.hold(self._unsent(records, "message_key") if skip_sent else records)
+            if self._last_own_id is None:
+                self._last_own_id = _greatest_id(self.read(), _FIRST_OWN_ID)
+            in_order = clustered(unsent, "origin_id", "message_key")
+            records = scratch.hold(numbered(in_order, "record_id", self._last_own_id))
+            self._last_own_id = _greatest_id(records, self._last_own_id)
+            self.add(records, skip_sent=False)
 
     def add(self, records: DataFrame, skip_sent: bool = True) -> None:
-        """Write whole records unchanged. A consumer sees all those of its topic at once."""
-        if skip_sent:
-            key = list(TOPIC_RECORDS.key)
-            records = records.join(self.read().select(*key).distinct(), key, "left_anti")
-        rows = TOPIC_RECORDS.conform(records).withColumn("of", F.col("topic"))
-        writer = rows.sortWithinPartitions("of", "record_id").write.partitionBy("of")
+        """Write whole records unchanged. All those of one topic appear at once."""
+        rows = TOPIC_RECORDS.conform(self._unsent(records, "record_id") if skip_sent else records)
+        in_order = clustered(rows.withColumn("of", F.col("topic")), "of", "record_key", "record_id")
         with TemporaryFolder(self.root, "_pending") as pending:
-            written, run = pending.folder / "records", f"run={uuid.uuid4().hex}"
-            writer.parquet(written.path)
-            for folder in written.glob("of=*"):
-                folder.move_to(self.root / f"topic={folder.name.removeprefix('of=')}" / run)
+            written = pending.folder / "records"
+            in_order.write.partitionBy("of").parquet(written.path)
+            with self._moving:
+                for folder in written.glob("of=*"):
+                    millis = max(time.time_ns() // 10**6, self._next_millis)
+                    self._next_millis = folder.date_files_in_order(millis)
+                    topic = self.root / f"topic={folder.name.removeprefix('of=')}"
+                    folder.move_to(topic / f"run={millis}-{uuid.uuid4().hex}")
+
+    def _unsent(self, records: DataFrame, identity: str) -> DataFrame:
+        sent = self.read().select("topic", identity).dropna().distinct()
+        return records.join(sent, sent.columns, "left_anti")
+
+
+def _greatest_id(records: DataFrame, at_least: int) -> int:
+    own = records.where(F.col("message_key").isNotNull() & (F.col("record_id") > at_least))
+    return own.agg(F.max("record_id")).first()[0] or at_least

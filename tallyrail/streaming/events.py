@@ -1,20 +1,23 @@
 """The continuous relay and the consumers of the received topic."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.jobs.consumers import Consumer, consume
+from tallyrail.jobs.consumers import Consumer, FraudConsumer, consume, store_slice
 from tallyrail.jobs.relay import relay
-from tallyrail.operators import events, outbox
+from tallyrail.model import Topic
+from tallyrail.operators import outbox
 from tallyrail.sources.store import Commit
-from tallyrail.sources.tables import OUTBOX
+from tallyrail.sources.tables import OUTBOX, PENDING
 from tallyrail.sources.topics import Topics
-from tallyrail.streaming.recall import Recall
-from tallyrail.streaming.runner import Runner
+from tallyrail.streaming.fraud import stream_scores
+from tallyrail.streaming.recall import Recall, named_in_payload
+from tallyrail.streaming.runner import Runner, await_all
 
 
 def stream_relay(runner: Runner, topics: Topics, queued: DataFrame | None = None) -> StreamingQuery:
@@ -24,7 +27,7 @@ def stream_relay(runner: Runner, topics: Topics, queued: DataFrame | None = None
         # The table, and not the feed, says what is still pending up to the newest row.
         newest = rows.agg(F.max("outbox_id")).first()[0]
         if newest is not None:
-            waiting = outbox.pending(commit.store.read(OUTBOX))
+            waiting = outbox.pending(commit.store.read(OUTBOX, [PENDING]))
             relay(commit, waiting.where(F.col("outbox_id") <= newest), topics, runner.now())
 
     feed = runner.store.stream(OUTBOX) if queued is None else queued
@@ -34,26 +37,35 @@ def stream_relay(runner: Runner, topics: Topics, queued: DataFrame | None = None
 def stream_consumer(
     runner: Runner, records: DataFrame, consumer: Consumer, topics: Topics
 ) -> StreamingQuery:
-    """Run one consumer from its own position. Its dead letters go to ``topics``."""
+    """Run one consumer from its own position. Its dead letters go to ``topics``.
+
+    The tables that it writes once are followed by state of bounded size. See ``recall``.
+    """
 
     def step(commit: Commit, rows: DataFrame) -> None:
         consume(commit, rows, [consumer], topics, runner.now())
 
-    def asked(keys: Callable[[DataFrame], DataFrame], feed: DataFrame) -> DataFrame:
-        return keys(events.screen(feed).where(events.is_valid()))
-
-    recalls = [Recall(table, partial(asked, keys)) for table, keys in consumer.writes_once]
-    return runner.start(
-        consumer.group,
-        records,
-        step,
-        takes_turns=consumer.changes_payments,
-        recalls=[Recall(consumer.receipts), *recalls],
-    )
+    memory = None
+    if consumer.writes_once:
+        memory = Recall.of(runner, consumer.writes_once, named_in_payload("payment_id", "created_at"))
+    received, takes_turns = records.where(F.col("topic") == Topic.RECEIVED), consumer.changes_payments
+    return runner.start(consumer.group, received, step, takes_turns=takes_turns, memory=memory)
 
 
 def stream_fanout(
     runner: Runner, records: DataFrame, consumers: Sequence[Consumer], topics: Topics
 ) -> list[StreamingQuery]:
-    """Run consumers side by side. Each can stop and catch up without the others noticing."""
-    return [stream_consumer(runner, records, consumer, topics) for consumer in consumers]
+    """Run consumers side by side. Each can stop and catch up without the others noticing.
+
+    The fraud consumer hands its payments to ``stream_scores``, which is returned last. A runner
+    that only works off what is there starts that one when the consumers have ended.
+    """
+    started, scorers = [], []
+    for consumer in consumers:
+        if isinstance(consumer, FraudConsumer):
+            scorers.append(partial(stream_scores, runner, consumer.rules))
+            consumer = replace(consumer, handle=partial(store_slice, rules=consumer.rules))
+        started.append(stream_consumer(runner, records, consumer, topics))
+    if scorers and runner.every is None:
+        await_all(started)
+    return started + [start() for start in scorers]

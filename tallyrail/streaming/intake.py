@@ -1,29 +1,16 @@
-"""Continuous intake and deduplication of submissions."""
+"""Continuous intake of submissions."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.functions.columns import holds
-from tallyrail.functions.text import is_given
-from tallyrail.functions.times import shifted
-from tallyrail.jobs.intake import book, list_booked_keys
+from tallyrail.jobs.intake import book
 from tallyrail.jobs.landing import landed_lines, load_lines
-from tallyrail.operators.idempotency import KEY, KEY_LIFETIME, claim_keys
+from tallyrail.jobs.layout import list_booked_keys
 from tallyrail.operators.intake import IntakePolicy, keys_of
-from tallyrail.plans.groups import lookup
-from tallyrail.sources.scratch import held
-from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import (
-    ACKNOWLEDGEMENTS,
-    BOOKED_KEYS,
-    CLAIM_ANSWERS,
-    LIVE_CLAIMS,
-    REJECTED_SUBMISSIONS,
-)
+from tallyrail.sources.store import Store
+from tallyrail.sources.tables import BOOKED_KEYS
 from tallyrail.streaming.recall import Recall
 from tallyrail.streaming.runner import Runner
 
@@ -44,47 +31,8 @@ def stream_intake(
 
     A key goes to the submission that arrives first, so a late row never displaces a holder.
     """
-    if runner.every is not None:
-        list_booked_keys(runner.store)
+    list_booked_keys(runner.store)
     step = partial(book, policy=policy.by_arrival(), earlier_books=earlier_books)
     holder = ("created_at", "payment_id", "submission_seq")
-    recalls = [
-        Recall(ACKNOWLEDGEMENTS),
-        Recall(REJECTED_SUBMISSIONS),
-        Recall(BOOKED_KEYS, partial(keys_of, policy=policy), holder),
-    ]
-    return runner.start("intake", submissions, step, takes_turns=True, recalls=recalls)
-
-
-def stream_claims(
-    runner: Runner, submissions: DataFrame, lifetime: timedelta = KEY_LIFETIME
-) -> StreamingQuery:
-    """Answer each keyed submission with the claim in force, remembering only unexpired claims.
-
-    The claims are a table and not per-key operator state, so that a key which floods a micro-batch
-    is still spread over all tasks.
-    """
-
-    def step(commit: Commit, keyed: DataFrame) -> None:
-        store = commit.store
-        unanswered = commit.absent(CLAIM_ANSWERS, keyed)
-        live = store.read(LIVE_CLAIMS)
-        expires_at = shifted("claimed_at", lifetime)
-        if store.has(LIVE_CLAIMS):
-            checked = held(lookup(unanswered, live, [KEY]))
-            is_repeat = holds(F.col("submitted_at") < expires_at)
-            repeats = checked.where(is_repeat).withColumn("claimed", F.lit(False))
-            answers = claim_keys(checked.where(~is_repeat), lifetime)
-            answers = answers.unionByName(CLAIM_ANSWERS.conform(repeats))
-        else:
-            answers = claim_keys(unanswered, lifetime)
-        commit.append(CLAIM_ANSWERS, answers)
-
-        newest = keyed.agg(F.max(F.unix_micros("submitted_at"))).first()[0]
-        if newest is not None:
-            made = LIVE_CLAIMS.conform(commit.staged(CLAIM_ANSWERS).where("claimed"))
-            unexpired = live.unionByName(made).where(F.unix_micros(expires_at) > newest)
-            commit.replace(LIVE_CLAIMS, unexpired)
-
-    feed = submissions.where(is_given(KEY)).select("seq", KEY, "submitted_at")
-    return runner.start("claims", feed, step, recalls=[Recall(CLAIM_ANSWERS)])
+    booked_keys = Recall.of(runner, [BOOKED_KEYS], partial(keys_of, policy=policy), holder)
+    return runner.start("intake", submissions, step, takes_turns=True, memory=booked_keys)

@@ -1,19 +1,63 @@
-"""Keeping payment states current from a feed of requests."""
+"""Keeping payment states current from a feed of requests, and answering questions about them."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrail.jobs.layout import index_payments
 from tallyrail.jobs.lifecycle import apply_requests
+from tallyrail.jobs.payments import PaymentIndex
+from tallyrail.operators import lifecycle, payments
 from tallyrail.operators.lifecycle import BY_ARRIVAL
-from tallyrail.sources.tables import TRANSITION_OUTCOMES
-from tallyrail.streaming.recall import Recall
-from tallyrail.streaming.runner import Runner
+from tallyrail.sources.scratch import held
+from tallyrail.sources.store import Commit
+from tallyrail.sources.tables import (
+    APPLIED_CHANGES,
+    BOOKED_KEYS,
+    LIVE_ANSWERS,
+    STATUS_REQUESTS,
+    TRANSITION_OUTCOMES,
+    TRANSITION_REQUESTS,
+)
+from tallyrail.streaming.runner import Runner, side_by_side, taken_apart
 
 
 def stream_transitions(runner: Runner, requests: DataFrame) -> StreamingQuery:
     """Apply state change requests in order of arrival, so a late one is never moved back."""
     step = partial(apply_requests, order=BY_ARRIVAL)
-    recalls = [Recall(TRANSITION_OUTCOMES)]
-    return runner.start("transitions", requests, step, takes_turns=True, recalls=recalls)
+    return runner.start("transitions", requests, step, takes_turns=True)
+
+
+def stream_status_service(
+    runner: Runner, transitions: DataFrame, questions: DataFrame
+) -> StreamingQuery:
+    """Apply state changes and answer status requests, as one feed in the order of their ids.
+
+    An answer reflects the changes with an id up to its own, even if later ones were applied first,
+    and is never revised. Payments are fetched by key, so a micro-batch reads the pages that hold
+    its payments. If the store has no list of booked keys, it is indexed first.
+    """
+    store, index = runner.store, PaymentIndex(runner.store)
+    if not store.has(BOOKED_KEYS):
+        index_payments(store)
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        arrived = taken_apart(held(rows))
+        asked = payments.statuses(commit.absent(LIVE_ANSWERS, arrived["questions"]), index)
+        as_stored = commit.alongside(held, asked)
+
+        changing = held(index.with_ids(arrived["transitions"]).drop("metadata"))
+        apply_requests(commit, arrived["transitions"], BY_ARRIVAL, changing)
+        judged = commit.staged(TRANSITION_OUTCOMES)
+        commit.append(APPLIED_CHANGES, lifecycle.applied_changes(judged, changing))
+
+        earlier = store.matching(APPLIED_CHANGES, as_stored.result(), ["payment_id"])
+        changes = commit.staged(APPLIED_CHANGES)
+        commit.append(LIVE_ANSWERS, payments.as_of_request(as_stored.result(), earlier, changes))
+
+    feeds = {
+        "transitions": TRANSITION_REQUESTS.conform(transitions),
+        "questions": STATUS_REQUESTS.conform(questions),
+    }
+    return runner.start("status-service", side_by_side(feeds), step, takes_turns=True)

@@ -1,4 +1,12 @@
-"""Matching payout requests with the bank's confirmations as both arrive."""
+"""Matching payout requests with the bank's confirmations as both arrive.
+
+A line counts for a payout only within the deadline after it was sent, so the two can meet only
+across a few days. Both are stored by day, and a micro-batch opens just the days that its own rows
+reach, however late those rows arrive. Payouts that still wait are a part of their own.
+
+The two sides are merged into timelines and not joined as streams. A batch id may be repeated
+without bound on both, and a stream-stream join would pair all of those up in one task.
+"""
 
 from datetime import datetime, timedelta
 
@@ -6,14 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.functions.times import instant, shifted
+from tallyrail.functions.times import DAY, floor_time, instant, micros, shifted
+from tallyrail.jobs.clocks import as_time, latest
 from tallyrail.model import Topic
 from tallyrail.operators import events
 from tallyrail.operators.payouts import CONFIRMATION_DEADLINE, OVERDUE, WAITING, payout_statuses
 from tallyrail.plans.groups import first_per_key
+from tallyrail.plans.layout import with_keys
 from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
-from tallyrail.sources.tables import PAYOUT_STATUSES, SEEN_BANK_LINES, WAITING_PAYOUTS
+from tallyrail.sources.tables import PAYOUT_STATUSES, SEEN_BANK_LINES, SEEN_PAYOUTS
+from tallyrail.streaming.recall import Recall, named_in_payload
 from tallyrail.streaming.runner import Runner
 
 _FIELDS = ("payout_id", "batch_id", "currency", "total_minor")
@@ -27,34 +38,42 @@ def stream_payout_matching(
 ) -> StreamingQuery:
     """Keep each payout's status: WAITING, CONFIRMED, MISMATCH or OVERDUE.
 
-    A line may come before its payout or any time after, so both are kept as tables, and a payout
-    is judged again whenever a line for its batch arrives. It is overdue once either feed has moved
-    past its deadline.
+    A line may arrive before its payout or any time after, and a payout is judged again whenever a
+    line for it arrives. It is overdue once either feed has moved past its deadline.
     """
-    requested = (
-        events.decode(records, Topic.PAYOUTS, _FIELDS)
-        .where("readable")
-        .select(*_FIELDS, "record_id", F.col("appended_at").alias("sent_at"))
-    )
+    store = runner.store
 
     def step(commit: Commit, rows: DataFrame) -> None:
-        arrived = held(rows)
-        lines = SEEN_BANK_LINES.conform(arrived.dropna(subset=["confirmation_id", "batch_id"]))
-        commit.append(SEEN_BANK_LINES, commit.absent(SEEN_BANK_LINES, lines).distinct())
-        newest = arrived.agg(F.max(F.unix_micros(F.coalesce("sent_at", "confirmed_at")))).first()[0]
-        has_expired = F.unix_micros(shifted("sent_at", deadline)) < F.lit(newest)
-
-        affected = held(_affected_payouts(commit, arrived, lines, has_expired))
-        all_lines = commit.staged(SEEN_BANK_LINES).unionByName(
-            commit.related(SEEN_BANK_LINES, affected, ["batch_id"])
+        arrived = SEEN_BANK_LINES.conform(rows.dropna(subset=["confirmation_id", "batch_id"]))
+        commit.append(SEEN_BANK_LINES, commit.absent(SEEN_BANK_LINES, arrived).distinct())
+        new = _new_payouts(commit, rows)
+        lines = commit.staged(SEEN_BANK_LINES)
+        newest = as_time(latest(rows, F.coalesce("appended_at", "confirmed_at")))
+        has_expired = shifted("sent_at", deadline) < newest
+
+        sent = _days(lines, shifted("confirmed_at", -deadline), F.col("confirmed_at"))
+        days = PAYOUT_STATUSES.parts_of(sent.selectExpr("day AS sent_at", f"'{OVERDUE}' AS status"))
+        answered = with_keys(store.read(PAYOUT_STATUSES, [WAITING, *days]), lines, ["batch_id"])
+        expired = store.read(PAYOUT_STATUSES, [WAITING]).where(has_expired)
+        known = held(answered.unionByName(expired).distinct())
+
+        was_overdue = F.col("status").eqNullSafe(OVERDUE)
+        affected = new.unionByName(known, allowMissingColumns=True).select(
+            *_FIELDS, "sent_at", (has_expired | was_overdue).alias("expired")
         )
+        due = _days(affected, F.col("sent_at"), shifted("sent_at", deadline))
+        stored = store.read(SEEN_BANK_LINES, SEEN_BANK_LINES.parts_of(due.toDF("confirmed_at")))
+        all_lines = held(lines.unionByName(with_keys(stored, affected, ["batch_id"])))
+
         status = F.col("status")
         flagged = F.when((status == WAITING) & F.col("expired"), OVERDUE).otherwise(status)
-        judged = payout_statuses(affected, all_lines, deadline)
-        _store_statuses(commit, judged.withColumn("status", flagged))
+        judged = held(payout_statuses(affected, all_lines, deadline).withColumn("status", flagged))
+        commit.update(PAYOUT_STATUSES, judged, {WAITING, *PAYOUT_STATUSES.parts_of(known)})
 
-    both = requested.unionByName(confirmations, allowMissingColumns=True)
-    return runner.start("payout-matching", both, step)
+    requests = records.where(F.col("topic") == Topic.PAYOUTS)
+    both = requests.unionByName(confirmations, allowMissingColumns=True)
+    seen = Recall.of(runner, [SEEN_PAYOUTS], named_in_payload("payout_id"))
+    return runner.start("payout-matching", both, step, memory=seen)
 
 
 def flag_overdue_payouts(
@@ -62,31 +81,24 @@ def flag_overdue_payouts(
 ) -> None:
     """Flag what is overdue at ``as_of`` although the feeds are quiet, or all that still waits."""
     with store.commit("flag-overdue") as commit:
-        overdue = store.read(WAITING_PAYOUTS)
+        overdue = store.read(PAYOUT_STATUSES, [WAITING])
         if as_of is not None:
             overdue = overdue.where(F.col("sent_at") < instant(as_of - deadline))
-        _store_statuses(commit, overdue.withColumn("status", F.lit(OVERDUE)))
-
-
-def _affected_payouts(
-    commit: Commit, arrived: DataFrame, lines: DataFrame, has_expired: Column
-) -> DataFrame:
-    """The payouts that are new, have a new line or just ran out of time, with ``expired``."""
-    store = commit.store
-    unknown = commit.absent(PAYOUT_STATUSES, arrived.dropna(subset="payout_id"), ["payout_id"])
-    new = first_per_key(unknown, ["payout_id"], "record_id").withColumn("expired", has_expired)
-    known = (
-        store.matching(PAYOUT_STATUSES, lines, ["batch_id"])
-        .unionByName(store.read(WAITING_PAYOUTS).where(has_expired))
-        .withColumn("expired", has_expired | (F.col("status") == OVERDUE))
-    )
-    columns = [*_FIELDS, "sent_at", "expired"]
-    return new.select(*columns).union(known.select(*columns).distinct())
-
-
-def _store_statuses(commit: Commit, changed: DataFrame) -> None:
-    """Store new statuses, and keep the short list of payouts whose deadline must be watched."""
-    commit.update(PAYOUT_STATUSES, changed)
-    stored = commit.staged(PAYOUT_STATUSES)
-    untouched = commit.store.read(WAITING_PAYOUTS).join(stored, "payout_id", "left_anti")
-    commit.replace(WAITING_PAYOUTS, untouched.unionByName(stored.where(F.col("status") == WAITING)))
+        commit.update(PAYOUT_STATUSES, overdue.withColumn("status", F.lit(OVERDUE)), [WAITING])
+
+
+def _new_payouts(commit: Commit, rows: DataFrame) -> DataFrame:
+    """The first request of each payout that has not been seen, which is noted as seen."""
+    decoded = events.decode(rows.drop("batch_id", "currency"), Topic.PAYOUTS, _FIELDS)
+    firsts = first_per_key(decoded.where("readable"), ["payout_id"], "record_id")
+    requested = held(firsts.selectExpr(*_FIELDS, "appended_at AS sent_at"))
+    new = held(commit.absent(SEEN_PAYOUTS, requested))
+    commit.append(SEEN_PAYOUTS, new.withColumnRenamed("sent_at", "created_at"))
+    return new
+
+
+def _days(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The midnight of every UTC ``day`` that some row's period touches."""
+    first, last = (F.unix_micros(floor_time(each, DAY)) for each in (start, end))
+    midnights = rows.select(F.explode(F.sequence(first, last, F.lit(micros(DAY)))).alias("day"))
+    return midnights.select(F.timestamp_micros("day").alias("day"))

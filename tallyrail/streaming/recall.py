@@ -1,61 +1,158 @@
-"""Looking stored rows up in Spark's state, so that a micro-batch does not read all history.
+"""Answering "has this key been stored before?" exactly, from state that does not grow with history.
 
-A table is followed as a stream, each of its files once, and aggregated by key together with the
-keys that the feed asks for. In update mode Spark emits just the keys that a micro-batch touches.
-For large tables, set Spark's state store provider to RocksDB.
+A redelivery may come at any time and say anything, so no horizon can prove a key new. The question
+is therefore put to three places in turn:
+
+1. *Recent rows.* What was stored lately stays in state until the watermark passes its window. That
+   answers "yes" for nearly all retries and redeliveries.
+2. *A sketch.* Every stored key sets a few bits in one of a fixed number of bitmaps. That answers
+   "no" for nearly all new keys, in two bytes per expected key.
+3. *The table.* The few keys that are left, being old or false alarms, are looked up there.
+
+Both kinds of state are plain streaming aggregations, so a hot key is added up in the tasks. The feed
+only touches the groups of its keys, and in update mode Spark emits just those. A reply that is
+missing for whatever reason sends its key on to the table, and never changes the answer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.sources.store import Store
+from tallyrail.functions.columns import holds
+from tallyrail.functions.times import micros, shifted
+from tallyrail.plans.layout import with_keys
+from tallyrail.sources.scratch import held
+from tallyrail.sources.store import Lookups, Store
 from tallyrail.sources.tables import Table
+from tallyrail.streaming.runner import Runner
 
-_ROW = "_row"
+# Spark's bitmaps have 2**15 bits. With 16 of them for each key and 4 set, one new key in 400 is a
+# false alarm when the sketch is full.
+_ADDRESS_BITS = 15
+_KEYS_PER_BITMAP = 2**_ADDRESS_BITS // 16
+_MARKS_PER_KEY = 4
 
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)
 class Recall:
-    """Says that a step looks rows up by key in ``table``, which is only ever appended to.
+    """The ``Memory`` of tables that are only appended to, and whose keys begin with the same text.
 
-    ``asks`` turns the feed into rows with every key that the step may look for. The step gets the
-    key of each stored row among those, and its ``values``.
+    The tables have a ``created_at``. ``asks`` turns the feed into rows of that text and such a time,
+    and may be a cheap guess. A lookup gives the key and the ``values`` of each stored row.
     """
 
-    table: Table
-    asks: Callable[[DataFrame], DataFrame] = lambda feed: feed
+    tables: Sequence[Table]
+    asks: Callable[[DataFrame], DataFrame]
+    horizon: timedelta
+    bitmaps: int
     values: tuple[str, ...] = ()
 
-    @property
-    def key(self) -> Column:
-        """A row's key, in a form that all tables share."""
-        parts = [F.col(name).cast("string") for name in self.table.key]
-        return F.array(F.lit(self.table.name), *parts).alias("_key")
-
-
-def with_recalled(feed: DataFrame, recalls: Sequence[Recall], store: Store) -> DataFrame:
-    """One stream of the feed's rows and the stored rows that they ask for."""
-    names, mentions = [recall.table.name for recall in recalls], []
-    for name, recall in zip(names, recalls):
-        stored = F.struct(*recall.table.key, *recall.values).alias(name)
-        mentions.append(store.stream(recall.table).select(recall.key, stored))
-        mentions.append(recall.asks(feed).select(recall.key))
-    state = _union(mentions).groupBy("_key").agg(*[F.min(name).alias(name) for name in names])
-    return _union([feed.select(F.struct("*").alias(_ROW)), state.drop("_key").dropna("all")])
+    @classmethod
+    def of(
+        cls,
+        runner: Runner,
+        tables: Sequence[Table],
+        asks: Callable[[DataFrame], DataFrame],
+        values: tuple[str, ...] = (),
+    ) -> "Recall":
+        """A recall of the size that the runner asks for."""
+        return cls(tables, asks, runner.horizon, runner.expected_keys // _KEYS_PER_BITMAP + 1, values)
 
-
-def split_recalled(
-    rows: DataFrame, recalls: Sequence[Recall]
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """A micro-batch of ``with_recalled`` as the feed's rows, and the stored rows by table."""
-
-    def part(name: str) -> DataFrame:
-        return rows.dropna(subset=name).select(f"{name}.*")
-
-    return part(_ROW), {recall.table.name: part(recall.table.name) for recall in recalls}
+    @property
+    def shape(self) -> str:
+        """A sketch cannot be resized, so its size names the state."""
+        return f"{self.bitmaps}-bitmaps"
+
+    def replies(self, feed: DataFrame, store: Store) -> Mapping[str, DataFrame]:
+        """The ``recent`` rows and the ``sketch``'s bitmaps for the keys of each micro-batch."""
+        asked = self.asks(feed).toDF("key", "at")
+        return {"recent": self._recent(asked, store), "sketch": self._sketch(asked, store)}
+
+    def lookups(self, replies: Mapping[str, DataFrame], store: Store, last_run: int) -> Lookups:
+        """Each table's lookup by its key."""
+        return {
+            (table.name, table.key): partial(self._look_up, table, replies, store, last_run)
+            for table in self.tables
+        }
+
+    def _recent(self, asked: DataFrame, store: Store) -> DataFrame:
+        span = f"{micros(self.horizon)} microseconds"
+        stored = [
+            store.fresh_stream(table, shifted(F.current_timestamp(), -self.horizon)).select(
+                F.col(table.key[0]).alias("key"),
+                F.col("created_at").alias("at"),
+                F.struct(*table.key, *self.values).alias(table.name),
+            )
+            for table in self.tables
+        ]
+        # Spark goes by the lesser of the two watermarks, so one wrong time cannot run away with it.
+        mentions = _union([each.withWatermark("at", span) for each in (asked, _union(stored))])
+        rows = [F.collect_set(table.name).alias(table.name) for table in self.tables]
+        by_key = mentions.groupBy("key", F.window("at", span)).agg(*rows).drop("key", "window")
+        return by_key.where(sum(map(F.size, by_key.columns)) > 0)
+
+    def _sketch(self, asked: DataFrame, store: Store) -> DataFrame:
+        marks = [
+            store.stream(table, with_rewrites=True).select(
+                self._bitmap_no(table.key[0]), F.explode(F.array(*_marks(table.key[0]))).alias("mark")
+            )
+            for table in self.tables
+        ]
+        mentions = _union([*marks, asked.select(self._bitmap_no("key"))])
+        return mentions.groupBy("bitmap_no").agg(F.bitmap_construct_agg("mark").alias("bitmap"))
+
+    def _look_up(
+        self,
+        table: Table,
+        replies: Mapping[str, DataFrame],
+        store: Store,
+        last_run: int,
+        rows: DataFrame,
+    ) -> DataFrame:
+        key, columns = list(table.key), [*table.key, *self.values]
+        wanted = rows.select(*key).distinct()
+        known = replies["recent"].select(F.inline(table.name))
+        if store.has_grown(table, last_run):
+            unfollowed = with_keys(store.added(table, last_run), wanted, key)
+            known = known.union(unfollowed.select(*columns))
+        unknown = wanted.join(known, key, "left_anti").select(*key, self._bitmap_no(key[0]))
+        is_new = reduce(Column.__or__, [~_is_set("bitmap", mark) for mark in _marks(key[0])])
+        checked = unknown.join(replies["sketch"], "bitmap_no", "left")
+        doubtful = held(checked.where(~holds(is_new)).select(*key))
+        if not doubtful.isEmpty():
+            known = known.union(store.matching(table, doubtful).select(*columns))
+        return known.distinct()
+
+    def _bitmap_no(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.bitmaps)).alias("bitmap_no")
+
+
+def named_in_payload(field: str, time_field: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Asks for the key that each record's payload seems to name, without decoding it strictly."""
+
+    def asks(records: DataFrame) -> DataFrame:
+        members = F.json_tuple("payload", field, time_field or field).alias("key", "time")
+        claimed = F.col("time").try_cast("timestamp") if time_field else F.lit(None)
+        return records.select(members, "appended_at").select("key", F.least("appended_at", claimed))
+
+    return asks
+
+
+def _marks(key: str) -> list[Column]:
+    """The bits that a key sets in its bitmap."""
+    hashed = F.xxhash64(key, F.lit("marks"))
+    return [
+        F.shiftright(hashed, _ADDRESS_BITS * number).bitwiseAND(2**_ADDRESS_BITS - 1)
+        for number in range(_MARKS_PER_KEY)
+    ]
+
+
+def _is_set(bitmap: str, mark: Column) -> Column:
+    byte = F.substring(bitmap, (F.shiftright(mark, 3) + 1).cast("int"), 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), mark.bitwiseAND(7).cast("int")) == 1

@@ -1,22 +1,50 @@
 """Running a step of a job on every micro-batch, exactly once."""
 
 import threading
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from functools import partial, reduce
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrail.functions.times import instant
+from tallyrail.functions.times import HOUR, instant
+from tallyrail.sources.folders import Folder
 from tallyrail.sources.scratch import Scratch, held
-from tallyrail.sources.store import Commit, Store
-from tallyrail.streaming.recall import Recall, split_recalled, with_recalled
+from tallyrail.sources.store import Commit, Lookups, Store
 
 Step = Callable[[Commit, DataFrame], None]
 
+# What a stream starts with, unless the session has made a choice of its own. State lies in RocksDB
+# and not on the heap, only its changes are uploaded, and it is evicted along with the next rows.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+_FEED = "_feed"
+_STARTING = threading.Lock()
+
+
+class Memory(Protocol):
+    """State that follows some tables of a store, so that a step need not search them."""
+
+    # Part of the name of the stream's position. State of another shape begins anew.
+    shape: str
+
+    def replies(self, feed: DataFrame, store: Store) -> Mapping[str, DataFrame]:
+        """Named streams of what the state knows about the rows of each micro-batch."""
+
+    def lookups(self, replies: Mapping[str, DataFrame], store: Store, last_run: int) -> Lookups:
+        """What one micro-batch's replies can answer. The state has followed up to ``last_run``."""
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -24,13 +52,16 @@ class Runner:
 
     With ``every``, a stream looks for new data at that interval until it is stopped. Without it,
     a stream works off what is there and ends. ``as_of`` fixes the time with which records and
-    batches are stamped; otherwise the clock is used.
+    batches are stamped; otherwise the clock is used. ``horizon`` and ``expected_keys`` size the
+    state that answers "seen before" (see ``recall``); they affect speed and never a result.
     """
 
     store: Store
     progress: str
     every: timedelta | None = None
     as_of: datetime | None = None
+    horizon: timedelta = HOUR
+    expected_keys: int = 2_000_000
     _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def now(self) -> Column:
@@ -44,48 +75,76 @@ class Runner:
         step: Step,
         output_mode: str = "append",
         takes_turns: bool = False,
-        recalls: Sequence[Recall] = (),
+        memory: Memory | None = None,
     ) -> StreamingQuery:
         """Run ``step`` on each micro-batch of the feed, in one commit per micro-batch.
 
         Spark repeats the micro-batch that a stop interrupted. Its commit is named after it, so the
         repeat is skipped if the commit had already been made. Streams that share a table must take
-        turns. A stream that keeps running has its ``recalls`` answered from Spark's state, and
-        therefore a position of its own; one that catches up reads each table just once anyway.
+        turns. A ``memory`` answers the step's lookups in the tables that it follows.
         """
-        recalls, batches_run = recalls if self.every is not None else (), count()
-        if recalls:
-            name, output_mode = f"{name}-running", "update"
-            feed = with_recalled(feed, recalls, self.store)
+        store = self.store
+        if memory is not None:
+            name, output_mode = f"{name}-{memory.shape}", "update"
+            feed = side_by_side({_FEED: feed, **memory.replies(feed, store)})
+        last_run = self.before_listing(name, store.last_run)
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            query_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            run = f"{name}-{query_id}-{batch_id}"
-            # A first micro-batch may have been planned before other jobs wrote to the tables.
-            is_up_to_date, recalled = next(batches_run) > 0, {}
-            if self.store.has_run(run):
-                # Stateful operators save their state only when their output is read.
-                rows.write.format("noop").mode("append").save()
-                return
-            with self._turn if takes_turns else nullcontext(), Scratch(self.store.spark):
-                if recalls:
-                    rows, recalled = split_recalled(held(rows), recalls)
-                    if rows.isEmpty():
+            query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            run, lookups = f"{name}-{query_id}-{batch_id}", None
+            with last_run() as followed, Scratch(store.spark):
+                if store.has_run(run):
+                    # Stateful operators save their state only when their output is read.
+                    rows.write.format("noop").mode("append").save()
+                    return
+                if memory is not None:
+                    replies = taken_apart(held(rows))
+                    rows = replies.pop(_FEED)
+                    if batch_id > 0 and rows.isEmpty():
                         return
-                known = recalled if is_up_to_date else None
-                with self.store.commit(name, run, batch_id > 0, known) as commit:
-                    step(commit, rows)
+                    if followed is not None:
+                        lookups = memory.lookups(replies, store, followed)
+                with self._turn if takes_turns else nullcontext():
+                    with store.commit(name, run, batch_id > 0, lookups) as commit:
+                        step(commit, rows)
 
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": f"{self.every // timedelta(milliseconds=1)} milliseconds"}
-        return (
-            feed.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.progress}/{name}")
-            .trigger(**trigger)
-            .foreachBatch(run_batch)
-            .start()
-        )
+        writer = feed.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run_batch)
+        with _state_settings(feed.sparkSession):
+            return writer.start(checkpointLocation=f"{self.progress}/{name}")
+
+    def before_listing[T](self, name: str, measure: Callable[[], T]):
+        """Measure something before the files of each micro-batch of that stream are listed.
+
+        Call this before the stream starts, and open the result around each micro-batch. It gives
+        the measurement, or None for a micro-batch that was listed before the last stop.
+        """
+        offsets = Folder(self.store.spark, f"{self.progress}/{name}").glob("offsets/*")
+        listed_earlier, value = {each.name for each in offsets}, measure()
+
+        @contextmanager
+        def around_micro_batch() -> Iterator[T | None]:
+            nonlocal value
+            batch_id = self.store.spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+            yield None if batch_id in listed_earlier else value
+            # A stream that only catches up lists its files once, when it starts.
+            if self.every is not None:
+                value = measure()
+
+        return around_micro_batch
+
+
+def side_by_side(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """Several streams as one, so that one step gets a micro-batch of each."""
+    packed = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def taken_apart(rows: DataFrame) -> dict[str, DataFrame]:
+    """A micro-batch of ``side_by_side``, as the rows of each stream."""
+    return {name: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns}
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -97,3 +156,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are needed only that long."""
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,20 +1,22 @@
 """Settling windows as they close.
 
-Captures wait in ``open_captures`` until the feed has moved ``schedule.buffer`` past their window.
-Then those that are still CAPTURED are totalled, once. No watermark is involved, so nothing is
-dropped: every capture ends settled, in an open window, or set aside.
+Captures wait in ``open_captures`` until the feed, or a clock, has moved ``schedule.buffer`` past
+their window. Then those that are still CAPTURED are totalled, once. No watermark is involved, so
+nothing is dropped: every capture ends settled, in an open window, or set aside.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.columns import holds
-from tallyrail.functions.times import instant, shifted
+from tallyrail.functions.times import MINUTE, instant, shifted
 from tallyrail.jobs.clocks import as_time, latest, reading, set_clock
 from tallyrail.jobs.settlement import store_batches, with_refusal
+from tallyrail.model import State
 from tallyrail.operators import settlement
 from tallyrail.operators.settlement import BATCH_KEY, Schedule
 from tallyrail.plans.groups import first_per_key, lookup
@@ -28,14 +30,18 @@ from tallyrail.sources.tables import (
     SETTLEMENT_BATCHES,
     SETTLEMENT_CLOCK,
 )
-from tallyrail.streaming.runner import Runner
+from tallyrail.sources.topics import Topics
+from tallyrail.streaming.events import stream_relay
+from tallyrail.streaming.runner import Runner, await_all, side_by_side, taken_apart
+
+EVERY_MINUTE = Schedule(tick=MINUTE)
 
 
 def capture_feed(store: Store) -> DataFrame:
     """A store's payments as they are captured, starting with those that are CAPTURED already."""
     if store.has(PAYMENTS):
         with store.commit("announce-captures") as commit:
-            commit.append_new(CAPTURES, settlement.captured(store.read(PAYMENTS)))
+            commit.append_new(CAPTURES, _unpaid(store))
     return store.stream(CAPTURES)
 
 
@@ -52,7 +58,7 @@ def stream_settlement(
         arrived = held(schedule.with_windows(rows))
         reached = F.when(~schedule.is_late(), F.least("created_at", "updated_at"))
         closed = reading(commit.store, SETTLEMENT_CLOCK)
-        closing = latest(arrived, _closed_by(reached, schedule))
+        closing = latest(arrived, schedule.closed_by(reached))
         _advance(commit, arrived, schedule, closed, closing, runner.now())
 
     return runner.start("settlement", _captures(payments), step, takes_turns=True)
@@ -68,17 +74,52 @@ def stream_carried_settlement(
         not_yet_due = shifted("updated_at", -schedule.buffer)
         earliest = F.greatest("created_at", not_yet_due, as_time(closed))
         arrived = held(schedule.with_windows(rows, earliest))
-        closing = latest(arrived, _closed_by(F.least("updated_at", now), schedule))
+        closing = latest(arrived, schedule.closed_by(F.least("updated_at", now)))
         _advance(commit, arrived, schedule, closed, closing, now)
 
     return runner.start("settlement", _captures(payments), step, takes_turns=True)
 
 
+def stream_clock_payouts(
+    runner: Runner,
+    topics: Topics,
+    payments: DataFrame,
+    schedule: Schedule = EVERY_MINUTE,
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+) -> list[StreamingQuery]:
+    """Close windows as the clock advances, and relay their payouts, however quiet the feed is.
+
+    A window closes at its tick with the payments that were captured before it, and its batches bear
+    that tick even if the job catches up later. The clock is read before the feed is listed, so what
+    has arrived by a tick is never missed. For that, a micro-batch must take all files that have
+    arrived. Late payments are set aside. Returns the settlement and the relay.
+    """
+    spark, name = runner.store.spark, "clock-settlement"
+    time_of_listing = runner.before_listing(name, clock)
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        with time_of_listing() as now:
+            captures = taken_apart(rows)["captures"]
+            closed = reading(commit.store, SETTLEMENT_CLOCK)
+            closing = now and latest(spark.range(1), schedule.closed_by(instant(now)))
+            if closing != closed or not captures.isEmpty():
+                arrived = held(schedule.with_windows(captures))
+                _advance(commit, arrived, schedule, closed, closing, schedule.closes_at())
+
+    # This source has a row for every trigger, so a micro-batch runs even if nothing has arrived.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    feed = side_by_side({"captures": _captures(payments), "ticks": ticks})
+    settling = runner.start(name, feed, step, takes_turns=True)
+    if runner.every is None:
+        await_all([settling])
+    return [settling, stream_relay(runner, topics)]
+
+
 def close_windows(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> None:
     """Settle the open windows that are due at ``as_of``, for a feed that has ended or is quiet."""
     with store.commit("close-windows") as commit:
         closed, now = reading(store, SETTLEMENT_CLOCK), instant(as_of)
-        closing = latest(store.spark.range(1), _closed_by(now, schedule))
+        closing = latest(store.spark.range(1), schedule.closed_by(now))
         _advance(commit, store.read(OPEN_CAPTURES).limit(0), schedule, closed, closing, now)
 
 
@@ -86,9 +127,8 @@ def _captures(payments: DataFrame) -> DataFrame:
     return CAPTURES.conform(settlement.captured(payments))
 
 
-def _closed_by(time: Column, schedule: Schedule) -> Column:
-    """The end of the last window that is due at that time."""
-    return schedule.window_start(shifted(time, -schedule.buffer))
+def _unpaid(store: Store) -> DataFrame:
+    return settlement.captured(store.read(PAYMENTS, [State.CAPTURED]))
 
 
 def _advance(
@@ -116,9 +156,8 @@ def _advance(
 
 def _settle(commit: Commit, due: DataFrame, now: Column) -> DataFrame:
     """Batch what is still CAPTURED, and return the payments whose window has a batch already."""
-    unpaid = settlement.captured(commit.related(PAYMENTS, due))
     members = first_per_key(due, ["payment_id"], "window_start")
-    members = held(members.join(unpaid, "payment_id", "left_semi"))
+    members = held(members.join(_unpaid(commit.store), "payment_id", "left_semi"))
     groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
     is_recent = F.col("window_start") >= members.select(F.min("window_start")).scalar()
     existing = commit.store.read(SETTLEMENT_BATCHES).where(is_recent)

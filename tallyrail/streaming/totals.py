@@ -24,10 +24,9 @@ from tallyrail.sources.tables import (
     COUNTED_PAYMENTS,
     EVENT_VOLUME,
     SETTLED_TOTALS,
-    UNREADABLE_RECORDS,
     Table,
 )
-from tallyrail.streaming.recall import Recall
+from tallyrail.streaming.recall import Recall, named_in_payload
 from tallyrail.streaming.runner import Runner
 
 
@@ -54,22 +53,21 @@ def stream_event_volume(
         new = _count_once(commit, COUNTED_PAYMENTS, payments)
         _add_to(commit, EVENT_VOLUME, monitoring.sliding_volume(new, length, slide))
 
-    recalls = [Recall(COUNTED_PAYMENTS, events.screen)]
-    return runner.start("event-volume", records, step, recalls=recalls)
+    counted = Recall.of(runner, [COUNTED_PAYMENTS], named_in_payload("payment_id", "created_at"))
+    received = records.where(F.col("topic") == Topic.RECEIVED)
+    return runner.start("event-volume", received, step, memory=counted)
 
 
 def stream_settled_totals(runner: Runner, records: DataFrame) -> StreamingQuery:
     """Keep each account's settled total per currency and day, counting a batch once."""
     fields = ("batch_id", "account_id", "currency", "window_start", "total_minor", "txn_count")
 
-    def decode(rows: DataFrame) -> DataFrame:
-        return events.decode(rows, Topic.SETTLED, fields)
-
     def step(commit: Commit, rows: DataFrame) -> None:
-        decoded = decode(rows)
+        decoded = events.decode(rows, Topic.SETTLED, fields)
         set_aside_records(commit, decoded.where(~F.col("readable")), F.lit(UNREADABLE))
         firsts = first_per_key(decoded.where("readable"), ["batch_id"], "record_id")
-        new = _count_once(commit, COUNTED_BATCHES, firsts.select(*fields))
+        batches = firsts.selectExpr(*fields, "appended_at AS created_at")
+        new = _count_once(commit, COUNTED_BATCHES, batches)
         daily = new.groupBy("account_id", "currency", utc_day("window_start").alias("day")).agg(
             F.count("*").alias("batch_count"),
             exact_sum("txn_count").alias("payment_count"),
@@ -77,8 +75,9 @@ def stream_settled_totals(runner: Runner, records: DataFrame) -> StreamingQuery:
         )
         _add_to(commit, SETTLED_TOTALS, daily)
 
-    recalls = [Recall(COUNTED_BATCHES, decode), Recall(UNREADABLE_RECORDS)]
-    return runner.start("settled-totals", records, step, recalls=recalls)
+    counted = Recall.of(runner, [COUNTED_BATCHES], named_in_payload("batch_id"))
+    settled = records.where(F.col("topic") == Topic.SETTLED)
+    return runner.start("settled-totals", settled, step, memory=counted)
 
 
 def _count_once(commit: Commit, counted: Table, rows: DataFrame) -> DataFrame:
@@ -92,6 +91,7 @@ def _add_to(commit: Commit, table: Table, increments: DataFrame) -> None:
     """Add one row of increments per key to the table's stored figures."""
     if commit.store.has(table):
         increments = held(increments)
-        both = increments.unionByName(commit.store.matching(table, increments))
+        stored = commit.store.read(table, table.parts_of(increments))
+        both = increments.unionByName(stored.join(increments, list(table.key), "left_semi"))
         increments = both.groupBy(*table.key).agg(*[F.sum(n).alias(n) for n in table.mutable])
     commit.update(table, increments)

@@ -45,7 +45,7 @@ class OddTables:
         self.batch_ids = [f"batch-{number}" for number in range(45)]
         self.payments = [self.payment(each) for each in self.payment_ids[:135]]
         self.batches = [self.batch(each) for each in self.batch_ids[:40]]
-        self.outbox = [self.outbox_row(each) for each in self.ids(160)]
+        self.outbox = [self.outbox_row(each) for each in self.serial_ids(160)]
 
     def tables(self) -> dict[str, list[dict]]:
         statuses = ["active", " TRUE\t", f"{NO_BREAK_SPACE}1", "Disabled", "frozen", "", None]
@@ -59,8 +59,8 @@ class OddTables:
             ],
             "submissions": [self.submission(each) for each in self.ids(400)],
             "topic_records": self.with_copies([self.record(each) for each in self.ids(420)]),
-            "ledger_entries": [self.entry(each) for each in self.ids(260)],
-            "state_transitions": [self.logged_step(each) for each in self.ids(260)],
+            "ledger_entries": [self.entry(each) for each in self.serial_ids(260)],
+            "state_transitions": [self.logged_step(each) for each in self.serial_ids(260)],
             "transition_requests": self.with_copies([self.request(each) for each in self.ids(200)]),
             "status_requests": [self.status_request(each) for each in self.ids(60)],
             "bank_confirmations": self.with_copies([self.bank_line(each) for each in self.ids(70)]),
@@ -76,6 +76,10 @@ class OddTables:
     def ids(self, count: int) -> list[int]:
         return [SMALLEST, *self.random.sample(range(-5, 2**40), count - 2), LARGEST]
 
+    def serial_ids(self, count: int) -> list[int]:
+        """Ids that leave just enough room for the rows that jobs add."""
+        return [*self.ids(count)[:-1], LARGEST - 2000]
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.random.choices(rows, k=20) + [rows[1]] * 15
 

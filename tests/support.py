@@ -1,6 +1,7 @@
 """Building small tables and comparing results. All ids, tokens and accounts are made up."""
 
 import json
+import time
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -19,7 +20,9 @@ from pyspark.sql.types import StructType
 from tallyrail import Store
 from tallyrail.functions.times import utc
 from tallyrail.model import Topic
+from tallyrail.sources.feeds import stream_feed
 from tallyrail.sources.tables import ALL_TABLES, Table
+from tallyrail.streaming.runner import Runner
 
 START = utc("2025-02-10 09:00")
 LARGEST = 2**63 - 1
@@ -167,6 +170,25 @@ def make_store(spark: SparkSession, folder: Path, **tables: list[dict]) -> Store
     return Store(spark, folder)
 
 
+class Feed:
+    """A folder that a test adds files to, each newer than the last, and a stream over it."""
+
+    def __init__(self, spark, folder, table, step_bytes=None):
+        self.folder, self.table = folder / table.name, table
+        self.folder.mkdir()
+        self.stream = stream_feed(spark, table, str(self.folder), step_bytes)
+
+    def add(self, *rows):
+        hidden = self.folder / "_incoming"
+        write_rows(hidden, self.table, list(rows))
+        time.sleep(0.01)
+        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+
+
+def runner_of(store: Store, **options) -> Runner:
+    return Runner(store, f"{store.root.path}-progress", **options)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with times in UTC."""
     table = rows.select(*columns or ["*"]).toArrow()
@@ -193,6 +215,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes this application has read from files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return max(each.getBytesRead() for each in counters)
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -32,7 +32,7 @@ def finished(request, spark, data_root, tmp_path_factory):
             name: folder / name for name in ("store", "topics", "target", "progress", "output")
         }
         values |= {"base": base, "landing": root / "landing.json"}
-        values |= {"as-of": AS_OF, "cut-off": "2025-02-20"}
+        values |= {"as-of": AS_OF, "cut-off": "2025-02-20", "tables": "outbox"}
         if command == "query":
             values |= {"store": base, "name": "stuck_payments", "set": f"as_of={AS_OF}"}
         if "topics" in COMMANDS[command][1]:

@@ -7,11 +7,13 @@ import pytest
 from tallyrail import Store
 from tallyrail.jobs.relay import drain_outbox
 from tallyrail.jobs.settlement import settle
+from tallyrail.operators.events import screen
 from tallyrail.operators.outbox import pending
 from tallyrail.operators.settlement import captured
+from tallyrail.plans.layout import MOST_PUSHED_KEYS
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.scratch import held
-from tallyrail.sources.tables import OUTBOX, PAYMENTS
+from tallyrail.sources.tables import OUTBOX, PAYMENTS, TOPIC_RECORDS
 from tests.support import at, frame, outbox_row, payment, plan_of
 
 
@@ -63,10 +65,15 @@ def test_filters_and_column_choices_reach_the_scan(query_plan):
     assert "metadata" not in plan
 
 
-def test_a_payload_is_parsed_once_however_many_fields_are_read(query_plan):
+def test_a_payload_is_parsed_once_per_branch_however_many_fields_are_read(query_plan):
     plan = query_plan("payout_event_audit")
-    assert plan.count("parseJson") == 1
-    assert "EqualTo(topic,payouts.requested)" in plan
+    assert plan.count("parseJson") == plan.count("EqualTo(topic,payouts.requested)") == 2
+
+
+def test_only_refused_payloads_pass_python(spark, data_root):
+    plan = plan_of(screen(Store(spark, data_root / "sf0.001").read(TOPIC_RECORDS)))
+    _, accepted, refused = " ".join(operators(plan)).split("Scan")
+    assert "Python" not in accepted and re.search("Generate Filter .*ArrowEvalPython", refused)
 
 
 def test_filters_still_reach_the_scan_after_a_settlement_and_a_drain(store_of, topics):
@@ -77,16 +84,19 @@ def test_filters_still_reach_the_scan_after_a_settlement_and_a_drain(store_of, t
         (captured(store.read(PAYMENTS)), "EqualTo(state,CAPTURED)"),
         (pending(store.read(OUTBOX)), "IsNull(published_at)"),
     ):
-        assert rows.isEmpty() and pushed in plan_of(rows)
-        assert operators(plan_of(rows)) == ["Scan", "ColumnarToRow", "Filter"]
+        # One scan reads the opening rows and one what runs have written. Nothing is merged.
+        used, scan = operators(plan_of(rows)), ["Scan", "ColumnarToRow", "Filter"]
+        assert used in (scan, [*scan, *scan, "Union"])
+        assert rows.isEmpty() and plan_of(rows).count(pushed) == used.count("Scan")
 
 
 def test_a_small_input_does_not_shuffle_a_large_table(spark, data_root, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
     store = Store(session, tmp_path, Store(session, data_root / "sf0.1"))
     with store.commit("test", small_input=True) as commit:
-        few = held(frame(session, "payment_id string", [{"payment_id": "p1"}]))
+        too_many_to_push = [{"payment_id": f"{n:04}"} for n in range(MOST_PUSHED_KEYS + 1)]
+        few = held(frame(session, "payment_id string", too_many_to_push).coalesce(1))
         used = operators(plan_of(commit.related(PAYMENTS, few)))
     assert "BroadcastHashJoin" in used
     assert "SortMergeJoin" not in used

@@ -1,19 +1,21 @@
 """Tables, commits, topics and scratch space."""
 
-from itertools import count
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyrail import Store
 from tallyrail.functions.times import instant
+from tallyrail.jobs.layout import compact
 from tallyrail.model import Topic
 from tallyrail.sources.folders import Folder
 from tallyrail.sources.kafka import from_kafka, to_kafka
 from tallyrail.sources.scratch import CHECKPOINT_SETTING, Scratch, held, shared_folder
-from tallyrail.sources.tables import ACCOUNT_VELOCITY, ACCOUNTS, OUTBOX, PAYMENTS
+from tallyrail.sources.tables import ACCOUNT_BALANCES, ACCOUNTS, OUTBOX, PAYMENTS
 from tests.support import (
     LARGEST,
     SMALLEST,
@@ -22,6 +24,7 @@ from tests.support import (
     at,
     frame,
     keyed,
+    make_store,
     outbox_row,
     payment,
     tuples,
@@ -50,42 +53,58 @@ def test_an_update_leaves_plain_parquet_with_each_row_once(spark, store_of):
     write(
         store, "update", PAYMENTS, payment("p1", 2, state="SETTLED"), payment("p3", state="FAILED")
     )
-    for rows in (store.read(PAYMENTS), spark.read.parquet(f"{store.root.path}/payments")):
-        assert tuples(rows, "payment_id", "state", "amount_minor", "updated_at") == [
-            ("p1", "SETTLED", 5000, at(2)),
-            ("p2", "VALIDATED", 5000, START),
-            ("p3", "FAILED", 5000, START),
-        ]
+    expected = [
+        ("p1", "SETTLED", 5000, at(2)),
+        ("p2", "VALIDATED", 5000, START),
+        ("p3", "FAILED", 5000, START),
+    ]
+    columns = ["payment_id", "state", "amount_minor", "updated_at"]
+    assert tuples(store.read(PAYMENTS), *columns) == expected
+    assert tuples(store.added(PAYMENTS), "payment_id") == [("p3",)]
+
+    compact(store, [PAYMENTS])
+    plain = spark.read.parquet(str(max(Path(store.root.path).glob("runs/*/payments"))))
+    assert tuples(store.read(PAYMENTS), *columns) == tuples(plain, *columns) == expected
     assert tuples(store.added(PAYMENTS), "payment_id") == [("p3",)]
 
 
-def test_an_update_rewrites_only_the_files_it_touches_and_deletes_none(spark, tmp_path):
+def test_an_update_writes_only_the_parts_that_rows_leave_and_moves_no_file(spark, tmp_path):
     root = tmp_path / "a store 100%"
-    store = Store(spark, root)
-    write(store, "append", PAYMENTS, payment("p1"), payment("next day", 86400))
-    write(store, "append", PAYMENTS, payment("p2"))
+    history = [payment(f"old{n}", state="RECONCILED") for n in range(50)]
+    store = make_store(spark, root, payments=[*history, payment("p1"), payment("odd", state="a/b")])
+    write(store, "append", PAYMENTS, payment("p2"), payment("p3", state="SETTLED"))
     before = set(root.rglob("*.parquet"))
-    write(store, "update", PAYMENTS, payment("p2", state="FAILED"))
+    write(store, "update", PAYMENTS, payment("p2", state="RECONCILED"))
     after = set(root.rglob("*.parquet"))
-    assert (len(before), len(before & after), len(after)) == (3, 2, 4)
-    assert tuples(store.read(PAYMENTS, ["2025-02-10"]), "state") == [("FAILED",), ("VALIDATED",)]
+    written = [row for file in after - before for row in pq.read_table(file)["payment_id"]]
+    assert before < after and sorted(map(str, written)) == ["p1", "p2"]
+
+    write(store, "update", PAYMENTS, payment("p1", state=""), payment("odd", state="FAILED"))
+    states = dict(tuples(store.read(PAYMENTS).groupBy("state").count()))
+    assert states == {"RECONCILED": 51, "SETTLED": 1, "": 1, "FAILED": 1}
 
 
 def test_an_update_of_figures_adds_unknown_keys(store_of):
     store = store_of()
     for name, count in [("a", 1), ("a", 2), ("b", 1), ("c", 9)]:
-        write(store, "update", ACCOUNT_VELOCITY, {"account_id": name, "velocity_count": count})
-    counts = keyed(store.read(ACCOUNT_VELOCITY), "account_id", "velocity_count")
+        row = {"account": name, "currency": "INR", "entry_count": count}
+        write(store, "update", ACCOUNT_BALANCES, row)
+    counts = keyed(store.read(ACCOUNT_BALANCES), "account", "entry_count")
     assert counts == {"a": 2, "b": 1, "c": 9}
 
 
-def test_a_key_is_found_even_if_its_time_points_to_another_day(spark, store_of):
-    store = store_of()
-    write(store, "append", PAYMENTS, payment("p1"), payment("p2", 86400))
-    near = store.matching(PAYMENTS, frame(spark, PAYMENTS, [payment("p1")]))
-    far = store.matching(PAYMENTS, frame(spark, PAYMENTS, [payment("p2")]))
-    assert (len(near.inputFiles()), tuples(near, "payment_id")) == (1, [("p1",)])
-    assert tuples(far, "payment_id") == [("p2",)]
+def test_a_polling_reader_sees_whole_commits_and_disturbs_none(spark, store_of):
+    names = [f"p{n}" for n in range(4)]
+    store = store_of(payments=list(map(payment, names)))
+    reader, opened_before = Store(spark, store.root.path), store.read(PAYMENTS)
+    with ThreadPoolExecutor(1) as pool:
+        changes = [payment(name, state="CAPTURED") for name in names]
+        writes = [pool.submit(write, store, "update", PAYMENTS, each) for each in changes]
+        while not writes[-1].done():
+            assert list(keyed(reader.read(PAYMENTS), "payment_id", "state")) == names
+    assert not any(each.exception() for each in writes)
+    assert tuples(reader.read(PAYMENTS), "state") == [("CAPTURED",)] * 4
+    assert tuples(opened_before, "state") == [("VALIDATED",)] * 4
 
 
 def test_a_commit_with_one_failing_write_leaves_nothing(spark, store_of):
@@ -98,15 +117,15 @@ def test_a_commit_with_one_failing_write_leaves_nothing(spark, store_of):
     assert list(Path(store.root.path).iterdir()) == []
 
 
-@pytest.mark.parametrize("moves_done", range(6))
-def test_a_stop_between_any_two_moves_leaves_all_or_nothing(spark, store_of, moves_done):
-    store, move, moves = store_of(), Folder.move_to, count()
+@pytest.mark.parametrize("is_renamed", [False, True])
+def test_a_stop_on_either_side_of_the_rename_leaves_all_or_nothing(spark, store_of, is_renamed):
+    store, move = store_of(), Folder.move_to
     write(store, "append", PAYMENTS, payment("p1"))
 
     def stopping(source, target):
-        if next(moves) >= moves_done:
-            raise OSError("stopped on purpose")
-        move(source, target)
+        if is_renamed:
+            move(source, target)
+        raise OSError("stopped on purpose")
 
     with patch.object(Folder, "move_to", stopping), pytest.raises(OSError, match="on purpose"):
         with store.commit("test") as commit:
@@ -115,10 +134,10 @@ def test_a_stop_between_any_two_moves_leaves_all_or_nothing(spark, store_of, mov
             commit.append(ACCOUNTS, frame(spark, ACCOUNTS, [account()]))
     reopened = Store(spark, store.root.path)
     found = [tuples(reopened.read(PAYMENTS), "state"), reopened.read(OUTBOX).count()]
-    assert found == ([[("FAILED",)], 1] if moves_done else [[("VALIDATED",)], 0])
+    assert found == ([[("FAILED",)], 1] if is_renamed else [[("VALIDATED",)], 0])
 
 
-@pytest.mark.parametrize("highest", [41, LARGEST])
+@pytest.mark.parametrize("highest", [41, LARGEST - 2])
 def test_new_serial_ids_never_overtake_old_ones(store_of, highest):
     store = store_of(outbox=[outbox_row(3), outbox_row(highest)])
     write(store, "append", OUTBOX, outbox_row(1))
@@ -126,6 +145,14 @@ def test_new_serial_ids_never_overtake_old_ones(store_of, highest):
     write(store, "append", OUTBOX, outbox_row(2))
     in_order = keyed(store.read(OUTBOX), "outbox_id", "aggregate_id")
     assert list(in_order.values()) == ["p3", f"p{highest}", "p1", "p2"]
+    assert list(in_order)[:2] == [3, highest]
+
+
+def test_running_out_of_ids_fails_the_commit_and_changes_nothing(store_of):
+    store = store_of(outbox=[outbox_row(LARGEST - 1)])
+    with pytest.raises(OverflowError, match="outbox_id has run out"):
+        write(store, "append", OUTBOX, outbox_row(1), outbox_row(2))
+    assert tuples(store.read(OUTBOX), "outbox_id") == [(LARGEST - 1,)]
 
 
 def test_a_base_is_only_read(spark, store_of, tmp_path):

@@ -10,25 +10,23 @@ from unittest.mock import patch
 import pytest
 
 from tallyrail import Store, Topics
-from tallyrail.jobs.consumers import notification_consumer
 from tallyrail.jobs.relay import drain_outbox
 from tallyrail.model import Topic
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.queries.common import MONTH_END, Rehearsal
 from tallyrail.queries.settlement import carried_batches
 from tallyrail.sources import tables
-from tallyrail.sources.feeds import stream_feed
 from tallyrail.sources.scratch import Scratch
 from tallyrail.sources.tables import ALL_TABLES, PAYMENTS, SETTLEMENT_BATCHES, SUBMISSIONS
 from tallyrail.streaming.end_to_end import stream_intake_to_payout
-from tallyrail.streaming.events import stream_consumer, stream_relay
-from tallyrail.streaming.intake import stream_claims
+from tallyrail.streaming.events import stream_relay
 from tallyrail.streaming.payouts import flag_overdue_payouts, stream_payout_matching
 from tallyrail.streaming.runner import Runner
 from tallyrail.streaming.settlement import stream_settlement
 from tests.odd_tables import OddTables
 from tests.support import (
     START,
+    Feed,
     account,
     as_json,
     assert_same_rows,
@@ -41,6 +39,7 @@ from tests.support import (
     payment,
     record,
     run_sql,
+    runner_of,
     stopped_before_commit,
     submission,
     tuples,
@@ -60,6 +59,7 @@ FEEDS = {
     "notification_consumer": RECORDS,
     "stream_event_volume": RECORDS,
     "stream_settled_totals": RECORDS,
+    "stream_partition_topics": RECORDS,
     "stream_transitions": {"transition_requests": ["request_id"]},
     "stream_account_balances": {"ledger_entries": ["payment_id"]},
     "stream_settlement": {"payments": ["updated_at"]},
@@ -119,36 +119,6 @@ def test_cuts_stops_and_repeated_batches_do_not_matter(resumed, name):
     assert_same_rows(actual, expected)
 
 
-class Feed:
-    """A folder that a test adds files to, and a stream over it."""
-
-    def __init__(self, spark, folder, table):
-        self.folder, self.table = folder / table.name, table
-        self.folder.mkdir()
-        self.stream = stream_feed(spark, table, str(self.folder))
-
-    def add(self, *rows):
-        hidden = self.folder / "_incoming"
-        write_rows(hidden, self.table, list(rows))
-        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-
-
-def runner_of(store: Store, **options) -> Runner:
-    return Runner(store, f"{store.root.path}-progress", **options)
-
-
-def test_expired_claims_are_forgotten_and_live_ones_kept(spark, store_of, tmp_path):
-    store, feed = store_of(), Feed(spark, tmp_path, SUBMISSIONS)
-    for rows in (
-        [submission(1, 0), submission(2, 1)],
-        [submission(3, 300, idempotency_key="key-2")],
-    ):
-        feed.add(*rows)
-        stream_claims(runner_of(store), feed.stream).awaitTermination()
-    assert keyed(store.read(tables.CLAIM_ANSWERS), "seq", "winner_seq") == {1: 1, 2: 2, 3: 2}
-    assert tuples(store.read(tables.LIVE_CLAIMS), "idempotency_key") == [("key-2",)]
-
-
 def test_the_relay_stream_survives_a_stop_and_skips_what_a_batch_run_sent(store_of, topics):
     store = store_of(outbox=[outbox_row(1), outbox_row(2)])
     drain_outbox(store, topics, START, at_most=1)
@@ -231,25 +201,6 @@ def test_a_backlog_is_paid_out_once_wherever_the_run_is_stopped(spark, store_of,
     assert [store.read(table).count() for table in once_each] == [10, 5, 5]
 
 
-def test_a_running_consumer_recalls_earlier_work_from_state(spark, store_of, topics, tmp_path):
-    store = store_of(notifications=[{"payment_id": "old", "record_id": 0}])
-    feed, consumer = Feed(spark, tmp_path, tables.TOPIC_RECORDS), notification_consumer()
-    runner = runner_of(store, every=timedelta(milliseconds=200))
-    stream = stream_consumer(runner, feed.stream, consumer, topics)
-    try:
-        feed.add(record(1, event("p1")))
-        stream.processAllAvailable()
-        with patch.object(Store, "read", side_effect=AssertionError):
-            names = ["p1", "p1", "old", "p2"]
-            feed.add(*[record(n, event(name)) for n, name in enumerate(names, 1)])
-            stream.processAllAvailable()
-    finally:
-        stream.stop()
-    notified = keyed(store.read(tables.NOTIFICATIONS), "payment_id", "record_id")
-    assert notified == {"old": 0, "p1": 1, "p2": 4}
-    assert tuples(store.read(consumer.receipts), "record_id") == [(1,), (2,), (3,), (4,)]
-
-
 def test_a_payout_waits_becomes_overdue_and_is_confirmed_by_a_late_line(spark, store_of, tmp_path):
     store = store_of()
     records = Feed(spark, tmp_path, tables.TOPIC_RECORDS)
