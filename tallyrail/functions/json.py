@@ -7,7 +7,7 @@ and put back. No other row passes a Python worker.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 import pyarrow as pa
@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(json_members)
 
 STRING_MAP = "map<string,string>"
 
+_Fields = tuple[tuple[str, str], ...]
+
 _JSON_SPACE = " \t\n\r"
 
 # What ``schema_of_variant`` says of an object whose members are all strings or null.
@@ -60,26 +62,12 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     has_braces = holds(trimmed.startswith("{") & trimmed.endswith("}"))
     sealed = computed_once(rows, _sealed=_parse_sealed(text))
     is_refused = F.col("_sealed").isNull() & has_braces
-    accepted = _with_variant_fields(sealed.where(~is_refused), text, fields)
-    refused = _with_second_look(sealed.where(is_refused).drop("_sealed"), text, dict(fields))
+    declared = tuple(fields.items())
+    accepted = _with_variant_fields(sealed.where(~is_refused), text, declared)
+    refused = _with_second_look(sealed.where(is_refused).drop("_sealed"), text, declared)
     return accepted.unionByName(refused)
 
 
-def _with_variant_fields(sealed: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
-    shape = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(text)
-    members = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))
-    opened = computed_once(sealed, _object=members)
-    values = {name: F.col("_object")[name] for name in fields}
-    typed = computed_once(opened, **{name: _typed(values[name], fields[name]) for name in fields})
-    acceptable = [
-        values[name].isNull() | F.col(name).isNotNull() | F.is_variant_null(values[name])
-        for name in fields
-    ]
-    well_formed = reduce(and_, acceptable, F.col("_object").isNotNull())
-    return computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
-
-
 def raw_member(text: Column, name: str) -> Column:
     """A member of the JSON object in ``text`` exactly as it is written, or null."""
 
@@ -90,22 +78,50 @@ def raw_member(text: Column, name: str) -> Column:
     return raw(F.make_valid_utf8(text))
 
 
-def _with_second_look(refused: DataFrame, text: Column, fields: dict[str, str]) -> DataFrame:
-    as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
+def _with_variant_fields(sealed: DataFrame, text: Column, fields: _Fields) -> DataFrame:
+    shape = "struct<" + ",".join(f"`{name}`:variant" for name, _ in fields) + ">"
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(text)
+    members = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))
+    values, well_formed = _of_variants(fields)
+    typed = computed_once(computed_once(sealed, _object=members), **values)
+    return computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
+
+
+def _with_second_look(refused: DataFrame, text: Column, fields: _Fields) -> DataFrame:
+    as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields}
 
     @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in as_sent.items()))
     def second_look(texts: pa.Array) -> pa.Array:
-        return occurrences(texts, fields)
+        return occurrences(texts, dict(fields))
+
+    looked = computed_once(refused, _found=second_look(text))
+    return computed_once(looked, **_of_occurrences(fields)).drop("_found")
+
 
+# Building these expressions takes thousands of calls into the JVM, and each micro-batch needs them.
+@cache
+def _of_variants(fields: _Fields) -> tuple[dict[str, Column], Column]:
+    """Each field of ``_object`` in its type, and then whether all of them were acceptable."""
+    values = {name: F.col("_object")[name] for name, _ in fields}
+    acceptable = [
+        value.isNull() | F.col(name).isNotNull() | F.is_variant_null(value)
+        for name, value in values.items()
+    ]
+    typed = {name: _typed(values[name], kind) for name, kind in fields}
+    return typed, reduce(and_, acceptable, F.col("_object").isNotNull())
+
+
+@cache
+def _of_occurrences(fields: _Fields) -> dict[str, Column]:
+    """The last value of each field among those ``_found``, and ``well_formed``."""
     found = F.col("_found")
     seen = {
         name: F.transform(found[name], parse_rfc3339) if kind == "timestamp" else found[name]
-        for name, kind in fields.items()
+        for name, kind in fields
     }
     all_typed = reduce(and_, [F.forall(values, F.isnotnull) for values in seen.values()])
-    second = {name: F.try_element_at(seen[name], F.lit(-1)) for name in fields}
-    looked = computed_once(refused, _found=second_look(text))
-    return computed_once(looked, **second, well_formed=holds(all_typed)).drop("_found")
+    last = {name: F.try_element_at(values, F.lit(-1)) for name, values in seen.items()}
+    return last | {"well_formed": holds(all_typed)}
 
 
 def _parse_sealed(text: Column) -> Column:

@@ -21,7 +21,7 @@ def compact(store: Store, tables: Iterable[Table]) -> None:
 
 
 def list_booked_keys(store: Store) -> None:
-    """Begin the list that leads from idempotency keys to payments. Every booking then adds to it."""
+    """Begin the list that leads from idempotency keys to payments. Every booking adds to it."""
     if not store.has(BOOKED_KEYS):
         with store.commit("list-keys") as commit:
             keys = BOOKED_KEYS.conform(store.read(PAYMENTS))

@@ -46,9 +46,8 @@ def redrive_dead_letters(
 
 def redrive_report(store: Store) -> DataFrame:
     """What became of every letter that was redriven or set aside, and its payment's state now."""
-    set_aside = store.read(UNROUTABLE_LETTERS).select(
-        "record_id", "consumer_group", F.lit(UNROUTABLE).alias("outcome"), F.lit(0).alias("legs_added")
-    )
+    unroutable = store.read(UNROUTABLE_LETTERS).select("record_id", "consumer_group")
+    set_aside = unroutable.withColumns({"outcome": F.lit(UNROUTABLE), "legs_added": F.lit(0)})
     redriven = store.read(REDRIVEN_LETTERS)
     states = store.matching(PAYMENTS, redriven).selectExpr("payment_id", "state AS state_after")
     return lookup(redriven.unionByName(set_aside, allowMissingColumns=True), states, ["payment_id"])

@@ -73,7 +73,8 @@ def as_of_request(answers: DataFrame, earlier: DataFrame, new: DataFrame) -> Dat
     both = earlier.selectExpr("*", "false AS is_new").unionByName(
         new.selectExpr("*", "true AS is_new")
     )
-    histories = both.groupBy("payment_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    in_order = F.sort_array(F.collect_list(change))
+    histories = both.groupBy("payment_id").agg(in_order.alias("changes"))
     seen = F.filter("changes", lambda each: each["request_id"] <= F.col("request_id"))
     last, upcoming = F.try_element_at(seen, F.lit(-1)), F.get("changes", F.size(seen))
     then = F.coalesce(upcoming["was"], F.when(last["is_new"], last["became"]))

@@ -281,7 +281,7 @@ class Commit:
         self._start(table, self._rewrite, table.conform(rows, table.key + table.mutable), parts)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table, or in a divided one the whole of the parts they are in."""
+        """Make these rows the whole table, or in a divided one the whole of their parts."""
         self._start(table, self._write, rows, _WHOLE)
 
     def staged(self, table: Table) -> DataFrame:

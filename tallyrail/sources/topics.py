@@ -39,7 +39,7 @@ class Topics:
         self.root = Folder(spark, str(root))
         self._partitions = partitions
         self._numbering, self._moving = threading.Lock(), threading.Lock()
-        self._last_own_id: int | None = None
+        self._last_own_id, self._last_numbered = _FIRST_OWN_ID, None
         self._next_millis = 0
 
     def read(self, topic: str | None = None) -> DataFrame:
@@ -83,26 +83,27 @@ class Topics:
             return
         with Scratch(self.spark) as scratch, self._numbering:
             unsent = scratch.hold(self._unsent(records, "message_key") if skip_sent else records)
-            if self._last_own_id is None:
-                self._last_own_id = _greatest_id(self.read(), _FIRST_OWN_ID)
+            earlier, self._last_numbered = self._last_numbered or self.read(), None
+            self._last_own_id = _greatest_id(earlier, self._last_own_id)
             in_order = clustered(unsent, "origin_id", "message_key")
-            records = scratch.hold(numbered(in_order, "record_id", self._last_own_id))
-            self._last_own_id = _greatest_id(records, self._last_own_id)
-            self.add(records, skip_sent=False)
+            records = numbered(in_order, "record_id", self._last_own_id)
+            self._last_numbered = self.add(records, skip_sent=False)
 
-    def add(self, records: DataFrame, skip_sent: bool = True) -> None:
-        """Write whole records unchanged. All those of one topic appear at once."""
+    def add(self, records: DataFrame, skip_sent: bool = True) -> DataFrame:
+        """Write whole records unchanged, and return them. All those of one topic appear at once."""
         rows = TOPIC_RECORDS.conform(self._unsent(records, "record_id") if skip_sent else records)
         in_order = clustered(rows.withColumn("of", F.col("topic")), "of", "record_key", "record_id")
         with TemporaryFolder(self.root, "_pending") as pending:
-            written = pending.folder / "records"
+            written, runs = pending.folder / "records", []
             in_order.write.partitionBy("of").parquet(written.path)
             with self._moving:
                 for folder in written.glob("of=*"):
                     millis = max(time.time_ns() // 10**6, self._next_millis)
                     self._next_millis = folder.date_files_in_order(millis)
                     topic = self.root / f"topic={folder.name.removeprefix('of=')}"
-                    folder.move_to(topic / f"run={millis}-{uuid.uuid4().hex}")
+                    runs.append(topic / f"run={millis}-{uuid.uuid4().hex}")
+                    folder.move_to(runs[-1])
+        return read_feed(self.spark, TOPIC_RECORDS, *[run.path for run in runs])
 
     def _unsent(self, records: DataFrame, identity: str) -> DataFrame:
         sent = self.read().select("topic", identity).dropna().distinct()

@@ -45,11 +45,14 @@ def stream_consumer(
     def step(commit: Commit, rows: DataFrame) -> None:
         consume(commit, rows, [consumer], topics, runner.now())
 
-    memory = None
-    if consumer.writes_once:
-        memory = Recall.of(runner, consumer.writes_once, named_in_payload("payment_id", "created_at"))
-    received, takes_turns = records.where(F.col("topic") == Topic.RECEIVED), consumer.changes_payments
-    return runner.start(consumer.group, received, step, takes_turns=takes_turns, memory=memory)
+    asks = named_in_payload("payment_id", "created_at")
+    return runner.start(
+        consumer.group,
+        records.where(F.col("topic") == Topic.RECEIVED),
+        step,
+        takes_turns=consumer.changes_payments,
+        memory=Recall.of(runner, consumer.writes_once, asks) if consumer.writes_once else None,
+    )
 
 
 def stream_fanout(

@@ -57,7 +57,8 @@ def hold_claim(
 def latest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin each batch out to one row per ``key_digest``, with its greatest time ``at``."""
     for batch in batches:
-        latest = pa.table(batch).group_by("key_digest", use_threads=False).aggregate([("at", "max")])
+        by_key = pa.table(batch).group_by("key_digest", use_threads=False)
+        latest = by_key.aggregate([("at", "max")])
         yield from latest.rename_columns({"at_max": "at"}).select(batch.column_names).to_batches()
 
 

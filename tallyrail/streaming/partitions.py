@@ -47,7 +47,8 @@ def stream_partition_topics(
     def work_off(outer: Commit, rows: DataFrame) -> None:
         unseen = outer.absent(PARTITIONED_RECORDS, rows)
         new = first_per_key(unseen, PARTITIONED_RECORDS.key, "appended_at")
-        for step in _steps(held(new.withColumn("partition_no", partition_no(partitions))), step_rows):
+        placed = held(new.withColumn("partition_no", partition_no(partitions)))
+        for step in _steps(placed, step_rows):
             with runner.store.commit(f"{_NAME}-step") as commit:
                 _append(commit, step)
 

@@ -9,8 +9,8 @@ is therefore put to three places in turn:
    "no" for nearly all new keys, in two bytes per expected key.
 3. *The table.* The few keys that are left, being old or false alarms, are looked up there.
 
-Both kinds of state are plain streaming aggregations, so a hot key is added up in the tasks. The feed
-only touches the groups of its keys, and in update mode Spark emits just those. A reply that is
+Both kinds of state are plain streaming aggregations, so a hot key is added up in the tasks. The
+feed only touches the groups of its keys, and in update mode Spark emits just those. A reply that is
 missing for whatever reason sends its key on to the table, and never changes the answer.
 """
 
@@ -43,8 +43,8 @@ _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True
 class Recall:
     """The ``Memory`` of tables that are only appended to, and whose keys begin with the same text.
 
-    The tables have a ``created_at``. ``asks`` turns the feed into rows of that text and such a time,
-    and may be a cheap guess. A lookup gives the key and the ``values`` of each stored row.
+    The tables have a ``created_at``. ``asks`` turns the feed into rows of that text and such a
+    time, and may be a cheap guess. A lookup gives the key and the ``values`` of each stored row.
     """
 
     tables: Sequence[Table]
@@ -62,7 +62,8 @@ class Recall:
         values: tuple[str, ...] = (),
     ) -> "Recall":
         """A recall of the size that the runner asks for."""
-        return cls(tables, asks, runner.horizon, runner.expected_keys // _KEYS_PER_BITMAP + 1, values)
+        bitmaps = runner.expected_keys // _KEYS_PER_BITMAP + 1
+        return cls(tables, asks, runner.horizon, bitmaps, values)
 
     @property
     def shape(self) -> str:
@@ -98,13 +99,12 @@ class Recall:
         return by_key.where(sum(map(F.size, by_key.columns)) > 0)
 
     def _sketch(self, asked: DataFrame, store: Store) -> DataFrame:
-        marks = [
-            store.stream(table, with_rewrites=True).select(
-                self._bitmap_no(table.key[0]), F.explode(F.array(*_marks(table.key[0]))).alias("mark")
-            )
+        keys = _union(
+            store.stream(table, with_rewrites=True).select(F.col(table.key[0]).alias("key"))
             for table in self.tables
-        ]
-        mentions = _union([*marks, asked.select(self._bitmap_no("key"))])
+        )
+        number, mark = self._bitmap_no("key"), F.explode(F.array(*_marks("key"))).alias("mark")
+        mentions = _union([keys.select(number, mark), asked.select(number)])
         return mentions.groupBy("bitmap_no").agg(F.bitmap_construct_agg("mark").alias("bitmap"))
 
     def _look_up(

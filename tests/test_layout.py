@@ -73,7 +73,9 @@ def test_a_hundred_lookups_read_a_small_share_of_a_large_table(spark, tmp_path):
     assert answers == {n: (n, "RECONCILED" if n else "CAPTURED") for n in range(100)}
 
 
-@pytest.mark.parametrize("count", [0, 1, MOST_SOUGHT_KEYS - 5, MOST_PUSHED_KEYS - 5, MOST_PUSHED_KEYS])
+@pytest.mark.parametrize(
+    "count", [0, 1, MOST_SOUGHT_KEYS - 5, MOST_PUSHED_KEYS - 5, MOST_PUSHED_KEYS]
+)
 def test_any_number_of_keys_finds_the_same_rows(spark, store_of, count):
     odd = ["", "it's", "back\\slash", "${x}", "😀"]
     store, names = store_of(), [*odd, *map(str, range(0, 6000, 2))]
@@ -157,7 +159,8 @@ def test_the_service_gives_the_same_answers_when_its_feed_is_cut(store_of, tmp_p
     service = Service(store_of(**odd), tmp_path)
     for is_early in (True, False):
         for feed in (service.changes, service.questions):
-            feed.add(*[row for row in odd[feed.table.name] if (row["request_id"] < 2**39) == is_early])
+            rows = odd[feed.table.name]
+            feed.add(*[row for row in rows if (row["request_id"] < 2**39) == is_early])
         answers = service.catch_up()
     expected = run_sql(Path(service.store.root.path), STREAM_STATUS_SERVICE_SQL)
     assert_same_rows(answers.toArrow(), expected)

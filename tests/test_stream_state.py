@@ -66,7 +66,8 @@ def test_state_stays_flat_as_history_grows_and_a_very_late_redelivery_counts_onc
         return stream
 
     def days(*numbers):
-        return [delivered(100 * d + n, f"p{d}-{n}", d * DAY_SECONDS) for d in numbers for n in range(100)]
+        places = [(day, n) for day in numbers for n in range(100)]
+        return [delivered(100 * day + n, f"p{day}-{n}", day * DAY_SECONDS) for day, n in places]
 
     consume(*days(0))
     after_two_days = state_rows(consume(*days(1)))
@@ -81,7 +82,7 @@ def test_state_stays_flat_as_history_grows_and_a_very_late_redelivery_counts_onc
     assert (len(notified), notified["p0-7"]) == (2000, 7)
 
 
-def test_a_running_consumer_answers_new_and_recent_keys_from_state(spark, store_of, topics, tmp_path):
+def test_a_running_consumer_knows_new_and_recent_keys_from_state(spark, store_of, topics, tmp_path):
     store = store_of(notifications=[{"payment_id": "old", "record_id": 0}])
     feed, consumer = Feed(spark, tmp_path, TOPIC_RECORDS), notification_consumer()
     runner = runner_of(store, every=timedelta(milliseconds=200))
@@ -175,7 +176,8 @@ def test_timers_drop_expired_claims_and_a_late_row_still_finds_its_claim(spark,
 
     answer(*[submission(n, n) for n in range(1, 21)])
     with patch.object(Store, "added", side_effect=AssertionError):
-        just_expired, still_held = (submission(n + 20, 301, idempotency_key=f"key-{n}") for n in (1, 2))
+        just_expired = submission(21, 301, idempotency_key="key-1")
+        still_held = submission(22, 301, idempotency_key="key-2")
         assert answer(just_expired, still_held, submission(23, 5000)) == 20
     # Only the three keys that this micro-batch touches are left. Their timers fire with the next.
     assert answer(submission(24, 5001), submission(25, 9, idempotency_key="key-3")) == 3

@@ -32,7 +32,6 @@ from tests.support import (
     assert_same_rows,
     at,
     bank_line,
-    event,
     keyed,
     make_store,
     outbox_row,

@@ -240,8 +240,8 @@ def test_after_a_stop_each_window_closes_at_its_own_tick(spark, store_of, topics
     feed = Feed(spark, tmp_path, tables.CAPTURES)
 
     def run(now):
-        schedule = Schedule(tick=10 * MINUTE)
-        await_all(stream_clock_payouts(runner_of(store), topics, feed.stream, schedule, lambda: now))
+        runner, schedule = runner_of(store), Schedule(tick=10 * MINUTE)
+        await_all(stream_clock_payouts(runner, topics, feed.stream, schedule, lambda: now))
 
     feed.add(captured("p1", 10))
     with stopped_before_commit():
@@ -249,7 +249,8 @@ def test_after_a_stop_each_window_closes_at_its_own_tick(spark, store_of, topics
     feed.add(*meanwhile)
     run(at(days=1))
     run(at(days=2))
-    batches = keyed(store.read(tables.SETTLEMENT_BATCHES), "window_start", "txn_count", "created_at")
+    stored = store.read(tables.SETTLEMENT_BATCHES)
+    batches = keyed(stored, "window_start", "txn_count", "created_at")
     assert batches == {START: (2, at(4200)), at(3600): (1, at(7800))}
     assert tuples(store.read(tables.LATE_CAPTURES), "payment_id") == [("on the tick",)]
     assert topics.read().where(F.col("topic") == Topic.PAYOUTS).count() == 2
