@@ -27,7 +27,7 @@ from tallyrail.llm.suffix_sort import shared_windows
 from tallyrail.llm.tasks import Batches, map_batches, whole_text
 from tallyrail.sources.scratch import Scratch
 
-# This bounds the list that tasks are sent. Any other anchor has less than this part of all segments.
+# This bounds the list that tasks are sent. Any other anchor has a smaller part of all segments.
 MOST_CROWDED_ANCHORS = 100_000
 
 _SAMPLED_SEGMENTS_OF_A_CROWD = 20
@@ -103,7 +103,8 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         for wave in range(repeats.waves):
             segments = _segments(texts, repeats.length, crowded, wave, repeats.waves)
             by_route = segments.repartition("route").sortWithinPartitions("route", "doc_id")
-            marks.append(staged(map_batches(by_route, partial(_mark, repeats.length), _MARK_SCHEMA)))
+            marked = map_batches(by_route, partial(_mark, repeats.length), _MARK_SCHEMA)
+            marks.append(staged(marked))
         return staged(_merged(reduce(DataFrame.union, marks)), lasting=True)
 
 

@@ -11,7 +11,6 @@ A segment's ``route`` is its anchor, with two exceptions that keep every route s
 * If many different segments share an anchor, each of their windows is routed by all its bytes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -139,8 +138,8 @@ class _Piece:
         sizes = runs.windows + self.length - 1
         widest = int(sizes.max(initial=1))
         padded = np.concatenate([self.data, np.zeros(widest, np.uint8)])
-        content = sliding_window_view(padded, widest)[runs.first][np.arange(widest) < sizes[:, None]]
-        return strings(content, bounds_of(sizes), pa.binary())
+        rows = sliding_window_view(padded, widest)[runs.first]
+        return strings(rows[np.arange(widest) < sizes[:, None]], bounds_of(sizes), pa.binary())
 
     def _hashes(self, places: np.ndarray | slice, width: int) -> np.ndarray:
         digits = Digits(self.data)

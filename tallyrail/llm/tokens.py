@@ -200,7 +200,8 @@ class Encoder:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, other = words.filter(is_plain), words.filter(~is_plain)
         ids = pa.concat_arrays([self._tokenize_plain(plain), self._tokenize(other)])
-        return ids.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return ids.take(places)
 
 
 def _piece_ends(definition: dict, vocabulary: dict[str, int]) -> np.ndarray | None:

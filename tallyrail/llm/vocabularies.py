@@ -88,7 +88,7 @@ class Vocabulary(ABC):
 
 
 class ByteLevelVocabulary(Vocabulary):
-    """A byte-level BPE file of the ``tokenizers`` library. It is read once, where the job starts."""
+    """A byte-level BPE file of the ``tokenizers`` library. It is read where the job starts."""
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -41,7 +41,8 @@ def plain_sample(rows, targets):
         uniform = (int(sha256(f"42:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
         noise = math.floor(-1000 * math.log(-math.log(uniform)))
         score = None if doc_id is None else weight + noise
-        found.append([doc_id, len(plain_buckets(text)), weight, score, None, len(plain_words(text))])
+        n_features, n_words = len(plain_buckets(text)), len(plain_words(text))
+        found.append([doc_id, n_features, weight, score, None, n_words])
     eligible = [row for row in found if row[0] is not None and row[5] >= 20]
     eligible.sort(key=lambda row: (-row[3], row[0]))
     for rank, row in enumerate(eligible[: 5 * len(eligible) // 100], 1):
