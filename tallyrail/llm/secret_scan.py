@@ -25,6 +25,9 @@ from tallyrail.llm.tasks import of_text
 LETTERS = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 DIGIT_RUNS = bytes.maketrans(b"123456789abcdef", b"0" * 15)
 
+# Every place in a long run of digits is a hit, so a text is searched in stretches of this length.
+_STRETCH = 64 << 10
+
 # The digits of the encodings that carry a checksum, and the generator of Bech32's (BIP 173).
 BASE58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -146,7 +149,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A null or
     empty text has no spans, and a text of any length is scanned whole. Every row stays, repeated
-    or without an id. A column that is already called ``secrets`` is replaced.
+    or without an id, and no rows give no rows. A column called ``secrets`` is replaced.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint, verified: boolean>>"
     return docs.withColumn("secrets", of_text(docs.sparkSession, partial(_spans, rules), spans))
@@ -162,6 +165,7 @@ class Scanner:
 
     def __init__(self, rules: Sequence[Rule]):
         self._rules = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
+        self._longest = max((len(word) for rule in rules for word in rule.keywords), default=0)
         self._automata = defaultdict(ahocorasick.Automaton)
         for number, rule in enumerate(rules):
             automaton = self._automata[rule.blur]
@@ -175,22 +179,28 @@ class Scanner:
         """The secrets of one text, in the order that ``find_secrets`` gives."""
         # One byte per code point, so that places in the blurred text are places in the text.
         narrow = text.encode("ascii", "replace")
-        hits = defaultdict(list)
-        for blur, automaton in self._automata.items():
-            for last, users in automaton.iter(narrow.translate(blur).decode("ascii")):
-                for number, length in users:
-                    hits[number].append(last + 1 - length)
-        spans = [span for rule in sorted(hits) for span in self._confirm(text, rule, hits[rule])]
-        return sorted(spans, key=lambda span: span.start)
-
-    def _confirm(self, text: str, number: int, starts: list[int]) -> Iterator[Span]:
-        (rule, pattern), used_up = self._rules[number], 0
-        for start in sorted(starts):
-            if start < used_up or not (match := pattern.match(text, start)):
+        found, used_up = [], [0] * len(self._rules)
+        for start, number in self._hits(narrow):
+            rule, pattern = self._rules[number]
+            if start < used_up[number] or not (match := pattern.match(text, start)):
                 continue
-            used_up, secret = match.end(), match[rule.group]
+            used_up[number], secret = match.end(), match[rule.group]
             if len(secret) >= rule.least_length and (not rule.checksum or rule.checksum(secret)):
-                yield Span(rule.kind, *match.span(rule.group), rule.checksum is not None)
+                span = Span(rule.kind, *match.span(rule.group), rule.checksum is not None)
+                found.append((span.start, number, span))
+        return [span for *_, span in sorted(found)]
+
+    def _hits(self, narrow: bytes) -> Iterator[tuple[int, int]]:
+        """Where keywords start, in order, with their rules. One stretch's are held at a time."""
+        for first in range(0, len(narrow), _STRETCH):
+            stretch = narrow[first : first + _STRETCH + self._longest]
+            yield from sorted(
+                (first + last + 1 - length, number)
+                for blur, automaton in self._automata.items()
+                for last, users in automaton.iter(stretch.translate(blur).decode("ascii"))
+                for number, length in users
+                if last + 1 - length < _STRETCH
+            )
 
 
 def _spans(rules: Sequence[Rule], texts: pa.Array) -> pa.Array:

@@ -103,3 +103,10 @@ def test_redaction_covers_overlapping_spans(spark):
 
 def test_no_documents(spark):
     assert dicts(secret_scan.find_secrets(documents(spark, []))) == []
+
+
+def test_a_long_run_of_digits_is_one_span_and_a_keyword_may_straddle_two_stretches():
+    # A made-up password, whose keyword begins just before the scanner's first stretch ends.
+    text = " " * (2**16 - 3) + "password=ZZZZZZZZZZZZ " + "0f" * 100_000
+    spans = [span[:3] for span in Scanner(RULES).scan(text)]
+    assert spans == [("assign", 2**16 + 6, 2**16 + 18), ("hex", 2**16 + 19, len(text))]
