@@ -49,7 +49,8 @@ class QualityRules:
     The forest sees at most ``trees * tree_rows`` documents. Trees are small because junk comes in
     families, whose members would hide each other in a large one. Calibration finds the threshold
     with the least cost, where losing a good document costs ``loss_cost`` and keeping a bad one 1.
-    ``default_threshold`` applies unless both kinds are labelled ``least_labels`` times.
+    Where the labels bound it on one side only, or on none, it stays as near to ``prior_threshold``
+    as they allow.
     """
 
     least_words: int = 50
@@ -57,8 +58,7 @@ class QualityRules:
     trees: int = 400
     tree_rows: int = 32
     loss_cost: float = 2.0
-    least_labels: int = 3
-    default_threshold: float = 0.65
+    prior_threshold: float = 0.65
     seed: int = 0
 
 
@@ -68,13 +68,13 @@ def judge_quality(
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``anomaly_score`` and ``kept``.
 
     ``base_failed`` says that a hard rule is broken: too few words, or too many of them in repeated
-    three-word windows. Any other row is kept if its score is under the threshold. ``labels`` has
-    ``doc_id`` and ``quality``, 1 for good and 0 for bad.
+    three-word windows. Any other row is kept if its score is under the ``threshold``, which is a
+    column too. ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad.
 
     A null, empty or blank text has no words and fails. Texts of any length are used whole, and the
     forest sees only ratios. Equal texts get equal verdicts. Repeated rows and rows without an id
     are judged like any other. Null labels are ignored, and of labels that disagree the bad one
-    counts. Other columns are ignored.
+    counts. No rows give no rows. Other columns are ignored.
     """
     return _verdicts(docs, labels, rules).drop("text_hash")
 
@@ -123,12 +123,11 @@ def calibrate(scored: DataFrame, labels: DataFrame, rules: QualityRules) -> floa
     counts = np.zeros((2, _SCORE_STEPS + 1))
     for is_good, number, rows in labelled.groupBy("good", "step").count().collect():
         counts[int(is_good), number] = rows
-    if counts.sum(axis=1).min() < rules.least_labels:
-        return rules.default_threshold
     bad_kept, good_kept = counts.cumsum(axis=1)
     cost = bad_kept + rules.loss_cost * (good_kept[-1] - good_kept)
-    best = np.flatnonzero(cost == cost.min())
-    return (int(best[len(best) // 2]) + 1) / _SCORE_STEPS
+    best = (np.flatnonzero(cost == cost.min()) + 1) / _SCORE_STEPS
+    is_bounded = min(cost[0], cost[-1]) > cost.min()
+    return float(best[len(best) // 2 if is_bounded else abs(best - rules.prior_threshold).argmin()])
 
 
 def _verdicts(docs: DataFrame, labels: DataFrame | None, rules: QualityRules) -> DataFrame:
@@ -149,10 +148,11 @@ def _verdicts(docs: DataFrame, labels: DataFrame | None, rules: QualityRules) ->
 
         score = anomaly_score(F.array(*_features()))
         scored = staged(measured.withColumn("anomaly_score", score), lasting=True)
-    threshold = rules.default_threshold
+    threshold = rules.prior_threshold
     if labels is not None:
         threshold = calibrate(scored.where("NOT base_failed"), labels, rules)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < threshold))
+    kept = ~F.col("base_failed") & (F.col("anomaly_score") < threshold)
+    return scored.withColumns({"kept": kept, "threshold": F.lit(threshold)})
 
 
 def _fit(measured: DataFrame, rules: QualityRules) -> IsolationForest:

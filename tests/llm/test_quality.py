@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyrail.llm.isolation_forest import IsolationForest
+from tallyrail.llm.isolation_forest import IsolationForest, usual_path_length
 from tallyrail.llm.quality import (
     STATISTICS,
     QualityRules,
@@ -66,6 +66,27 @@ def test_the_threshold_lies_midway_between_the_classes(spark):
     assert calibrate(scored, labels.where("quality = 1"), QualityRules()) == 0.65
 
 
+def test_a_single_label_moves_the_threshold_as_far_as_it_must(spark):
+    scored = spark.sql("FROM VALUES (1, 0.4005), (2, 0.9005) AS t(doc_id, anomaly_score) SELECT *")
+    for doc_id, quality, threshold in ((1, 0, 0.4), (2, 1, 0.901)):
+        label = spark.sql(f"SELECT {doc_id} AS doc_id, {quality} AS quality")
+        assert calibrate(scored, label, QualityRules()) == threshold
+
+
+def test_path_lengths_are_those_of_walking_each_row_down_the_tree():
+    rows = np.random.default_rng(1).integers(0, 4, (32, 3)).astype(float)
+    forest, lengths = IsolationForest.fit(rows, 20, 32, 0), []
+    for features, cuts in zip(forest.features, forest.cuts):
+        ends = []
+        for row in rows:
+            node = 1
+            while node < 32 and cuts[node] != np.inf:
+                node = 2 * node + int(row[features[node]] > cuts[node])
+            ends.append(node)
+        lengths.append([end.bit_length() - 1 + usual_path_length(ends.count(end)) for end in ends])
+    assert np.allclose(-np.log2(forest.scores(rows)), np.mean(lengths, 0) / usual_path_length(32))
+
+
 def test_accuracy_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels, is_held_out = read_table(spark, folder, "labels"), F.xxhash64("doc_id") % 2 == 0
