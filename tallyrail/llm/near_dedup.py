@@ -11,7 +11,9 @@
 4. In a pool of several blocks, whoever is still outside its largest component is compared with
    every other block. So no link is lost, and a huge group of near copies is never paired up.
 
-The work of step 4 is the number of such outsiders times the size of their pool.
+Pages of one template collide with each other and are not linked. Before step 4, an outsider is
+therefore cleared if too many of its shingles occur in no other component of its pool, which takes
+linear work. The work of step 4 is the number of outsiders left times the size of their pool.
 """
 
 from collections.abc import Iterator
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyrail.llm.arrays import lists, records
+from tallyrail.llm.arrays import lists, records, run_bounds
 from tallyrail.llm.minhash import Member, Similarity, spanning_links
 from tallyrail.llm.staging import build_side, staged, without_documents
 from tallyrail.llm.tasks import map_batches, of_text, portions, whole_text
@@ -40,6 +42,9 @@ _SHINGLES_PER_DOCUMENT = 1000
 # The most typical members of a pool sit in all its blocks, which ties the blocks together.
 _ANCHORS = 4
 
+# The members of a list of up to this many are closer to each other than to the rest of their pool.
+_SHORT_LIST = 16
+
 _LIST = ["coordinate", "value"]
 _TILE = ["pool", "low", "high"]
 
@@ -54,7 +59,8 @@ def near_duplicate_classes(
 
     A null, empty or blank text has no shingles and is linked with nothing. Texts of any length are
     used whole. Rows that share an id are one document, whose text is the one with the least hash.
-    Rows without an id are not documents and get no row. Other columns are ignored.
+    Rows without an id are not documents and get no row, and no rows give none. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
@@ -121,14 +127,20 @@ def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pools(prefixes: DataFrame) -> DataFrame:
-    """One row per pool and member. A list lies whole in the pool of the least id two steps away."""
+    """One row per pool and member. A list lies whole in the pool of the least id two steps away.
+
+    A member's ``mate`` is the least id in its short lists, and chooses its block.
+    """
     heads = prefixes.groupBy(*_LIST).agg(F.min("doc_id").alias("head"), F.count("*").alias("size"))
-    shared = lookup(prefixes, heads.where("size > 1").drop("size"), _LIST, "inner")
-    shared = staged(shared.withColumn("head", F.min("head").over(Window.partitionBy("doc_id"))))
+    shared = lookup(prefixes, heads.where("size > 1"), _LIST, "inner")
+    document = Window.partitionBy("doc_id")
+    near_head = F.when(F.col("size") <= _SHORT_LIST, F.col("head")).otherwise(F.col("doc_id"))
+    least = {"head": F.min("head").over(document), "mate": F.min(near_head).over(document)}
+    shared = staged(shared.withColumns(least).drop("size"))
     pools = shared.groupBy(*_LIST).agg(F.min("head").alias("pool"))
     return (
         lookup(shared, pools, _LIST, "inner")
-        .groupBy("pool", "doc_id", "collisions")
+        .groupBy("pool", "doc_id", "mate", "collisions")
         .agg(F.collect_list(F.col("coordinate").cast("smallint")).alias("prefix"))
     )
 
@@ -145,7 +157,10 @@ def _connect(
     large = members.where("blocks > 1")
     if large.isEmpty():
         return labels
-    tiles = _outsider_tiles(staged(_labelled(large, labels)), block_size)
+    divided = _in_divided_pools(_labelled(large, labels))
+    if divided.isEmpty():
+        return labels
+    tiles = _outsider_tiles(_linkable(texts, divided, similarity), block_size)
     if tiles.isEmpty():
         return labels
     more = _confirm(texts, tiles, similarity)
@@ -164,6 +179,57 @@ def _blocks_with_anchors(members: DataFrame) -> DataFrame:
     return staged(seated.withColumns({"seats": seats, "component": F.col("doc_id")}))
 
 
+def _in_divided_pools(members: DataFrame) -> DataFrame:
+    """The members of the pools that hold more than one component."""
+    spans = members.groupBy("pool").agg((F.min("component") < F.max("component")).alias("divided"))
+    return staged(lookup(members, spans.where("divided").select("pool"), ["pool"], "left_semi"))
+
+
+def _linkable(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with other components to be linked with one.
+
+    A link needs the threshold's share of each of its two sets in common. Tasks merge their own
+    shingles first, so those of a template travel once per portion of text.
+    """
+    owners = staged(members.select("doc_id", "text_hash", "component").distinct())
+    owned = texts.join(build_side(owners), ["doc_id", "text_hash"])
+    held = map_batches(
+        owned.select("doc_id", "component", whole_text().alias("text")),
+        partial(_holders, similarity),
+        "shingle bigint, least bigint, greatest bigint, doc_id bigint",
+    )
+    holdings = staged(held)
+    spans = holdings.groupBy("shingle").agg((F.min("least") == F.max("greatest")).alias("is_own"))
+    own = lookup(holdings.dropna(), spans.where("is_own"), ["shingle"], "left_semi")
+    own_counts = staged(own.groupBy("doc_id").count())
+    counted = members.join(own_counts, "doc_id", "left").fillna(0, "count")
+    size = F.col("n_shingles")
+    return staged(counted.where(similarity.is_met(size - F.col("count"), size)).drop("count"))
+
+
+def _holders(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle with its least and greatest component, and its holders if those are equal."""
+    for batch in batches:
+        for part in portions(batch["text"]):
+            sets = similarity.shingle_sets(batch["text"][part])
+            shingles, sizes = np.concatenate(sets).view(np.int64), list(map(len, sets))
+            order = np.argsort(shingles)
+            ids, labels = (
+                np.repeat(batch[name][part].to_numpy(), sizes)[order]
+                for name in ("doc_id", "component")
+            )
+            bounds = run_bounds(shingles[order])
+            least, greatest = (
+                np.repeat(extreme.reduceat(labels, bounds[:-1]), np.diff(bounds))
+                for extreme in (np.minimum, np.maximum)
+            )
+            is_needed = least == greatest
+            holders = pa.array(ids, mask=~is_needed)
+            is_needed[bounds[:-1]] = True
+            columns = {"shingle": shingles[order], "least": least, "greatest": greatest}
+            yield pa.record_batch(columns | {"doc_id": holders}).filter(is_needed)
+
+
 def _outsider_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Pair each block of a pool's outsiders with every block of that pool, itself included."""
     counts = members.groupBy("pool", "component").count()
@@ -224,7 +290,7 @@ def _block_count(block_size: int) -> Column:
 
 
 def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("mate"), blocks)
 
 
 def _seat(own: Column, partner: Column) -> Column:

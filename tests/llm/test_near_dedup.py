@@ -7,6 +7,7 @@ from math import comb
 import numpy as np
 import pytest
 
+from tallyrail.llm import near_dedup
 from tallyrail.llm.minhash import Similarity
 from tallyrail.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, words
@@ -53,6 +54,22 @@ def test_classes_are_those_of_all_pairs(spark, block_size):
     assert tuples(found) == brute_force(texts, 85)
 
 
+def test_pages_of_one_template_travel_about_once(spark, monkeypatch):
+    rng, confirm, shipped = random.Random(2), near_dedup._confirm, []
+    template = prose(rng, 150)
+    pages = [f"{template} {prose(rng, 50)}" for _ in range(600)]
+    texts = dict(enumerate([*pages, *[f"{page} edited" for page in pages[:200]]]))
+
+    def counting(texts, seated, similarity):
+        shipped.append(seated.selectExpr("sum(size(seats))").first()[0])
+        return confirm(texts, seated, similarity)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    found = near_duplicate_classes(documents(spark, texts.items()), Similarity(0.85), 20)
+    assert tuples(found) == brute_force(texts, 85)
+    assert sum(shipped) < 1.5 * len(texts)
+
+
 def test_the_threshold_is_exact_with_hot_keys_split(splitting_spark):
     def run_of(name, count):
         return " ".join(f"{name}{n}" for n in range(count + 4))
