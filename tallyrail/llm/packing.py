@@ -8,7 +8,6 @@ fits nowhere fills the widest gap and its rest goes on, so a pool pads less than
 """
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import bounds_of, places_in_segments
-from tallyrail.llm.tasks import map_batches, portions, whole_text
+from tallyrail.llm.staging import build_side, staged
+from tallyrail.llm.tasks import PORTION_BYTES, map_batches, portions, whole_text
 from tallyrail.llm.tokens import Encoder
+from tallyrail.plans.groups import Groups, first_per_key
+from tallyrail.plans.scans import running_sum
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, n_tokens bigint, cost double, ids binary, pieces array<struct<"
@@ -32,6 +34,7 @@ SEQUENCE_SCHEMA = (
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _ID_BYTES = 4
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -71,24 +74,29 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing) -> DataFrame:
     are unique but have gaps. The result does not depend on how the input is partitioned.
 
     A null or empty text is its end id alone, and a long one spans as many sequences as it needs.
-    Equal lengths are ordered by id and start. A repeated row is packed again, and ``copy`` tells
-    its pieces apart. A row without an id is packed with a null id. Other columns are ignored.
+    Equal lengths are ordered by id, copy and start. Rows that share an id are each packed, and
+    ``copy`` numbers them from 0. A row without an id is packed with a null id, and no rows give no
+    sequences. Other columns are ignored.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer_file)
     id_type = np.promote_types(encoder.id_type, np.min_scalar_type(packing.end_id))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    pools = (docs.agg(F.sum(size)).first()[0] or 0) // packing.pool_bytes + 1
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = texts.withColumn("version", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    sizes = F.count("*").alias("copies"), F.sum(F.octet_length("text") + 1).alias("size")
+    versions = staged(texts.groupBy("version").agg(*sizes), lasting=True)
+    pools = (versions.agg(F.sum("size")).first()[0] or 0) // packing.pool_bytes + 1
 
-    def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fill_pool(key[0].as_py(), batches, packing, id_type)
+    def fill(key: tuple, items: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_fill_pool(key[0].as_py(), items, packing, id_type)])
 
     items = map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")),
+        _with_copies(texts, versions),
         partial(_cut_texts, spark.sparkContext.broadcast(encoder), packing, id_type),
-        "doc_id bigint, start bigint, doc_tokens bigint, ids binary",
+        "doc_id bigint, first bigint, last bigint, start bigint, doc_tokens bigint, ids binary",
     )
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools))
-    return items.withColumn("pool", pool).groupBy("pool").applyInArrow(fill, SEQUENCE_SCHEMA)
+    copies = items.withColumn("copy", F.explode(F.sequence("first", "last"))).drop("first", "last")
+    pool = F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(pools))
+    return copies.withColumn("pool", pool).groupBy("pool").applyInArrow(fill, SEQUENCE_SCHEMA)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
@@ -124,6 +132,34 @@ def balance(lengths: Sequence[int], packing: Packing) -> list[list[Placement]]:
     return sequences
 
 
+def _with_copies(texts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each distinct text of an id, with the ``first`` and ``last`` copy that it stands for.
+
+    Only the texts of ids that repeat are shuffled. A text of very many copies becomes several rows.
+    """
+    flat = versions.select("version", "version.*", "copies")
+    counted = Groups.of(flat, ["doc_id"]).ordered_by("text_hash").with_totals(rows=F.sum("copies"))
+    numbered = counted.with_scans(end=running_sum("copies")).rows().where("rows > 1")
+    repeated = staged(numbered.select("version", "copies", "end"), lasting=True)
+    alone = ["doc_id", "text", "0L AS first", "0L AS last"]
+    if repeated.isEmpty():
+        return texts.selectExpr(*alone)
+
+    repeated, end = build_side(repeated), F.col("end")
+    at_once = F.floor(PORTION_BYTES / (F.octet_length("text") + _ROW_BYTES)) + 1
+    first = F.explode(F.sequence(end - F.col("copies"), end - 1, at_once))
+    last = F.least(F.col("first") + at_once, end) - 1
+    several = (
+        first_per_key(texts.join(repeated, "version"), ["version"], "end")
+        .withColumn("first", first)
+        .select("doc_id", "text", "first", last.alias("last"))
+    )
+    are_few = F.col("last") - F.col("first") + 1 < at_once
+    spread = several.where(~are_few).repartition("doc_id", "first")
+    singles = texts.join(repeated, "version", "left_anti").selectExpr(*alone)
+    return singles.union(several.where(are_few)).union(spread)
+
+
 def _cut_texts(
     encoder: Broadcast[Encoder],
     packing: Packing,
@@ -142,9 +178,10 @@ def _cut_texts(
             starts = places_in_segments(bounds_of(items)) * packing.length
             cuts = np.append(bounds_of(counts + 1)[owners] + starts, len(ids)) * ids.itemsize
             buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids)]
+            of_text = {name: batch[name][part].take(owners) for name in ("doc_id", "first", "last")}
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][part].take(owners),
+                    **of_text,
                     "start": starts,
                     "doc_tokens": counts[owners] + 1,
                     "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
@@ -152,31 +189,12 @@ def _cut_texts(
             )
 
 
-def _fill_pool(
-    pool: int, batches: Iterator[pa.RecordBatch], packing: Packing, id_type: np.dtype
-) -> Iterator[pa.RecordBatch]:
-    next_id, seen = pool << 32, Counter()
-    order = [(name, "ascending") for name in ("doc_id", "start", "ids")]
-    for load in _loads(batches, 4 * packing.pool_bytes):
-        items = load.sort_by(order).to_pylist()
-        for item in items:
-            item["ids"] = np.frombuffer(item["ids"], id_type)
-            item["copy"] = seen[item["doc_id"], item["start"]]
-            seen[item["doc_id"], item["start"]] += 1
-        sequences = balance([len(item["ids"]) for item in items], packing)
-        yield _sequence_rows(next_id, sequences, items, packing)
-        next_id += len(sequences)
-
-
-def _loads(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
-    """A pool as one table, or as several if one row is repeated so often that it overflows."""
-    waiting = []
-    for batch in batches:
-        if sum(each["ids"].total_values_length for each in waiting) > most_bytes:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-        waiting.append(batch)
-    yield pa.Table.from_batches(waiting)
+def _fill_pool(pool: int, table: pa.Table, packing: Packing, id_type: np.dtype) -> pa.RecordBatch:
+    items = table.sort_by([(name, "ascending") for name in ("doc_id", "copy", "start")]).to_pylist()
+    for item in items:
+        item["ids"] = np.frombuffer(item["ids"], id_type)
+    sequences = balance([len(item["ids"]) for item in items], packing)
+    return _sequence_rows(pool << 32, sequences, items, packing)
 
 
 def _sequence_rows(

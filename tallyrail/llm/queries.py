@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm import alignment, mixing, neighbours, packing, suffix_tree
+from tallyrail.llm.chat import format_conversations, read_back
 from tallyrail.llm.line_dedup import LEAST_SITES, strip_boilerplate
 from tallyrail.llm.minhash import Similarity
 from tallyrail.llm.near_dedup import near_duplicate_classes
@@ -195,12 +196,37 @@ def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
         "sequence_id",
         "offset",
         "copy",
+        "ids",
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return production_pieces(read_table(spark, data_dir, "documents"))
+    return production_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss mask, as read back from the formatted text."""
+    lines = F.transform(
+        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    )
+
+    def digest(text: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
+        return F.sha2(F.array_join(in_order["text"], ""), 256)
+
+    return (
+        read_back(format_conversations(turns))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            digest(F.col("loss_text")).alias("loss_sha256"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.sum("n_escaped").alias("n_escaped"),
+        )
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tallyrail.llm import tokens
 from tallyrail.llm.packing import Packing, balance, pack, pieces
+from tallyrail.llm.queries import packed_pieces
 from tallyrail.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, dicts, documents, prose, with_clashes
 from tests.support import tuples
@@ -50,6 +52,35 @@ def test_forgotten_words_are_tokenized_again(monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [whole_ids(WORD_LEVEL, text)]
 
 
+@pytest.mark.parametrize("alphabet", ["a", "etaoin", "0123456789abcdef", "Aa1+/'s", "É語😀"])
+def test_a_long_text_without_spaces_has_the_ids_of_the_whole(alphabet):
+    text = "".join(random.Random(1).choices(alphabet, k=140_001))
+    assert loaded(WORD_LEVEL)[1].encode(pa.array([text]))[0].as_py() == whole_ids(WORD_LEVEL, text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 16), max_size=30))
+def test_balancing_is_a_plain_search_for_the_cheapest_sequence(lengths):
+    packing = Packing(end_id=1, length=16, break_even=4)
+    sequences = [[] for _ in range(-(-sum(lengths) // 16))]
+    waiting = [(-length, item, 0) for item, length in enumerate(lengths)]
+
+    def room(sequence):
+        return 16 - sum(taken for *_, taken in sequence)
+
+    def cost(sequence):
+        return sum(packing.cost(taken) for *_, taken in sequence)
+
+    while waiting:
+        lack, item, skip = waiting.pop(waiting.index(min(waiting)))
+        needed = min(-lack, max(map(room, sequences)))
+        cheapest = min((each for each in sequences if room(each) >= needed), key=cost)
+        cheapest.append((item, skip, needed))
+        if needed < -lack:
+            waiting.append((lack + needed, item, skip + needed))
+    assert balance(lengths, packing) == sequences
+
+
 def test_an_item_goes_to_the_cheapest_sequence_and_not_the_emptiest():
     # After 10 and 6 + 6, the costs are 110 and 84, though the first sequence has fewer tokens.
     placed = balance([3, 6, 10, 6], Packing(end_id=1, length=16, break_even=1))
@@ -91,5 +122,27 @@ def test_partitioning_changes_nothing(spark):
     assert tuples(pieces(one)) == tuples(pieces(other))
 
 
+def test_copies_spread_over_the_pools_and_rows_of_one_id_are_told_apart(spark):
+    rows = [(1, "the same row")] * 3000 + [(2, f"text {n}") for n in range(6)] + [(None, "a")] * 2
+    packing = Packing(end_id=1, length=32, pool_bytes=2000)
+    found = pieces(pack(documents(spark, rows), path_of(WORD_LEVEL), packing))
+    firsts = tuples(found.where("start = 0"), "doc_id", "copy", "sequence_id")
+    counts = {None: 2, 1: 3000, 2: 6}
+    assert [row[:2] for row in firsts] == [(key, n) for key in counts for n in range(counts[key])]
+    pools = Counter(sequence_id >> 32 for *_, sequence_id in firsts)
+    assert len(pools) == 20 and max(pools.values()) < 200
+
+
+def test_the_report_has_the_checksum_of_every_piece(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(random.Random(7), 3000)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = dicts(packed_pieces(spark, str(tmp_path)))
+    ids = [whole_ids(WORD_LEVEL, text) for text in texts]
+    assert sum(piece["length"] for piece in found) == sum(len(each) + 1 for each in ids)
+    for piece in found:
+        own = np.array([*ids[piece["doc_id"]], 1], "<u4")[piece["start"] :][: piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(own.tobytes())
+
+
 def test_no_documents(spark):
     assert tuples(pack(documents(spark, []), path_of(WORD_LEVEL), Packing(end_id=1))) == []

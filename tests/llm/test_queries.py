@@ -2,19 +2,23 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyrail.llm import queries, staging
 from tallyrail.llm.sharding import Ring, assign_shards
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import assert_same_rows, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, words
+from tests.llm.test_packing import WORD_LEVEL, whole_ids
+from tests.llm.test_quality import plain_statistics
+from tests.support import assert_same_rows, frame, keyed, tuples
 
 
 @pytest.mark.parametrize(
@@ -77,6 +81,71 @@ def write_tables(spark, folder, rows, labels):
     labelled.write.parquet(f"{folder}/labels.parquet")
 
 
+def test_the_mix_is_that_of_plain_resharing(spark, tmp_path):
+    rng, sources = random.Random(3), ["B", "a", "b", "c", "é", None]
+    texts = [*ODD_TEXTS, *[prose(rng, rng.randint(1, 40)) for _ in range(400)]]
+    rows = [(n, text, *rng.choices(sources, [2, 9, 9, 1, 4, 9])) for n, text in enumerate(texts)]
+    write_tables(spark, tmp_path, rows, [])
+    sizes = Counter(source for _, text, source in rows for _ in words(text))
+    weights, targets, left = dict(zip(sources, [5, 2, 1] * 2)), {}, 1.5 * sum(sizes.values())
+    for source in sorted(sources, key=lambda each: sizes[each] / weights[each]):
+        targets[source] = min(left * weights[source] / sum(weights.values()), 2 * sizes[source])
+        left -= targets[source]
+        del weights[source]
+
+    found = tuples(queries.source_mix(spark, str(tmp_path)), "doc_id", "size", "target", "taken")
+    expected = [(n, len(words(text)), pytest.approx(targets[own])) for n, text, own in rows]
+    assert [row[:3] for row in found] == expected
+    for source in sources:
+        taken = sum(row[3] for row in found if rows[row[0]][2] == source)
+        assert taken == pytest.approx(targets[source], abs=40)
+
+
+def test_verdicts_carry_the_plain_statistics_and_their_threshold(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, "a b c " * 40, *[prose(rng, 45 + n) for n in range(40)]]
+    write_tables(spark, tmp_path, enumerate(texts), [(30, 1)])
+    found = tuples(queries.quality_verdicts(spark, str(tmp_path)))
+    assert len(found) == len(texts) and found[30][7]
+    for (_, *counts, failed, kept), (score, threshold), text in zip(
+        [row[:8] for row in found], [row[-2:] for row in found], texts
+    ):
+        assert tuple(counts) == plain_statistics(text or "")
+        assert failed == (counts[0] < 50 or 2 * counts[4] > counts[0])
+        assert kept == (not failed and score < threshold)
+
+
+def test_chat_digests_are_those_of_the_source(spark):
+    # Made-up turns, some of which hold control strings.
+    texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]"] * 60
+    turns = [
+        {"conv_id": n % 2, "turn": n, "role": ["user", "assistant"][n % 3 > 0], "text": text}
+        for n, text in enumerate(texts)
+    ]
+    expected = {}
+    for conv_id in (0, 1):
+        own = [(turn["role"], turn["text"] or "") for turn in turns[conv_id::2]]
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        expected[conv_id] = tuple(sha256(each.encode()).hexdigest() for each in (whole, trained))
+    rows = frame(spark, "conv_id bigint, turn bigint, role string, text string", turns)
+    assert keyed(queries.chat_digests(rows), "conv_id", "turns_sha256", "loss_sha256") == expected
+
+
+def test_neighbours_among_few_odd_vectors_are_exact(spark, tmp_path):
+    usable = dict(enumerate(np.random.default_rng(5).integers(1, 4, (41, 3)).tolist()))
+    vectors = usable | {60: None, 80: [0, 0, 0], 81: [1, None, 1], 82: [1, float("inf"), 1]}
+    rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in vectors.items()]
+    table = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = []
+    for query in (0, 20, 40):
+        lacks = sorted((-np.dot(usable[query], usable[n]), n) for n in usable if n != query)
+        expected += [(query, rank, n, -lack) for rank, (lack, n) in enumerate(lacks[:20], 1)]
+    found = queries.nearest_neighbours(spark, str(tmp_path))
+    assert tuples(found, "query_id", "rank", "vec_id", "score") == expected
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     # Made-up prose under a shared menu, with copies and junk made from it.
     rng = random.Random(9)
@@ -101,6 +170,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(distinct) and len(mixed) > len(distinct)
     pieces = tuples(results[4], "doc_id", "start")
     assert Counter(doc_id for doc_id, start in pieces if start == 0) == Counter(n for n, _ in mixed)
+    unpacked = defaultdict(bytes)
+    for doc_id, copy, _, ids in tuples(results[4], "doc_id", "copy", "start", "ids"):
+        unpacked[doc_id, copy] += ids
+    decoded = [(n, np.frombuffer(ids, "<u4").tolist()) for (n, _), ids in unpacked.items()]
+    assert decoded == [(n, [*whole_ids(WORD_LEVEL, text), 1]) for n, text in mixed]
 
 
 def test_the_pipeline_on_no_documents(spark, tmp_path):
