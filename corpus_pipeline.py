@@ -2,8 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. It
 works on all that the stage before it kept. All but the last return the columns they were given,
-extra ones included, and no rows give no rows. Each stage's result is written as Parquet to the
-shared checkpoint folder, so a lost executor never repeats an earlier stage.
+extra ones included. Texts of any length are used whole, and no rows give no rows. Each result is
+written as Parquet to the shared checkpoint folder, so a lost executor never repeats a stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of the sequences. Each copy is packed; a null text is its end id alone."""
+    """One row per piece of the sequences, with its token ``ids`` as little-endian 32-bit numbers.
+
+    Each copy is packed, a null text is its end id alone, and a long one spans several sequences.
+    """
     return production_pieces(docs)
 
 
