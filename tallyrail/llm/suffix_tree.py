@@ -21,6 +21,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -41,7 +43,11 @@ from tallyrail.sources.scratch import Scratch
 # The token that ends every text, and is the context of its first word. No word is empty.
 _END = hash_strings(pa.array([""]))
 _ROOT = 0
-_BUNDLES_PER_PARTITION = 8
+
+# Counts travel in bundles, of which a task holds one at a time.
+_LEAST_BUNDLES_PER_PARTITION = 8
+_PAIRS_PER_BUNDLE = 2_000_000
+_COUNTED = ["context", "word", "count"]
 
 
 @dataclass(frozen=True)
@@ -96,7 +102,9 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     ship_library(spark)
     with Scratch(spark):
-        words = staged(_successor_counts(texts, 0, None))
+        # A word takes at least two bytes with its space.
+        (size,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+        words = staged(_successor_counts(texts, size // 2, 0, None, 1))
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.pseudo_count * (distinct + 1)
         root_backoff = math.log10(growth.pseudo_count / mass)
@@ -114,7 +122,7 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
                 "chance": (F.col("count") + growth.pseudo_count) / mass,
             }
         )
-        successors = _grow(texts, unigrams, growth)
+        successors = _grow(texts, tokens, unigrams, growth)
         inherited = successors.where(F.col("depth") < growth.depth).select(
             F.col("context").alias("parent"), "word", F.col("chance").alias("inherited")
         )
@@ -206,7 +214,7 @@ def _factors(tree: SuffixTree) -> DataFrame:
     )
 
 
-def _grow(texts: DataFrame, unigrams: DataFrame, growth: Growth) -> DataFrame:
+def _grow(texts: DataFrame, tokens: int, unigrams: DataFrame, growth: Growth) -> DataFrame:
     """The smoothed ``chance`` of every stored word after the root and after every candidate."""
     frequent = F.col("count") >= growth.least_count
     tables = [unigrams]
@@ -219,7 +227,8 @@ def _grow(texts: DataFrame, unigrams: DataFrame, growth: Growth) -> DataFrame:
         candidates = runs.where(inside_a_text).select(
             F.col("key").alias("context"), suffix.alias("parent"), F.col("count").alias("total")
         )
-        counts = _successor_counts(texts, depth, KeyFilter.of(runs, rows)).where(frequent)
+        passes = KeyFilter.of(runs, rows)
+        counts = _successor_counts(texts, tokens, depth, passes, growth.least_count)
         chance = (F.col("count") - growth.discount) / F.col("total")
         level = staged(counts.join(candidates, "context"))
         tables.append(level.withColumns({"depth": F.lit(depth), "chance": chance}))
@@ -246,30 +255,61 @@ def _retained(compared: DataFrame, growth: Growth) -> DataFrame:
     return retained.select("depth", "context", "total", "backoff").distinct()
 
 
-def _successor_counts(texts: DataFrame, depth: int, frequent: KeyFilter | None) -> DataFrame:
-    """How often each word follows each context of ``depth`` tokens.
+def _successor_counts(
+    texts: DataFrame, most_tokens: int, depth: int, frequent: KeyFilter | None, least_count: int
+) -> DataFrame:
+    """How often each word follows each context of ``depth`` tokens, from ``least_count`` on.
 
     Below the root, ``frequent`` passes at least the frequent runs of that length. A context with a
     word can be frequent only if it begins and ends with such a run, so no others are counted.
 
     Tasks add up their own counts and send them in bundles, which takes far fewer bytes than a row
-    each. A bundle is chosen by context and word together, so no word is hot.
+    each. A bundle is chosen by context and word together, so no word is hot. Most pairs are rare,
+    and only the others ever become rows.
     """
     spark = texts.sparkSession
-    bundles = shuffle_partitions(spark) * _BUNDLES_PER_PARTITION
+    least_bundles = shuffle_partitions(spark) * _LEAST_BUNDLES_PER_PARTITION
+    bundles = max(most_tokens // _PAIRS_PER_BUNDLE, least_bundles)
     return (
         texts.mapInArrow(
             partial(_count_in_bundles, depth, spark.sparkContext.broadcast(frequent), bundles),
             "bundle int, context array<bigint>, word array<bigint>, count array<int>",
         )
         .repartition("bundle")
-        .select("bundle", F.inline(F.arrays_zip("context", "word", "count")))
-        .groupBy("bundle", "context", "word")
-        .agg(F.sum("count").alias("count"))
-        .drop("bundle")
+        .sortWithinPartitions("bundle")
+        .mapInArrow(partial(_add_bundles, least_count), "context bigint, word bigint, count bigint")
     )
 
 
+def _add_bundles(least_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[tuple[int, list[np.ndarray]]]:
+        for batch in batches:
+            numbers = batch["bundle"].to_numpy()
+            for start, end in pairwise(run_bounds(numbers).tolist()):
+                part = batch[start:end]
+                yield numbers[start], [part[name].flatten().to_numpy() for name in _COUNTED]
+
+    for _, bundle in groupby(parts(), itemgetter(0)):
+        tables, waiting = [], 0
+        for _, table in bundle:
+            tables.append(table)
+            waiting += len(table[0])
+            # A frequent pair comes once from every portion of text, so they are added as they come.
+            if waiting > _PAIRS_PER_BUNDLE:
+                tables, waiting = [_added(tables)], 0
+        *_, counts = totals = _added(tables)
+        yield pa.record_batch([column[counts >= least_count] for column in totals], _COUNTED)
+
+
+def _added(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
+    contexts, words, counts = map(np.concatenate, zip(*tables))
+    keys = extended(contexts.view(np.uint64), words.view(np.uint64))
+    codes, distinct = pd.factorize(keys, size_hint=len(keys))
+    places = np.empty(len(distinct), np.intp)
+    places[codes] = np.arange(len(codes))
+    return [contexts[places], words[places], np.bincount(codes, counts).astype(np.int64)]
+
+
 def _count_in_bundles(
     depth: int,
     frequent: Broadcast[KeyFilter | None],
