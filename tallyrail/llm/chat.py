@@ -125,7 +125,7 @@ def format_conversations(
 
     Null roles and texts are empty, and texts of any length stay whole. Rows are in order of turn,
     null last, then of role and text. A repeated row is a turn again. Rows without ``conv_id`` form
-    one conversation. Other columns are ignored.
+    one conversation. No rows give no rows. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = turns.select(

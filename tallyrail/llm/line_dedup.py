@@ -38,8 +38,8 @@ def strip_boilerplate(
 
     Every row stays. Blank lines are never removed. A null text stays null and has no lines, and a
     text of any length is used whole. A null site adds nothing to a line's spread, and neither does
-    a repeated row, but both are cleaned. A row without an id is never the first. Other columns
-    pass through, except that the two added ones replace any of the same name.
+    a repeated row, but both are cleaned. A row without an id is never the first, and no rows give
+    no rows. Other columns pass through, except that the two added ones replace any of their names.
     """
     edited = _edited(docs, least_sites, site, keep_first, sketch_bits)
     return _with_fields(edited, "text", "n_lines", "n_removed")

@@ -53,7 +53,8 @@ def plan_mix(
 
     A null text has size 0, and null is a source like any other. A source without words or weight
     gives nothing. Equal sizes are ordered by id. Rows that share an id, or have none, are one
-    document of their total size, under their least source. Other columns are ignored.
+    document of their total size, under their least source. No rows give no rows. Other columns are
+    ignored.
     """
     if total_share < 0 or most_repeats < 1 or cell_size < 4:
         raise ValueError("total_share, most_repeats and cell_size must be at least 0, 1 and 4")

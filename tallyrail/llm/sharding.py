@@ -61,6 +61,7 @@ def assign_shards(
     placed, whatever its text or length. A null key is a key like any other. Rows with the same key
     are ordered by a hash of their content and overflow like any others, so no key can overfill a
     shard. Other columns pass through, except that the three added ones replace any of their names.
+    No rows give no rows.
     The columns in ``ignored`` do not count as content.
     """
     positions, _ = ring.nodes

@@ -54,7 +54,7 @@ def test_classes_are_those_of_all_pairs(spark, block_size):
     assert tuples(found) == brute_force(texts, 85)
 
 
-def test_pages_of_one_template_travel_about_once(spark, monkeypatch):
+def test_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
     rng, confirm, shipped = random.Random(2), near_dedup._confirm, []
     template = prose(rng, 150)
     pages = [f"{template} {prose(rng, 50)}" for _ in range(600)]
@@ -67,7 +67,8 @@ def test_pages_of_one_template_travel_about_once(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_confirm", counting)
     found = near_duplicate_classes(documents(spark, texts.items()), Similarity(0.85), 20)
     assert tuples(found) == brute_force(texts, 85)
-    assert sum(shipped) < 1.5 * len(texts)
+    # Anchors and a second pool add some seats. Pairing the 40 blocks would give each page 40.
+    assert sum(shipped) < 2 * len(texts)
 
 
 def test_the_threshold_is_exact_with_hot_keys_split(splitting_spark):

@@ -67,7 +67,7 @@ def test_the_threshold_lies_midway_between_the_classes(spark):
 
 
 def test_a_single_label_moves_the_threshold_as_far_as_it_must(spark):
-    scored = spark.sql("FROM VALUES (1, 0.4005), (2, 0.9005) AS t(doc_id, anomaly_score) SELECT *")
+    scored = spark.sql("VALUES (1, 0.4005D), (2, 0.9005D) AS scored(doc_id, anomaly_score)")
     for doc_id, quality, threshold in ((1, 0, 0.4), (2, 1, 0.901)):
         label = spark.sql(f"SELECT {doc_id} AS doc_id, {quality} AS quality")
         assert calibrate(scored, label, QualityRules()) == threshold
