@@ -35,7 +35,7 @@ class Schedule:
 
     def __post_init__(self):
         if min(self.size, self.tick) <= timedelta(0) or self.buffer < timedelta(0):
-            raise ValueError("size and tick must be positive, and the buffer not negative")
+            raise ValueError("a window needs a positive size and tick, and no negative buffer")
 
     def window_start(self, time: ColumnOrName) -> Column:
         """The start of the window that holds the time."""
