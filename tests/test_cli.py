@@ -17,7 +17,11 @@ from tests.support import as_json, at, keyed, payment, submission, tuples
 AS_OF = "2025-03-08T00:00Z"
 
 # Commands that work on what another one has stored.
-EARLIER_STEPS = {"classify": ["train-classifier"], "record-reviews": ["score-fraud"]}
+EARLIER_STEPS = {
+    "classify": ["train-classifier"],
+    "record-reviews": ["score-fraud"],
+    "flag-overdue": ["stream-payout-matching"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +39,10 @@ def finished(request, spark, data_root, tmp_path_factory):
         values |= {"as-of": AS_OF, "cut-off": "2025-02-20", "tables": "outbox"}
         if command == "query":
             values |= {"store": base, "name": "stuck_payments", "set": f"as_of={AS_OF}"}
-        if "topics" in COMMANDS[command][1]:
+        steps = [*EARLIER_STEPS.get(command, []), command]
+        if any("topics" in COMMANDS[step][1] for step in steps):
             Topics(spark, values["topics"]).add(Store(spark, base).read(TOPIC_RECORDS))
-        for step in [*EARLIER_STEPS.get(command, []), command]:
+        for step in steps:
             options = [f"--{name}={values[name]}" for name in COMMANDS[step][1] if name in values]
             main([step, *options], spark)
         return folder
