@@ -36,7 +36,7 @@ def search_options(keys: Sequence[str]) -> dict[str, object]:
     """Parquet options for files in which single values of these text columns are looked up."""
     if not keys:
         return {}
-    per_key = {"enabled": True, "fpp": 0.0001, "candidates.number": 12}
+    per_key = {"enabled": True, "fpp": 0.001, "candidates.number": 12}
     return {
         "parquet.block.size": 16 << 20,
         "parquet.page.row.count.limit": 500,
