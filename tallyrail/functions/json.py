@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(json_members)
 
 STRING_MAP = "map<string,string>"
 
+# The column in which ``first_look`` hands back a row that needs a ``second_look``.
+REFUSED = "_refused"
+
 _Fields = tuple[tuple[str, str], ...]
 
 _JSON_SPACE = " \t\n\r"
@@ -58,14 +61,33 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     are ignored, and nothing limits a text's size or depth.
     """
     text = column(text)
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    has_braces = holds(trimmed.startswith("{") & trimmed.endswith("}"))
+    sealed, is_refused = computed_once(rows, _sealed=_parse_sealed(text)), _is_refused(text)
+    accepted = _with_variant_fields(sealed.where(~is_refused), text, tuple(fields.items()))
+    return accepted.unionByName(second_look(sealed.where(is_refused).drop("_sealed"), text, fields))
+
+
+def first_look(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
+    """The part of ``with_json_fields`` that needs no Python, in one pass over the rows.
+
+    Its answer is final where ``REFUSED`` is null. Elsewhere that column holds the row as it came.
+    """
+    text = column(text)
     sealed = computed_once(rows, _sealed=_parse_sealed(text))
-    is_refused = F.col("_sealed").isNull() & has_braces
+    marked = sealed.withColumn(REFUSED, F.when(_is_refused(text), F.struct(*rows.columns)))
+    return _with_variant_fields(marked, text, tuple(fields.items()))
+
+
+def second_look(refused: DataFrame, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
+    """The part of ``with_json_fields`` that decodes in Python what Spark's parser has refused."""
+    as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
     declared = tuple(fields.items())
-    accepted = _with_variant_fields(sealed.where(~is_refused), text, declared)
-    refused = _with_second_look(sealed.where(is_refused).drop("_sealed"), text, declared)
-    return accepted.unionByName(refused)
+
+    @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in as_sent.items()))
+    def all_values(texts: pa.Array) -> pa.Array:
+        return occurrences(texts, dict(declared))
+
+    looked = computed_once(refused, _found=all_values(text))
+    return computed_once(looked, **_of_occurrences(declared)).drop("_found")
 
 
 def raw_member(text: Column, name: str) -> Column:
@@ -87,15 +109,11 @@ def _with_variant_fields(sealed: DataFrame, text: Column, fields: _Fields) -> Da
     return computed_once(typed, well_formed=well_formed).drop("_sealed", "_object")
 
 
-def _with_second_look(refused: DataFrame, text: Column, fields: _Fields) -> DataFrame:
-    as_sent = {name: "string" if kind == "timestamp" else kind for name, kind in fields}
-
-    @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in as_sent.items()))
-    def second_look(texts: pa.Array) -> pa.Array:
-        return occurrences(texts, dict(fields))
-
-    looked = computed_once(refused, _found=second_look(text))
-    return computed_once(looked, **_of_occurrences(fields)).drop("_found")
+def _is_refused(text: Column) -> Column:
+    """Whether the parser gave up on a text that begins and ends like an object with members."""
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    may_be_object = trimmed.endswith("}") & trimmed.rlike(rf'\A\{{[{_JSON_SPACE}]*+"')
+    return F.col("_sealed").isNull() & holds(may_be_object)
 
 
 # Building these expressions takes thousands of calls into the JVM, and each micro-batch needs them.

@@ -180,9 +180,9 @@ def consume(
     extras = {name: value for each in consumers for name, value in each.extras().items()}
     key_hash = F.when(F.col("addressee").isNull(), F.xxhash64("record_key"))
     unseen = _with_audience(commit, received, consumers).withColumn("key_hash", key_hash)
-    screened = events.screen(unseen).withColumns(extras)
+    derived = [value.alias(name) for name, value in extras.items()]
     evidence = F.when(~events.is_valid(), F.struct(*_EVIDENCE)).alias("evidence")
-    shared = held(screened.select("audience", *EVENT_COLUMNS, *extras, evidence))
+    shared = events.screened_table(unseen, ["audience", *EVENT_COLUMNS, *derived, evidence])
     for work in [commit.alongside(_hand_over, commit, shared, each) for each in consumers]:
         work.result()
     outcomes = _by_consumer(consumers, commit.staged)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyrail.functions.json import with_json_fields
+from tallyrail.plans.decoding import decoded_table
 from tallyrail.plans.groups import first_per_key
-from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import QUARANTINED_LINES, SUBMISSIONS
 
@@ -30,13 +29,12 @@ def load_lines(commit: Commit, lines: DataFrame) -> None:
     field of the wrong type, or lacks ``seq`` or ``submitted_at``. A ``seq`` is loaded only once.
     """
     is_intact = F.col("well_formed") & F.col("seq").isNotNull() & F.col("submitted_at").isNotNull()
-    judged = held(
-        with_json_fields(lines, "line", SUBMISSIONS.columns).select(
-            *SUBMISSIONS.columns,
-            F.xxhash64("line").alias("line_hash"),
-            F.when(~is_intact, F.struct("file", "line")).alias("damaged"),
-        )
-    )
+    columns = [
+        *SUBMISSIONS.columns,
+        F.xxhash64("line").alias("line_hash"),
+        F.when(~is_intact, F.struct("file", "line")).alias("damaged"),
+    ]
+    judged = decoded_table(lines, "line", SUBMISSIONS.columns, columns)
     new = commit.absent(SUBMISSIONS, judged.where(F.col("damaged").isNull()))
     commit.append(SUBMISSIONS, first_per_key(new, ["seq"], "line_hash"))
     damaged = judged.dropna(subset="damaged").select("damaged.*")

@@ -31,7 +31,7 @@ def screen_events(store: Store, records: DataFrame) -> DataFrame:
     """Set aside the received records that hold no valid event, and return every verdict."""
     shown = ["payment_id", "account_id", "currency", "amount_minor", "created_at"]
     evidence = F.when(~events.is_valid(), F.struct("topic", "record_key", "payload")).alias("bad")
-    screened = kept(events.screen(records).select("record_id", "verdict", *shown, evidence))
+    screened = events.screened_table(records, ["record_id", "verdict", *shown, evidence], kept)
     with store.commit("screen-events") as commit:
         failed = screened.dropna(subset="bad").select("record_id", "verdict", "bad.*")
         set_aside_records(commit, failed, F.col("verdict"))

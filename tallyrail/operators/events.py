@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.columns import computed_once, first_label, holds
+from tallyrail.functions.columns import ColumnOrName, computed_once, first_label, holds
 from tallyrail.functions.ids import stable_uuid
 from tallyrail.functions.json import STRING_MAP, is_json_null, json_object, with_json_fields
 from tallyrail.functions.text import is_given, or_null
 from tallyrail.model import Topic
+from tallyrail.plans.decoding import Transform, decoded_table
 from tallyrail.plans.groups import first_per_key
+from tallyrail.sources.scratch import held
 
 RECEIVED_EVENT_TYPE = "payment.received"
 RECEIVED_EVENT_VERSION = 1
@@ -119,6 +121,28 @@ def screen(records: DataFrame) -> DataFrame:
     missing time is the time the record was appended.
     """
     received = records.where(F.col("topic") == Topic.RECEIVED)
+    return _judged(with_json_fields(received, "payload", RECEIVED_FIELDS))
+
+
+def screened_table(
+    records: DataFrame, columns: Sequence[ColumnOrName], hold: Transform = held
+) -> DataFrame:
+    """Some columns of ``screen`` as a table, for which the records are read and parsed once."""
+    received = records.where(F.col("topic") == Topic.RECEIVED)
+    return decoded_table(received, "payload", RECEIVED_FIELDS, columns, _judged, hold)
+
+
+def is_valid() -> Column:
+    """Whether a screened record holds a usable event."""
+    return F.col("verdict") == VALID
+
+
+def first_events(screened: DataFrame) -> DataFrame:
+    """Each payment's first valid event. Redeliveries are ignored, whatever they say."""
+    return first_per_key(screened.where(is_valid()), ["payment_id"], "record_id")
+
+
+def _judged(decoded: DataFrame) -> DataFrame:
     is_complete = is_given("payment_id") & is_given("account_id") & is_given("currency")
     verdict = first_label(
         [
@@ -131,23 +155,13 @@ def screen(records: DataFrame) -> DataFrame:
         "amount_minor": F.coalesce("amount_minor", F.lit(0)),
         "created_at": F.coalesce("created_at", "appended_at"),
     }
-    judged = computed_once(with_json_fields(received, "payload", RECEIVED_FIELDS), verdict=verdict)
+    judged = computed_once(decoded, verdict=verdict)
     passed = is_valid()
     return judged.withColumns({name: F.when(passed, values[name]) for name in values}).drop(
         "well_formed"
     )
 
 
-def is_valid() -> Column:
-    """Whether a screened record holds a usable event."""
-    return F.col("verdict") == VALID
-
-
-def first_events(screened: DataFrame) -> DataFrame:
-    """Each payment's first valid event. Redeliveries are ignored, whatever they say."""
-    return first_per_key(screened.where(is_valid()), ["payment_id"], "record_id")
-
-
 def _message(topic: str, values: Mapping[str, Column]) -> Column:
     """A topic and a payload with its fields, taken from ``values`` or the row's own columns."""
     fields = [values[name].alias(name) if name in values else name for name in TOPIC_FIELDS[topic]]
