@@ -16,10 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The rarest rows are most of a table but serve few lookups. Up to this share of all uses is left to
-# the join at every size, which keeps the head small and lets a small run foretell a large one.
-_TAIL_SHARE = 0.1
-
 # The filter has one 64-bit cell for a few keys, up to 16 MB. A key's low bits choose its cell, and
 # three groups of six high bits choose its marks there.
 _KEYS_PER_CELL = 4
@@ -81,13 +77,12 @@ class SplitTable:
     def of(cls, table: DataFrame, values: Sequence[str], head_rows: int) -> SplitTable:
         """Split a staged table, so that the head has at most ``head_rows`` rows."""
         band = F.floor(F.log2("count") * 8)
-        bands = table.groupBy(band.alias("band")).agg(F.count("*"), F.sum("count")).collect()
-        all_rows, all_uses = (sum(each[column] for each in bands) for column in (1, 2))
-        last_tail_band, tail_rows, tail_uses = -1, 0, 0
-        for number, rows, uses in sorted(bands):
-            if all_rows - tail_rows <= head_rows and tail_uses + uses > _TAIL_SHARE * all_uses:
+        bands = dict(table.groupBy(band.alias("band")).agg(F.count("*")).collect())
+        last_tail_band, tail_rows, excess = -1, 0, sum(bands.values()) - head_rows
+        for number, rows in sorted(bands.items()):
+            if tail_rows >= excess:
                 break
-            last_tail_band, tail_rows, tail_uses = number, tail_rows + rows, tail_uses + uses
+            last_tail_band, tail_rows = number, tail_rows + rows
 
         head = table.where(band > last_tail_band).select("key", *values).toArrow()
         tail = table.where(band <= last_tail_band)
