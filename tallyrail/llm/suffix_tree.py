@@ -352,11 +352,14 @@ def _sum_factors(
     vocabulary, codes, lengths = _tokens(texts)
     tokens, owners = vocabulary[codes], np.repeat(np.arange(len(texts)), lengths)
     per_text = partial(np.bincount, minlength=len(texts))
-    places, runs = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    places, runs = np.arange(len(tokens)), tokens
     lifts, backoffs, known, visits, wanted, askers = [], [], [], [], [], []
     for age in range(depth + 1):
-        runs = runs ^ rotated(tokens.take(places - age, mode="wrap"), age)
-        found, (lift, backoff), elsewhere = factors.value.find(runs)
+        if age:
+            runs = runs ^ rotated(tokens.take(places - age, mode="wrap"), age)
+            found, (lift, backoff), elsewhere = factors.value.find(runs)
+        else:
+            found, (lift, backoff), elsewhere = factors.value.find_coded(vocabulary, codes)
         owner, is_node = owners[places[found]], ~np.isnan(backoff)
         lifts.append(per_text(owner, lift))
         backoffs.append(per_text(owner[is_node], backoff[is_node]))
