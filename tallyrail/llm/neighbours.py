@@ -11,6 +11,7 @@ holds one block of bounded size, and a round or hop costs in proportion to the n
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,12 +39,17 @@ _NO_FLOOR = float("-inf")
 _ROUNDING = 1e-12
 
 
+class UnsettledGraphWarning(UserWarning):
+    """The descent reached its last round while the neighbour lists were still changing."""
+
+
 @dataclass(frozen=True)
 class Descent:
     """Each node keeps ``degree`` neighbours.
 
-    Rounds end when less than ``settled_share`` of the edges change, or after ``most_rounds``. The
-    circles of a block hold at most about ``block_values`` vector components.
+    Rounds end when less than ``settled_share`` of the edges change, or with an
+    ``UnsettledGraphWarning`` after ``most_rounds``. The circles of a block hold at most about
+    ``block_values`` vector components.
     """
 
     degree: int = 32
@@ -161,6 +167,8 @@ def search_to_recall(
     A beam of fixed width finds less as an index grows. So the answers to ``probes`` queries, chosen
     by hash, are held against brute force, and must pass by three standard errors. They decide only
     the width: every query is answered by the graph. Earlier tries cost about as much as the last.
+
+    Every row also has the ``beam`` that was used, and the probes' mean as ``measured_recall``.
     """
     if not 0 <= least_recall <= 1 or probes < 1:
         raise ValueError("least_recall must be in [0, 1] and probes positive")
@@ -171,10 +179,12 @@ def search_to_recall(
         drawn = staged(drawn.select("vec_id", F.col("vector").alias("embedding")))
         while True:
             found = search(graph, queries, k, beam)
-            (reached,) = measure_recall(graph.embeddings(), drawn, found, k).agg(at_least).first()
+            measured = measure_recall(graph.embeddings(), drawn, found, k)
+            mean, reached = measured.agg(F.avg(recall), at_least).first()
             # A beam that holds every node has seen them all.
             if reached is None or reached >= least_recall or beam >= graph.nodes.count():
-                return found
+                report = {"beam": F.lit(beam), "measured_recall": F.lit(mean).cast("double")}
+                return found.withColumns(report)
             beam *= 2
 
 
@@ -257,7 +267,12 @@ def _descend(vectors: DataFrame, count: int, blocks: int, descent: Descent) -> D
         offers_per_circle = degree if known is None else degree // 4 + 1
         offers = _introduced(circles, standing, blocks, degree, offers_per_circle)
         known = _merged(known, offers, degree, blocks)
-        if _fresh_count(known) <= descent.settled_share * count * degree:
+        changed = _fresh_count(known)
+        if changed <= descent.settled_share * count * degree:
+            break
+        if number == descent.most_rounds:
+            message = f"{changed / (count * degree):.0%} of the edges changed in round {number}"
+            warnings.warn(f"{message}; raise most_rounds", UnsettledGraphWarning, stacklevel=3)
             break
         circles = staged(_circles(known, degree, number))
         floors = known.select(F.col("owner").alias("node"), _floor(degree))

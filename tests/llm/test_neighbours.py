@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrail.llm import neighbours
 from tallyrail.llm.neighbours import Descent, NeighbourGraph, build_graph, measure_recall, search
@@ -45,13 +46,21 @@ def test_a_narrow_beam_is_widened_until_recall_is_reached(spark):
     np.fill_diagonal(products, -np.inf)
     truth = {(query, other) for query in range(300) for other in np.argsort(-products[query])[:5]}
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    graph = build_graph(rows, Descent(degree=4, most_rounds=2))
+    with pytest.warns(neighbours.UnsettledGraphWarning, match="changed in round 2"):
+        graph = build_graph(rows, Descent(degree=4, most_rounds=2))
 
     def recall(found):
         return len(truth.intersection(tuples(found, "query_id", "vec_id"))) / len(truth)
 
     assert recall(search(graph, rows, 5, beam=16)) < 0.9
-    assert recall(neighbours.search_to_recall(graph, rows, 5, beam=16, probes=150)) >= 0.9
+    widened = neighbours.search_to_recall(graph, rows, 5, beam=16, probes=150)
+    assert recall(widened) >= 0.9
+
+    probes = [row.vec_id for row in rows.orderBy(F.xxhash64("vec_id")).head(150)]
+    probed = tuples(widened.where(F.col("query_id").isin(probes)), "query_id", "vec_id")
+    ((beam, reported),) = set(tuples(widened, "beam", "measured_recall"))
+    assert beam > 16
+    assert reported == pytest.approx(len(truth.intersection(probed)) / (5 * len(probes)))
 
 
 def test_odd_rows_ties_and_hot_blocks(splitting_spark, monkeypatch):
@@ -69,6 +78,7 @@ def test_odd_rows_ties_and_hot_blocks(splitting_spark, monkeypatch):
     assert tuples(search(build_graph(table), table, 20)) == expected
 
 
+@pytest.mark.filterwarnings("error::tallyrail.llm.neighbours.UnsettledGraphWarning")
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_no_candidates(spark, rows):
     table, queries = embeddings(spark, rows), embeddings(spark, [(1, [1.0])])
