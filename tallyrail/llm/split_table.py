@@ -65,19 +65,6 @@ class TableHead:
         values = [column[rows[found]] for column in self.values]
         return found, values, missing[self.tail.passes(keys[missing])]
 
-    def find_coded(
-        self, distinct: np.ndarray, codes: np.ndarray
-    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """``find(distinct[codes])``, with one lookup for each distinct key."""
-        in_head, values, in_tail = self.find(distinct)
-        rows, may_be_in_tail = np.full(len(distinct), -1, np.int32), np.zeros(len(distinct), bool)
-        rows[in_head], may_be_in_tail[in_tail] = np.arange(len(in_head)), True
-        rows = rows.take(codes)
-        found = np.flatnonzero(rows >= 0)
-        rows = rows.take(found)
-        elsewhere = np.flatnonzero(may_be_in_tail.take(codes))
-        return found, [column.take(rows) for column in values], elsewhere
-
 
 @dataclass(frozen=True)
 class SplitTable:

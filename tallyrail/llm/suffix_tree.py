@@ -27,6 +27,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,14 @@ from tallyrail.llm.arrays import bounds_of, lists, records, run_bounds
 from tallyrail.llm.split_table import KeyFilter, SplitTable, TableHead
 from tallyrail.llm.staging import staged
 from tallyrail.llm.tasks import of_text, portions, ship_library, whole_text
-from tallyrail.llm.words import Words, extended, extended_column, hash_strings, rotated, windows
+from tallyrail.llm.words import (
+    extended,
+    extended_column,
+    hash_strings,
+    hashed_words,
+    rotated,
+    windows,
+)
 from tallyrail.plans.groups import lookup
 from tallyrail.plans.hot_keys import shuffle_partitions
 from tallyrail.sources.scratch import Scratch
@@ -318,30 +326,44 @@ def _count_in_bundles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"]):
-            vocabulary, codes, _ = _tokens(batch["text"][part])
-            nodes, known = np.zeros(len(codes), np.int64), np.uint64([_ROOT])
+            words, _ = _tokens(batch["text"][part])
+            contexts = np.full_like(words, _ROOT)
             if depth:
                 # Run i is the context of token i, and run i + 1 ends with that token.
-                tokens = vocabulary[codes.take(np.arange(-depth, len(codes)), mode="wrap")]
-                runs = windows(tokens, depth)
+                runs = windows(np.pad(words, (depth, 0), "wrap"), depth)
                 passes = frequent.value.passes(runs)
                 places = np.flatnonzero(passes[:-1] & passes[1:])
-                (nodes, known), codes = pd.factorize(runs[places]), codes[places]
-            pairs, counts = np.unique(nodes << 32 | codes, return_counts=True)
-            contexts, words = known[pairs >> 32], vocabulary[pairs & 0xFFFFFFFF]
-            bundle = (extended(contexts, words) % bundles).astype(np.min_scalar_type(bundles))
-            order = np.argsort(bundle, kind="stable")
-            bounds = run_bounds(bundle[order])
+                contexts, words = runs[places], words[places]
+            keys = extended(contexts, words)
+            bundle = (keys >> 32) * bundles >> 32
+            order = _rough_order(bundle, contexts, words)
+            equal = run_bounds(keys[order])
+            firsts = order[equal[:-1]]
+            bounds = run_bounds(bundle[firsts])
             yield pa.record_batch(
                 {
-                    "bundle": bundle[order[bounds[:-1]]].astype(np.int32),
-                    "context": lists(contexts[order].view(np.int64), bounds),
-                    "word": lists(words[order].view(np.int64), bounds),
-                    "count": lists(counts[order].astype(np.int32), bounds),
+                    "bundle": bundle[firsts[bounds[:-1]]].astype(np.int32),
+                    "context": lists(contexts[firsts].view(np.int64), bounds),
+                    "word": lists(words[firsts].view(np.int64), bounds),
+                    "count": lists(np.diff(equal).astype(np.int32), bounds),
                 }
             )
 
 
+def _rough_order(bundle: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The places in order of bundle, and then of the last bits of context and word.
+
+    All that fits into one number with the place, and numbers sort far faster than rows. Where two
+    pairs share those bits, their counts may leave the task in pieces, which are added up later.
+    """
+    place_bits = len(words).bit_length()
+    bits = (64 - place_bits - int(bundle.max(initial=0)).bit_length()) // 2
+    packed = (bundle << bits | contexts & (2**bits - 1)) << bits | words & (2**bits - 1)
+    packed = packed << place_bits | np.arange(len(words), dtype=np.uint64)
+    packed.sort()
+    return (packed & (2**place_bits - 1)).view(np.int64)
+
+
 def _sum_factors(
     factors: Broadcast[TableHead], depth: int, root_backoff: float, texts: pa.Array
 ) -> pa.Array:
@@ -349,17 +371,15 @@ def _sum_factors(
 
     A text's own end brings the back-off for its first word, whose context is an end too.
     """
-    vocabulary, codes, lengths = _tokens(texts)
-    tokens, owners = vocabulary[codes], np.repeat(np.arange(len(texts)), lengths)
+    tokens, lengths = _tokens(texts)
+    owners = np.repeat(np.arange(len(texts)), lengths)
     per_text = partial(np.bincount, minlength=len(texts))
     places, runs = np.arange(len(tokens)), tokens
     lifts, backoffs, known, visits, wanted, askers = [], [], [], [], [], []
     for age in range(depth + 1):
         if age:
             runs = runs ^ rotated(tokens.take(places - age, mode="wrap"), age)
-            found, (lift, backoff), elsewhere = factors.value.find(runs)
-        else:
-            found, (lift, backoff), elsewhere = factors.value.find_coded(vocabulary, codes)
+        found, (lift, backoff), elsewhere = factors.value.find(runs)
         owner, is_node = owners[places[found]], ~np.isnan(backoff)
         lifts.append(per_text(owner, lift))
         backoffs.append(per_text(owner[is_node], backoff[is_node]))
@@ -381,15 +401,13 @@ def _sum_factors(
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, all tokens as places among those, and text lengths.
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and how many each text has.
 
     The texts lie end to end, and are read as a ring with the last before the first.
     """
-    words = Words.of(texts, lower=True)
-    vocabulary = np.concatenate([hash_strings(words.vocabulary), _END])
-    codes = np.insert(words.codes, words.bounds[1:], len(vocabulary) - 1)
-    return vocabulary, codes, words.counts + 1
+    hashes, bounds = hashed_words(pc.ascii_lower(texts))
+    return np.insert(hashes, bounds[1:], _END), np.diff(bounds) + 1
 
 
 def _key() -> Column:

@@ -12,11 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyrail.llm.arrays import bounds_of, sums_by_segment
+from tallyrail.llm.arrays import bounds_of, flat_bytes, sums_by_segment
 
 SPACE_CHARACTERS = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_INCREMENT = 0x9E3779B97F4A7C15
+_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def word_count(text: Column) -> Column:
     """The number of words in a text. A null text has none."""
@@ -69,6 +73,32 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of texts without nulls, and the bounds of each text's words.
+
+    This builds no vocabulary, so it is the cheaper way where only hashes are needed. They differ
+    from those of ``Words``. A word of up to 16 bytes is read as two numbers, right from the text.
+    """
+    data, bounds = flat_bytes(texts)
+    # A space before each text keeps its words apart, and eight at the end let any word be read.
+    pieces = [b"", *np.split(data, bounds[1:-1]), b" " * 7]
+    spaced = b" ".join(pieces)
+    data = np.frombuffer(spaced, np.uint8)
+    is_space = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    foreign_bits = (np.maximum(8 - lengths, 0) * 8).view(np.uint64)
+    hashes = _mixed((eight_bytes[starts] << foreign_bits) + lengths.view(np.uint64) * _INCREMENT)
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] = _mixed(hashes[long] ^ eight_bytes[starts[long] + lengths[long] - 8])
+    longer = long[lengths[long] > 16]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = [xxh3_64_intdigest(spaced[start : start + size]) for start, size in spans]
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
 def rotated(hashes: np.ndarray, places: int) -> np.ndarray:
     """What a word adds to the hash of a run in which ``places`` words follow it."""
     return (hashes << np.uint64(places % 64)) | (hashes >> np.uint64(-places % 64))
@@ -91,3 +121,12 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for step in range(1, width):
         runs = extended(runs, hashes[step : step + count])
     return runs
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Scramble the numbers in place, one to one."""
+    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    numbers ^= numbers >> 31
+    return numbers
