@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
-import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +48,9 @@ class KeyFilter:
 
 @dataclass(frozen=True)
 class TableHead:
-    """What a task holds of a split table."""
+    """What a task holds of a split table: ascending ``keys``, and their ``values`` by column."""
 
-    keys: pd.Index
+    keys: np.ndarray
     values: list[np.ndarray]
     tail: KeyFilter
 
@@ -60,11 +59,35 @@ class TableHead:
 
         The values come as one array per column, with NaN for null.
         """
-        rows = self.keys.get_indexer(keys)
-        found, missing = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        values = [column[rows[found]] for column in self.values]
+        rows, is_here = self._rows(keys)
+        found, missing = np.flatnonzero(is_here), np.flatnonzero(~is_here)
+        rows = rows[found]
+        values = [column.take(rows) for column in self.values]
         return found, values, missing[self.tail.passes(keys[missing])]
 
+    def _rows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row where each key would be, and whether it is.
+
+        Hashes spread evenly, so their leading bits lead to that row or to one just before it.
+        """
+        shift, first_rows, ended = self._directory
+        rows = first_rows.take((keys >> shift).view(np.int64)).astype(np.intp)
+        met = ended.take(rows)
+        behind = np.flatnonzero(met < keys)
+        while len(behind):
+            rows[behind] = later = rows[behind] + 1
+            met[behind] = next_met = ended.take(later)
+            behind = behind[next_met < keys[behind]]
+        return rows, (met == keys) & (rows < len(self.keys))
+
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """The shift that leaves the leading bits, the first row for each, and keys with a stop."""
+        bits = len(self.keys).bit_length() + 1
+        sizes = np.bincount((self.keys >> (64 - bits)).view(np.int64), minlength=1 << bits)
+        first_rows = (sizes.cumsum() - sizes).astype(np.int32)
+        return 64 - bits, first_rows, np.append(self.keys, ~np.uint64(0))
+
 
 @dataclass(frozen=True)
 class SplitTable:
@@ -86,7 +109,8 @@ class SplitTable:
 
         head = table.where(band > last_tail_band).select("key", *values).toArrow()
         tail = table.where(band <= last_tail_band)
-        keys = pd.Index(head["key"].to_numpy().view(np.uint64))
-        columns = [head[name].to_numpy() for name in values]
-        held = TableHead(keys, columns, KeyFilter.of(tail, tail_rows))
+        keys = head["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        columns = [head[name].to_numpy()[order] for name in values]
+        held = TableHead(keys[order], columns, KeyFilter.of(tail, tail_rows))
         return cls(table.sparkSession.sparkContext.broadcast(held), tail)
