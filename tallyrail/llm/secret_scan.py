@@ -79,7 +79,8 @@ class Rule:
 
     Every match of ``pattern`` must start with one of the ASCII ``keywords``, once both are blurred
     by ``blur``. The secret is the match's ``group``. It counts if it has ``least_length``
-    characters and passes ``checksum``; a match that fails still uses up its text.
+    characters and passes ``checksum``; a match that fails still uses up its text. Its span is the
+    secret alone, or with ``whole_match`` all that the pattern matched.
     """
 
     kind: str
@@ -89,6 +90,7 @@ class Rule:
     group: int = 0
     least_length: int = 1
     checksum: Callable[[str], bool] | None = None
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -186,7 +188,8 @@ class Scanner:
                 continue
             used_up[number], secret = match.end(), match[rule.group]
             if len(secret) >= rule.least_length and (not rule.checksum or rule.checksum(secret)):
-                span = Span(rule.kind, *match.span(rule.group), rule.checksum is not None)
+                place = match.span(0 if rule.whole_match else rule.group)
+                span = Span(rule.kind, *place, rule.checksum is not None)
                 found.append((span.start, number, span))
         return [span for *_, span in sorted(found)]
 

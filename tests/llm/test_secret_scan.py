@@ -86,7 +86,7 @@ def test_the_query_on_odd_long_and_repeated_rows(spark, tmp_path):
         digest = hashlib.sha256(base.encode()).hexdigest()
         return (doc_id, *counts, digest, base + added, int(bool(added)))
 
-    tied = (1, 0, 1), "assign:11:27,hex:11:27", ",card_number:29:48"
+    tied = (1, 0, 1), "assign:2:27,hex:11:27", ",card_number:29:48"
     assert tuples(secret_spans(spark, str(tmp_path))) == [
         row(None, *tied),
         *[row(doc_id, (0, 0, 0)) for doc_id in range(len(ODD_TEXTS))],
@@ -95,6 +95,14 @@ def test_the_query_on_odd_long_and_repeated_rows(spark, tmp_path):
     ]
 
 
+def test_the_query_reports_whole_matches_but_measures_only_the_value(spark, tmp_path):
+    text = "password = 'elevenchars' 0123456789abcdefapi_key: twelve_chars"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "hex:25:42,assign:41:62"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert tuples(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans, 0)]
+
+
 def test_redaction_covers_overlapping_spans(spark):
     docs = documents(spark, [(1, "a secret: deadbeefdeadbeef+MORE b"), (2, "clean"), (3, None)])
     redacted = tuples(secret_scan.redact_secrets(docs), "doc_id", "text")
