@@ -1,8 +1,11 @@
 """Deduplicating an unbounded feed with claims that expire.
 
-A claim stays in Spark's keyed state until an event-time timer removes it. The state only holds and
-names claims. Who wins a key within a micro-batch is decided by ``claim_keys``, which spreads a
-flooding key over all tasks, and the state hears of such a key once per batch of a task's rows.
+A claim stays in Spark's keyed state until it has expired. Spark calls Python once for every group
+of that state, so keys share a fixed number of buckets and a large micro-batch adds no calls.
+
+The state only holds and names claims. Who wins a key within a micro-batch is decided by
+``claim_keys``, which spreads a flooding key over all tasks, and the state hears of such a key once
+per batch of a task's rows.
 """
 
 from collections.abc import Mapping
@@ -27,12 +30,13 @@ from tallyrail.sources.scratch import held
 from tallyrail.sources.store import Commit, Lookups, Store
 from tallyrail.sources.tables import CLAIM_ANSWERS, CLAIM_CLOCK
 from tallyrail.streaming import keyed_state
-from tallyrail.streaming.keyed_state import hold_claim
+from tallyrail.streaming.keyed_state import hold_claims
 from tallyrail.streaming.runner import Runner
 
 cloudpickle.register_pickle_by_value(keyed_state)
 
 _CLAIM = [KEY, "winner_seq", "claimed_at"]
+_KEYS_PER_BUCKET = 1024
 
 # The times that both a watermark and pandas can hold.
 _EARLIEST, _LATEST = utc("1970-01-02"), utc("2260-01-01")
@@ -65,7 +69,8 @@ def stream_claims(
             set_clock(commit, CLAIM_CLOCK, newest)
 
     feed = submissions.where(is_given(KEY)).select("seq", KEY, "submitted_at")
-    return runner.start("claims", feed, step, memory=LiveClaims(lifetime))
+    buckets = runner.expected_keys // _KEYS_PER_BUCKET + 1
+    return runner.start("claims", feed, step, memory=LiveClaims(lifetime, buckets))
 
 
 @dataclass(frozen=True)
@@ -73,15 +78,16 @@ class LiveClaims:
     """The ``Memory`` of the claims that have been made and have not expired."""
 
     lifetime: timedelta
+    buckets: int
 
     @property
     def shape(self) -> str:
-        """Claims that have been dropped might still hold under a longer lifetime."""
-        return f"{micros(self.lifetime)}-micros"
+        """Dropped claims might hold under a longer lifetime, and keys cannot change buckets."""
+        return f"{micros(self.lifetime)}-micros-{self.buckets}-buckets"
 
     def replies(self, feed: DataFrame, store: Store) -> Mapping[str, DataFrame]:
         """The ``live`` claims on the keys of each micro-batch."""
-        lifetime = micros(self.lifetime)
+        lifetime, earliest = micros(self.lifetime), micros(_EARLIEST - utc("1970-01-01"))
         asked = feed.select(_key_digest(), _event_time("submitted_at"))
         asks = asked.mapInArrow(keyed_state.latest_per_key, asked.schema).selectExpr(
             "*", "true AS asks", "0L AS claimed_at", "0L AS winner_seq"
@@ -99,9 +105,10 @@ class LiveClaims:
         live = (
             asks.unionByName(claims)
             .withWatermark("at", f"{lifetime // 1000 + 2} milliseconds")
-            .groupBy("key_digest")
+            .withColumn("bucket", F.pmod(F.xxhash64("key_digest"), F.lit(self.buckets)))
+            .groupBy("bucket")
             .applyInPandasWithState(
-                lambda key, frames, state: hold_claim(lifetime, key, frames, state),
+                lambda _, frames, state: hold_claims(lifetime, earliest, frames, state),
                 keyed_state.LIVE_CLAIM,
                 keyed_state.CLAIM_STATE,
                 "update",

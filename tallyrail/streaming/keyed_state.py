@@ -1,4 +1,4 @@
-"""What Spark's keyed state operators do with the few rows that they get per key.
+"""What Spark's keyed state operators do with the rows of one account or one bucket of keys.
 
 This module is sent to the executors by value, so it imports nothing of the library. All times are
 microseconds since 1970.
@@ -14,8 +14,9 @@ VELOCITY_STATE = "latest_at bigint, velocity_count bigint"
 VELOCITY_CARRY = f"account_key string, slice_no bigint, {VELOCITY_STATE}"
 SLICE_SUMMARY = ("slice_no", "place", "newest", "session_start", "session_place")
 
-CLAIM_STATE = "claimed_at bigint, winner_seq bigint"
-LIVE_CLAIM = f"key_digest string, {CLAIM_STATE}"
+CLAIM_STATE = "key_digests array<string>, claimed_at array<bigint>, winner_seqs array<bigint>"
+LIVE_CLAIM = "key_digest string, claimed_at bigint, winner_seq bigint"
+CLAIM_MENTION = ("key_digest", "asks", "claimed_at", "winner_seq")
 
 
 def carry_velocity(
@@ -37,21 +38,36 @@ def carry_velocity(
         yield _frame(carries, VELOCITY_CARRY)
 
 
-def hold_claim(
-    lifetime: int, key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+def hold_claims(
+    lifetime: int, earliest: int, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep a key's latest claim until its timer fires, and name it to the rows that ask."""
+    """Keep the latest claim on each key of a bucket, and name those that rows ask for.
+
+    Expired claims go whenever the bucket is touched, and a timer removes it after its last one.
+    No event time lies before ``earliest``, so no claim expires before the watermark is there.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    rows = [row for frame in frames for row in _rows(frame, ("asks", "claimed_at", "winner_seq"))]
-    claims = [tuple(claim) for asks, *claim in rows if not asks]
-    if claim := max([*claims, state.getOption or ()]):
-        state.update(claim)
-        expiry_millis = -(-(claim[0] + lifetime) // 1000)
-        state.setTimeoutTimestamp(max(expiry_millis, state.getCurrentWatermarkMs() + 1))
-        if len(claims) < len(rows):
-            yield _frame([(*key, *claim)], LIVE_CLAIM)
+    claims, asked = {claim[0]: claim for claim in zip(*state.getOption or ())}, set()
+    for frame in frames:
+        for digest, asks, claimed_at, winner_seq in _rows(frame, CLAIM_MENTION):
+            if asks:
+                asked.add(digest)
+            else:
+                claims[digest] = max((digest, claimed_at, winner_seq), claims.get(digest, ()))
+    if not claims:
+        return
+
+    def expiry_millis(claim: tuple) -> int:
+        return -(-max(claim[1] + lifetime, earliest) // 1000)
+
+    watermark = state.getCurrentWatermarkMs()
+    live = [claim for claim in claims.values() if expiry_millis(claim) >= watermark]
+    state.update(tuple(map(list, zip(*live))) or ([], [], []))
+    state.setTimeoutTimestamp(max([watermark + 1, *map(expiry_millis, live)]))
+    if named := [claim for digest, claim in claims.items() if digest in asked]:
+        yield _frame(named, LIVE_CLAIM)
 
 
 def latest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

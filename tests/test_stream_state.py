@@ -3,8 +3,9 @@
 from datetime import timedelta
 from pathlib import Path
 from random import Random
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -21,7 +22,7 @@ from tallyrail.sources import tables
 from tallyrail.sources.tables import CLAIM_ANSWERS, NOTIFICATIONS, SUBMISSIONS, TOPIC_RECORDS
 from tallyrail.streaming.claims import stream_claims
 from tallyrail.streaming.events import stream_consumer, stream_fanout
-from tallyrail.streaming.keyed_state import latest_per_key
+from tallyrail.streaming.keyed_state import CLAIM_MENTION, hold_claims, latest_per_key
 from tallyrail.streaming.payouts import stream_payout_matching
 from tallyrail.streaming.runner import await_all
 from tests.support import (
@@ -187,6 +188,29 @@ def test_timers_drop_expired_claims_and_a_late_row_still_finds_its_claim(spark,
     assert {folder.parent.name for folder in rewritten} == {tables.CLAIM_CLOCK.name}
 
 
+def test_many_keys_share_a_few_groups_of_state_and_keep_their_own_claims(spark, store_of, tmp_path):
+    store, feed = store_of(), Feed(spark, tmp_path, SUBMISSIONS)
+    firsts = [submission(n, n) for n in range(1, 201)]
+    retries = [submission(200 + n, 400, idempotency_key=f"key-{n}") for n in range(1, 201)]
+    for rows in (firsts, retries):
+        feed.add(*rows)
+        stream = stream_claims(runner_of(store, expected_keys=3000), feed.stream)
+        stream.awaitTermination()
+    assert state_rows(stream) == 3
+    winners = keyed(store.read(CLAIM_ANSWERS).where("seq > 200"), "seq", "winner_seq")
+    assert winners == {200 + n: n if n > 100 else 200 + n for n in range(1, 201)}
+
+
+def test_a_busy_bucket_drops_its_expired_claims():
+    state = Mock(hasTimedOut=False, getOption=(["old", "live"], [1000, 9000], [1, 2]))
+    state.getCurrentWatermarkMs.return_value = 10
+    mentions = pd.DataFrame([("live", True, 0, 0), ("new", False, 9500, 3)], columns=CLAIM_MENTION)
+    [named] = hold_claims(5000, 0, [mentions], state)
+    assert named.values.tolist() == [["live", 9000, 2]]
+    state.update.assert_called_once_with((["live", "new"], [9000, 9500], [2, 3]))
+    state.setTimeoutTimestamp.assert_called_once_with(15)
+
+
 def test_a_flooding_key_reaches_the_state_once_per_batch():
     flood = pa.record_batch({"key_digest": ["flood"] * 999 + ["other"], "at": range(1000)})
     [thinned] = latest_per_key([flood])
