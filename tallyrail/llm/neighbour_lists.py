@@ -1,105 +1,80 @@
 """The steps of NN-descent and graph search that run inside a task, on one block of nodes.
 
-A *list* row has an ``owner``, the nodes it knows as ``others``, best first, their ``scores``, and
-``fresh`` flags for those that it has only just met. An *offer* row holds all that one block has
-found for one ``group`` of owners.
+Inside a block, a node is known by its place. A *circle* holds the neighbours of one node, forwards
+and backwards, so that its members are neighbours of neighbours. A neighbour is *fresh* if it was
+first met in the last round.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyrail.llm.arrays import lists, places_in_segments, run_bounds, spans_of_size
-
-LIST_SCHEMA = "owner bigint, others array<bigint>, scores array<double>, fresh array<boolean>"
-OFFER_SCHEMA = "group bigint, owners array<bigint>, others array<bigint>, scores array<double>"
+from tallyrail.llm.arrays import bounds_of, lists, places_in_segments, run_bounds, spans_of_size
 
 # Arrays of about this many numbers are multiplied or sorted at a time.
 _STEP_VALUES = 1 << 19
 
+# Vectors are gathered so many numbers at a time, and used while they are in the processor's cache.
+_CACHED_VALUES = 1 << 16
+
+# The queries that walk together have about this many bytes to note which nodes they have seen.
+_SEEN_BYTES = 32 << 20
 
-def introduce(width: int, offers_per_circle: int, seated: pa.Table) -> pa.Table:
-    """Score the members of each circle against each other, and offer each its best finds.
+_SHORTCUTS = 2
+_LEAST_SCORE = np.finfo(float).min
 
-    A circle holds the neighbours of one centre, so its members are neighbours of neighbours. Two
-    members meet only if one of them is fresh. A find must reach the member's ``floor``.
+
+def descend(degree: int, settled_share: float, most_rounds: int, block: pa.Table) -> pa.Table:
+    """Add each node's ``links``, and the share of edges that ``changed`` in the last round.
+
+    In the first round, nodes meet in random circles.
     """
-    nodes, firsts, places = np.unique(
-        seated["node"].to_numpy(), return_index=True, return_inverse=True
-    )
-    members = seated.take(firsts)
-    vectors, floors = _matrix(members["vector"]), members["floor"].to_numpy()
-    seats, is_fresh = _seating(seated["centre"].to_numpy(), places, seated["fresh"].to_numpy())
-    size = seats.shape[1]
-    owners, others, scores = [], [], []
-    values_per_circle = size * max(size, vectors.shape[1])
-    for part in spans_of_size(np.full(len(seats), values_per_circle), _STEP_VALUES):
-        places, fresh = seats[part], is_fresh[part]
-        gathered = vectors[places].astype(np.float64, copy=False)
-        products = gathered @ gathered.transpose(0, 2, 1)
-        wanted = (fresh[:, :, None] | fresh[:, None, :]) & (products >= floors[places][:, :, None])
-        wanted &= (places >= 0)[:, :, None] & (places >= 0)[:, None, :] & ~np.eye(size, dtype=bool)
-        if size > offers_per_circle:
-            ranked = np.sort(np.where(wanted, products, -np.inf))
-            wanted &= products >= ranked[:, :, -offers_per_circle, None]
-        circle, owner, other = np.nonzero(wanted)
-        owners.append(places[circle, owner])
-        others.append(places[circle, other])
-        scores.append(products[wanted])
-    owners, others, scores = map(np.concatenate, (owners, others, scores))
-    return _offers(width, nodes, members["group"].to_numpy(), owners, nodes[others], scores)
-
-
-def merge(width: int, known: pa.Table, offers: pa.Table) -> pa.Table:
-    """Each owner's best of what it knew and what it is offered. Only the unknown are fresh."""
-    rows = known["others"].combine_chunks().value_parent_indices().to_numpy()
-    owners = np.concatenate([known["owner"].to_numpy()[rows], _flat(offers["owners"])])
-    others, scores = (
-        np.concatenate([_flat(known[name]), _flat(offers[name])]) for name in ("others", "scores")
-    )
-    order = _best(width, pd.factorize(owners)[0], others, scores)
-    bounds = run_bounds(owners[order])
-    return pa.table(
-        {
-            "owner": owners[order[bounds[:-1]]],
-            "others": lists(others[order], bounds),
-            "scores": lists(scores[order], bounds),
-            "fresh": lists(order >= len(rows), bounds),
-        }
-    )
-
-
-def split_by_block(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each row's ``wanted`` nodes into one row per ``block`` that holds any of them."""
-    for batch in batches:
-        for part in spans_of_size(batch["wanted"].value_lengths().to_numpy(), _STEP_VALUES // 8):
-            rows = batch[part]
-            nodes = rows["wanted"].flatten().to_numpy()
-            keys = rows["wanted"].value_parent_indices().to_numpy() * blocks + nodes % blocks
-            order = np.argsort(keys)
-            bounds = run_bounds(keys[order])
-            row, block = np.divmod(keys[order[bounds[:-1]]], blocks)
-            asks = rows.drop_columns("wanted").take(row)
-            asks = asks.append_column("wanted", lists(nodes[order], bounds))
-            yield asks.select(batch.schema.names).append_column("block", pa.array(block))
-
-
-def answer(width: int, asks: pa.Table, block: pa.Table) -> pa.Table:
-    """Score the nodes that queries want from one block, and offer each query its best finds."""
+    block, random = block.sort_by("node"), np.random.default_rng(0)
+    vectors, count = _matrix(block["vector"]).astype(float), len(block)
+    known, places = _BestLists(count, degree), np.arange(count)
+    centres = np.concatenate([places // degree, places // degree + count // degree + 1])
+    members = np.concatenate([random.permutation(count), random.permutation(count)])
+    fresh = np.ones(len(members), bool)
+    for _ in range(most_rounds):
+        _introduce(vectors, *_seating(centres, members, fresh), known)
+        owners, others, is_new = known.end_round()
+        backwards = random.permutation(len(others))
+        backwards = backwards[np.argsort(_narrow(others[backwards]), kind="stable")]
+        backwards = backwards[places_in_segments(run_bounds(others[backwards])) < degree]
+        centres = np.concatenate([owners, others[backwards]])
+        members = np.concatenate([others, owners[backwards]])
+        fresh = np.concatenate([is_new, is_new[backwards]])
+        if (changed := is_new.sum() / (count * degree)) <= settled_share:
+            break
+    # A few far links, and a ring through all nodes, leave no node out of reach.
+    centres = np.concatenate([centres, np.tile(places, 1 + _SHORTCUTS)])
+    far = [(places + 1) % count, random.integers(count, size=count * _SHORTCUTS)]
+    seats, _ = _seating(centres, np.concatenate([members, *far]), np.ones(len(centres), bool))
+    links = lists(block["node"].to_numpy()[seats[seats >= 0]], bounds_of((seats >= 0).sum(axis=1)))
+    return block.append_column("links", links).append_column("changed", pa.repeat(changed, count))
+
+
+def answer(width: int, k: int, asks: pa.Table, block: pa.Table) -> pa.Table:
+    """Walk one block's graph with a beam of that ``width``, and list each query's ``k`` best."""
     block = block.sort_by("node")
     queries, vectors = _of_one_length(asks["vector"], block["vector"])
-    nodes = _flat(asks["wanted"])
-    askers = asks["wanted"].combine_chunks().value_parent_indices().to_numpy()
-    rows = pd.Index(block["node"].to_numpy()).get_indexer(nodes)
-    scores, step = np.empty(len(nodes)), _STEP_VALUES // 8 // max(vectors.shape[1], 1) + 1
-    for start in range(0, len(nodes), step):
-        part = slice(start, start + step)
-        scores[part] = np.einsum("ij,ij->i", vectors[rows[part]], queries[askers[part]])
-    good = np.flatnonzero(scores >= asks["floor"].to_numpy()[askers])
-    owners, groups = asks["owner"].to_numpy(), asks["group"].to_numpy()
-    return _offers(width, owners, groups, askers[good], nodes[good], scores[good])
+    ids, nodes, links = asks["vec_id"].to_numpy(), block["node"].to_numpy(), _link_places(block)
+    own = pd.Index(block["fingerprint"].to_numpy()).get_indexer(asks["fingerprint"].to_numpy())
+    firsts = np.where(own >= 0, own, (pd.util.hash_array(ids) % len(nodes)).astype(int))
+    width = min(width, len(nodes))
+    strides = np.arange(width) * (len(nodes) // width)
+    values_per_query = max(width, links.shape[1]) * max(vectors.shape[1], links.shape[1])
+    step = min(2 * _STEP_VALUES // values_per_query, _SEEN_BYTES // len(nodes)) + 1
+    answers = []
+    for part in spans_of_size(np.ones(len(ids), int), step):
+        starts = (firsts[part, None] + strides) % len(nodes)
+        askers, places = _walk(vectors, links, queries[part], starts)
+        scores = _paired_scores(queries[part], askers, vectors, places)
+        best = _best(k, askers, places, scores)
+        best = best[~np.isnan(scores[best])]
+        columns = [ids[part][askers[best]], nodes[places[best]], scores[best]]
+        answers.append(pa.table(columns, ["query_id", "node", "score"]))
+    return pa.concat_tables(answers)
 
 
 def best_scores(k: int, skip_own_id: bool, asks: pa.Table, block: pa.Table) -> pa.Table:
@@ -116,6 +91,125 @@ def best_scores(k: int, skip_own_id: bool, asks: pa.Table, block: pa.Table) -> p
     return pa.table({"query_id": askers[rows], "score": best[rows, places]})
 
 
+class _BestLists:
+    """Each node's best neighbours so far, and the ``floors`` that a score must reach to join them.
+
+    An edge is one number, since numbers sort far faster than rows. Its bits are the owner, the
+    leading bits of the negated score, the neighbour, and whether that is fresh.
+    """
+
+    def __init__(self, count: int, degree: int):
+        self.floors = np.full(count, -np.inf)
+        self._degree, self._node_bits = degree, count.bit_length()
+        self._score_bits = 62 - 2 * self._node_bits
+        self._edges, self._offers, self._waiting = np.zeros(0, np.int64), [], 0
+
+    def offer(self, owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:
+        """Note some finds. They are merged whenever they would fill all lists once."""
+        ranks = _flipped((-scores).view(np.int64)) >> (64 - self._score_bits)
+        ranked = (owners << self._score_bits) + ranks + (1 << self._score_bits - 1)
+        self._offers.append((ranked << self._node_bits | others) << 1 | 1)
+        self._waiting += len(owners)
+        if self._waiting >= len(self.floors) * self._degree:
+            self._merge()
+
+    def end_round(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each edge's owner and neighbour, and whether it is fresh. Afterwards none is."""
+        self._merge()
+        edges, self._edges = self._edges, self._edges & ~1
+        return edges >> 63 - self._node_bits, edges >> 1 & 2**self._node_bits - 1, edges & 1 == 1
+
+    def _merge(self) -> None:
+        edges = np.sort(np.concatenate([self._edges, *self._offers]))
+        edges = edges[run_bounds(edges >> 1)[:-1]]
+        places = places_in_segments(run_bounds(edges >> 63 - self._node_bits))
+        self._edges, self._offers, self._waiting = edges[places < self._degree], [], 0
+        lasts = edges[places == self._degree - 1] >> self._node_bits + 1
+        owners, ranks = np.divmod(lasts, 1 << self._score_bits)
+        leading = (ranks - (1 << self._score_bits - 1)) << (64 - self._score_bits)
+        self.floors[owners] = -_flipped(leading).view(float)
+
+
+def _flipped(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of doubles into integers of the same order, or back."""
+    return bits ^ (bits >> 63 & 2**63 - 1)
+
+
+def _introduce(
+    vectors: np.ndarray, seats: np.ndarray, is_fresh: np.ndarray, known: _BestLists
+) -> None:
+    """Score the members of each circle against each other. Two meet only if one is fresh."""
+    busy, size = np.flatnonzero(is_fresh.any(axis=1)), seats.shape[1]
+    values_per_circle = size * max(size, vectors.shape[1])
+    for part in spans_of_size(np.full(len(busy), values_per_circle), _STEP_VALUES // 4):
+        places, fresh = seats[busy[part]], is_fresh[busy[part]].ravel()
+        gathered = vectors.take(places, axis=0)
+        products = gathered @ gathered.transpose(0, 2, 1)
+        good = np.flatnonzero(products >= known.floors[places][:, :, None])
+        one, other = good // size, good // size**2 * size + good % size
+        owners, others = places.take(one), places.take(other)
+        meet = (fresh[one] | fresh[other]) & (owners >= 0) & (others >= 0) & (one != other)
+        known.offer(owners[meet], others[meet], products.take(good[meet]))
+
+
+def _walk(
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a node that ends in its beam, or ties with the last one there.
+
+    A beam begins as the query's ``starts``. Each step follows the links of its best node that is
+    still pending, until none is.
+    """
+    askers, wanted, met = np.arange(len(queries)), starts, []
+    seen, floors = np.zeros(len(queries) * len(vectors), bool), np.empty(len(queries))
+    beams, scores, pending = starts, np.full(starts.shape, -np.inf), np.full(starts.shape, -np.inf)
+    while len(askers):
+        marks, rows = wanted + askers[:, None] * len(vectors), np.arange(len(askers))
+        products, step = np.empty((*wanted.shape, 1)), _CACHED_VALUES // vectors[wanted[0]].size + 1
+        for start in range(0, len(askers), step):
+            part = slice(start, start + step)
+            products[part] = vectors.take(wanted[part], axis=0) @ queries[askers[part], :, None]
+        found = np.where(seen.take(marks), -np.inf, np.fmax(products[:, :, 0], _LEAST_SCORE))
+        seen[marks] = True
+        good = np.flatnonzero(found >= np.maximum(scores[:, :1], _LEAST_SCORE))
+        met.append((marks.take(good), found.take(good)))
+
+        # The partition leaves the least score of each beam in its first place.
+        scores, extra = np.hstack([scores, found]), found.shape[1]
+        best = np.argpartition(scores, extra)[:, extra:] + rows[:, None] * scores.shape[1]
+        beams, pending = np.hstack([beams, wanted]), np.hstack([pending, found])
+        beams, scores, pending = beams.take(best), scores.take(best), pending.take(best)
+        floors[askers], following = scores[:, 0], pending.argmax(axis=1)
+        goes_on, wanted = pending[rows, following] > -np.inf, links[beams[rows, following]]
+        pending[rows, following] = -np.inf
+        if not goes_on.all():
+            walking = askers, wanted, beams, scores, pending
+            askers, wanted, beams, scores, pending = (each[goes_on] for each in walking)
+    marks, found = map(np.concatenate, zip(*met))
+    return np.divmod(marks[found >= floors[marks // len(vectors)]], len(vectors))
+
+
+def _link_places(block: pa.Table) -> np.ndarray:
+    """Each node's links as a row of places, padded with its own."""
+    places = pd.Index(block["node"].to_numpy()).get_indexer(_flat(block["links"]))
+    if (places < 0).any():
+        raise ValueError("the index has links between blocks; build it again")
+    lengths = block["links"].combine_chunks().value_lengths().to_numpy()
+    links = np.repeat(np.arange(len(block))[:, None], lengths.max(), axis=1)
+    links[np.arange(links.shape[1]) < lengths[:, None]] = places
+    return links
+
+
+def _paired_scores(
+    queries: np.ndarray, askers: np.ndarray, vectors: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The inner product of each pair, added up in the same order wherever the pair stands."""
+    scores = np.empty(len(places))
+    for part in spans_of_size(np.full(len(places), vectors.shape[1]), _CACHED_VALUES):
+        scores[part] = np.einsum("ij,ij->i", vectors[places[part]], queries[askers[part]])
+    return scores
+
+
 def _best(width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The places of each owner's ``width`` best others in order, with ties to the lesser.
 
@@ -127,42 +221,17 @@ def _best(width: int, owners: np.ndarray, others: np.ndarray, scores: np.ndarray
     return order[places_in_segments(run_bounds(owners[order])) < width]
 
 
-def _offers(
-    width: int,
-    ids: np.ndarray,
-    groups: np.ndarray,
-    owners: np.ndarray,
-    others: np.ndarray,
-    scores: np.ndarray,
-) -> pa.Table:
-    """Offer rows of the best finds. ``owners`` are places in ``ids`` and ``groups``."""
-    order = _best(width, owners, others, scores)
-    order = order[np.argsort(_narrow(groups[owners[order]]), kind="stable")]
-    owners = owners[order]
-    bounds = run_bounds(groups[owners])
-    return pa.table(
-        {
-            "group": groups[owners[bounds[:-1]]],
-            "owners": lists(ids[owners], bounds),
-            "others": lists(others[order], bounds),
-            "scores": lists(scores[order], bounds),
-        }
-    )
-
-
 def _seating(
     centres: np.ndarray, members: np.ndarray, fresh: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """One row per circle: its distinct members, padded with -1, and which of them are fresh."""
-    circles, names = pd.factorize(centres, sort=True)
-    _, firsts, seat_of = np.unique(
-        circles * len(members) + members, return_index=True, return_inverse=True
-    )
-    chairs = places_in_segments(run_bounds(circles[firsts]))[seat_of]
-    seats = np.full((len(names), chairs.max() + 1), -1)
-    is_fresh = np.zeros(seats.shape, bool)
-    seats[circles, chairs] = members
-    is_fresh[circles[fresh], chairs[fresh]] = True
+    bits = int(members.max(initial=0)).bit_length()
+    seated = np.sort((centres << bits | members) << 1 | fresh)
+    seated = seated[run_bounds(seated >> 1)[1:] - 1]
+    sizes = np.diff(run_bounds(seated >> bits + 1))
+    is_taken = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    seats, is_fresh = np.full(is_taken.shape, -1), np.zeros(is_taken.shape, bool)
+    seats[is_taken], is_fresh[is_taken] = seated >> 1 & 2**bits - 1, seated & 1
     return seats, is_fresh
 
 

@@ -1,26 +1,26 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph and greedy search on it.
 
 After Dong, Charikar and Li, "Efficient k-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). Each round joins the graph's edges, forwards and backwards, with the vectors, so
-that the neighbours of every node meet and keep whichever of each other are better than they had.
-A search keeps a beam of the best nodes per query, and follows their links until nothing improves.
-
-There is one graph over all vectors. Neither it nor they are ever broadcast or collected: a task
-holds one block of bounded size, and a round or hop costs in proportion to the nodes or queries.
+Measures" (2011). In each round the neighbours of every node meet, and keep whichever of each other
+are better than they had. A search keeps a beam of the best nodes per query, and follows their links
+until nothing improves.
+
+The vectors are dealt into blocks of bounded size, and each block has a graph of its own. Rounds and
+hops therefore need no shuffle, and building costs in proportion to the vectors. Spark takes every
+query to every block and ranks the finds together, so a search costs one walk per query and block.
+Nothing is broadcast or collected: a task holds one block and a bounded group of queries.
 """
 
 from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrail.llm import neighbour_lists
-from tallyrail.llm.neighbour_lists import LIST_SCHEMA, OFFER_SCHEMA
 from tallyrail.llm.staging import staged
 from tallyrail.llm.tasks import ship_library
 from tallyrail.plans.groups import first_per_key, lookup, with_position
@@ -32,8 +32,9 @@ PROBES = 500
 # A block that more queries than this ask at once is copied to several tasks.
 ASKS_PER_TASK = 8192
 
-_SHORTCUTS = 2
-_NO_FLOOR = float("-inf")
+# An index that would fit into one block is still shared out, unless the blocks would be tiny.
+_LEAST_BLOCKS = 4
+_TINY_BLOCK = 1024
 
 # Two ways to add up the same inner product may differ by this share.
 _ROUNDING = 1e-12
@@ -48,8 +49,8 @@ class Descent:
     """Each node keeps ``degree`` neighbours.
 
     Rounds end when less than ``settled_share`` of the edges change, or with an
-    ``UnsettledGraphWarning`` after ``most_rounds``. The circles of a block hold at most about
-    ``block_values`` vector components.
+    ``UnsettledGraphWarning`` after ``most_rounds``. The vectors, lists and circles of a block are
+    at most about ``block_values`` numbers.
     """
 
     degree: int = 32
@@ -67,7 +68,7 @@ class NeighbourGraph:
     """An index. Equal vectors share a node, so that copies cannot crowd a neighbourhood.
 
     ``nodes`` has ``node`` (gapless from 0), ``block``, ``fingerprint``, ``vector`` and ``links``.
-    ``members`` has the ``node`` of every ``vec_id``.
+    Links stay within their block. ``members`` has the ``node`` of every ``vec_id``.
     """
 
     nodes: DataFrame
@@ -102,27 +103,16 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Neighbou
         usable = staged(_usable(embeddings))
         originals = staged(first_per_key(usable, ["fingerprint"], "vec_id"))
         count, dimensions = originals.agg(F.count("*"), F.max(F.size("vector"))).first()
-        blocks = count * 2 * descent.degree * max(dimensions or 0, 64) // descent.block_values + 1
+        needed = count * ((dimensions or 0) + 4 * descent.degree) // descent.block_values + 1
+        blocks = max(min(needed, count), min(_LEAST_BLOCKS, count // _TINY_BLOCK), 1)
         # Nodes are numbered in the order of their least ids, which therefore decide all ties.
         numbered = with_position(originals, "place", "vec_id")
         nodes = staged(numbered.select((F.col("place") - 1).alias("node"), "fingerprint", "vector"))
 
-        known = _descend(nodes.select("node", "vector"), count, blocks, descent)
-        near = _circles(known, descent.degree, 0).groupBy(F.col("centre").alias("node"))
-        near = near.agg(F.collect_set("member").alias("near"))
-        # A few far links, and a ring through all nodes, leave no node out of reach.
-        ring = F.array((F.col("node") + 1) % max(count, 1))
-        far = F.concat(ring, _random_nodes(F.col("node"), _SHORTCUTS, count))
-        linked = nodes.join(near, "node", "left").select(
-            *nodes.columns,
-            (F.col("node") % blocks).alias("block"),
-            F.array_union(F.coalesce("near", far), far).alias("links"),
-        )
+        linked = _descend(nodes, blocks, descent)
         ids = usable.select("vec_id", "fingerprint")
         members = lookup(ids, nodes.select("fingerprint", "node"), ["fingerprint"])
-        return NeighbourGraph(
-            staged(linked, lasting=True), staged(members.drop("fingerprint"), lasting=True)
-        )
+        return NeighbourGraph(linked, staged(members.drop("fingerprint"), lasting=True))
 
 
 def search(
@@ -132,18 +122,16 @@ def search(
 
     Queries have the columns and rules of ``build_graph``. The score is the inner product in double
     precision, and ties go to the lesser id. A query gets all candidates if there are fewer than
-    ``k``. A wider ``beam`` finds more of the true neighbours. A search starts from random nodes,
-    and from the node of the query's own vector if there is one.
+    ``k``. A wider ``beam`` finds more of the true neighbours. In each block, a search starts from
+    scattered nodes, and from the node of the query's own vector if that is there.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark, width = queries.sparkSession, max(beam, k + 1)
     ship_library(spark)
     with Scratch(spark):
-        asking = staged(_usable(queries).withColumnRenamed("vec_id", "owner"))
-        beams = _walk(graph.nodes, asking, width)
-        top = F.slice(F.arrays_zip("others", "scores"), 1, k + 1)
-        found = beams.select("owner", F.inline(top)).toDF("query_id", "node", "score")
+        finds = _walk(graph.nodes, staged(_usable(queries)), width, k + 1)
+        found = staged(_top(finds, k + 1, "query_id", F.desc("score"), F.col("node")).drop("rank"))
         # Of equal vectors, only the least ids can be among the nearest.
         least_ids = _top(graph.members, k + 1, "node", F.col("vec_id")).drop("rank")
         listed = least_ids.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
@@ -166,7 +154,7 @@ def search_to_recall(
 
     A beam of fixed width finds less as an index grows. So the answers to ``probes`` queries, chosen
     by hash, are held against brute force, and must pass by three standard errors. They decide only
-    the width: every query is answered by the graph. Earlier tries cost about as much as the last.
+    the width: all queries are then answered by the graph, once.
 
     Every row also has the ``beam`` that was used, and the probes' mean as ``measured_recall``.
     """
@@ -178,13 +166,13 @@ def search_to_recall(
         drawn = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(probes)
         drawn = staged(drawn.select("vec_id", F.col("vector").alias("embedding")))
         while True:
-            found = search(graph, queries, k, beam)
+            found = search(graph, drawn, k, beam)
             measured = measure_recall(graph.embeddings(), drawn, found, k)
             mean, reached = measured.agg(F.avg(recall), at_least).first()
             # A beam that holds every node has seen them all.
             if reached is None or reached >= least_recall or beam >= graph.nodes.count():
                 report = {"beam": F.lit(beam), "measured_recall": F.lit(mean).cast("double")}
-                return found.withColumns(report)
+                return search(graph, queries, k, beam).withColumns(report)
             beam *= 2
 
 
@@ -253,118 +241,50 @@ def _usable(rows: DataFrame) -> DataFrame:
     return first_per_key(usable, ["vec_id"], "fingerprint")
 
 
-def _descend(vectors: DataFrame, count: int, blocks: int, descent: Descent) -> DataFrame:
-    """Every node's list of neighbours. In the first round, nodes meet in random circles."""
-    degree, known = descent.degree, None
-    circle_count = 2 * (count // degree + 1)
-    circles = vectors.select(
-        F.explode(_random_nodes(F.col("node"), 2, circle_count)).alias("centre"),
-        F.col("node").alias("member"),
-        F.lit(True).alias("fresh"),
-    )
-    standing = vectors.withColumn("floor", F.lit(_NO_FLOOR))
-    for number in range(1, descent.most_rounds + 1):
-        offers_per_circle = degree if known is None else degree // 4 + 1
-        offers = _introduced(circles, standing, blocks, degree, offers_per_circle)
-        known = _merged(known, offers, degree, blocks)
-        changed = _fresh_count(known)
-        if changed <= descent.settled_share * count * degree:
-            break
-        if number == descent.most_rounds:
-            message = f"{changed / (count * degree):.0%} of the edges changed in round {number}"
-            warnings.warn(f"{message}; raise most_rounds", UnsettledGraphWarning, stacklevel=3)
-            break
-        circles = staged(_circles(known, degree, number))
-        floors = known.select(F.col("owner").alias("node"), _floor(degree))
-        standing = vectors.join(floors, "node", "left").fillna(_NO_FLOOR, "floor")
-    return known
-
-
-def _introduced(
-    circles: DataFrame, standing: DataFrame, blocks: int, degree: int, offers_per_circle: int
-) -> DataFrame:
-    """Join the circles with their members' vectors, and return what the members find there."""
-
-    def introduce(seated: pa.Table) -> pa.Table:
-        return neighbour_lists.introduce(degree, offers_per_circle, seated)
-
-    seated = lookup(circles.withColumnRenamed("member", "node"), standing, ["node"], "inner")
-    places = {"block": F.col("centre") % blocks, "group": _group("node", blocks)}
-    return seated.withColumns(places).groupBy("block").applyInArrow(introduce, OFFER_SCHEMA)
-
-
-def _circles(known: DataFrame, degree: int, salt: int) -> DataFrame:
-    """Each ``centre`` with its neighbours, and with ``degree`` of those that have it as theirs."""
-    edges = known.select("owner", F.inline(F.arrays_zip("others", "fresh")))
-    forwards = edges.toDF("centre", "member", "fresh")
-    draw = F.xxhash64("centre", "member", F.lit(salt))
-    backwards = _top(edges.toDF("member", "centre", "fresh"), degree, "centre", draw)
-    return forwards.unionByName(backwards.drop("rank"))
-
-
-def _walk(nodes: DataFrame, queries: DataFrame, width: int) -> DataFrame:
-    """Each query's beam, once the links of all nodes in it have been followed."""
-    count, blocks = nodes.agg(F.count("*"), F.coalesce(F.max("block"), F.lit(0)) + 1).first()
-    query_count, beams = queries.count(), None
-    own_nodes = lookup(queries, nodes.select("fingerprint", "node"), ["fingerprint"])
-    starts = _random_nodes(F.col("owner"), width, count)
-    asks = own_nodes.where(F.lit(count > 0)).select(
-        "owner",
-        "vector",
-        F.lit(_NO_FLOOR).alias("floor"),
-        F.array_union(starts, F.array_compact(F.array("node"))).alias("wanted"),
-    )
-    groups = query_count * width // ASKS_PER_TASK + 1
-    while True:
-        asks = asks.withColumn("group", _group("owner", groups))
-        offers = _scored(asks, nodes, blocks, width, may_be_hot=query_count > ASKS_PER_TASK)
-        beams = _merged(beams, offers, width, groups)
-        if not _fresh_count(beams):
-            return beams
-        entries = beams.select("owner", F.inline(F.arrays_zip("others", "fresh")))
-        frontier = entries.where("fresh").select("owner", F.col("others").alias("node"))
-        reached = lookup(frontier, nodes.select("node", "links"), ["node"], "inner")
-        wanted = F.array_except("reached", "others").alias("wanted")
-        asks = (
-            reached.groupBy("owner")
-            .agg(F.flatten(F.collect_list("links")).alias("reached"))
-            .join(beams, "owner")
-            .join(queries, "owner")
-            .select("owner", "vector", _floor(width), wanted)
+def _descend(nodes: DataFrame, blocks: int, descent: Descent) -> DataFrame:
+    """The nodes as a lasting table, each with its ``block`` and its ``links`` there."""
+    settings = descent.degree, descent.settled_share, descent.most_rounds
+
+    def descend(block: pa.Table) -> pa.Table:
+        return neighbour_lists.descend(*settings, block)
+
+    vector = nodes.schema["vector"].dataType.simpleString()
+    columns = f"node bigint, fingerprint string, vector {vector}, block int, links array<bigint>"
+    dealt = _one_task_each(nodes, "block", F.col("node") % blocks, blocks)
+    linked = staged(dealt.applyInArrow(descend, f"{columns}, changed double"), lasting=True)
+    (changed,) = linked.agg(F.max("changed")).first()
+    if changed is not None and changed > descent.settled_share:
+        message = f"{changed:.0%} of a block's edges changed in round {descent.most_rounds}"
+        warnings.warn(f"{message}; raise most_rounds", UnsettledGraphWarning, stacklevel=3)
+    return linked.drop("changed")
+
+
+def _walk(nodes: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
+    """Each query's ``k`` best finds in every block: ``query_id``, ``node`` and ``score``."""
+    schema = "query_id bigint, node bigint, score double"
+
+    def answer(asks: pa.Table, block: pa.Table) -> pa.Table:
+        return neighbour_lists.answer(width, k, asks, block) if len(asks) else pa.table({})
+
+    (blocks,) = nodes.agg(F.max("block") + 1).first()
+    if blocks is None:
+        return nodes.sparkSession.createDataFrame([], schema).limit(0)
+    groups = queries.count() // ASKS_PER_TASK + 1
+    asks = queries.withColumn("group", _group("vec_id", groups))
+    asks, copies = (
+        _one_task_each(rows, "tile", F.col("group") * blocks + F.col("block"), groups * blocks)
+        for rows in (
+            asks.withColumn("block", _each_below(blocks)),
+            nodes.withColumn("group", _each_below(groups)),
         )
+    )
+    return asks.cogroup(copies).applyInArrow(answer, schema)
 
 
-def _scored(
-    asks: DataFrame, nodes: DataFrame, blocks: int, width: int, may_be_hot: bool
-) -> DataFrame:
-    """Take each query to the blocks that hold its ``wanted`` nodes, and return their offers."""
-
-    def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return neighbour_lists.answer(width, asked, block)
-
-    schema = asks.withColumn("block", F.lit(None).cast("bigint")).schema
-    asks = asks.mapInArrow(partial(neighbour_lists.split_by_block, blocks), schema)
-    vectors, keys = nodes.select("block", "node", "vector"), ["block"]
-    if may_be_hot:
-        asks, keys = staged(asks), ["block", "copy"]
-        copies = asks.groupBy("block").agg(F.ceil(F.count("*") / ASKS_PER_TASK).alias("copies"))
-        own_copy = F.pmod(F.xxhash64("owner"), "copies")
-        asks = lookup(asks, copies, ["block"]).withColumn("copy", own_copy).drop("copies")
-        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        vectors = vectors.join(copies, "block").withColumn("copy", every_copy).drop("copies")
-    return asks.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(answer, OFFER_SCHEMA)
-
-
-def _merged(known: DataFrame | None, offers: DataFrame, width: int, groups: int) -> DataFrame:
-    """The owners' best lists, in which only what came from the offers is fresh."""
-
-    def merge(lists: pa.Table, offered: pa.Table) -> pa.Table:
-        return neighbour_lists.merge(width, lists, offered)
-
-    if known is None:
-        known = offers.sparkSession.createDataFrame([], LIST_SCHEMA).limit(0)
-    by_group = known.withColumn("group", _group("owner", groups)).groupBy("group")
-    return staged(by_group.cogroup(offers.groupBy("group")).applyInArrow(merge, LIST_SCHEMA))
+def _one_task_each(rows: DataFrame, name: str, number: Column, count: int) -> GroupedData:
+    """Group by a number below ``count``. Spark would merge groups whose bytes belie their work."""
+    numbered = rows.withColumn(name, number.cast("int"))
+    return numbered.repartitionById(count, F.col(name)).groupBy(name)
 
 
 def _group(owner: str, groups: int) -> Column:
@@ -375,20 +295,6 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
-def _fresh_count(known: DataFrame) -> int:
-    return known.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
-
-
-def _floor(width: int) -> Column:
-    """The score that a node must reach to enter a list."""
-    return F.coalesce(F.get("scores", width - 1), F.lit(_NO_FLOOR)).alias("floor")
-
-
-def _random_nodes(seed: Column, draws: int, count: int) -> Column:
-    numbers = F.sequence(F.lit(1), F.lit(draws))
-    return F.transform(numbers, lambda draw: F.pmod(F.xxhash64(seed, draw), F.lit(max(count, 1))))
-
-
 def _top(rows: DataFrame, count: int, key: str, *order: Column) -> DataFrame:
     """Each key's first rows with their ``rank``. Tasks cut their own before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))

@@ -1,6 +1,7 @@
 """Graph search against multiplying every query with every vector."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -63,6 +64,24 @@ def test_a_narrow_beam_is_widened_until_recall_is_reached(spark):
     assert reported == pytest.approx(len(truth.intersection(probed)) / (5 * len(probes)))
 
 
+def test_rounds_and_hops_add_no_passes_over_the_index(spark):
+    vectors = np.random.default_rng(4).integers(-3, 4, size=(600, 12)).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    with patch.object(neighbours, "staged", side_effect=neighbours.staged) as steps:
+        graph = build_graph(rows, Descent(degree=16, block_values=1 << 14))
+        found = tuples(search(graph, rows.where("vec_id % 20 = 0"), 5))
+    assert steps.call_count <= 8
+    assert tuples(graph.nodes.groupBy("block").count()) == [(0, 200), (1, 200), (2, 200)]
+
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    assert found == [
+        (query, rank, other, products[query, other])
+        for query in range(0, 600, 20)
+        for rank, other in enumerate(np.argsort(-products[query], kind="stable")[:5], 1)
+    ]
+
+
 def test_odd_rows_ties_and_hot_blocks(splitting_spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ASKS_PER_TASK", 2)
     usable = {5: [1.0, 0.0], 3: [1.0, 0.0], -4: [1.0, 1.0], 9: [-2.0], 2**62: [0.0, 1.0, 7.0]}
