@@ -104,7 +104,7 @@ def test_odd_long_and_repeated_rows(spark):
     junk = [(0, prose(rng, 300).upper().replace(" ", "$$$ ")), (None, "spam " * 60)]
     junk += [(300, prose(rng, 49)), *enumerate(ODD_TEXTS, 400)]
     docs = with_clashes(documents(spark, good + junk), "kept", "text_hash", "counts")
-    left = drop_low_quality(docs, rules=QualityRules(default_threshold=0.8))
+    left = drop_low_quality(docs, rules=QualityRules(prior_threshold=0.8))
     assert left.columns == docs.columns
     assert Counter(tuples(left, "doc_id", "text")) == Counter(good)
 
