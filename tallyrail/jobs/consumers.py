@@ -79,12 +79,14 @@ def ledger_consumer(
 
     def handle(commit: Commit, valid: DataFrame) -> DataFrame:
         booked = commit.related(PAYMENTS, valid).select(
-            "payment_id", F.struct(*CAPTURES.columns).alias("booked")
+            "payment_id", F.struct(*CAPTURES.columns).dropFields("payment_id").alias("booked")
         )
         postable = events.first_events(valid.where(ledger.is_postable()))
         firsts = held(postable.join(booked, "payment_id", "left"))
         commit.append_new(LEDGER_ENTRIES, legs(firsts))
-        posted = firsts.dropna(subset="booked").select("booked.*", "record_id", "appended_at")
+        posted = firsts.dropna(subset="booked").select(
+            "payment_id", "booked.*", "record_id", "appended_at"
+        )
         commit.alongside(capture, commit, posted)
         return with_ledger_errors(valid, firsts.where(F.col("booked").isNull()))
 
@@ -130,7 +132,7 @@ def fraud_consumer(rules: FraudRules = FraudRules()) -> FraudConsumer:
 
 def store_slice(commit: Commit, valid: DataFrame, rules: FraudRules) -> None:
     """Store the payments that the fraud consumer sees for the first time as the next slice."""
-    unseen = events.first_events(valid)
+    unseen = events.first_events(valid).drop("partition_no", "key_hash", "verdict")
     for table in (FRAUD_ARRIVALS, FRAUD_SCORES):
         unseen = unseen.join(commit.related(table, valid), "payment_id", "left_anti")
     slice_no = F.lit(commit.store.ceiling(FRAUD_ARRIVALS, "slice_no") + 1)

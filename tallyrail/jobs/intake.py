@@ -35,8 +35,7 @@ def submit_payments(
     earlier_books: Store | None = None,
 ) -> None:
     """Book the submissions that have not been answered yet. See ``book``."""
-    is_small = estimated_bytes(submissions) * _FEW < estimated_bytes(store.read(PAYMENTS))
-    with store.commit("intake", small_input=is_small) as commit:
+    with store.commit("intake", small_input=_are_few(submissions, store)) as commit:
         book(commit, submissions, policy, earlier_books)
 
 
@@ -58,7 +57,10 @@ def book(
     holders = commit.related(BOOKED_KEYS if has_key_list else PAYMENTS, keys, [KEY])
     holders = BOOKED_KEYS.conform(holders)
     if earlier_books:
-        holders = holders.union(BOOKED_KEYS.conform(earlier_books.matching(PAYMENTS, keys, [KEY])))
+        earlier = earlier_books.read(PAYMENTS)
+        if _are_few(submissions, earlier_books):
+            earlier = earlier_books.matching(PAYMENTS, keys, [KEY])
+        holders = holders.union(BOOKED_KEYS.conform(earlier))
     if policy.limits is None and reference.has(AMOUNT_LIMITS):
         policy = replace(policy, limits=reference.read(AMOUNT_LIMITS))
     decided = held(intake.decide(unanswered, reference.read(ACCOUNTS), holders, policy))
@@ -72,6 +74,11 @@ def book(
     commit.append(ACKNOWLEDGEMENTS, decided)
 
 
+def _are_few(submissions: DataFrame, store: Store) -> bool:
+    """Whether looking the submissions' keys up moves less than joining all the store's payments."""
+    return estimated_bytes(submissions) * _FEW < estimated_bytes(store.read(PAYMENTS))
+
+
 def add_payments(commit: Commit, payments: DataFrame) -> None:
     """Write new payments and wait for that. The list of booked keys, if there is one, follows."""
     commit.append(PAYMENTS, payments)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyrail.functions.times import instant
 from tallyrail.operators import events, outbox
@@ -15,9 +16,23 @@ from tallyrail.sources.topics import Topics
 def drain_outbox(store: Store, topics: Topics, as_of: datetime, at_most: int | None = None) -> None:
     """Publish all pending outbox rows, or the ``at_most`` oldest, and stamp them with ``as_of``."""
     with store.commit("relay") as commit:
-        stored = store.read(OUTBOX, [PENDING])
-        rows = outbox.pending(stored) if at_most is None else outbox.oldest_pending(stored, at_most)
-        relay(commit, rows, topics, instant(as_of))
+        if at_most is None:
+            relay_pending(commit, F.lit(True), topics, instant(as_of))
+        else:
+            oldest = outbox.oldest_pending(store.read(OUTBOX, [PENDING]), at_most)
+            relay(commit, oldest, topics, instant(as_of))
+
+
+def relay_pending(commit: Commit, is_due: Column, topics: Topics, at: Column) -> None:
+    """``relay`` for the pending rows that meet a condition.
+
+    They are stamped as they are read, so their payloads are neither copied first nor joined.
+    """
+    waiting = outbox.pending(commit.store.read(OUTBOX, [PENDING]))
+    due = waiting.where(is_due)
+    if not due.isEmpty():
+        commit.rewrite(OUTBOX, waiting.withColumn("published_at", F.when(is_due, at)), [PENDING])
+        topics.publish(outbox.messages(due), at, commit.begin_sending("relay"))
 
 
 def relay(commit: Commit, rows: DataFrame, topics: Topics, at: Column) -> None:

@@ -1,6 +1,7 @@
 """Settling captured payments and reconciling the batches with the bank."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyrail.jobs.lifecycle import record_changes
 from tallyrail.model import State
 from tallyrail.operators import events, lifecycle, payouts, settlement
 from tallyrail.operators.settlement import BATCH_KEY, Schedule
-from tallyrail.plans.groups import lookup
+from tallyrail.plans.groups import look_up_reference, lookup
 from tallyrail.sources.scratch import held, kept
 from tallyrail.sources.store import Commit, Store
 from tallyrail.sources.tables import (
@@ -19,6 +20,7 @@ from tallyrail.sources.tables import (
     PAYMENTS,
     REFUSED_GROUPS,
     SETTLEMENT_BATCHES,
+    STATE_TRANSITIONS,
 )
 
 TOTAL_OVERFLOW = "TOTAL_OVERFLOW"
@@ -28,10 +30,31 @@ def settle(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> No
     """Make one batch per account, currency and due window of booking time that has none yet."""
     with store.commit("settlement") as commit:
         waiting = schedule.with_windows(settlement.captured(store.read(PAYMENTS, [State.CAPTURED])))
-        members = held_members(waiting.where(schedule.is_due(as_of)))
+        is_due, at = schedule.is_due(as_of), instant(as_of)
+        members = held_members(waiting.where(is_due))
         groups = members.groupBy(*BATCH_KEY).agg(*settlement.totals())
-        new = groups.join(store.read(SETTLEMENT_BATCHES), BATCH_KEY, "left_anti")
-        store_batches(commit, held(with_refusal(new)), members, instant(as_of))
+        taken = store.read(SETTLEMENT_BATCHES).selectExpr(*BATCH_KEY, "true AS taken").distinct()
+        groups = held(with_refusal(groups.join(taken, BATCH_KEY, "left")))
+        moved = _add_batches(commit, groups.where("taken IS NULL"), members, at)
+        commit.append(STATE_TRANSITIONS, moved)
+        if not commit.staged(STATE_TRANSITIONS).isEmpty():
+            _mark_settled(commit, waiting, is_due, groups.where("taken OR reason IS NOT NULL"), at)
+
+
+def _mark_settled(
+    commit: Commit, waiting: DataFrame, is_due: Column, unbatched: DataFrame, at: Column
+) -> None:
+    """Write all captured payments anew. The due ones are SETTLED, except in ``unbatched`` groups.
+
+    Where those groups are few they are broadcast, and the wide payment rows need no shuffle.
+    """
+    exceptions = held(unbatched.selectExpr(*BATCH_KEY, "true AS stays"))
+    has_keys = [F.col(name).isNotNull() for name in ("payment_id", *BATCH_KEY)]
+    moves = reduce(Column.__and__, has_keys, is_due & F.col("stays").isNull())
+    settled = {"state": F.lit(State.SETTLED), "updated_at": at}
+    current = {name: F.when(moves, value).otherwise(F.col(name)) for name, value in settled.items()}
+    marked = look_up_reference(waiting, exceptions, BATCH_KEY).withColumns(current)
+    commit.rewrite(PAYMENTS, marked, [State.CAPTURED])
 
 
 def carry_forward(store: Store, as_of: datetime, schedule: Schedule = Schedule()) -> DataFrame:
@@ -64,6 +87,11 @@ def store_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Col
 
     A group with a ``reason`` is reported instead, and its payments stay CAPTURED.
     """
+    record_changes(commit, _add_batches(commit, groups, members, at))
+
+
+def _add_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Column) -> DataFrame:
+    """Store the batches, their events and the refused groups. Returns the members' changes."""
     batches = settlement.as_batches(groups.where(F.col("reason").isNull()), at)
     commit.append(SETTLEMENT_BATCHES, batches)
     # Only each account's events need an order, and it has at most a batch per window and currency.
@@ -71,8 +99,7 @@ def store_batches(commit: Commit, groups: DataFrame, members: DataFrame, at: Col
     commit.append(OUTBOX, events.settlement_events(in_order))
     commit.append_new(REFUSED_GROUPS, groups.dropna(subset="reason"))
     batched = lookup(members, batches.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
-    moved = lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id")
-    record_changes(commit, moved)
+    return lifecycle.changes(batched, State.CAPTURED, State.SETTLED, at, "batch_id")
 
 
 def reconcile_payouts(store: Store, confirmations: DataFrame, as_of: datetime) -> DataFrame:

@@ -14,6 +14,10 @@ from tallyrail.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For stores, topics and the tables between their steps. These are mostly hexadecimal ids and JSON,
+# and Spark's default codec leaves such ids at full size.
+COMPACT_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -37,8 +41,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 class Scratch(TemporaryFolder):
     """A temporary folder under the shared one. Inside its ``with`` block, ``held`` uses it."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, codec: str | None = None):
         super().__init__(Folder(spark, shared_folder(spark)), "tallyrail")
+        self._codec = codec
 
     def new_path(self) -> str:
         """An unused path in this folder."""
@@ -47,7 +52,7 @@ class Scratch(TemporaryFolder):
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write the rows to this folder as a table and read them back."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._codec)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -34,7 +34,7 @@ from tallyrail.plans.layout import numbered, search_options, with_keys
 from tallyrail.sources.buckets import read_bucketed, write_bucketed
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
-from tallyrail.sources.scratch import Scratch, held
+from tallyrail.sources.scratch import COMPACT_CODEC, Scratch, held
 from tallyrail.sources.tables import ONLY_PART, Table
 
 _NEW, _MOVED, _WHOLE = "new", "moved", "whole"
@@ -169,7 +169,7 @@ class Store:
         """
         run = run or f"{job}-{uuid.uuid4().hex}"
         with TemporaryFolder(self.root, "_pending") as pending:
-            with Scratch(self.spark), ThreadPoolExecutor(_MOST_THREADS) as writers:
+            with Scratch(self.spark, COMPACT_CODEC), ThreadPoolExecutor(_MOST_THREADS) as writers:
                 commit = Commit(self, pending.folder / run, writers, small_input, lookups or {})
                 yield commit
                 commit.finish()
@@ -280,6 +280,10 @@ class Commit:
         """
         self._start(table, self._rewrite, table.conform(rows, table.key + table.mutable), parts)
 
+    def rewrite(self, table: Table, rows: DataFrame, parts: Collection[str]) -> None:
+        """Store all ``rows`` of these parts as changed. Unlike ``update``, this needs no join."""
+        self._start(table, self._write, rows, _MOVED, parts)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table, or in a divided one the whole of their parts."""
         self._start(table, self._write, rows, _WHOLE)
@@ -321,6 +325,7 @@ class Commit:
         folder, rows = self._folder / table.name, table.conform(rows)
         texts = [name for name in table.searched_by if table.columns[name] == "string"]
         order, options = table.searched_by[:1], search_options(texts)
+        options["compression"] = COMPACT_CODEC
         if table.is_bucketed:
             buckets = self.store._bucket_count(table)
             write_bucketed(table, rows, (folder / f"part={kind}-{buckets}").qualified, buckets)

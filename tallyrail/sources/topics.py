@@ -19,7 +19,7 @@ from tallyrail.plans.hot_keys import shuffle_partitions
 from tallyrail.plans.layout import clustered, numbered
 from tallyrail.sources.feeds import read_feed, stream_feed
 from tallyrail.sources.folders import Folder, TemporaryFolder
-from tallyrail.sources.scratch import Scratch
+from tallyrail.sources.scratch import COMPACT_CODEC, Scratch
 from tallyrail.sources.tables import TOPIC_RECORDS
 
 # A stream takes this much of a backlog at a time, for each shuffle partition of the session.
@@ -95,7 +95,7 @@ class Topics:
         in_order = clustered(rows.withColumn("of", F.col("topic")), "of", "record_key", "record_id")
         with TemporaryFolder(self.root, "_pending") as pending:
             written, runs = pending.folder / "records", []
-            in_order.write.partitionBy("of").parquet(written.path)
+            in_order.write.partitionBy("of").parquet(written.path, compression=COMPACT_CODEC)
             with self._moving:
                 for folder in written.glob("of=*"):
                     millis = max(time.time_ns() // 10**6, self._next_millis)

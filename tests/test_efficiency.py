@@ -1,8 +1,11 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyrail import Store
 from tallyrail.jobs.relay import drain_outbox
@@ -14,7 +17,7 @@ from tallyrail.plans.layout import MOST_PUSHED_KEYS
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.scratch import held
 from tallyrail.sources.tables import OUTBOX, PAYMENTS, TOPIC_RECORDS
-from tests.support import at, frame, outbox_row, payment, plan_of
+from tests.support import at, frame, keyed, make_store, outbox_row, payment, plan_of
 
 
 def operators(plan: str) -> list[str]:
@@ -90,6 +93,34 @@ def test_filters_still_reach_the_scan_after_a_settlement_and_a_drain(store_of, t
         assert rows.isEmpty() and plan_of(rows).count(pushed) == used.count("Scan")
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """For a column, the operators of each Parquet write so far that had it."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        written.append((writer._df.columns, operators(plan_of(writer._df))))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda column: [plan for columns, plan in written if column in columns]
+
+
+def test_settling_and_draining_join_no_wide_rows(large_tables, topics, tmp_path, writes):
+    payments = [payment("due", state="CAPTURED"), payment("later", 4 * 3600, state="CAPTURED")]
+    store = make_store(large_tables, tmp_path / "store", payments=payments)
+    settle(store, at(hours=3))
+    drain_outbox(store, topics, at(hours=3))
+    states = keyed(store.read(PAYMENTS), "payment_id", "state")
+    assert states == {"due": "SETTLED", "later": "CAPTURED"}
+    # Events are written when they are queued, published and stamped.
+    assert (len(writes("metadata")), len(writes("payload"))) == (1, 3)
+    assert not any("SortMergeJoin" in plan for plan in writes("metadata") + writes("payload"))
+    files = [*tmp_path.glob("store/runs/**/*.parquet"), *Path(topics.root.path).rglob("*.parquet")]
+    filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
+
+
 def test_a_small_input_does_not_shuffle_a_large_table(spark, data_root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
