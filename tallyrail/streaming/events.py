@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.jobs.consumers import Consumer, FraudConsumer, consume, store_slice
-from tallyrail.jobs.relay import relay
+from tallyrail.jobs.relay import relay_pending
 from tallyrail.model import Topic
 from tallyrail.operators import outbox
 from tallyrail.sources.store import Commit
-from tallyrail.sources.tables import OUTBOX, PENDING
+from tallyrail.sources.tables import OUTBOX
 from tallyrail.sources.topics import Topics
 from tallyrail.streaming.fraud import stream_scores
 from tallyrail.streaming.recall import Recall, named_in_payload
@@ -27,8 +27,7 @@ def stream_relay(runner: Runner, topics: Topics, queued: DataFrame | None = None
         # The table, and not the feed, says what is still pending up to the newest row.
         newest = rows.agg(F.max("outbox_id")).first()[0]
         if newest is not None:
-            waiting = outbox.pending(commit.store.read(OUTBOX, [PENDING]))
-            relay(commit, waiting.where(F.col("outbox_id") <= newest), topics, runner.now())
+            relay_pending(commit, F.col("outbox_id") <= newest, topics, runner.now())
 
     feed = runner.store.stream(OUTBOX) if queued is None else queued
     return runner.start("relay", outbox.pending(feed).select("outbox_id"), step, takes_turns=True)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.times import HOUR, instant
 from tallyrail.sources.folders import Folder
-from tallyrail.sources.scratch import Scratch, held
+from tallyrail.sources.scratch import COMPACT_CODEC, Scratch, held
 from tallyrail.sources.store import Commit, Lookups, Store
 
 Step = Callable[[Commit, DataFrame], None]
@@ -92,7 +92,7 @@ class Runner:
         def run_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             run, lookups = f"{name}-{query_id}-{batch_id}", None
-            with last_run() as followed, Scratch(store.spark):
+            with last_run() as followed, Scratch(store.spark, COMPACT_CODEC):
                 if store.has_run(run):
                     # Stateful operators save their state only when their output is read.
                     rows.write.format("noop").mode("append").save()

@@ -17,7 +17,8 @@ from tallyrail.plans.layout import MOST_PUSHED_KEYS
 from tallyrail.queries.catalog import QUERIES
 from tallyrail.sources.scratch import held
 from tallyrail.sources.tables import OUTBOX, PAYMENTS, TOPIC_RECORDS
-from tests.support import at, frame, keyed, make_store, outbox_row, payment, plan_of
+from tallyrail.streaming.events import stream_relay
+from tests.support import at, frame, keyed, make_store, outbox_row, payment, plan_of, runner_of
 
 
 def operators(plan: str) -> list[str]:
@@ -121,6 +122,16 @@ def test_settling_and_draining_join_no_wide_rows(large_tables, topics, tmp_path,
     assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
 
 
+def test_the_continuous_relay_neither_copies_nor_joins_payloads(store_of, topics, writes):
+    store = store_of(outbox=[outbox_row(1), outbox_row(2), outbox_row(3)])
+    queued = store.stream(OUTBOX).where("outbox_id = 2")
+    stream_relay(runner_of(store, as_of=at(5)), topics, queued).awaitTermination()
+    assert keyed(store.read(OUTBOX), "outbox_id", "published_at") == {1: at(5), 2: at(5), 3: None}
+    assert keyed(topics.read(), "record_id", "appended_at") == {1: at(5), 2: at(5)}
+    assert len(writes("payload")) == 2
+    assert not any("Join" in name for plan in writes("payload") for name in plan)
+
+
 def test_a_small_input_does_not_shuffle_a_large_table(spark, data_root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
