@@ -57,6 +57,9 @@ _LEAST_BUNDLES_PER_PARTITION = 8
 _PAIRS_PER_BUNDLE = 2_000_000
 _COUNTED = ["context", "word", "count"]
 
+# The largest shuffles run in this many waves, and each frees its disk space before the next.
+_WAVES = 4
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -112,7 +115,7 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     with Scratch(spark):
         # A word takes at least two bytes with its space.
         (size,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-        words = staged(_successor_counts(texts, size // 2, 0, None, 1))
+        words = _successor_counts(texts, size // 2, 0, None, 1)
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.pseudo_count * (distinct + 1)
         root_backoff = math.log10(growth.pseudo_count / mass)
@@ -169,10 +172,19 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
             "n_tokens bigint, n_known bigint, base_score double, score double, depths bigint, "
             "wanted array<bigint>",
         )
+        wave = F.pmod(F.xxhash64("doc_id"), F.lit(_WAVES))
+        waves = [docs.where(wave == number) for number in range(_WAVES)]
+        scores = [_scores(each, sums, factors.tail, root["total"]) for each in waves]
+        return reduce(DataFrame.unionByName, scores)
+
+
+def _scores(docs: DataFrame, sums: Column, tail: DataFrame, train_tokens: int) -> DataFrame:
+    """Complete the texts' ``sums`` from the tail. The keys that they want there are then freed."""
+    with Scratch(docs.sparkSession):
         summed = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
         rows = staged(summed.withColumn("row", F.monotonically_increasing_id()))
         wanted = rows.select("row", F.explode("wanted").alias("key"))
-        tail = factors.tail.drop("count").hint("shuffle_hash")
+        tail = tail.drop("count").hint("shuffle_hash")
         at_root = F.when(F.col("length") == 1, F.col("lift"))
         fetched = (
             lookup(wanted, tail, ["key"], "inner")
@@ -193,7 +205,7 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
             "doc_id",
             "n_tokens",
             whole("n_known"),
-            F.lit(root["total"]).cast("bigint").alias("train_tokens"),
+            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
             whole("base_score"),
             whole("score"),
             (whole("depths") / F.col("n_tokens")).alias("mean_depth"),
@@ -273,20 +285,25 @@ def _successor_counts(
 
     Tasks add up their own counts and send them in bundles, which takes far fewer bytes than a row
     each. A bundle is chosen by context and word together, so no word is hot. Most pairs are rare,
-    and only the others ever become rows.
+    and only the others ever become rows. A wave counts its share of the bundles over all texts.
+    The filter passes less at each depth, so deeper levels take fewer waves.
     """
     spark = texts.sparkSession
     least_bundles = shuffle_partitions(spark) * _LEAST_BUNDLES_PER_PARTITION
     bundles = max(most_tokens // _PAIRS_PER_BUNDLE, least_bundles)
-    return (
+    waves = max(_WAVES // depth, 1) if depth else 1
+    count = partial(_count_in_bundles, depth, spark.sparkContext.broadcast(frequent), bundles)
+    shares = [
         texts.mapInArrow(
-            partial(_count_in_bundles, depth, spark.sparkContext.broadcast(frequent), bundles),
+            partial(count, wave, waves),
             "bundle int, context array<bigint>, word array<bigint>, count array<int>",
         )
         .repartition("bundle")
         .sortWithinPartitions("bundle")
         .mapInArrow(partial(_add_bundles, least_count), "context bigint, word bigint, count bigint")
-    )
+        for wave in range(waves)
+    ]
+    return reduce(DataFrame.unionByName, map(staged, shares))
 
 
 def _add_bundles(least_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,6 +339,8 @@ def _count_in_bundles(
     depth: int,
     frequent: Broadcast[KeyFilter | None],
     bundles: int,
+    wave: int,
+    waves: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -336,7 +355,8 @@ def _count_in_bundles(
                 contexts, words = runs[places], words[places]
             keys = extended(contexts, words)
             bundle = (keys >> 32) * bundles >> 32
-            order = _rough_order(bundle, contexts, words)
+            own = np.flatnonzero(bundle % waves == wave)
+            order = own[_rough_order(bundle[own], contexts[own], words[own])]
             equal = run_bounds(keys[order])
             firsts = order[equal[:-1]]
             bounds = run_bounds(bundle[firsts])

@@ -10,7 +10,9 @@ import pytest
 
 from tallyrail.llm import split_table, suffix_tree
 from tallyrail.llm.queries import language_model_scores
+from tallyrail.llm.staging import staged
 from tallyrail.llm.suffix_tree import Growth, SuffixTree
+from tallyrail.sources.folders import Folder
 from tests.llm.corpus import ODD_TEXTS, dicts, documents, prose, with_clashes, words
 from tests.support import tuples
 
@@ -127,6 +129,24 @@ def test_full_filters_change_no_score(spark, monkeypatch):
     assert tuples(found) == [plain.row(*row) for row in enumerate(texts)]
 
 
+def test_the_keys_to_fetch_are_never_on_disk_all_at_once(spark, monkeypatch):
+    rng, tables = random.Random(6), []
+    texts = [phrases(rng, 10) for _ in range(200)]
+    plain, docs = PlainTree(texts, Growth()), documents(spark, enumerate(texts))
+
+    def noting(rows, lasting=False):
+        table = staged(rows, lasting)
+        if "wanted" in table.columns:
+            assert not any(Folder(spark, path).exists() for path, _ in tables)
+            tables.append((table.inputFiles()[0], table.count()))
+        return table
+
+    monkeypatch.setattr(suffix_tree, "staged", noting)
+    found = suffix_tree.score(docs, suffix_tree.train(docs), 0)
+    assert tuples(found) == [plain.row(*row) for row in enumerate(texts)]
+    assert max(count for _, count in tables) < len(texts) / 2
+
+
 def test_held_out_texts_gain_over_the_base(spark, tmp_path):
     rng = random.Random(3)
     texts = {doc_id: phrases(rng, 20) for doc_id in range(-50, 150)}
