@@ -1,7 +1,7 @@
 """Looking up very many keys in a table of any size, with a broadcast of bounded size.
 
 The most used rows form the *head*, which tasks hold in memory. For the *tail* they hold a Bloom
-filter, and only keys that pass it need a join. A full filter passes more keys, never fewer.
+filter, and only keys that pass it are fetched. A full filter passes more keys, never fewer.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ pass over all texts:
 A word is scored by the longest retained suffix of the words before it. That state's probability is
 the product, along its path from the root, of each node's back-off factor and of the node's *lift*
 for the word, where it has one. Nodes and lifts grow with the corpus and stay tables: the most used
-are broadcast, and the others are fetched by a join.
+are broadcast, and each portion of texts fetches the others that it needs, once per key.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import bounds_of, lists, records, run_bounds
+from tallyrail.llm.arrays import lists, records, run_bounds
+from tallyrail.llm.bundled_table import REQUEST_SCHEMA, BundledTable, bundled, requests
 from tallyrail.llm.split_table import KeyFilter, SplitTable, TableHead
 from tallyrail.llm.staging import staged
 from tallyrail.llm.tasks import of_text, portions, ship_library, whole_text
@@ -44,7 +45,6 @@ from tallyrail.llm.words import (
     rotated,
     windows,
 )
-from tallyrail.plans.groups import lookup
 from tallyrail.plans.hot_keys import shuffle_partitions
 from tallyrail.sources.scratch import Scratch
 
@@ -113,9 +113,7 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     ship_library(spark)
     with Scratch(spark):
-        # A word takes at least two bytes with its space.
-        (size,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-        words = _successor_counts(texts, size // 2, 0, None, 1)
+        words = _successor_counts(texts, _most_words(docs), 0, None, 1)
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.pseudo_count * (distinct + 1)
         root_backoff = math.log10(growth.pseudo_count / mass)
@@ -170,37 +168,27 @@ def score(docs: DataFrame, tree: SuffixTree, broadcast_lifts: int = 1_000_000) -
             spark,
             partial(_sum_factors, factors.head, depth, root["backoff"]),
             "n_tokens bigint, n_known bigint, base_score double, score double, depths bigint, "
-            "wanted array<bigint>",
+            + REQUEST_SCHEMA,
         )
         wave = F.pmod(F.xxhash64("doc_id"), F.lit(_WAVES))
         waves = [docs.where(wave == number) for number in range(_WAVES)]
-        scores = [_scores(each, sums, factors.tail, root["total"]) for each in waves]
+        most_uses = _most_words(docs) * (depth + 1) // _WAVES
+        with bundled(_terms(factors.tail), most_uses) as tail:
+            scores = [_scores(each, sums, tail, root["total"]) for each in waves]
         return reduce(DataFrame.unionByName, scores)
 
 
-def _scores(docs: DataFrame, sums: Column, tail: DataFrame, train_tokens: int) -> DataFrame:
+def _scores(docs: DataFrame, sums: Column, tail: BundledTable, train_tokens: int) -> DataFrame:
     """Complete the texts' ``sums`` from the tail. The keys that they want there are then freed."""
     with Scratch(docs.sparkSession):
         summed = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
         rows = staged(summed.withColumn("row", F.monotonically_increasing_id()))
-        wanted = rows.select("row", F.explode("wanted").alias("key"))
-        tail = tail.drop("count").hint("shuffle_hash")
-        at_root = F.when(F.col("length") == 1, F.col("lift"))
-        fetched = (
-            lookup(wanted, tail, ["key"], "inner")
-            .groupBy("row")
-            .agg(
-                F.count(at_root).alias("more_n_known"),
-                F.sum(at_root).alias("more_base_score"),
-                F.sum(F.col("lift") + F.coalesce("backoff", F.lit(0.0))).alias("more_score"),
-                F.count("backoff").alias("more_depths"),
-            )
-        )
 
         def whole(name: str) -> Column:
-            return (F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name)
+            more = F.coalesce(f"more_{name}", F.lit(0)).cast(rows.schema[name].dataType)
+            return (F.col(name) + more).alias(name)
 
-        scores = rows.drop("wanted").join(fetched, "row", "left")
+        scores = rows.join(tail.sums(rows), "row", "left")
         scores = scores.select(
             "doc_id",
             "n_tokens",
@@ -234,6 +222,18 @@ def _factors(tree: SuffixTree) -> DataFrame:
     )
 
 
+def _terms(factors: DataFrame) -> DataFrame:
+    """What one use of each key adds to the sums of a text."""
+    at_root = F.col("length") == 1
+    return factors.select(
+        "key",
+        at_root.cast("tinyint").alias("more_n_known"),
+        F.when(at_root, F.col("lift")).otherwise(0.0).alias("more_base_score"),
+        (F.col("lift") + F.coalesce("backoff", F.lit(0.0))).alias("more_score"),
+        F.col("backoff").isNotNull().cast("tinyint").alias("more_depths"),
+    )
+
+
 def _grow(texts: DataFrame, tokens: int, unigrams: DataFrame, growth: Growth) -> DataFrame:
     """The smoothed ``chance`` of every stored word after the root and after every candidate."""
     frequent = F.col("count") >= growth.least_count
@@ -410,17 +410,22 @@ def _sum_factors(
         # A run has factors only if it also has some without its oldest token.
         reached = np.concatenate([found, elsewhere])
         places, runs = places[reached], runs[reached]
-    wanted, askers = np.concatenate(wanted).view(np.int64), np.concatenate(askers)
     return records(
         n_tokens=lengths,
         n_known=known[0],
         base_score=lengths * root_backoff + lifts[0],
         score=lengths * root_backoff + sum(lifts) + sum(backoffs),
         depths=sum(visits),
-        wanted=lists(wanted[np.argsort(askers, kind="stable")], bounds_of(per_text(askers))),
+        **requests(np.concatenate(wanted), np.concatenate(askers), len(texts)),
     )
 
 
+def _most_words(docs: DataFrame) -> int:
+    """A word takes at least two bytes with its space."""
+    (size,) = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    return (size or 0) // 2
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has.
 

@@ -147,6 +147,26 @@ def test_the_keys_to_fetch_are_never_on_disk_all_at_once(spark, monkeypatch):
     assert max(count for _, count in tables) < len(texts) / 2
 
 
+def test_repeating_a_phrase_fetches_no_more_keys(spark, monkeypatch):
+    rng, fetched = random.Random(7), Counter()
+    training = [phrases(rng, 10) for _ in range(60)]
+    plain = PlainTree(training, Growth())
+    tree = suffix_tree.train(documents(spark, enumerate(training)))
+
+    def noting(rows, lasting=False):
+        table = staged(rows, lasting)
+        if "wanted" in table.columns:
+            fetched[times] += sum(len(keys) for (keys,) in tuples(table, "wanted"))
+        return table
+
+    monkeypatch.setattr(suffix_tree, "staged", noting)
+    for times in (1, 5):
+        rows = list(enumerate(["top of the hill " * 3 * times] * 40 * times))
+        found = suffix_tree.score(documents(spark, rows, partitions=1), tree, 0)
+        assert tuples(found) == [plain.row(*row) for row in rows]
+    assert 0 < fetched[1] == fetched[5]
+
+
 def test_held_out_texts_gain_over_the_base(spark, tmp_path):
     rng = random.Random(3)
     texts = {doc_id: phrases(rng, 20) for doc_id in range(-50, 150)}
