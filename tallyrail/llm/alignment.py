@@ -9,7 +9,7 @@ Texts are aligned where they are read. Only counts of id pairs and a few numbers
 shuffled, and both are added up in the tasks first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -32,7 +32,7 @@ from tallyrail.llm.arrays import (
 )
 from tallyrail.llm.intervals import coalesce
 from tallyrail.llm.staging import staged
-from tallyrail.llm.tasks import of_text
+from tallyrail.llm.tasks import of_text_in_pieces
 from tallyrail.llm.tokens import Remembered
 from tallyrail.llm.vocabularies import Vocabulary, phrases_of
 from tallyrail.plans.groups import lookup
@@ -53,6 +53,10 @@ FIELDS = {
     "groups": "string",
 }
 
+# An alignment is many times larger than its text, so a worker holds that of only this much text,
+# plus at most one document.
+_PIECE_BYTES = 256 << 10
+
 # Ranges are coalesced for this much text at a time, which fits the processor's cache.
 _STRETCH_BYTES = 32 << 10
 
@@ -69,7 +73,8 @@ class TokenizerPair:
     @cached_property
     def encode(self) -> Remembered:
         """Gives each of some distinct phrases its lists of ids, as a struct of ``a`` and ``b``."""
-        return Remembered(self._encode)
+        # With a method of the pair this would be a cycle, which workers keep long after their job.
+        return Remembered(partial(_encode_both, self.a, self.b))
 
     @cached_property
     def numerals(self) -> pa.Array:
@@ -77,9 +82,6 @@ class TokenizerPair:
         ids = range(max(len(self.a.sizes), len(self.b.sizes)))
         return pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS])
 
-    def _encode(self, phrases: pa.Array) -> pa.Array:
-        return records(a=self.a.encode(phrases), b=self.b.encode(phrases))
-
 
 def align(
     docs: DataFrame,
@@ -102,7 +104,8 @@ def align(
     """
     spark = docs.sparkSession
     function = partial(_align, spark.sparkContext.broadcast(tokenizers), tuple(fields), ends_only)
-    aligned = of_text(spark, function, ", ".join(f"{name} {FIELDS[name]}" for name in fields))
+    schema = ", ".join(f"{name} {FIELDS[name]}" for name in fields)
+    aligned = of_text_in_pieces(spark, function, schema)
     both = docs.select(F.col("doc_id").cast("bigint"), aligned.alias("aligned"))
     return both.select("doc_id", "aligned.*")
 
@@ -168,9 +171,20 @@ class _Side:
 
 def _align(
     tokenizers: Broadcast[TokenizerPair], fields: tuple[str, ...], ends_only: bool, texts: pa.Array
+) -> Iterator[pa.Array]:
+    for piece in _tokenize(tokenizers.value, texts):
+        yield _align_piece(tokenizers.value, fields, ends_only, *piece)
+
+
+def _align_piece(
+    pair: TokenizerPair,
+    fields: tuple[str, ...],
+    ends_only: bool,
+    a: _Side,
+    b: _Side,
+    phrase_sizes: np.ndarray,
+    text_bounds: np.ndarray,
 ) -> pa.Array:
-    pair = tokenizers.value
-    a, b, phrase_sizes, text_bounds = _tokenize(pair, texts)
     a_texts, b_texts = a.bounds[text_bounds], b.bounds[text_bounds]
 
     # Both sides end with every phrase, so stretches of phrases can be coalesced one by one. Each
@@ -224,18 +238,29 @@ def _align(
     return records(**{name: columns[name]() for name in fields})
 
 
-def _tokenize(pair: TokenizerPair, texts: pa.Array) -> tuple[_Side, _Side, np.ndarray, np.ndarray]:
-    """Both sides of the texts that both spell out, their phrases' sizes, and each text's bounds."""
-    phrases, bounds = phrases_of(texts)
-    encoded = phrases.dictionary_encode()
-    a_ids, b_ids = pair.encode(encoded.dictionary).flatten()
-    codes, counts = encoded.indices.to_numpy(), np.diff(bounds)
+def _tokenize(
+    pair: TokenizerPair, texts: pa.Array
+) -> Iterator[tuple[_Side, _Side, np.ndarray, np.ndarray]]:
+    """Both sides of the texts that both spell out, their phrases' sizes, and each text's bounds.
+
+    Distinct phrases are encoded once for all texts, and written out for one piece at a time.
+    """
+    phrases, all_bounds = phrases_of(texts)
+    phrases = phrases.dictionary_encode()
+    a_ids, b_ids = pair.encode(phrases.dictionary).flatten()
     is_lost = (a_ids.value_lengths().to_numpy() == 0) | (b_ids.value_lengths().to_numpy() == 0)
-    is_whole = sums_by_segment(is_lost[codes], bounds) == 0
-    codes = codes[np.repeat(is_whole, counts)]
-    sizes = pc.binary_length(encoded.dictionary).to_numpy()[codes]
-    a, b = _Side.of(a_ids.take(codes), pair.a), _Side.of(b_ids.take(codes), pair.b)
-    return a, b, sizes, bounds_of(counts * is_whole)
+    sizes = pc.binary_length(phrases.dictionary).to_numpy()
+    for piece in spans_of_size(pc.binary_length(texts).to_numpy(), _PIECE_BYTES):
+        bounds = all_bounds[piece.start : piece.stop + 1]
+        codes, counts = phrases.indices.to_numpy()[bounds[0] : bounds[-1]], np.diff(bounds)
+        is_whole = sums_by_segment(is_lost[codes], bounds - bounds[0]) == 0
+        codes = codes[np.repeat(is_whole, counts)]
+        a, b = _Side.of(a_ids.take(codes), pair.a), _Side.of(b_ids.take(codes), pair.b)
+        yield a, b, sizes[codes], bounds_of(counts * is_whole)
+
+
+def _encode_both(a: Vocabulary, b: Vocabulary, phrases: pa.Array) -> pa.Array:
+    return records(a=a.encode(phrases), b=b.encode(phrases))
 
 
 def _listing(

@@ -67,6 +67,25 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], resul
     return in_portions(whole_text())
 
 
+def of_text_in_pieces(
+    spark: SparkSession, function: Callable[[pa.Array], Iterator[pa.Array]], result: str
+) -> Column:
+    """Like ``of_text``, for results that are much larger than their texts.
+
+    ``function`` yields a portion's rows in order, in pieces that leave the worker one by one.
+    """
+    ship_library(spark)
+
+    @F.arrow_udf(result)
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in portions(texts):
+                yield from function(texts[part])
+                _return_memory()
+
+    return in_pieces(whole_text())
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_library(rows.sparkSession)

@@ -1,11 +1,14 @@
 """Alignment against both tokenizers run on whole texts, and sets of their byte offsets."""
 
+import gc
 import os
 import random
+import weakref
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 from hashlib import sha256
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -14,7 +17,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyrail.llm import staging
+from tallyrail.llm import alignment, staging
 from tallyrail.llm.alignment import TokenizerPair, align, link_counts
 from tallyrail.llm.queries import BYTE_LEVEL_FILE, PIECE_FILE, TOKENIZER_FILE, token_alignment
 from tallyrail.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, phrases_of
@@ -144,6 +147,29 @@ def test_links_are_those_that_a_look_at_all_pairs_finds(spark, ends_only):
     assert found == sorted((*link, count) for link, count in counts.items())
 
 
+def test_a_used_pair_is_freed_without_the_garbage_collector():
+    pair = TokenizerPair(tokenizer_pair().a, tokenizer_pair().b)
+    pair.encode(pa.array([" some", " phrases"]))
+    memory = weakref.ref(pair.encode)
+    gc.disable()
+    try:
+        del pair
+        assert memory() is None
+    finally:
+        gc.enable()
+
+
+def test_alignments_leave_in_small_pieces_with_the_rows_of_single_texts():
+    rng = random.Random(4)
+    texts = [*TEXTS, *[prose(rng, 500) for _ in range(7)]]
+    shared = SimpleNamespace(value=TokenizerPair(tokenizer_pair().a, tokenizer_pair().b))
+    aligned = partial(alignment._align, shared, tuple(alignment.FIELDS), True)
+    alone = [piece for text in texts for piece in aligned(pa.array([text or ""]))]
+    pieces = list(aligned(pa.array([text or "" for text in texts] * 100)))
+    assert pa.concat_arrays(pieces).equals(pa.concat_arrays(alone * 100))
+    assert max(piece.nbytes for piece in pieces) < sum(piece.nbytes for piece in pieces) / 5
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         ByteLevelVocabulary(path_of(TOKENIZER_FILE))
