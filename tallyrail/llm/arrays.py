@@ -53,6 +53,20 @@ def strings(
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Segments of numbers as a binary column. Spark copies these whole, and lists item by item."""
+    data = np.ascontiguousarray(values).view(np.uint8)
+    return strings(data, bounds * values.itemsize, pa.binary())
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a ``packed`` column, end to end, and the bounds of each row's."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.cast(pa.large_binary()).combine_chunks()
+    data, bounds = flat_bytes(column)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

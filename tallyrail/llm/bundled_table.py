@@ -23,11 +23,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import bounds_of, lists, run_bounds
+from tallyrail.llm.arrays import bounds_of, packed, run_bounds, unpacked
 from tallyrail.llm.tasks import Batches, map_batches
 from tallyrail.plans.hot_keys import shuffle_partitions
 
-REQUEST_SCHEMA = "wanted array<bigint>, slots array<int>, slot int, shared array<int>"
+# Lists travel ``packed``: keys as unsigned 64-bit numbers, slots in 32 bits, and sums as doubles.
+REQUEST_SCHEMA = "wanted binary, slots binary, slot int, shared binary"
 
 # A task holds one bundle at a time: about so many stored keys, and so many that portions ask for.
 _KEYS_PER_BUNDLE = 250_000
@@ -50,10 +51,10 @@ def requests(keys: np.ndarray, askers: np.ndarray, rows: int) -> dict[str, pa.Ar
     by_row = bounds_of(np.bincount(askers[sharing], minlength=rows))
     in_first_row = np.append(0, np.full(rows, len(wanted)))
     return {
-        "wanted": lists(wanted.view(np.int64), in_first_row),
-        "slots": lists(slots, in_first_row),
+        "wanted": packed(wanted, in_first_row),
+        "slots": packed(slots, in_first_row),
         "slot": pa.array(np.arange(rows, dtype=np.int32)),
-        "shared": lists(slots[numbers[sharing]], by_row),
+        "shared": packed(slots[numbers[sharing]], by_row),
     }
 
 
@@ -75,13 +76,13 @@ class BundledTable:
         asked = map_batches(
             rows.where("slot = 0").select("portion", "wanted", "slots"),
             partial(_ask, self.bundles),
-            "portion bigint, bundle int, keys array<bigint>, slots array<int>",
+            "portion bigint, bundle int, keys binary, slots binary",
         )
-        arrays = ", ".join(f"{name} array<double>" for name in names)
+        arrays = ", ".join(f"{name} binary" for name in names)
         answers = (
             asked.groupBy("bundle")
             .cogroup(self.table.groupBy("bundle"))
-            .applyInArrow(_answer, f"portion bigint, slots array<int>, {arrays}")
+            .applyInArrow(_answer, f"portion bigint, slots binary, {arrays}")
         )
         totals = ", ".join(f"{name} double" for name in names)
         return (
@@ -117,49 +118,49 @@ def bundled(table: DataFrame, most_uses: int) -> Iterator[BundledTable]:
 def _ask(bundles: int, batches: Batches) -> Batches:
     for batch in batches:
         for portion, wanted, slots in zip(*batch.columns):
-            keys, slots = wanted.values.to_numpy(), slots.values.to_numpy()
-            bundle = ((keys.view(np.uint64) >> 32) * bundles >> 32).view(np.int64)
+            keys = np.frombuffer(wanted.as_py(), np.uint64)
+            slots = np.frombuffer(slots.as_py(), np.int32)
+            bundle = ((keys >> 32) * bundles >> 32).view(np.int64)
             order = np.argsort(bundle << 32 | slots)
             bounds = run_bounds(bundle[order])
             yield pa.record_batch(
                 {
                     "portion": pa.repeat(portion, len(bounds) - 1),
                     "bundle": bundle[order[bounds[:-1]]].astype(np.int32),
-                    "keys": lists(keys[order], bounds),
-                    "slots": lists(slots[order], bounds),
+                    "keys": packed(keys[order], bounds),
+                    "slots": packed(slots[order], bounds),
                 }
             )
 
 
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
     """What one bundle adds to the slots of each portion that asks it."""
-    keys, slots = _flat(asked["keys"]), _flat(asked["slots"])
-    portion = _owners(asked["slots"])
+    keys, _ = unpacked(asked["keys"], np.int64)
+    slots, portion = _slots_and_rows(asked["slots"])
     firsts = run_bounds(portion << 32 | slots)[:-1]
     bounds = bounds_of(np.bincount(portion[firsts], minlength=len(asked)))
-    answers = {"portion": asked["portion"], "slots": lists(slots[firsts], bounds)}
+    answers = {"portion": asked["portion"], "slots": packed(slots[firsts], bounds)}
     found = pd.Index(stored["key"].to_numpy()).get_indexer(keys)
     for name in stored.drop_columns(["bundle", "key"]).column_names:
         # A missing key is found at -1, where the zero is.
-        values = np.append(stored[name].to_numpy(), 0.0)[found]
-        answers[name] = lists(np.add.reduceat(values, firsts), bounds)
+        values = np.append(stored[name].to_numpy(), 0.0).take(found)
+        answers[name] = packed(np.add.reduceat(values, firsts), bounds)
     return pa.table(answers)
 
 
 def _add_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Give each row of one portion the sums of its own slot and of those it shares."""
-    own, shared, slots = rows["slot"].to_numpy(), _flat(rows["shared"]), _flat(answers["slots"])
-    sharers, sums = _owners(rows["shared"]), {"row": rows["row"]}
+    own, sums = rows["slot"].to_numpy(), {"row": rows["row"]}
+    shared, sharers = _slots_and_rows(rows["shared"])
+    slots, _ = unpacked(answers["slots"], np.int32)
     for name in answers.drop_columns(["portion", "slots"]).column_names:
-        by_slot = np.bincount(slots, _flat(answers[name]), len(rows)).astype(np.float64)
+        values, _ = unpacked(answers[name], np.float64)
+        by_slot = np.bincount(slots, values, len(rows)).astype(np.float64)
         sums[name] = by_slot[own] + np.bincount(sharers, by_slot[shared], len(rows))
     return pa.table(sums)
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
-
-
-def _owners(column: pa.ChunkedArray) -> np.ndarray:
-    """The row of each value in a column of lists."""
-    return np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy())
+def _slots_and_rows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All slots in a packed column, and the row of each."""
+    slots, bounds = unpacked(column, np.int32)
+    return slots, np.repeat(np.arange(len(column)), np.diff(bounds))

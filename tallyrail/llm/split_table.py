@@ -21,6 +21,9 @@ _KEYS_PER_CELL = 4
 _MOST_CELLS = 1 << 21
 _MARK_SHIFTS = (46, 52, 58)
 
+# So many keys and the arrays derived from them fit the processor's cache.
+KEYS_PER_STRETCH = 32 << 10
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -41,9 +44,15 @@ class KeyFilter:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Whether the table may have each key."""
-        cells = self.cells[keys.astype(np.uint32) % len(self.cells)]
-        marks = reduce(np.bitwise_and, [cells >> (keys >> shift & 63) for shift in _MARK_SHIFTS])
-        return marks & 1 == 1
+        passes, size = np.empty(len(keys), bool), len(self.cells)
+        for start in range(0, len(keys), KEYS_PER_STRETCH):
+            some = keys[start : start + KEYS_PER_STRETCH]
+            low = some.astype(np.uint32)
+            # NumPy divides by a constant much faster than it takes a remainder.
+            cells = self.cells.take(low - low // size * size)
+            marks = [cells >> (some >> shift & 63) for shift in _MARK_SHIFTS]
+            passes[start : start + len(some)] = reduce(np.bitwise_and, marks) & 1
+        return passes
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
 """Tables between the steps of an operator, and joins that keep the texts where they are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.sources.scratch import held, kept
+from tallyrail.sources.folders import Folder, TemporaryFolder
+from tallyrail.sources.scratch import held, kept, shared_folder
 
 # At most this many numbers are ever broadcast for a join: 32 MB before Spark's own overhead.
 BROADCAST_VALUES = 4_000_000
@@ -21,15 +25,39 @@ def staged(rows: DataFrame, lasting: bool = False) -> DataFrame:
     A lost executor then costs only the step in hand. The table goes with the enclosing ``Scratch``
     unless it is ``lasting``.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
-        settings.set(name, value)
-    try:
+    with _with_settings(rows.sparkSession, _STEP_SETTINGS):
         return kept(rows) if lasting else held(rows)
+
+
+@contextmanager
+def staged_blocks(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Stage rows of some megabytes each, until the ``with`` statement ends.
+
+    Steps that read them belong inside ``reading_blocks``.
+    """
+    spark = blocks.sparkSession
+    with TemporaryFolder(Folder(spark, shared_folder(spark)), "tallyrail") as temporary:
+        path = (temporary.folder / "blocks").path
+        with _with_settings(spark, _STEP_SETTINGS):
+            blocks.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        yield spark.read.schema(blocks.schema).parquet(path)
+
+
+def reading_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have scans decode one row at a time, where they would hold thousands."""
+    return _with_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "1"})
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
 
 
 def build_side(table: DataFrame, values: int | None = None) -> DataFrame:

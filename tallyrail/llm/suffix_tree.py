@@ -2,7 +2,7 @@
 
 After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A node is a context of the latest
 words, and its parent is the same context without the oldest word. The tree grows one level per
-pass over all texts:
+pass over the tokens of all texts, which are split and hashed only once:
 
 * A context is a candidate if it occurs ``least_count`` times, whatever the size of the corpus.
 * Its next-word distribution is smoothed by absolute discounting. What that frees goes to all other
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -32,11 +33,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import lists, records, run_bounds
+from tallyrail.llm.arrays import packed, records, run_bounds, unpacked
 from tallyrail.llm.bundled_table import REQUEST_SCHEMA, BundledTable, bundled, requests
-from tallyrail.llm.split_table import KeyFilter, SplitTable, TableHead
-from tallyrail.llm.staging import staged
-from tallyrail.llm.tasks import of_text, portions, ship_library, whole_text
+from tallyrail.llm.split_table import KEYS_PER_STRETCH, KeyFilter, SplitTable, TableHead
+from tallyrail.llm.staging import reading_blocks, staged, staged_blocks
+from tallyrail.llm.tasks import of_text
+from tallyrail.llm.token_blocks import read_blocks, token_blocks
 from tallyrail.llm.words import (
     extended,
     extended_column,
@@ -55,7 +57,7 @@ _ROOT = 0
 # Counts travel in bundles, of which a task holds one at a time.
 _LEAST_BUNDLES_PER_PARTITION = 8
 _PAIRS_PER_BUNDLE = 2_000_000
-_COUNTED = ["context", "word", "count"]
+_COUNTED = {"context": np.int64, "word": np.int64, "count": np.int32}
 
 # The largest shuffles run in this many waves, and each frees its disk space before the next.
 _WAVES = 4
@@ -110,12 +112,12 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     A null or empty text is just its end, and a repeated row counts again. Without any rows the
     tree knows only the unknown word, whose probability is 1. Other columns are ignored.
     """
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    ship_library(spark)
-    with Scratch(spark):
-        words = _successor_counts(texts, _most_words(docs), 0, None, 1)
-        tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        mass = tokens + growth.pseudo_count * (distinct + 1)
+    spark = docs.sparkSession
+    with Scratch(spark), ExitStack() as counting:
+        blocks = counting.enter_context(staged_blocks(token_blocks(docs, _token_hashes)))
+        (tokens,) = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+        words = _successor_counts(blocks, tokens, 0, None, 1)
+        mass = tokens + growth.pseudo_count * (words.count() + 1)
         root_backoff = math.log10(growth.pseudo_count / mass)
         root = spark.range(1).select(
             F.lit(0).alias("depth"),
@@ -131,7 +133,9 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
                 "chance": (F.col("count") + growth.pseudo_count) / mass,
             }
         )
-        successors = _grow(texts, tokens, unigrams, growth)
+        successors = _grow(blocks, tokens, unigrams, growth)
+        counting.close()
+
         inherited = successors.where(F.col("depth") < growth.depth).select(
             F.col("context").alias("parent"), "word", F.col("chance").alias("inherited")
         )
@@ -234,7 +238,7 @@ def _terms(factors: DataFrame) -> DataFrame:
     )
 
 
-def _grow(texts: DataFrame, tokens: int, unigrams: DataFrame, growth: Growth) -> DataFrame:
+def _grow(blocks: DataFrame, tokens: int, unigrams: DataFrame, growth: Growth) -> DataFrame:
     """The smoothed ``chance`` of every stored word after the root and after every candidate."""
     frequent = F.col("count") >= growth.least_count
     tables = [unigrams]
@@ -248,7 +252,7 @@ def _grow(texts: DataFrame, tokens: int, unigrams: DataFrame, growth: Growth) ->
             F.col("key").alias("context"), suffix.alias("parent"), F.col("count").alias("total")
         )
         passes = KeyFilter.of(runs, rows)
-        counts = _successor_counts(texts, tokens, depth, passes, growth.least_count)
+        counts = _successor_counts(blocks, tokens, depth, passes, growth.least_count)
         chance = (F.col("count") - growth.discount) / F.col("total")
         level = staged(counts.join(candidates, "context"))
         tables.append(level.withColumns({"depth": F.lit(depth), "chance": chance}))
@@ -276,7 +280,7 @@ def _retained(compared: DataFrame, growth: Growth) -> DataFrame:
 
 
 def _successor_counts(
-    texts: DataFrame, most_tokens: int, depth: int, frequent: KeyFilter | None, least_count: int
+    blocks: DataFrame, tokens: int, depth: int, frequent: KeyFilter | None, least_count: int
 ) -> DataFrame:
     """How often each word follows each context of ``depth`` tokens, from ``least_count`` on.
 
@@ -288,31 +292,32 @@ def _successor_counts(
     and only the others ever become rows. A wave counts its share of the bundles over all texts.
     The filter passes less at each depth, so deeper levels take fewer waves.
     """
-    spark = texts.sparkSession
+    spark = blocks.sparkSession
     least_bundles = shuffle_partitions(spark) * _LEAST_BUNDLES_PER_PARTITION
-    bundles = max(most_tokens // _PAIRS_PER_BUNDLE, least_bundles)
+    bundles = max(tokens // _PAIRS_PER_BUNDLE, least_bundles)
     waves = max(_WAVES // depth, 1) if depth else 1
     count = partial(_count_in_bundles, depth, spark.sparkContext.broadcast(frequent), bundles)
     shares = [
-        texts.mapInArrow(
-            partial(count, wave, waves),
-            "bundle int, context array<bigint>, word array<bigint>, count array<int>",
+        blocks.mapInArrow(
+            partial(count, wave, waves), "bundle int, context binary, word binary, count binary"
         )
         .repartition("bundle")
         .sortWithinPartitions("bundle")
         .mapInArrow(partial(_add_bundles, least_count), "context bigint, word bigint, count bigint")
         for wave in range(waves)
     ]
-    return reduce(DataFrame.unionByName, map(staged, shares))
+    with reading_blocks(spark):
+        return reduce(DataFrame.unionByName, map(staged, shares))
 
 
 def _add_bundles(least_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[int, list[np.ndarray]]]:
         for batch in batches:
             numbers = batch["bundle"].to_numpy()
+            columns = [unpacked(batch[name], kind) for name, kind in _COUNTED.items()]
             for start, end in pairwise(run_bounds(numbers).tolist()):
-                part = batch[start:end]
-                yield numbers[start], [part[name].flatten().to_numpy() for name in _COUNTED]
+                part = [values[bounds[start] : bounds[end]] for values, bounds in columns]
+                yield numbers[start], part
 
     for _, bundle in groupby(parts(), itemgetter(0)):
         tables, waiting = [], 0
@@ -322,17 +327,19 @@ def _add_bundles(least_count: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             # A frequent pair comes once from every portion of text, so they are added as they come.
             if waiting > _PAIRS_PER_BUNDLE:
                 tables, waiting = [_added(tables)], 0
-        *_, counts = totals = _added(tables)
-        yield pa.record_batch([column[counts >= least_count] for column in totals], _COUNTED)
+        yield pa.record_batch(_added(tables, least_count), list(_COUNTED))
 
 
-def _added(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
+def _added(tables: list[list[np.ndarray]], least_count: int = 1) -> list[np.ndarray]:
     contexts, words, counts = map(np.concatenate, zip(*tables))
     keys = extended(contexts.view(np.uint64), words.view(np.uint64))
     codes, distinct = pd.factorize(keys, size_hint=len(keys))
     places = np.empty(len(distinct), np.intp)
     places[codes] = np.arange(len(codes))
-    return [contexts[places], words[places], np.bincount(codes, counts).astype(np.int64)]
+    totals = np.bincount(codes, counts)
+    enough = np.flatnonzero(totals >= least_count)
+    places = places[enough]
+    return [contexts[places], words[places], totals[enough].astype(np.int64)]
 
 
 def _count_in_bundles(
@@ -343,31 +350,48 @@ def _count_in_bundles(
     waves: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in portions(batch["text"]):
-            words, _ = _tokens(batch["text"][part])
-            contexts = np.full_like(words, _ROOT)
-            if depth:
-                # Run i is the context of token i, and run i + 1 ends with that token.
-                runs = windows(np.pad(words, (depth, 0), "wrap"), depth)
-                passes = frequent.value.passes(runs)
-                places = np.flatnonzero(passes[:-1] & passes[1:])
-                contexts, words = runs[places], words[places]
-            keys = extended(contexts, words)
-            bundle = (keys >> 32) * bundles >> 32
-            own = np.flatnonzero(bundle % waves == wave)
-            order = own[_rough_order(bundle[own], contexts[own], words[own])]
-            equal = run_bounds(keys[order])
-            firsts = order[equal[:-1]]
-            bounds = run_bounds(bundle[firsts])
-            yield pa.record_batch(
-                {
-                    "bundle": bundle[firsts[bounds[:-1]]].astype(np.int32),
-                    "context": lists(contexts[firsts].view(np.int64), bounds),
-                    "word": lists(words[firsts].view(np.int64), bounds),
-                    "count": lists(np.diff(equal).astype(np.int32), bounds),
-                }
-            )
+    for hashes, codes in read_blocks(batches):
+        if depth:
+            contexts, words = _pairs(hashes, codes, depth, frequent.value, wave, waves)
+        else:
+            contexts, words = np.full_like(hashes, _ROOT), hashes
+        keys = extended(contexts, words)
+        bundle = _share(keys, bundles)
+        order = _rough_order(bundle, contexts, words)
+        equal = run_bounds(keys.take(order))
+        firsts = order.take(equal[:-1])
+        counts = np.diff(equal) if depth else np.bincount(codes).take(firsts)
+        bounds = run_bounds(bundle.take(firsts))
+        yield pa.record_batch(
+            {
+                "bundle": bundle[firsts[bounds[:-1]]].astype(np.int32),
+                "context": packed(contexts.take(firsts), bounds),
+                "word": packed(words.take(firsts), bounds),
+                "count": packed(counts.astype(np.int32), bounds),
+            }
+        )
+
+
+def _pairs(
+    hashes: np.ndarray, codes: np.ndarray, depth: int, frequent: KeyFilter, wave: int, waves: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The context and word of each token of a block that the wave has to count."""
+    ring, contexts, words = np.pad(codes, (depth, 0), "wrap"), [], []
+    for start in range(0, len(codes), KEYS_PER_STRETCH):
+        tokens = hashes.take(ring[start : start + KEYS_PER_STRETCH + depth])
+        # Run i is the context of token i, and run i + 1 ends with that token.
+        runs, tokens = windows(tokens, depth), tokens[depth:]
+        places = np.flatnonzero(_share(extended(runs[:-1], tokens), waves) == wave)
+        for side in (runs[:-1], runs[1:]):
+            places = places.compress(frequent.passes(side.take(places)))
+        contexts.append(runs.take(places))
+        words.append(tokens.take(places))
+    return np.concatenate(contexts), np.concatenate(words)
+
+
+def _share(keys: np.ndarray, shares: int) -> np.ndarray:
+    """In which of so many equal ranges each hash lies."""
+    return (keys >> 32) * shares >> 32
 
 
 def _rough_order(bundle: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -378,10 +402,10 @@ def _rough_order(bundle: np.ndarray, contexts: np.ndarray, words: np.ndarray) ->
     """
     place_bits = len(words).bit_length()
     bits = (64 - place_bits - int(bundle.max(initial=0)).bit_length()) // 2
-    packed = (bundle << bits | contexts & (2**bits - 1)) << bits | words & (2**bits - 1)
-    packed = packed << place_bits | np.arange(len(words), dtype=np.uint64)
-    packed.sort()
-    return (packed & (2**place_bits - 1)).view(np.int64)
+    numbers = (bundle << bits | contexts & (2**bits - 1)) << bits | words & (2**bits - 1)
+    numbers = numbers << place_bits | np.arange(len(words), dtype=np.uint64)
+    numbers.sort()
+    return (numbers & (2**place_bits - 1)).view(np.int64)
 
 
 def _sum_factors(
@@ -435,5 +459,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, bounds[1:], _END), np.diff(bounds) + 1
 
 
+def _token_hashes(texts: pa.Array) -> np.ndarray:
+    return _tokens(texts)[0]
+
+
 def _key() -> Column:
     return extended_column(F.col("context"), F.col("word"))

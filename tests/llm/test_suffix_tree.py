@@ -167,6 +167,31 @@ def test_repeating_a_phrase_fetches_no_more_keys(spark, monkeypatch):
     assert 0 < fetched[1] == fetched[5]
 
 
+def test_training_reads_each_text_once_and_frees_its_tokens(spark, monkeypatch):
+    rng, files = random.Random(8), []
+    texts = [phrases(rng, 10) for _ in range(60)]
+    docs, read = documents(spark, enumerate(texts)), spark.sparkContext.accumulator(0)
+    batch_size = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def noting(rows, lasting=False):
+        if not files:
+            files.extend(rows.inputFiles())
+        if "inherited" in rows.columns:
+            assert not any(Folder(spark, path).exists() for path in files)
+        return staged(rows, lasting)
+
+    suffix_tree.train(docs.mapInArrow(counting, docs.schema), Growth(depth=1))
+    assert read.value == len(texts)
+    monkeypatch.setattr(suffix_tree, "staged", noting)
+    assert suffix_tree.train(docs).nodes.count() == len(PlainTree(texts, Growth()).states)
+    assert files and spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == batch_size
+
+
 def test_held_out_texts_gain_over_the_base(spark, tmp_path):
     rng = random.Random(3)
     texts = {doc_id: phrases(rng, 20) for doc_id in range(-50, 150)}
